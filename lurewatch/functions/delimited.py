@@ -29,6 +29,7 @@ def fields(record: Column | str) -> Column:
 
 
 def unquote(field: Column) -> Column:
-    """The value of a field."""
-    inner = F.regexp_replace(field, rf'\A"({_QUOTED_TEXT})"?', "$1")
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    """The value of a field. Stray text after its closing quote is kept as it stands."""
+    inside, after = (F.regexp_extract(field, f'(?s)"({_QUOTED_TEXT})"?(.*)', n) for n in (1, 2))
+    value = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
+    return F.when(field.startswith('"'), value).otherwise(field)

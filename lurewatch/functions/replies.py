@@ -21,6 +21,9 @@ OPENING_FENCES = {"json": FENCE + "json", "plain": FENCE}
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Set when a field cannot become a variant, as happens to an object with a repeated key.
+_REFUSED = "refused_by_parser"
+
 
 def fence_kind(reply: Column) -> Column:
     """Which code fence holds the payload: 'json', 'plain' or 'none'."""
@@ -41,7 +44,8 @@ def reply_payload(reply: Column) -> Column:
 def untyped_fields(payload: Column) -> Column:
     """A struct of the five graph fields as variants. Of a repeated key the last counts."""
     schema = ", ".join(f"{field} variant" for field in GRAPH_FIELDS)
-    return F.from_json(payload, schema, _STRICT_JSON)
+    options = {**_STRICT_JSON, "columnNameOfCorruptRecord": _REFUSED}
+    return F.from_json(payload, f"{schema}, {_REFUSED} string", options)
 
 
 def typed_fields(fields: Column) -> Column:
@@ -80,4 +84,4 @@ def _is_well_typed(fields: Column, graph: Column) -> Column:
         & F.forall(graph[name], lambda item: item.isNotNull())
         for name in GRAPH_LIST_FIELDS
     )
-    return reduce(and_, [*texts, *lists])
+    return reduce(and_, [*texts, *lists], fields[_REFUSED].isNull())

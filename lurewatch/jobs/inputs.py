@@ -24,7 +24,8 @@ def read_mailbox_pieces(spark: SparkSession, source: str) -> DataFrame:
     """The numbered messages of an `mbox_files` table, an .mbox file or a folder of them."""
     if is_table(spark, source):
         return mailboxes.split_archives(catalog.read_checked(spark, source, "mbox_files"))
-    return mailboxes.split_segments(files.read_mbox_segments(spark, source))
+    segments = files.read_mbox_segments(spark, source)
+    return mailboxes.split_segments(segments, files.list_mailboxes(spark, source))
 
 
 def read_labelled(spark: SparkSession, source: str) -> DataFrame:

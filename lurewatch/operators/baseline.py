@@ -8,7 +8,6 @@ from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,19 +15,12 @@ from pyspark.sql import functions as F
 
 from lurewatch.functions.terms import string_array
 from lurewatch.functions.text import tokens
-from lurewatch.operators.frames import cached, concurrently, pin
+from lurewatch.operators.frames import pin
+from lurewatch.operators.logistic import fit_logistic
 
 VOCABULARY_SIZE = 1000
 INTERCEPT = "(intercept)"
 
-# The optimiser stops at this relative change of the loss. Spark's default of 1e-6 leaves the
-# coefficients of rare terms, and with them small probabilities, visibly off the optimum.
-TOLERANCE = 1e-9
-MAX_ITERATIONS = 2000
-
-# The optimiser makes one pass per iteration, so it should not pay for nearly empty tasks.
-MIN_ROWS_PER_TASK = 25_000
-
 _TERM_SCHEMA = pa.schema(
     {
         "term": pa.string(),
@@ -163,41 +155,12 @@ def fit_vocabulary(train: DataFrame, size: int = VOCABULARY_SIZE) -> Vocabulary:
     )
 
 
-def fit_logistic(
-    examples: DataFrame, penalties: Sequence[float] = (1.0,), weight: str | None = None
-) -> list[LogisticRegressionModel]:
-    """For each penalty, minimise the summed log loss plus penalty / 2 times the squared
-    coefficients of `features`. Raises ValueError unless `label` has both classes."""
-    weighted = examples.select(
-        "features", "label", (F.col(weight) if weight else F.lit(1)).cast("double").alias("weight")
-    )
-    with cached(weighted) as rows:
-        classes = rows.groupBy("label").agg(F.count("*"), F.sum("weight")).collect()
-        if len(classes) < 2:
-            raise ValueError("Training needs both phishing and legitimate examples")
-        _, row_counts, weights = zip(*classes)
-        packed = rows.coalesce(math.ceil(sum(row_counts) / MIN_ROWS_PER_TASK))
-
-        def fit(penalty: float) -> LogisticRegressionModel:
-            # Spark minimises the mean loss, so the penalty is divided by the number of examples.
-            return LogisticRegression(
-                family="binomial",
-                weightCol="weight",
-                regParam=penalty / sum(weights),
-                standardization=False,
-                tol=TOLERANCE,
-                maxIter=MAX_ITERATIONS,
-            ).fit(packed)
-
-        return concurrently(examples.sparkSession, fit, penalties)
-
-
 def fit_baselines(train: DataFrame, penalties: Sequence[float]) -> list[Baseline]:
     """Fit one baseline per penalty on usable rows of `text` and `label`, sharing the features."""
     vocabulary = require_terms(fit_vocabulary(train))
     return [
         Baseline(vocabulary, tuple(model.coefficients.toArray().tolist()), model.intercept)
-        for model in fit_logistic(vocabulary.vectorize(train), penalties)
+        for model in fit_logistic(vocabulary.vectorize(train), len(vocabulary.terms), penalties)
     ]
 
 

@@ -1,16 +1,14 @@
 """Families of lures: k-means over the TF-IDF vectors of phishing texts."""
 
-import math
-
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lurewatch.operators.baseline import MIN_ROWS_PER_TASK, fit_vocabulary
+from lurewatch.operators.baseline import fit_vocabulary
 from lurewatch.operators.detectors import with_offline_score
-from lurewatch.operators.frames import pin, spread
+from lurewatch.operators.frames import packed, pin, spread
 from lurewatch.operators.splits import SEED
 from lurewatch.sources.scratch import materialize_counted
 
@@ -44,7 +42,7 @@ def cluster_lures(train: DataFrame, families: int = FAMILIES) -> DataFrame:
         return spark.createDataFrame([], _RESULT)
 
     search = KMeans(k=families, seed=SEED, maxIter=MAX_ITERATIONS, tol=SETTLED_SHIFT)
-    members = search.fit(lures.coalesce(math.ceil(count / MIN_ROWS_PER_TASK))).transform(lures)
+    members = search.fit(packed(lures, count)).transform(lures)
     summaries = members.groupBy("prediction").agg(
         F.min("text_id").alias("first_id"), Summarizer.mean(F.col("features")).alias("centre")
     )

@@ -12,6 +12,7 @@ from lurewatch.operators import baseline, scoring
 from lurewatch.operators.baseline import Baseline
 from lurewatch.operators.frames import once_per_mail, spread
 from lurewatch.operators.intent import texts_as_mails
+from lurewatch.operators.logistic import fit_logistic
 
 PREVIEW_ROWS = 5
 
@@ -96,7 +97,7 @@ def combined_predictions(train: DataFrame, test: DataFrame) -> DataFrame:
         words = vectors.withColumnRenamed("features", "words").withMetadata("words", width)
         return assembler.transform(words)
 
-    [model] = baseline.fit_logistic(with_features(train))
+    [model] = fit_logistic(with_features(train), len(vocabulary.terms) + len(FACTOR_NAMES))
     probability = vector_to_array(F.col("probability"))[1].alias("probability")
     return (
         model.transform(with_features(test))

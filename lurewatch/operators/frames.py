@@ -14,6 +14,8 @@ MIN_SPLIT_BYTES = 4 * 2**20
 # Stored, compressed input bytes that one task should work on.
 PARTITION_BYTES = 128 * 2**20
 
+MIN_ROWS_PER_TASK = 25_000
+
 _UNKNOWN_SIZE = 2**62
 
 
@@ -49,6 +51,11 @@ def rebalance(frame: DataFrame, *unique_key: str) -> DataFrame:
     return frame.repartition(partitions, *unique_key)
 
 
+def packed(frame: DataFrame, row_count: int) -> DataFrame:
+    """Merge nearly empty partitions, which an iterative fit would pay for in every pass."""
+    return frame.coalesce(1 + row_count // MIN_ROWS_PER_TASK)
+
+
 def pin(frame: DataFrame, **columns: Column) -> DataFrame:
     """Add columns that are computed exactly once per row.
 

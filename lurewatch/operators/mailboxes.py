@@ -21,32 +21,37 @@ def split_archives(archives: DataFrame, strict_separator: bool = False) -> DataF
     With `strict_separator`, an envelope line opens a message only after an empty line.
     """
     pieces = _pieces(decode_utf8(F.col("content")), strict_separator)
-    return _numbered(archives, pieces).select("mbox_id", "path", "msg_index", "piece")
+    return (
+        archives.withColumn("unreadable", F.col("content").isNull())
+        .select("*", F.posexplode_outer(pieces).alias("msg_index", "piece"))
+        .where(F.col("unreadable") | F.col("piece").isNotNull())
+        .select("mbox_id", "path", "msg_index", "piece")
+    )
 
 
-def split_segments(segments: DataFrame) -> DataFrame:
+def split_segments(segments: DataFrame, archives: DataFrame) -> DataFrame:
     """Split archives that were read in segments, so that none is ever in one task's memory.
 
-    The reader swallowed the envelope's first word in front of every segment but a file's first.
-    Messages are numbered within each block of the file and then shifted by the blocks before.
+    Messages are numbered within each block of a file and then shifted by the blocks before. An
+    archive whose segments fall short of its listed `length` counts as unreadable as a whole.
     """
-    in_block = Window.partitionBy("mbox_id", "block")
-    opens_file = (F.col("block") == 0) & (F.row_number().over(in_block.orderBy("segment")) == 1)
-    swallowed = F.when(opens_file, "").otherwise(ENVELOPE_START)
-    whole = segments.withColumn("content", F.concat(swallowed, decode_utf8(F.col("content"))))
-    place = F.row_number().over(in_block.orderBy("segment", "msg_index")) - 1
-    pieces = materialize(
-        _numbered(whole, _pieces(F.col("content"))).withColumn("place", place), "mailbox-pieces"
+    pieces = materialize(_pieces_by_block(segments), "mailbox-pieces")
+    archive = Window.partitionBy("mbox_id")
+    whole_blocks = (
+        pieces.groupBy("mbox_id", "block", "block_bytes")
+        .agg(F.count("piece").alias("pieces"))
+        .withColumn("offset", F.sum("pieces").over(archive.orderBy("block")) - F.col("pieces"))
+        .withColumn("bytes_read", F.sum("block_bytes").over(archive))
+        .join(archives, "mbox_id")
+        .where("bytes_read >= length")
     )
-    earlier_blocks = Window.partitionBy("mbox_id").orderBy("block")
-    offsets = (
-        pieces.groupBy("mbox_id", "block")
-        .count()
-        .withColumn("offset", F.sum("count").over(earlier_blocks) - F.col("count"))
-    )
-    index = F.when(F.col("piece").isNotNull(), F.col("offset") + F.col("place")).cast("int")
-    return pieces.join(offsets, ["mbox_id", "block"]).select(
-        "mbox_id", "path", index.alias("msg_index"), "piece"
+    index = (F.col("offset") + F.col("place")).cast("int")
+    return (
+        pieces.where(F.col("piece").isNotNull())
+        .join(whole_blocks, ["mbox_id", "block"])
+        .select("mbox_id", "path", index.alias("msg_index"), "piece")
+        .unionByName(archives.join(whole_blocks, "mbox_id", "left_anti"), allowMissingColumns=True)
+        .drop("length")
     )
 
 
@@ -74,10 +79,15 @@ def _pieces(text: Column, strict_separator: bool = False) -> Column:
     return F.filter(pieces, lambda piece: piece.rlike(f"[^{SPACE_CLASS}]"))
 
 
-def _numbered(archives: DataFrame, pieces: Column) -> DataFrame:
+def _pieces_by_block(segments: DataFrame) -> DataFrame:
+    """The reader swallowed a line feed and 'From ' in front of all but a file's first segment."""
+    block = Window.partitionBy("mbox_id", "block")
+    opens_file = (F.col("block") == 0) & (F.col("segment") == F.min("segment").over(block))
+    text = F.concat(F.when(opens_file, "").otherwise(ENVELOPE_START), decode_utf8(F.col("content")))
+    block_bytes = F.sum(F.octet_length("content") + 1 + len(ENVELOPE_START)).over(block)
     return (
-        archives.withColumn("unreadable", F.col("content").isNull())
-        .select("*", F.posexplode_outer(pieces).alias("msg_index", "piece"))
-        .where(F.col("unreadable") | F.col("piece").isNotNull())
-        .drop("content", "unreadable")
+        segments.withColumns({"text": text, "block_bytes": block_bytes})
+        .select("*", F.posexplode_outer(_pieces(F.col("text"))).alias("index", "piece"))
+        .withColumn("place", F.count("piece").over(block.orderBy("segment", "index")) - 1)
+        .select("mbox_id", "block", "block_bytes", "place", "piece")
     )

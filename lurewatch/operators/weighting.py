@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from lurewatch.functions import risk
 from lurewatch.functions.metrics import CELLS, quality, total
 from lurewatch.lexicon import FACTOR_NAMES, STANDARD_WEIGHTS
-from lurewatch.operators.baseline import INTERCEPT, fit_logistic
+from lurewatch.operators.baseline import INTERCEPT
+from lurewatch.operators.logistic import fit_logistic
 
 STEP = 5
 BEST_CANDIDATES = 10
@@ -155,9 +156,9 @@ def learn_weights(patterns: DataFrame) -> DataFrame:
     counts = patterns.toArrow()
     examples = spark.createDataFrame(counts).select(
         array_to_vector(F.array(*FACTOR_NAMES).cast("array<double>")).alias("features"),
-        F.posexplode(F.array("legitimate", "phishing")).alias("label", "mails"),
+        F.posexplode(F.array("legitimate", "phishing")).alias("label", "weight"),
     )
-    [model] = fit_logistic(examples.where("mails > 0"), weight="mails")
+    [model] = fit_logistic(examples.where("weight > 0"), len(FACTOR_NAMES))
     coefficients = dict(zip(FACTOR_NAMES, model.coefficients.toArray().tolist(), strict=True))
     positive_sum = sum(value for value in coefficients.values() if value > 0)
     rows = counts.to_pylist()

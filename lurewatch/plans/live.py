@@ -6,7 +6,7 @@ from lurewatch.plans.labelled import trained_baseline
 from lurewatch.sources.catalog import load, load_stream
 from lurewatch.sources.scratch import scratch_path
 from lurewatch.streaming.answers import AnswerJoin, LateAnswers
-from lurewatch.streaming.scans import BaselineScores, CurrentFileScans, DropFolderScan
+from lurewatch.streaming.scans import BaselineScores, CurrentFileScans, FileScans
 from lurewatch.streaming.senders import HighRiskAlerts, SenderBursts
 from lurewatch.streaming.verdicts import CurrentLabels, LiveMetrics
 from lurewatch.streaming.windows import BandWindows, SentWindows
@@ -32,7 +32,7 @@ def merge_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_scan_eml(spark: SparkSession, data_dir: str) -> DataFrame:
     """One scan result for every arriving message file."""
-    job = DropFolderScan(spark, scratch_path(spark, "drop-folder"))
+    job = FileScans(spark, scratch_path(spark, "arriving-files"))
     return job.catch_up(load_stream(spark, data_dir, "eml_files"))
 
 

@@ -1,6 +1,8 @@
 """Raw input files, read into the same shapes as the tables that hold them.
 
-Each reader takes a Parquet table, a single file, or a folder that is searched recursively.
+A source is a Parquet table, a single file, or a folder that is searched recursively. Spark's
+readers pass over empty files in silence, and over unreadable ones if told not to fail. What was
+read is therefore checked against the listing, so that every file is accounted for.
 """
 
 import pyarrow as pa
@@ -11,9 +13,12 @@ from lurewatch.functions.text import decode_utf8
 from lurewatch.sources import catalog, storage
 from lurewatch.sources.tables import is_table
 
-# A mailbox is read in records that end where the next envelope line begins.
+# A mailbox is read in segments that end where the next envelope line begins.
 MBOX_SEPARATOR = "\nFrom "
 
+# A drop folder is taken in batches of at most this many files, which bounds the list of paths.
+FILES_PER_BATCH = 100_000
+
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _SKIP_UNREADABLE = {"ignoreCorruptFiles": "true", "ignoreMissingFiles": "true"}
 
@@ -25,15 +30,6 @@ def read_eml(spark: SparkSession, source: str) -> DataFrame:
     return _as_eml(_whole_files(spark, source, "eml"))
 
 
-def stream_eml(spark: SparkSession, source: str) -> DataFrame:
-    """`read_eml` for files that keep arriving."""
-    if is_table(spark, source):
-        return catalog.read_stream(spark, source, "eml_files")
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    arriving = reader.options(**_selection(spark, source, "eml")).load(storage.literal_glob(source))
-    return _as_eml(arriving.select(_path(), _modified_at(), "content"))
-
-
 def read_csv_files(spark: SparkSession, source: str) -> DataFrame:
     """CSV files as `dataset_files` rows, numbered from 0 in the order of their paths."""
     if is_table(spark, source):
@@ -43,53 +39,86 @@ def read_csv_files(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def list_mailboxes(spark: SparkSession, source: str) -> DataFrame:
+    """`mbox_id`, `path` and `length` of every mailbox file that is not empty."""
+    return _binary_files(spark, source, "mbox").select(_mbox_id(), _uri(), "length")
+
+
 def read_mbox_segments(spark: SparkSession, source: str) -> DataFrame:
-    """Mailbox files as rows (mbox_id, path, block, segment, content), many tasks to a file.
+    """Mailbox files as rows (mbox_id, block, segment, content), read by many tasks to a file.
 
-    `block` and `segment` order the rows of a file. A file that cannot be opened has one row with
-    null content. A read that fails midway fails its task instead, so no archive is cut short.
+    `block` and `segment` order the rows of a file. What cannot be read is left out.
     """
-    selection, pattern = _selection(spark, source, "mbox"), storage.literal_glob(source)
-    segments = (
-        spark.read.options(lineSep=MBOX_SEPARATOR, ignoreMissingFiles=True, **selection)
-        .text(pattern)
+    options = {"lineSep": MBOX_SEPARATOR, **_options(spark, source, "mbox")}
+    return (
+        spark.read.options(**options)
+        .text(storage.literal_glob(source))
         .select(
-            _path(),
+            _mbox_id(),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("segment"),
             F.col("value").cast("binary").alias("content"),
         )
     )
-    return segments.withColumn("mbox_id", F.xxhash64("path"))
 
 
-def _whole_files(spark: SparkSession, source: str, extension: str) -> DataFrame:
-    """One row per file. Spark's reader passes over empty and unreadable files in silence, so
-    what it read is joined back to the listing: they get empty and null content."""
-    files = (
-        spark.read.format("binaryFile")
-        .options(**_selection(spark, source, extension), **_SKIP_UNREADABLE)
-        .load(storage.literal_glob(source))
-    )
-    paths = sorted(files.inputFiles())
-    listing = pa.table(
-        {"path": pa.array(paths, pa.string()), "file_no": pa.array(range(len(paths)), pa.int64())}
+def stream_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """The names of the non-empty message files that arrive in a folder; none is opened yet."""
+    return (
+        spark.readStream.format("binaryFile")
+        .schema(_BINARY_FILE)
+        .options(maxFilesPerTrigger=FILES_PER_BATCH, **_options(spark, folder, "eml"))
+        .load(storage.literal_glob(folder))
+        .select(F.col("path").alias("location"), _uri(), _modified_at())
     )
-    content = F.when(F.col("modified_at").isNull(), F.lit(b"")).otherwise(F.col("content"))
+
+
+def read_arrivals(arrivals: DataFrame) -> DataFrame:
+    """One batch of `stream_arrivals` as `eml_files` rows."""
+    locations = [storage.literal_glob(row.location) for row in arrivals.select("location").collect()]
+    reader = arrivals.sparkSession.read.format("binaryFile").options(**_SKIP_UNREADABLE)
+    return _as_eml(_with_content(arrivals, reader.load(locations)))
+
+
+def read_empty_eml(spark: SparkSession, folder: str) -> DataFrame:
+    """The empty message files of a folder as `eml_files` rows."""
+    empty = _listing(_binary_files(spark, folder, "eml")).where("is_empty")
+    return _as_eml(empty.withColumn("content", F.lit(b"")))
+
+
+def _whole_files(spark: SparkSession, source: str, extension: str) -> DataFrame:
+    files = _binary_files(spark, source, extension)
+    content = F.when(F.col("is_empty"), F.lit(b"")).otherwise(F.col("content"))
+    return _with_content(_listing(files), files).withColumn("content", content)
+
+
+def _binary_files(spark: SparkSession, source: str, extension: str) -> DataFrame:
+    reader = spark.read.format("binaryFile").options(**_options(spark, source, extension))
+    return reader.load(storage.literal_glob(source))
+
+
+def _listing(files: DataFrame) -> DataFrame:
+    """Every listed file. Those that the reader does not return are empty and have no time."""
+    paths = pa.array(sorted(files.inputFiles()), pa.string())
+    numbered = pa.table({"path": paths, "file_no": pa.array(range(len(paths)), pa.int64())})
     return (
-        spark.createDataFrame(listing)
-        .join(files.select(_path(), _modified_at()), "path", "left")
-        .join(files.select(_path(), "content").hint("merge"), "path", "left")
-        .withColumn("content", content)
+        files.sparkSession.createDataFrame(numbered)
+        .join(files.select(_uri(), _modified_at()), "path", "left")
+        .withColumn("is_empty", F.col("modified_at").isNull())
     )
 
 
-def _selection(spark: SparkSession, source: str, extension: str) -> dict[str, str]:
+def _with_content(listing: DataFrame, files: DataFrame) -> DataFrame:
+    """Unreadable files get null content. The shuffle also packs tiny files into full tasks."""
+    return listing.join(files.select(_uri(), "content").hint("merge"), "path", "left")
+
+
+def _options(spark: SparkSession, source: str, extension: str) -> dict[str, str]:
     """A file that is named outright is read whatever its extension."""
     if storage.is_file(spark, source):
-        return {}
+        return _SKIP_UNREADABLE
     any_case = "".join(f"[{letter}{letter.upper()}]" for letter in extension)
-    return {"recursiveFileLookup": "true", "pathGlobFilter": f"*.{any_case}"}
+    return {"recursiveFileLookup": "true", "pathGlobFilter": f"*.{any_case}", **_SKIP_UNREADABLE}
 
 
 def _as_eml(files: DataFrame) -> DataFrame:
@@ -97,10 +126,14 @@ def _as_eml(files: DataFrame) -> DataFrame:
     return files.select(mail_id, "path", "modified_at", "content")
 
 
-def _path() -> Column:
-    """A file's URI in the spelling of `DataFrame.inputFiles`."""
+def _uri() -> Column:
+    """A file's URI as `path`, in the spelling of `DataFrame.inputFiles`."""
     return F.regexp_replace("_metadata.file_path", "^([^:/]+):/(?!/)", "$1:///").alias("path")
 
 
+def _mbox_id() -> Column:
+    return F.xxhash64(_uri()).alias("mbox_id")
+
+
 def _modified_at() -> Column:
     return F.col("modificationTime").alias("modified_at")

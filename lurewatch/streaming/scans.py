@@ -9,11 +9,12 @@ from lurewatch.operators.detectors import with_classifier_text
 from lurewatch.operators.frames import cached, spread
 from lurewatch.operators.messages import parse_messages
 from lurewatch.operators.scoring import with_heuristic_factors, with_score
+from lurewatch.sources import files
 from lurewatch.sources.tables import Table
 from lurewatch.streaming.incremental import MAIL_COLUMNS, IncrementalJob, Ledger, fold_into
 
 
-class DropFolderScan(IncrementalJob):
+class FileScans(IncrementalJob):
     """Appends one scan result per arriving `eml_files` row to `results`."""
 
     def __init__(self, spark: SparkSession, output: str):
@@ -25,6 +26,31 @@ class DropFolderScan(IncrementalJob):
             self.table.write(_set_aside_unusable(scanned, self.quarantine, batch), batch)
 
 
+class DropFolderScans(FileScans):
+    """`FileScans` for real files, which must be moved into the folder once they are complete.
+
+    Feed it `arrivals()`. Files are opened only inside a batch, so that an unreadable one goes to
+    quarantine instead of stopping the stream. Spark reports no row for an empty file, so each
+    batch looks for new ones in the listing.
+    """
+
+    def __init__(self, spark: SparkSession, output: str, folder: str):
+        super().__init__(spark, output)
+        self.folder = folder
+        self.empty_files = self.open("empty_files")
+
+    def arrivals(self) -> DataFrame:
+        """The stream of arriving files."""
+        return files.stream_arrivals(self.spark, self.folder)
+
+    def update(self, rows: DataFrame, batch: int) -> None:
+        empty = files.read_empty_eml(self.spark, self.folder)
+        if self.empty_files.exists(before=batch):
+            empty = empty.join(self.empty_files.read(before=batch), "mail_id", "left_anti")
+        arrived = files.read_arrivals(rows).unionByName(self.empty_files.write(empty, batch))
+        super().update(arrived, batch)
+
+
 class CurrentFileScans(IncrementalJob):
     """Keeps in `current_scans` the result for the newest readable version of every path."""
 
