@@ -13,12 +13,17 @@ from pyspark.sql.streaming import StreamingQuery
 from lurewatch.jobs import evaluate, ingest, model, scan, train, tune, watch
 from lurewatch.plans.registry import all_queries
 from lurewatch.session import build_session
+from lurewatch.sources import storage
 from lurewatch.sources.chat import chat_client
+from lurewatch.sources.scratch import tidy_scope
 from lurewatch.sources.tables import read_table, write_table
 
 API_KEY_VARIABLE = "LUREWATCH_API_KEY"
 SHOWN_ROWS = 10
 
+# Results with more columns than this are printed one value per line.
+WIDE_TABLE_COLUMNS = 9
+
 
 def ask_model(spark: SparkSession, mails: str, output: str, url: str, name: str) -> DataFrame:
     """Ask the named model at a chat-completions URL for the mails' intent graphs.
@@ -34,6 +39,7 @@ def query(spark: SparkSession, name: str, data_dir: str, output: str | None = No
     queries = all_queries()
     if name not in queries:
         raise ValueError(f"Unknown query {name}. Choose from: {', '.join(sorted(queries))}")
+    storage.require(spark, data_dir, "Data folder")
     result = queries[name](spark, data_dir)
     return write_table(result, output) if output else result
 
@@ -53,6 +59,7 @@ COMMANDS = (
     ingest.ingest_eml,
     ingest.ingest_mbox,
     ingest.ingest_csv,
+    ingest.index_mbox,
     ingest.audit_eml,
     evaluate.evaluate,
     evaluate.evaluate_files,
@@ -95,15 +102,17 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. Returns 1, with a message on standard error, when an input is unfit."""
     arguments = vars(_parser().parse_args(argv))
     command, shown_rows = arguments.pop("command"), arguments.pop("show")
-    try:
-        result = command(build_session(), **arguments)
-    except (FileNotFoundError, ValueError) as error:
-        print(f"lurewatch: {error}", file=sys.stderr)
-        return 1
-    if isinstance(result, StreamingQuery):
-        result.awaitTermination()
-    elif shown_rows:
-        result.show(shown_rows, truncate=100, vertical=len(result.columns) > 9)
+    spark = build_session()
+    with tidy_scope(spark):
+        try:
+            result = command(spark, **arguments)
+        except (FileNotFoundError, ValueError) as error:
+            print(f"lurewatch: {error}", file=sys.stderr)
+            return 1
+        if isinstance(result, StreamingQuery):
+            result.awaitTermination()
+        elif shown_rows:
+            result.show(shown_rows, truncate=100, vertical=len(result.columns) > WIDE_TABLE_COLUMNS)
     return 0
 
 

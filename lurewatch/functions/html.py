@@ -1,4 +1,4 @@
-"""Reduce HTML to the text that a reader sees."""
+"""The text and the links that a reader of HTML sees."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,12 +10,21 @@ from lurewatch.functions.text import SPACE_CLASS
 MARKUP_RULES = (
     (r"(?is)<(script|style)[^>]*+>.*?</\1>", ""),
     (rf"<[bB][rR][{SPACE_CLASS}]*+/?>", "\n"),
-    (r"<[^>]++>|(<[^>]++\z)", "$1"),
+    (r"<(?=[^>])(?:[^>]++>|(?<=(<))([^>]++))", "$1$2"),
 )
 
+# An anchor's target, and its label up to the next opening or closing anchor tag.
+_ANCHOR = r"""(?i)<a\s[^<>]*?\bhref\s*=\s*["']?([^\s"'<>]++)[^<>]*+>((?:[^<]++|<(?!/?a\b))*+)"""
+
 
 def strip_html(html: Column | str) -> Column:
     """Delete scripts, styles and tags. Entities, case and white space stay as they are."""
     for pattern, replacement in MARKUP_RULES:
         html = F.regexp_replace(html, pattern, replacement)
     return html
+
+
+def anchors(html: Column | str) -> Column:
+    """Every anchor as a struct of its `href` and its `label`, which may hold further tags."""
+    href, label = (F.regexp_extract_all(html, F.lit(_ANCHOR), group) for group in (1, 2))
+    return F.arrays_zip(href.alias("href"), label.alias("label"))

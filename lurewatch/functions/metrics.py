@@ -10,7 +10,7 @@ CELLS = {"tp": (1, 1), "fp": (0, 1), "fn": (1, 0), "tn": (0, 0)}
 def confusion(predicted: str = "pred_label", prefix: str = "") -> list[Column]:
     """Aggregates tp, fp, fn and tn of a predicted label against the `label` column."""
     return [
-        F.count_if((F.col("label") == truth) & (F.col(predicted) == guess)).alias(prefix + cell)
+        F.expr(f"count_if(label = {truth} AND `{predicted}` = {guess})").alias(prefix + cell)
         for cell, (truth, guess) in CELLS.items()
     ]
 

@@ -1,16 +1,13 @@
 """Strict reading of a language model's reply as an intent graph.
 
 The fields are parsed as VARIANT because typed `from_json` coerces: it would read 5 as "5" and
-could not tell a missing key from a null.
+could not tell a missing key from a null. Each function takes the names of columns that hold the
+results of the steps before it.
 """
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lurewatch.functions.terms import string_array
 from lurewatch.functions.text import strip_space
 from lurewatch.schemas import GRAPH_FIELDS, GRAPH_LIST_FIELDS, GRAPH_TEXT_FIELDS
 
@@ -19,69 +16,67 @@ FENCE = "```"
 # Opening code fences by kind, in order of preference.
 OPENING_FENCES = {"json": FENCE + "json", "plain": FENCE}
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
-# Set when a field cannot become a variant, as happens to an object with a repeated key.
-_REFUSED = "refused_by_parser"
+# `refused` is set when a field cannot become a variant, like an object with a repeated key.
+_STRICT_JSON = (
+    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
+    "'columnNameOfCorruptRecord', 'refused')"
+)
 
 
-def fence_kind(reply: Column) -> Column:
+def fence_kind(reply: str) -> Column:
     """Which code fence holds the payload: 'json', 'plain' or 'none'."""
-    kinds = (F.when(reply.contains(fence), kind) for kind, fence in OPENING_FENCES.items())
-    return F.coalesce(*kinds, F.lit("none"))
+    cases = (f"WHEN contains({reply}, '{f}') THEN '{kind}'" for kind, f in OPENING_FENCES.items())
+    return F.expr(f"CASE {' '.join(cases)} ELSE 'none' END")
 
 
-def reply_payload(reply: Column) -> Column:
+def reply_payload(reply: str) -> Column:
     """The stripped content of the preferred code fence, or of the whole reply without one."""
-
-    def inside(fence: str) -> Column:
-        rest = F.substr(reply, F.instr(reply, fence) + len(fence))
-        return F.when(reply.contains(fence), F.substring_index(rest, FENCE, 1))
-
-    return strip_space(F.coalesce(*map(inside, OPENING_FENCES.values()), reply))
+    cases = (
+        f"WHEN contains({reply}, '{fence}') THEN "
+        f"substring_index(substr({reply}, instr({reply}, '{fence}') + {len(fence)}), '{FENCE}', 1)"
+        for fence in OPENING_FENCES.values()
+    )
+    return strip_space(F.expr(f"CASE {' '.join(cases)} ELSE {reply} END"))
 
 
-def untyped_fields(payload: Column) -> Column:
+def untyped_fields(payload: str) -> Column:
     """A struct of the five graph fields as variants. Of a repeated key the last counts."""
-    schema = ", ".join(f"{field} variant" for field in GRAPH_FIELDS)
-    options = {**_STRICT_JSON, "columnNameOfCorruptRecord": _REFUSED}
-    return F.from_json(payload, f"{schema}, {_REFUSED} string", options)
+    schema = ", ".join(f"{name} variant" for name in GRAPH_FIELDS)
+    return F.expr(f"from_json({payload}, '{schema}, refused string', {_STRICT_JSON})")
 
 
-def typed_fields(fields: Column) -> Column:
+def typed_fields(fields: str) -> Column:
     """The struct of `untyped_fields` as an intent graph; meaningful for valid replies only."""
-    return F.struct(
-        *(fields[name].try_cast("string").alias(name) for name in GRAPH_TEXT_FIELDS),
-        *(fields[name].try_cast("array<string>").alias(name) for name in GRAPH_LIST_FIELDS),
-    )
-
-
-def reply_status(payload: Column, fields: Column, graph: Column) -> Column:
-    """'valid', or the first thing that is wrong with a payload."""
-    lacking = F.array_except(string_array(GRAPH_FIELDS), F.json_object_keys(payload))
-    return (
-        F.when(payload.isNull() | (payload == ""), "empty")
-        .when(~_is_one_json_value(payload), "not_json")
-        .when(~payload.startswith("{"), "not_object")
-        .when(_is_well_typed(fields, graph), "valid")
-        .when(F.size(lacking) > 0, "missing_key")
-        .otherwise("wrong_type")
-    )
-
-
-def _is_one_json_value(payload: Column) -> Column:
-    """Spark's parsers ignore what follows the first value, so the payload is parsed as the
-    first of two list elements. The second is its digest, which it cannot contain itself."""
-    seal = F.md5(payload)
-    sealed = F.concat(F.lit("["), payload, F.lit(',"'), seal, F.lit('"]'))
-    return F.get(F.from_json(sealed, "array<string>", _STRICT_JSON), 1).eqNullSafe(seal)
-
-
-def _is_well_typed(fields: Column, graph: Column) -> Column:
-    texts = (F.schema_of_variant(fields[name]).isin("STRING", "VOID") for name in GRAPH_TEXT_FIELDS)
-    lists = (
-        F.schema_of_variant(fields[name]).isin("ARRAY<STRING>", "ARRAY<VOID>")
-        & F.forall(graph[name], lambda item: item.isNotNull())
-        for name in GRAPH_LIST_FIELDS
+    texts = (f"try_cast({fields}.{name} AS string) AS {name}" for name in GRAPH_TEXT_FIELDS)
+    lists = (f"try_cast({fields}.{name} AS array<string>) AS {name}" for name in GRAPH_LIST_FIELDS)
+    return F.expr(f"struct({', '.join([*texts, *lists])})")
+
+
+def reply_status(payload: str, fields: str, graph: str) -> Column:
+    """'valid', or the first thing that is wrong with a payload.
+
+    Spark's parsers ignore whatever follows the first JSON value. The payload is therefore also
+    parsed as the first of two list elements; the second is its digest, which it cannot contain.
+    """
+    sealed = f"""concat('[', {payload}, ',"', md5({payload}), '"]')"""
+    second_element = f"get(from_json({sealed}, 'array<string>', {_STRICT_JSON}), 1)"
+    well_typed = [f"{fields}.refused IS NULL"]
+    for name in GRAPH_TEXT_FIELDS:
+        well_typed.append(f"schema_of_variant({fields}.{name}) IN ('STRING', 'VOID')")
+    for name in GRAPH_LIST_FIELDS:
+        well_typed.append(f"schema_of_variant({fields}.{name}) IN ('ARRAY<STRING>', 'ARRAY<VOID>')")
+        well_typed.append(f"forall({graph}.{name}, item -> item IS NOT NULL)")
+    keys = ", ".join(f"'{name}'" for name in GRAPH_FIELDS)
+    return F.expr(
+        f"""
+        CASE
+            WHEN {payload} IS NULL OR {payload} = '' THEN 'empty'
+            WHEN {second_element} IS DISTINCT FROM md5({payload}) THEN 'not_json'
+            WHEN NOT startswith({payload}, '{{') THEN 'not_object'
+            WHEN {" AND ".join(well_typed)} THEN 'valid'
+            WHEN size(array_except(array({keys}), json_object_keys({payload}))) > 0
+                THEN 'missing_key'
+            ELSE 'wrong_type'
+        END
+        """
     )
-    return reduce(and_, [*texts, *lists], fields[_REFUSED].isNull())

@@ -47,11 +47,13 @@ def arrow_search(column: str, groups: TermGroups) -> Column:
 
     @F.arrow_udf("bigint")
     def term_bits(texts: pa.Array) -> pa.Array:
-        bits = pa.repeat(0, len(texts))
+        has_any = pc.fill_null(pc.match_substring_regex(texts, "|".join(patterns)), False)
+        candidates = texts.filter(has_any)
+        bits = pa.repeat(0, len(candidates))
         for position, pattern in enumerate(patterns):
-            found = pc.fill_null(pc.match_substring_regex(texts, pattern), False)
+            found = pc.match_substring_regex(candidates, pattern)
             bits = pc.add(bits, pc.if_else(found, 1 << position, 0))
-        return bits
+        return pc.replace_with_mask(pa.repeat(0, len(texts)), has_any, bits)
 
     return term_bits(column)
 

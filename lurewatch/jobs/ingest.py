@@ -7,7 +7,7 @@ from lurewatch.jobs.inputs import read_mailbox_pieces
 from lurewatch.jobs.outputs import write_tables, write_with_quarantine
 from lurewatch.operators import datasets
 from lurewatch.operators.frames import cached, spread
-from lurewatch.operators.mailboxes import parse_pieces
+from lurewatch.operators.mailboxes import parse_pieces, piece_digests
 from lurewatch.operators.messages import RECORD_COLUMNS, message_defects, parse_messages
 from lurewatch.sources import files
 from lurewatch.sources.tables import write_table
@@ -30,6 +30,11 @@ def ingest_mbox(spark: SparkSession, source: str, output: str) -> DataFrame:
     return write_with_quarantine(records, output, "records", MBOX_IDENTITY)
 
 
+def index_mbox(spark: SparkSession, source: str, output: str) -> DataFrame:
+    """List the messages of mailbox archives with their checksums in `output/messages`."""
+    return write_table(piece_digests(read_mailbox_pieces(spark, source)), f"{output}/messages")
+
+
 def audit_eml(spark: SparkSession, source: str, output: str) -> DataFrame:
     """List the malformed single-message files in `output/defects`."""
     return write_table(message_defects(spread(files.read_eml(spark, source))), f"{output}/defects")

@@ -10,7 +10,7 @@ from lurewatch.operators import detectors, splits
 from lurewatch.operators.baseline import fit_baseline
 from lurewatch.operators.datasets import unusable, usable
 from lurewatch.operators.evaluation import measure
-from lurewatch.operators.frames import cached, concurrently
+from lurewatch.operators.frames import cached, concurrently, union_all
 from lurewatch.operators.verdicts import assess_labelled
 from lurewatch.sources import catalog, storage
 from lurewatch.sources.scratch import materialize
@@ -55,8 +55,9 @@ def split_and_train(
 ) -> DataFrame:
     """Split a labelled set 70/30 into CSV files, then fit and test on what was written.
 
-    When `train` and `test` both name existing sets, those are used and nothing is split. Writes
-    `metrics`, and `predictions` with every row's split and the test rows' probabilities.
+    The files go to `output/split-<n>/train` and `test`, where n counts the runs. When `train` and
+    `test` both name existing sets, those are used and nothing is split. Writes `metrics`, and
+    `predictions` with every row's split and the test rows' probabilities.
     """
     if train and test and storage.exists(spark, train) and storage.exists(spark, test):
         parts = concurrently(spark, lambda path: read_labelled(spark, path), [train, test])
@@ -71,7 +72,7 @@ def split_and_train(
     with cached(tested):
         return write_tables(
             output,
-            predictions=tested.unionByName(trained, allowMissingColumns=True),
+            predictions=union_all([tested, trained]),
             metrics=measure(tested, "pred_label"),
             model=model.to_frame(spark),
         )["predictions"]
@@ -102,12 +103,9 @@ def retrain(spark: SparkSession, mails: str, verdicts: str, output: str) -> Data
 
 def unusable_rows(**datasets: DataFrame) -> DataFrame:
     """The quarantine of several labelled sets, each row marked with its `dataset`."""
-    first, *others = (
+    return union_all(
         unusable(texts).withColumn("dataset", F.lit(name)) for name, texts in datasets.items()
     )
-    for other in others:
-        first = first.unionByName(other)
-    return first
 
 
 def _write_split(texts: DataFrame, output: str) -> list[DataFrame]:

@@ -1,8 +1,10 @@
 """Try other factor weights on stored mail."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lurewatch.jobs.outputs import write_tables
+from lurewatch.lexicon import FACTOR_NAMES
 from lurewatch.operators import weighting
 from lurewatch.operators.scoring import assess
 from lurewatch.operators.verdicts import assess_labelled
@@ -23,13 +25,17 @@ def rescore(spark: SparkSession, mails: str, profiles: str, output: str) -> Data
 
 
 def tune_weights(spark: SparkSession, mails: str, verdicts: str, output: str) -> DataFrame:
-    """Write the best `candidates`, and the winner as `output/weights.yaml` for scans to load."""
+    """Search for the weights that best match analysts' verdicts and write the `candidates`.
+
+    The winner is also written as `weights.yaml` for scans and as the table `profile` for `rescore`.
+    """
     labelled = assess_labelled(
         catalog.read_checked(spark, mails, "mails"),
         catalog.read_checked(spark, verdicts, "verdicts"),
     )
     candidates = weighting.search_weights(weighting.count_patterns(labelled))
     stored = write_table(candidates, f"{output}/candidates")
-    best = stored.where("candidate_rank = 1").first()
-    write_weights(spark, f"{output}/weights.yaml", best.asDict())
+    best = stored.where("candidate_rank = 1").withColumn("profile", F.lit("tuned"))
+    write_table(best.unpivot("profile", FACTOR_NAMES, "factor", "weight"), f"{output}/profile")
+    write_weights(spark, f"{output}/weights.yaml", best.first().asDict())
     return stored

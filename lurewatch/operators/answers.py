@@ -32,15 +32,12 @@ def graph_source(from_model: Column) -> Column:
 
 def with_validation(calls: DataFrame) -> DataFrame:
     """Add each reply's `fence`, its `status` and its `graph`, which is null unless valid."""
-    payload, fields, graph = F.col("_payload"), F.col("_fields"), F.col("graph")
-    parsed = (
-        calls.withColumn("fence", replies.fence_kind(F.col("response")))
-        .transform(pin, _payload=replies.reply_payload(F.col("response")))
-        .transform(pin, _fields=replies.untyped_fields(payload))
-        .transform(pin, graph=replies.typed_fields(fields))
-        .transform(pin, status=F.when(answered(), replies.reply_status(payload, fields, graph)))
-    )
-    return parsed.withColumn("graph", F.when(is_valid(), graph)).drop("_payload", "_fields")
+    parsed = pin(calls, _payload=replies.reply_payload("response"))
+    parsed = pin(parsed, _fields=replies.untyped_fields("_payload"))
+    parsed = pin(parsed, graph=replies.typed_fields("_fields"))
+    status = F.when(answered(), replies.reply_status("_payload", "_fields", "graph"))
+    shown = {"fence": replies.fence_kind("response"), "graph": F.when(is_valid(), F.col("graph"))}
+    return pin(parsed, status=status).withColumns(shown).drop("_payload", "_fields")
 
 
 def validated_replies(responses: DataFrame) -> DataFrame:

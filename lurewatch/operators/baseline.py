@@ -48,6 +48,11 @@ class Vocabulary:
 
     terms: tuple[Term, ...]
 
+    @property
+    def names(self) -> list[str]:
+        """The terms themselves."""
+        return [entry.term for entry in self.terms]
+
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """One row per term."""
         rows = [entry._asdict() for entry in self.terms]
@@ -67,18 +72,18 @@ class Vocabulary:
             counts["values"].alias("term_count"),
             features["values"].alias("weight"),
         )
-        names = string_array([entry.term for entry in self.terms])
-        return vectors.select(*keep, F.inline(F.arrays_zip("place", "term_count", "weight"))).select(
+        names = string_array(self.names)
+        entries = vectors.select(*keep, F.inline(F.arrays_zip("place", "term_count", "weight")))
+        return entries.select(
             *keep, F.get(names, "place").alias("term"), F.col("term_count").cast("int"), "weight"
         )
 
     @cached_property
     def _pipeline(self) -> PipelineModel:
-        names = [entry.term for entry in self.terms]
         idf = Vectors.dense([entry.idf for entry in self.terms])
         return PipelineModel(
             [
-                CountVectorizerModel.from_vocabulary(names, inputCol="_tokens", outputCol="counts"),
+                CountVectorizerModel.from_vocabulary(self.names, "_tokens", outputCol="counts"),
                 ElementwiseProduct(scalingVec=idf, inputCol="counts", outputCol="_tfidf"),
                 Normalizer(p=2.0, inputCol="_tfidf", outputCol="features"),
             ]
@@ -95,15 +100,31 @@ class Baseline:
 
     def predict(self, texts: DataFrame) -> DataFrame:
         """Add `known_terms`, `probability` and `pred_label` for the `text` column."""
-        weigh = ElementwiseProduct(
-            scalingVec=Vectors.dense(self.coefficients), inputCol="features", outputCol="_votes"
-        )
-        voted = weigh.transform(self.vocabulary.vectorize(texts))
-        voted = voted.select(*texts.columns, F.unwrap_udt("_votes")["values"].alias("_votes"))
+        voted = self._with_votes(texts).withColumn("_votes", F.col("_votes.values"))
         margin = F.aggregate("_votes", F.lit(self.intercept), lambda total, vote: total + vote)
         scored = pin(voted, known_terms=F.size("_votes"), probability=1 / (1 + F.exp(-margin)))
         return scored.drop("_votes").withColumn("pred_label", predicted_label())
 
+    def explain(self, texts: DataFrame, strongest: int = 3) -> DataFrame:
+        """Rows for the terms that push each text most towards phishing.
+
+        Adds `term_no` from 1, the `term` and its `vote`, which is its share of the log odds.
+        """
+        votes = F.arrays_zip("_votes.values", "_votes.indices")
+        best = F.slice(F.sort_array(votes, asc=False), 1, strongest)
+        names = string_array(self.vocabulary.names)
+        return (
+            self._with_votes(texts)
+            .select(*texts.columns, F.posexplode(best).alias("index", "best"))
+            .where("best.values > 0")
+            .select(
+                *texts.columns,
+                (F.col("index") + 1).alias("term_no"),
+                F.get(names, "best.indices").alias("term"),
+                F.col("best.values").alias("vote"),
+            )
+        )
+
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """The vocabulary with each term's `coefficient`, and one more row for the intercept."""
         rows = [
@@ -122,6 +143,14 @@ class Baseline:
         vocabulary = Vocabulary(tuple(Term(*row[:-1]) for row in entries))
         return cls(vocabulary, tuple(row.coefficient for row in entries), intercept.coefficient)
 
+    def _with_votes(self, texts: DataFrame) -> DataFrame:
+        """Add `_votes`: the `indices` of a text's terms and their weighted `values`."""
+        weigh = ElementwiseProduct(
+            scalingVec=Vectors.dense(self.coefficients), inputCol="features", outputCol="_votes"
+        )
+        voted = weigh.transform(self.vocabulary.vectorize(texts)).drop("counts", "features")
+        return voted.withColumn("_votes", F.unwrap_udt("_votes"))
+
 
 def predicted_label() -> Column:
     """1 where `probability` is above one half; exactly one half gives 0."""

@@ -10,7 +10,7 @@ from lurewatch.functions.dates import utc_day, utc_midnight
 from lurewatch.functions.metrics import ratio, total
 from lurewatch.functions.text import UNKNOWN, or_default
 from lurewatch.lexicon import DICTIONARIES
-from lurewatch.operators.frames import once_per_mail, spread
+from lurewatch.operators.frames import once_per_mail, single_row, spread, union_all
 from lurewatch.operators.intent import with_term_bits
 from lurewatch.operators.scoring import assess, with_heuristic_factors, with_score
 from lurewatch.operators.verdicts import current_labels, likely_labelled
@@ -30,6 +30,7 @@ def daily_summary(
         since, until = min(days) - timedelta(TREND_DAYS - 1), max(days) + timedelta(1)
         received = F.col("received_at")
         mails = mails.where((received >= utc_midnight(since)) & (received < utc_midnight(until)))
+    exposed = F.when(risk.is_high(), F.col("mailbox_id"))
     daily = (
         assess(mails, "mailbox_id", utc_day("received_at").alias("mail_day"), responses=responses)
         .groupBy("mail_day")
@@ -38,7 +39,7 @@ def daily_summary(
             *risk.band_counts(F.col("band")),
             F.count_if(F.col("graph_source") == "model").alias("model_count"),
             F.avg("score").alias("mean_score"),
-            F.count_distinct(F.when(risk.is_high(), F.col("mailbox_id"))).alias("exposed_mailboxes"),
+            F.count_distinct(exposed).alias("exposed_mailboxes"),
         )
     )
     # This window sees one row per calendar day.
@@ -84,11 +85,11 @@ def keyword_quality(mails: DataFrame, verdicts: DataFrame) -> DataFrame:
         .count()
     )
     # A row that counts nothing lets every term appear even when no mail is labelled.
-    nothing = mails.sparkSession.range(0, 1, numPartitions=1).toDF("count")
+    shapes = union_all([shapes, single_row(mails.sparkSession)])
     phishing, legitimate = F.col("label") == 1, F.col("label") == 0
     right = total("count", _has_term(kinds) & phishing)
     wrong = total("count", _has_term(kinds) & legitimate)
-    return _per_term(shapes.unionByName(nothing, allowMissingColumns=True), kinds).agg(
+    return _per_term(shapes, kinds).agg(
         right.alias("phishing_hits"),
         wrong.alias("legitimate_hits"),
         ratio(right, right + wrong).alias("precision"),
@@ -123,9 +124,11 @@ def attachment_types(mails: DataFrame) -> DataFrame:
 
 def _per_term(shapes: DataFrame, kinds: tuple[str, ...]) -> GroupedData:
     """Repeat each counted combination of bit sets for every term, and group by the term."""
-    entries = (F.struct(F.lit(k).alias("kind"), terms.string_array(DICTIONARIES[k]).alias("terms")) for k in kinds)
+    dictionaries = F.map_from_arrays(
+        terms.string_array(kinds), F.array(*(terms.string_array(DICTIONARIES[k]) for k in kinds))
+    )
     return (
-        shapes.select("*", F.inline(F.array(*entries)))
+        shapes.select("*", F.explode(dictionaries).alias("kind", "terms"))
         .select("*", F.posexplode("terms").alias("bit", "term"))
         .groupBy("kind", "term")
     )

@@ -1,7 +1,6 @@
 """Risk factors that users define as rows: (factor, field_name, terms, weight)."""
 
 from collections.abc import Iterator
-from functools import reduce
 from itertools import chain, groupby, islice
 
 from pyspark.sql import Column, DataFrame, Row
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lurewatch.functions import risk
 from lurewatch.functions.terms import contains_any, string_array
-from lurewatch.operators.frames import once_per_mail, pin, spread
+from lurewatch.operators.frames import once_per_mail, pin, spread, union_all
 from lurewatch.operators.scoring import with_heuristic_factors
 from lurewatch.sources.scratch import materialize
 
@@ -36,9 +35,9 @@ def score_with_custom_factors(
     if second is None:
         hits = _hits(mails, first)
     else:
-        stored = (materialize(_hits(mails, p), "custom-hits") for p in chain([first, second], passes))
+        all_passes = chain([first, second], passes)
         hits = (
-            reduce(lambda left, right: left.unionByName(right), stored)
+            union_all(materialize(_hits(mails, rules), "custom-hits") for rules in all_passes)
             .groupBy("mail_id", "base_score")
             .agg(F.array_distinct(F.flatten(F.collect_list("hits"))).alias("hits"))
         )

@@ -1,16 +1,14 @@
 """How well predictions match labels. Everything here is an aggregate with a map-side combine."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lurewatch.functions.dates import utc_week
-from lurewatch.functions.metrics import confusion, quality, total
+from lurewatch.functions.metrics import CELLS, confusion, quality, total
 from lurewatch.functions.risk import rule_label
 from lurewatch.operators.baseline import Baseline, fit_baselines
 from lurewatch.operators.detectors import rule_probability, with_offline_score
-from lurewatch.operators.frames import concurrently
+from lurewatch.operators.frames import concurrently, single_row, union_all
 from lurewatch.operators.ordering import with_running
 from lurewatch.operators.splits import with_folds
 from lurewatch.operators.verdicts import assess_labelled
@@ -18,6 +16,8 @@ from lurewatch.sources.scratch import materialize
 
 REPORT_DECIMALS = 4
 FOLDS = 3
+CALIBRATION_BINS = 10
+DETECTORS = ("baseline", "rules")
 
 # Multiples of the baseline's default penalty that cross-validation compares.
 PENALTY_SETTINGS = {"strong": 10.0, "default": 1.0, "weak": 0.1}
@@ -124,12 +124,10 @@ def ranking_quality(judged: DataFrame) -> DataFrame:
     Rows are first counted per probability. Running totals from the highest probability down
     then say how many rows of each class outrank a level, so no pairs are formed.
     """
-    detectors = {"baseline": F.col("probability"), "rules": rule_probability()}
     levels = (
-        judged.select("label", *(value.alias(name) for name, value in detectors.items()))
-        .unpivot("label", list(detectors), "detector", "p")
+        _by_detector(judged)
         .groupBy("detector", "p")
-        .agg(F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") == 0).alias("neg"))
+        .agg(F.sum("label").alias("pos"), F.sum(1 - F.col("label")).alias("neg"))
         .withColumn("descending", -F.col("p"))
     )
     ranked = with_running(
@@ -141,9 +139,10 @@ def ranking_quality(judged: DataFrame) -> DataFrame:
     precisions = F.sum(pos * ((pos_above + pos) / (pos_above + pos + neg_above + neg)))
     squared_error = F.sum(pos * (1 - p) ** 2 + neg * p**2)
     both_classes = (positives > 0) & (negatives > 0)
-    always = judged.sparkSession.range(1).select(F.explode(F.lit(list(detectors))).alias("detector"))
+    # Rows that count nothing let both detectors appear even when there are no texts.
+    names = F.explode(F.lit(list(DETECTORS))).alias("detector")
     return (
-        ranked.unionByName(always, allowMissingColumns=True)
+        union_all([ranked, single_row(judged.sparkSession).select(names)])
         .groupBy("detector")
         .agg(
             positives.alias("positives"),
@@ -155,28 +154,49 @@ def ranking_quality(judged: DataFrame) -> DataFrame:
     )
 
 
+def calibration(judged: DataFrame) -> DataFrame:
+    """Mean probability against the true share of phishing, in bins of probability from 0."""
+    place = F.least(F.floor(F.col("p") * CALIBRATION_BINS), F.lit(CALIBRATION_BINS - 1))
+    return (
+        _by_detector(judged)
+        .groupBy("detector", place.cast("int").alias("bin"))
+        .agg(
+            F.count("*").alias("support"),
+            F.avg("p").alias("mean_probability"),
+            F.avg("label").alias("phishing_share"),
+        )
+    )
+
+
 def cross_validate(texts: DataFrame) -> DataFrame:
     """Held-out log loss and F1 of the baseline for every fold and penalty setting."""
     dealt = materialize(with_folds(texts.select("text_id", "text", "label"), FOLDS), "folds")
-    row_count = dealt.count()
-    likelihood = F.when(F.col("label") == 1, F.col("probability")).otherwise(1 - F.col("probability"))
 
-    def hold_out(fold: int) -> list[DataFrame]:
+    def hold_out(fold: int) -> DataFrame:
         held_out = F.col("fold") == fold
         models = fit_baselines(dealt.where(~held_out), list(PENALTY_SETTINGS.values()))
-        return [
-            model.predict(dealt.where(held_out))
-            .agg(F.count("*").alias("test_rows"), F.avg(-F.ln(likelihood)).alias("log_loss"), *confusion())
-            .withColumns({"setting": F.lit(setting), "fold": F.lit(fold)})
+        return union_all(
+            model.predict(dealt.where(held_out)).withColumn("setting", F.lit(setting))
             for setting, model in zip(PENALTY_SETTINGS, models, strict=True)
-        ]
-
-    trials = sum(concurrently(texts.sparkSession, hold_out, range(FOLDS)), [])
-    return reduce(lambda left, right: left.unionByName(right), trials).select(
-        "setting",
-        "fold",
-        (row_count - F.col("test_rows")).alias("train_rows"),
-        "test_rows",
-        "log_loss",
-        quality()["f1"].alias("f1"),
+        )
+
+    probability = F.col("probability")
+    likelihood = F.when(F.col("label") == 1, probability).otherwise(1 - probability)
+    return (
+        union_all(concurrently(texts.sparkSession, hold_out, range(FOLDS)))
+        .groupBy("setting", "fold")
+        .agg(
+            (dealt.count() - F.count("*")).alias("train_rows"),
+            F.count("*").alias("test_rows"),
+            F.avg(-F.ln(likelihood)).alias("log_loss"),
+            *confusion(),
+        )
+        .withColumn("f1", quality()["f1"])
+        .drop(*CELLS)
     )
+
+
+def _by_detector(judged: DataFrame) -> DataFrame:
+    """Two rows per text: `label`, `detector` and that detector's probability `p`."""
+    both = judged.select("label", "probability", rule_probability()).toDF("label", *DETECTORS)
+    return both.unpivot("label", DETECTORS, "detector", "p")

@@ -1,12 +1,13 @@
-"""Helpers that keep expensive per-row work parallel and done only once."""
+"""General DataFrame helpers, mostly to keep costly per-row work parallel and done only once."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
+from functools import reduce
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # Spark does not cut files into splits smaller than this.
 MIN_SPLIT_BYTES = 4 * 2**20
@@ -63,9 +64,9 @@ def pin(frame: DataFrame, **columns: Column) -> DataFrame:
     repeats a text search or a parse for every mention. It pushes no filter into a generator, so
     the values are passed through one that yields a single row.
     """
-    packed = frame.withColumn("_pinned", F.struct(*(c.alias(name) for name, c in columns.items())))
-    others = [name for name in frame.columns if name not in columns]
-    return packed.select(*others, F.inline(F.array("_pinned")))
+    names = ", ".join(f"`{name}`" for name in columns)
+    generator = f"inline(array(struct({names})))"
+    return frame.withColumns(columns).selectExpr(f"* EXCEPT ({names})", generator)
 
 
 @contextmanager
@@ -78,13 +79,26 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
-def concurrently(spark: SparkSession, action: Callable, items: Sequence) -> list:
+def concurrently(spark: SparkSession, action: Callable, items: Collection) -> list:
     """Run a Spark action for each of a few items at the same time, under the caller's job group."""
     with ThreadPoolExecutor(len(items)) as pool:
-        runs = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        runs = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
         return [run.result() for run in runs]
 
 
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """Stack frames by column name; a column that one of them lacks is null there."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
+def single_row(spark: SparkSession) -> DataFrame:
+    """One row without columns, to generate a small constant frame from."""
+    return spark.range(0, 1, numPartitions=1).drop("id")
+
+
 def once_per_mail(rows: DataFrame) -> DataFrame:
     """Drop redelivered copies. Call it after projecting, so that bodies are not shuffled."""
     return rows.dropDuplicates(["mail_id"])

@@ -55,9 +55,10 @@ def sweep_confirmed_hosts(mails: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The unlabelled mails that link to a host which analysts mostly saw in phishing."""
     mail = ("mail_id", "mailbox_id", "received_at", "score")
     hosts = distinct_hosts("links").alias("hosts")
-    assessed = with_labels(assess(linking_mails(mails), "mailbox_id", "received_at", hosts), verdicts)
+    assessed = assess(linking_mails(mails), "mailbox_id", "received_at", hosts)
+    labelled = with_labels(assessed, verdicts)
     sightings = materialize(
-        assessed.select(*mail, "label", "decided_at", F.explode("hosts").alias("host")),
+        labelled.select(*mail, "label", "decided_at", F.explode("hosts").alias("host")),
         "host-sightings",
     )
     phishing = F.col("label") == 1

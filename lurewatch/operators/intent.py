@@ -31,8 +31,9 @@ ACTION_CHARS_AFTER = 50
 def with_matches(mails: DataFrame, **groups: terms.TermGroups) -> DataFrame:
     """Add `search_text`, and for each name a bit set of the groups of terms that occur in it."""
     search = _choose_search(mails)
-    searchable = pin(mails, search_text=search_text("subject", "body_text"))
-    return pin(searchable, **{name: search("search_text", g) for name, g in groups.items()})
+    if "search_text" not in mails.columns:
+        mails = pin(mails, search_text=search_text("subject", "body_text"))
+    return pin(mails, **{name: search("search_text", g) for name, g in groups.items()})
 
 
 def with_term_bits(mails: DataFrame, *kinds: str) -> DataFrame:
@@ -92,7 +93,8 @@ def identity_claims(mails: DataFrame) -> DataFrame:
 def requested_actions(mails: DataFrame) -> DataFrame:
     """The action that each mail asks for, where it stands, and the words around it."""
     actions = _with_action(with_term_bits(spread(mails), "action"))
-    return once_per_mail(actions.select("mail_id", "action_term", "term_offset", "requested_action"))
+    columns = ("mail_id", "action_term", "term_offset", "requested_action")
+    return once_per_mail(actions.select(*columns))
 
 
 def _claimed_identity() -> Column:

@@ -8,12 +8,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lurewatch.operators.frames import cached, concurrently, packed
+from lurewatch.operators.frames import cached, concurrently, packed, single_row
 
 MAX_ITERATIONS = 2000
 
-# The optimiser stops when the relative gain falls below this over the number of examples. A fixed
-# tolerance would leave the coefficients further from the optimum the more examples there are.
+# The optimiser's tolerance is this times the penalty per example, within the range. A fixed one
+# would leave the coefficients further from the optimum the more examples there are.
 SUMMED_TOLERANCE = 0.002
 TOLERANCE_RANGE = (1e-13, 1e-6)
 
@@ -32,7 +32,8 @@ def fit_logistic(
     """
     spark = examples.sparkSession
     weight = F.col("weight") if "weight" in examples.columns else F.lit(1)
-    with cached(examples.select("features", "label", weight.cast("double").alias("weight"))) as rows:
+    rows = examples.select("features", "label", weight.cast("double").alias("weight"))
+    with cached(rows):
         row_count, weight_sum, both_classes = rows.agg(
             F.count("*"), F.sum("weight"), F.min("label") < F.max("label")
         ).first()
@@ -63,4 +64,4 @@ def _ballast(spark: SparkSession, width: int, penalty: float) -> DataFrame:
     """
     size = math.sqrt(penalty / _TYPICAL_CURVATURE / _WEIGHTLESS)
     features = array_to_vector(F.array_repeat(F.lit(size), width))
-    return spark.range(0, 1, numPartitions=1).select(features, F.lit(0), F.lit(_WEIGHTLESS))
+    return single_row(spark).select(features, F.lit(0), F.lit(_WEIGHTLESS))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lurewatch.functions.text import SPACE_CLASS, decode_utf8
-from lurewatch.operators.frames import rebalance
+from lurewatch.operators.frames import pin, rebalance
 from lurewatch.operators.messages import parse_messages
 from lurewatch.sources.scratch import materialize
 
@@ -73,6 +73,17 @@ def piece_digests(pieces: DataFrame) -> DataFrame:
     )
 
 
+def stray_separators(archives: DataFrame) -> DataFrame:
+    """The archives that have more pieces than they would under `strict_separator`."""
+    text = F.col("text")
+    counted = pin(
+        archives.select("mbox_id", "path", decode_utf8(F.col("content")).alias("text")),
+        piece_count=F.size(_pieces(text)),
+        strict_count=F.size(_pieces(text, strict_separator=True)),
+    )
+    return counted.where("piece_count > strict_count").drop("text")
+
+
 def _pieces(text: Column, strict_separator: bool = False) -> Column:
     after_empty_line = r"(?<=\n\n|\n\r\n)" if strict_separator else ""
     pieces = F.split(text, rf"\n(?={ENVELOPE_START}){after_empty_line}")

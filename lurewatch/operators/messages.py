@@ -1,14 +1,13 @@
-"""From raw message bytes in a `content` column to mail records, defects and hidden links."""
+"""From raw message bytes in a `content` column to mail records and their defects."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lurewatch.functions.html import strip_html
-from lurewatch.functions.links import clean_link, extract_links
+from lurewatch.functions.links import extract_links
 from lurewatch.functions.mime import unpack_message
 from lurewatch.functions.text import empty_to_null
 from lurewatch.operators.frames import pin
-from lurewatch.operators.scoring import with_suspicious
 from lurewatch.schemas import HEADER_COLUMNS
 
 UNREADABLE = "unreadable"
@@ -16,7 +15,7 @@ RECORD_COLUMNS = (*HEADER_COLUMNS, "body_text", "links", "attachments")
 
 
 def parse_messages(files: DataFrame) -> DataFrame:
-    """Replace `content` with the record columns, `body_source` and `reason`.
+    """Replace `content` with the record columns, `body_source`, `html_parts` and `reason`.
 
     `reason` is null for a usable record and otherwise says why the row belongs in quarantine.
     """
@@ -52,15 +51,6 @@ def message_defects(files: DataFrame) -> DataFrame:
     return judged.where(F.col("defect").isNotNull())
 
 
-def hidden_links(files: DataFrame) -> DataFrame:
-    """Links that stand in a message's HTML but not in the body text that gets scanned."""
-    html_parts = F.filter("message.parts", lambda part: part.mime_type == "text/html")
-    in_markup = F.transform(extract_links(F.concat_ws(" ", html_parts.text)), clean_link)
-    hidden = F.array_except(in_markup, F.transform("links", clean_link))
-    records = _with_record(_unpacked(files).where(_has_parts()))
-    return with_suspicious(records.select("mail_id", F.explode(hidden).alias("url")))
-
-
 def _unpacked(files: DataFrame) -> DataFrame:
     return pin(files, message=unpack_message("content"))
 
@@ -86,6 +76,7 @@ def _with_record(unpacked: DataFrame) -> DataFrame:
         .otherwise("plain"),
         "body_text": F.coalesce(F.when(is_html, strip_html(body.text)), body.text, F.lit("")),
         "attachments": F.transform(attached, _attachment),
+        "html_parts": F.filter(message.parts, lambda part: part.mime_type == "text/html").text,
         "reason": F.when(message.isNull(), UNREADABLE).otherwise(message.error),
     }
     first_text = F.get(F.filter(message.parts, lambda part: part.text.isNotNull()), 0)

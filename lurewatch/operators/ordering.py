@@ -38,13 +38,14 @@ def with_running(
     measures = {name: (F.sum, value) for name, value in sums.items()}
     measures |= {name: (F.max, value) for name, value in maxima.items()}
 
+    local = {name: fold(value).over(earlier_rows) for name, (fold, value) in measures.items()}
+    per_block = (fold(value).alias(name) for name, (fold, value) in measures.items())
+    so_far = (fold(name).over(earlier_blocks).alias(name) for name, (fold, _) in measures.items())
     carried = (
         rows.groupBy(*within, "_block")
-        .agg(*(fold(value).alias(name) for name, (fold, value) in measures.items()))
-        .withColumns({name: fold(name).over(earlier_blocks) for name, (fold, _) in measures.items()})
-        .select(*within, "_block", F.struct(*measures).alias("_carried"))
+        .agg(*per_block)
+        .select(*within, "_block", F.struct(*so_far).alias("_carried"))
     )
-    local = {name: fold(value).over(earlier_rows) for name, (fold, value) in measures.items()}
     return (
         rows.withColumns(local)
         .join(carried, [*within, "_block"])

@@ -32,8 +32,8 @@ def with_graph_factors(graphs: DataFrame, factors: tuple[Factor, ...] = FACTORS)
 
     Lists are joined by line feeds, which no term contains, so no term spans two elements.
     """
-    lowered = {f"_{factor.field}": F.lower(F.concat_ws("\n", factor.field)) for factor in factors}
-    tests = {factor.name: terms.contains_any(f"_{factor.field}", factor.terms) for factor in factors}
+    lowered = {f"_{f.field}": F.lower(F.concat_ws("\n", f.field)) for f in factors}
+    tests = {f.name: terms.contains_any(f"_{f.field}", f.terms) for f in factors}
     return pin(pin(graphs, **lowered), **tests).drop(*lowered)
 
 
@@ -59,8 +59,7 @@ def with_heuristic_factors(mails: DataFrame) -> DataFrame:
             PAYLOAD.field: F.col("links"),
         }
     )
-    helpers = ("search_text", "_signals", "_identity", PAYLOAD.field)
-    return with_graph_factors(judged, (PAYLOAD,)).drop(*helpers)
+    return with_graph_factors(judged, (PAYLOAD,)).drop("_signals", "_identity", PAYLOAD.field)
 
 
 def with_suspicious(links: DataFrame) -> DataFrame:

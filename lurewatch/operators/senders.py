@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lurewatch.functions import risk
 from lurewatch.functions.addresses import address, display_name, domain
-from lurewatch.functions.dates import DAY_SECONDS, HOUR_SECONDS, period_no, shifted
+from lurewatch.functions.dates import DAY_SECONDS, shifted
 from lurewatch.operators.headers import domains_differ, sender_address
 from lurewatch.operators.joins import lookup
 from lurewatch.operators.ordering import with_running
@@ -92,7 +92,7 @@ def _record_by_instant(facts: DataFrame) -> DataFrame:
     """A sender's seven-day totals at each instant at which it sent mail.
 
     A mail enters the totals on receipt and leaves them seven days later. That turns the sliding
-    window into a running sum, which can be taken hour by hour however busy the sender is.
+    window into a running sum, which many tasks can share however busy the sender is.
     """
     sign, received = F.col("sign"), F.col("received_at")
     changes = (
@@ -107,13 +107,7 @@ def _record_by_instant(facts: DataFrame) -> DataFrame:
         )
     )
     sums = {"prior_count": "mails", "prior_high": "high", "prior_points": "points"}
-    running = with_running(
-        changes,
-        within=["sender_address"],
-        order=["at"],
-        sums=sums,
-        maxima={"previous_at": "received_at"},
-        block=period_no("at", HOUR_SECONDS),
-    )
+    maxima = {"previous_at": "received_at"}
+    running = with_running(changes, ["sender_address"], ["at"], sums, maxima)
     arrivals = running.where(received.isNotNull())
     return arrivals.select("sender_address", "received_at", *sums, "previous_at")

@@ -1,8 +1,9 @@
-"""What analysts should look at next."""
+"""The analysts' work: what to look at next, and how quickly it gets done."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lurewatch.functions.dates import HOUR_SECONDS, MICROS
 from lurewatch.operators.scoring import assess
 from lurewatch.operators.verdicts import current_labels
 from lurewatch.sources.scratch import materialize
@@ -35,3 +36,25 @@ def review_queues(
         .select("mailbox_id", "queue_rank", "mail_id", "received_at", "score", "band")
         .join(waiting, "mailbox_id")
     )
+
+
+def turnaround(mails: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Per offline band, how much mail analysts look at, how soon, and how often they revise."""
+    decisions = F.struct("decided_at", "verdict_id", "label")
+    first, last = F.min(decisions), F.max(decisions)
+    reviews = verdicts.groupBy("mail_id").agg(
+        first["decided_at"].alias("first_decided_at"),
+        (~first["label"].eqNullSafe(last["label"])).alias("revised"),
+    )
+    wait = (F.unix_micros("first_decided_at") - F.unix_micros("received_at")) / MICROS
+    return (
+        assess(mails, "received_at")
+        .join(reviews, "mail_id", "left")
+        .groupBy("band")
+        .agg(
+            F.count("*").alias("mail_count"),
+            F.count("first_decided_at").alias("reviewed_count"),
+            F.count_if("revised").alias("revised_count"),
+            (F.avg(wait) / HOUR_SECONDS).alias("mean_wait_hours"),
+        )
+    )

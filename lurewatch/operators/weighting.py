@@ -13,6 +13,7 @@ from lurewatch.functions import risk
 from lurewatch.functions.metrics import CELLS, quality, total
 from lurewatch.lexicon import FACTOR_NAMES, STANDARD_WEIGHTS
 from lurewatch.operators.baseline import INTERCEPT
+from lurewatch.operators.frames import single_row
 from lurewatch.operators.logistic import fit_logistic
 
 STEP = 5
@@ -95,7 +96,7 @@ def rank_profiles(patterns: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def sweep_thresholds(patterns: DataFrame) -> DataFrame:
     """Alert volume and quality when mail is flagged above each multiple of five."""
-    thresholds = _one_row(patterns).select(
+    thresholds = single_row(patterns.sparkSession).select(
         F.explode(F.lit(_STEPS)).alias("threshold"), _weights_struct(STANDARD_WEIGHTS)
     )
     flagged = F.col("score") > F.col("threshold")
@@ -115,7 +116,8 @@ def ablate_factors(patterns: DataFrame) -> DataFrame:
         name: F.when(F.col("removed") == name, 0).otherwise(weight)
         for name, weight in STANDARD_WEIGHTS.items()
     }
-    removals = _one_row(patterns).select(F.explode(F.lit(["none", *FACTOR_NAMES])).alias("removed"))
+    removed = F.explode(F.lit(["none", *FACTOR_NAMES])).alias("removed")
+    removals = single_row(patterns.sparkSession).select(removed)
     changed = _flagged() != (risk.score() > risk.FLAG_ABOVE)
     return (
         _weigh(removals.select("removed", _weights_struct(remaining)), patterns)
@@ -131,9 +133,10 @@ def search_weights(patterns: DataFrame, best: int = BEST_CANDIDATES) -> DataFram
 
     Among equally good weights, those nearest to the standard ones win.
     """
-    candidates, unspent = _one_row(patterns), F.lit(risk.MAX_SCORE)
+    candidates, unspent = single_row(patterns.sparkSession), F.lit(risk.MAX_SCORE)
     for name in FACTOR_NAMES[:-1]:
-        candidates = candidates.withColumn(name, F.explode(F.sequence(F.lit(0), unspent, F.lit(STEP))))
+        affordable = F.sequence(F.lit(0), unspent, F.lit(STEP))
+        candidates = candidates.withColumn(name, F.explode(affordable))
         unspent -= F.col(name)
     shares = {**{name: F.col(name) for name in FACTOR_NAMES[:-1]}, FACTOR_NAMES[-1]: unspent}
     distance = sum(F.abs(F.col(name) - weight) for name, weight in STANDARD_WEIGHTS.items())
@@ -176,10 +179,6 @@ def learn_weights(patterns: DataFrame) -> DataFrame:
     return spark.createDataFrame(pa.table(list(map(list, zip(*lines, strict=True))), names))
 
 
-def _one_row(patterns: DataFrame) -> DataFrame:
-    return patterns.sparkSession.range(0, 1, numPartitions=1)
-
-
 def _usable_profiles(profiles: DataFrame) -> DataFrame:
     return check_profiles(profiles).where(F.size("missing_factors") == 0).drop("missing_factors")
 

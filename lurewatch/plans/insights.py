@@ -33,6 +33,11 @@ def mailbox_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     return triage.review_queues(*load_all(spark, data_dir, "mails", "model_responses", "verdicts"))
 
 
+def verdict_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per band, how much mail gets a verdict, after how long, and how often it is revised."""
+    return triage.turnaround(*load_all(spark, data_dir, "mails", "verdicts"))
+
+
 def sender_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, reach, risk and reply mismatches of every sender address."""
     return senders.sender_profiles(load(spark, data_dir, "mails"))

@@ -37,6 +37,13 @@ def baseline_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("text_id", "label", "probability", "pred_label")
 
 
+def baseline_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every test text that the baseline flags, the three terms that speak most against it."""
+    model = trained_baseline(spark, data_dir)
+    flagged = model.predict(labelled_set(spark, data_dir, "test")).where("pred_label = 1")
+    return model.explain(flagged).select("text_id", "probability", "term_no", "term", "vote")
+
+
 def prediction_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline's verdict on the first five test texts, in words."""
     model = trained_baseline(spark, data_dir)

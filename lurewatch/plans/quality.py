@@ -65,12 +65,12 @@ def subtype_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detector_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well both detectors rank and calibrate, whatever the threshold."""
-    judged = detectors.with_both_detectors(
-        labelled_set(spark, data_dir, "test"),
-        trained_baseline(spark, data_dir),
-        load(spark, data_dir, "model_responses"),
-    )
-    return evaluation.ranking_quality(judged)
+    return evaluation.ranking_quality(_judged_texts(spark, data_dir))
+
+
+def detector_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each tenth of both detectors' probabilities, how often the texts really are phishing."""
+    return evaluation.calibration(_judged_texts(spark, data_dir))
 
 
 def misjudged_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,3 +85,11 @@ def misjudged_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def _scored_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     responses = load(spark, data_dir, "model_responses")
     return detectors.with_rule_score(labelled_set(spark, data_dir, "test"), responses)
+
+
+def _judged_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return detectors.with_both_detectors(
+        labelled_set(spark, data_dir, "test"),
+        trained_baseline(spark, data_dir),
+        load(spark, data_dir, "model_responses"),
+    )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lurewatch.functions.html import strip_html
 from lurewatch.jobs import ingest, scan
-from lurewatch.operators import mailboxes, messages
+from lurewatch.operators import evasion, mailboxes, messages
 from lurewatch.operators.frames import spread
 from lurewatch.operators.reports import flat_records
 from lurewatch.schemas import HEADER_COLUMNS
@@ -64,7 +64,12 @@ def eml_defects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hidden_html_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links that the scan misses because they stand only in markup or in an unchosen part."""
-    return messages.hidden_links(spread(load(spark, data_dir, "eml_files")))
+    return evasion.hidden_links(_records(spark, data_dir))
+
+
+def deceptive_anchors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """HTML links that show one host to the reader and lead to another."""
+    return evasion.deceptive_anchors(_records(spark, data_dir))
 
 
 def mbox_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,6 +77,11 @@ def mbox_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return mailboxes.piece_digests(mailboxes.split_archives(load(spark, data_dir, "mbox_files")))
 
 
+def mbox_stray_separators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archives in which body lines that begin with 'From ' probably cut messages apart."""
+    return mailboxes.stray_separators(load(spark, data_dir, "mbox_files"))
+
+
 def load_labelled_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the handed-in CSV files, typed, with a status that marks the bad ones."""
     output = scratch_path(spark, "ingest-csv")

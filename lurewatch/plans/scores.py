@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lurewatch.jobs import scan, tune
 from lurewatch.lexicon import FACTOR_NAMES
+from lurewatch.operators.evasion import disguised_mails
 from lurewatch.operators.reports import explain_scores
 from lurewatch.operators.scoring import assess
 from lurewatch.sources.catalog import load, table_path
@@ -36,6 +37,11 @@ def factor_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return explain_scores(assess(load(spark, data_dir, "mails"), responses=responses))
 
 
+def disguised_mail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mail that dodges the rules with invisible characters, odd spaces or look-alike letters."""
+    return disguised_mails(load(spark, data_dir, "mails"))
+
+
 def rescore_by_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How mail would move between bands under each configured set of weights."""
     return tune.rescore(

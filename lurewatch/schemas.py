@@ -10,15 +10,15 @@ GRAPH_FIELDS = GRAPH_TEXT_FIELDS + GRAPH_LIST_FIELDS
 
 HEADER_COLUMNS = ("sender", "reply_to", "return_path", "subject", "date_header")
 
-# What a scan needs of a stored mail, whether the gateway or an ingest job wrote it.
-MAIL_RECORD = "mail_id bigint, sender string, subject string, date_header string, body_text string"
+# A stored mail, whether the gateway or an ingest job wrote it.
+MAIL_RECORD = (
+    "mail_id bigint, sender string, reply_to string, return_path string, subject string, "
+    "date_header string, body_text string, "
+    "attachments array<struct<filename: string, mime_type: string>>"
+)
 
 TABLES = {
-    "mails": (
-        "mail_id bigint, mailbox_id bigint, received_at timestamp, sender string, "
-        "reply_to string, return_path string, subject string, date_header string, "
-        "body_text string, attachments array<struct<filename: string, mime_type: string>>"
-    ),
+    "mails": f"{MAIL_RECORD}, mailbox_id bigint, received_at timestamp",
     "eml_files": "mail_id bigint, path string, modified_at timestamp, content binary",
     "mbox_files": "mbox_id bigint, path string, modified_at timestamp, content binary",
     "model_responses": (

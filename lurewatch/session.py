@@ -12,6 +12,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # INT96, the default, has no statistics, and the incremental jobs skip files by time.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Incremental jobs run the same plans for every batch; keep their generated code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a call site for every column operation slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

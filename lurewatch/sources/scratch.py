@@ -2,12 +2,19 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from lurewatch.sources import storage
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
+
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unused path in the shared folder."""
@@ -23,6 +30,7 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     spark = frame.sparkSession
     path = scratch_path(spark, purpose)
     frame.write.parquet(path)
+    _made_in_scope.get([]).append(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
@@ -33,6 +41,23 @@ def materialize_counted(frame: DataFrame, purpose: str) -> tuple[DataFrame, int]
     return stored, written.get["rows"]
 
 
+@contextmanager
+def tidy_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the copies that `materialize` made inside the block, once it is left.
+
+    Outside such a block they stay, as Spark's checkpoints do, because a lazy result may need them.
+    """
+    made: list[str] = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for path in made:
+            system, folder = storage.locate(spark, path)
+            system.delete(folder, True)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()

@@ -5,13 +5,13 @@ from pyspark.sql import SparkSession
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Tell whether a file or folder exists."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Tell whether the path is a single file."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.isFile(location)
 
 
@@ -28,13 +28,13 @@ def literal_glob(path: str) -> str:
 
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below a folder that match a glob pattern."""
-    system, location = _locate(spark, f"{literal_glob(folder)}/{pattern}")
+    system, location = locate(spark, f"{literal_glob(folder)}/{pattern}")
     return [status.getPath().toString() for status in system.globStatus(location) or ()]
 
 
 def first_data_file(spark: SparkSession, path: str) -> str | None:
     """The name of one file at or below the path that is not hidden, without listing them all."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     depth = system.makeQualified(location).toString().count("/")
     files = system.listFiles(location, True)
     while files.hasNext():
@@ -46,7 +46,7 @@ def first_data_file(spark: SparkSession, path: str) -> str | None:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -56,7 +56,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file, creating its folder."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.create(location, True)
     try:
         stream.write(text.encode())
@@ -64,6 +64,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop file system of a path, and the path as a Hadoop object."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

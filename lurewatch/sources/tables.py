@@ -22,6 +22,7 @@ from lurewatch.sources import storage
 # batches there were, and a row is rewritten only a logarithmic number of times.
 MERGE_FAN_IN = 8
 
+_ANY_COMMIT = "batches-*"
 _LAYOUT_FILE = "_layout.json"
 
 
@@ -72,11 +73,13 @@ class Table:
         before: int | None = None,
         among: DataFrame | None = None,
         where: Column | None = None,
+        with_deleted: bool = False,
     ) -> DataFrame:
         """The current rows, or those that were current just before a batch.
 
         `among` keeps the rows that match it on its columns, which must be part of the key, and
-        `where` filters the stored versions. Both apply at the scan, ahead of any shuffle.
+        `where` filters the stored versions. Both apply at the scan, ahead of any shuffle. With
+        `with_deleted`, a deleted key shows the values that it had last.
         """
         commits = self._commits_before(before)
         if not commits:
@@ -86,23 +89,31 @@ class Table:
             versions = versions.where(where)
         if among is not None:
             versions = versions.join(among, among.columns, "left_semi")
-        return self._visible(self._newest(versions) if len(commits) > 1 else versions)
+        return self._visible(self._newest(versions) if len(commits) > 1 else versions, with_deleted)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make these rows the whole table and return them as stored."""
-        return self._visible(self._versions([self._commit(self._live(rows), 0, self.next_batch)]))
+        self._commit(self._marked(rows, False), 0, self.next_batch)
+        return self.read()
 
-    def write(self, rows: DataFrame, batch: int, replacing: DataFrame | None = None) -> DataFrame:
+    def write(
+        self,
+        rows: DataFrame,
+        batch: int,
+        replacing: DataFrame | None = None,
+        deleted: Column | bool = False,
+    ) -> DataFrame:
         """Append a batch, or upsert it if the table has a key, and return it as stored.
 
-        Stored rows given in `replacing` are deleted unless the batch has a row with their key.
-        When the batch is the one committed last, nothing is written again.
+        Rows for which `deleted` holds delete their key. So do the stored rows in `replacing`,
+        unless the batch has a new row for them. When the batch is the one committed last, nothing
+        is written again.
         """
         if batch >= self.next_batch:
             self._merge_small_commits()
-            changes = self._live(rows)
+            changes = self._marked(rows, deleted)
             if replacing is not None:
-                changes = changes.unionByName(replacing.withColumn("_deleted", F.lit(True)))
+                changes = changes.unionByName(self._marked(replacing, True))
             self._commit(changes, batch, batch)
         elif self._commits[-1].first != batch:
             raise ValueError(f"{self.path} has moved past batch {batch}")
@@ -113,10 +124,7 @@ class Table:
         in_use = {commit.folder for commit in self._commits}
         return sorted(c.folder for c in self._complete_commits() if c.folder not in in_use)
 
-    def _complete_commits(self) -> list[Commit]:
-        return self._commits_matching("batches-*")
-
-    def _commits_matching(self, pattern: str) -> list[Commit]:
+    def _complete_commits(self, pattern: str = _ANY_COMMIT) -> list[Commit]:
         commits = []
         for marker in storage.matching(self.spark, self.path, f"{pattern}/_SUCCESS"):
             folder = marker.rpartition("/")[0]
@@ -134,7 +142,7 @@ class Table:
         storage.write_text(self.spark, f"{folder}/{_LAYOUT_FILE}", json.dumps(layout))
         writer = changes.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(folder, mode="append", partitionBy=self.partition_by or None)
-        [commit] = self._commits_matching(name)
+        [commit] = self._complete_commits(name)
         self._schema = changes.schema
         self._commits = [*self._commits_before(first), commit]
         return commit
@@ -160,11 +168,11 @@ class Table:
         newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_batch"), "_deleted")
         return versions.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
 
-    def _live(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("_deleted", F.lit(False)) if self.key else rows
+    def _marked(self, rows: DataFrame, deleted: Column | bool) -> DataFrame:
+        return rows.withColumn("_deleted", F.lit(deleted)) if self.key else rows
 
-    def _visible(self, versions: DataFrame) -> DataFrame:
-        rows = versions.where("NOT _deleted") if self.key else versions
+    def _visible(self, versions: DataFrame, with_deleted: bool = False) -> DataFrame:
+        rows = versions.where("NOT _deleted") if self.key and not with_deleted else versions
         return rows.select([name for name in self._schema.names if name != "_deleted"])
 
 
@@ -176,7 +184,7 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a table that a job wrote, or any plain Parquet file or folder."""
     storage.require(spark, path)
-    if storage.matching(spark, path, "batches-*"):
+    if storage.matching(spark, path, _ANY_COMMIT):
         return Table(spark, path).read()
     return spark.read.parquet(storage.literal_glob(path))
 
@@ -184,4 +192,6 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 def is_table(spark: SparkSession, path: str) -> bool:
     """Tell a table from a raw file or a folder of raw files. Raises if the path is missing."""
     storage.require(spark, path)
+    if path.rstrip("/").endswith(".parquet"):
+        return True
     return (storage.first_data_file(spark, path) or "").endswith(".parquet")

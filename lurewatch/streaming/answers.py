@@ -34,7 +34,7 @@ class LateAnswers(IncrementalJob):
                 F.col("score").alias("provisional_score"),
                 F.lit(None).cast(_ANSWER).alias("answer"),
             )
-            self.table.write(_with_outcome(provisional), 0)
+            self._store(provisional, 0)
 
     def update(self, rows: DataFrame, batch: int) -> None:
         earliest = first_calls(_scored_answers(rows)).select("mail_id", _answer().alias("offered"))
@@ -45,19 +45,18 @@ class LateAnswers(IncrementalJob):
             .withColumn("answer", F.col("offered"))
             .drop("offered")
         )
-        self.table.write(_with_outcome(improved), batch)
+        self._store(improved, batch)
 
     def result(self) -> DataFrame:
+        return self.table.read().drop("received_at", "answer")
+
+    def _store(self, rows: DataFrame, batch: int) -> None:
         by_model = F.when(F.col("graph_source") == "model", F.col("answer.responded_at"))
-        return self.table.read().select(
-            "mail_id",
-            "provisional_score",
-            "graph_source",
-            "score",
-            "band",
-            F.coalesce(by_model, "received_at").alias("scored_at"),
-            (risk.is_high() & (F.col("provisional_score") < risk.HIGH_FROM)).alias("escalated"),
-        )
+        consequences = {
+            "scored_at": F.coalesce(by_model, "received_at"),
+            "escalated": risk.is_high() & (F.col("provisional_score") < risk.HIGH_FROM),
+        }
+        self.table.write(_with_outcome(rows).withColumns(consequences), batch)
 
 
 class AnswerJoin(IncrementalJob):

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lurewatch.functions.dates import MICROS
+from lurewatch.operators.frames import union_all
 from lurewatch.sources import storage
+from lurewatch.sources.scratch import tidy_scope
 from lurewatch.sources.tables import Table
 
 BACKFILL_BATCHES = 3
@@ -118,7 +120,8 @@ class IncrementalJob(ABC):
 
     def _apply(self, rows: DataFrame, batch: int) -> None:
         if batch >= self.table.next_batch:
-            self.update(rows, batch)
+            with tidy_scope(self.spark):
+                self.update(rows, batch)
 
     def _checkpoints(self) -> list[str]:
         return storage.matching(self.spark, self.output, "checkpoint-from-*")
@@ -146,14 +149,21 @@ class Ledger(Table):
 
 
 def fold_into(
-    table: Table, changes: DataFrame, batch: int, folds: Mapping[str, Column]
+    table: Table,
+    changes: DataFrame,
+    batch: int,
+    folds: Mapping[str, Column],
+    deleted: Column | bool = False,
 ) -> DataFrame:
-    """Upsert by aggregating the changes together with the stored rows of the same keys."""
+    """Upsert by aggregating the changes together with the stored rows of the same keys.
+
+    Keys whose new row meets `deleted` leave the table but still take part in later folds.
+    """
     if table.exists(before=batch):
         touched = changes.select(*table.key).distinct()
-        changes = changes.unionByName(table.read(before=batch, among=touched))
+        changes = union_all([changes, table.read(before=batch, among=touched, with_deleted=True)])
     folded = changes.groupBy(*table.key).agg(*(fold.alias(name) for name, fold in folds.items()))
-    return table.write(folded, batch)
+    return table.write(folded, batch, deleted=deleted)
 
 
 def add_counts(table: Table, counts: DataFrame, batch: int) -> DataFrame:

@@ -7,7 +7,7 @@ from lurewatch.functions import risk
 from lurewatch.functions.dates import shifted
 from lurewatch.operators.alerts import QUIET_SECONDS, throttle_alerts
 from lurewatch.operators.bursts import GAP_SECONDS, with_burst
-from lurewatch.operators.frames import cached
+from lurewatch.operators.frames import cached, union_all
 from lurewatch.operators.headers import sender_address
 from lurewatch.operators.joins import lookup
 from lurewatch.operators.scoring import assess, high_risk_mails
@@ -80,18 +80,19 @@ class SenderBursts(IncrementalJob):
         reopened = None
         if self.table.exists():
             reopened, visits = self._touched_by(fresh, batch)
-            for stored in (
-                _as_spans(reopened, "burst_start", "burst_end"),
-                _as_spans(visits, "reached_at", "reached_at"),
-            ):
-                spans = spans.unionByName(stored, allowMissingColumns=True)
-
-        totals = [F.sum(name).alias(name) for name in ("mail_count", "high_count")]
-        by_mailbox = with_burst(spans).groupBy(*self.table.key, "mailbox_id").agg(
-            F.max("until").alias("until"),
-            *totals,
-            F.max("max_score").alias("max_score"),
-            F.bool_and(F.col("mail_id").isNotNull()).alias("newly_reached"),
+            known_bursts = _as_spans(reopened, "burst_start", "burst_end")
+            spans = union_all([spans, known_bursts, _as_spans(visits, "reached_at", "reached_at")])
+
+        by_mailbox = (
+            with_burst(spans)
+            .groupBy(*self.table.key, "mailbox_id")
+            .agg(
+                F.max("until").alias("until"),
+                F.sum("mail_count").alias("mail_count"),
+                F.sum("high_count").alias("high_count"),
+                F.max("max_score").alias("max_score"),
+                F.bool_and(F.col("mail_id").isNotNull()).alias("newly_reached"),
+            )
         )
         with cached(by_mailbox):
             new_visits = by_mailbox.where("newly_reached").select(

@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from lurewatch.functions.metrics import total
 from lurewatch.operators.scoring import assess
 from lurewatch.operators.verdicts import is_settled, latest_verdict
-from lurewatch.streaming.incremental import IncrementalJob, Ledger, add_counts, fold_into
+from lurewatch.streaming.incremental import IncrementalJob, Ledger, fold_into
 
 
 class CurrentLabels(IncrementalJob):
     """Keeps `labels`: the newest verdict of every reviewed mail.
 
-    A withdrawal deletes the mail from the result. Its row stays behind in the table, so that an
-    older verdict which arrives later cannot bring the mail back.
+    A withdrawal deletes the mail. The deletion remembers its verdict, so that an older one which
+    arrives later cannot bring the mail back.
     """
 
     def __init__(self, spark: SparkSession, output: str):
@@ -34,13 +34,12 @@ class CurrentLabels(IncrementalJob):
             "verdict_count": F.sum("verdict_count"),
             "called_phishing": F.bool_or("called_phishing"),
             "called_legitimate": F.bool_or("called_legitimate"),
+            "disputed": F.bool_or("called_phishing") & F.bool_or("called_legitimate"),
         }
-        fold_into(self.table, verdicts, batch, folds)
+        fold_into(self.table, verdicts, batch, folds, deleted=~is_settled())
 
     def result(self) -> DataFrame:
-        disputed = F.col("called_phishing") & F.col("called_legitimate")
-        labels = self.table.read().where(is_settled()).withColumn("disputed", disputed)
-        return labels.drop("called_phishing", "called_legitimate")
+        return self.table.read().drop("called_phishing", "called_legitimate")
 
 
 class LiveMetrics(IncrementalJob):
@@ -65,13 +64,16 @@ class LiveMetrics(IncrementalJob):
         if self.current.exists(before=batch):
             before = self.current.read(before=batch, among=now.select("mail_id"))
             votes = votes.unionByName(before.withColumn("sign", F.lit(-1)))
-        changes = votes.groupBy("band").agg(
-            total("sign", F.col("verdict.label") == 1).alias("phishing_count"),
-            total("sign", F.col("verdict.label") == 0).alias("legitimate_count"),
+        label, sign = F.col("verdict.label"), F.col("sign")
+        changes = votes.select(
+            "band",
+            F.when(label == 1, sign).alias("phishing_count"),
+            F.when(label == 0, sign).alias("legitimate_count"),
         )
-        add_counts(self.table, changes, batch)
-
-    def result(self) -> DataFrame:
-        counted = F.col("phishing_count") + F.col("legitimate_count")
-        metrics = self.table.read().where(counted > 0)
-        return metrics.withColumn("phishing_share", F.col("phishing_count") / counted)
+        phishing, legitimate = total("phishing_count"), total("legitimate_count")
+        metrics = {
+            "phishing_count": phishing,
+            "legitimate_count": legitimate,
+            "phishing_share": F.try_divide(phishing, phishing + legitimate),
+        }
+        fold_into(self.table, changes, batch, metrics, deleted=F.col("phishing_share").isNull())

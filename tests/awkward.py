@@ -157,7 +157,9 @@ MESSAGES = {
         b"From: inner@b.example\r\nSubject: inner\r\n"
         b"Content-Type: multipart/mixed; boundary=i\r\n\r\n--i\r\n\r\ncut off\r\n\r\n"
     ),
-    "no_text": b"From: a\nContent-Type: multipart/mixed; boundary=b\n\n--b\nContent-Type: a/b\n\nx\n--b--",
+    "no_text": (
+        b"From: a\nContent-Type: multipart/mixed; boundary=b\n\n--b\nContent-Type: a/b\n\nx\n--b--"
+    ),
     "boundary_missing": b"From: a\nContent-Type: multipart/mixed; boundary=gone\n\n<b>text</b>\n",
     "boundary_undeclared": b"From: a\nContent-Type: multipart/mixed\n\n--b\n\ntext\n",
     "no_blank_line": b"From: a\nthe body starts here\nSubject: not a header\n",
@@ -239,7 +241,8 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
             for n, raw in enumerate(ARCHIVES)
         ],
         "dataset_files": [
-            {"dataset_id": n, "path": f"sets/{n}", "content": text} for n, text in enumerate(CSV_FILES)
+            {"dataset_id": n, "path": f"sets/{n}", "content": text}
+            for n, text in enumerate(CSV_FILES)
         ],
         "weight_profiles": [
             {"profile": profile, "factor": factor, "weight": weight}
@@ -316,7 +319,8 @@ def _labelled(draw: random.Random, text_id: int) -> dict:
 
 
 def _markup(draw: random.Random) -> str:
-    tags = ["<script>", "</SCRIPT>", "<Style a=1>", "</style>", "<BR \n/>", "<br x>", "<", ">", "<>"]
+    tags = ["<script>", "</SCRIPT>", "<Style a=1>", "</style>", "<BR \n/>", "<br x>"]
+    tags += ["<", ">", "<>"]
     return "".join(draw.choices([*tags, "&amp;", "text\n", "\N{BELL}"], k=draw.randrange(10)))
 
 

@@ -18,7 +18,11 @@ _AS_WRITTEN = policy.default.header_factory["subject"]
 
 
 def without_tags(html: str) -> str:
-    steps = {r"<script[^>]*>.*?</script>|<style[^>]*>.*?</style>": "", r"<br\s*/?>": "\n", "<[^>]+>": ""}
+    steps = {
+        r"<script[^>]*>.*?</script>|<style[^>]*>.*?</style>": "",
+        r"<br\s*/?>": "\n",
+        r"<[^>]+>": "",
+    }
     for pattern, replacement in steps.items():
         html = re.sub(f"(?is){pattern}", replacement, html)
     return html
@@ -28,7 +32,9 @@ def record(raw: bytes) -> dict:
     """A mail record by way of the standard library's parser."""
     message = message_from_bytes(raw, policy=policy.default)
     written = {name.lower(): value for name, value in reversed(list(message.raw_items()))}
-    headers = {name: str(_AS_WRITTEN(name, re.sub("\r?\n", "", value))) for name, value in written.items()}
+    headers = {
+        name: str(_AS_WRITTEN(name, re.sub("\r?\n", "", value))) for name, value in written.items()
+    }
     parts = list(message.walk()) if message.is_multipart() else []
     texts = [
         (part.get_content_subtype(), part.get_payload(decode=True).decode(errors="ignore"))
@@ -66,7 +72,8 @@ def mailbox_pieces(content: bytes | None) -> list[str]:
 def offline_factors(subject: str | None, body: str, links: list[str]) -> dict[str, bool]:
     text = f"{subject or ''} {body}".lower()
     found = {kind: [t for t in terms if t in text] for kind, terms in lexicon.DICTIONARIES.items()}
-    fields = [found["identity"][:1], found["urgency"], found["authority"], links, found["action"][:1]]
+    identity, action = found["identity"][:1], found["action"][:1]
+    fields = [identity, found["urgency"], found["authority"], links, action]
     return {
         factor.name: any(term in value.lower() for term in factor.terms for value in values)
         for factor, values in zip(lexicon.FACTORS, fields, strict=True)
@@ -97,7 +104,11 @@ def csv_records(content: str | None) -> list[dict] | None:
         fields = dict(zip(header, line, strict=False))
         text, subtype = fields.get("text") or None, fields.get("subtype") or None
         label = {"0": 0, "1": 1}.get(fields.get("label", "").strip(" "))
-        flaws = {"extra_fields": len(line) > len(header), "no_text": not text, "bad_label": label is None}
+        flaws = {
+            "extra_fields": len(line) > len(header),
+            "no_text": text is None,
+            "bad_label": label is None,
+        }
         status = next((name for name, applies in flaws.items() if applies), "ok")
         records.append(dict(row_no=row_no, text=text, label=label, subtype=subtype, status=status))
     return records

@@ -14,6 +14,8 @@ def spark(tmp_path_factory):
         "local[4]",
         {
             "spark.driver.memory": "4g",
+            # Tests run many short plans, for which the optimising compiler never pays off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

@@ -36,7 +36,7 @@ def at(seconds: float) -> datetime:
 
 def mail(mail_id: int, body: str = NOTE, seconds: float = 0, **columns) -> dict:
     defaults = {"mailbox_id": 1, "sender": "ann@home.example", "attachments": []}
-    return {"mail_id": mail_id, "body_text": body, "received_at": at(seconds), **defaults, **columns}
+    return dict(defaults, mail_id=mail_id, body_text=body, received_at=at(seconds), **columns)
 
 
 def reply(**fields) -> str:

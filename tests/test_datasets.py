@@ -45,7 +45,8 @@ def test_folder_is_split_into_records_and_quarantine(spark, tmp_path):
     (folder / "c.csv").write_text("")
     (folder / "notes.txt").write_text("text,label\nignored,1\n")
     ingest_csv(spark, str(folder), str(tmp_path / "out"))
-    assert [row["text"] for row in rows_of(read_table(spark, f"{tmp_path}/out/records"))] == ["fine"]
+    [record] = rows_of(read_table(spark, f"{tmp_path}/out/records"))
+    assert record["text"] == "fine"
     reasons = [row["reason"] for row in rows_of(read_table(spark, f"{tmp_path}/out/quarantine"))]
     assert sorted(reasons) == ["bad_label", "empty", "no_text_column"]
 
@@ -55,13 +56,15 @@ def test_csv_dataset_keeps_row_order_and_texts(spark, tmp_path):
     with open(tmp_path / "set.csv", "w", newline="") as file:
         csv.writer(file).writerows([("label", "text"), *((1, text) for text in texts)])
     rows = rows_of(read_labelled(spark, str(tmp_path / "set.csv")).orderBy("text_id"))
-    assert [(row["text"], row["label"], row["subtype"]) for row in rows] == [(t, 1, None) for t in texts]
+    assert [row["text"] for row in rows] == texts
+    assert {(row["label"], row["subtype"]) for row in rows} == {(1, None)}
 
 
 def test_table_dataset_needs_only_text_and_label(spark, tmp_path):
     rows = [{"text": "b", "label": 1}, {"text": "a", "label": 0}]
     path = write_rows(tmp_path / "set.parquet", "text string, label bigint", rows)
-    assert [row["text"] for row in rows_of(read_labelled(spark, path).orderBy("text_id"))] == ["b", "a"]
+    texts = rows_of(read_labelled(spark, path).orderBy("text_id"))
+    assert [row["text"] for row in texts] == ["b", "a"]
 
 
 def test_unfit_datasets_fail_clearly(spark, tmp_path):

@@ -41,7 +41,10 @@ def test_reach_counts_a_mailbox_once_over_all_days(spark):
 
 def test_frequent_links_among_far_more_links_than_counters(spark):
     draw = random.Random(3)
-    urls = [[f"http://a.example/{int(draw.paretovariate(0.5))}", f"http://b.example/{n}"] for n in range(60_000)]
+    urls = [
+        [f"http://a.example/{int(draw.paretovariate(0.5))}", f"http://b.example/{n}"]
+        for n in range(60_000)
+    ]
     mails = [mail(n, " ".join(pair * 2)) for n, pair in enumerate(urls)]
     exact = Counter(url for pair in urls for url in pair)
     pairs = exact.total()

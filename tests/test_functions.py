@@ -96,14 +96,19 @@ def test_strip_html_is_not_stalled_by_unclosed_tags(spark):
 
 
 @few_examples
-@given(batches_of([b"a", b"0", b"1", b"\x1b", b"\xff", b"\xc3", b"\xa9", b"\xed\xa0", b"\xef\xbf\xbd"]))
+@given(
+    batches_of([b"a", b"0", b"1", b"\x1b", b"\xff", b"\xc3", b"\xa9", b"\xed\xa0", b"\xef\xbf\xbd"])
+)
 def test_decode_utf8_drops_only_invalid_bytes(spark, contents):
     expected = [content.decode(errors="ignore") for content in contents]
     assert apply_to(spark, text.decode_utf8, contents, "binary") == expected
 
 
 def test_tokens(spark):
-    cases = {"It's 24h: ÉTÉ_1, a b2": ["it", "24h", "été_1", "b2"], "ab́cd": ["ab", "cd"]}
+    cases = {
+        "It's 24h: ÉTÉ_1, a b2": ["it", "24h", "été_1", "b2"],
+        "ab\N{COMBINING ACUTE ACCENT}cd": ["ab", "cd"],
+    }
     check(spark, text.tokens, cases)
 
 
@@ -125,6 +130,7 @@ def test_first_term_follows_priority(spark):
 
 
 def test_band_and_label_boundaries(spark):
-    bands = {-5: "MINIMAL", 0: "MINIMAL", 1: "LOW", 39: "LOW", 40: "MEDIUM", 69: "MEDIUM", 70: "HIGH"}
+    edges = {"MINIMAL": (-5, 0), "LOW": (1, 39), "MEDIUM": (40, 69), "HIGH": (70, 100)}
+    bands = {score: band for band, scores in edges.items() for score in scores}
     check(spark, risk.band, bands, "int")
     check(spark, risk.rule_label, {50: 0, 51: 1}, "int")

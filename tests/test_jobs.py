@@ -43,7 +43,9 @@ def test_help_describes_every_command(capsys):
     assert "Scan single-message files" in capsys.readouterr().out
 
 
-@pytest.mark.parametrize("command", ["scan-eml", "scan-mbox", "ingest-csv", "evaluate", "watch-folder"])
+@pytest.mark.parametrize(
+    "command", ["scan-eml", "scan-mbox", "ingest-csv", "evaluate", "watch-folder"]
+)
 def test_missing_input_fails_clearly(spark, tmp_path, capsys, command):
     assert cli.main([command, str(tmp_path / "absent"), str(tmp_path / "out")]) == 1
     assert f"not found: {tmp_path}/absent" in capsys.readouterr().err
@@ -65,7 +67,8 @@ def test_ingest_a_folder_then_report_on_its_records(run, tmp_path):
     for name in ("plain", "empty", "deep/attachments"):
         (folder / f"{name}.eml").write_bytes(awkward.MESSAGES[name.removeprefix("deep/")])
     records = run("ingest-eml", folder)("records")
-    assert sorted((len(row["links"]), len(row["attachments"])) for row in records) == [(0, 0), (0, 3), (1, 0)]
+    counts = [(len(row["links"]), len(row["attachments"])) for row in records]
+    assert sorted(counts) == [(0, 0), (0, 3), (1, 0)]
     assert "content" not in records[0]
     report = run("report-mails", tmp_path / "out" / "records")("report")
     assert sorted(row["score"] for row in report) == [0, 30, 100]
@@ -100,7 +103,11 @@ def test_report_checks_the_mail_table(spark, tmp_path, capsys):
 
 @pytest.mark.parametrize(
     ("text", "complaint"),
-    [("factor_weights: {urgency_high: 30}", "payload_links"), ("- 1", "no factor_weights"), ("[", "YAML")],
+    [
+        ("factor_weights: {urgency_high: 30}", "payload_links"),
+        ("- 1", "no factor_weights"),
+        ("[", "YAML"),
+    ],
 )
 def test_unfit_weights_files(spark, tmp_path, text, complaint):
     (tmp_path / "w.yaml").write_text(text)
@@ -110,7 +117,8 @@ def test_unfit_weights_files(spark, tmp_path, text, complaint):
 
 def test_rejected_answers_are_recorded(run, tmp_path):
     mails = write_rows(tmp_path / "mails.parquet", "mails", [mail(1, LURE), mail(2)])
-    calls = write_rows(tmp_path / "calls.parquet", "model_responses", [call(7, 1, "{}"), call(8, 2, reply())])
+    log = [call(7, 1, "{}"), call(8, 2, reply())]
+    calls = write_rows(tmp_path / "calls.parquet", "model_responses", log)
     table = run("store-graphs", mails, responses=calls)
     assert table("rejected_answers") == [{"mail_id": 1, "response_id": 7, "reason": "missing_key"}]
     assert sorted(row["urgency_signals"] for row in table("graphs")) == [[], ["urgent"]]
@@ -139,7 +147,8 @@ def test_evaluation_of_a_bare_csv_file(run, tmp_path):
 
 
 def test_split_files_read_back_unchanged_and_can_be_reused(spark, run, tmp_path):
-    texts = ["", " pad ", 'say "hi", ok', "two\r\nlines\n", "cr\r", "\\", '""', "#no", "\N{BELL} é"] * 2
+    texts = ["", " pad ", 'say "hi", ok', "two\r\nlines\n", "cr\r", "\\", '""', "#no", "\N{BELL} é"]
+    texts *= 2
     rows = [{"text_id": n, "text": text, "label": n % 2} for n, text in enumerate(texts)]
     dataset = write_rows(tmp_path / "set.parquet", "train_texts", rows)
     [metrics] = run("split-and-train", dataset)("metrics")
@@ -154,7 +163,9 @@ def test_split_files_read_back_unchanged_and_can_be_reused(spark, run, tmp_path)
 def test_tuned_weights_can_be_loaded(spark, run, awkward_dir, tmp_path):
     table = run("tune-weights", f"{awkward_dir}/mails.parquet", f"{awkward_dir}/verdicts.parquet")
     best = min(table("candidates"), key=lambda row: row["candidate_rank"])
-    assert read_weights(spark, f"{tmp_path}/out/weights.yaml") == {n: best[n] for n in STANDARD_WEIGHTS}
+    loaded = read_weights(spark, f"{tmp_path}/out/weights.yaml")
+    assert loaded == {name: best[name] for name in STANDARD_WEIGHTS}
+    assert loaded == {row["factor"]: row["weight"] for row in table("profile")}
 
 
 def test_unusable_profiles_are_reported(run, awkward_dir):
@@ -165,9 +176,11 @@ def test_unusable_profiles_are_reported(run, awkward_dir):
 
 def test_a_rerun_for_some_days_leaves_the_others(spark, run, tmp_path):
     day = 86400
-    write_rows(tmp_path / "mails" / "1.parquet", "mails", [mail(1, LURE), mail(2, seconds=day), mail(3, seconds=2 * day)])
+    on_time = [mail(1, LURE), mail(2, seconds=day), mail(3, seconds=2 * day)]
+    late = [mail(4, seconds=day), mail(5, seconds=2 * day)]
+    write_rows(tmp_path / "mails" / "1.parquet", "mails", on_time)
     run("summarize-days", tmp_path / "mails")
-    write_rows(tmp_path / "mails" / "2.parquet", "mails", [mail(4, seconds=day), mail(5, seconds=2 * day)])
+    write_rows(tmp_path / "mails" / "2.parquet", "mails", late)
     run("summarize-days", tmp_path / "mails", days="2025-03-04")
     summary = by_key(read_table(spark, f"{tmp_path}/out/daily_summary"), "mail_day")
     assert [row["mail_count"] for _, row in sorted(summary.items())] == [1, 2, 1]

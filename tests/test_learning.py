@@ -26,13 +26,24 @@ def texts_of(data_dir: str, name: str) -> list[dict]:
     return sorted(rows, key=lambda row: row["text_id"])
 
 
+def classifier_text(mail: dict) -> str:
+    return f"{mail['subject']} {mail['body_text']}" if mail["subject"] else mail["body_text"]
+
+
 def mails_of(data_dir: str) -> dict[int, dict]:
     return {
-        row["mail_id"]: row | {"text": (f"{row['subject']} " if row["subject"] else "") + row["body_text"]}
+        row["mail_id"]: row | {"text": classifier_text(row)}
         for row in stored_rows(data_dir, "mails")
     }
 
 
+def detector_probabilities(rows: list[dict]) -> dict[str, np.ndarray]:
+    return {
+        "baseline": np.round([row["probability"] for row in rows], 12),
+        "rules": np.array([row["score"] / 100 for row in rows]),
+    }
+
+
 def assert_predictions(found: dict, rows: list[dict], exact: list[float], key="text_id") -> None:
     assert set(found) == {row[key] for row in rows}
     assert [found[row[key]]["probability"] for row in rows] == pytest.approx(exact, rel=CLOSE)
@@ -85,6 +96,17 @@ def test_preview(spark, awkward_dir, exact, held_out):
         assert shown["pred_class"] == names[row["probability"] > 0.5]
 
 
+def test_explanations(spark, awkward_dir, exact, held_out):
+    found = rows_of(learning.baseline_explanations(spark, awkward_dir).orderBy("term_no"))
+    for text, vector in zip(held_out, exact.vectors(held_out), strict=True):
+        votes = dict(zip(exact.terms, vector * exact.weights[:-1], strict=True))
+        strongest = sorted((vote for vote in votes.values() if vote > 0), reverse=True)[:3]
+        lines = [row for row in found if row["text_id"] == text["text_id"]]
+        expected = pytest.approx(strongest if text["probability"] > 0.5 else [], abs=CLOSE)
+        assert [line["vote"] for line in lines] == expected
+        assert [votes[line["term"]] for line in lines] == expected
+
+
 def test_training_summary(spark, awkward_dir, train, exact, held_out):
     cells = Counter((row["label"], row["probability"] > 0.5) for row in held_out)
     tp, fp, fn, tn = cells[1, True], cells[0, True], cells[1, False], cells[0, False]
@@ -117,7 +139,9 @@ def test_saved_model_is_the_same_model(spark, awkward_dir, tmp_path):
 
 def test_stratified_split_is_exact_even_and_repeatable(spark):
     texts = spark.range(5001).select(
-        F.col("id").alias("text_id"), F.lit("").alias("text"), (F.col("id") < 21).cast("int").alias("label")
+        F.col("id").alias("text_id"),
+        F.lit("").alias("text"),
+        (F.col("id") < 21).cast("int").alias("label"),
     )
     marked = by_key(splits.with_stratified_split(texts), "text_id")
     tests = [row for row in marked.values() if row["split"] == "test"]
@@ -130,7 +154,8 @@ def test_stratified_split_is_exact_even_and_repeatable(spark):
 def test_split_and_train(spark, awkward_dir, train):
     split = by_key(learning.stratified_split(spark, awkward_dir), "text_id")
     found = by_key(learning.split_and_train_baseline(spark, awkward_dir), "text_id")
-    assert {key: row["split"] for key, row in found.items()} == {k: r["split"] for k, r in split.items()}
+    assert set(found) == set(split)
+    assert all(row["split"] == split[text_id]["split"] for text_id, row in found.items())
     fitted = [row for row in train if split[row["text_id"]]["split"] == "train"]
     tested = [row for row in train if row not in fitted]
     assert all(found.pop(row["text_id"])["probability"] is None for row in fitted)
@@ -200,16 +225,18 @@ def test_combined_detector(spark, awkward_dir, train, exact, held_out):
 
     weights = brute_force.minimise(features(train), [row["label"] for row in train])
     found = by_key(learning.combined_detector(spark, awkward_dir), "text_id")
-    assert_predictions(found, held_out, brute_force.probabilities(features(held_out), weights).tolist())
+    expected = brute_force.probabilities(features(held_out), weights)
+    assert_predictions(found, held_out, expected.tolist())
     for row in held_out:
         assert found[row["text_id"]]["offline_score"] == brute_force.text_score(row["text"])
 
 
 def test_learned_factor_weights(spark, data_dir):
-    fired = {(r["mail_id"], r["factor"]): r["contribution"] > 0 for r in sql_rows(data_dir, "factor_breakdown")}
+    breakdown = sql_rows(data_dir, "factor_breakdown")
+    fired = {(row["mail_id"], row["factor"]): row["contribution"] > 0 for row in breakdown}
     known = {mail_id for mail_id, _ in fired}
     labelled = [row for row in sql_rows(data_dir, "merge_verdicts") if row["mail_id"] in known]
-    features = np.array([[fired[row["mail_id"], name] for name in FACTOR_NAMES] for row in labelled])
+    features = np.array([[fired[row["mail_id"], f] for f in FACTOR_NAMES] for row in labelled])
     weights = brute_force.minimise(features, [row["label"] for row in labelled])
     found = by_key(tuning.learn_factor_weights(spark, data_dir), "factor")
     rows = [found[name] for name in [*FACTOR_NAMES, "(intercept)"]]
@@ -227,7 +254,7 @@ def test_evaluation_report(spark, awkward_dir, held_out):
         "rules": [row["score"] > 50 for row in held_out],
     }
     lines = [
-        {"section": name, "subtype": None, "support": len(labels), **brute_force.quality(labels, flagged)}
+        dict(brute_force.quality(labels, flagged), section=name, subtype=None, support=len(labels))
         for name, flagged in flags.items()
     ]
     subtypes = sorted(sql_rows(awkward_dir, "subtype_metrics"), key=lambda r: r["first_text_id"])
@@ -243,7 +270,7 @@ def test_metrics_per_dataset_file(spark, data_dir):
     result = quality.evaluate_dataset_files(spark, data_dir)
     expected = []
     for file in stored_rows(data_dir, "dataset_files"):
-        row = dict.fromkeys(result.columns) | {"dataset_id": file["dataset_id"], "status": "rejected"}
+        row = dict(dict.fromkeys(result.columns), dataset_id=file["dataset_id"], status="rejected")
         if (records := brute_force.csv_records(file["content"])) is not None:
             good = [record for record in records if record["status"] == "ok"]
             row.update(status="evaluated", support=len(good), bad_rows=len(records) - len(good))
@@ -261,11 +288,7 @@ def test_metrics_per_dataset_file(spark, data_dir):
 def test_ranking_quality_equals_counting_pairs(spark, awkward_dir, held_out):
     found = by_key(quality.detector_auc(spark, awkward_dir), "detector")
     labels = np.array([row["label"] for row in held_out])
-    scores = {
-        "baseline": np.round([row["probability"] for row in held_out], 12),
-        "rules": np.array([row["score"] / 100 for row in held_out]),
-    }
-    for detector, values in scores.items():
+    for detector, values in detector_probabilities(held_out).items():
         positive, negative = values[labels == 1], values[labels == 0]
         expected = {
             "positives": len(positive),
@@ -275,13 +298,27 @@ def test_ranking_quality_equals_counting_pairs(spark, awkward_dir, held_out):
             "brier": np.mean((values - labels) ** 2),
         }
         del found[detector]["detector"]
-        assert found[detector] == pytest.approx(expected, rel=CLOSE if detector == "baseline" else 1e-9)
+        tolerance = CLOSE if detector == "baseline" else 1e-9
+        assert found[detector] == pytest.approx(expected, rel=tolerance)
+
+
+def test_calibration(spark, awkward_dir, held_out):
+    found = rows_of(quality.detector_calibration(spark, awkward_dir))
+    assert sum(row["support"] for row in found) == 2 * len(held_out)
+    labels = np.array([row["label"] for row in held_out])
+    for row in found:
+        values = detector_probabilities(held_out)[row["detector"]]
+        inside = np.minimum(np.floor(values * 10), 9) == row["bin"]
+        assert row["support"] == inside.sum()
+        assert row["mean_probability"] == pytest.approx(values[inside].mean(), rel=CLOSE)
+        assert row["phishing_share"] == pytest.approx(labels[inside].mean())
 
 
 def test_misjudged_texts(spark, awkward_dir, held_out):
     expected = {}
     for row in held_out:
-        misses = 2 * ((row["probability"] > 0.5) != row["label"]) + ((row["score"] > 50) != row["label"])
+        by_baseline, by_rules = row["probability"] > 0.5, row["score"] > 50
+        misses = 2 * (by_baseline != row["label"]) + (by_rules != row["label"])
         if misses:
             expected[row["text_id"]] = ["rules", "baseline", "both"][misses - 1], row["subtype"]
     found = by_key(quality.misjudged_texts(spark, awkward_dir), "text_id")
@@ -294,7 +331,8 @@ def test_lure_clusters_are_settled(spark, data_dir):
     lures = [row for row in texts if row["label"] == 1 and model.vectors([row]).any()]
     found = rows_of(learning.lure_clusters(spark, data_dir).orderBy("text_id"))
     assert [row["text_id"] for row in found] == [row["text_id"] for row in lures]
-    assert [row["offline_score"] for row in found] == [brute_force.text_score(r["text"]) for r in lures]
+    scores = [brute_force.text_score(row["text"]) for row in lures]
+    assert [row["offline_score"] for row in found] == scores
     families = np.array([row["cluster_id"] for row in found])
     in_order = list(dict.fromkeys(families))
     assert in_order == list(range(len(in_order)))

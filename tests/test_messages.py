@@ -9,7 +9,6 @@ from lurewatch.jobs.inputs import read_mailbox_pieces
 from lurewatch.lexicon import FACTOR_NAMES
 from lurewatch.operators import mailboxes, messages
 from lurewatch.plans import live, raw
-from lurewatch.schemas import HEADER_COLUMNS
 from tests import awkward, brute_force
 from tests.support import assert_same_rows, frame, rows_of, sql_rows, stored_rows
 
@@ -19,11 +18,12 @@ def described(content: bytes, **identity) -> dict:
     record = brute_force.record(content)
     factors = brute_force.offline_factors(record["subject"], record["body_text"], record["links"])
     counts = {"link_count": len(record["links"]), "attachment_count": len(record["attachments"])}
-    return {**identity, **record, **counts, **brute_force.verdict(factors), "size_bytes": len(content)}
+    return dict(identity | record | counts | brute_force.verdict(factors), size_bytes=len(content))
 
 
 def as_shown(row: dict) -> dict:
-    return row | {"subject": row["subject"] or "(no subject)", "date_header": row["date_header"] or "(unknown)"}
+    defaults = {"subject": "(no subject)", "date_header": "(unknown)"}
+    return row | {name: row[name] or default for name, default in defaults.items()}
 
 
 def assert_projection(result, expected: list[dict]) -> None:
@@ -40,9 +40,9 @@ def files(data_dir):
 @pytest.fixture
 def archived(data_dir):
     return [
-        described(piece.encode(), mbox_id=row["mbox_id"], path=row["path"], msg_index=n, piece=piece)
+        described(text.encode(), mbox_id=row["mbox_id"], path=row["path"], msg_index=n, piece=text)
         for row in stored_rows(data_dir, "mbox_files")
-        for n, piece in enumerate(brute_force.mailbox_pieces(row["content"]))
+        for n, text in enumerate(brute_force.mailbox_pieces(row["content"]))
     ]
 
 
@@ -89,7 +89,7 @@ def test_hidden_links(spark, data_dir, files):
         return {url.replace("&amp;", "&").rstrip(SENTENCE_PUNCTUATION) for url in found}
 
     expected = [
-        row | {"url": url, "suspicious": brute_force.offline_factors("", "", [url])["payload_links"]}
+        dict(row, url=url, suspicious=brute_force.offline_factors("", "", [url])["payload_links"])
         for row in files
         for url in cleaned(" ".join(row["html_parts"])) - cleaned(row["body_text"])
     ]
@@ -104,14 +104,16 @@ def test_scanned_files_use_the_first_answer_if_it_is_valid(spark, data_dir, file
     expected = [as_shown(row) | {"graph_source": "heuristic"} for row in files]
     for row in expected:
         if graph := by_model.get(row["mail_id"]):
-            row.update(brute_force.verdict({n: graph[n] for n in FACTOR_NAMES}), graph_source="model")
+            factors = {name: graph[name] for name in FACTOR_NAMES}
+            row.update(brute_force.verdict(factors), graph_source="model")
     assert_projection(raw.scan_eml_files(spark, data_dir), expected)
 
 
 def test_newest_version_of_each_path(spark, data_dir, files):
     current = {}
     for row in sorted(files, key=lambda row: (row["modified_at"], row["mail_id"])):
-        current[row["path"]] = row | {"versions": current.get(row["path"], {}).get("versions", 0) + 1}
+        earlier = current.get(row["path"], {"versions": 0})
+        current[row["path"]] = dict(row, versions=earlier["versions"] + 1)
     assert_projection(live.rescan_changed_files(spark, data_dir), list(current.values()))
 
 
@@ -151,6 +153,16 @@ def test_strict_separator_needs_an_empty_line(spark):
     assert [row["piece"] for row in pieces] == expected
 
 
+def test_stray_separators(spark, data_dir):
+    expected = []
+    for row in stored_rows(data_dir, "mbox_files"):
+        pieces = brute_force.mailbox_pieces(row["content"])
+        strays = sum(not piece.endswith(("\n", "\n\r")) for piece in pieces[:-1])
+        if strays:
+            expected.append(dict(row, piece_count=len(pieces), strict_count=len(pieces) - strays))
+    assert_projection(raw.mbox_stray_separators(spark, data_dir), expected)
+
+
 def test_deep_nesting_and_broken_encodings_still_give_records(spark):
     # Made-up hostile messages.
     level = b"Content-Type: multipart/mixed; boundary=%d.\n\n--%d.\n"

@@ -21,15 +21,22 @@ def test_requests(spark, data_dir):
         request = requests.get(row["mail_id"])
         assert (request is None) == (None in errors or len(errors) >= 3)
         if request:
-            headers = {"Reply-To": "reply_to", "Return-Path": "return_path", "Subject": "subject", "Date": "date_header"}
+            headers = {
+                "Reply-To": "reply_to",
+                "Return-Path": "return_path",
+                "Subject": "subject",
+                "Date": "date_header",
+            }
             lines = [
                 f"From: {row['sender']}",
                 *(f"{name}: {row[column] or 'N/A'}" for name, column in headers.items()),
                 *("", "Body:", row["body_text"], ""),
                 f"Links found: {brute_force.LINK.findall(row['body_text'])}",
             ]
-            assert (request["next_attempt"], request["mail_block"]) == (len(errors) + 1, "\n".join(lines))
-            assert all(part in request["prompt"] for part in (request["mail_block"], "JSON only", *GRAPH_FIELDS))
+            assert request["next_attempt"] == len(errors) + 1
+            assert request["mail_block"] == "\n".join(lines)
+            for part in (request["mail_block"], "JSON only", *GRAPH_FIELDS):
+                assert part in request["prompt"]
 
 
 def test_failed_calls_are_retried_with_growing_pauses(spark):
@@ -46,9 +53,11 @@ def test_failed_calls_are_retried_with_growing_pauses(spark):
         for n, prompt in enumerate(failures_left)
     ]
     requests = frame(spark, "mail_id bigint, next_attempt int, prompt string", rows)
-    log = require_columns(call_model(requests, ask, "made-up", 0.1), TABLES["model_responses"], "log")
+    log = call_model(requests, ask, "made-up", backoff_seconds=0.1)
+    require_columns(log, TABLES["model_responses"], "The log")
     calls = rows_of(log)
-    assert sorted((c["mail_id"], c["attempt"], c["error_code"] or c["response"]) for c in calls) == [
+    outcomes = [(c["mail_id"], c["attempt"], c["error_code"] or c["response"]) for c in calls]
+    assert sorted(outcomes) == [
         (0, 1, "FINE"),
         (1, 1, "TimeoutError"),
         (1, 2, "FLAKY"),
@@ -61,11 +70,14 @@ def test_failed_calls_are_retried_with_growing_pauses(spark):
 
 
 def test_a_rerun_asks_only_about_new_mail(spark, tmp_path):
+    def ask(prompt: str) -> str:
+        return str(time.time())
+
     mails, output = tmp_path / "mails", str(tmp_path / "out")
     write_rows(mails / "1.parquet", "mails", [mail(1), mail(1)])
-    before = by_key(ask_model(spark, str(mails), output, lambda _: str(time.time()), "clock"), "mail_id")
+    before = by_key(ask_model(spark, str(mails), output, ask, "clock"), "mail_id")
     write_rows(mails / "2.parquet", "mails", [mail(2)])
-    after = by_key(ask_model(spark, str(mails), output, lambda _: str(time.time()), "clock"), "mail_id")
+    after = by_key(ask_model(spark, str(mails), output, ask, "clock"), "mail_id")
     assert set(after) == {1, 2}
     assert after[1] == before[1]
 

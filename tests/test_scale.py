@@ -38,7 +38,7 @@ def plan_of(result, capsys) -> str:
         insights.signal_frequency,
     ],
 )
-def test_mail_is_read_once_and_its_text_is_never_shuffled(spark, sample_dir, as_if_large, capsys, query):
+def test_text_is_read_once_and_never_shuffled(spark, sample_dir, as_if_large, capsys, query):
     plan = plan_of(query(spark, sample_dir), capsys)
     shuffled = re.findall(r"\) Exchange\nInput .*", plan)
     assert shuffled
@@ -76,7 +76,8 @@ def test_running_totals_cross_block_borders(spark, block_size):
     values = [random.Random(n).randrange(-9, 9) for n in range(200)]
     rows = [{"g": group, "n": n, "v": v} for group in "ab" for n, v in enumerate(values)]
     block = F.floor(F.col("n") / block_size) if block_size else None
-    running = with_running(frame(spark, "g string, n int, v int", rows), ["g"], ["n"], {"sum": "v"}, {"max": "v"}, block)
+    series = frame(spark, "g string, n int, v int", rows)
+    running = with_running(series, ["g"], ["n"], {"sum": "v"}, {"max": "v"}, block)
     found = rows_of(running.orderBy("g", "n"))
     assert [row["sum"] for row in found] == [0, *accumulate(values[:-1])] * 2
     assert [row["max"] for row in found] == [None, *accumulate(values[:-1], max)] * 2
@@ -88,21 +89,23 @@ def test_components_of_a_long_chain_a_hub_and_pairs(spark):
     edges = [*chain, *hub, (-1, -2), (-2, -1), (-3, -4), (-9, -9)]
     found = connected_components(frame(spark, "a int, b int", [{"a": a, "b": b} for a, b in edges]))
     groups = found.groupBy("component").agg(F.min("node"), F.max("node"), F.count("*")).collect()
-    assert sorted(row[1:] for row in groups) == [(-4, -3, 2), (-2, -1, 2), (0, 1000, 1001), (5000, 5999, 1000)]
+    expected = [(-4, -3, 2), (-2, -1, 2), (0, 1000, 1001), (5000, 5999, 1000)]
+    assert sorted(row[1:] for row in groups) == expected
 
 
 def test_alert_chains_of_busy_and_quiet_senders(spark, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 7})
     draw = random.Random(5)
     rows, expected = [], {}
-    for sender, mean_gap in enumerate([3, 60, 900, 1800, 3600, 20_000]):
+    for sender, mean_gap in zip("abcdef", [3, 60, 900, 1800, 3600, 20_000], strict=True):
         seconds, quiet_until = 0, None
         for _ in range(20_000 if mean_gap == 3 else 2000):
             seconds += draw.randrange(5) * mean_gap // 2 + draw.choice([0, 0, 1])
             if quiet_until is None or seconds >= quiet_until:
                 alert, quiet_until = len(rows), seconds + 3600
             expected[alert] = expected.get(alert, -1) + 1
-            rows.append({"mail_id": len(rows), "sender_address": str(sender), "received_at": at(seconds)})
-    risky = frame(spark, "mail_id bigint, sender_address string, received_at timestamp, score int", rows)
+            rows.append(dict(mail_id=len(rows), sender_address=sender, received_at=at(seconds)))
+    schema = "mail_id bigint, sender_address string, received_at timestamp, score int"
+    risky = frame(spark, schema, rows)
     alerts = by_key(throttle_alerts(risky), "mail_id")
     assert {mail_id: row["suppressed"] for mail_id, row in alerts.items()} == expected

@@ -27,7 +27,8 @@ from tests.support import (
 
 
 def test_heuristic_graph(spark):
-    body = "Please confirm the audit team's three notes, then CLICK https://a.example/Go. " + "x" * 60
+    body = "Please confirm the audit team's three notes, then CLICK https://a.example/Go. "
+    body += "x" * 60
     mails = frame(spark, "mails", [mail(1, body, subject="Expires today"), mail(2, "")])
     graphs = rows_of(with_heuristic_graph(mails).orderBy("mail_id").select(*GRAPH_FIELDS))
     assert graphs[0] == {
@@ -63,10 +64,12 @@ def test_offline_scores(spark):
 def test_shortcut_equals_judging_the_graph_for_every_pair_of_terms(spark, configure, search):
     configure({SEARCH_SETTING: search})
     terms = ["", *(term for dictionary in DICTIONARIES.values() for term in dictionary)]
-    mails = frame(spark, "mails", [mail(n, " ".join(p)) for n, p in enumerate(combinations(terms, 2))])
+    bodies = map(" ".join, combinations(terms, 2))
+    mails = frame(spark, "mails", [mail(n, body) for n, body in enumerate(bodies)])
     by_graph = scoring.with_graph_factors(with_heuristic_graph(mails))
     expected = rows_of(by_graph.select("mail_id", *FACTOR_NAMES))
-    assert_same_rows(scoring.with_heuristic_factors(mails).select("mail_id", *FACTOR_NAMES), expected)
+    by_shortcut = scoring.with_heuristic_factors(mails)
+    assert_same_rows(by_shortcut.select("mail_id", *FACTOR_NAMES), expected)
 
 
 def test_unknown_search_setting_is_refused(spark, configure):
@@ -89,7 +92,8 @@ def test_scores_of_given_graphs(spark):
 
 
 def test_reply_statuses(spark):
-    calls = frame(spark, "model_responses", [call(n, 1, text) for n, text in enumerate(awkward.REPLIES)])
+    log = [call(n, 1, text) for n, text in enumerate(awkward.REPLIES)]
+    calls = frame(spark, "model_responses", log)
     found = by_key(answers.validated_replies(calls), "response")
     assert {text: row["status"] for text, row in found.items()} == awkward.REPLIES
 
@@ -103,7 +107,8 @@ def test_only_the_earliest_answer_counts(spark):
         call(5, 3, reply(), error_code=""),
     ]
     mails = frame(spark, "mails", [mail(n, LURE) for n in (1, 2, 3, 4)])
-    graphs = rows_of(answers.resolve_graphs(mails, frame(spark, "model_responses", calls)).orderBy("mail_id"))
+    resolved = answers.resolve_graphs(mails, frame(spark, "model_responses", calls))
+    graphs = rows_of(resolved.orderBy("mail_id"))
     assert [(g["response_id"], g["fallback_reason"], g["claimed_identity"]) for g in graphs] == [
         (2, None, None),
         (3, "invalid_answer", "Security Team"),

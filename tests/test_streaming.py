@@ -66,7 +66,7 @@ def stopped_before_its_last_write(job):
 )
 def test_late_rows_repeats_and_a_stop(spark, awkward_dir, tmp_path, query, job_class, table, fixed):
     def restarted():
-        return job_class(spark, str(tmp_path / "out"), *(load(spark, awkward_dir, t) for t in fixed))
+        return job_class(spark, f"{tmp_path}/out", *(load(spark, awkward_dir, t) for t in fixed))
 
     def stream():
         return read_stream(spark, str(tmp_path / "in"), table, files_per_batch=1)
@@ -96,7 +96,7 @@ def test_answers_may_come_before_or_after_their_mail(spark, awkward_dir, tmp_pat
 
 
 def test_a_late_mail_shifts_the_alerts_after_it(spark, tmp_path):
-    on_time = [mail(n, LURE, seconds) for n, seconds in enumerate([1000, 4000, 4600, 7700], start=1)]
+    on_time = [mail(n, LURE, seconds) for n, seconds in enumerate([1000, 4000, 4600, 7700], 1)]
     batches = [frame(spark, "mails", rows) for rows in (on_time, [], [mail(9, LURE, 400)])]
     alerts = by_key(HighRiskAlerts(spark, str(tmp_path)).apply_batches(batches), "mail_id")
     assert {mail_id: row["suppressed"] for mail_id, row in alerts.items()} == {9: 1, 2: 1, 4: 0}
@@ -113,7 +113,7 @@ def test_untrustworthy_dates_are_set_aside(spark, tmp_path):
     dates = ["3 Mar 2025 00:00 GMT", "2 Mar 2025 23:59:59 GMT", "1 Jan 2999 00:00 GMT", None]
     mails = [mail(n, seconds=3600, date_header=header) for n, header in enumerate(dates)]
     windows = SentWindows(spark, str(tmp_path)).apply_batches([frame(spark, "mails", mails)])
-    counts = {row["window_start"]: (row["minimal_count"], row["late_count"]) for row in rows_of(windows)}
+    counts = {w["window_start"]: (w["minimal_count"], w["late_count"]) for w in rows_of(windows)}
     assert counts == {at(0): (1, 0), at(-3600): (0, 1)}
     set_aside = rows_of(read_table(spark, f"{tmp_path}/set_aside").orderBy("mail_id"))
     assert [row["reason"] for row in set_aside] == ["late", "future_dated", "undated"]
@@ -146,13 +146,15 @@ def test_drop_folder_files_are_scanned_once_across_restarts(spark, tmp_path):
         result = job.catch_up(job.arrivals())
     assert [row["path"] for row in rows_of(job.quarantine.read())] == [broken.as_uri()]
     scores = {path: row["score"] for path, row in by_key(result, "path").items()}
-    assert scores == dict(zip(((drop / name).as_uri() for name in arrivals), [100, 30, 0], strict=True))
+    paths = [(drop / name).as_uri() for name in arrivals]
+    assert scores == dict(zip(paths, [100, 30, 0], strict=True))
 
 
 def test_a_stream_continues_a_backfill_with_the_saved_model(spark, awkward_dir, tmp_path):
     output = str(tmp_path / "out")
     history = frame(spark, "mails", [mail(1, LURE), mail(2, seconds=9)])
-    BaselineScores(spark, output, trained_baseline(spark, awkward_dir)).backfill(history, "received_at")
+    model = trained_baseline(spark, awkward_dir)
+    BaselineScores(spark, output, model).backfill(history, "received_at")
     write_rows(tmp_path / "in" / "0.parquet", "mails", [mail(1, LURE), mail(3, LURE)])
     job = BaselineScores(spark, output)
     scores = by_key(job.catch_up(read_stream(spark, str(tmp_path / "in"), "mails")), "mail_id")
@@ -162,11 +164,12 @@ def test_a_stream_continues_a_backfill_with_the_saved_model(spark, awkward_dir,
 
 
 def test_watermarked_windows_ignore_only_very_late_mail(spark, tmp_path):
-    on_time, late, too_late = [mail(1), mail(1), mail(2, seconds=7200)], [mail(1), mail(3)], [mail(5)]
+    on_time = [mail(1), mail(1), mail(2, seconds=7200)]
+    late, too_late = [mail(1), mail(3)], [mail(5)]
     for number, rows in enumerate([on_time, [*late, mail(4, seconds=90000)], too_late]):
         write_rows(tmp_path / "in" / f"{number}.parquet", "mails", rows)
-        windows = watermarked_band_windows(read_stream(spark, str(tmp_path / "in"), "mails"), "3 hours")
+        windows = watermarked_band_windows(read_stream(spark, f"{tmp_path}/in", "mails"), "3 hours")
         writer = windows.writeStream.trigger(availableNow=True)
-        writer.start(f"{tmp_path}/out", checkpointLocation=f"{tmp_path}/checkpoint").awaitTermination()
+        writer.start(f"{tmp_path}/out", checkpointLocation=f"{tmp_path}/state").awaitTermination()
     closed = by_key(spark.read.parquet(f"{tmp_path}/out"), "window_start")
     assert {start: row["mail_count"] for start, row in closed.items()} == {at(0): 2, at(7200): 1}

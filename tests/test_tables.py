@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from lurewatch.operators.frames import concurrently
 from lurewatch.sources import scratch, tables
 from lurewatch.sources.tables import Table, read_table, write_table
 from tests.support import frame, rows_of
@@ -32,7 +33,8 @@ def test_a_rerun_replaces_the_table_without_deleting_files(spark, tmp_path):
 def test_a_failed_write_leaves_the_last_complete_table(spark, tmp_path):
     write_table(pairs(spark, a=1), str(tmp_path))
     with pytest.raises(PySparkException, match="stopped"):
-        write_table(spark.range(9).where(F.assert_true(F.col("id") < 8, "stopped").isNull()), str(tmp_path))
+        failing = spark.range(9).where(F.assert_true(F.col("id") < 8, "stopped").isNull())
+        write_table(failing, str(tmp_path))
     assert contents(read_table(spark, str(tmp_path))) == [("a", 1)]
 
 
@@ -54,17 +56,30 @@ def test_small_commits_are_merged(spark, tmp_path, monkeypatch, key):
     table = Table(spark, str(tmp_path), key)
     table.write(pairs(spark, old=0), 0)
     for batch in range(1, 7):
-        table.write(pairs(spark, a=batch), batch, pairs(spark, old=0) if key and batch == 4 else None)
+        replacing = pairs(spark, old=0) if key and batch == 4 else None
+        table.write(pairs(spark, a=batch), batch, replacing)
     stored = read_table(spark, str(tmp_path))
-    assert contents(stored) == ([("a", 6)] if key else [*(("a", n) for n in range(1, 7)), ("old", 0)])
+    appended = [*(("a", n) for n in range(1, 7)), ("old", 0)]
+    assert contents(stored) == ([("a", 6)] if key else appended)
     assert len({Path(file).parent for file in stored.inputFiles()}) == 3
 
 
+def test_a_scope_removes_only_the_copies_made_inside_it(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "_shared_folder", lambda _: str(tmp_path))
+    kept = scratch.materialize(pairs(spark, a=1), "kept")
+    with scratch.tidy_scope(spark):
+        concurrently(spark, lambda name: scratch.materialize(kept, name), ["one", "two"])
+        assert len(list(tmp_path.glob("lurewatch/*"))) == 3
+    assert len(list(tmp_path.glob("lurewatch/*"))) == 1
+    assert contents(kept) == [("a", 1)]
+
+
 def test_scratch_space_follows_the_session(spark, tmp_path):
     def session(master: str, folder: str | None):
         context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
         return SimpleNamespace(sparkContext=context, conf={scratch.SHARED_FOLDER_SETTING: folder})
 
-    assert scratch.scratch_path(session("yarn", "hdfs:///shared/"), "x").startswith("hdfs:///shared/")
+    path = scratch.scratch_path(session("yarn", "hdfs:///shared/"), "x")
+    assert path.startswith("hdfs:///shared/")
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         scratch.scratch_path(session("yarn", None), "x")
