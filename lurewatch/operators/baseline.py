@@ -10,13 +10,12 @@ import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lurewatch.functions.terms import string_array
 from lurewatch.functions.text import tokens
-from lurewatch.operators.frames import pin
-from lurewatch.operators.logistic import fit_logistic
+from lurewatch.operators.logistic import LogisticModel, fit_logistic
 
 VOCABULARY_SIZE = 1000
 INTERCEPT = "(intercept)"
@@ -95,43 +94,39 @@ class Baseline:
     """A fitted baseline. It scores batches and streams, and is stored as one small table."""
 
     vocabulary: Vocabulary
-    coefficients: tuple[float, ...]
-    intercept: float
+    logistic: LogisticModel
 
     def predict(self, texts: DataFrame) -> DataFrame:
         """Add `known_terms`, `probability` and `pred_label` for the `text` column."""
-        voted = self._with_votes(texts).withColumn("_votes", F.col("_votes.values"))
-        margin = F.aggregate("_votes", F.lit(self.intercept), lambda total, vote: total + vote)
-        scored = pin(voted, known_terms=F.size("_votes"), probability=1 / (1 + F.exp(-margin)))
-        return scored.drop("_votes").withColumn("pred_label", predicted_label())
+        voted = self.logistic.predict(self.vocabulary.vectorize(texts))
+        known = voted.withColumn("known_terms", F.size("votes.values"))
+        return known.drop("counts", "features", "votes")
 
-    def explain(self, texts: DataFrame, strongest: int = 3) -> DataFrame:
-        """Rows for the terms that push each text most towards phishing.
+    def explain(self, texts: DataFrame, *keep: str, strongest: int = 3) -> DataFrame:
+        """For each flagged text, rows for the terms that push it most towards phishing.
 
-        Adds `term_no` from 1, the `term` and its `vote`, which is its share of the log odds.
+        `term_no` counts from 1, and `vote` is the term's part of the log odds.
         """
-        votes = F.arrays_zip("_votes.values", "_votes.indices")
-        best = F.slice(F.sort_array(votes, asc=False), 1, strongest)
-        names = string_array(self.vocabulary.names)
+        votes = F.sort_array(F.arrays_zip("votes.values", "votes.indices"), asc=False)
         return (
-            self._with_votes(texts)
-            .select(*texts.columns, F.posexplode(best).alias("index", "best"))
+            self.logistic.predict(self.vocabulary.vectorize(texts))
+            .where("pred_label = 1")
+            .select("*", F.posexplode(F.slice(votes, 1, strongest)).alias("index", "best"))
             .where("best.values > 0")
             .select(
-                *texts.columns,
+                *keep,
+                "probability",
                 (F.col("index") + 1).alias("term_no"),
-                F.get(names, "best.indices").alias("term"),
+                F.get(string_array(self.vocabulary.names), "best.indices").alias("term"),
                 F.col("best.values").alias("vote"),
             )
         )
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """The vocabulary with each term's `coefficient`, and one more row for the intercept."""
-        rows = [
-            {**entry._asdict(), "coefficient": coefficient}
-            for entry, coefficient in zip(self.vocabulary.terms, self.coefficients, strict=True)
-        ]
-        rows.append({"term": INTERCEPT, "coefficient": self.intercept})
+        weighted = zip(self.vocabulary.terms, self.logistic.coefficients, strict=True)
+        rows = [{**entry._asdict(), "coefficient": coefficient} for entry, coefficient in weighted]
+        rows.append({"term": INTERCEPT, "coefficient": self.logistic.intercept})
         schema = _TERM_SCHEMA.append(pa.field("coefficient", pa.float64()))
         return spark.createDataFrame(pa.Table.from_pylist(rows, schema)).coalesce(1)
 
@@ -140,21 +135,10 @@ class Baseline:
         """The inverse of `to_frame`."""
         rows = stored.select(*Term._fields, "coefficient").collect()
         intercept, *entries = sorted(rows, key=lambda row: row.term_rank or 0)
-        vocabulary = Vocabulary(tuple(Term(*row[:-1]) for row in entries))
-        return cls(vocabulary, tuple(row.coefficient for row in entries), intercept.coefficient)
-
-    def _with_votes(self, texts: DataFrame) -> DataFrame:
-        """Add `_votes`: the `indices` of a text's terms and their weighted `values`."""
-        weigh = ElementwiseProduct(
-            scalingVec=Vectors.dense(self.coefficients), inputCol="features", outputCol="_votes"
+        return cls(
+            Vocabulary(tuple(Term(*row[:-1]) for row in entries)),
+            LogisticModel(tuple(row.coefficient for row in entries), intercept.coefficient),
         )
-        voted = weigh.transform(self.vocabulary.vectorize(texts)).drop("counts", "features")
-        return voted.withColumn("_votes", F.unwrap_udt("_votes"))
-
-
-def predicted_label() -> Column:
-    """1 where `probability` is above one half; exactly one half gives 0."""
-    return (F.col("probability") > 0.5).cast("int")
 
 
 def fit_vocabulary(train: DataFrame, size: int = VOCABULARY_SIZE) -> Vocabulary:
@@ -187,10 +171,8 @@ def fit_vocabulary(train: DataFrame, size: int = VOCABULARY_SIZE) -> Vocabulary:
 def fit_baselines(train: DataFrame, penalties: Sequence[float]) -> list[Baseline]:
     """Fit one baseline per penalty on usable rows of `text` and `label`, sharing the features."""
     vocabulary = require_terms(fit_vocabulary(train))
-    return [
-        Baseline(vocabulary, tuple(model.coefficients.toArray().tolist()), model.intercept)
-        for model in fit_logistic(vocabulary.vectorize(train), len(vocabulary.terms), penalties)
-    ]
+    models = fit_logistic(vocabulary.vectorize(train), len(vocabulary.terms), penalties)
+    return [Baseline(vocabulary, model) for model in models]
 
 
 def fit_baseline(train: DataFrame) -> Baseline:

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from lurewatch.operators.baseline import fit_vocabulary
 from lurewatch.operators.detectors import with_offline_score
-from lurewatch.operators.frames import packed, pin, spread
+from lurewatch.operators.frames import packed, spread
 from lurewatch.operators.splits import SEED
-from lurewatch.sources.scratch import materialize_counted
+from lurewatch.sources.scratch import materialize
 
 FAMILIES = 8
 MAX_ITERATIONS = 100
@@ -33,11 +33,9 @@ def cluster_lures(train: DataFrame, families: int = FAMILIES) -> DataFrame:
         return spark.createDataFrame([], _RESULT)
     vector = F.unwrap_udt("features")
     vectors = vocabulary.vectorize(with_offline_score(spread(train.where("label = 1"))))
-    lures, count = materialize_counted(
-        pin(vectors.select("text_id", "offline_score", "features"), features=F.col("features"))
-        .where(F.size(vector["values"]) > 0),
-        "lures",
-    )
+    stored = materialize(vectors.select("text_id", "offline_score", "features"), "lures")
+    lures = stored.where(F.size(vector["values"]) > 0)
+    count = lures.count()
     if not count:
         return spark.createDataFrame([], _RESULT)
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lurewatch.operators.joins import lookup
-from lurewatch.sources.scratch import materialize, materialize_counted
+from lurewatch.sources.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,11 +18,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Nodes that are linked only to themselves get no row.
     """
     steps = []
-    edges, remaining = _simplified(edges)
-    while remaining:
+    edges = _simplified(edges)
+    while not edges.isEmpty():
         merges = materialize(_merges(edges, seed=len(steps)), "merges")
         steps.append(merges)
-        edges, remaining = _simplified(_renamed(edges, merges, "a", "b"))
+        edges = _simplified(_renamed(edges, merges, "a", "b"))
 
     components = steps.pop() if steps else edges.toDF("node", "component")
     for merges in reversed(steps):
@@ -30,10 +30,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components.select("node", "component")
 
 
-def _simplified(edges: DataFrame) -> tuple[DataFrame, int]:
+def _simplified(edges: DataFrame) -> DataFrame:
     proper = edges.where(F.col("a") != F.col("b"))
     undirected = proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize_counted(undirected.distinct(), "edges")
+    return materialize(undirected.distinct(), "edges")
 
 
 def _merges(edges: DataFrame, seed: int) -> DataFrame:

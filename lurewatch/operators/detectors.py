@@ -1,18 +1,17 @@
 """The rules and the learned baseline side by side, on labelled texts and on stored mail."""
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lurewatch.functions import risk
 from lurewatch.functions.text import classifier_text, preview
 from lurewatch.lexicon import FACTOR_NAMES
-from lurewatch.operators import baseline, scoring
-from lurewatch.operators.baseline import Baseline
+from lurewatch.operators import scoring
+from lurewatch.operators.baseline import Baseline, fit_vocabulary, require_terms
 from lurewatch.operators.frames import once_per_mail, spread
 from lurewatch.operators.intent import texts_as_mails
-from lurewatch.operators.logistic import fit_logistic
+from lurewatch.operators.logistic import fit_logistic, predicted_label
 
 PREVIEW_ROWS = 5
 
@@ -59,7 +58,7 @@ def compare_on_mail(mails: DataFrame, model: Baseline, responses: DataFrame | No
         "mail_id", F.length("text").cast("bigint").alias("text_chars"), "probability", *FACTOR_NAMES
     )
     scored = scoring.with_score(scoring.prefer_model(once_per_mail(judged), responses))
-    flagged_by = _which(baseline.predicted_label() == 1, risk.rule_label(F.col("score")) == 1)
+    flagged_by = _which(predicted_label() == 1, risk.rule_label(F.col("score")) == 1)
     return scored.select(
         "mail_id", "text_chars", "probability", "score", flagged_by.alias("flagged_by")
     )
@@ -88,7 +87,7 @@ def sample_predictions(texts: DataFrame, model: Baseline) -> DataFrame:
 
 def combined_predictions(train: DataFrame, test: DataFrame) -> DataFrame:
     """Fit one model on the text features and the five factors, and apply it to the test texts."""
-    vocabulary = baseline.require_terms(baseline.fit_vocabulary(train))
+    vocabulary = require_terms(fit_vocabulary(train))
     assembler = VectorAssembler(inputCols=["words", *FACTOR_NAMES], outputCol="features")
     width = {"ml_attr": {"num_attrs": len(vocabulary.terms)}}
 
@@ -98,12 +97,8 @@ def combined_predictions(train: DataFrame, test: DataFrame) -> DataFrame:
         return assembler.transform(words)
 
     [model] = fit_logistic(with_features(train), len(vocabulary.terms) + len(FACTOR_NAMES))
-    probability = vector_to_array(F.col("probability"))[1].alias("probability")
-    return (
-        model.transform(with_features(test))
-        .select("text_id", "label", "offline_score", probability)
-        .withColumn("pred_label", baseline.predicted_label())
-    )
+    predicted = model.predict(with_features(test))
+    return predicted.select("text_id", "label", "offline_score", "probability", "pred_label")
 
 
 def _which(by_baseline: Column, by_rules: Column) -> Column:

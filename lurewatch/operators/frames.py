@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 # Spark does not cut files into splits smaller than this.
 MIN_SPLIT_BYTES = 4 * 2**20
 
-# Stored, compressed input bytes that one task should work on.
-PARTITION_BYTES = 128 * 2**20
+# The least and the most stored, compressed input that a task with costly rows should get.
+MIN_TASK_BYTES = 64 * 2**10
+MAX_TASK_BYTES = 128 * 2**20
 
 MIN_ROWS_PER_TASK = 25_000
 
@@ -28,14 +29,16 @@ def input_bytes(frame: DataFrame) -> int | None:
 
 
 def spread(frame: DataFrame) -> DataFrame:
-    """Deal an input over all cores if it is too small to give each of them a split.
+    """Deal an input over the cores if it is too small to give each of them a split.
 
     Larger inputs are returned as they are and get processed where they are read.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
     size = input_bytes(frame)
-    too_few_splits = size is not None and size < cores * MIN_SPLIT_BYTES
-    return frame.repartition(cores) if too_few_splits else frame
+    if size is None or size >= cores * MIN_SPLIT_BYTES:
+        return frame
+    tasks = _task_count(size, cores)
+    return frame.repartition(tasks) if tasks > 1 else frame
 
 
 def rebalance(frame: DataFrame, *unique_key: str) -> DataFrame:
@@ -44,12 +47,11 @@ def rebalance(frame: DataFrame, *unique_key: str) -> DataFrame:
     The number of partitions follows the size of the input, and is fixed because Spark would
     otherwise merge partitions by their bytes, blind to the work that each row still needs.
     """
-    session = frame.sparkSession
+    cores = frame.sparkSession.sparkContext.defaultParallelism
     size = input_bytes(frame)
     if size is None:
         return frame.repartition(*unique_key)
-    partitions = max(session.sparkContext.defaultParallelism, size // PARTITION_BYTES)
-    return frame.repartition(partitions, *unique_key)
+    return frame.repartition(_task_count(size, cores), *unique_key)
 
 
 def packed(frame: DataFrame, row_count: int) -> DataFrame:
@@ -102,3 +104,7 @@ def single_row(spark: SparkSession) -> DataFrame:
 def once_per_mail(rows: DataFrame) -> DataFrame:
     """Drop redelivered copies. Call it after projecting, so that bodies are not shuffled."""
     return rows.dropDuplicates(["mail_id"])
+
+
+def _task_count(size: int, cores: int) -> int:
+    return max(1, min(cores, size // MIN_TASK_BYTES), size // MAX_TASK_BYTES)

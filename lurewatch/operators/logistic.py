@@ -2,13 +2,16 @@
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import ElementwiseProduct
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.linalg import Vectors
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lurewatch.operators.frames import cached, concurrently, packed, single_row
+from lurewatch.operators.frames import cached, concurrently, packed, pin, single_row
 
 MAX_ITERATIONS = 2000
 
@@ -22,9 +25,32 @@ _TYPICAL_CURVATURE = 0.1
 _WEIGHTLESS = 1e-24
 
 
+@dataclass(frozen=True)
+class LogisticModel:
+    """Fitted coefficients as plain numbers, with no tie to the data or session that gave them."""
+
+    coefficients: tuple[float, ...]
+    intercept: float
+
+    def predict(self, examples: DataFrame) -> DataFrame:
+        """Add `probability`, `pred_label`, and in `votes` each feature's part of the log odds."""
+        weigh = ElementwiseProduct(
+            scalingVec=Vectors.dense(self.coefficients), inputCol="features", outputCol="votes"
+        )
+        voted = pin(weigh.transform(examples), votes=F.unwrap_udt("votes"))
+        margin = F.aggregate("votes.values", F.lit(self.intercept), lambda sum_, vote: sum_ + vote)
+        scored = voted.withColumn("probability", 1 / (1 + F.exp(-margin)))
+        return scored.withColumn("pred_label", predicted_label())
+
+
+def predicted_label() -> Column:
+    """1 where `probability` is above one half; exactly one half gives 0."""
+    return (F.col("probability") > 0.5).cast("int")
+
+
 def fit_logistic(
     examples: DataFrame, width: int, penalties: Sequence[float] = (1.0,)
-) -> list[LogisticRegressionModel]:
+) -> list[LogisticModel]:
     """One model per penalty for rows of `features`, `label` and an optional `weight`.
 
     Each minimises the summed log loss plus penalty / 2 times the squared coefficients; the
@@ -41,9 +67,9 @@ def fit_logistic(
             raise ValueError("Training needs both phishing and legitimate examples")
         tightest, loosest = TOLERANCE_RANGE
 
-        def fit(penalty: float) -> LogisticRegressionModel:
+        def fit(penalty: float) -> LogisticModel:
             # Spark minimises the mean loss, so the penalty is divided by the number of examples.
-            return LogisticRegression(
+            fitted = LogisticRegression(
                 family="binomial",
                 weightCol="weight",
                 regParam=penalty / weight_sum,
@@ -51,6 +77,7 @@ def fit_logistic(
                 tol=max(tightest, min(SUMMED_TOLERANCE * penalty / weight_sum, loosest)),
                 maxIter=MAX_ITERATIONS,
             ).fit(packed(rows.union(_ballast(spark, width, penalty)), row_count))
+            return LogisticModel(tuple(fitted.coefficients.toArray().tolist()), fitted.intercept)
 
         return concurrently(spark, fit, penalties)
 

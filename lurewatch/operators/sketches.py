@@ -61,11 +61,12 @@ def frequent_links(mails: DataFrame) -> DataFrame:
             F.expr(f"approx_top_k_accumulate(url, {TRACKED_LINKS})").alias("sketch"),
             F.count("*").alias("pairs"),
         )
+        # A constant key yields no row without links, where a global aggregate would fail.
+        .groupBy(F.lit("all"))
         .agg(
             F.expr(f"approx_top_k_combine(sketch, {TRACKED_LINKS})").alias("sketch"),
             F.sum("pairs").alias("total_pairs"),
         )
-        .where("total_pairs > 0")
     )
     estimates = F.inline(F.expr(f"approx_top_k_estimate(sketch, {TRACKED_LINKS})"))
     return merged.select(estimates.alias("url", "approx_mails"), "total_pairs").where(

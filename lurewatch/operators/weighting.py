@@ -162,7 +162,7 @@ def learn_weights(patterns: DataFrame) -> DataFrame:
         F.posexplode(F.array("legitimate", "phishing")).alias("label", "weight"),
     )
     [model] = fit_logistic(examples.where("weight > 0"), len(FACTOR_NAMES))
-    coefficients = dict(zip(FACTOR_NAMES, model.coefficients.toArray().tolist(), strict=True))
+    coefficients = dict(zip(FACTOR_NAMES, model.coefficients, strict=True))
     positive_sum = sum(value for value in coefficients.values() if value > 0)
     rows = counts.to_pylist()
     lines = [

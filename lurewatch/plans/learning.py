@@ -39,9 +39,8 @@ def baseline_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def baseline_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every test text that the baseline flags, the three terms that speak most against it."""
-    model = trained_baseline(spark, data_dir)
-    flagged = model.predict(labelled_set(spark, data_dir, "test")).where("pred_label = 1")
-    return model.explain(flagged).select("text_id", "probability", "term_no", "term", "vote")
+    texts = labelled_set(spark, data_dir, "test")
+    return trained_baseline(spark, data_dir).explain(texts, "text_id")
 
 
 def prediction_preview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,6 +56,10 @@ def test_frequent_links_among_far_more_links_than_counters(spark):
         assert row["total_pairs"] == pairs
 
 
+def test_no_frequent_links_without_links(spark):
+    assert rows_of(frequent_links(frame(spark, "mails", [mail(1)]))) == []
+
+
 def test_answer_waits(spark):
     draw = random.Random(4)
     waits = {"big": sorted(draw.randrange(-50, 10**6) / 8 for _ in range(20_000)), None: [2.5]}
