@@ -9,7 +9,7 @@ parser visits every line of every attachment.
 import binascii
 import re
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from email.message import Message
 from itertools import groupby
 
@@ -68,7 +68,8 @@ def unpack_message(content: Column | str) -> Column:
 def _unpack_or_explain(raw: bytes | None) -> dict | None:
     try:
         return None if raw is None else _unpack(raw)
-    except (ValueError, LookupError, TypeError) as error:
+    except Exception as error:
+        # Mail is hostile input, and one message must not fail the task of thousands of others.
         return {"error": f"malformed: {error!a}"}
 
 
@@ -109,10 +110,10 @@ def _children(headers: dict, payload: bytes, ends_file: bool) -> tuple[list, boo
     mime_type = _mime_type(headers)
     if mime_type == "message/rfc822":
         return [(payload, ends_file)], False
-    boundary = mime_type.startswith("multipart/") and _parameters(headers).get_boundary()
+    boundary = mime_type.startswith("multipart/") and _parameter(headers, Message.get_boundary)
     if not boundary:
         return [], False
-    opener = b"\n--" + boundary.encode(errors="ignore")
+    opener = b"\n--" + boundary
     parts, closed = [], False
     for stretch in (b"\n" + payload).split(opener)[1:]:
         line_end = _BOUNDARY_END.match(stretch)
@@ -131,14 +132,14 @@ def _children(headers: dict, payload: bytes, ends_file: bool) -> tuple[list, boo
 
 def _describe(headers: dict, payload: bytes) -> tuple:
     disposition = headers.get(b"content-disposition", b"").decode(errors="ignore")
-    filename = _parameters(headers).get_filename("") if disposition else ""
+    filename = _parameter(headers, Message.get_filename) if disposition else b""
     encoding = headers.get(b"content-transfer-encoding", b"").strip().lower()
     if encoding == b"base64":
         payload = _from_base64(payload)
     elif encoding == b"quoted-printable":
         payload = binascii.a2b_qp(payload)
     text = payload.decode(errors="ignore") if payload else None
-    return _mime_type(headers), disposition, filename.encode(errors="ignore"), text
+    return _mime_type(headers), disposition, filename.decode(), text
 
 
 def _mime_type(headers: dict) -> str:
@@ -146,12 +147,15 @@ def _mime_type(headers: dict) -> str:
     return declared.decode(errors="ignore").lower() if declared.count(b"/") == 1 else "text/plain"
 
 
-def _parameters(headers: dict) -> Message:
-    """The two headers that carry parameters, for the standard library to unquote and decode."""
+def _parameter(headers: dict, getter: Callable[[Message, str], str]) -> bytes:
+    """A header parameter, unquoted and decoded by the standard library; empty if that fails."""
     holder = Message()
     for name in (b"content-type", b"content-disposition"):
         holder[name.decode()] = headers.get(name, b"").decode(errors="ignore")
-    return holder
+    try:
+        return getter(holder, "").encode(errors="ignore")
+    except (TypeError, ValueError):
+        return b""
 
 
 def _from_base64(encoded: bytes) -> bytes:

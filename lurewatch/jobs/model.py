@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from lurewatch.jobs.inputs import read_responses
 from lurewatch.jobs.outputs import write_tables
 from lurewatch.operators import answers, model_calls
-from lurewatch.operators.frames import cached
 from lurewatch.sources import catalog
+from lurewatch.sources.scratch import materialize
 from lurewatch.sources.tables import Table, write_table
 
 
@@ -46,12 +46,10 @@ def ask_model(
 
 def validate_responses(spark: SparkSession, responses: str, output: str) -> DataFrame:
     """Judge every reply into `output/validation`; quarantine invalid ones with their text."""
-    checked = answers.validated_replies(read_responses(spark, responses)).select(
-        "response_id", "mail_id", "fence", "status", "response"
-    )
-    with cached(checked):
-        invalid = checked.where(~answers.is_valid()).withColumnRenamed("status", "reason")
-        stored = write_tables(output, validation=checked.drop("response"), quarantine=invalid)
+    checked = answers.validated_replies(read_responses(spark, responses))
+    checked = materialize(checked, "checked-replies")
+    invalid = checked.where(~answers.is_valid()).withColumnRenamed("status", "reason")
+    stored = write_tables(output, validation=checked.drop("response"), quarantine=invalid)
     return stored["validation"]
 
 

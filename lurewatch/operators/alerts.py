@@ -14,7 +14,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lurewatch.functions.dates import HOUR_SECONDS, MICROS, period_no
+from lurewatch.functions.dates import HOUR_SECONDS, MICROS, period_no, shifted
+from lurewatch.operators.bursts import with_burst
+from lurewatch.operators.joins import lookup
+from lurewatch.sources.scratch import materialize
 
 QUIET_SECONDS = HOUR_SECONDS
 
@@ -33,29 +36,51 @@ def throttle_alerts(risky: DataFrame) -> DataFrame:
     an address always alerts.
     """
     anonymous = F.col("sender_address").isNull()
-    instants = (
-        risky.where(~anonymous)
-        .groupBy("sender_address", "received_at")
-        .agg(
-            F.count("*").alias("mails"),
-            F.min("mail_id").alias("mail_id"),
-            F.min_by("score", "mail_id").alias("score"),
-        )
-        .withColumn("at", F.unix_micros("received_at"))
-        .withColumn("block", period_no("received_at", PERIODS_PER_BLOCK * QUIET_SECONDS))
-    )
+    instants = materialize(_instants(risky.where(~anonymous)), "alert-instants")
     alerts = (
         _assign(instants.join(_alerts_before(_routes(instants)), _BLOCK))
         .groupBy("sender_address", "alert_at")
+        .agg(F.min("first").alias("first"), (F.sum("mails") - 1).alias("suppressed"))
+        .select("first.mail_id", "sender_address", "first.received_at", "first.score", "suppressed")
+    )
+    return alerts.unionByName(risky.where(anonymous).withColumn("suppressed", F.lit(0)))
+
+
+def with_covering_alert(risky: DataFrame, alerts: DataFrame) -> DataFrame:
+    """Add `covered_by`: the id of the alert that suppresses a mail, or null when none does."""
+    slot = ["sender_address", "period"]
+    place = F.struct("received_at", "mail_id")
+    period = period_no("received_at", QUIET_SECONDS)
+    # A quiet time reaches into the next period, so at most two alerts matter in a period.
+    nearby = (
+        alerts.withColumn("period", F.explode(F.array(period, period + 1)))
+        .groupBy(*slot)
+        .agg(F.collect_list(place).alias("nearby"))
+    )
+    latest = F.array_max(F.filter("nearby", lambda alert: alert < place))
+    is_quiet = F.col("received_at") < shifted(latest["received_at"], QUIET_SECONDS)
+    return lookup(risky.withColumn("period", period), nearby, slot, "left").select(
+        *risky.columns, F.when(is_quiet, latest["mail_id"]).alias("covered_by")
+    )
+
+
+def _instants(risky: DataFrame) -> DataFrame:
+    """Count a sender's mails per instant `at` that could alert, and keep the `first` of each.
+
+    A mail after a long silence alerts for certain, so its whole quiet period is counted under it
+    here. That reduces a blast of any size to one row before a block has to sort it.
+    """
+    received = F.col("received_at")
+    runs = with_burst(risky.withColumns({"since": received, "until": received}), QUIET_SECONDS)
+    opening = F.when(received < shifted("burst_start", QUIET_SECONDS), F.col("burst_start"))
+    return (
+        runs.groupBy("sender_address", F.unix_micros(F.coalesce(opening, received)).alias("at"))
         .agg(
-            F.min_by("mail_id", "at").alias("mail_id"),
-            F.min("received_at").alias("received_at"),
-            F.min_by("score", "at").alias("score"),
-            (F.sum("mails") - 1).alias("suppressed"),
+            F.count("*").alias("mails"),
+            F.min(F.struct("received_at", "mail_id", "score")).alias("first"),
         )
-        .select("mail_id", "sender_address", "received_at", "score", "suppressed")
+        .withColumn("block", period_no("first.received_at", PERIODS_PER_BLOCK * QUIET_SECONDS))
     )
-    return alerts.unionByName(risky.where(anonymous).withColumn("suppressed", F.lit(0)))
 
 
 def _routes(instants: DataFrame) -> DataFrame:

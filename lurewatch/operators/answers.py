@@ -41,8 +41,13 @@ def with_validation(calls: DataFrame) -> DataFrame:
 
 
 def validated_replies(responses: DataFrame) -> DataFrame:
-    """Every call that returned, once, with its validation."""
-    return with_validation(spread(responses.where(answered()))).dropDuplicates(["response_id"])
+    """`fence` and `status` of every call that returned; only an invalid one keeps its text."""
+    refused_text = F.when(~is_valid(), F.col("response")).alias("response")
+    return (
+        with_validation(spread(responses.where(answered())))
+        .select("response_id", "mail_id", "fence", "status", refused_text)
+        .dropDuplicates(["response_id"])
+    )
 
 
 def first_calls(calls: DataFrame) -> DataFrame:

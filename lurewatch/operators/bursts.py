@@ -1,4 +1,4 @@
-"""Bursts: runs of a sender's mail with no gap longer than ten minutes."""
+"""Bursts: runs of a sender's mail with no gap longer than a limit, by default ten minutes."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,17 +9,17 @@ from lurewatch.operators.joins import lookup
 GAP_SECONDS = 600
 
 
-def with_burst(spans: DataFrame) -> DataFrame:
+def with_burst(spans: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
     """Add to spans (sender_address, since, until) the `burst_start` of the burst they lie in.
 
-    Spans that start in the same ten-minute slot always share a burst. The window per sender
-    therefore runs over slots, at most 144 a day, however much mail the sender has.
+    Spans that start in the same slot of one gap's length always share a burst. The window per
+    sender therefore runs over slots, 144 a day by default, however much mail the sender has.
     """
     slot = ["sender_address", "slot"]
-    slotted = spans.withColumn("slot", period_no("since", GAP_SECONDS))
+    slotted = spans.withColumn("slot", period_no("since", gap_seconds))
     in_time = Window.partitionBy("sender_address").orderBy("slot")
     reached = F.max("until").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-    continues = F.col("since") <= shifted(reached, GAP_SECONDS)
+    continues = F.col("since") <= shifted(reached, gap_seconds)
     starts = (
         slotted.groupBy(*slot)
         .agg(F.min("since").alias("since"), F.max("until").alias("until"))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lurewatch.functions.text import SPACE_CLASS, decode_utf8
-from lurewatch.operators.frames import pin, rebalance
+from lurewatch.operators.frames import rebalance
 from lurewatch.operators.messages import parse_messages
 from lurewatch.sources.scratch import materialize
 
@@ -63,25 +63,24 @@ def parse_pieces(pieces: DataFrame) -> DataFrame:
 
 def piece_digests(pieces: DataFrame) -> DataFrame:
     """Envelope line, length and checksum of every piece, to audit a split without the texts."""
-    first_line = F.regexp_replace(F.substring_index("piece", "\n", 1), r"\r\z", "")
     return pieces.where(F.col("piece").isNotNull()).select(
         "mbox_id",
         "msg_index",
-        F.when(F.col("piece").startswith(ENVELOPE_START), first_line).alias("envelope"),
+        _envelope(),
         F.length("piece").cast("bigint").alias("n_chars"),
         F.md5("piece").alias("piece_md5"),
     )
 
 
-def stray_separators(archives: DataFrame) -> DataFrame:
-    """The archives that have more pieces than they would under `strict_separator`."""
-    text = F.col("text")
-    counted = pin(
-        archives.select("mbox_id", "path", decode_utf8(F.col("content")).alias("text")),
-        piece_count=F.size(_pieces(text)),
-        strict_count=F.size(_pieces(text, strict_separator=True)),
-    )
-    return counted.where("piece_count > strict_count").drop("text")
+def stray_separators(pieces: DataFrame) -> DataFrame:
+    """The pieces whose 'From ' line has no time in it, and so was probably a line of a body."""
+    envelopes = pieces.select("mbox_id", "msg_index", "path", _envelope())
+    return envelopes.where(~F.col("envelope").rlike(r"^From +\S+ .*\d:\d\d"))
+
+
+def _envelope() -> Column:
+    first_line = F.regexp_replace(F.substring_index("piece", "\n", 1), r"\r\z", "")
+    return F.when(F.col("piece").startswith(ENVELOPE_START), first_line).alias("envelope")
 
 
 def _pieces(text: Column, strict_separator: bool = False) -> Column:

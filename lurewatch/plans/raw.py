@@ -78,8 +78,8 @@ def mbox_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mbox_stray_separators(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archives in which body lines that begin with 'From ' probably cut messages apart."""
-    return mailboxes.stray_separators(load(spark, data_dir, "mbox_files"))
+    """The false messages that a body line beginning with 'From ' opened in an archive."""
+    return mailboxes.stray_separators(mailboxes.split_archives(load(spark, data_dir, "mbox_files")))
 
 
 def load_labelled_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from lurewatch.functions import risk
 from lurewatch.functions.dates import shifted
-from lurewatch.operators.alerts import QUIET_SECONDS, throttle_alerts
+from lurewatch.operators.alerts import QUIET_SECONDS, throttle_alerts, with_covering_alert
 from lurewatch.operators.bursts import GAP_SECONDS, with_burst
-from lurewatch.operators.frames import cached, union_all
+from lurewatch.operators.frames import union_all
 from lurewatch.operators.headers import sender_address
 from lurewatch.operators.joins import lookup
 from lurewatch.operators.scoring import assess, high_risk_mails
@@ -20,8 +20,8 @@ MIN_BURST_MAILS = 3
 class HighRiskAlerts(IncrementalJob):
     """Keeps `alerts`: HIGH mail, at most one alert per sender in any hour.
 
-    A late mail can shift every later alert of its sender. A batch therefore reopens, for each
-    sender that it touches, the alerts whose quiet hour reaches the sender's earliest new mail.
+    A new mail in the quiet hour of a stored alert only adds to that alert's count. Any other can
+    shift every later alert of its sender, so those are worked out again from that mail on.
     """
 
     reads = (*MAIL_COLUMNS, "sender")
@@ -37,18 +37,24 @@ class HighRiskAlerts(IncrementalJob):
             self.table.write(throttle_alerts(fresh), batch)
             return
         recent = Period.of(fresh, "received_at", QUIET_SECONDS).reached_by("received_at")
-        earliest = _earliest(fresh, "received_at")
-        reopened = (
-            self.table.read(where=recent)
-            .join(earliest, "sender_address")
-            .where(shifted("received_at", QUIET_SECONDS) > F.col("earliest"))
-            .drop("earliest")
+        stored = self.table.read(where=recent)
+        placed = materialize(with_covering_alert(fresh, stored), "placed-mail")
+        earliest = _earliest(placed.where("covered_by IS NULL"), "received_at")
+        is_reopened = F.coalesce(F.col("received_at") >= F.col("earliest"), F.lit(False))
+        stored = stored.join(earliest, "sender_address", "left")
+
+        additions = placed.groupBy(F.col("covered_by").alias("mail_id")).count()
+        grown = stored.where(~is_reopened).join(additions, "mail_id")
+        grown = grown.withColumn("suppressed", F.col("suppressed") + F.col("count"))
+
+        known = lookup(self.risky.read(where=recent), earliest, ["sender_address"])
+        again = union_all([known.where(is_reopened), fresh.where("sender_address IS NULL")])
+        redone = throttle_alerts(materialize(again.drop("earliest"), "reopened-mail"))
+        self.table.write(
+            redone.unionByName(grown.select(redone.columns)),
+            batch,
+            replacing=stored.where(is_reopened).select(redone.columns),
         )
-        known = self.risky.read(before=batch, where=recent)
-        covered = lookup(known, _earliest(reopened, "received_at"), ["sender_address"])
-        again = covered.where("received_at >= earliest").drop("earliest").unionByName(fresh)
-        alerts = throttle_alerts(materialize(again, "reopened-mail"))
-        self.table.write(alerts, batch, replacing=reopened)
 
 
 class SenderBursts(IncrementalJob):
@@ -94,19 +100,19 @@ class SenderBursts(IncrementalJob):
                 F.bool_and(F.col("mail_id").isNotNull()).alias("newly_reached"),
             )
         )
-        with cached(by_mailbox):
-            new_visits = by_mailbox.where("newly_reached").select(
-                "sender_address", "mailbox_id", F.col("until").alias("reached_at")
-            )
-            self.reached.write(new_visits, batch)
-            bursts = by_mailbox.groupBy(*self.table.key).agg(
-                F.max("until").alias("burst_end"),
-                F.sum("mail_count").alias("mail_count"),
-                F.count("mailbox_id").alias("mailbox_count"),
-                F.sum("high_count").alias("high_count"),
-                F.max("max_score").alias("max_score"),
-            )
-            self.table.write(bursts, batch, replacing=reopened)
+        by_mailbox = materialize(by_mailbox, "burst-mailboxes")
+        new_visits = by_mailbox.where("newly_reached").select(
+            "sender_address", "mailbox_id", F.col("until").alias("reached_at")
+        )
+        self.reached.write(new_visits, batch)
+        bursts = by_mailbox.groupBy(*self.table.key).agg(
+            F.max("until").alias("burst_end"),
+            F.sum("mail_count").alias("mail_count"),
+            F.count("mailbox_id").alias("mailbox_count"),
+            F.sum("high_count").alias("high_count"),
+            F.max("max_score").alias("max_score"),
+        )
+        self.table.write(bursts, batch, replacing=reopened)
 
     def result(self) -> DataFrame:
         return self.table.read().where(F.col("mail_count") >= MIN_BURST_MAILS)

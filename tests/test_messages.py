@@ -153,14 +153,11 @@ def test_strict_separator_needs_an_empty_line(spark):
     assert [row["piece"] for row in pieces] == expected
 
 
-def test_stray_separators(spark, data_dir):
-    expected = []
-    for row in stored_rows(data_dir, "mbox_files"):
-        pieces = brute_force.mailbox_pieces(row["content"])
-        strays = sum(not piece.endswith(("\n", "\n\r")) for piece in pieces[:-1])
-        if strays:
-            expected.append(dict(row, piece_count=len(pieces), strict_count=len(pieces) - strays))
-    assert_projection(raw.mbox_stray_separators(spark, data_dir), expected)
+def test_stray_separators(spark, data_dir, archived):
+    opened = [dict(row, envelope=row["piece"].splitlines()[0]) for row in archived]
+    undated = [row for row in opened if not row["envelope"].endswith("2025")]
+    strays = [row for row in undated if row["envelope"].startswith("From ")]
+    assert_projection(raw.mbox_stray_separators(spark, data_dir), strays)
 
 
 def test_deep_nesting_and_broken_encodings_still_give_records(spark):
@@ -170,8 +167,19 @@ def test_deep_nesting_and_broken_encodings_still_give_records(spark):
         b"".join(level % (n, n) for n in range(2000)) + b"\nthe core",
         b"Subject: =?no-such-charset?q?hi?= =?hex?q?there?=\n\nbody",
         b"Content-Transfer-Encoding: base64\n\nY2xp*Y2sgb",
+        b"Content-Disposition: attachment; filename*=a; filename*0=b\n\nkept",
     ]
     rows = [{"mail_id": n, "content": content} for n, content in enumerate(contents)]
     records = rows_of(messages.mail_records(frame(spark, "eml_files", rows)).orderBy("mail_id"))
-    assert [row["body_text"] for row in records] == ["the core", "body", "click "]
+    assert [row["body_text"] for row in records] == ["the core", "body", "click ", "kept"]
     assert records[1]["subject"] == "hithere"
+
+
+def test_a_message_that_breaks_the_unpacking_gets_a_reason(spark, monkeypatch):
+    monkeypatch.setattr("lurewatch.functions.mime._from_base64", lambda _: 1 / 0)
+    contents = [b"\nfine", b"Content-Transfer-Encoding: base64\n\nAAAA", None]
+    rows = [{"mail_id": n, "content": content} for n, content in enumerate(contents)]
+    parsed = messages.parse_messages(frame(spark, "eml_files", rows)).orderBy("mail_id")
+    fine, broken, unreadable = (row["reason"] for row in rows_of(parsed))
+    assert (fine, unreadable) == (None, "unreadable")
+    assert broken.startswith("malformed")

@@ -94,8 +94,8 @@ def test_scores_of_given_graphs(spark):
 def test_reply_statuses(spark):
     log = [call(n, 1, text) for n, text in enumerate(awkward.REPLIES)]
     calls = frame(spark, "model_responses", log)
-    found = by_key(answers.validated_replies(calls), "response")
-    assert {text: row["status"] for text, row in found.items()} == awkward.REPLIES
+    found = by_key(answers.validated_replies(calls), "response_id")
+    assert {row["response"]: found[row["response_id"]]["status"] for row in log} == awkward.REPLIES
 
 
 def test_only_the_earliest_answer_counts(spark):
