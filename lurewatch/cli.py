@@ -75,6 +75,7 @@ COMMANDS = (
     watch.watch_folder,
     watch.watch_versions,
     watch.watch_bands,
+    watch.watch_closed_hours,
     watch.watch_sent_times,
     watch.watch_alerts,
     watch.watch_bursts,

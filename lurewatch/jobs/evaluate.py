@@ -13,7 +13,7 @@ from lurewatch.operators import datasets, evaluation
 from lurewatch.operators.baseline import fit_baseline
 from lurewatch.operators.datasets import usable
 from lurewatch.operators.detectors import with_both_detectors
-from lurewatch.operators.frames import cached, spread
+from lurewatch.operators.frames import cached
 from lurewatch.operators.splits import with_training_sample
 from lurewatch.sources import files, storage
 from lurewatch.sources.tables import write_table
@@ -53,7 +53,7 @@ def evaluate(
         texts = with_training_sample(inputs["test"])
         model = fit_baseline(texts.where("in_training"))
     answers = read_responses(spark, responses) if responses else None
-    judged = with_both_detectors(spread(texts), model, answers).drop("text")
+    judged = with_both_detectors(texts, model, answers).drop("text")
     stored = write_tables(output, predictions=judged, quarantine=unusable_rows(**inputs))
     metrics = write_table(evaluation.comparison_report(stored["predictions"]), f"{output}/metrics")
     lines = metrics.orderBy("line_no").take(MAX_DOCUMENT_LINES + 1)

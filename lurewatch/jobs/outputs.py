@@ -18,7 +18,7 @@ def write_tables(output: str, **tables: DataFrame) -> dict[str, DataFrame]:
 
 
 def write_with_quarantine(
-    rows: DataFrame, output: str, name: str, identity: Sequence[str], **others: DataFrame
+    rows: DataFrame, output: str, name: str, identity: Sequence[str]
 ) -> DataFrame:
     """Write rows without a `reason` as the named table, and the rest's identity to quarantine."""
     refused = F.col("reason").isNotNull()
@@ -27,7 +27,7 @@ def write_with_quarantine(
             name: rows.where(~refused).drop("reason"),
             "quarantine": rows.where(refused).select(*identity, "reason"),
         }
-        return write_tables(output, **tables, **others)[name]
+        return write_tables(output, **tables)[name]
 
 
 def save_model(spark: SparkSession, model: Baseline, path: str) -> None:

@@ -27,11 +27,13 @@ def scan_eml(
     weights: str | None = None,
 ) -> DataFrame:
     """Scan single-message files into `output/results`, using valid model answers if given."""
+    eml_files = files.read_eml(spark, source)
     results = reports.scan_records(
-        parse_messages(spread(files.read_eml(spark, source))),
+        parse_messages(spread(eml_files)),
         *EML_IDENTITY,
         "reason",
         responses=read_responses(spark, responses) if responses else None,
+        about=eml_files.select("mail_id"),
         weights=read_weights(spark, weights),
     )
     return write_with_quarantine(results, output, "results", EML_IDENTITY)

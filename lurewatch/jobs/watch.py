@@ -7,10 +7,11 @@ from lurewatch.jobs.outputs import load_model
 from lurewatch.sources.catalog import read_checked, read_stream
 from lurewatch.sources.tables import is_table
 from lurewatch.streaming.answers import AnswerJoin, LateAnswers
+from lurewatch.streaming.incremental import trigger
 from lurewatch.streaming.scans import BaselineScores, CurrentFileScans, DropFolderScans, FileScans
 from lurewatch.streaming.senders import HighRiskAlerts, SenderBursts
 from lurewatch.streaming.verdicts import CurrentLabels, LiveMetrics
-from lurewatch.streaming.windows import BandWindows, SentWindows
+from lurewatch.streaming.windows import BandWindows, SentWindows, watermarked_band_windows
 
 
 def watch_folder(
@@ -37,6 +38,20 @@ def watch_bands(
     return BandWindows(spark, output).follow(read_stream(spark, mails, "mails"), every)
 
 
+def watch_closed_hours(
+    spark: SparkSession, mails: str, lateness: str, output: str, every: str | None = None
+) -> StreamingQuery:
+    """Append each hour's final band counts once it lies more than `lateness` in the past.
+
+    The lateness is an interval such as '3 days'. Mail that comes later still is ignored.
+    """
+    return (
+        watermarked_band_windows(read_stream(spark, mails, "mails"), lateness)
+        .writeStream.trigger(**trigger(every))
+        .start(f"{output}/closed_hours", "parquet", checkpointLocation=f"{output}/checkpoint")
+    )
+
+
 def watch_sent_times(
     spark: SparkSession, mails: str, output: str, every: str | None = None
 ) -> StreamingQuery:

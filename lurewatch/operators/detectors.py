@@ -27,11 +27,7 @@ def with_offline_score(texts: DataFrame) -> DataFrame:
 
 def with_rule_score(texts: DataFrame, responses: DataFrame | None = None) -> DataFrame:
     """Add `offline_score`, and the `score` and `rule_label` after model answers about the text."""
-    offline = with_offline_score(texts).withColumn("mail_id", F.col("text_id"))
-    scored = scoring.prefer_model(offline, responses).withColumn("score", risk.score())
-    return scored.drop("mail_id", *FACTOR_NAMES).withColumn(
-        "rule_label", risk.rule_label(F.col("score"))
-    )
+    return _after_answers(with_offline_score(spread(texts)), responses, texts.select("text_id"))
 
 
 def rule_probability() -> Column:
@@ -43,7 +39,8 @@ def with_both_detectors(
     texts: DataFrame, model: Baseline, responses: DataFrame | None = None
 ) -> DataFrame:
     """The columns of `Baseline.predict` and `with_rule_score`, from one pass over the texts."""
-    return with_rule_score(model.predict(texts), responses)
+    judged = with_offline_score(model.predict(spread(texts)))
+    return _after_answers(judged, responses, texts.select("text_id"))
 
 
 def with_classifier_text(mails: DataFrame) -> DataFrame:
@@ -101,6 +98,17 @@ def combined_predictions(train: DataFrame, test: DataFrame) -> DataFrame:
     return predicted.select("text_id", "label", "offline_score", "probability", "pred_label")
 
 
+def _after_answers(offline: DataFrame, responses: DataFrame | None, ids: DataFrame) -> DataFrame:
+    """The model's log calls every message a mail, so a text's id is its `mail_id` there."""
+    as_mail = offline.withColumn("mail_id", F.col("text_id"))
+    return (
+        scoring.prefer_model(as_mail, responses, about=ids.toDF("mail_id"))
+        .withColumn("score", risk.score())
+        .withColumn("rule_label", risk.rule_label(F.col("score")))
+        .drop("mail_id", *FACTOR_NAMES)
+    )
+
+
 def _which(by_baseline: Column, by_rules: Column) -> Column:
     return (
         F.when(by_baseline & by_rules, "both")

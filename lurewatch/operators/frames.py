@@ -73,9 +73,12 @@ def pin(frame: DataFrame, **columns: Column) -> DataFrame:
 
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Cache a frame for several actions. It keeps its lineage, so lost blocks are rebuilt."""
-    frame.persist()
+    """Cache a frame for several actions. It keeps its lineage, so lost blocks are rebuilt.
+
+    The cache is filled at once; actions that run side by side would otherwise each compute it.
+    """
     try:
+        frame.persist().count()
         yield frame
     finally:
         frame.unpersist()

@@ -14,6 +14,9 @@ from lurewatch.sources.scratch import materialize
 
 SPREAD_STEPS = 10
 
+# The lineage is cut after this many steps, which bounds the plan and the cost of a lost executor.
+STEPS_PER_CUT = 5
+
 # The share of a node's reputation that comes from its own mail rather than its neighbours.
 OWN_SHARE = 0.5
 
@@ -56,7 +59,7 @@ def find_campaigns(mails: DataFrame) -> DataFrame:
 def spread_reputation(mails: DataFrame, steps: int = SPREAD_STEPS) -> DataFrame:
     """Blend each sender's and host's own mean score with that of its neighbours, repeatedly.
 
-    Every step joins the same stored arcs in the same way, so Spark shuffles them once and only
+    Every step joins the same stored arcs in the same way, so Spark reuses their shuffle and only
     the nodes' values move from step to step.
     """
     linking = materialize(
@@ -80,7 +83,9 @@ def spread_reputation(mails: DataFrame, steps: int = SPREAD_STEPS) -> DataFrame:
     around = F.sum(F.col("count") * F.col("reputation")) / F.sum("count")
     blended = OWN_SHARE * F.col("own_risk") + (1 - OWN_SHARE) * around
     state = nodes.withColumn("reputation", F.col("own_risk"))
-    for _ in range(steps):
+    for step in range(steps):
+        if step and step % STEPS_PER_CUT == 0:
+            state = materialize(state, "reputation")
         neighbours = state.select(F.col("node").alias("neighbour"), "reputation")
         heard = lookup(arcs, neighbours, ["neighbour"])
         state = heard.groupBy(*nodes.columns).agg(blended.alias("reputation"))

@@ -21,13 +21,17 @@ def scan_records(
     records: DataFrame,
     *keep: str,
     responses: DataFrame | None = None,
+    about: DataFrame | None = None,
     weights: Weights = STANDARD_WEIGHTS,
 ) -> DataFrame:
-    """Headers, each factor's contribution, score and band of every parsed record."""
+    """Headers, each factor's contribution, score and band of every parsed record.
+
+    `responses` and `about` are those of `scoring.model_factors`.
+    """
     factors = scoring.with_heuristic_factors(records).select(
         *keep, *_shown_headers(), *FACTOR_NAMES, F.size("links").alias("link_count")
     )
-    return scoring.with_score(scoring.prefer_model(factors, responses), weights).select(
+    return scoring.with_score(scoring.prefer_model(factors, responses, about), weights).select(
         *keep,
         "sender",
         "subject",

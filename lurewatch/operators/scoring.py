@@ -82,18 +82,28 @@ def judged_replies(responses: DataFrame) -> DataFrame:
     return judged.select(*call, *FACTOR_NAMES)
 
 
-def model_factors(responses: DataFrame) -> DataFrame:
-    """For each message whose answer is valid, its `model_name` and the factors as `model`."""
-    deciding = answers.first_calls(judged_replies(responses)).where(answers.is_valid())
-    return deciding.select("mail_id", "model_name", F.struct(*FACTOR_NAMES).alias("model"))
+def model_factors(responses: DataFrame, about: DataFrame | None = None) -> DataFrame:
+    """For each message whose answer is valid, its `model_name` and the factors as `model`.
+
+    Replies are normally judged before the shuffle, which keeps it narrow. When only a small part
+    of the log is wanted, `about` lists its distinct `mail_id` values and the rest is never parsed.
+    """
+    if about is None:
+        deciding = answers.first_calls(judged_replies(responses))
+    else:
+        deciding = judged_replies(answers.first_calls(responses).join(about, "mail_id"))
+    valid = deciding.where(answers.is_valid())
+    return valid.select("mail_id", "model_name", F.struct(*FACTOR_NAMES).alias("model"))
 
 
-def prefer_model(factors: DataFrame, responses: DataFrame | None) -> DataFrame:
+def prefer_model(
+    factors: DataFrame, responses: DataFrame | None, about: DataFrame | None = None
+) -> DataFrame:
     """Swap in the model's factors where a mail has a valid answer, and add `graph_source`."""
     if responses is None:
         return factors.withColumn("graph_source", answers.graph_source(F.lit(False)))
     return (
-        factors.join(model_factors(responses).drop("model_name"), "mail_id", "left")
+        factors.join(model_factors(responses, about).drop("model_name"), "mail_id", "left")
         .withColumns({name: F.coalesce(F.col("model")[name], name) for name in FACTOR_NAMES})
         .withColumn("graph_source", answers.graph_source(F.col("model").isNotNull()))
         .drop("model")

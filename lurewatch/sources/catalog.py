@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lurewatch.schemas import TABLES, require_columns
 from lurewatch.sources import storage
-from lurewatch.sources.tables import read_table
+from lurewatch.sources.tables import ANY_COMMIT, read_table
 
 # A backlog is taken in micro-batches of about this size, so that a stop loses little work.
 MICRO_BATCH_BYTES = 64 * 2**30
@@ -33,7 +33,11 @@ def read_checked(spark: SparkSession, path: str, name: str) -> DataFrame:
 def read_stream(
     spark: SparkSession, path: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files that arrive at a path, as a stream with a standard table's schema."""
+    """The Parquet files that arrive at a path, as a stream with a standard table's schema.
+
+    The path may be a log that another job appends to. Its rows then come again when its commits
+    are merged, like any redelivery.
+    """
     storage.require(spark, path)
     reader = spark.readStream.schema(TABLES[name])
     if files_per_batch:
@@ -44,6 +48,8 @@ def read_stream(
     if storage.is_file(spark, path):
         # The file source accepts a folder or a glob, but not the plain name of a file.
         pattern = f"{storage.literal_glob(path[:-1])}[{path[-1]}]"
+    elif storage.matching(spark, path, ANY_COMMIT):
+        pattern = f"{pattern}/{ANY_COMMIT}"
     return reader.parquet(pattern)
 
 

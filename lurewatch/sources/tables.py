@@ -22,7 +22,7 @@ from lurewatch.sources import storage
 # batches there were, and a row is rewritten only a logarithmic number of times.
 MERGE_FAN_IN = 8
 
-_ANY_COMMIT = "batches-*"
+ANY_COMMIT = "batches-*"
 _LAYOUT_FILE = "_layout.json"
 
 
@@ -49,10 +49,7 @@ class Table:
         self.key = list(key)
         self.partition_by = list(partition_by)
         self._schema: StructType | None = None
-        self._commits: list[Commit] = []
-        for commit in sorted(self._complete_commits(), key=lambda c: (-c.last, c.first, c.folder)):
-            if not self._commits or commit.last < self._commits[0].first:
-                self._commits.insert(0, commit)
+        self._commits = _in_use(self._complete_commits())
         if self._commits:
             layout_file = f"{self._commits[-1].folder}/{_LAYOUT_FILE}"
             layout = json.loads(storage.read_text(spark, layout_file))
@@ -121,10 +118,10 @@ class Table:
 
     def obsolete_folders(self) -> list[str]:
         """Folders that no read uses any more, for the owner's retention job to remove."""
-        in_use = {commit.folder for commit in self._commits}
-        return sorted(c.folder for c in self._complete_commits() if c.folder not in in_use)
+        commits = self._complete_commits()
+        return sorted(commit.folder for commit in set(commits) - set(_in_use(commits)))
 
-    def _complete_commits(self, pattern: str = _ANY_COMMIT) -> list[Commit]:
+    def _complete_commits(self, pattern: str = ANY_COMMIT) -> list[Commit]:
         commits = []
         for marker in storage.matching(self.spark, self.path, f"{pattern}/_SUCCESS"):
             folder = marker.rpartition("/")[0]
@@ -135,7 +132,7 @@ class Table:
     def _commits_before(self, batch: int | None) -> list[Commit]:
         return [commit for commit in self._commits if batch is None or commit.last < batch]
 
-    def _commit(self, changes: DataFrame, first: int, last: int) -> Commit:
+    def _commit(self, changes: DataFrame, first: int, last: int) -> None:
         name = f"batches-{first:08d}-{last:08d}-{uuid.uuid4().hex[:12]}"
         folder = f"{self.path}/{name}"
         layout = {"schema": changes.schema.jsonValue(), "key": self.key}
@@ -145,7 +142,6 @@ class Table:
         [commit] = self._complete_commits(name)
         self._schema = changes.schema
         self._commits = [*self._commits_before(first), commit]
-        return commit
 
     def _merge_small_commits(self) -> None:
         while len(newest := self._commits[-MERGE_FAN_IN:]) == MERGE_FAN_IN:
@@ -184,7 +180,7 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a table that a job wrote, or any plain Parquet file or folder."""
     storage.require(spark, path)
-    if storage.matching(spark, path, _ANY_COMMIT):
+    if storage.matching(spark, path, ANY_COMMIT):
         return Table(spark, path).read()
     return spark.read.parquet(storage.literal_glob(path))
 
@@ -195,3 +191,12 @@ def is_table(spark: SparkSession, path: str) -> bool:
     if path.rstrip("/").endswith(".parquet"):
         return True
     return (storage.first_data_file(spark, path) or "").endswith(".parquet")
+
+
+def _in_use(commits: Sequence[Commit]) -> list[Commit]:
+    """The commits that no replacement or merge has covered since, oldest first."""
+    kept: list[Commit] = []
+    for commit in sorted(commits, key=lambda c: (-c.last, c.first, c.folder)):
+        if not kept or commit.last < kept[-1].first:
+            kept.append(commit)
+    return kept[::-1]

@@ -9,7 +9,7 @@ from lurewatch.operators.answers import first_calls, graph_source, is_valid
 from lurewatch.operators.frames import concurrently
 from lurewatch.operators.joins import lookup
 from lurewatch.operators.scoring import assess, judged_replies
-from lurewatch.streaming.incremental import MAIL_COLUMNS, IncrementalJob, Ledger, Period
+from lurewatch.streaming.incremental import MAIL_COLUMNS, IncrementalJob, Period
 
 ANSWER_DEADLINE_SECONDS = 900
 
@@ -69,8 +69,8 @@ class AnswerJoin(IncrementalJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output, "scores", key=["mail_id"])
-        self.mails = Ledger(spark, f"{output}/seen_mail", "mail_id", "received_at")
-        self.answers = Ledger(spark, f"{output}/seen_answers", "response_id", "responded_at")
+        self.mails = self.ledger("seen_mail")
+        self.answers = self.ledger("seen_answers", "response_id", "responded_at")
 
     @staticmethod
     def interleave(mails: DataFrame, responses: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Mail and verdicts arrive days late and more than once, and results must not depend on that. A
 watermark would drop the late rows, and without one Spark's state store would grow for ever. So
-these jobs keep their state in tables, and each batch reads only the part of it that it touches.
+these jobs keep their state in tables, and each batch rewrites only the rows that it touches.
 """
 
 from abc import ABC, abstractmethod
@@ -25,6 +25,9 @@ BACKFILL_BATCHES = 3
 # What every job on live mail needs to score it and to recognise a redelivery.
 MAIL_COLUMNS = ("mail_id", "received_at", "subject", "body_text")
 
+# Later than any row, in microseconds: the period of no rows matches nothing that is stored.
+_NEVER = 2**57
+
 
 class Period(NamedTuple):
     """A stretch of time in microseconds. Its filters are constants, so Parquet skips by them."""
@@ -36,7 +39,9 @@ class Period(NamedTuple):
     def of(cls, rows: DataFrame, time: str, margin_seconds: int = 0) -> "Period":
         """The stretch that a time column covers, widened at both ends."""
         first, last = rows.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
-        return cls((first or 0) - margin_seconds * MICROS, (last or 0) + margin_seconds * MICROS)
+        if first is None:
+            return cls(_NEVER, _NEVER)
+        return cls(first - margin_seconds * MICROS, last + margin_seconds * MICROS)
 
     def reached_by(self, time: str) -> Column:
         """True where the column is not before the stretch."""
@@ -53,6 +58,27 @@ class Period(NamedTuple):
         return [Period(start, end - 1) for start, end in pairwise(edges)]
 
 
+class Ledger(Table):
+    """An append-only table that takes each row once, however often it is delivered."""
+
+    def __init__(self, spark: SparkSession, path: str, identity: str, time: str):
+        super().__init__(spark, path)
+        self.identity = identity
+        self.time = time
+
+    def admit(self, rows: DataFrame, batch: int, source: DataFrame | None = None) -> DataFrame:
+        """Append the rows that no earlier batch had, and return them as stored.
+
+        Copies share their timestamp, so only the batch's own stretch of time is searched. When
+        the rows are costly to compute, that stretch is taken from their `source`.
+        """
+        fresh = rows.dropDuplicates([self.identity])
+        if self.exists(before=batch):
+            during = Period.of(rows if source is None else source, self.time).holds(self.time)
+            fresh = fresh.join(self.read(before=batch, where=during), self.identity, "left_anti")
+        return self.write(fresh.select(rows.columns), batch)
+
+
 class IncrementalJob(ABC):
     """Keeps `table` current as batches arrive. All its state lies below one output folder.
 
@@ -70,7 +96,8 @@ class IncrementalJob(ABC):
     def __init__(self, spark: SparkSession, output: str, name: str, key: Sequence[str] = ()):
         self.spark = spark
         self.output = output
-        self.table = self.open(name, key)
+        self.table = Table(spark, f"{output}/{name}", key)
+        self._side_tables: list[Table] = []
 
     @abstractmethod
     def update(self, rows: DataFrame, batch: int) -> None:
@@ -80,9 +107,16 @@ class IncrementalJob(ABC):
         """The current result."""
         return self.table.read()
 
-    def open(self, name: str, key: Sequence[str] = ()) -> Table:
-        """A table below the output folder."""
-        return Table(self.spark, f"{self.output}/{name}", key)
+    def side_table(self, name: str, key: Sequence[str] = ()) -> Table:
+        """Open a further table that every batch writes to."""
+        self._side_tables.append(Table(self.spark, f"{self.output}/{name}", key))
+        return self._side_tables[-1]
+
+    def ledger(self, name: str, identity: str = "mail_id", time: str = "received_at") -> Ledger:
+        """Open a side table that admits each row once."""
+        ledger = Ledger(self.spark, f"{self.output}/{name}", identity, time)
+        self._side_tables.append(ledger)
+        return ledger
 
     def apply_batches(self, batches: Iterable[DataFrame]) -> DataFrame:
         """Apply the batches that are not applied yet. On a restart, pass them in the same order."""
@@ -93,7 +127,15 @@ class IncrementalJob(ABC):
         return self.result()
 
     def backfill(self, log: DataFrame, time: str, batches: int = BACKFILL_BATCHES) -> DataFrame:
-        """Load a finished log in equal periods of its time column, so that a stop loses little."""
+        """Load a finished log in equal periods of its time column, so that a stop loses little.
+
+        A restart skips the periods that are done, so it refuses a log that has grown since.
+        """
+        marker = f"backfill-of-{log.count()}-rows"
+        begun = storage.matching(self.spark, self.output, "backfill-of-*")
+        if begun and not begun[0].endswith(marker):
+            raise ValueError(f"The log behind {self.output} has changed; follow it as a stream")
+        storage.write_text(self.spark, f"{self.output}/{marker}", "")
         periods = Period.of(log, time).split(batches)
         return self.apply_batches(log.where(period.holds(time)) for period in periods)
 
@@ -103,13 +145,14 @@ class IncrementalJob(ABC):
         The checkpoint's name records how many batches a backfill had applied before the stream.
         """
         started = self._checkpoints()
+        if not started and any(t.next_batch > self.table.next_batch for t in self._side_tables):
+            raise ValueError(f"{self.output} has a half-applied batch; finish the backfill first")
         offset = int(started[0].rpartition("-")[2]) if started else self.table.next_batch
-        trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             stream.select(*self.reads)
             .writeStream.foreachBatch(lambda rows, epoch: self._apply(rows, offset + epoch))
             .option("checkpointLocation", f"{self.output}/checkpoint-from-{offset}")
-            .trigger(**trigger)
+            .trigger(**trigger(every))
             .start()
         )
 
@@ -127,25 +170,9 @@ class IncrementalJob(ABC):
         return storage.matching(self.spark, self.output, "checkpoint-from-*")
 
 
-class Ledger(Table):
-    """An append-only table that takes each row once, however often it is delivered."""
-
-    def __init__(self, spark: SparkSession, path: str, identity: str, time: str):
-        super().__init__(spark, path)
-        self.identity = identity
-        self.time = time
-
-    def admit(self, rows: DataFrame, batch: int, source: DataFrame | None = None) -> DataFrame:
-        """Append the rows that no earlier batch had, and return them as stored.
-
-        Copies share their timestamp, so only the batch's own stretch of time is searched. When
-        the rows are costly to compute, that stretch is taken from their `source`.
-        """
-        fresh = rows.dropDuplicates([self.identity])
-        if self.exists(before=batch):
-            during = Period.of(rows if source is None else source, self.time).holds(self.time)
-            fresh = fresh.join(self.read(before=batch, where=during), self.identity, "left_anti")
-        return self.write(fresh.select(rows.columns), batch)
+def trigger(every: str | None) -> dict:
+    """Trigger arguments: run at an interval, or without one until the input is drained."""
+    return {"processingTime": every} if every else {"availableNow": True}
 
 
 def fold_into(

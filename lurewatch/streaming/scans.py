@@ -19,7 +19,7 @@ class FileScans(IncrementalJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output, "results")
-        self.quarantine = self.open("quarantine")
+        self.quarantine = self.side_table("quarantine")
 
     def update(self, rows: DataFrame, batch: int) -> None:
         with cached(_scan(rows).drop("modified_at")) as scanned:
@@ -37,7 +37,7 @@ class DropFolderScans(FileScans):
     def __init__(self, spark: SparkSession, output: str, folder: str):
         super().__init__(spark, output)
         self.folder = folder
-        self.empty_files = self.open("empty_files")
+        self.empty_files = self.side_table("empty_files")
 
     def arrivals(self) -> DataFrame:
         """The stream of arriving files."""
@@ -56,8 +56,8 @@ class CurrentFileScans(IncrementalJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output, "current_scans", key=["path"])
-        self.seen = Ledger(spark, f"{output}/seen_versions", "mail_id", "modified_at")
-        self.quarantine = self.open("quarantine")
+        self.seen = self.ledger("seen_versions", "mail_id", "modified_at")
+        self.quarantine = self.side_table("quarantine")
 
     def update(self, rows: DataFrame, batch: int) -> None:
         fresh = self.seen.admit(rows.select("mail_id", "path", "modified_at"), batch)
@@ -87,7 +87,7 @@ class BaselineScores(IncrementalJob):
     def __init__(self, spark: SparkSession, output: str, model: Baseline | None = None):
         super().__init__(spark, output, "scores")
         self.table = Ledger(spark, self.table.path, "mail_id", "received_at")
-        saved = self.open("model")
+        saved = Table(spark, f"{output}/model")
         if model and not saved.exists():
             save_model(spark, model, saved.path)
         self.model = load_model(spark, saved.path)

@@ -12,7 +12,7 @@ from lurewatch.operators.headers import sender_address
 from lurewatch.operators.joins import lookup
 from lurewatch.operators.scoring import assess, high_risk_mails
 from lurewatch.sources.scratch import materialize
-from lurewatch.streaming.incremental import MAIL_COLUMNS, IncrementalJob, Ledger, Period
+from lurewatch.streaming.incremental import MAIL_COLUMNS, IncrementalJob, Period
 
 MIN_BURST_MAILS = 3
 
@@ -28,7 +28,7 @@ class HighRiskAlerts(IncrementalJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output, "alerts", key=["mail_id"])
-        self.risky = Ledger(spark, f"{output}/risky_mail", "mail_id", "received_at")
+        self.risky = self.ledger("risky_mail")
 
     def update(self, rows: DataFrame, batch: int) -> None:
         risky = high_risk_mails(rows, sender_address(), "received_at")
@@ -69,8 +69,8 @@ class SenderBursts(IncrementalJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output, "bursts", key=["sender_address", "burst_start"])
-        self.seen = Ledger(spark, f"{output}/seen_mail", "mail_id", "received_at")
-        self.reached = self.open("reached")
+        self.seen = self.ledger("seen_mail")
+        self.reached = self.side_table("reached")
 
     def update(self, rows: DataFrame, batch: int) -> None:
         assessed = assess(rows, sender_address(), "mailbox_id", "received_at")

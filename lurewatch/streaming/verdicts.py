@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from lurewatch.functions.metrics import total
 from lurewatch.operators.scoring import assess
 from lurewatch.operators.verdicts import is_settled, latest_verdict
-from lurewatch.streaming.incremental import IncrementalJob, Ledger, fold_into
+from lurewatch.sources.tables import Table
+from lurewatch.streaming.incremental import IncrementalJob, fold_into
 
 
 class CurrentLabels(IncrementalJob):
@@ -18,7 +19,7 @@ class CurrentLabels(IncrementalJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output, "labels", key=["mail_id"])
-        self.seen = Ledger(spark, f"{output}/seen_verdicts", "verdict_id", "decided_at")
+        self.seen = self.ledger("seen_verdicts", "verdict_id", "decided_at")
 
     def update(self, rows: DataFrame, batch: int) -> None:
         verdicts = self.seen.admit(rows, batch).withColumns(
@@ -51,8 +52,8 @@ class LiveMetrics(IncrementalJob):
 
     def __init__(self, spark: SparkSession, output: str, mails: DataFrame):
         super().__init__(spark, output, "band_metrics", key=["band"])
-        self.current = self.open("current_verdicts", key=["mail_id"])
-        self.bands = self.open("bands")
+        self.current = self.side_table("current_verdicts", key=["mail_id"])
+        self.bands = Table(spark, f"{output}/bands")
         if not self.bands.exists():
             self.bands.replace(assess(mails).select("mail_id", "band"))
 

@@ -7,7 +7,7 @@ from lurewatch.functions import risk
 from lurewatch.functions.dates import HOUR_SECONDS, utc_hour
 from lurewatch.operators.headers import with_sent_time
 from lurewatch.operators.scoring import assess, with_heuristic_factors, with_score
-from lurewatch.streaming.incremental import MAIL_COLUMNS, IncrementalJob, Ledger, add_counts
+from lurewatch.streaming.incremental import MAIL_COLUMNS, IncrementalJob, add_counts
 
 LATE_AFTER_SECONDS = HOUR_SECONDS
 
@@ -19,7 +19,7 @@ class BandWindows(IncrementalJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output, "band_windows", key=["window_start", "band"])
-        self.seen = Ledger(spark, f"{output}/seen_mail", "mail_id", "received_at")
+        self.seen = self.ledger("seen_mail")
 
     def update(self, rows: DataFrame, batch: int) -> None:
         assessed = assess(rows, "received_at", _has_links())
@@ -41,8 +41,8 @@ class SentWindows(IncrementalJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output, "sent_windows", key=["window_start"])
-        self.seen = Ledger(spark, f"{output}/seen_mail", "mail_id", "received_at")
-        self.set_aside = self.open("set_aside")
+        self.seen = self.ledger("seen_mail")
+        self.set_aside = self.side_table("set_aside")
 
     def update(self, rows: DataFrame, batch: int) -> None:
         delay, reason = F.col("delay_seconds"), F.col("reason")

@@ -6,14 +6,15 @@ from contextlib import contextmanager
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from lurewatch.jobs.watch import watch_closed_hours, watch_labels
 from lurewatch.plans.labelled import trained_baseline
 from lurewatch.sources.catalog import load, read_stream
-from lurewatch.sources.tables import read_table
+from lurewatch.sources.tables import read_table, write_table
 from lurewatch.streaming.answers import AnswerJoin, LateAnswers
 from lurewatch.streaming.scans import BaselineScores, CurrentFileScans, DropFolderScans
 from lurewatch.streaming.senders import HighRiskAlerts, SenderBursts
 from lurewatch.streaming.verdicts import CurrentLabels, LiveMetrics
-from lurewatch.streaming.windows import BandWindows, SentWindows, watermarked_band_windows
+from lurewatch.streaming.windows import BandWindows, SentWindows
 from tests import awkward
 from tests.support import (
     LURE,
@@ -163,13 +164,28 @@ def test_a_stream_continues_a_backfill_with_the_saved_model(spark, awkward_dir,
         job.apply_batches([history])
 
 
+def test_restarts_that_would_lose_rows_are_refused(spark, awkward_dir, tmp_path):
+    log = load(spark, awkward_dir, "verdicts")
+    with stopped_before_its_last_write(CurrentLabels(spark, str(tmp_path))) as job:
+        job.backfill(log, "decided_at")
+    with pytest.raises(ValueError, match="has changed"):
+        CurrentLabels(spark, str(tmp_path)).backfill(log.union(log), "decided_at")
+    with pytest.raises(ValueError, match="half-applied"):
+        watch_labels(spark, f"{awkward_dir}/verdicts.parquet", str(tmp_path))
+
+
+def test_a_table_that_another_job_wrote_can_be_followed(spark, awkward_dir, tmp_path):
+    write_table(load(spark, awkward_dir, "verdicts"), f"{tmp_path}/log")
+    watch_labels(spark, f"{tmp_path}/log", f"{tmp_path}/out").awaitTermination()
+    stored = by_key(read_table(spark, f"{tmp_path}/out/labels"), "mail_id")
+    assert set(stored) == {row["mail_id"] for row in sql_rows(awkward_dir, "merge_verdicts")}
+
+
 def test_watermarked_windows_ignore_only_very_late_mail(spark, tmp_path):
     on_time = [mail(1), mail(1), mail(2, seconds=7200)]
     late, too_late = [mail(1), mail(3)], [mail(5)]
     for number, rows in enumerate([on_time, [*late, mail(4, seconds=90000)], too_late]):
         write_rows(tmp_path / "in" / f"{number}.parquet", "mails", rows)
-        windows = watermarked_band_windows(read_stream(spark, f"{tmp_path}/in", "mails"), "3 hours")
-        writer = windows.writeStream.trigger(availableNow=True)
-        writer.start(f"{tmp_path}/out", checkpointLocation=f"{tmp_path}/state").awaitTermination()
-    closed = by_key(spark.read.parquet(f"{tmp_path}/out"), "window_start")
+        watch_closed_hours(spark, f"{tmp_path}/in", "3 hours", f"{tmp_path}/out").awaitTermination()
+    closed = by_key(read_table(spark, f"{tmp_path}/out/closed_hours"), "window_start")
     assert {start: row["mail_count"] for start, row in closed.items()} == {at(0): 2, at(7200): 1}
