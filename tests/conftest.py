@@ -1,11 +1,13 @@
 """The Spark session and the data folders that tests share."""
 
 import os
+from contextlib import ExitStack
 
 import pytest
 
 from lurewatch import build_session
 from tests.awkward import write_awkward_tables
+from tests.support import planned_as_large, session_settings
 
 
 @pytest.fixture(scope="session")
@@ -47,24 +49,12 @@ def data_dir(request):
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""
-    before = {}
-
-    def change(settings):
-        for key, value in settings.items():
-            before.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, value)
-
-    yield change
-    for key, value in before.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(session_settings(spark, settings))
 
 
 @pytest.fixture
-def as_if_large(configure, monkeypatch):
-    """Make small data take the paths of large data: Arrow search, no broadcast, salted keys."""
-    configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.lurewatch.termSearch": "arrow"})
-    monkeypatch.setattr("lurewatch.operators.joins.ROWS_PER_SALT", 5)
-    monkeypatch.setattr("lurewatch.operators.frames.MIN_SPLIT_BYTES", 0)
+def as_if_large(spark):
+    """Plan one test's queries as they would be planned for large data."""
+    with planned_as_large(spark):
+        yield

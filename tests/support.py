@@ -1,6 +1,7 @@
 """Builders for input rows, and comparisons of results."""
 
 import json
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -30,6 +31,31 @@ LURE = "URGENT from the Security Team: click https://portal.example/login today"
 NOTE = "Lunch is at noon."
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict):
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+@contextmanager
+def planned_as_large(spark: SparkSession):
+    """Make small data take the paths of large data: Arrow search, no broadcast, salted keys."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.lurewatch.termSearch": "arrow"}
+    with session_settings(spark, settings), pytest.MonkeyPatch.context() as patch:
+        patch.setattr("lurewatch.operators.joins.ROWS_PER_SALT", 5)
+        patch.setattr("lurewatch.operators.frames.MIN_SPLIT_BYTES", 0)
+        yield
+
+
 def at(seconds: float) -> datetime:
     return START + timedelta(seconds=seconds)
 
@@ -100,7 +126,7 @@ def sql_rows(data_dir: str, query: str) -> list[dict]:
         return connection.sql(duckdb_sql.statement(query)).to_arrow_table().to_pylist()
 
 
-def assert_same_rows(result: DataFrame, expected: list[dict]) -> None:
+def assert_same_rows(result: DataFrame | list[dict], expected: list[dict]) -> None:
     """Equal rows in any order; floats may differ by their summation order."""
 
     def exact_part(row: dict) -> list:
@@ -110,7 +136,7 @@ def assert_same_rows(result: DataFrame, expected: list[dict]) -> None:
     def close_to(value):
         return pytest.approx(value, rel=1e-9, abs=1e-12) if isinstance(value, float) else value
 
-    actual = sorted(rows_of(result), key=exact_part)
+    actual = sorted(result if isinstance(result, list) else rows_of(result), key=exact_part)
     for got, wanted in zip(actual, sorted(expected, key=exact_part), strict=False):
         assert got == {name: close_to(value) for name, value in wanted.items()}
     assert len(actual) == len(expected)
