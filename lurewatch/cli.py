@@ -52,6 +52,7 @@ def show(spark: SparkSession, table: str) -> DataFrame:
 COMMANDS = (
     scan.scan_eml,
     scan.scan_mbox,
+    scan.report_eml,
     scan.report_mails,
     scan.score_custom,
     scan.summarize_days,

@@ -24,9 +24,13 @@ def ingest_eml(spark: SparkSession, source: str, output: str) -> DataFrame:
 
 
 def ingest_mbox(spark: SparkSession, source: str, output: str) -> DataFrame:
-    """Split mailbox archives and parse every message into `output/records`."""
+    """Split mailbox archives and parse every message into `output/records`.
+
+    Each record gets a `mail_id`, so that the table can be fed to the jobs on stored mail.
+    """
     parsed = parse_pieces(read_mailbox_pieces(spark, source))
-    records = parsed.select(*MBOX_IDENTITY, *RECORD_COLUMNS, "reason")
+    mail_id = F.xxhash64("mbox_id", "msg_index").alias("mail_id")
+    records = parsed.select(mail_id, *MBOX_IDENTITY, *RECORD_COLUMNS, "reason")
     return write_with_quarantine(records, output, "records", MBOX_IDENTITY)
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lurewatch.operators import datasets, mailboxes
-from lurewatch.schemas import TABLES, require_columns
+from lurewatch.schemas import MAIL_RECORD, TABLES, require_columns
 from lurewatch.sources import catalog, files, storage
 from lurewatch.sources.scratch import materialize
 from lurewatch.sources.tables import is_table, read_table
@@ -13,9 +13,15 @@ from lurewatch.sources.tables import is_table, read_table
 _ROW_BITS = 32
 
 
+def read_mail_records(spark: SparkSession, source: str) -> DataFrame:
+    """A checked table of mail records, from the gateway or from an ingest job."""
+    return require_columns(read_table(spark, source), MAIL_RECORD, f"The mail table at {source}")
+
+
 def read_responses(spark: SparkSession, source: str | None) -> DataFrame:
     """The log of model calls at a path, or an empty log without one."""
     if source is None:
+        # The limit tells the optimiser that the log is empty, so it drops the joins with it.
         return spark.createDataFrame([], TABLES["model_responses"]).limit(0)
     return catalog.read_checked(spark, source, "model_responses")
 

@@ -5,20 +5,22 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lurewatch.jobs.inputs import read_responses
+from lurewatch.jobs.inputs import read_mail_records, read_responses
 from lurewatch.jobs.outputs import write_tables
 from lurewatch.operators import answers, model_calls
-from lurewatch.sources import catalog
 from lurewatch.sources.scratch import materialize
 from lurewatch.sources.tables import Table, write_table
 
+# Calls are slow and paid for. Small tasks limit how many a lost executor makes the job repeat.
+REQUESTS_PER_TASK = 2000
+
 
 def queue_requests(
     spark: SparkSession, mails: str, output: str, responses: str | None = None
 ) -> DataFrame:
     """Replace `output/requests` with the prompts for mails that still need an answer."""
     requests = model_calls.pending_requests(
-        catalog.read_checked(spark, mails, "mails"), read_responses(spark, responses)
+        read_mail_records(spark, mails), read_responses(spark, responses)
     )
     return write_table(requests, f"{output}/requests")
 
@@ -37,10 +39,12 @@ def ask_model(
     """
     log = Table(spark, f"{output}/responses")
     requests = model_calls.pending_requests(
-        catalog.read_checked(spark, mails, "mails"),
+        read_mail_records(spark, mails),
         log.read() if log.exists() else read_responses(spark, None),
     )
-    log.write(model_calls.call_model(requests, ask, model_name, backoff_seconds), log.next_batch)
+    queue = materialize(requests.drop("mail_block"), "requests")
+    portions = queue.repartition(1 + queue.count() // REQUESTS_PER_TASK)
+    log.write(model_calls.call_model(portions, ask, model_name, backoff_seconds), log.next_batch)
     return log.read()
 
 
@@ -58,7 +62,7 @@ def store_graphs(
 ) -> DataFrame:
     """Write each mail's intent graph to `output/graphs`, and why answers were refused."""
     graphs = answers.resolve_graphs(
-        catalog.read_checked(spark, mails, "mails"), read_responses(spark, responses)
+        read_mail_records(spark, mails), read_responses(spark, responses)
     )
     stored = write_table(graphs, f"{output}/graphs")
     refused = stored.where(F.col("fallback_reason") == "invalid_answer")

@@ -6,16 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lurewatch.jobs.ingest import EML_IDENTITY, MBOX_IDENTITY
-from lurewatch.jobs.inputs import read_mailbox_pieces, read_responses
+from lurewatch.jobs.inputs import read_mail_records, read_mailbox_pieces, read_responses
 from lurewatch.jobs.outputs import write_tables, write_with_quarantine
 from lurewatch.operators import corpus, custom_factors, reports
 from lurewatch.operators.frames import spread
 from lurewatch.operators.mailboxes import parse_pieces
 from lurewatch.operators.messages import parse_messages
 from lurewatch.operators.sketches import daily_reach, total_reach
-from lurewatch.schemas import MAIL_RECORD, require_columns
 from lurewatch.sources import catalog, files
-from lurewatch.sources.tables import Table, read_table, write_table
+from lurewatch.sources.tables import Table, write_table
 from lurewatch.sources.weights import read_weights
 
 
@@ -60,16 +59,34 @@ def report_mails(
     weights: str | None = None,
 ) -> DataFrame:
     """Write the full readable report on a table of mail records to `output/report`."""
-    records = require_columns(read_table(spark, mails), MAIL_RECORD, f"The mail table at {mails}")
+    records = read_mail_records(spark, mails)
     report = reports.full_report(
-        records, read_responses(spark, responses), read_weights(spark, weights)
+        records, read_responses(spark, responses), weights=read_weights(spark, weights)
     )
     return write_table(report, f"{output}/report")
 
 
+def report_eml(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    responses: str | None = None,
+    weights: str | None = None,
+) -> DataFrame:
+    """Write the full readable report on single-message files to `output/report`."""
+    report = reports.full_report(
+        parse_messages(files.read_eml(spark, source)),
+        read_responses(spark, responses),
+        "path",
+        "reason",
+        weights=read_weights(spark, weights),
+    )
+    return write_with_quarantine(report, output, "report", EML_IDENTITY)
+
+
 def score_custom(spark: SparkSession, mails: str, factors: str, output: str) -> DataFrame:
     """Score with user-defined factors into `output/scores`; list idle ones in `dead_factors`."""
-    records = catalog.read_checked(spark, mails, "mails")
+    records = read_mail_records(spark, mails)
     definitions = catalog.read_checked(spark, factors, "custom_factors")
     return write_tables(
         output,

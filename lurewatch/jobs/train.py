@@ -23,6 +23,9 @@ CSV_FORMAT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# A CSV file is read whole by one task, so large sets are written as many files.
+ROWS_PER_CSV_FILE = 50_000
+
 
 def train_and_test(spark: SparkSession, train: str, test: str, output: str) -> DataFrame:
     """Fit on one labelled set and test on another; write `metrics` and `sample_predictions`."""
@@ -115,8 +118,9 @@ def _write_split(texts: DataFrame, output: str) -> list[DataFrame]:
     folder = f"{output}/split-{len(storage.matching(spark, output, 'split-*')) + 1}"
 
     def write(name: str) -> DataFrame:
+        path = f"{folder}/{name}"
         part = marked.where(F.col("split") == name).drop("split")
-        part.write.options(**CSV_FORMAT).csv(f"{folder}/{name}")
-        return read_labelled(spark, f"{folder}/{name}")
+        part.write.option("maxRecordsPerFile", ROWS_PER_CSV_FILE).csv(path, **CSV_FORMAT)
+        return read_labelled(spark, path)
 
     return concurrently(spark, write, ["train", "test"])

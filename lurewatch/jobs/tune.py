@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lurewatch.jobs.inputs import read_mail_records
 from lurewatch.jobs.outputs import write_tables
 from lurewatch.lexicon import FACTOR_NAMES
 from lurewatch.operators import weighting
@@ -16,7 +17,7 @@ from lurewatch.sources.weights import write_weights
 def rescore(spark: SparkSession, mails: str, profiles: str, output: str) -> DataFrame:
     """Write how mail moves between bands under each profile, and the `unusable_profiles`."""
     definitions = catalog.read_checked(spark, profiles, "weight_profiles")
-    patterns = weighting.count_patterns(assess(catalog.read_checked(spark, mails, "mails")))
+    patterns = weighting.count_patterns(assess(read_mail_records(spark, mails)))
     return write_tables(
         output,
         band_moves=weighting.band_moves(patterns, definitions),
@@ -30,7 +31,7 @@ def tune_weights(spark: SparkSession, mails: str, verdicts: str, output: str) ->
     The winner is also written as `weights.yaml` for scans and as the table `profile` for `rescore`.
     """
     labelled = assess_labelled(
-        catalog.read_checked(spark, mails, "mails"),
+        read_mail_records(spark, mails),
         catalog.read_checked(spark, verdicts, "verdicts"),
     )
     candidates = weighting.search_weights(weighting.count_patterns(labelled))

@@ -1,6 +1,5 @@
 """The learned baseline: unit-length TF-IDF vectors and an L2-penalised logistic model."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -10,7 +9,7 @@ import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lurewatch.functions.terms import string_array
@@ -20,13 +19,14 @@ from lurewatch.operators.logistic import LogisticModel, fit_logistic
 VOCABULARY_SIZE = 1000
 INTERCEPT = "(intercept)"
 
-_TERM_SCHEMA = pa.schema(
+_MODEL_SCHEMA = pa.schema(
     {
         "term": pa.string(),
         "term_rank": pa.int32(),
         "occurrences": pa.int64(),
         "doc_count": pa.int64(),
         "idf": pa.float64(),
+        "coefficient": pa.float64(),
     }
 )
 
@@ -52,11 +52,6 @@ class Vocabulary:
         """The terms themselves."""
         return [entry.term for entry in self.terms]
 
-    def to_frame(self, spark: SparkSession) -> DataFrame:
-        """One row per term."""
-        rows = [entry._asdict() for entry in self.terms]
-        return spark.createDataFrame(pa.Table.from_pylist(rows, _TERM_SCHEMA))
-
     def vectorize(self, texts: DataFrame) -> DataFrame:
         """Add the sparse vectors `counts` and `features` of the `text` column."""
         tokenized = texts.withColumn("_tokens", tokens(F.coalesce("text", F.lit(""))))
@@ -127,8 +122,7 @@ class Baseline:
         weighted = zip(self.vocabulary.terms, self.logistic.coefficients, strict=True)
         rows = [{**entry._asdict(), "coefficient": coefficient} for entry, coefficient in weighted]
         rows.append({"term": INTERCEPT, "coefficient": self.logistic.intercept})
-        schema = _TERM_SCHEMA.append(pa.field("coefficient", pa.float64()))
-        return spark.createDataFrame(pa.Table.from_pylist(rows, schema)).coalesce(1)
+        return spark.createDataFrame(pa.Table.from_pylist(rows, _MODEL_SCHEMA)).coalesce(1)
 
     @classmethod
     def from_frame(cls, stored: DataFrame) -> "Baseline":
@@ -141,8 +135,8 @@ class Baseline:
         )
 
 
-def fit_vocabulary(train: DataFrame, size: int = VOCABULARY_SIZE) -> Vocabulary:
-    """Choose the terms with the most occurrences; ties go to the lower term.
+def choose_terms(train: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
+    """The `Term` rows with the most occurrences; ties go to the lower term.
 
     One pass counts everything. Each text emits its distinct tokens and then all its tokens, and
     an empty token in front counts the texts themselves.
@@ -154,20 +148,28 @@ def fit_vocabulary(train: DataFrame, size: int = VOCABULARY_SIZE) -> Vocabulary:
         F.posexplode(F.concat("distinct", "tokens")).alias("place", "term"),
     )
     is_distinct = F.col("place") < F.col("distinct_count")
-    rows = (
-        emitted.groupBy("term")
-        .agg(F.count_if(~is_distinct).alias("occurrences"), F.count_if(is_distinct).alias("texts"))
-        .orderBy(F.col("term") != "", F.desc("occurrences"), "term")
-        .take(size + 1)
+    counted = emitted.groupBy("term").agg(
+        F.count_if(~is_distinct).alias("occurrences"), F.count_if(is_distinct).alias("doc_count")
     )
-    return Vocabulary(
-        tuple(
-            Term(term, rank, occurrences, texts, math.log((1 + rows[0].texts) / (1 + texts)) + 1)
-            for rank, (term, occurrences, texts) in enumerate(rows[1:], start=1)
-        )
+    order = [F.col("term") != "", F.desc("occurrences"), "term"]
+    chosen = Window.orderBy(*order)
+    text_count = F.first("doc_count").over(chosen)
+    return (
+        counted.orderBy(*order)
+        .limit(size + 1)
+        .withColumn("term_rank", F.row_number().over(chosen) - 1)
+        .withColumn("idf", F.ln((1 + text_count) / (1 + F.col("doc_count"))) + 1)
+        .where("term_rank > 0")
+        .select(*Term._fields)
     )
 
 
+def fit_vocabulary(train: DataFrame) -> Vocabulary:
+    """The vocabulary of a training set, fetched so that it can be applied without a join."""
+    rows = sorted(choose_terms(train).collect(), key=lambda row: row.term_rank)
+    return Vocabulary(tuple(Term(*row) for row in rows))
+
+
 def fit_baselines(train: DataFrame, penalties: Sequence[float]) -> list[Baseline]:
     """Fit one baseline per penalty on usable rows of `text` and `label`, sharing the features."""
     vocabulary = require_terms(fit_vocabulary(train))

@@ -3,7 +3,7 @@
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lurewatch.operators.baseline import fit_vocabulary
@@ -27,42 +27,45 @@ def cluster_lures(train: DataFrame, families: int = FAMILIES) -> DataFrame:
     Families are numbered by their lowest `text_id`. `distance` is the squared Euclidean distance
     from the mean of the family, and `offline_score` shows which families the rules miss.
     """
-    spark = train.sparkSession
     vocabulary = fit_vocabulary(train)
     if not vocabulary.terms:
-        return spark.createDataFrame([], _RESULT)
-    vector = F.unwrap_udt("features")
+        return train.sparkSession.createDataFrame([], _RESULT)
     vectors = vocabulary.vectorize(with_offline_score(spread(train.where("label = 1"))))
     stored = materialize(vectors.select("text_id", "offline_score", "features"), "lures")
-    lures = stored.where(F.size(vector["values"]) > 0)
+    lures = stored.where(F.size(F.unwrap_udt("features")["values"]) > 0)
     count = lures.count()
     if not count:
-        return spark.createDataFrame([], _RESULT)
+        return train.sparkSession.createDataFrame([], _RESULT)
 
     search = KMeans(k=families, seed=SEED, maxIter=MAX_ITERATIONS, tol=SETTLED_SHIFT)
     members = search.fit(packed(lures, count)).transform(lures)
-    summaries = members.groupBy("prediction").agg(
-        F.min("text_id").alias("first_id"), Summarizer.mean(F.col("features")).alias("centre")
+    return members.join(F.broadcast(_centres(members)), "prediction").select(
+        "text_id", F.col("cluster_id").cast("int"), _distance().alias("distance"), "offline_score"
     )
-    centres = pa.Table.from_pylist(
-        [
-            {
-                "prediction": row.prediction,
-                "cluster_id": number,
-                "centre": row.centre.toArray(),
-                "centre_square": row.centre.norm(2) ** 2,
-            }
-            for number, row in enumerate(sorted(summaries.collect(), key=lambda r: r.first_id))
-        ]
+
+
+def _centres(members: DataFrame) -> DataFrame:
+    """One row per family: its number and the exact mean of its members."""
+    families = members.groupBy("prediction").agg(
+        F.min("text_id").alias("first_id"), Summarizer.mean(F.col("features")).alias("centre")
     )
-    # |x - c|^2 = |c|^2 + the sum of x * (x - 2c) over the text's own terms.
+    rows = [
+        {
+            "prediction": family.prediction,
+            "cluster_id": number,
+            "centre": family.centre.toArray(),
+            "centre_square": family.centre.norm(2) ** 2,
+        }
+        for number, family in enumerate(sorted(families.collect(), key=lambda row: row.first_id))
+    ]
+    return members.sparkSession.createDataFrame(pa.Table.from_pylist(rows))
+
+
+def _distance() -> Column:
+    """|x - c|^2 is |c|^2 plus the sum of x * (x - 2c) over the text's own terms."""
+    vector = F.unwrap_udt("features")
     own_terms = F.zip_with(
         vector["indices"], vector["values"], lambda i, x: x * (x - 2 * F.get("centre", i))
     )
     distance = F.aggregate(own_terms, F.col("centre_square"), lambda total, part: total + part)
-    return members.join(F.broadcast(spark.createDataFrame(centres)), "prediction").select(
-        "text_id",
-        F.col("cluster_id").cast("int"),
-        F.greatest(distance, F.lit(0.0)).alias("distance"),
-        "offline_score",
-    )
+    return F.greatest(distance, F.lit(0.0))

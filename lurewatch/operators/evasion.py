@@ -60,15 +60,15 @@ def hidden_links(records: DataFrame) -> DataFrame:
     return with_suspicious(records.select("mail_id", F.explode(hidden).alias("url")))
 
 
-def deceptive_anchors(records: DataFrame) -> DataFrame:
+def misleading_anchors(records: DataFrame) -> DataFrame:
     """HTML links whose visible text is itself a link, but to another host."""
     found = records.select("mail_id", F.explode("html_parts").alias("html")).select(
         "mail_id", F.inline(anchors("html"))
     )
     links = pin(found, url=_first_link("href"), shown_url=_first_link(strip_html("label")))
     hosts = pin(links, host=link_host("url"), shown_host=link_host("shown_url"))
-    deceptive = hosts.where("host != shown_host")
-    return deceptive.select("mail_id", "shown_host", "host", "url").distinct()
+    misleading = hosts.where("host != shown_host")
+    return misleading.select("mail_id", "shown_host", "host", "url").distinct()
 
 
 def _unmasked(text: str) -> Column:

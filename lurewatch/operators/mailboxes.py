@@ -7,26 +7,37 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lurewatch.functions.text import SPACE_CLASS, decode_utf8
-from lurewatch.operators.frames import rebalance
+from lurewatch.operators.frames import pin, rebalance, spread
 from lurewatch.operators.messages import parse_messages
 from lurewatch.sources.scratch import materialize
 
 # A message starts at every line that begins like this, even inside a body.
 ENVELOPE_START = "From "
 
+# An archive is cut before it is decoded, so that decoding is shared by many tasks. For that its
+# bytes are read one to a character, and an envelope may hold bytes that decoding will drop.
+_BYTEWISE = "ISO-8859-1"
+_UTF8_CHARACTER = (
+    r"(?:[\xc2-\xdf]|\xe0[\xa0-\xbf]|\xed[\x80-\x9f]|[\xe1-\xec\xee\xef][\x80-\xbf]"
+    r"|(?:\xf0[\x90-\xbf]|[\xf1-\xf3][\x80-\xbf]|\xf4[\x80-\x8f])[\x80-\xbf])[\x80-\xbf]"
+)
+_INVALID_BYTES = rf"(?:(?=[\x80-\xff])(?!{_UTF8_CHARACTER})[\x80-\xff])*+"
+_BEFORE_ENVELOPE = rf"\n(?={''.join(_INVALID_BYTES + letter for letter in ENVELOPE_START)})"
+
 
 def split_archives(archives: DataFrame, strict_separator: bool = False) -> DataFrame:
     """Split archives that are held whole in a `content` column.
 
     With `strict_separator`, an envelope line opens a message only after an empty line.
     """
-    pieces = _pieces(decode_utf8(F.col("content")), strict_separator)
-    return (
+    pieces = _raw_pieces(F.col("content"), strict_separator)
+    cut = (
         archives.withColumn("unreadable", F.col("content").isNull())
         .select("*", F.posexplode_outer(pieces).alias("msg_index", "piece"))
         .where(F.col("unreadable") | F.col("piece").isNotNull())
         .select("mbox_id", "path", "msg_index", "piece")
     )
+    return pin(rebalance(cut, "mbox_id", "msg_index"), piece=_decoded(F.col("piece")))
 
 
 def split_segments(segments: DataFrame, archives: DataFrame) -> DataFrame:
@@ -47,7 +58,7 @@ def split_segments(segments: DataFrame, archives: DataFrame) -> DataFrame:
     )
     index = (F.col("offset") + F.col("place")).cast("int")
     return (
-        pieces.where(F.col("piece").isNotNull())
+        spread(pieces.where(F.col("piece").isNotNull()))
         .join(whole_blocks, ["mbox_id", "block"])
         .select("mbox_id", "path", index.alias("msg_index"), "piece")
         .unionByName(archives.join(whole_blocks, "mbox_id", "left_anti"), allowMissingColumns=True)
@@ -56,9 +67,8 @@ def split_segments(segments: DataFrame, archives: DataFrame) -> DataFrame:
 
 
 def parse_pieces(pieces: DataFrame) -> DataFrame:
-    """Parse the pieces as messages, dealt out first so that a huge archive is shared."""
-    contents = pieces.withColumn("content", F.col("piece").cast("binary")).drop("piece")
-    return parse_messages(rebalance(contents, "mbox_id", "msg_index"))
+    """Parse each piece like a single-message file."""
+    return parse_messages(pieces.withColumn("content", F.col("piece").cast("binary")).drop("piece"))
 
 
 def piece_digests(pieces: DataFrame) -> DataFrame:
@@ -83,21 +93,27 @@ def _envelope() -> Column:
     return F.when(F.col("piece").startswith(ENVELOPE_START), first_line).alias("envelope")
 
 
-def _pieces(text: Column, strict_separator: bool = False) -> Column:
+def _raw_pieces(content: Column, strict_separator: bool = False) -> Column:
     after_empty_line = r"(?<=\n\n|\n\r\n)" if strict_separator else ""
-    pieces = F.split(text, rf"\n(?={ENVELOPE_START}){after_empty_line}")
-    return F.filter(pieces, lambda piece: piece.rlike(f"[^{SPACE_CLASS}]"))
+    return F.filter(
+        F.split(F.decode(content, _BYTEWISE), _BEFORE_ENVELOPE + after_empty_line),
+        lambda raw: raw.startswith(ENVELOPE_START) | _decoded(raw).rlike(f"[^{SPACE_CLASS}]"),
+    )
+
+
+def _decoded(raw_piece: Column) -> Column:
+    return decode_utf8(F.encode(raw_piece, _BYTEWISE))
 
 
 def _pieces_by_block(segments: DataFrame) -> DataFrame:
     """The reader swallowed a line feed and 'From ' in front of all but a file's first segment."""
     block = Window.partitionBy("mbox_id", "block")
     opens_file = (F.col("block") == 0) & (F.col("segment") == F.min("segment").over(block))
-    text = F.concat(F.when(opens_file, "").otherwise(ENVELOPE_START), decode_utf8(F.col("content")))
+    swallowed = F.when(opens_file, b"").otherwise(ENVELOPE_START.encode())
     block_bytes = F.sum(F.octet_length("content") + 1 + len(ENVELOPE_START)).over(block)
     return (
-        segments.withColumns({"text": text, "block_bytes": block_bytes})
-        .select("*", F.posexplode_outer(_pieces(F.col("text"))).alias("index", "piece"))
+        segments.withColumns({"whole": F.concat(swallowed, "content"), "block_bytes": block_bytes})
+        .select("*", F.posexplode_outer(_raw_pieces(F.col("whole"))).alias("index", "piece"))
         .withColumn("place", F.count("piece").over(block.orderBy("segment", "index")) - 1)
-        .select("mbox_id", "block", "block_bytes", "place", "piece")
+        .select("mbox_id", "block", "block_bytes", "place", _decoded(F.col("piece")).alias("piece"))
     )

@@ -24,8 +24,16 @@ def parse_messages(files: DataFrame) -> DataFrame:
 
 def mail_records(files: DataFrame) -> DataFrame:
     """The usable records of `parse_messages`."""
-    readable = files.where(F.col("content").isNotNull())
-    return parse_messages(readable).where(F.col("reason").isNull()).drop("reason")
+    return parse_messages(files).where(F.col("reason").isNull()).drop("reason")
+
+
+def header_records(files: DataFrame) -> DataFrame:
+    """Only the five headers of each record. Nothing after the first empty line is unpacked."""
+    head = F.col("content").cast("string")
+    for empty_line in ("\n\n", "\n\r\n"):
+        head = F.substring_index(head, empty_line, 1)
+    records = mail_records(files.withColumn("content", head.cast("binary")))
+    return records.select("mail_id", *HEADER_COLUMNS)
 
 
 def attachment_rows(records: DataFrame) -> DataFrame:

@@ -45,12 +45,13 @@ def scan_records(
 
 
 def full_report(
-    mails: DataFrame, responses: DataFrame, weights: Weights = STANDARD_WEIGHTS
+    mails: DataFrame, responses: DataFrame, *keep: str, weights: Weights = STANDARD_WEIGHTS
 ) -> DataFrame:
     """One readable row per mail: headers, verdict, triggered factors, links and intent."""
-    graphs = resolve_graphs(mails, responses, "sender", "subject", "date_header", "links")
+    graphs = resolve_graphs(mails, responses, *keep, "sender", "subject", "date_header", "links")
     return scoring.with_score(scoring.with_graph_factors(graphs), weights).select(
         "mail_id",
+        *keep,
         *_shown_headers(),
         "graph_source",
         "score",

@@ -86,12 +86,12 @@ def model_factors(responses: DataFrame, about: DataFrame | None = None) -> DataF
     """For each message whose answer is valid, its `model_name` and the factors as `model`.
 
     Replies are normally judged before the shuffle, which keeps it narrow. When only a small part
-    of the log is wanted, `about` lists its distinct `mail_id` values and the rest is never parsed.
+    of the log is wanted, `about` lists its `mail_id` values and the rest is never parsed.
     """
     if about is None:
         deciding = answers.first_calls(judged_replies(responses))
     else:
-        deciding = judged_replies(answers.first_calls(responses).join(about, "mail_id"))
+        deciding = judged_replies(answers.first_calls(responses).join(about.distinct(), "mail_id"))
     valid = deciding.where(answers.is_valid())
     return valid.select("mail_id", "model_name", F.struct(*FACTOR_NAMES).alias("model"))
 

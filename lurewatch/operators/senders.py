@@ -53,8 +53,7 @@ def sender_records(mails: DataFrame) -> DataFrame:
     )
     contact = ["sender_address", "mailbox_id"]
     first_contacts = facts.groupBy(*contact).agg(F.min("received_at").alias("first_at"))
-    recorded = lookup(facts, _record_by_instant(facts), ["sender_address", "received_at"])
-    return lookup(recorded, first_contacts, contact, counted_in=facts).select(
+    return lookup(_with_recent_totals(facts), first_contacts, contact, counted_in=facts).select(
         "mail_id",
         "sender_address",
         "score",
@@ -88,26 +87,29 @@ def borrowed_names(mails: DataFrame) -> DataFrame:
     )
 
 
-def _record_by_instant(facts: DataFrame) -> DataFrame:
-    """A sender's seven-day totals at each instant at which it sent mail.
+def _with_recent_totals(facts: DataFrame) -> DataFrame:
+    """Add the sender's seven-day totals and its latest earlier receipt to every mail.
 
-    A mail enters the totals on receipt and leaves them seven days later. That turns the sliding
-    window into a running sum, which many tasks can share however busy the sender is.
+    A mail enters the totals on receipt (sign 1), leaves them seven days later (-1) and reads them
+    (0) ahead of all changes of that instant. This turns the sliding window into a running sum,
+    which many tasks can share however busy the sender is.
     """
     sign, received = F.col("sign"), F.col("received_at")
-    changes = (
-        facts.withColumn("sign", F.explode(F.lit([1, -1])))
-        .withColumn("at", F.when(sign > 0, received).otherwise(shifted(received, HISTORY_SECONDS)))
-        .groupBy("sender_address", "at")
-        .agg(
-            F.sum(sign).alias("mails"),
-            F.sum(sign * risk.is_high().cast("int")).alias("high"),
-            F.sum(sign * F.col("score")).alias("points"),
-            F.max(F.when(sign > 0, received)).alias("received_at"),
-        )
+    events = facts.withColumn("sign", F.explode(F.lit([0, 1, -1]))).withColumns(
+        {
+            "at": F.when(sign < 0, shifted(received, HISTORY_SECONDS)).otherwise(received),
+            "is_change": sign != 0,
+        }
+    )
+    running = with_running(
+        events,
+        within=["sender_address"],
+        order=["at", "is_change", "mail_id"],
+        sums={
+            "prior_count": sign,
+            "prior_high": sign * risk.is_high().cast("int"),
+            "prior_points": sign * F.col("score"),
+        },
+        maxima={"previous_at": F.when(sign > 0, received)},
     )
-    sums = {"prior_count": "mails", "prior_high": "high", "prior_points": "points"}
-    maxima = {"previous_at": "received_at"}
-    running = with_running(changes, ["sender_address"], ["at"], sums, maxima)
-    arrivals = running.where(received.isNotNull())
-    return arrivals.select("sender_address", "received_at", *sums, "previous_at")
+    return running.where(sign == 0)

@@ -65,7 +65,10 @@ def _leads(
     quota: Callable[[int], int],
     block: Column | None = None,
 ) -> Column:
-    """A test for being among the first `quota(n)` of a stratum's n rows. Strata must be few."""
+    """A test for being among the first `quota(n)` of a stratum's n rows.
+
+    Only a count and a key are fetched for each stratum, of which there is at most one per label.
+    """
 
     def constants(values: Sequence) -> Column:
         return F.array(*(F.lit(value).cast("bigint") for value in values))

@@ -1,7 +1,8 @@
 """What other weights or thresholds would do, answered without scoring any mail again.
 
 Five boolean factors allow only 32 patterns. The mail is counted per pattern once, and every
-question about weights is then arithmetic on at most 32 rows.
+question about weights is then arithmetic on at most 32 rows. That bound is what makes it safe to
+broadcast or fetch the patterns; the windows here see one row per pattern or per weighting.
 """
 
 import pyarrow as pa

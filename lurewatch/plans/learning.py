@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lurewatch.jobs import train
 from lurewatch.operators import clusters, detectors, evaluation, splits
-from lurewatch.operators.baseline import fit_vocabulary
+from lurewatch.operators.baseline import choose_terms, fit_vocabulary
 from lurewatch.plans.labelled import labelled_set, trained_baseline
 from lurewatch.sources.catalog import load, load_all, table_path
 from lurewatch.sources.scratch import scratch_path
@@ -13,7 +13,7 @@ from lurewatch.sources.scratch import scratch_path
 
 def baseline_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training texts' 1000 most frequent terms with their inverse document frequencies."""
-    return fit_vocabulary(labelled_set(spark, data_dir, "train")).to_frame(spark)
+    return choose_terms(labelled_set(spark, data_dir, "train"))
 
 
 def tfidf_features(spark: SparkSession, data_dir: str) -> DataFrame:

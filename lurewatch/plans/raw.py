@@ -8,7 +8,6 @@ from lurewatch.jobs import ingest, scan
 from lurewatch.operators import evasion, mailboxes, messages
 from lurewatch.operators.frames import spread
 from lurewatch.operators.reports import flat_records
-from lurewatch.schemas import HEADER_COLUMNS
 from lurewatch.sources.catalog import load, table_path
 from lurewatch.sources.scratch import scratch_path
 
@@ -38,12 +37,13 @@ def ingest_eml_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_mbox_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every message of every archive as a mail record, and show the records flat."""
     output = scratch_path(spark, "ingest-mbox")
-    return flat_records(ingest.ingest_mbox(spark, table_path(data_dir, "mbox_files"), output))
+    records = ingest.ingest_mbox(spark, table_path(data_dir, "mbox_files"), output)
+    return flat_records(records.drop("mail_id"))
 
 
 def eml_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five unfolded and decoded headers of every readable message file."""
-    return _records(spark, data_dir).select("mail_id", *HEADER_COLUMNS)
+    return messages.header_records(load(spark, data_dir, "eml_files"))
 
 
 def eml_body_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,9 +67,9 @@ def hidden_html_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return evasion.hidden_links(_records(spark, data_dir))
 
 
-def deceptive_anchors(spark: SparkSession, data_dir: str) -> DataFrame:
+def misleading_anchors(spark: SparkSession, data_dir: str) -> DataFrame:
     """HTML links that show one host to the reader and lead to another."""
-    return evasion.deceptive_anchors(_records(spark, data_dir))
+    return evasion.misleading_anchors(_records(spark, data_dir))
 
 
 def mbox_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Without this, a cached result keeps all shuffle partitions and is written as tiny files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # By default a batch of dropped files is listed with one task for each file.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "256",
     # INT96, the default, has no statistics, and the incremental jobs skip files by time.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Incremental jobs run the same plans for every batch; keep their generated code.

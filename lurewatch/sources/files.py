@@ -74,7 +74,7 @@ def stream_arrivals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_arrivals(arrivals: DataFrame) -> DataFrame:
-    """One batch of `stream_arrivals` as `eml_files` rows."""
+    """One batch of `stream_arrivals`, at most `FILES_PER_BATCH` files, as `eml_files` rows."""
     locations = [storage.literal_glob(name) for (name,) in arrivals.select("location").collect()]
     reader = arrivals.sparkSession.read.format("binaryFile").options(**_SKIP_UNREADABLE)
     return _as_eml(_with_content(arrivals, reader.load(locations)))

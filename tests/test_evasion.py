@@ -65,7 +65,7 @@ def test_each_kind_of_disguise(spark):
     assert [row["unmasked_score"] for row in rows_of(found.orderBy("mail_id"))] == [30, 30, 10]
 
 
-def test_deceptive_anchors_equal_those_of_an_html_parser(spark, sample_dir):
+def test_misleading_anchors_equal_those_of_an_html_parser(spark, sample_dir):
     expected = set()
     for row in stored_rows(sample_dir, "eml_files"):
         record = brute_force.record(row["content"] or b"")
@@ -74,15 +74,15 @@ def test_deceptive_anchors_equal_those_of_an_html_parser(spark, sample_dir):
                 host, shown = (url.startswith("http") and urlsplit(url).hostname for url in pair)
                 if host and shown and host != shown:
                     expected.add((row["mail_id"], shown, host))
-    found = rows_of(raw.deceptive_anchors(spark, sample_dir))
+    found = rows_of(raw.misleading_anchors(spark, sample_dir))
     assert {(row["mail_id"], row["shown_host"], row["host"]) for row in found} == expected
 
 
-def test_deceptive_anchors_in_sloppy_markup(spark):
+def test_misleading_anchors_in_sloppy_markup(spark):
     html = (
         "<A class=x HREF=http://evil.example/?a&amp;b><b>https://Bank.example</b>.</A>"
         "<a href='https://bank.example/in'>https://BANK.example<a href=\"http://x.example\">go</a>"
     )
     records = frame(spark, "mail_id int, html_parts array<string>", [{"html_parts": [html, None]}])
-    [row] = rows_of(evasion.deceptive_anchors(records))
+    [row] = rows_of(evasion.misleading_anchors(records))
     assert (row["shown_host"], row["url"]) == ("bank.example", "http://evil.example/?a&b")

@@ -74,6 +74,15 @@ def test_ingest_a_folder_then_report_on_its_records(run, tmp_path):
     assert sorted(row["score"] for row in report) == [0, 30, 100]
 
 
+def test_full_report_on_one_file(run, tmp_path):
+    (tmp_path / "lure.eml").write_bytes(awkward.MESSAGES["plain"])
+    [row] = run("report-eml", tmp_path / "lure.eml")("report")
+    assert row["path"] == (tmp_path / "lure.eml").as_uri()
+    assert row["triggered"] == ", ".join(FACTOR_NAMES)
+    assert row["claimed_identity"] == "Security Team"
+    assert row["links"] == row["payload_targets"] == "https://portal.example/login"
+
+
 def test_scan_a_mailbox_file(run, tmp_path):
     (tmp_path / "box.mbox").write_bytes(b"From a\n\nhello\nFrom b\n" + awkward.MESSAGES["plain"])
     results = run("scan-mbox", tmp_path / "box.mbox")("results")
@@ -81,6 +90,9 @@ def test_scan_a_mailbox_file(run, tmp_path):
         (0, "(no subject)", 0),
         (1, "Hi", 100),
     ]
+    assert len(run("index-mbox", tmp_path / "box.mbox")("messages")) == 2
+    run("ingest-mbox", tmp_path / "box.mbox")
+    assert len(run("queue-requests", tmp_path / "out" / "records")("requests")) == 2
 
 
 @pytest.mark.parametrize("kind", ["eml", "mbox"])

@@ -1,6 +1,7 @@
 """Raw messages and mailbox archives, compared with the standard library's parser."""
 
 import hashlib
+from itertools import product
 
 import pytest
 
@@ -145,10 +146,20 @@ def test_archive_files_are_read_by_many_tasks_and_keep_their_order(spark, tmp_pa
     assert_same_rows(read_mailbox_pieces(spark, str(tmp_path)).drop("mbox_id"), expected)
 
 
+def test_invalid_bytes_inside_an_envelope_do_not_hide_it(spark):
+    # Made-up corruption: every short run of bytes from the edges of UTF-8's ranges.
+    leads, tails = b"\x85\xc1\xc2\xdf\xe0\xe1\xed\xef\xf0\xf3\xf4\xf5", b"\x80\x8f\x90\x9f\xa0\xbf"
+    runs = [bytes(run) for length in range(4) for run in product(leads, *[tails] * length)]
+    content = b"".join(b"\nFr%bom %d" % (run, n) for n, run in enumerate(runs))
+    archives = frame(spark, "mbox_files", [{"mbox_id": 1, "content": content}])
+    pieces = rows_of(mailboxes.split_archives(archives).orderBy("msg_index"))
+    assert [row["piece"] for row in pieces] == brute_force.mailbox_pieces(content)
+
+
 def test_strict_separator_needs_an_empty_line(spark):
     content = b"From a\n\nbody\nFrom here on\n\nFrom b\r\n\r\nFrom c"
     archives = frame(spark, "mbox_files", [{"mbox_id": 1, "content": content}])
-    pieces = rows_of(mailboxes.split_archives(archives, strict_separator=True))
+    pieces = rows_of(mailboxes.split_archives(archives, strict_separator=True).orderBy("msg_index"))
     expected = ["From a\n\nbody\nFrom here on\n", "From b\r\n\r", "From c"]
     assert [row["piece"] for row in pieces] == expected
 
