@@ -23,6 +23,11 @@ def records(content: Column | str) -> Column:
     return F.regexp_extract_all(content, F.lit(rf"\G{_RECORD}"), 1)
 
 
+def ends_in_quotes(line: Column) -> Column:
+    """True when a line that begins a record stops inside a quoted field."""
+    return line.rlike(rf'\A\ufeff?+(?:{_FIELD},)*+"{_QUOTED_TEXT}\z')
+
+
 def fields(record: Column | str) -> Column:
     """The fields of a record, still in their quotes."""
     return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)

@@ -9,6 +9,9 @@ from lurewatch.sources import catalog, files, storage
 from lurewatch.sources.scratch import materialize
 from lurewatch.sources.tables import is_table, read_table
 
+# A dataset with a larger file than this is read line by line, by many tasks to a file.
+WHOLE_CSV_BYTES = 128 * 2**20
+
 # Rows of CSV files without ids are numbered by file and then by row, with this many bits for rows.
 _ROW_BITS = 32
 
@@ -58,9 +61,12 @@ def _labelled_table(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _csv(spark: SparkSession, source: str) -> DataFrame:
-    csv_files = files.read_csv_files(spark, source)
-    verdicts = datasets.check_headers(csv_files).select("reason", "path")
-    worst = verdicts.orderBy(F.desc_nulls_last("reason"), "path").first()
+    if files.largest_csv_bytes(spark, source) > WHOLE_CSV_BYTES:
+        csv_files = datasets.portion_csv(files.read_csv_lines(spark, source))
+    else:
+        csv_files = files.read_csv_files(spark, source)
+    checked = datasets.check_headers(csv_files).select("reason", "path")
+    worst = checked.orderBy(F.desc_nulls_last("reason"), "path").first()
     if worst is None:
         raise ValueError(f"The dataset at {source} holds no CSV file")
     if worst.reason:

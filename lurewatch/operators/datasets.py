@@ -4,11 +4,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lurewatch.functions import delimited
-from lurewatch.functions.text import empty_to_null
+from lurewatch.functions.text import decode_utf8, empty_to_null
 from lurewatch.operators.frames import pin, rebalance
+from lurewatch.operators.joins import lookup
+from lurewatch.operators.ordering import with_position, with_running
+from lurewatch.sources.scratch import materialize
 
 LABELS = (0, 1)
 CSV_COLUMNS = ("text_id", "text", "label", "subtype")
+LINES_PER_PORTION = 10_000
 
 
 def usable(texts: DataFrame) -> DataFrame:
@@ -74,6 +78,53 @@ def parse_csv_files(files: DataFrame, keep_quoted_empty: bool = False) -> DataFr
     )
 
 
+def portion_csv(lines: DataFrame) -> DataFrame:
+    """Regroup the lines of large CSV files as small files with the same header and records.
+
+    The result has the shape of `dataset_files`, with ids that follow the order of the records.
+    """
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))
+    portions = materialize(
+        _with_record_start(lines)
+        .groupBy("path", F.floor(F.col("record_start") / LINES_PER_PORTION).alias("portion"))
+        .agg(F.concat(F.array_join(in_order.line, "\n"), F.lit("\n")).alias("content")),
+        "csv-portions",
+    )
+    header = delimited.first_record("content").alias("header")
+    places = with_position(portions.select("path", "portion"), [], ["path", "portion"])
+    headed = lookup(places, portions.where("portion = 0").select("path", header), ["path"])
+    content = F.concat_ws("\n", F.when(F.col("portion") > 0, F.col("header")), "content")
+    return portions.join(headed, ["path", "portion"]).select(
+        F.col("position").alias("dataset_id"), "path", content.alias("content")
+    )
+
+
+def _with_record_start(lines: DataFrame) -> DataFrame:
+    """Add each `line`'s `line_no` and the number of the line on which its record starts.
+
+    A line either keeps the state of being inside quotes, flips it, or settles it whatever it was.
+    So a line starts in the state that was last settled, flipped by the lines since.
+    """
+
+    def running(rows: DataFrame, sums: dict, maxima: dict) -> DataFrame:
+        totalled = with_running(rows, ["path"], ["segment"], sums, maxima, F.col("block"))
+        return materialize(totalled, "csv-lines")
+
+    line, line_no, flips = F.col("line"), F.col("line_no"), F.col("flips")
+    rows = pin(
+        lines.withColumn("line", decode_utf8(F.col("content"))).drop("content"),
+        opens=delimited.ends_in_quotes(line),
+        stays_open=delimited.ends_in_quotes(F.concat(F.lit('"'), line)),
+    )
+    opens, stays_open = F.col("opens"), F.col("stays_open")
+    rows = running(rows, {"line_no": F.lit(1), "flips": (opens & ~stays_open).cast("int")}, {})
+    settling = F.struct(line_no, (flips + opens.cast("int")).alias("parity"))
+    rows = running(rows, {}, {"settled": F.when(opens == stays_open, settling)})
+    own_start = F.when((flips + F.zeroifnull("settled.parity")).bitwiseAND(1) == 0, line_no)
+    rows = running(rows, {}, {"earlier_start": own_start})
+    return rows.withColumn("record_start", F.coalesce(own_start, "earlier_start"))
+
+
 def _flaw() -> Column:
     bad_label = F.col("label").isNull() | ~F.col("label").isin(*LABELS)
     return F.when(F.col("text").isNull(), "no_text").when(bad_label, "bad_label")

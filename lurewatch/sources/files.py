@@ -49,17 +49,19 @@ def read_mbox_segments(spark: SparkSession, source: str) -> DataFrame:
 
     `block` and `segment` order the rows of a file. What cannot be read is left out.
     """
-    options = {"lineSep": MBOX_SEPARATOR, **_options(spark, source, "mbox")}
-    return (
-        spark.read.options(**options)
-        .text(storage.literal_glob(source))
-        .select(
-            _mbox_id(),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("segment"),
-            F.col("value").cast("binary").alias("content"),
-        )
-    )
+    reader = spark.read.options(**_selection(spark, source, "mbox"), **_SKIP_UNREADABLE)
+    return _segments(reader.text(storage.literal_glob(source), lineSep=MBOX_SEPARATOR), _mbox_id())
+
+
+def read_csv_lines(spark: SparkSession, source: str) -> DataFrame:
+    """CSV files as rows (path, block, segment, content), one per line, however large they are."""
+    reader = spark.read.options(**_selection(spark, source, "csv"))
+    return _segments(reader.text(storage.literal_glob(source), lineSep="\n"), _uri())
+
+
+def largest_csv_bytes(spark: SparkSession, source: str) -> int:
+    """The size of the largest CSV file."""
+    return _binary_files(spark, source, "csv").agg(F.max("length")).first()[0] or 0
 
 
 def stream_arrivals(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,7 +69,8 @@ def stream_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     return (
         spark.readStream.format("binaryFile")
         .schema(_BINARY_FILE)
-        .options(maxFilesPerTrigger=FILES_PER_BATCH, **_options(spark, folder, "eml"))
+        .option("maxFilesPerTrigger", FILES_PER_BATCH)
+        .options(**_selection(spark, folder, "eml"), **_SKIP_UNREADABLE)
         .load(storage.literal_glob(folder))
         .select(F.col("path").alias("location"), _uri(), _modified_at())
     )
@@ -93,8 +96,8 @@ def _whole_files(spark: SparkSession, source: str, extension: str) -> DataFrame:
 
 
 def _binary_files(spark: SparkSession, source: str, extension: str) -> DataFrame:
-    reader = spark.read.format("binaryFile").options(**_options(spark, source, extension))
-    return reader.load(storage.literal_glob(source))
+    reader = spark.read.format("binaryFile").options(**_selection(spark, source, extension))
+    return reader.load(storage.literal_glob(source), **_SKIP_UNREADABLE)
 
 
 def _listing(files: DataFrame) -> DataFrame:
@@ -113,12 +116,21 @@ def _with_content(listing: DataFrame, files: DataFrame) -> DataFrame:
     return listing.join(files.select(_uri(), "content").hint("merge"), "path", "left")
 
 
-def _options(spark: SparkSession, source: str, extension: str) -> dict[str, str]:
+def _segments(text: DataFrame, file: Column) -> DataFrame:
+    return text.select(
+        file,
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("segment"),
+        F.col("value").cast("binary").alias("content"),
+    )
+
+
+def _selection(spark: SparkSession, source: str, extension: str) -> dict[str, str]:
     """A file that is named outright is read whatever its extension."""
     if storage.is_file(spark, source):
-        return _SKIP_UNREADABLE
+        return {}
     any_case = "".join(f"[{letter}{letter.upper()}]" for letter in extension)
-    return {"recursiveFileLookup": "true", "pathGlobFilter": f"*.{any_case}", **_SKIP_UNREADABLE}
+    return {"recursiveFileLookup": "true", "pathGlobFilter": f"*.{any_case}"}
 
 
 def _as_eml(files: DataFrame) -> DataFrame:

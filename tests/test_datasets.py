@@ -13,6 +13,8 @@ from lurewatch.sources.tables import read_table
 from tests import brute_force
 from tests.support import assert_same_rows, frame, rows_of, stored_rows, write_rows
 
+QUOTING_PIECES = ['"', '""', ",", "\n", "\r\n", "a", " ", "1", "0", "\\"]
+
 
 def expected_records(files: list[dict]) -> list[dict]:
     return [
@@ -29,8 +31,7 @@ def test_records_of_the_file_table(spark, data_dir):
 
 def test_random_quoting_and_a_huge_field(spark):
     draw = random.Random(1)
-    pieces = ['"', '""', ",", "\n", "\r\n", "a", " ", "1", "0", "\\"]
-    bodies = ["".join(draw.choices(pieces, k=30)) for _ in range(300)]
+    bodies = ["".join(draw.choices(QUOTING_PIECES, k=30)) for _ in range(300)]
     bodies.append('"' + 'a""\n,' * 200_000 + '",1')
     files = [{"dataset_id": n, "content": f"text,label\n{body}"} for n, body in enumerate(bodies)]
     parsed = parse_csv_files(frame(spark, "dataset_files", files))
@@ -60,6 +61,20 @@ def test_csv_dataset_keeps_row_order_and_texts(spark, tmp_path):
     assert {(row["label"], row["subtype"]) for row in rows} == {(1, None)}
 
 
+def test_large_files_read_in_portions_give_the_same_rows(spark, tmp_path, configure, monkeypatch):
+    draw = random.Random(2)
+    expected = []
+    for name, header in [("a", "\N{BYTE ORDER MARK}\ntext,label\r\n"), ("b", 'label,"text"\n')]:
+        content = header + "".join(draw.choices(QUOTING_PIECES, k=6000)) + '\na",\nend'
+        (tmp_path / f"{name}.csv").write_bytes(content.encode())
+        expected += [record["text"] for record in brute_force.csv_records(content)]
+    configure({"spark.sql.files.maxPartitionBytes": 1500, "spark.sql.files.openCostInBytes": 0})
+    monkeypatch.setattr("lurewatch.jobs.inputs.WHOLE_CSV_BYTES", 1000)
+    monkeypatch.setattr("lurewatch.operators.datasets.LINES_PER_PORTION", 3)
+    rows = rows_of(read_labelled(spark, str(tmp_path)).orderBy("text_id"))
+    assert [row["text"] or None for row in rows] == expected
+
+
 def test_table_dataset_needs_only_text_and_label(spark, tmp_path):
     rows = [{"text": "b", "label": 1}, {"text": "a", "label": 0}]
     path = write_rows(tmp_path / "set.parquet", "text string, label bigint", rows)
