@@ -151,7 +151,9 @@ def _parameter(headers: dict, getter: Callable[[Message, str], str]) -> bytes:
     """A header parameter, unquoted and decoded by the standard library; empty if that fails."""
     holder = Message()
     for name in (b"content-type", b"content-disposition"):
-        holder[name.decode()] = headers.get(name, b"").decode(errors="ignore")
+        value = headers.get(name, b"").decode(errors="ignore")
+        cut_off_in_quotes = (value.count('"') - value.count('\\"')) % 2
+        holder[name.decode()] = value + '"' if cut_off_in_quotes else value
     try:
         return getter(holder, "").encode(errors="ignore")
     except (TypeError, ValueError):
@@ -165,7 +167,9 @@ def _from_base64(encoded: bytes) -> bytes:
 
 
 def _header_text(value: bytes | None) -> str | None:
-    return None if value is None else _ENCODED_RUN.sub(_run_as_utf8, value).decode(errors="ignore")
+    if value is None:
+        return None
+    return _ENCODED_RUN.sub(_run_as_utf8, value).decode(errors="replace")
 
 
 def _run_as_utf8(run: re.Match) -> bytes:
@@ -177,7 +181,7 @@ def _run_as_utf8(run: re.Match) -> bytes:
             for _, method, text in words
         )
         try:
-            pieces.append(data.decode(charset.decode(), "ignore").encode(errors="ignore"))
+            pieces.append(data.decode(charset.decode(), "replace").encode(errors="ignore"))
         except (LookupError, UnicodeError):
             pieces.append(data)
     return b"".join(pieces)

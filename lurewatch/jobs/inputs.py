@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lurewatch.operators import datasets, mailboxes
+from lurewatch.operators.ordering import with_position
 from lurewatch.schemas import MAIL_RECORD, TABLES, require_columns
 from lurewatch.sources import catalog, files, storage
 from lurewatch.sources.scratch import materialize
@@ -56,7 +57,10 @@ def _labelled_table(spark: SparkSession, source: str) -> DataFrame:
     if "subtype" not in texts.columns:
         texts = texts.withColumn("subtype", F.lit(None).cast("string"))
     if "text_id" not in texts.columns:
-        texts = materialize(texts.withColumn("text_id", F.monotonically_increasing_id()), "texts")
+        place = ("_metadata.file_path", "_metadata.row_index")
+        placed = texts.select("text", "label", "subtype", *place)
+        numbered = with_position(placed, [], ["file_path", "row_index"])
+        texts = materialize(numbered.withColumnRenamed("position", "text_id"), "texts")
     return texts
 
 

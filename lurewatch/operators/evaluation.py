@@ -69,9 +69,10 @@ def comparison_report(judged: DataFrame) -> DataFrame:
         judged, "section", baseline=F.col("pred_label"), rules=F.col("rule_label")
     )
     subtypes = measure_subtypes(judged, "rule_label").withColumn("section", F.lit("subtype"))
-    # The sections happen to sort by name; the window sees one row per line of the report.
-    reading_order = Window.orderBy("section", "first_text_id")
-    return overall.unionByName(subtypes, allowMissingColumns=True).select(
+    section_no = F.array_position(F.lit([*DETECTORS, "subtype"]), F.col("section"))
+    # This window sees one row per line of the report.
+    reading_order = Window.orderBy(section_no, "first_text_id")
+    return union_all([overall, subtypes]).select(
         F.row_number().over(reading_order).alias("line_no"),
         "section",
         "subtype",

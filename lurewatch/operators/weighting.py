@@ -2,10 +2,9 @@
 
 Five boolean factors allow only 32 patterns. The mail is counted per pattern once, and every
 question about weights is then arithmetic on at most 32 rows. That bound is what makes it safe to
-broadcast or fetch the patterns; the windows here see one row per pattern or per weighting.
+broadcast the patterns; the windows here see one row per pattern or per weighting.
 """
 
-import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +15,7 @@ from lurewatch.lexicon import FACTOR_NAMES, STANDARD_WEIGHTS
 from lurewatch.operators.baseline import INTERCEPT
 from lurewatch.operators.frames import single_row
 from lurewatch.operators.logistic import fit_logistic
+from lurewatch.sources.scratch import materialize
 
 STEP = 5
 BEST_CANDIDATES = 10
@@ -156,28 +156,28 @@ def search_weights(patterns: DataFrame, best: int = BEST_CANDIDATES) -> DataFram
 
 def learn_weights(patterns: DataFrame) -> DataFrame:
     """Logistic coefficients of the factors, and the positive ones scaled to sum to 100."""
-    spark = patterns.sparkSession
-    counts = patterns.toArrow()
-    examples = spark.createDataFrame(counts).select(
+    patterns = materialize(patterns, "patterns")
+    examples = patterns.select(
         array_to_vector(F.array(*FACTOR_NAMES).cast("array<double>")).alias("features"),
         F.posexplode(F.array("legitimate", "phishing")).alias("label", "weight"),
     )
     [model] = fit_logistic(examples.where("weight > 0"), len(FACTOR_NAMES))
-    coefficients = dict(zip(FACTOR_NAMES, model.coefficients, strict=True))
-    positive_sum = sum(value for value in coefficients.values() if value > 0)
-    rows = counts.to_pylist()
-    lines = [
-        (
-            name,
-            sum(row["mail_count"] for row in rows if row[name]),
-            value,
-            risk.MAX_SCORE * value / positive_sum if value > 0 else 0.0,
+    positive_sum = sum(value for value in model.coefficients if value > 0)
+
+    def line(name: str, true_for: Column | None, value: float, suggested: float | None) -> Column:
+        return F.struct(
+            F.lit(name).alias("factor"),
+            total("mail_count", true_for).alias("true_count"),
+            F.lit(value).alias("coefficient"),
+            F.lit(suggested).cast("double").alias("suggested_weight"),
         )
-        for name, value in coefficients.items()
+
+    lines = [
+        line(name, F.col(name), value, risk.MAX_SCORE * value / positive_sum if value > 0 else 0.0)
+        for name, value in zip(FACTOR_NAMES, model.coefficients, strict=True)
     ]
-    lines.append((INTERCEPT, sum(row["mail_count"] for row in rows), model.intercept, None))
-    names = ["factor", "true_count", "coefficient", "suggested_weight"]
-    return spark.createDataFrame(pa.table(list(map(list, zip(*lines, strict=True))), names))
+    lines.append(line(INTERCEPT, None, model.intercept, None))
+    return patterns.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
 
 
 def _usable_profiles(profiles: DataFrame) -> DataFrame:

@@ -87,24 +87,30 @@ class AnswerJoin(IncrementalJob):
             self.spark, lambda ledger: ledger.admit(arrivals[ledger], batch, source=rows), arrivals
         )
         if self.table.exists():
-            events = mails.select("mail_id", F.col("received_at").alias("at")).union(
-                answers.select("mail_id", "responded_at")
-            )
-            near = Period.of(events, "at", ANSWER_DEADLINE_SECONDS)
-            touched = events.select("mail_id").distinct()
-            mails = self.mails.read(among=touched, where=near.holds("received_at"))
-            answers = self.answers.read(where=near.holds("responded_at"))
-        deadline = shifted("received_at", ANSWER_DEADLINE_SECONDS)
-        timely = lookup(answers, mails.select("mail_id", "received_at"), ["mail_id"]).where(
-            F.col("responded_at").between(F.col("received_at"), deadline)
-        )
-        chosen = first_calls(timely).select("mail_id", _answer().alias("answer"))
-        outcomes = _with_outcome(mails.join(chosen, "mail_id", "left"))
-        self.table.write(
-            outcomes.select("mail_id", "answer.response_id", "graph_source", "score", "band"), batch
+            mails, answers = self._touched_by(mails, answers)
+        self.table.write(_timely_scores(mails, answers), batch)
+
+    def _touched_by(self, mails: DataFrame, answers: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The mails that new rows may concern, and all answers that may be timely for them."""
+        receipts = mails.select("mail_id", F.col("received_at").alias("at"))
+        events = receipts.union(answers.select("mail_id", "responded_at"))
+        near = Period.of(events, "at", ANSWER_DEADLINE_SECONDS)
+        touched = events.select("mail_id").distinct()
+        return (
+            self.mails.read(among=touched, where=near.holds("received_at")),
+            self.answers.read(where=near.holds("responded_at")),
         )
 
 
+def _timely_scores(mails: DataFrame, answers: DataFrame) -> DataFrame:
+    deadline = shifted("received_at", ANSWER_DEADLINE_SECONDS)
+    matched = lookup(answers, mails.select("mail_id", "received_at"), ["mail_id"])
+    timely = matched.where(F.col("responded_at").between(F.col("received_at"), deadline))
+    chosen = first_calls(timely).select("mail_id", _answer().alias("answer"))
+    outcomes = _with_outcome(mails.join(chosen, "mail_id", "left"))
+    return outcomes.select("mail_id", "answer.response_id", "graph_source", "score", "band")
+
+
 def _answer() -> Column:
     return F.struct("responded_at", "response_id", "model_score")
 

@@ -16,6 +16,8 @@ from lurewatch.streaming.incremental import MAIL_COLUMNS, IncrementalJob, Period
 
 MIN_BURST_MAILS = 3
 
+_BURST = ("sender_address", "burst_start")
+
 
 class HighRiskAlerts(IncrementalJob):
     """Keeps `alerts`: HIGH mail, at most one alert per sender in any hour.
@@ -33,9 +35,12 @@ class HighRiskAlerts(IncrementalJob):
     def update(self, rows: DataFrame, batch: int) -> None:
         risky = high_risk_mails(rows, sender_address(), "received_at")
         fresh = self.risky.admit(risky, batch, source=rows)
-        if not self.table.exists():
+        if self.table.exists():
+            self._revise(fresh, batch)
+        else:
             self.table.write(throttle_alerts(fresh), batch)
-            return
+
+    def _revise(self, fresh: DataFrame, batch: int) -> None:
         recent = Period.of(fresh, "received_at", QUIET_SECONDS).reached_by("received_at")
         stored = self.table.read(where=recent)
         placed = materialize(with_covering_alert(fresh, stored), "placed-mail")
@@ -43,10 +48,12 @@ class HighRiskAlerts(IncrementalJob):
         is_reopened = F.coalesce(F.col("received_at") >= F.col("earliest"), F.lit(False))
         stored = stored.join(earliest, "sender_address", "left")
 
+        # Alerts before a sender's earliest uncovered mail stand, with a higher count.
         additions = placed.groupBy(F.col("covered_by").alias("mail_id")).count()
         grown = stored.where(~is_reopened).join(additions, "mail_id")
         grown = grown.withColumn("suppressed", F.col("suppressed") + F.col("count"))
 
+        # From that mail on, the sender's alerts are worked out from all its mail.
         known = lookup(self.risky.read(where=recent), earliest, ["sender_address"])
         again = union_all([known.where(is_reopened), fresh.where("sender_address IS NULL")])
         redone = throttle_alerts(materialize(again.drop("earliest"), "reopened-mail"))
@@ -68,7 +75,7 @@ class SenderBursts(IncrementalJob):
     reads = (*MAIL_COLUMNS, "sender", "mailbox_id")
 
     def __init__(self, spark: SparkSession, output: str):
-        super().__init__(spark, output, "bursts", key=["sender_address", "burst_start"])
+        super().__init__(spark, output, "bursts", key=_BURST)
         self.seen = self.ledger("seen_mail")
         self.reached = self.side_table("reached")
 
@@ -88,31 +95,12 @@ class SenderBursts(IncrementalJob):
             reopened, visits = self._touched_by(fresh, batch)
             known_bursts = _as_spans(reopened, "burst_start", "burst_end")
             spans = union_all([spans, known_bursts, _as_spans(visits, "reached_at", "reached_at")])
-
-        by_mailbox = (
-            with_burst(spans)
-            .groupBy(*self.table.key, "mailbox_id")
-            .agg(
-                F.max("until").alias("until"),
-                F.sum("mail_count").alias("mail_count"),
-                F.sum("high_count").alias("high_count"),
-                F.max("max_score").alias("max_score"),
-                F.bool_and(F.col("mail_id").isNotNull()).alias("newly_reached"),
-            )
-        )
-        by_mailbox = materialize(by_mailbox, "burst-mailboxes")
+        by_mailbox = materialize(_per_mailbox(with_burst(spans)), "burst-mailboxes")
         new_visits = by_mailbox.where("newly_reached").select(
             "sender_address", "mailbox_id", F.col("until").alias("reached_at")
         )
         self.reached.write(new_visits, batch)
-        bursts = by_mailbox.groupBy(*self.table.key).agg(
-            F.max("until").alias("burst_end"),
-            F.sum("mail_count").alias("mail_count"),
-            F.count("mailbox_id").alias("mailbox_count"),
-            F.sum("high_count").alias("high_count"),
-            F.max("max_score").alias("max_score"),
-        )
-        self.table.write(bursts, batch, replacing=reopened)
+        self.table.write(_per_burst(by_mailbox), batch, replacing=reopened)
 
     def result(self) -> DataFrame:
         return self.table.read().where(F.col("mail_count") >= MIN_BURST_MAILS)
@@ -142,3 +130,24 @@ def _earliest(rows: DataFrame, time: str) -> DataFrame:
 
 def _as_spans(rows: DataFrame, since: str, until: str) -> DataFrame:
     return rows.withColumns({"since": F.col(since), "until": F.col(until)}).drop(since, until)
+
+
+def _per_mailbox(spans: DataFrame) -> DataFrame:
+    """Stored bursts have no mailbox, and only new mail has a `mail_id`."""
+    return spans.groupBy(*_BURST, "mailbox_id").agg(
+        F.max("until").alias("until"),
+        F.sum("mail_count").alias("mail_count"),
+        F.sum("high_count").alias("high_count"),
+        F.max("max_score").alias("max_score"),
+        F.bool_and(F.col("mail_id").isNotNull()).alias("newly_reached"),
+    )
+
+
+def _per_burst(by_mailbox: DataFrame) -> DataFrame:
+    return by_mailbox.groupBy(*_BURST).agg(
+        F.max("until").alias("burst_end"),
+        F.sum("mail_count").alias("mail_count"),
+        F.count("mailbox_id").alias("mailbox_count"),
+        F.sum("high_count").alias("high_count"),
+        F.max("max_score").alias("max_score"),
+    )

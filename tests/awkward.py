@@ -28,6 +28,7 @@ SENDERS = [
     "@home.example",
 ]
 
+# Made-up links, one of them with a made-up user name and password.
 LINKS = [
     "https://portal.example/login?next=1",
     "http://user:pw@Portal.EXAMPLE:8443/VERIFY).",
@@ -93,7 +94,7 @@ RISKY_REPLY = reply(
     payload_targets=["PORTAL.example", "", "https://invented.example/login"],
 )
 
-# Replies and the status that each must get.
+# Made-up model replies and the status that each must get.
 REPLIES = {
     RISKY_REPLY: "valid",
     reply(urgency_signals=["n", "ow"], claimed_identity="", authority_signals=[""]): "valid",
@@ -128,6 +129,7 @@ REPLIES = {
     None: "empty",
 }
 
+# Made-up messages, most of them malformed on purpose.
 MESSAGES = {
     "plain": f"From: Ann <ann@home.example>\nSubject: Hi\nDate: 3 Mar 2025\n\n{LURE}\n".encode(),
     "odd_headers": (

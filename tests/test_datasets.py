@@ -46,8 +46,8 @@ def test_folder_is_split_into_records_and_quarantine(spark, tmp_path):
     (folder / "c.csv").write_text("")
     (folder / "notes.txt").write_text("text,label\nignored,1\n")
     ingest_csv(spark, str(folder), str(tmp_path / "out"))
-    [record] = rows_of(read_table(spark, f"{tmp_path}/out/records"))
-    assert record["text"] == "fine"
+    [record] = rows_of(read_labelled(spark, f"{tmp_path}/out/records"))
+    assert record == {"text_id": 0, "text": "fine", "label": 1, "subtype": None}
     reasons = [row["reason"] for row in rows_of(read_table(spark, f"{tmp_path}/out/quarantine"))]
     assert sorted(reasons) == ["bad_label", "empty", "no_text_column"]
 

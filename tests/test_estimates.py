@@ -7,10 +7,20 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from lurewatch.operators.model_audit import WAIT_QUANTILES, answer_waits
-from lurewatch.operators.sketches import daily_reach, frequent_links, total_reach
-from lurewatch.plans import insights
-from tests.support import by_key, call, frame, mail, rows_of, sql_rows, stored_rows
+from lurewatch.operators.model_audit import WAIT_QUANTILES
+from lurewatch.operators.sketches import FREQUENT_SHARE, daily_reach, frequent_links, total_reach
+from lurewatch.plans import insights, model
+from tests.support import (
+    assert_same_rows,
+    by_key,
+    call,
+    frame,
+    mail,
+    rows_of,
+    sql_rows,
+    stored_rows,
+    write_rows,
+)
 
 
 def test_host_reach(spark, data_dir):
@@ -39,6 +49,16 @@ def test_reach_counts_a_mailbox_once_over_all_days(spark):
     assert row["approx_mailboxes"] == pytest.approx(50_000, rel=0.05)
 
 
+def test_frequent_links_are_exact_while_all_links_fit(spark, data_dir):
+    pairs = {(link["mail_id"], link["url"]) for link in sql_rows(data_dir, "mail_links")}
+    expected = [
+        {"url": url, "approx_mails": count, "total_pairs": len(pairs)}
+        for url, count in Counter(url for _, url in pairs).items()
+        if count >= FREQUENT_SHARE * len(pairs)
+    ]
+    assert_same_rows(insights.approx_frequent_links(spark, data_dir), expected)
+
+
 def test_frequent_links_among_far_more_links_than_counters(spark):
     draw = random.Random(3)
     urls = [
@@ -60,14 +80,15 @@ def test_no_frequent_links_without_links(spark):
     assert rows_of(frequent_links(frame(spark, "mails", [mail(1)]))) == []
 
 
-def test_answer_waits(spark):
+def test_answer_waits(spark, tmp_path):
     draw = random.Random(4)
     waits = {"big": sorted(draw.randrange(-50, 10**6) / 8 for _ in range(20_000)), None: [2.5]}
     first = [(name, wait) for name, values in waits.items() for wait in values]
     calls = [call(n, n, "any", wait, model_name=name) for n, (name, wait) in enumerate(first)]
     calls += [call(-1, 0, "later", 10**7), call(-2, 1, None, -99, error_code="timeout")]
-    mails = frame(spark, "mails", [mail(n) for n in range(len(first))] * 2)
-    found = by_key(answer_waits(mails, frame(spark, "model_responses", calls)), "model_name")
+    write_rows(tmp_path / "mails.parquet", "mails", [mail(n) for n in range(len(first))] * 2)
+    write_rows(tmp_path / "model_responses.parquet", "model_responses", calls)
+    found = by_key(model.approx_answer_wait(spark, str(tmp_path)), "model_name")
     for name, values in waits.items():
         row, n = found[name or "(unknown)"], len(values)
         assert row["mail_count"] == n

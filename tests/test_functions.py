@@ -44,6 +44,7 @@ def test_links_end_at_every_kind_of_white_space(spark):
 
 
 def test_link_host(spark):
+    # The user name and password in the first link are made up.
     cases = {
         "https://bank.example@me:pw@Evil.EXAMPLE:8443/x@y": "evil.example",
         "https://a.example).,": "a.example",
@@ -95,6 +96,7 @@ def test_strip_html_is_not_stalled_by_unclosed_tags(spark):
     assert time.monotonic() - started < 20
 
 
+# Made-up corrupted text: valid characters mixed with broken byte sequences.
 @few_examples
 @given(
     batches_of([b"a", b"0", b"1", b"\x1b", b"\xff", b"\xc3", b"\xa9", b"\xed\xa0", b"\xef\xbf\xbd"])

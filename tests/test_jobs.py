@@ -107,7 +107,7 @@ def test_unreadable_files_are_quarantined(run, tmp_path, kind):
     assert (refused["path"], refused["reason"]) == (broken.as_uri(), "unreadable")
 
 
-def test_report_checks_the_mail_table(spark, tmp_path, capsys):
+def test_report_refuses_an_unfit_mail_table(spark, tmp_path, capsys):
     path = write_rows(tmp_path / "mails.parquet", "mail_id string, subject string", [])
     assert cli.main(["report-mails", path, str(tmp_path / "out")]) == 1
     assert "has mail_id as string, not bigint; lacks column sender" in capsys.readouterr().err

@@ -171,6 +171,15 @@ def test_stray_separators(spark, data_dir, archived):
     assert_projection(raw.mbox_stray_separators(spark, data_dir), strays)
 
 
+def test_messages_cut_off_inside_a_header(spark):
+    cuts = {"odd_headers": b"caf=C3?=", "attachments": b'inline; filename="attachment'}
+    contents = [b"".join(awkward.MESSAGES[name].partition(end)[:2]) for name, end in cuts.items()]
+    rows = [{"mail_id": n, "content": content} for n, content in enumerate(contents)]
+    records = messages.mail_records(frame(spark, "eml_files", rows))
+    expected = [described(**row) for row in rows]
+    assert_projection(records.select("mail_id", *messages.RECORD_COLUMNS), expected)
+
+
 def test_deep_nesting_and_broken_encodings_still_give_records(spark):
     # Made-up hostile messages.
     level = b"Content-Type: multipart/mixed; boundary=%d.\n\n--%d.\n"
