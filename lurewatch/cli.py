@@ -122,12 +122,25 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("lurewatch", description="Phishing-risk analytics on Spark.")
     subcommands = parser.add_subparsers(metavar="COMMAND", required=True)
     for command in COMMANDS:
-        description = inspect.getdoc(command)
-        name, summary = command.__name__.replace("_", "-"), description.splitlines()[0]
-        _add_arguments(subcommands.add_parser(name, help=summary, description=description), command)
+        subcommand = subcommands.add_parser(
+            command.__name__.replace("_", "-"),
+            help=_summary(command),
+            description=inspect.getdoc(command),
+            epilog=_query_list() if command is query else None,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
+        _add_arguments(subcommand, command)
     return parser
 
 
+def _summary(function: Callable) -> str:
+    return inspect.getdoc(function).splitlines()[0]
+
+
+def _query_list() -> str:
+    return "\n".join(f"{name}: {_summary(function)}" for name, function in all_queries().items())
+
+
 def _add_arguments(parser: argparse.ArgumentParser, command: Callable) -> None:
     _session, *parameters = inspect.signature(command).parameters.values()
     for parameter in parameters:

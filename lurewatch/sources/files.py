@@ -19,6 +19,9 @@ MBOX_SEPARATOR = "\nFrom "
 # A drop folder is taken in batches of at most this many files, which bounds the list of paths.
 FILES_PER_BATCH = 100_000
 
+# The JVM cannot hold a larger file in one value, so it counts as unreadable.
+MAX_VALUE_BYTES = 2**31 - 2**20
+
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _SKIP_UNREADABLE = {"ignoreCorruptFiles": "true", "ignoreMissingFiles": "true"}
 
@@ -113,7 +116,8 @@ def _listing(files: DataFrame) -> DataFrame:
 
 def _with_content(listing: DataFrame, files: DataFrame) -> DataFrame:
     """Unreadable files get null content. The shuffle also packs tiny files into full tasks."""
-    return listing.join(files.select(_uri(), "content").hint("merge"), "path", "left")
+    contents = files.where(F.col("length") <= MAX_VALUE_BYTES).select(_uri(), "content")
+    return listing.join(contents.hint("merge"), "path", "left")
 
 
 def _segments(text: DataFrame, file: Column) -> DataFrame:

@@ -40,7 +40,9 @@ def test_help_describes_every_command(capsys):
     for arguments in [[], *([command.__name__.replace("_", "-")] for command in cli.COMMANDS)]:
         with pytest.raises(SystemExit, match="0"):
             cli.main([*arguments, "--help"])
-    assert "Scan single-message files" in capsys.readouterr().out
+    printed = capsys.readouterr().out
+    assert "Scan single-message files" in printed
+    assert "campaign_groups: High-risk mail grouped" in printed
 
 
 @pytest.mark.parametrize(
@@ -107,6 +109,13 @@ def test_unreadable_files_are_quarantined(run, tmp_path, kind):
     assert (refused["path"], refused["reason"]) == (broken.as_uri(), "unreadable")
 
 
+def test_a_file_too_large_for_one_value_is_quarantined(run, tmp_path, monkeypatch):
+    monkeypatch.setattr("lurewatch.sources.files.MAX_VALUE_BYTES", 10)
+    (tmp_path / "large.eml").write_bytes(awkward.MESSAGES["plain"])
+    [refused] = run("ingest-eml", tmp_path / "large.eml")("quarantine")
+    assert refused["reason"] == "unreadable"
+
+
 def test_report_refuses_an_unfit_mail_table(spark, tmp_path, capsys):
     path = write_rows(tmp_path / "mails.parquet", "mail_id string, subject string", [])
     assert cli.main(["report-mails", path, str(tmp_path / "out")]) == 1
