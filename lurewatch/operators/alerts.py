@@ -8,6 +8,7 @@ history. The chain is cut into blocks of a few hours and solved in three steps:
 3. Every block assigns its own mails, again in parallel.
 """
 
+import math
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from lurewatch.functions.dates import HOUR_SECONDS, MICROS, period_no, shifted
 from lurewatch.operators.bursts import with_burst
+from lurewatch.operators.frames import union_all
 from lurewatch.operators.joins import lookup
 from lurewatch.sources.scratch import materialize
 
@@ -24,6 +26,11 @@ QUIET_SECONDS = HOUR_SECONDS
 # A block lasts this many quiet periods, so it holds at most this many alerts of one sender.
 PERIODS_PER_BLOCK = 6
 
+# While a block has more instants than this, blasts are folded further, for as long as each fold
+# removes at least this share of all instants.
+MAX_BLOCK_INSTANTS = 500_000
+MIN_FOLD_GAIN = 0.02
+
 _QUIET = QUIET_SECONDS * MICROS
 _LONG_AGO = -(2**62)
 _BLOCK = ["sender_address", "block"]
@@ -36,7 +43,7 @@ def throttle_alerts(risky: DataFrame) -> DataFrame:
     an address always alerts.
     """
     anonymous = F.col("sender_address").isNull()
-    instants = materialize(_instants(risky.where(~anonymous)), "alert-instants")
+    instants = _instants(risky.where(~anonymous))
     alerts = (
         _assign(instants.join(_alerts_before(_routes(instants)), _BLOCK))
         .groupBy("sender_address", "alert_at")
@@ -65,22 +72,44 @@ def with_covering_alert(risky: DataFrame, alerts: DataFrame) -> DataFrame:
 
 
 def _instants(risky: DataFrame) -> DataFrame:
-    """Count a sender's mails per instant `at` that could alert, and keep the `first` of each.
+    """Count a sender's `mails` per instant `at` that could alert, and keep the `first` of each."""
+    instants = _fold_openings(
+        risky.select(
+            "sender_address",
+            F.lit(1).alias("mails"),
+            F.struct("received_at", "mail_id", "score").alias("first"),
+            F.lit(False).alias("folded"),
+        )
+    )
+    before = math.inf
+    while True:
+        sizes = instants.groupBy(*_BLOCK).count()
+        total, largest = sizes.agg(F.sum("count"), F.max("count")).first()
+        if not total or largest <= MAX_BLOCK_INSTANTS or total > (1 - MIN_FOLD_GAIN) * before:
+            return instants
+        instants, before = _fold_openings(instants), total
+
+
+def _fold_openings(instants: DataFrame) -> DataFrame:
+    """Reduce the first quiet period of every run of mail that is not folded yet to one row.
 
-    A mail after a long silence alerts for certain, so its whole quiet period is counted under it
-    here. That reduces a blast of any size to one row before a block has to sort it.
+    The first mail of such a run alerts for certain. Folding is a salted join and an aggregate, so
+    it takes a blast of any size apart, an hour at a time, before a block has to sort it.
     """
-    received = F.col("received_at")
-    runs = with_burst(risky.withColumns({"since": received, "until": received}), QUIET_SECONDS)
+    received = F.col("first.received_at")
+    spans = instants.where("NOT folded").withColumns({"since": received, "until": received})
     opening = F.when(received < shifted("burst_start", QUIET_SECONDS), F.col("burst_start"))
-    return (
-        runs.groupBy("sender_address", F.unix_micros(F.coalesce(opening, received)).alias("at"))
+    reduced = (
+        with_burst(spans, QUIET_SECONDS)
+        .groupBy("sender_address", F.unix_micros(F.coalesce(opening, received)).alias("at"))
         .agg(
-            F.count("*").alias("mails"),
-            F.min(F.struct("received_at", "mail_id", "score")).alias("first"),
+            F.sum("mails").alias("mails"),
+            F.min("first").alias("first"),
+            F.bool_or(opening.isNotNull()).alias("folded"),
         )
-        .withColumn("block", period_no("first.received_at", PERIODS_PER_BLOCK * QUIET_SECONDS))
+        .withColumn("block", period_no(received, PERIODS_PER_BLOCK * QUIET_SECONDS))
     )
+    return materialize(union_all([reduced, instants.where("folded")]), "alert-instants")
 
 
 def _routes(instants: DataFrame) -> DataFrame:

@@ -109,3 +109,17 @@ def test_alert_chains_of_busy_and_quiet_senders(spark, configure):
     risky = frame(spark, schema, rows)
     alerts = by_key(throttle_alerts(risky), "mail_id")
     assert {mail_id: row["suppressed"] for mail_id, row in alerts.items()} == expected
+
+
+def test_a_blast_of_several_hours_is_folded_before_any_block_sorts_it(spark, monkeypatch):
+    monkeypatch.setattr("lurewatch.operators.alerts.MAX_BLOCK_INSTANTS", 100)
+    risky = spark.range(9000).select(
+        F.col("id").alias("mail_id"),
+        F.lit("bulk").alias("sender_address"),
+        F.timestamp_seconds("id").alias("received_at"),
+        F.lit(70).alias("score"),
+    )
+    alerts = throttle_alerts(risky)
+    suppressed = {row["mail_id"]: row["suppressed"] for row in rows_of(alerts)}
+    assert suppressed == {0: 3599, 3600: 3599, 7200: 1799}
+    assert spark.read.parquet(*alerts.inputFiles()).count() == 3
