@@ -50,10 +50,13 @@ def read_labelled(spark: SparkSession, source: str) -> DataFrame:
 
 def _labelled_table(spark: SparkSession, source: str) -> DataFrame:
     texts = read_table(spark, source)
-    for column, wanted in {"text_id": "bigint", "label": "int", "subtype": "string"}.items():
+    for column, wanted in {"text_id": "bigint", "label": "double", "subtype": "string"}.items():
         if column in texts.columns:
             texts = texts.withColumn(column, F.col(column).try_cast(wanted))
-    require_columns(texts, "text string, label int", f"The dataset at {source}")
+    require_columns(texts, "text string, label double", f"The dataset at {source}")
+    # A plain cast would turn a label of 0.9 into 0.
+    whole = F.col("label").try_cast("int")
+    texts = texts.withColumn("label", F.when(whole == F.col("label"), whole))
     if "subtype" not in texts.columns:
         texts = texts.withColumn("subtype", F.lit(None).cast("string"))
     if "text_id" not in texts.columns:

@@ -48,9 +48,10 @@ def lookup(
         .limit(MAX_HOT_KEYS)
     )
     salts = F.coalesce("_salts", F.lit(1))
-    salted_facts = facts.join(hot_keys, keys, "left").select(
-        *facts.columns, F.pmod(F.xxhash64(*facts.columns), salts).alias("_salt")
-    )
+    # Null keys match nothing, so they can go anywhere; unsalted they would all meet in one task.
+    has_null_key = F.array_contains(F.array(*map(F.isnull, keys)), True)
+    salt = F.pmod(F.xxhash64(*facts.columns), F.when(has_null_key, MAX_SALTS).otherwise(salts))
+    salted_facts = facts.join(hot_keys, keys, "left").select(*facts.columns, salt.alias("_salt"))
     salted_side = side.join(hot_keys, keys, "left").select(
         *side.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
     )

@@ -42,7 +42,7 @@ class HighRiskAlerts(IncrementalJob):
 
     def _revise(self, fresh: DataFrame, batch: int) -> None:
         recent = Period.of(fresh, "received_at", QUIET_SECONDS).reached_by("received_at")
-        stored = self.table.read(where=recent)
+        stored = self.table.read(where=recent & F.col("sender_address").isNotNull())
         placed = materialize(with_covering_alert(fresh, stored), "placed-mail")
         earliest = _earliest(placed.where("covered_by IS NULL"), "received_at")
         is_reopened = F.coalesce(F.col("received_at") >= F.col("earliest"), F.lit(False))

@@ -82,6 +82,12 @@ def test_table_dataset_needs_only_text_and_label(spark, tmp_path):
     assert [row["text"] for row in texts] == ["b", "a"]
 
 
+def test_fractional_labels_are_void(spark, tmp_path):
+    rows = [{"text_id": n, "label": label} for n, label in enumerate([1.0, 0.9, float("nan")])]
+    path = write_rows(tmp_path / "set.parquet", "text_id bigint, text string, label double", rows)
+    assert [row["label"] for row in rows_of(read_labelled(spark, path))] == [1, None, None]
+
+
 def test_unfit_datasets_fail_clearly(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="Dataset not found"):
         read_labelled(spark, str(tmp_path / "absent.csv"))

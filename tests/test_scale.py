@@ -71,6 +71,16 @@ def test_lookup_spreads_a_hot_key_and_loses_no_row(spark, configure):
     assert max(rows) < 200_000
 
 
+def test_lookup_spreads_null_keys(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False})
+    facts = spark.range(10_000).withColumn("key", F.when(F.col("id") < 10, F.col("id")))
+    joined = lookup(facts, spark.range(5).selectExpr("id AS key", "1 AS found"), ["key"], "left")
+    loads = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("found")).collect()
+    _, rows, found = zip(*loads, strict=True)
+    assert (sum(rows), sum(found)) == (10_000, 5)
+    assert max(rows) < 3000
+
+
 @pytest.mark.parametrize("block_size", [None, 7])
 def test_running_totals_cross_block_borders(spark, block_size):
     values = [random.Random(n).randrange(-9, 9) for n in range(200)]
