@@ -1,5 +1,7 @@
 """Small files and folders on whatever file system Spark is configured for."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import SparkSession
 
 
@@ -56,10 +58,16 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file, creating its folder."""
+    write_chunks(spark, path, [text.encode()])
+
+
+def write_chunks(spark: SparkSession, path: str, chunks: Iterable[bytes]) -> None:
+    """Write a file of any size piece by piece, creating its folder."""
     system, location = locate(spark, path)
     stream = system.create(location, True)
     try:
-        stream.write(text.encode())
+        for chunk in chunks:
+            stream.write(chunk)
     finally:
         stream.close()
 
