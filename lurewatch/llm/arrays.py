@@ -32,7 +32,7 @@ def xxhash64(values: np.ndarray, seed: int | np.ndarray = 42) -> np.ndarray:
     """Spark's `xxhash64` of 64-bit integers, unsigned. Under one seed no two values collide."""
     state = values.astype(np.uint64) * _P2
     state = ((state << 31) | (state >> 33)) * _P1
-    state ^= np.atleast_1d(seed).astype(np.uint64) + _P5
+    state ^= np.atleast_1d(seed).astype(np.uint64) + (_P5 + state.itemsize)
     state = ((state << 27) | (state >> 37)) * _P1 + _P4
     state = (state ^ (state >> 33)) * _P2
     state = (state ^ (state >> 29)) * _P3
