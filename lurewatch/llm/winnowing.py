@@ -117,6 +117,6 @@ def _folding_table() -> np.ndarray:
     """For each code point, 0 if it is white space and else its lower case plus one."""
     table = np.arange(0x110000, dtype="<u4")
     characters = table.view("<U1")
-    is_space, is_upper = np.strings.isspace(characters), np.strings.isupper(characters)
+    is_space, is_upper = np.strings.isspace(characters), np.strings.istitle(characters)
     table[is_upper] = [ord(chr(upper).lower()[0]) for upper in table[is_upper].tolist()]
     return np.where(is_space, 0, table + 1)
