@@ -5,10 +5,15 @@ from pyspark.sql import functions as F
 
 from lurewatch.functions.text import SPACE_CLASS
 
-# Patterns and their replacements, applied in turn: code blocks, line breaks, all other tags.
-# The last one keeps an unclosed rest in one step, or a run of '<' would take quadratic time.
-MARKUP_RULES = (
-    (r"(?is)<(script|style)[^>]*+>.*?</\1>", ""),
+_CODE_TAGS = ("script", "style")
+_CODE_BLOCK = rf"(?is)<({'|'.join(_CODE_TAGS)})[^>]*+>.*?</\1>"
+
+# A mark that no text holds once its escape characters are quoted.
+_ESCAPE, _QUOTED_ESCAPE, _MARK = "\x1b", "\x1b0", "\x1b1"
+
+# Patterns and their replacements, applied in turn: line breaks, then all other tags. The last one
+# keeps an unclosed rest in one step, or a run of '<' would take quadratic time.
+_TAG_RULES = (
     (rf"<[bB][rR][{SPACE_CLASS}]*+/?>", "\n"),
     (r"<(?=[^>])(?:[^>]++>|(?<=(<))([^>]++))", "$1$2"),
 )
@@ -19,7 +24,8 @@ _ANCHOR = r"""(?i)<a\s[^<>]*?\bhref\s*=\s*["']?([^\s"'<>]++)[^<>]*+>((?:[^<]++|<
 
 def strip_html(html: Column | str) -> Column:
     """Delete scripts, styles and tags. Entities, case and white space stay as they are."""
-    for pattern, replacement in MARKUP_RULES:
+    html = _without_code(html)
+    for pattern, replacement in _TAG_RULES:
         html = F.regexp_replace(html, pattern, replacement)
     return html
 
@@ -28,3 +34,17 @@ def anchors(html: Column | str) -> Column:
     """Every anchor as a struct of its `href` and its `label`, which may hold further tags."""
     href, label = (F.regexp_extract_all(html, F.lit(_ANCHOR), group) for group in (1, 2))
     return F.arrays_zip(href.alias("href"), label.alias("label"))
+
+
+def _without_code(html: Column | str) -> Column:
+    """Delete closed scripts and styles in linear time.
+
+    Each opening tag that nothing closes would be searched from to the end of the text. All of
+    them lie after the last '>' that a closing tag follows, and are hidden behind a mark meanwhile.
+    """
+    html = F.replace(html, F.lit(_ESCAPE), F.lit(_QUOTED_ESCAPE))
+    for name in _CODE_TAGS:
+        closable_part = rf"\A.*>(?=[^>]*+(?<=</{name})>)"
+        html = F.regexp_replace(html, rf"(?is){closable_part}|<(?={name})", f"$0{_MARK}")
+    html = F.replace(F.regexp_replace(html, _CODE_BLOCK, ""), F.lit(_MARK))
+    return F.replace(html, F.lit(_QUOTED_ESCAPE), F.lit(_ESCAPE))

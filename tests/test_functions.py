@@ -2,6 +2,7 @@
 
 import time
 from datetime import UTC, date, datetime
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -89,10 +90,23 @@ def test_strip_html_equals_plain_replacements(spark, pages):
     assert apply_to(spark, strip_html, pages) == list(map(brute_force.without_tags, pages))
 
 
+def test_strip_html_on_every_short_run_of_broken_tags(spark):
+    pieces = ["<style", "<Script>", "</STYLE>", "</script>", ">", "<", "\x1b", "1"]
+    pages = ["".join(run) for length in range(6) for run in product(pieces, repeat=length)]
+    assert apply_to(spark, strip_html, pages) == list(map(brute_force.without_tags, pages))
+
+
 def test_strip_html_is_not_stalled_by_unclosed_tags(spark):
-    hostile = "<" * 500_000
+    # Made-up hostile pages of about a megabyte each.
+    cases = {
+        "<" * 500_000: "<" * 500_000,
+        "<style>a" * 150_000: "a" * 150_000,
+        "<script>a" * 150_000 + "</style>": "a" * 150_000,
+        "<style" * 150_000 + "</style>": "",
+        "<style>a<script>b</script>" * 50_000: "a" * 50_000,
+    }
     started = time.monotonic()
-    assert apply_to(spark, strip_html, [hostile]) == [hostile]
+    check(spark, strip_html, cases)
     assert time.monotonic() - started < 20
 
 
