@@ -1,8 +1,9 @@
 """Strict reading of a language model's reply as an intent graph.
 
-The fields are parsed as VARIANT because typed `from_json` coerces: it would read 5 as "5" and
-could not tell a missing key from a null. Each function takes the names of columns that hold the
-results of the steps before it.
+Typed `from_json` coerces, reading 5 as "5", and VARIANT refuses objects with a repeated key. So
+every JSON string gets a leading tag before the fields are read as text, and only what carries the
+tag afterwards was a string. Each function takes the names of columns that hold the results of the
+steps before it.
 """
 
 from pyspark.sql import Column
@@ -16,11 +17,11 @@ FENCE = "```"
 # Opening code fences by kind, in order of preference.
 OPENING_FENCES = {"json": FENCE + "json", "plain": FENCE}
 
-# `refused` is set when a field cannot become a variant, like an object with a repeated key.
-_STRICT_JSON = (
-    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
-    "'columnNameOfCorruptRecord', 'refused')"
-)
+_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+
+# No other JSON value begins with this letter.
+_TAG = "s"
+_REST_OF_STRING = r'(?:[^"\\]++|\\(?s:.))*+"?'
 
 
 def fence_kind(reply: str) -> Column:
@@ -39,43 +40,58 @@ def reply_payload(reply: str) -> Column:
     return strip_space(F.expr(f"CASE {' '.join(cases)} ELSE {reply} END"))
 
 
+def tagged(payload: Column) -> Column:
+    """A payload with its strings tagged. It is valid JSON exactly if it was before.
+
+    Long numbers lose their further digits: no value of one is used, and the parser has a limit.
+    """
+    shortened = F.regexp_replace(payload, rf'("{_REST_OF_STRING})|(\d\d)\d++', "$1$2")
+    return F.regexp_replace(shortened, f'"({_REST_OF_STRING})', f'"{_TAG}$1')
+
+
 def untyped_fields(payload: str) -> Column:
-    """A struct of the five graph fields as variants. Of a repeated key the last counts."""
-    schema = ", ".join(f"{name} variant" for name in GRAPH_FIELDS)
-    return F.expr(f"from_json({payload}, '{schema}, refused string', {_STRICT_JSON})")
+    """The five graph fields of a tagged payload as text. Of a repeated key the last counts."""
+    schema = ", ".join(f"{_TAG}{name} string" for name in GRAPH_FIELDS)
+    return F.expr(f"from_json({payload}, '{schema}', {_STRICT_JSON})")
 
 
 def typed_fields(fields: str) -> Column:
-    """The struct of `untyped_fields` as an intent graph; meaningful for valid replies only."""
-    texts = (f"try_cast({fields}.{name} AS string) AS {name}" for name in GRAPH_TEXT_FIELDS)
-    lists = (f"try_cast({fields}.{name} AS array<string>) AS {name}" for name in GRAPH_LIST_FIELDS)
-    return F.expr(f"struct({', '.join([*texts, *lists])})")
+    """The struct of `untyped_fields` as an intent graph, with null for all of a wrong type."""
+
+    def string(value: str) -> str:
+        return f"if(startswith({value}, '{_TAG}'), substr({value}, 2), NULL)"
+
+    def strings(value: str) -> str:
+        items = f"from_json(if(startswith({value}, '['), {value}, NULL), 'array<string>')"
+        return f"transform({items}, item -> {string('item')})"
+
+    readers = dict.fromkeys(GRAPH_TEXT_FIELDS, string) | dict.fromkeys(GRAPH_LIST_FIELDS, strings)
+    columns = (f"{read(f'{fields}.{_TAG}{name}')} AS {name}" for name, read in readers.items())
+    return F.expr(f"struct({', '.join(columns)})")
 
 
 def reply_status(payload: str, fields: str, graph: str) -> Column:
-    """'valid', or the first thing that is wrong with a payload.
+    """'valid', or the first thing that is wrong with a tagged payload.
 
     Spark's parsers ignore whatever follows the first JSON value. The payload is therefore also
     parsed as the first of two list elements; the second is its digest, which it cannot contain.
     """
     sealed = f"""concat('[', {payload}, ',"', md5({payload}), '"]')"""
     second_element = f"get(from_json({sealed}, 'array<string>', {_STRICT_JSON}), 1)"
-    well_typed = [f"{fields}.refused IS NULL"]
-    for name in GRAPH_TEXT_FIELDS:
-        well_typed.append(f"schema_of_variant({fields}.{name}) IN ('STRING', 'VOID')")
-    for name in GRAPH_LIST_FIELDS:
-        well_typed.append(f"schema_of_variant({fields}.{name}) IN ('ARRAY<STRING>', 'ARRAY<VOID>')")
-        well_typed.append(f"forall({graph}.{name}, item -> item IS NOT NULL)")
-    keys = ", ".join(f"'{name}'" for name in GRAPH_FIELDS)
+    well_typed = [
+        *(f"isnull({graph}.{name}) = isnull({fields}.{_TAG}{name})" for name in GRAPH_TEXT_FIELDS),
+        *(f"forall({graph}.{name}, item -> item IS NOT NULL)" for name in GRAPH_LIST_FIELDS),
+    ]
+    keys = ", ".join(f"'{_TAG}{name}'" for name in GRAPH_FIELDS)
     return F.expr(
         f"""
         CASE
             WHEN {payload} IS NULL OR {payload} = '' THEN 'empty'
             WHEN {second_element} IS DISTINCT FROM md5({payload}) THEN 'not_json'
             WHEN NOT startswith({payload}, '{{') THEN 'not_object'
-            WHEN {" AND ".join(well_typed)} THEN 'valid'
             WHEN size(array_except(array({keys}), json_object_keys({payload}))) > 0
                 THEN 'missing_key'
+            WHEN {" AND ".join(well_typed)} THEN 'valid'
             ELSE 'wrong_type'
         END
         """

@@ -32,7 +32,7 @@ def graph_source(from_model: Column) -> Column:
 
 def with_validation(calls: DataFrame) -> DataFrame:
     """Add each reply's `fence`, its `status` and its `graph`, which is null unless valid."""
-    parsed = pin(calls, _payload=replies.reply_payload("response"))
+    parsed = pin(calls, _payload=replies.tagged(replies.reply_payload("response")))
     parsed = pin(parsed, _fields=replies.untyped_fields("_payload"))
     parsed = pin(parsed, graph=replies.typed_fields("_fields"))
     status = F.when(answered(), replies.reply_status("_payload", "_fields", "graph"))
@@ -73,9 +73,14 @@ def resolve_graphs(mails: DataFrame, responses: DataFrame, *keep: str) -> DataFr
     answer's `response_id` and `status`, and the `fallback_reason`.
     """
     heuristic = with_heuristic_graph(spread(mails)).select("mail_id", *keep, *GRAPH_FIELDS)
+    return prefer_answers(once_per_mail(heuristic), responses, *keep)
+
+
+def prefer_answers(heuristic: DataFrame, responses: DataFrame, *keep: str) -> DataFrame:
+    """`resolve_graphs` for rows that are distinct and have their heuristic graph already."""
     calls = first_calls(with_validation(spread(responses)))
     return (
-        once_per_mail(heuristic)
+        heuristic.select("mail_id", *keep, *GRAPH_FIELDS)
         .join(calls.select("mail_id", "response_id", "status", "graph"), "mail_id", "left")
         .select(
             "mail_id",
