@@ -13,7 +13,7 @@ from lurewatch.operators.splits import SEED
 from lurewatch.sources.scratch import materialize
 
 FAMILIES = 8
-MAX_ITERATIONS = 100
+MAX_ITERATIONS = 1000
 
 # The search ends when no centre moves further than this; the vectors have length 1.
 SETTLED_SHIFT = 1e-3
@@ -38,7 +38,10 @@ def cluster_lures(train: DataFrame, families: int = FAMILIES) -> DataFrame:
         return train.sparkSession.createDataFrame([], _RESULT)
 
     search = KMeans(k=families, seed=SEED, maxIter=MAX_ITERATIONS, tol=SETTLED_SHIFT)
-    members = search.fit(packed(lures, count)).transform(lures)
+    fitted = search.fit(packed(lures, count))
+    if fitted.summary.numIter >= MAX_ITERATIONS:
+        raise ArithmeticError(f"The families have not settled in {MAX_ITERATIONS} iterations")
+    members = fitted.transform(lures)
     return members.join(F.broadcast(_centres(members)), "prediction").select(
         "text_id", F.col("cluster_id").cast("int"), _distance().alias("distance"), "offline_score"
     )

@@ -15,14 +15,11 @@ from lurewatch.lexicon import (
     IDENTITY_TERMS,
     URGENCY_TERMS,
 )
-from lurewatch.operators.frames import input_bytes, once_per_mail, pin, spread
+from lurewatch.operators.frames import once_per_mail, pin, spread
 
 SEARCH_SETTING = "spark.lurewatch.termSearch"
 SEARCHES = {"builtin": terms.builtin_search, "arrow": terms.arrow_search}
 
-# Below this input size, starting Python workers costs more than the faster search saves.
-ARROW_SEARCH_FROM_BYTES = 32 * 2**20
-
 # A requested action is quoted from this far before its term to this far after the term's start.
 ACTION_CHARS_BEFORE = 20
 ACTION_CHARS_AFTER = 50
@@ -113,9 +110,7 @@ def _with_action(matched: DataFrame) -> DataFrame:
 
 
 def _choose_search(mails: DataFrame) -> Callable[[str, terms.TermGroups], Column]:
-    choice = mails.sparkSession.conf.get(SEARCH_SETTING, "auto")
-    if choice == "auto":
-        choice = "arrow" if (input_bytes(mails) or 0) >= ARROW_SEARCH_FROM_BYTES else "builtin"
+    choice = mails.sparkSession.conf.get(SEARCH_SETTING, "builtin")
     if choice not in SEARCHES:
-        raise ValueError(f"{SEARCH_SETTING} must be auto, builtin or arrow, not {choice!r}")
+        raise ValueError(f"{SEARCH_SETTING} must be builtin or arrow, not {choice!r}")
     return SEARCHES[choice]

@@ -54,7 +54,8 @@ def fit_logistic(
     """One model per penalty for rows of `features`, `label` and an optional `weight`.
 
     Each minimises the summed log loss plus penalty / 2 times the squared coefficients; the
-    intercept is free. Raises ValueError unless both classes occur.
+    intercept is free. Raises ValueError unless both classes occur, and ArithmeticError rather than
+    return a fit that has not settled.
     """
     spark = examples.sparkSession
     weight = F.col("weight") if "weight" in examples.columns else F.lit(1)
@@ -77,6 +78,8 @@ def fit_logistic(
                 tol=max(tightest, min(SUMMED_TOLERANCE * penalty / weight_sum, loosest)),
                 maxIter=MAX_ITERATIONS,
             ).fit(packed(rows.union(_ballast(spark, width, penalty)), row_count))
+            if fitted.summary.totalIterations >= MAX_ITERATIONS:
+                raise ArithmeticError(f"The fit has not settled in {MAX_ITERATIONS} iterations")
             return LogisticModel(tuple(fitted.coefficients.toArray().tolist()), fitted.intercept)
 
         return concurrently(spark, fit, penalties)

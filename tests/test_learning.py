@@ -343,3 +343,12 @@ def test_lure_clusters_are_settled(spark, data_dir):
         distances = ((centres - vector) ** 2).sum(axis=1)
         assert math.isclose(row["distance"], distances[row["cluster_id"]], abs_tol=1e-9)
         assert row["distance"] <= distances.min() + 0.001
+
+
+@pytest.mark.parametrize(
+    ("module", "query"), [("logistic", learning.train_baseline), ("clusters", learning.lure_clusters)]
+)
+def test_an_unsettled_fit_is_not_returned(spark, awkward_dir, monkeypatch, module, query):
+    monkeypatch.setattr(f"lurewatch.operators.{module}.MAX_ITERATIONS", 1)
+    with pytest.raises(ArithmeticError, match="not settled"):
+        query(spark, awkward_dir)
