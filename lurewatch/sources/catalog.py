@@ -9,6 +9,9 @@ from lurewatch.sources.tables import ANY_COMMIT, read_table
 # A backlog is taken in micro-batches of about this size, so that a stop loses little work.
 MICRO_BATCH_BYTES = 64 * 2**30
 
+# By default a stream silently ignores a file that is a week older than the newest one it has seen.
+_ANY_AGE = "3650000d"
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a standard table lies in a data folder."""
@@ -31,7 +34,11 @@ def read_checked(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 
 def read_stream(
-    spark: SparkSession, path: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    path: str,
+    name: str,
+    files_per_batch: int | None = None,
+    bytes_per_batch: int | None = MICRO_BATCH_BYTES,
 ) -> DataFrame:
     """The Parquet files that arrive at a path, as a stream with a standard table's schema.
 
@@ -39,11 +46,11 @@ def read_stream(
     are merged, like any redelivery.
     """
     storage.require(spark, path)
-    reader = spark.readStream.schema(TABLES[name])
+    reader = spark.readStream.schema(TABLES[name]).option("maxFileAge", _ANY_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    else:
-        reader = reader.option("maxBytesPerTrigger", MICRO_BATCH_BYTES)
+    elif bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     pattern = storage.literal_glob(path)
     if storage.is_file(spark, path):
         # The file source accepts a folder or a glob, but not the plain name of a file.
