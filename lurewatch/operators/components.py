@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lurewatch.operators.joins import lookup
-from lurewatch.sources.scratch import materialize
+from lurewatch.sources.scratch import discard, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -22,7 +22,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not edges.isEmpty():
         merges = materialize(_merges(edges, seed=len(steps)), "merges")
         steps.append(merges)
-        edges = _simplified(_renamed(edges, merges, "a", "b"))
+        finished, edges = edges, _simplified(_renamed(edges, merges, "a", "b"))
+        discard(finished)
 
     components = steps.pop() if steps else edges.toDF("node", "component")
     for merges in reversed(steps):

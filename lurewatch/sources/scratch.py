@@ -5,6 +5,8 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +15,7 @@ from lurewatch.sources import storage
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
+_folder_of_copy: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -30,7 +33,15 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     path = scratch_path(spark, purpose)
     frame.write.parquet(path)
     _made_in_scope.get([]).append(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    copy = spark.read.schema(frame.schema).parquet(path)
+    _folder_of_copy[copy] = path
+    return copy
+
+
+def discard(*copies: DataFrame) -> None:
+    """Remove copies that `materialize` returned, once nothing will read them again."""
+    for copy in copies:
+        storage.remove(copy.sparkSession, _folder_of_copy.pop(copy))
 
 
 @contextmanager
@@ -46,8 +57,7 @@ def tidy_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _made_in_scope.reset(outer)
         for path in made:
-            system, folder = storage.locate(spark, path)
-            system.delete(folder, True)
+            storage.remove(spark, path)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -57,5 +67,9 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="lurewatch-"))
-    return context.getCheckpointDir()
+    return _single_machine_folder()
+
+
+@cache
+def _single_machine_folder() -> str:
+    return f"file:{tempfile.mkdtemp(prefix='lurewatch-')}"

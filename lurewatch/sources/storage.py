@@ -72,6 +72,20 @@ def write_chunks(spark: SparkSession, path: str, chunks: Iterable[bytes]) -> Non
         stream.close()
 
 
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Rename a file or folder to a path that does not exist yet, creating its parent."""
+    system, target = locate(spark, new_path)
+    system.mkdirs(system.makeQualified(target).getParent())
+    if system.exists(target) or not system.rename(locate(spark, path)[1], target):
+        raise OSError(f"Could not move {path} to {new_path}")
+
+
+def remove(spark: SparkSession, own_folder: str) -> None:
+    """Remove a folder that this run made itself."""
+    system, location = locate(spark, own_folder)
+    system.delete(location, True)
+
+
 def locate(spark: SparkSession, path: str) -> tuple:
     """The Hadoop file system of a path, and the path as a Hadoop object."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
