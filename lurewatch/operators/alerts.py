@@ -8,7 +8,6 @@ history. The chain is cut into blocks of a few hours and solved in three steps:
 3. Every block assigns its own mails, again in parallel.
 """
 
-import math
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -26,10 +25,12 @@ QUIET_SECONDS = HOUR_SECONDS
 # A block lasts this many quiet periods, so it holds at most this many alerts of one sender.
 PERIODS_PER_BLOCK = 6
 
-# While a block has more instants than this, blasts are folded further, for as long as each fold
-# removes at least this share of all instants.
+# A sender is folded further, an hour at a time, while one of its blocks has more instants.
 MAX_BLOCK_INSTANTS = 500_000
-MIN_FOLD_GAIN = 0.02
+
+# If a day's folds leave the largest block as it is, the sender is busy without a pause, and its
+# blocks are sorted side by side instead.
+MAX_IDLE_FOLDS = 24
 
 _QUIET = QUIET_SECONDS * MICROS
 _LONG_AGO = -(2**62)
@@ -81,13 +82,16 @@ def _instants(risky: DataFrame) -> DataFrame:
             F.lit(False).alias("folded"),
         )
     )
-    before = math.inf
+    finished, largest = [], []
     while True:
-        sizes = instants.groupBy(*_BLOCK).count()
-        total, largest = sizes.agg(F.sum("count"), F.max("count")).first()
-        if not total or largest <= MAX_BLOCK_INSTANTS or total > (1 - MIN_FOLD_GAIN) * before:
-            return instants
-        instants, before = _fold_openings(instants), total
+        oversized = instants.groupBy(*_BLOCK).count().where(F.col("count") > MAX_BLOCK_INSTANTS)
+        largest.append(oversized.agg(F.max("count")).first()[0])
+        if not largest[-1] or largest.count(largest[-1]) > MAX_IDLE_FOLDS:
+            return union_all([*finished, instants])
+        busy = oversized.select("sender_address", F.lit(True).alias("busy")).distinct()
+        marked = lookup(instants, busy, ["sender_address"], "left")
+        finished.append(materialize(marked.where("busy IS NULL").drop("busy"), "alert-instants"))
+        instants = _fold_openings(marked.where("busy").drop("busy"))
 
 
 def _fold_openings(instants: DataFrame) -> DataFrame:
