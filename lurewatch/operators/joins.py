@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lurewatch.operators.bloom import possibly_among
 from lurewatch.operators.frames import input_bytes
 
 ROWS_PER_SALT = 10_000
@@ -59,7 +60,7 @@ def lookup(
 
 
 def prefilter(wide: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Drop rows that a later inner join with `wanted` will drop, if that needs no shuffle."""
+    """Drop most rows that a later inner join with `wanted` will drop, without shuffling them."""
     if not fits_broadcast(wanted):
-        return wide
+        return possibly_among(wide, wanted, key)
     return wide.join(F.broadcast(wanted.select(key)), key, "left_semi")

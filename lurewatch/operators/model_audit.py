@@ -16,8 +16,9 @@ from lurewatch.operators.answers import (
 )
 from lurewatch.operators.frames import once_per_mail, pin, spread
 from lurewatch.operators.intent import with_links
-from lurewatch.operators.joins import prefilter
+from lurewatch.operators.joins import lookup, prefilter
 from lurewatch.operators.scoring import assess, model_factors
+from lurewatch.sources.scratch import materialize
 
 WAIT_QUANTILES = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
 
@@ -74,8 +75,10 @@ def target_findings(mails: DataFrame, responses: DataFrame) -> DataFrame:
     """Targets that the model named but the mail lacks, and links that the model left out."""
     named = F.array_distinct(F.array_remove("graph.payload_targets", ""))
     targets = first_answers(responses).where(is_valid()).select("mail_id", named.alias("targets"))
+    targets = materialize(targets, "model-targets")
+    texts = prefilter(mails.select("mail_id", "subject", "body_text"), targets, "mail_id")
     audited = pin(
-        with_links(once_per_mail(prefilter(mails, responses, "mail_id")).join(targets, "mail_id")),
+        with_links(lookup(texts, targets, ["mail_id"])),
         text=search_text("subject", "body_text"),
         needles=F.transform("targets", lambda target: F.lower(target)),
     )
@@ -85,8 +88,10 @@ def target_findings(mails: DataFrame, responses: DataFrame) -> DataFrame:
         lambda url: ~F.exists("needles", lambda needle: F.lower(url).contains(needle)),
     )
     findings = F.create_map(F.lit("invented"), invented, F.lit("missed"), missed)
-    return audited.select("mail_id", F.explode(findings).alias("finding", "found")).select(
-        "mail_id", "finding", F.explode("found").alias("target")
+    return (
+        audited.select("mail_id", F.explode(findings).alias("finding", "found"))
+        .select("mail_id", "finding", F.explode("found").alias("target"))
+        .distinct()
     )
 
 

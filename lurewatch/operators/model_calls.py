@@ -16,10 +16,15 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from lurewatch.functions import prompts
 from lurewatch.operators.answers import answered
 from lurewatch.operators.frames import once_per_mail
-from lurewatch.operators.intent import with_links
+from lurewatch.operators.intent import texts_as_mails, with_links
+from lurewatch.operators.joins import lookup
+from lurewatch.schemas import HEADER_COLUMNS
 
 MAX_ATTEMPTS = 3
 
+# The sender that a prompt shows for a bare text.
+TEXT_SENDER = "unknown@example.com"
+
 _CALLS = pa.schema(
     {
         "mail_id": pa.int64(),
@@ -39,12 +44,10 @@ def pending_requests(mails: DataFrame, responses: DataFrame) -> DataFrame:
         F.count_distinct(F.when(~answered(), F.col("response_id"))).alias("failures"),
     )
     failures = F.zeroifnull("failures")
-    waiting = (
-        once_per_mail(mails)
-        .join(calls, "mail_id", "left")
-        .where(~F.col("answered").eqNullSafe(True) & (failures < MAX_ATTEMPTS))
-    )
-    requests = with_links(waiting).select(
+    is_waiting = ~F.col("answered").eqNullSafe(True) & (failures < MAX_ATTEMPTS)
+    shown = [name for name in (*HEADER_COLUMNS, "body_text", "links") if name in mails.columns]
+    waiting = lookup(mails.select("mail_id", *shown), calls, ["mail_id"], "left").where(is_waiting)
+    requests = with_links(once_per_mail(waiting)).select(
         "mail_id",
         (failures + 1).cast("int").alias("next_attempt"),
         prompts.mail_block(F.col("links")).alias("mail_block"),
@@ -52,6 +55,13 @@ def pending_requests(mails: DataFrame, responses: DataFrame) -> DataFrame:
     return requests.withColumn("prompt", prompts.prompt("mail_block"))
 
 
+def pending_text_requests(texts: DataFrame, responses: DataFrame) -> DataFrame:
+    """`pending_requests` for labelled texts, whose calls the log files under their `text_id`."""
+    headers = dict.fromkeys(HEADER_COLUMNS, F.lit("")) | {"sender": F.lit(TEXT_SENDER)}
+    mails = texts_as_mails(texts).withColumns({**headers, "mail_id": F.col("text_id")})
+    return pending_requests(mails, responses).withColumnRenamed("mail_id", "text_id")
+
+
 def call_model(
     requests: DataFrame,
     ask: Callable[[str], str | None],

@@ -25,6 +25,7 @@ from lurewatch.lexicon import (
 from lurewatch.operators import answers
 from lurewatch.operators.frames import once_per_mail, pin, spread
 from lurewatch.operators.intent import with_links, with_matches
+from lurewatch.operators.joins import prefilter
 
 
 def with_graph_factors(graphs: DataFrame, factors: tuple[Factor, ...] = FACTORS) -> DataFrame:
@@ -85,14 +86,12 @@ def judged_replies(responses: DataFrame) -> DataFrame:
 def model_factors(responses: DataFrame, about: DataFrame | None = None) -> DataFrame:
     """For each message whose answer is valid, its `model_name` and the factors as `model`.
 
-    Replies are normally judged before the shuffle, which keeps it narrow. When only a small part
-    of the log is wanted, `about` lists its `mail_id` values and the rest is never parsed.
+    Replies are judged before the shuffle, which keeps it narrow. When only a part of the log is
+    wanted, `about` lists its `mail_id` values, and nearly all of the rest is dropped unparsed.
     """
-    if about is None:
-        deciding = answers.first_calls(judged_replies(responses))
-    else:
-        deciding = judged_replies(answers.first_calls(responses).join(about.distinct(), "mail_id"))
-    valid = deciding.where(answers.is_valid())
+    if about is not None:
+        responses = prefilter(responses, about, "mail_id")
+    valid = answers.first_calls(judged_replies(responses)).where(answers.is_valid())
     return valid.select("mail_id", "model_name", F.struct(*FACTOR_NAMES).alias("model"))
 
 
@@ -126,9 +125,11 @@ def assess(
     return with_score(prefer_model(once_per_mail(factors), responses), weights)
 
 
-def high_risk_mails(mails: DataFrame, *keep: Column | str) -> DataFrame:
+def high_risk_mails(
+    mails: DataFrame, *keep: Column | str, weights: Weights = STANDARD_WEIGHTS
+) -> DataFrame:
     """`mail_id`, the `keep` columns and `score` of the mails whose offline band is HIGH."""
-    risky = with_score(with_heuristic_factors(spread(mails))).where(risk.is_high())
+    risky = with_score(with_heuristic_factors(spread(mails)), weights).where(risk.is_high())
     return once_per_mail(risky.select("mail_id", *keep, "score"))
 
 

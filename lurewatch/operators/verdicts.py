@@ -25,7 +25,7 @@ def current_labels(verdicts: DataFrame) -> DataFrame:
 
 
 def likely_labelled(mails: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """A superset of the labelled mails, narrowed only where that moves no text."""
+    """A superset of the labelled mails, found without moving any text."""
     return prefilter(mails, verdicts, "mail_id")
 
 
