@@ -1,13 +1,17 @@
 """Outputs that several jobs write in the same way."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lurewatch.operators.baseline import Baseline
-from lurewatch.operators.frames import cached, concurrently
-from lurewatch.sources.tables import read_table, write_table
+from lurewatch.operators.frames import concurrently, union_all
+from lurewatch.sources import storage
+from lurewatch.sources.publish import draft_for, publish, write_table
+from lurewatch.sources.tables import read_table
+
+_ACCEPTED = "accepted"
 
 
 def write_tables(output: str, **tables: DataFrame) -> dict[str, DataFrame]:
@@ -18,16 +22,31 @@ def write_tables(output: str, **tables: DataFrame) -> dict[str, DataFrame]:
 
 
 def write_with_quarantine(
-    rows: DataFrame, output: str, name: str, identity: Sequence[str]
+    rows: DataFrame,
+    output: str,
+    name: str,
+    identity: Sequence[str],
+    also_refused: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
-    """Write rows without a `reason` as the named table, and the rest's identity to quarantine."""
-    refused = F.col("reason").isNotNull()
-    with cached(rows):
-        tables = {
-            name: rows.where(~refused).drop("reason"),
-            "quarantine": rows.where(refused).select(*identity, "reason"),
-        }
-        return write_tables(output, **tables)[name]
+    """Write rows without a `reason` as the named table, and the rest's identity to quarantine.
+
+    The rows are computed and written once, into a folder per reason. `also_refused` is shown all
+    of them as stored, and returns further rows for the quarantine.
+    """
+    spark, path = rows.sparkSession, f"{output}/{name}"
+    draft, schema = draft_for(spark, path), rows.drop("reason").schema
+    rows.fillna({"reason": _ACCEPTED}).write.partitionBy("reason").parquet(f"{draft}/rows")
+    stored = spark.read.schema(rows.schema).parquet(storage.literal_glob(f"{draft}/rows"))
+    refused = [stored.where(F.col("reason") != _ACCEPTED).select(*identity, "reason")]
+    if also_refused:
+        refused.append(also_refused(stored))
+    write_table(union_all(refused), f"{output}/quarantine")
+    accepted = f"{draft}/rows/reason={_ACCEPTED}"
+    if not storage.exists(spark, accepted):
+        rows.drop("reason").limit(0).write.parquet(accepted)
+    table = publish(spark, accepted, path, schema)
+    storage.remove(spark, draft)
+    return table
 
 
 def save_model(spark: SparkSession, model: Baseline, path: str) -> None:

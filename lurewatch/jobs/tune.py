@@ -10,7 +10,7 @@ from lurewatch.operators import weighting
 from lurewatch.operators.scoring import assess
 from lurewatch.operators.verdicts import assess_labelled
 from lurewatch.sources import catalog
-from lurewatch.sources.tables import write_table
+from lurewatch.sources.publish import write_table
 from lurewatch.sources.weights import write_weights
 
 

@@ -1,4 +1,4 @@
-"""Result tables: Parquet folders that change atomically and are never overwritten.
+"""Tables that change batch by batch: Parquet folders with atomic appends and upserts.
 
 A table is a folder of commits. Each commit is one ordinary Spark write into a new subfolder
 named after the batches that it covers, and counts once its `_SUCCESS` file exists. A job that
@@ -137,7 +137,9 @@ class Table:
         folder = f"{self.path}/{name}"
         layout = {"schema": changes.schema.jsonValue(), "key": self.key}
         storage.write_text(self.spark, f"{folder}/{_LAYOUT_FILE}", json.dumps(layout))
-        writer = changes.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        # In key order, Parquet's statistics let a read skip all but the keys that it asks for.
+        ordered = changes.orderBy(*self.key) if self.key else changes
+        writer = ordered.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(folder, mode="append", partitionBy=self.partition_by or None)
         [commit] = self._complete_commits(name)
         self._schema = changes.schema
@@ -172,11 +174,6 @@ class Table:
         return rows.select([name for name in self._schema.names if name != "_deleted"])
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the table at a path and return its stored rows."""
-    return Table(rows.sparkSession, path).replace(rows)
-
-
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a table that a job wrote, or any plain Parquet file or folder."""
     storage.require(spark, path)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from lurewatch.operators.frames import concurrently
 from lurewatch.sources import scratch, tables
-from lurewatch.sources.tables import Table, read_table, write_table
+from lurewatch.sources.publish import SUPERSEDED, write_table
+from lurewatch.sources.tables import Table, read_table
 from tests.support import frame, rows_of
 
 
@@ -23,11 +24,18 @@ def contents(result) -> list[tuple]:
 
 def test_a_rerun_replaces_the_table_without_deleting_files(spark, tmp_path):
     path = str(tmp_path / "odd [name] {x}")
-    first = write_table(pairs(spark, a=1), path)
+    write_table(pairs(spark, a=1), path)
     write_table(pairs(spark, b=2), path)
     assert contents(read_table(spark, path)) == [("b", 2)]
-    assert contents(first) == [("a", 1)]
-    assert len(Table(spark, path).obsolete_folders()) == 1
+    [earlier] = (tmp_path / SUPERSEDED).iterdir()
+    assert contents(read_table(spark, str(earlier))) == [("a", 1)]
+
+
+def test_a_folder_of_other_files_is_not_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(ValueError, match="not an earlier result"):
+        write_table(pairs(spark, a=1), str(tmp_path))
+    assert [path.name for path in tmp_path.iterdir()] == ["notes.txt"]
 
 
 def test_a_failed_write_leaves_the_last_complete_table(spark, tmp_path):
