@@ -25,7 +25,7 @@ def records(content: Column | str) -> Column:
 
 def ends_in_quotes(line: Column) -> Column:
     """True when a line that begins a record stops inside a quoted field."""
-    return line.rlike(rf'\A\ufeff?+(?:{_FIELD},)*+"{_QUOTED_TEXT}\z')
+    return line.rlike(rf'\A(?:{_FIELD},)*+"{_QUOTED_TEXT}\z')
 
 
 def fields(record: Column | str) -> Column:

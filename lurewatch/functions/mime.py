@@ -70,7 +70,7 @@ def _unpack_or_explain(raw: bytes | None) -> dict | None:
         return None if raw is None else _unpack(raw)
     except Exception as error:
         # Mail is hostile input, and one message must not fail the task of thousands of others.
-        return {"error": f"malformed: {error!a}"}
+        return {"error": f"malformed: {type(error).__name__}"}
 
 
 def _unpack(raw: bytes) -> dict:

@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lurewatch.jobs.inputs import read_mailbox_pieces
-from lurewatch.jobs.outputs import write_tables, write_with_quarantine
-from lurewatch.operators import datasets
-from lurewatch.operators.frames import cached, spread
+from lurewatch.jobs.inputs import read_csv, read_mailboxes
+from lurewatch.jobs.outputs import write_with_quarantine
+from lurewatch.operators.frames import spread, union_all
 from lurewatch.operators.mailboxes import parse_pieces, piece_digests
 from lurewatch.operators.messages import RECORD_COLUMNS, message_defects, parse_messages
 from lurewatch.sources import files
-from lurewatch.sources.tables import write_table
+from lurewatch.sources.publish import write_table
+from lurewatch.sources.scratch import materialize
+from lurewatch.sources.tables import read_table
 
 EML_IDENTITY = ("mail_id", "path")
 MBOX_IDENTITY = ("mbox_id", "msg_index", "path")
@@ -18,9 +19,10 @@ MBOX_IDENTITY = ("mbox_id", "msg_index", "path")
 
 def ingest_eml(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Parse single-message files into `output/records`, leaving out all raw bytes."""
+    unread = files.unread_eml(spark, source)
     parsed = parse_messages(spread(files.read_eml(spark, source)))
     records = parsed.select(*EML_IDENTITY, *RECORD_COLUMNS, "reason")
-    return write_with_quarantine(records, output, "records", EML_IDENTITY)
+    return write_with_quarantine(records, output, "records", EML_IDENTITY, unread)
 
 
 def ingest_mbox(spark: SparkSession, source: str, output: str) -> DataFrame:
@@ -28,41 +30,38 @@ def ingest_mbox(spark: SparkSession, source: str, output: str) -> DataFrame:
 
     Each record gets a `mail_id`, so that the table can be fed to the jobs on stored mail.
     """
-    parsed = parse_pieces(read_mailbox_pieces(spark, source))
-    mail_id = F.xxhash64("mbox_id", "msg_index").alias("mail_id")
-    records = parsed.select(mail_id, *MBOX_IDENTITY, *RECORD_COLUMNS, "reason")
+    columns = (*MBOX_IDENTITY, *RECORD_COLUMNS, "reason")
+    parsed = read_mailboxes(spark, source, lambda pieces: parse_pieces(pieces).select(*columns))
+    records = parsed.select(F.xxhash64("mbox_id", "msg_index").alias("mail_id"), *columns)
     return write_with_quarantine(records, output, "records", MBOX_IDENTITY)
 
 
 def index_mbox(spark: SparkSession, source: str, output: str) -> DataFrame:
     """List the messages of mailbox archives with their checksums in `output/messages`."""
-    return write_table(piece_digests(read_mailbox_pieces(spark, source)), f"{output}/messages")
+    digests = read_mailboxes(spark, source, piece_digests)
+    return write_table(digests.where("msg_index IS NOT NULL"), f"{output}/messages")
 
 
 def audit_eml(spark: SparkSession, source: str, output: str) -> DataFrame:
     """List the malformed single-message files in `output/defects`."""
-    return write_table(message_defects(spread(files.read_eml(spark, source))), f"{output}/defects")
+    unread = files.unread_eml(spark, source)
+    judged = message_defects(spread(files.read_eml(spark, source)))
+    if unread:
+        judged = materialize(judged, "judged-files")
+        judged = union_all([judged, unread(judged).withColumnRenamed("reason", "defect")])
+    return write_table(judged.where("defect IS NOT NULL"), f"{output}/defects")
 
 
 def ingest_csv(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Load labelled CSV files into `output/records`; return good and bad records with `status`."""
-    csv_files = files.read_csv_files(spark, source)
-    with cached(datasets.parse_csv_files(csv_files).drop("text_id")) as records:
-        stored = write_tables(
-            output,
-            records=records.where("status = 'ok'").drop("status"),
-            quarantine=csv_quarantine(csv_files, records),
-        )
-    bad_records = stored["quarantine"].where("row_no IS NOT NULL").drop("path")
-    good_records = stored["records"].withColumn("status", F.lit("ok"))
-    return good_records.unionByName(bad_records.withColumnRenamed("reason", "status"))
-
-
-def csv_quarantine(csv_files: DataFrame, records: DataFrame) -> DataFrame:
-    """The bad records, and the rejected files with their `path` and a null `row_no`."""
-    rejected = datasets.check_headers(csv_files).where("reason IS NOT NULL")
-    return (
-        records.where("status != 'ok'")
-        .withColumnRenamed("status", "reason")
-        .unionByName(rejected.select("dataset_id", "path", "reason"), allowMissingColumns=True)
-    )
+    checked, records = read_csv(spark, source)
+    columns = records.drop("text_id", "status").columns
+    records = records.select(*columns, F.nullif("status", F.lit("ok")).alias("reason"))
+    good = write_with_quarantine(records, output, "records", columns, lambda _: rejected(checked))
+    bad = read_table(spark, f"{output}/quarantine").where("row_no IS NOT NULL")
+    return good.withColumn("status", F.lit("ok")).union(bad.select(*columns, "reason"))
+
+
+def rejected(checked: DataFrame) -> DataFrame:
+    """The quarantine rows of CSV files that are unfit as a whole."""
+    return checked.where("reason IS NOT NULL").select("dataset_id", "path", "reason")

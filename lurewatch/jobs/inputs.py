@@ -4,15 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lurewatch.operators import datasets, mailboxes
+from lurewatch.operators.csv_lines import assemble_records
+from lurewatch.operators.frames import Step
 from lurewatch.operators.ordering import with_position
 from lurewatch.schemas import MAIL_RECORD, TABLES, require_columns
 from lurewatch.sources import catalog, files, storage
 from lurewatch.sources.scratch import materialize
 from lurewatch.sources.tables import is_table, read_table
 
-# A dataset with a larger file than this is read line by line, by many tasks to a file.
-WHOLE_CSV_BYTES = 128 * 2**20
-
 # Rows of CSV files without ids are numbered by file and then by row, with this many bits for rows.
 _ROW_BITS = 32
 
@@ -30,12 +29,24 @@ def read_responses(spark: SparkSession, source: str | None) -> DataFrame:
     return catalog.read_checked(spark, source, "model_responses")
 
 
-def read_mailbox_pieces(spark: SparkSession, source: str) -> DataFrame:
-    """The numbered messages of an `mbox_files` table, an .mbox file or a folder of them."""
+def read_mailboxes(spark: SparkSession, source: str, digest: Step) -> DataFrame:
+    """Apply a row-by-row step to the messages of an `mbox_files` table, a file or a folder."""
     if is_table(spark, source):
-        return mailboxes.split_archives(catalog.read_checked(spark, source, "mbox_files"))
+        return digest(mailboxes.split_archives(catalog.read_checked(spark, source, "mbox_files")))
     segments = files.read_mbox_segments(spark, source)
-    return mailboxes.split_segments(segments, files.list_mailboxes(spark, source))
+    return mailboxes.split_segments(segments, files.list_mailboxes(spark, source), digest)
+
+
+def read_csv(
+    spark: SparkSession, source: str, keep_quoted_empty: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """The checked files and the parsed records of a `dataset_files` table, a file or a folder."""
+    if is_table(spark, source):
+        csv_files = catalog.read_checked(spark, source, "dataset_files")
+        return datasets.check_headers(csv_files), datasets.parse_csv_files(csv_files)
+    lines = files.read_csv_lines(spark, source)
+    csv_files, records = assemble_records(lines, files.list_csv(spark, source))
+    return datasets.check_headers(csv_files), datasets.parse_records(records, keep_quoted_empty)
 
 
 def read_labelled(spark: SparkSession, source: str) -> DataFrame:
@@ -68,17 +79,12 @@ def _labelled_table(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _csv(spark: SparkSession, source: str) -> DataFrame:
-    if files.largest_csv_bytes(spark, source) > WHOLE_CSV_BYTES:
-        csv_files = datasets.portion_csv(files.read_csv_lines(spark, source))
-    else:
-        csv_files = files.read_csv_files(spark, source)
-    checked = datasets.check_headers(csv_files).select("reason", "path")
-    worst = checked.orderBy(F.desc_nulls_last("reason"), "path").first()
+    checked, records = read_csv(spark, source, keep_quoted_empty=True)
+    worst = checked.select("reason", "path").orderBy(F.desc_nulls_last("reason"), "path").first()
     if worst is None:
         raise ValueError(f"The dataset at {source} holds no CSV file")
     if worst.reason:
         raise ValueError(f"{worst.path} needs the columns text and label: {worst.reason}")
-    records = datasets.parse_csv_files(csv_files, keep_quoted_empty=True)
     place = F.shiftleft("dataset_id", _ROW_BITS) + F.col("row_no")
     # A record with surplus fields was probably cut in the wrong places, so its label is void.
     label = F.when(F.col("status") != "extra_fields", F.col("label"))

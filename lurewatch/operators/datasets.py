@@ -4,15 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lurewatch.functions import delimited
-from lurewatch.functions.text import decode_utf8, empty_to_null
+from lurewatch.functions.text import empty_to_null
 from lurewatch.operators.frames import pin, rebalance
-from lurewatch.operators.joins import lookup
-from lurewatch.operators.ordering import with_position, with_running
-from lurewatch.sources.scratch import materialize
+from lurewatch.schemas import UNREADABLE
 
 LABELS = (0, 1)
 CSV_COLUMNS = ("text_id", "text", "label", "subtype")
-LINES_PER_PORTION = 10_000
 
 
 def usable(texts: DataFrame) -> DataFrame:
@@ -26,43 +23,48 @@ def unusable(texts: DataFrame) -> DataFrame:
 
 
 def check_headers(files: DataFrame) -> DataFrame:
-    """Add each file's `header` names, and a `reason` where the file has to be rejected."""
-    names = F.transform(delimited.fields(delimited.first_record("content")), delimited.unquote)
-    return pin(files, header=names).withColumn(
-        "reason",
-        F.when(F.col("content").isNull(), "unreadable")
+    """Add the `layout` of each file's header, and a `reason` where the file has to be rejected."""
+    headed = pin(files, header=delimited.first_record("content"))
+    reason = (
+        F.when(F.col("content").isNull(), UNREADABLE)
         .when(F.col("content") == "", "empty")
-        .when(~F.array_contains("header", "text"), "no_text_column")
-        .when(~F.array_contains("header", "label"), "no_label_column"),
+        .when(F.col("layout.text") == 0, "no_text_column")
+        .when(F.col("layout.label") == 0, "no_label_column")
     )
+    return with_layout(headed).withColumn("reason", reason)
 
 
-def parse_csv_files(files: DataFrame, keep_quoted_empty: bool = False) -> DataFrame:
-    """One row per record of each accepted file, typed and with a `status`.
+def with_layout(rows: DataFrame) -> DataFrame:
+    """Replace `header` with its `layout`: its width, and each known column's place from 1 or 0."""
+    named = pin(rows, header=F.transform(delimited.fields("header"), delimited.unquote))
+    places = (F.array_position("header", name).cast("int").alias(name) for name in CSV_COLUMNS)
+    return pin(named, layout=F.struct(F.size("header").alias("width"), *places)).drop("header")
+
+
+def parse_csv_files(files: DataFrame) -> DataFrame:
+    """`parse_records` for files that are held whole in a `content` column."""
+    numbered = F.posexplode(delimited.records("content")).alias("row_no", "record")
+    records = check_headers(files).where("reason IS NULL").select("dataset_id", "layout", numbered)
+    return parse_records(rebalance(records.where("row_no > 0"), "dataset_id", "row_no"))
+
+
+def parse_records(records: DataFrame, keep_quoted_empty: bool = False) -> DataFrame:
+    """Each `record` of a file whose `layout` has a text and a label, typed and with a `status`.
 
     `text_id` is null unless a file has such a column. An empty field is null; with
     `keep_quoted_empty`, one written as two quotes is the empty string, as Spark writes it.
     """
-    places = {f"{name}_at": F.array_position("header", name).cast("int") for name in CSV_COLUMNS}
-    accepted = check_headers(files).where(F.col("reason").isNull())
-    records = (
-        accepted.select("dataset_id", "content", "header")
-        .withColumns({**places, "width": F.size("header")})
-        .select("*", F.posexplode(delimited.records("content")).alias("row_no", "record"))
-        .where("row_no > 0")
-        .drop("content", "header")
-    )
 
     def value(name: str) -> Column:
-        field = F.get("fields", F.col(f"{name}_at") - 1)
+        field = F.get("fields", F.col("layout")[name] - 1)
         if keep_quoted_empty:
             return delimited.unquote(empty_to_null(field))
         return empty_to_null(delimited.unquote(field))
 
-    split = rebalance(records, "dataset_id", "row_no")
-    split = split.withColumn("fields", delimited.fields("record"))
+    accepted = records.where("layout.text > 0 AND layout.label > 0")
+    split = accepted.withColumn("fields", delimited.fields("record"))
     digit = F.trim("label")
-    surplus = F.when(F.size("fields") > F.col("width"), "extra_fields")
+    surplus = F.when(F.size("fields") > F.col("layout.width"), "extra_fields")
     return (
         pin(split, **{name: value(name) for name in CSV_COLUMNS})
         .withColumn("label", F.when(digit.isin(*map(str, LABELS)), digit.cast("int")))
@@ -78,53 +80,6 @@ def parse_csv_files(files: DataFrame, keep_quoted_empty: bool = False) -> DataFr
     )
 
 
-def portion_csv(lines: DataFrame) -> DataFrame:
-    """Regroup the lines of large CSV files as small files with the same header and records.
-
-    The result has the shape of `dataset_files`, with ids that follow the order of the records.
-    """
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))
-    portions = materialize(
-        _with_record_start(lines)
-        .groupBy("path", F.floor(F.col("record_start") / LINES_PER_PORTION).alias("portion"))
-        .agg(F.concat(F.array_join(in_order.line, "\n"), F.lit("\n")).alias("content")),
-        "csv-portions",
-    )
-    header = delimited.first_record("content").alias("header")
-    places = with_position(portions.select("path", "portion"), [], ["path", "portion"])
-    headed = lookup(places, portions.where("portion = 0").select("path", header), ["path"])
-    content = F.concat_ws("\n", F.when(F.col("portion") > 0, F.col("header")), "content")
-    return portions.join(headed, ["path", "portion"]).select(
-        F.col("position").alias("dataset_id"), "path", content.alias("content")
-    )
-
-
-def _with_record_start(lines: DataFrame) -> DataFrame:
-    """Add each `line`'s `line_no` and the number of the line on which its record starts.
-
-    A line either keeps the state of being inside quotes, flips it, or settles it whatever it was.
-    So a line starts in the state that was last settled, flipped by the lines since.
-    """
-
-    def running(rows: DataFrame, sums: dict, maxima: dict) -> DataFrame:
-        totalled = with_running(rows, ["path"], ["segment"], sums, maxima, F.col("block"))
-        return materialize(totalled, "csv-lines")
-
-    line, line_no, flips = F.col("line"), F.col("line_no"), F.col("flips")
-    rows = pin(
-        lines.withColumn("line", decode_utf8(F.col("content"))).drop("content"),
-        opens=delimited.ends_in_quotes(line),
-        stays_open=delimited.ends_in_quotes(F.concat(F.lit('"'), line)),
-    )
-    opens, stays_open = F.col("opens"), F.col("stays_open")
-    rows = running(rows, {"line_no": F.lit(1), "flips": (opens & ~stays_open).cast("int")}, {})
-    settling = F.struct(line_no, (flips + opens.cast("int")).alias("parity"))
-    rows = running(rows, {}, {"settled": F.when(opens == stays_open, settling)})
-    own_start = F.when((flips + F.zeroifnull("settled.parity")).bitwiseAND(1) == 0, line_no)
-    rows = running(rows, {}, {"earlier_start": own_start})
-    return rows.withColumn("record_start", F.coalesce(own_start, "earlier_start"))
-
-
 def _flaw() -> Column:
     bad_label = F.col("label").isNull() | ~F.col("label").isin(*LABELS)
     return F.when(F.col("text").isNull(), "no_text").when(bad_label, "bad_label")

@@ -9,6 +9,8 @@ from functools import reduce
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 
+Step = Callable[[DataFrame], DataFrame]
+
 # Spark does not cut files into splits smaller than this.
 MIN_SPLIT_BYTES = 4 * 2**20
 

@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lurewatch.functions.text import SPACE_CLASS, decode_utf8
-from lurewatch.operators.frames import pin, rebalance, spread
+from lurewatch.operators.frames import Step, pin, rebalance
+from lurewatch.operators.joins import lookup
 from lurewatch.operators.messages import parse_messages
 from lurewatch.sources.scratch import materialize
 
@@ -40,30 +41,41 @@ def split_archives(archives: DataFrame, strict_separator: bool = False) -> DataF
     return pin(rebalance(cut, "mbox_id", "msg_index"), piece=_decoded(F.col("piece")))
 
 
-def split_segments(segments: DataFrame, archives: DataFrame) -> DataFrame:
-    """Split archives that were read in segments, so that none is ever in one task's memory.
+def split_segments(segments: DataFrame, archives: DataFrame, digest: Step) -> DataFrame:
+    """Split archives that were read in segments, and `digest` each piece where it was read.
 
-    Messages are numbered within each block of a file and then shifted by the blocks before. An
-    archive whose segments fall short of its listed `length` counts as unreadable as a whole.
+    `digest` returns one row for each that it gets, and passes `mbox_id` and `msg_index` on without
+    looking at them. Only its results are stored and numbered, from each block's count of pieces.
+    An archive whose segments fall short of its listed `length` counts as unreadable as a whole.
     """
-    pieces = materialize(_pieces_by_block(segments), "mailbox-pieces")
+    results = materialize(digest(_placed_pieces(segments)), "mailbox-results")
+    results = results.withColumn("block", F.col("msg_index.block"))
     archive = Window.partitionBy("mbox_id")
-    whole_blocks = (
-        pieces.groupBy("mbox_id", "block", "block_bytes")
-        .agg(F.count("piece").alias("pieces"))
-        .withColumn("offset", F.sum("pieces").over(archive.orderBy("block")) - F.col("pieces"))
-        .withColumn("bytes_read", F.sum("block_bytes").over(archive))
+    earlier = F.sum("pieces").over(archive.orderBy("block")) - F.col("pieces")
+    whole_blocks = materialize(
+        results.select("mbox_id", "msg_index.*")
+        .groupBy("mbox_id", "block")
+        .agg(
+            F.count("serial").alias("pieces"),
+            F.min("serial").alias("first_serial"),
+            F.sum("bytes").alias("bytes"),
+        )
+        .withColumn("shift", earlier - F.col("first_serial"))
+        .withColumn("bytes_read", F.sum("bytes").over(archive))
         .join(archives, "mbox_id")
         .where("bytes_read >= length")
+        .select("mbox_id", "block", "shift"),
+        "mailbox-blocks",
     )
-    index = (F.col("offset") + F.col("place")).cast("int")
-    return (
-        spread(pieces.where(F.col("piece").isNotNull()))
-        .join(whole_blocks, ["mbox_id", "block"])
-        .select("mbox_id", "path", index.alias("msg_index"), "piece")
-        .unionByName(archives.join(whole_blocks, "mbox_id", "left_anti"), allowMissingColumns=True)
-        .drop("length")
+    numbered = (
+        lookup(results.where("msg_index.serial IS NOT NULL"), whole_blocks, ["mbox_id", "block"])
+        .withColumn("msg_index", F.expr("int(msg_index.serial + shift)"))
+        .drop("block", "shift")
     )
+    unreadable = archives.join(whole_blocks, "mbox_id", "left_anti").selectExpr(
+        "mbox_id", "path", "int(NULL) AS msg_index", "string(NULL) AS piece"
+    )
+    return digest(unreadable).unionByName(numbered)
 
 
 def parse_pieces(pieces: DataFrame) -> DataFrame:
@@ -73,7 +85,7 @@ def parse_pieces(pieces: DataFrame) -> DataFrame:
 
 def piece_digests(pieces: DataFrame) -> DataFrame:
     """Envelope line, length and checksum of every piece, to audit a split without the texts."""
-    return pieces.where(F.col("piece").isNotNull()).select(
+    return pieces.select(
         "mbox_id",
         "msg_index",
         _envelope(),
@@ -105,15 +117,24 @@ def _decoded(raw_piece: Column) -> Column:
     return decode_utf8(F.encode(raw_piece, _BYTEWISE))
 
 
-def _pieces_by_block(segments: DataFrame) -> DataFrame:
-    """The reader swallowed a line feed and 'From ' in front of all but a file's first segment."""
-    block = Window.partitionBy("mbox_id", "block")
-    opens_file = (F.col("block") == 0) & (F.col("segment") == F.min("segment").over(block))
-    swallowed = F.when(opens_file, b"").otherwise(ENVELOPE_START.encode())
-    block_bytes = F.sum(F.octet_length("content") + 1 + len(ENVELOPE_START)).over(block)
-    return (
-        segments.withColumns({"whole": F.concat(swallowed, "content"), "block_bytes": block_bytes})
-        .select("*", F.posexplode_outer(_raw_pieces(F.col("whole"))).alias("index", "piece"))
-        .withColumn("place", F.count("piece").over(block.orderBy("segment", "index")) - 1)
-        .select("mbox_id", "block", "block_bytes", "place", _decoded(F.col("piece")).alias("piece"))
+def _placed_pieces(segments: DataFrame) -> DataFrame:
+    """Pieces whose `msg_index` holds their block, a serial number and the bytes read for them.
+
+    The reader swallowed a line feed and 'From ' in front of all but a file's first segment. Only
+    that one can be blank, so the serial numbers of a block's pieces have no gaps.
+    """
+    swallowed = F.when(F.col("opens_file"), b"").otherwise(ENVELOPE_START.encode())
+    pieces = segments.select(
+        "mbox_id",
+        "path",
+        "block",
+        (F.octet_length("content") + 1 + len(ENVELOPE_START)).alias("bytes"),
+        F.posexplode_outer(_raw_pieces(F.concat(swallowed, "content"))).alias("index", "piece"),
+    )
+    place = F.struct(
+        "block",
+        F.when(F.isnotnull("piece"), F.monotonically_increasing_id()).alias("serial"),
+        F.when(F.zeroifnull("index") == 0, F.col("bytes")).alias("bytes"),
     )
+    placed = pieces.select("mbox_id", "path", place.alias("msg_index"), "piece")
+    return pin(placed, piece=_decoded(F.col("piece")))

@@ -8,9 +8,8 @@ from lurewatch.functions.links import extract_links
 from lurewatch.functions.mime import unpack_message
 from lurewatch.functions.text import empty_to_null
 from lurewatch.operators.frames import pin
-from lurewatch.schemas import HEADER_COLUMNS
+from lurewatch.schemas import HEADER_COLUMNS, UNREADABLE
 
-UNREADABLE = "unreadable"
 RECORD_COLUMNS = (*HEADER_COLUMNS, "body_text", "links", "attachments")
 
 
@@ -43,7 +42,7 @@ def attachment_rows(records: DataFrame) -> DataFrame:
 
 
 def message_defects(files: DataFrame) -> DataFrame:
-    """The malformed files, each with the most basic thing that is wrong with it."""
+    """Each file's most basic `defect`, which is null for a well-formed one."""
     message = F.col("message")
     declared_multipart = F.get(message.parts, 0).mime_type.startswith("multipart/")
     defect = (
@@ -55,8 +54,7 @@ def message_defects(files: DataFrame) -> DataFrame:
         .when(empty_to_null(message.sender).isNull(), "no_sender")
     )
     sized = files.withColumn("size_bytes", F.octet_length("content").cast("bigint"))
-    judged = _unpacked(sized).select("mail_id", "path", defect.alias("defect"), "size_bytes")
-    return judged.where(F.col("defect").isNotNull())
+    return _unpacked(sized).select("mail_id", "path", defect.alias("defect"), "size_bytes")
 
 
 def _unpacked(files: DataFrame) -> DataFrame:

@@ -10,6 +10,9 @@ GRAPH_FIELDS = GRAPH_TEXT_FIELDS + GRAPH_LIST_FIELDS
 
 HEADER_COLUMNS = ("sender", "reply_to", "return_path", "subject", "date_header")
 
+# The reason under which a file that could not be read is quarantined.
+UNREADABLE = "unreadable"
+
 # A stored mail, whether the gateway or an ingest job wrote it.
 MAIL_RECORD = (
     "mail_id bigint, sender string, reply_to string, return_path string, subject string, "
@@ -33,6 +36,8 @@ TABLES = {
     "dataset_files": "dataset_id bigint, path string, content string",
     "weight_profiles": "profile string, factor string, weight int",
     "custom_factors": "factor string, field_name string, terms array<string>, weight int",
+    "mail_arrivals": "arrival_id bigint, mail_id bigint, batch_no int",
+    "held_mails": "held_id bigint, mailbox_id bigint, received_at timestamp, sender string",
     "pages": "page_id bigint, url string, html string",
 }
 

@@ -1,101 +1,103 @@
-"""Raw input files, read into the same shapes as the tables that hold them.
+"""Raw input files, read where they are parsed.
 
 A source is a Parquet table, a single file, or a folder that is searched recursively. Spark's
 readers pass over empty files in silence, and over unreadable ones if told not to fail. What was
-read is therefore checked against the listing, so that every file is accounted for.
+read is therefore checked against the listing, by path alone, so that every file is accounted for.
 """
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lurewatch.functions.text import decode_utf8
+from lurewatch.schemas import UNREADABLE
 from lurewatch.sources import catalog, storage
 from lurewatch.sources.tables import is_table
 
 # A mailbox is read in segments that end where the next envelope line begins.
 MBOX_SEPARATOR = "\nFrom "
 
-# A drop folder is taken in batches of at most this many files, which bounds the list of paths.
-FILES_PER_BATCH = 100_000
-
-# The JVM cannot hold a larger file in one value, so it counts as unreadable.
-MAX_VALUE_BYTES = 2**31 - 2**20
+# The JVM cannot hold a larger message in one value. Mailboxes and CSV files have no limit.
+MAX_MESSAGE_BYTES = 2**31 - 2**20
+TOO_LARGE = "too_large"
 
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _SKIP_UNREADABLE = {"ignoreCorruptFiles": "true", "ignoreMissingFiles": "true"}
 
 
 def read_eml(spark: SparkSession, source: str) -> DataFrame:
-    """Single-message files as `eml_files` rows. A file's id is a hash of its path and time."""
+    """Single-message files as `eml_files` rows. A file's id is a hash of its path and time.
+
+    A file that cannot be read gives no row; `unread_eml` finds those afterwards.
+    """
     if is_table(spark, source):
         return catalog.read_checked(spark, source, "eml_files")
-    return _as_eml(_whole_files(spark, source, "eml"))
+    files = _binary_files(spark, source, "eml")
+    return _messages(files, _listing(files))
 
 
-def read_csv_files(spark: SparkSession, source: str) -> DataFrame:
-    """CSV files as `dataset_files` rows, numbered from 0 in the order of their paths."""
+def unread_eml(spark: SparkSession, source: str) -> Callable[[DataFrame], DataFrame] | None:
+    """`missing_from` for the files of a source, or None for a table, which skips nothing."""
     if is_table(spark, source):
-        return catalog.read_checked(spark, source, "dataset_files")
-    return _whole_files(spark, source, "csv").select(
-        F.col("file_no").alias("dataset_id"), "path", decode_utf8(F.col("content")).alias("content")
-    )
+        return None
+    listed = list_eml(spark, source)
+    return lambda results: missing_from(results, listed)
 
 
-def list_mailboxes(spark: SparkSession, source: str) -> DataFrame:
-    """`mbox_id`, `path` and `length` of every mailbox file that is not empty."""
-    return _binary_files(spark, source, "mbox").select(_mbox_id(), _uri(), "length")
+def list_eml(spark: SparkSession, source: str) -> DataFrame:
+    """`mail_id`, `path`, `modified_at` and `length` of every message file; none is opened."""
+    return _listing(_binary_files(spark, source, "eml")).withColumn("mail_id", _mail_id())
 
 
-def read_mbox_segments(spark: SparkSession, source: str) -> DataFrame:
-    """Mailbox files as rows (mbox_id, block, segment, content), read by many tasks to a file.
+def read_listed_eml(batch: DataFrame) -> DataFrame:
+    """`read_eml` for some rows of `list_eml`, whose number the caller has bounded."""
+    spark, filled = batch.sparkSession, batch.where("length > 0").select("location")
+    locations = [storage.literal_glob(location) for (location,) in filled.collect()]
+    return _messages(spark.read.load(locations, "binaryFile", **_SKIP_UNREADABLE), batch)
 
-    `block` and `segment` order the rows of a file. What cannot be read is left out.
-    """
-    reader = spark.read.options(**_selection(spark, source, "mbox"), **_SKIP_UNREADABLE)
-    return _segments(reader.text(storage.literal_glob(source), lineSep=MBOX_SEPARATOR), _mbox_id())
 
+def missing_from(results: DataFrame, listed: DataFrame) -> DataFrame:
+    """`mail_id`, `path` and the `reason` of the listed message files that have no result."""
+    reason = F.when(F.col("length") > MAX_MESSAGE_BYTES, TOO_LARGE).otherwise(UNREADABLE)
+    unread = listed.join(results.select("path"), "path", "left_anti")
+    return unread.select("mail_id", "path", reason.alias("reason"))
 
-def read_csv_lines(spark: SparkSession, source: str) -> DataFrame:
-    """CSV files as rows (path, block, segment, content), one per line, however large they are."""
-    reader = spark.read.options(**_selection(spark, source, "csv"))
-    return _segments(reader.text(storage.literal_glob(source), lineSep="\n"), _uri())
 
+def list_mailboxes(spark: SparkSession, source: str) -> DataFrame:
+    """`mbox_id`, `path` and `length` of every mailbox file that is not empty."""
+    return _binary_files(spark, source, "mbox").select(_mbox_id(), _uri(), "length")
 
-def largest_csv_bytes(spark: SparkSession, source: str) -> int:
-    """The size of the largest CSV file."""
-    return _binary_files(spark, source, "csv").agg(F.max("length")).first()[0] or 0
 
+def read_mbox_segments(spark: SparkSession, source: str) -> DataFrame:
+    """Mailbox files as rows (mbox_id, path, block, opens_file, content), many tasks to a file.
 
-def stream_arrivals(spark: SparkSession, folder: str) -> DataFrame:
-    """The names of the non-empty message files that arrive in a folder; none is opened yet."""
-    return (
-        spark.readStream.format("binaryFile")
-        .schema(_BINARY_FILE)
-        .option("maxFilesPerTrigger", FILES_PER_BATCH)
-        .options(**_selection(spark, folder, "eml"), **_SKIP_UNREADABLE)
-        .load(storage.literal_glob(folder))
-        .select(F.col("path").alias("location"), _uri(), _modified_at())
-    )
+    A task yields the rows of a block in order. What cannot be read is left out.
+    """
 
+    @F.arrow_udf("boolean")
+    def differs_from_row_before(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        last = None
+        for ids in map(np.asarray, batches):
+            yield pa.array(np.append(ids[0] != last, ids[1:] != ids[:-1]))
+            last = ids[-1]
 
-def read_arrivals(arrivals: DataFrame) -> DataFrame:
-    """One batch of `stream_arrivals`, at most `FILES_PER_BATCH` files, as `eml_files` rows."""
-    locations = [storage.literal_glob(name) for (name,) in arrivals.select("location").collect()]
-    reader = arrivals.sparkSession.read.format("binaryFile").options(**_SKIP_UNREADABLE)
-    return _as_eml(_with_content(arrivals, reader.load(locations)))
+    segments = _segments(spark, source, "mbox", MBOX_SEPARATOR, _mbox_id())
+    is_first = differs_from_row_before.asNondeterministic()(F.xxhash64("mbox_id", "block"))
+    return segments.withColumn("opens_file", is_first & (F.col("block") == 0))
 
 
-def read_empty_eml(spark: SparkSession, folder: str) -> DataFrame:
-    """The empty message files of a folder as `eml_files` rows."""
-    empty = _listing(_binary_files(spark, folder, "eml")).where("is_empty")
-    return _as_eml(empty.withColumn("content", F.lit(b"")))
+def list_csv(spark: SparkSession, source: str) -> DataFrame:
+    """`path` and `length` of every CSV file."""
+    return _listing(_binary_files(spark, source, "csv")).select("path", "length")
 
 
-def _whole_files(spark: SparkSession, source: str, extension: str) -> DataFrame:
-    files = _binary_files(spark, source, extension)
-    content = F.when(F.col("is_empty"), F.lit(b"")).otherwise(F.col("content"))
-    return _with_content(_listing(files), files).withColumn("content", content)
+def read_csv_lines(spark: SparkSession, source: str) -> DataFrame:
+    """CSV files as rows (path, block, segment, content), one per line, however large they are.
+
+    `block` and `segment` order the rows of a file. What cannot be read is left out.
+    """
+    return _segments(spark, source, "csv", "\n", F.monotonically_increasing_id().alias("segment"))
 
 
 def _binary_files(spark: SparkSession, source: str, extension: str) -> DataFrame:
@@ -104,27 +106,34 @@ def _binary_files(spark: SparkSession, source: str, extension: str) -> DataFrame
 
 
 def _listing(files: DataFrame) -> DataFrame:
-    """Every listed file. Those that the reader does not return are empty and have no time."""
-    paths = pa.array(sorted(files.inputFiles()), pa.string())
-    numbered = pa.table({"path": paths, "file_no": pa.array(range(len(paths)), pa.int64())})
-    return (
-        files.sparkSession.createDataFrame(numbered)
-        .join(files.select(_uri(), _modified_at()), "path", "left")
-        .withColumn("is_empty", F.col("modified_at").isNull())
+    """Every file of Spark's file index. Those that its reader skips are empty and have no time.
+
+    The index lives in the JVM, and its paths become a table there without passing through Python.
+    """
+    spark, java = files.sparkSession, files.sparkSession._jvm
+    paths = spark._jsparkSession.createDataset(
+        java.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles()),
+        java.org.apache.spark.sql.Encoders.STRING(),
     )
+    known = files.select(_uri(), F.col("path").alias("location"), _modified_at(), "length")
+    indexed = DataFrame(paths.toDF(), spark).toDF("path")
+    return indexed.join(known, "path", "left").fillna({"length": 0})
 
 
-def _with_content(listing: DataFrame, files: DataFrame) -> DataFrame:
-    """Unreadable files get null content. The shuffle also packs tiny files into full tasks."""
-    contents = files.where(F.col("length") <= MAX_VALUE_BYTES).select(_uri(), "content")
-    return listing.join(contents.hint("merge"), "path", "left")
+def _messages(files: DataFrame, listed: DataFrame) -> DataFrame:
+    read = files.where(F.col("length") <= MAX_MESSAGE_BYTES)
+    empty = listed.where("length = 0").select("path", "modified_at", F.lit(b""))
+    return read.select(_uri(), _modified_at(), "content").union(empty).select(_mail_id(), "*")
 
 
-def _segments(text: DataFrame, file: Column) -> DataFrame:
-    return text.select(
-        file,
+def _segments(
+    spark: SparkSession, source: str, extension: str, separator: str, extra: Column
+) -> DataFrame:
+    reader = spark.read.options(**_selection(spark, source, extension), **_SKIP_UNREADABLE)
+    return reader.text(storage.literal_glob(source), lineSep=separator).select(
+        _uri(),
         F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("segment"),
+        extra,
         F.col("value").cast("binary").alias("content"),
     )
 
@@ -137,9 +146,8 @@ def _selection(spark: SparkSession, source: str, extension: str) -> dict[str, st
     return {"recursiveFileLookup": "true", "pathGlobFilter": f"*.{any_case}"}
 
 
-def _as_eml(files: DataFrame) -> DataFrame:
-    mail_id = F.xxhash64("path", "modified_at").alias("mail_id")
-    return files.select(mail_id, "path", "modified_at", "content")
+def _mail_id() -> Column:
+    return F.xxhash64("path", "modified_at").alias("mail_id")
 
 
 def _uri() -> Column:

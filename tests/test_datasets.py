@@ -11,7 +11,14 @@ from lurewatch.operators.datasets import parse_csv_files
 from lurewatch.plans import raw
 from lurewatch.sources.tables import read_table
 from tests import brute_force
-from tests.support import assert_same_rows, frame, rows_of, stored_rows, write_rows
+from tests.support import (
+    assert_same_rows,
+    frame,
+    rows_of,
+    stored_rows,
+    write_rows,
+    write_unreadable,
+)
 
 QUOTING_PIECES = ['"', '""', ",", "\n", "\r\n", "a", " ", "1", "0", "\\"]
 
@@ -44,12 +51,13 @@ def test_folder_is_split_into_records_and_quarantine(spark, tmp_path):
     (folder / "a.csv").write_text("text,label\nfine,1\nodd,maybe\n")
     (folder / "b.CSV").write_text("words,label\nx,1\n")
     (folder / "c.csv").write_text("")
+    write_unreadable(folder / "d.csv")
     (folder / "notes.txt").write_text("text,label\nignored,1\n")
     ingest_csv(spark, str(folder), str(tmp_path / "out"))
     [record] = rows_of(read_labelled(spark, f"{tmp_path}/out/records"))
     assert record == {"text_id": 0, "text": "fine", "label": 1, "subtype": None}
     reasons = [row["reason"] for row in rows_of(read_table(spark, f"{tmp_path}/out/quarantine"))]
-    assert sorted(reasons) == ["bad_label", "empty", "no_text_column"]
+    assert sorted(reasons) == ["bad_label", "empty", "no_text_column", "unreadable"]
 
 
 def test_csv_dataset_keeps_row_order_and_texts(spark, tmp_path):
@@ -61,18 +69,21 @@ def test_csv_dataset_keeps_row_order_and_texts(spark, tmp_path):
     assert {(row["label"], row["subtype"]) for row in rows} == {(1, None)}
 
 
-def test_large_files_read_in_portions_give_the_same_rows(spark, tmp_path, configure, monkeypatch):
+@pytest.mark.parametrize("block_bytes", [150, 2**27])
+def test_rows_and_ids_do_not_depend_on_the_size_of_blocks(spark, tmp_path, configure, block_bytes):
     draw = random.Random(2)
     expected = []
-    for name, header in [("a", "\N{BYTE ORDER MARK}\ntext,label\r\n"), ("b", 'label,"text"\n')]:
-        content = header + "".join(draw.choices(QUOTING_PIECES, k=6000)) + '\na",\nend'
-        (tmp_path / f"{name}.csv").write_bytes(content.encode())
-        expected += [record["text"] for record in brute_force.csv_records(content)]
-    configure({"spark.sql.files.maxPartitionBytes": 1500, "spark.sql.files.openCostInBytes": 0})
-    monkeypatch.setattr("lurewatch.jobs.inputs.WHOLE_CSV_BYTES", 1000)
-    monkeypatch.setattr("lurewatch.operators.datasets.LINES_PER_PORTION", 3)
+    headers = ["\N{BYTE ORDER MARK}" + "\n" * 400 + "text,label\r\n", 'label,"text"\n']
+    for number, header in enumerate(headers):
+        long_field = '"' + "spans\r\n\nblocks" * 50 + '"'
+        body = "".join(draw.choices(QUOTING_PIECES, k=4000))
+        content = f'{header}{long_field},{long_field}\n{body}\na",\nend'
+        (tmp_path / f"{number}.csv").write_bytes(content.encode())
+        records = brute_force.csv_records(content)
+        expected += [((number << 32) + record["row_no"], record["text"]) for record in records]
+    configure({"spark.sql.files.maxPartitionBytes": block_bytes})
     rows = rows_of(read_labelled(spark, str(tmp_path)).orderBy("text_id"))
-    assert [row["text"] or None for row in rows] == expected
+    assert [(row["text_id"], row["text"] or None) for row in rows] == expected
 
 
 def test_table_dataset_needs_only_text_and_label(spark, tmp_path):
