@@ -1,20 +1,27 @@
 """Score mail, from raw files or from stored records."""
 
+from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lurewatch.jobs.ingest import EML_IDENTITY, MBOX_IDENTITY
-from lurewatch.jobs.inputs import read_mail_records, read_mailbox_pieces, read_responses
+from lurewatch.jobs.inputs import read_mail_records, read_mailboxes, read_responses
 from lurewatch.jobs.outputs import write_tables, write_with_quarantine
 from lurewatch.operators import corpus, custom_factors, reports
+from lurewatch.operators.answers import prefer_answers, resolve_graphs
 from lurewatch.operators.frames import spread
+from lurewatch.operators.intent import with_heuristic_graph
+from lurewatch.operators.joins import prefilter
 from lurewatch.operators.mailboxes import parse_pieces
 from lurewatch.operators.messages import parse_messages
 from lurewatch.operators.sketches import daily_reach, total_reach
+from lurewatch.operators.whole_words import whole_word_scores
 from lurewatch.sources import catalog, files
-from lurewatch.sources.tables import Table, write_table
+from lurewatch.sources.publish import write_table
+from lurewatch.sources.tables import Table
 from lurewatch.sources.weights import read_weights
 
 
@@ -26,7 +33,7 @@ def scan_eml(
     weights: str | None = None,
 ) -> DataFrame:
     """Scan single-message files into `output/results`, using valid model answers if given."""
-    eml_files = files.read_eml(spark, source)
+    unread, eml_files = files.unread_eml(spark, source), files.read_eml(spark, source)
     results = reports.scan_records(
         parse_messages(spread(eml_files)),
         *EML_IDENTITY,
@@ -35,20 +42,20 @@ def scan_eml(
         about=eml_files.select("mail_id"),
         weights=read_weights(spark, weights),
     )
-    return write_with_quarantine(results, output, "results", EML_IDENTITY)
+    return write_with_quarantine(results, output, "results", EML_IDENTITY, unread)
 
 
 def scan_mbox(
     spark: SparkSession, source: str, output: str, weights: str | None = None
 ) -> DataFrame:
     """Scan every message of mailbox archives offline into `output/results`."""
-    results = reports.scan_records(
-        parse_pieces(read_mailbox_pieces(spark, source)),
-        *MBOX_IDENTITY,
-        "reason",
-        weights=read_weights(spark, weights),
-    )
-    return write_with_quarantine(results.drop("graph_source"), output, "results", MBOX_IDENTITY)
+    chosen = read_weights(spark, weights)
+
+    def scan(pieces: DataFrame) -> DataFrame:
+        return reports.scan_records(parse_pieces(pieces), *MBOX_IDENTITY, "reason", weights=chosen)
+
+    results = read_mailboxes(spark, source, scan).drop("graph_source")
+    return write_with_quarantine(results, output, "results", MBOX_IDENTITY)
 
 
 def report_mails(
@@ -59,10 +66,9 @@ def report_mails(
     weights: str | None = None,
 ) -> DataFrame:
     """Write the full readable report on a table of mail records to `output/report`."""
-    records = read_mail_records(spark, mails)
-    report = reports.full_report(
-        records, read_responses(spark, responses), weights=read_weights(spark, weights)
-    )
+    records, log = read_mail_records(spark, mails), read_responses(spark, responses)
+    graphs = resolve_graphs(records, log, *reports.REPORTED_COLUMNS)
+    report = reports.full_report(graphs, weights=read_weights(spark, weights))
     return write_table(report, f"{output}/report")
 
 
@@ -74,14 +80,28 @@ def report_eml(
     weights: str | None = None,
 ) -> DataFrame:
     """Write the full readable report on single-message files to `output/report`."""
-    report = reports.full_report(
-        parse_messages(files.read_eml(spark, source)),
-        read_responses(spark, responses),
-        "path",
-        "reason",
-        weights=read_weights(spark, weights),
-    )
-    return write_with_quarantine(report, output, "report", EML_IDENTITY)
+    layout = partial(reports.full_report, weights=read_weights(spark, weights))
+    return _report_on_files(spark, source, responses, layout, output, "report")
+
+
+def explain_eml(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    responses: str | None = None,
+    weights: str | None = None,
+) -> DataFrame:
+    """Write each message file's complete result, with every factor's part, to `output/details`."""
+    layout = partial(reports.complete_results, weights=read_weights(spark, weights))
+    return _report_on_files(spark, source, responses, layout, output, "details")
+
+
+def score_whole_words(spark: SparkSession, mails: str, output: str) -> DataFrame:
+    """Rescore mail with terms that match only as whole words; write `scores` and `band_moves`."""
+    scores = write_table(whole_word_scores(read_mail_records(spark, mails)), f"{output}/scores")
+    moves = scores.groupBy("band", "word_band").agg(F.count("*").alias("mail_count"))
+    write_table(moves, f"{output}/band_moves")
+    return scores
 
 
 def score_custom(spark: SparkSession, mails: str, factors: str, output: str) -> DataFrame:
@@ -118,3 +138,19 @@ def summarize_reach(spark: SparkSession, mails: str, output: str) -> DataFrame:
     """Store one sketch per host and day in `output/daily_reach`; estimate reach from them."""
     summaries = daily_reach(catalog.read_checked(spark, mails, "mails"))
     return total_reach(write_table(summaries, f"{output}/daily_reach"))
+
+
+def _report_on_files(
+    spark: SparkSession,
+    source: str,
+    responses: str | None,
+    layout: Callable[..., DataFrame],
+    output: str,
+    name: str,
+) -> DataFrame:
+    unread, eml_files = files.unread_eml(spark, source), files.read_eml(spark, source)
+    heuristic = with_heuristic_graph(parse_messages(spread(eml_files)))
+    log = prefilter(read_responses(spark, responses), eml_files, "mail_id")
+    graphs = prefer_answers(heuristic, log, "path", "reason", *reports.REPORTED_COLUMNS)
+    report = layout(graphs, "path", "reason")
+    return write_with_quarantine(report, output, name, EML_IDENTITY, unread)

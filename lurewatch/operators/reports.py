@@ -8,14 +8,16 @@ from lurewatch.functions.risk import Weights
 from lurewatch.functions.text import UNKNOWN, listed, or_default
 from lurewatch.lexicon import FACTOR_NAMES, STANDARD_WEIGHTS
 from lurewatch.operators import scoring
-from lurewatch.operators.answers import resolve_graphs
-from lurewatch.schemas import GRAPH_LIST_FIELDS, GRAPH_TEXT_FIELDS
+from lurewatch.schemas import GRAPH_FIELDS, GRAPH_LIST_FIELDS, GRAPH_TEXT_FIELDS
 
 # What a report shows in place of a missing subject, an undetected field and an empty list.
 NO_SUBJECT = "(no subject)"
 NONE_DETECTED = "(none detected)"
 NONE = "(none)"
 
+# What a report shows of a mail beside its graph.
+REPORTED_COLUMNS = ("sender", "subject", "date_header", "links")
+
 
 def scan_records(
     records: DataFrame,
@@ -44,11 +46,11 @@ def scan_records(
     )
 
 
-def full_report(
-    mails: DataFrame, responses: DataFrame, *keep: str, weights: Weights = STANDARD_WEIGHTS
-) -> DataFrame:
-    """One readable row per mail: headers, verdict, triggered factors, links and intent."""
-    graphs = resolve_graphs(mails, responses, *keep, "sender", "subject", "date_header", "links")
+def full_report(graphs: DataFrame, *keep: str, weights: Weights = STANDARD_WEIGHTS) -> DataFrame:
+    """One readable row per mail: headers, verdict, triggered factors, links and intent.
+
+    `graphs` are resolved graphs that kept the `REPORTED_COLUMNS`.
+    """
     return scoring.with_score(scoring.with_graph_factors(graphs), weights).select(
         "mail_id",
         *keep,
@@ -57,26 +59,48 @@ def full_report(
         "score",
         "band",
         listed(risk.triggered_factors(), NONE).alias("triggered"),
-        listed("links", NONE).alias("links"),
-        *(or_default(field, NONE_DETECTED).alias(field) for field in GRAPH_TEXT_FIELDS),
-        *(listed(field, NONE).alias(field) for field in GRAPH_LIST_FIELDS),
+        *(shown.alias(name) for name, shown in _shown_findings().items()),
+    )
+
+
+def complete_results(
+    graphs: DataFrame, *keep: str, weights: Weights = STANDARD_WEIGHTS
+) -> DataFrame:
+    """Like `full_report`, but with all five `factors` in detail and with lists left as lists."""
+    return scoring.with_score(scoring.with_graph_factors(graphs), weights).select(
+        "mail_id",
+        *keep,
+        *_shown_headers(),
+        "graph_source",
+        "score",
+        "band",
+        _factor_details(weights).alias("factors"),
+        "links",
+        *GRAPH_FIELDS,
     )
 
 
+def readable_results(results: DataFrame) -> DataFrame:
+    """The rows of `complete_results` with every list as text and a default for every gap."""
+
+    def entry(factor: Column) -> Column:
+        parts = (factor[name] for name in ("name", "contribution", "weight", "status"))
+        return F.format_string("%s %s/%s %s", *parts)
+
+    factors = listed(F.transform("factors", entry))
+    return results.withColumns({"factors": factors, **_shown_findings()})
+
+
 def explain_scores(assessed: DataFrame, weights: Weights = STANDARD_WEIGHTS) -> DataFrame:
     """Five rows per assessed mail, one for each factor, in reporting order."""
-    lines = (
-        F.struct(
-            F.lit(number).alias("factor_no"),
-            F.lit(name).alias("factor"),
-            F.lit(weights[name]).alias("weight"),
-            risk.contribution(name, weights).alias("contribution"),
-        )
-        for number, name in enumerate(FACTOR_NAMES, start=1)
-    )
-    status = F.when(F.col("contribution") > 0, "TRIGGERED").otherwise("not triggered")
-    return assessed.select("mail_id", "score", F.inline(F.array(*lines))).select(
-        "mail_id", "factor_no", "factor", "weight", "contribution", status.alias("status"), "score"
+    return assessed.select("*", F.posexplode(_factor_details(weights))).select(
+        "mail_id",
+        (F.col("pos") + 1).alias("factor_no"),
+        F.col("col.name").alias("factor"),
+        "col.weight",
+        "col.contribution",
+        "col.status",
+        "score",
     )
 
 
@@ -91,6 +115,27 @@ def flat_records(records: DataFrame) -> DataFrame:
     return records.withColumns(flat).drop("attachments")
 
 
+def _factor_details(weights: Weights) -> Column:
+    def detail(name: str) -> Column:
+        contribution = risk.contribution(name, weights)
+        return F.struct(
+            F.lit(name).alias("name"),
+            F.lit(weights[name]).alias("weight"),
+            contribution.alias("contribution"),
+            F.when(contribution > 0, "TRIGGERED").otherwise("not triggered").alias("status"),
+        )
+
+    return F.array(*map(detail, FACTOR_NAMES))
+
+
+def _shown_findings() -> dict[str, Column]:
+    return {
+        "links": listed("links", NONE),
+        **{field: or_default(field, NONE_DETECTED) for field in GRAPH_TEXT_FIELDS},
+        **{field: listed(field, NONE) for field in GRAPH_LIST_FIELDS},
+    }
+
+
 def _shown_headers() -> list[Column]:
     return [
         F.col("sender"),

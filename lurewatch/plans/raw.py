@@ -7,7 +7,7 @@ from lurewatch.functions.html import strip_html
 from lurewatch.jobs import ingest, scan
 from lurewatch.operators import evasion, mailboxes, messages
 from lurewatch.operators.frames import spread
-from lurewatch.operators.reports import flat_records
+from lurewatch.operators.reports import flat_records, readable_results
 from lurewatch.sources.catalog import load, table_path
 from lurewatch.sources.scratch import scratch_path
 
@@ -22,6 +22,17 @@ def scan_eml_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def complete_eml_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Everything about each message file: score, every factor's part, links and intent graph."""
+    results = scan.explain_eml(
+        spark,
+        table_path(data_dir, "eml_files"),
+        scratch_path(spark, "explain-eml"),
+        responses=table_path(data_dir, "model_responses"),
+    )
+    return readable_results(results)
+
+
 def scan_mbox_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every message of every mailbox archive offline."""
     output = scratch_path(spark, "scan-mbox")
@@ -74,7 +85,8 @@ def misleading_anchors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mbox_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number, envelope line, length and checksum of every message in the archives."""
-    return mailboxes.piece_digests(mailboxes.split_archives(load(spark, data_dir, "mbox_files")))
+    pieces = mailboxes.split_archives(load(spark, data_dir, "mbox_files"))
+    return mailboxes.piece_digests(pieces.where("msg_index IS NOT NULL"))
 
 
 def mbox_stray_separators(spark: SparkSession, data_dir: str) -> DataFrame:

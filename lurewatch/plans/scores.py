@@ -42,6 +42,12 @@ def disguised_mail(spark: SparkSession, data_dir: str) -> DataFrame:
     return disguised_mails(load(spark, data_dir, "mails"))
 
 
+def whole_word_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every mail's score beside the one it gets when terms match only as whole words."""
+    output = scratch_path(spark, "whole-words")
+    return scan.score_whole_words(spark, table_path(data_dir, "mails"), output)
+
+
 def rescore_by_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How mail would move between bands under each configured set of weights."""
     return tune.rescore(

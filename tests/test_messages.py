@@ -6,10 +6,11 @@ from itertools import product
 import pytest
 
 from lurewatch.functions.links import SENTENCE_PUNCTUATION
-from lurewatch.jobs.inputs import read_mailbox_pieces
-from lurewatch.lexicon import FACTOR_NAMES
+from lurewatch.jobs.inputs import read_mailboxes
+from lurewatch.lexicon import FACTOR_NAMES, STANDARD_WEIGHTS
 from lurewatch.operators import mailboxes, messages
 from lurewatch.plans import live, raw
+from lurewatch.schemas import GRAPH_FIELDS
 from tests import awkward, brute_force
 from tests.support import assert_same_rows, frame, rows_of, sql_rows, stored_rows
 
@@ -110,6 +111,20 @@ def test_scanned_files_use_the_first_answer_if_it_is_valid(spark, data_dir, file
     assert_projection(raw.scan_eml_files(spark, data_dir), expected)
 
 
+def test_complete_results_agree_with_the_scan(spark, data_dir, files):
+    links = {row["mail_id"]: ", ".join(row["links"]) or "(none)" for row in files}
+    expected = rows_of(raw.scan_eml_files(spark, data_dir))
+    for row in expected:
+        row["links"] = links[row["mail_id"]]
+        row["factors"] = ", ".join(
+            f"{name} {row[name]}/{weight} {'TRIGGERED' if row[name] else 'not triggered'}"
+            for name, weight in STANDARD_WEIGHTS.items()
+        )
+    results = raw.complete_eml_report(spark, data_dir)
+    assert_projection(results.drop(*GRAPH_FIELDS), expected)
+    assert results.dropna().count() == len(expected)
+
+
 def test_newest_version_of_each_path(spark, data_dir, files):
     current = {}
     for row in sorted(files, key=lambda row: (row["modified_at"], row["mail_id"])):
@@ -143,7 +158,8 @@ def test_archive_files_are_read_by_many_tasks_and_keep_their_order(spark, tmp_pa
         for number, content in enumerate(contents)
         for index, piece in enumerate(brute_force.mailbox_pieces(content))
     ]
-    assert_same_rows(read_mailbox_pieces(spark, str(tmp_path)).drop("mbox_id"), expected)
+    pieces = read_mailboxes(spark, str(tmp_path), lambda pieces: pieces)
+    assert_same_rows(pieces.drop("mbox_id"), expected)
 
 
 def test_invalid_bytes_inside_an_envelope_do_not_hide_it(spark):
