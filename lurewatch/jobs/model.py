@@ -5,11 +5,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lurewatch.jobs.inputs import read_mail_records, read_responses
+from lurewatch.jobs.inputs import read_labelled, read_mail_records, read_responses
 from lurewatch.jobs.outputs import write_tables
 from lurewatch.operators import answers, model_calls
-from lurewatch.sources.scratch import materialize
-from lurewatch.sources.tables import Table, write_table
+from lurewatch.operators.datasets import unusable, usable
+from lurewatch.sources.publish import write_table
+from lurewatch.sources.scratch import discard, materialize
+from lurewatch.sources.tables import Table
 
 # Calls are slow and paid for. Small tasks limit how many a lost executor makes the job repeat.
 REQUESTS_PER_TASK = 2000
@@ -25,6 +27,18 @@ def queue_requests(
     return write_table(requests, f"{output}/requests")
 
 
+def queue_text_requests(
+    spark: SparkSession, dataset: str, output: str, responses: str | None = None
+) -> DataFrame:
+    """Replace `output/requests` with the prompts for labelled texts that still need an answer.
+
+    Log each answer with the request's `text_id` as its `mail_id`, and `evaluate` will find it.
+    """
+    texts = read_labelled(spark, dataset)
+    requests = model_calls.pending_text_requests(usable(texts), read_responses(spark, responses))
+    return write_tables(output, requests=requests, quarantine=unusable(texts))["requests"]
+
+
 def ask_model(
     spark: SparkSession,
     mails: str,
@@ -35,7 +49,8 @@ def ask_model(
 ) -> DataFrame:
     """Call the model and append every call to the log `output/responses`, which is returned.
 
-    A rerun asks only about the mails that the log does not settle yet.
+    Calls are committed in slices of one task per core, so a stop loses at most one slice. A rerun
+    asks only about the mails that the log does not settle yet.
     """
     log = Table(spark, f"{output}/responses")
     requests = model_calls.pending_requests(
@@ -43,8 +58,16 @@ def ask_model(
         log.read() if log.exists() else read_responses(spark, None),
     )
     queue = materialize(requests.drop("mail_block"), "requests")
-    portions = queue.repartition(1 + queue.count() // REQUESTS_PER_TASK)
-    log.write(model_calls.call_model(portions, ask, model_name, backoff_seconds), log.next_batch)
+    tasks, cores = 1 + queue.count() // REQUESTS_PER_TASK, spark.sparkContext.defaultParallelism
+    slices = -(-tasks // cores)
+    # In slice order, each slice reads only its own part of the queue.
+    sliced = queue.withColumn("slice", F.pmod(F.xxhash64("mail_id"), F.lit(slices)))
+    sliced = materialize(sliced.orderBy("slice", "mail_id"), "request-slices")
+    for number in range(slices):
+        portions = sliced.where(F.col("slice") == number).repartition(min(tasks, cores))
+        calls = model_calls.call_model(portions, ask, model_name, backoff_seconds)
+        log.write(calls, log.next_batch)
+    discard(queue, sliced)
     return log.read()
 
 

@@ -31,6 +31,16 @@ def model_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def evaluation_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The queue of prompts for test texts that still need an answer."""
+    return model.queue_text_requests(
+        spark,
+        table_path(data_dir, "test_texts"),
+        scratch_path(spark, "text-requests"),
+        responses=table_path(data_dir, "model_responses"),
+    )
+
+
 def response_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reply's code fence, and whether it holds a strictly valid graph."""
     output = scratch_path(spark, "validation")

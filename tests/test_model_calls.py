@@ -4,13 +4,18 @@ import io
 import json
 import time
 
-from lurewatch.jobs.model import ask_model
+import pyarrow.parquet as pq
+import pytest
+
+from lurewatch.jobs.model import ask_model, queue_requests
+from lurewatch.operators.answers import with_validation
 from lurewatch.operators.model_calls import call_model
-from lurewatch.plans.model import model_requests
+from lurewatch.plans.model import evaluation_requests, model_requests
 from lurewatch.schemas import GRAPH_FIELDS, TABLES, require_columns
 from lurewatch.sources.chat import chat_client
+from lurewatch.sources.tables import Table
 from tests import brute_force
-from tests.support import by_key, frame, mail, rows_of, stored_rows, write_rows
+from tests.support import by_key, call, frame, mail, reply, rows_of, stored_rows, write_rows
 
 
 def test_requests(spark, data_dir):
@@ -39,6 +44,30 @@ def test_requests(spark, data_dir):
                 assert part in request["prompt"]
 
 
+def test_requests_for_labelled_texts(spark, tmp_path):
+    texts = [{"text_id": n, "text": "see http://a.example", "label": 1} for n in range(4)]
+    texts += [{"text_id": 4, "text": "", "label": 0}, {"text_id": 5, "text": "a", "label": 2}]
+    failures = [(1, 1), (1, 1), (2, 1), (3, 2), (4, 2), (5, 2)]
+    log = [call(*ids, None, error_code="timeout") for ids in failures] + [call(6, 3, "invalid")]
+    write_rows(tmp_path / "test_texts.parquet", "test_texts", texts)
+    write_rows(tmp_path / "model_responses.parquet", "model_responses", log)
+    requests = by_key(evaluation_requests(spark, str(tmp_path)), "text_id")
+    assert {text_id: row["next_attempt"] for text_id, row in requests.items()} == {0: 1, 1: 3, 4: 1}
+    assert requests[0]["prompt"] == requests[1]["prompt"]
+    assert requests[0]["mail_block"] == (
+        "From: unknown@example.com\nReply-To: N/A\nReturn-Path: N/A\nSubject: N/A\nDate: N/A\n\n"
+        "Body:\nsee http://a.example\n\nLinks found: []"
+    )
+
+
+def test_any_reader_sees_each_request_once_after_a_rerun(spark, tmp_path):
+    mails = write_rows(tmp_path / "mails.parquet", "mails", [mail(1), mail(2), mail(2)])
+    for _ in range(2):
+        queue_requests(spark, mails, f"{tmp_path}/out")
+    assert sorted(pq.read_table(f"{tmp_path}/out/requests")["mail_id"].to_pylist()) == [1, 2]
+    assert spark.read.parquet(f"{tmp_path}/out/requests").count() == 2
+
+
 def test_failed_calls_are_retried_with_growing_pauses(spark):
     failures_left = {"fine": 0, "flaky": 1, "down": 9, "last try": 9}
 
@@ -82,6 +111,39 @@ def test_a_rerun_asks_only_about_new_mail(spark, tmp_path):
     assert after[1] == before[1]
 
 
+def test_a_stopped_run_keeps_its_finished_calls(spark, tmp_path, monkeypatch):
+    mails = write_rows(tmp_path / "mails.parquet", "mails", [mail(n) for n in range(40)])
+    output, log = f"{tmp_path}/out", f"{tmp_path}/out/responses"
+
+    def stopping(*arguments):
+        if Table(spark, log).exists():
+            raise InterruptedError
+        return call_model(*arguments)
+
+    monkeypatch.setattr("lurewatch.jobs.model.REQUESTS_PER_TASK", 6)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr("lurewatch.operators.model_calls.call_model", stopping)
+        ask_model(spark, mails, output, str.lower, "first")
+    calls = by_key(ask_model(spark, mails, output, str.lower, "second"), "mail_id")
+    assert set(calls) == set(range(40))
+    assert {row["model_name"] for row in calls.values()} == {"first", "second"}
+
+
+def test_the_last_of_a_repeated_key_counts_whatever_came_before(spark):
+    odd_object, valid = '{"a": [{"b": 1, "b": 2}], "a": 2}', reply(requested_action='"1234"')
+    cases = {
+        f'{{"claimed_identity": {odd_object}, {valid[1:]}': "valid",
+        f'{valid[:-1]}, "claimed_identity": {odd_object}}}': "wrong_type",
+        f'{{"extra": {"9" * 1200}.{"0" * 1200}, {valid[1:]}': "valid",
+        f'{{"extra": 0{"9" * 1200}, {valid[1:]}': "not_json",
+        reply(urgency_signals='["sly"]'): "wrong_type",
+    }
+    calls = frame(spark, "model_responses", [call(n, n, text) for n, text in enumerate(cases)])
+    judged = rows_of(with_validation(calls))
+    assert {row["response"]: row["status"] for row in judged} == cases
+    assert judged[0]["graph"] == json.loads(valid)
+
+
 def test_chat_client(monkeypatch):
     sent = []
 
