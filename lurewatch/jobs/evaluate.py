@@ -1,35 +1,24 @@
 """Compare the learned baseline with the rules on labelled texts."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lurewatch.jobs.ingest import csv_quarantine
-from lurewatch.jobs.inputs import read_labelled, read_responses
+from lurewatch.jobs import markdown
+from lurewatch.jobs.ingest import rejected
+from lurewatch.jobs.inputs import read_csv, read_labelled, read_responses
 from lurewatch.jobs.outputs import write_tables
 from lurewatch.jobs.train import unusable_rows
-from lurewatch.operators import datasets, evaluation
+from lurewatch.operators import evaluation, weighting
 from lurewatch.operators.baseline import fit_baseline
-from lurewatch.operators.datasets import usable
-from lurewatch.operators.detectors import with_both_detectors
-from lurewatch.operators.frames import cached
+from lurewatch.operators.datasets import unusable, usable
+from lurewatch.operators.detectors import with_both_detectors, with_resolved_factors
+from lurewatch.operators.frames import union_all
 from lurewatch.operators.splits import with_training_sample
-from lurewatch.sources import files, storage
-from lurewatch.sources.tables import write_table
-
-SECTION_TITLES = {
-    "baseline": "Baseline (TF-IDF and logistic regression)",
-    "rules": "Rules (intent graph and risk factors)",
-}
-
-OVERLAP_WARNING = (
-    "No training set was given. The baseline was trained on a random 70 percent of this dataset, "
-    "and those training rows were evaluated too, so its figures are optimistic."
-)
-
-# The document is for reading. It says so when the `metrics` table has more lines than this.
-MAX_DOCUMENT_LINES = 1000
+from lurewatch.sources import catalog
+from lurewatch.sources.publish import write_table
+from lurewatch.sources.scratch import materialize
+from lurewatch.sources.tables import is_table
+from lurewatch.sources.weights import read_weights
 
 
 def evaluate(
@@ -38,12 +27,14 @@ def evaluate(
     output: str,
     train: str | None = None,
     responses: str | None = None,
+    weights: str | None = None,
 ) -> DataFrame:
     """Judge both detectors on a dataset; write `predictions`, `metrics` and `report.md`.
 
     Without a training set the baseline learns from a sample of the dataset itself. Those rows are
     marked `in_training`, and the report warns about the overlap.
     """
+    chosen = read_weights(spark, weights)
     inputs = {"test": read_labelled(spark, dataset)}
     if train:
         inputs["train"] = read_labelled(spark, train)
@@ -53,45 +44,52 @@ def evaluate(
         texts = with_training_sample(inputs["test"])
         model = fit_baseline(texts.where("in_training"))
     answers = read_responses(spark, responses) if responses else None
-    judged = with_both_detectors(texts, model, answers).drop("text")
+    judged = with_both_detectors(texts, model, answers, chosen).drop("text")
     stored = write_tables(output, predictions=judged, quarantine=unusable_rows(**inputs))
     metrics = write_table(evaluation.comparison_report(stored["predictions"]), f"{output}/metrics")
-    lines = metrics.orderBy("line_no").take(MAX_DOCUMENT_LINES + 1)
-    storage.write_text(spark, f"{output}/report.md", markdown_report(lines, overlap=not train))
+    document = markdown.comparison_document(metrics, overlap=not train)
+    markdown.write_document(spark, f"{output}/report.md", document)
     return metrics
 
 
-def evaluate_files(spark: SparkSession, source: str, train: str, output: str) -> DataFrame:
+def evaluate_files(
+    spark: SparkSession, source: str, train: str, output: str, weights: str | None = None
+) -> DataFrame:
     """Judge both detectors on each handed-in CSV file separately, into `output/metrics`."""
-    csv_files = files.read_csv_files(spark, source)
+    chosen = read_weights(spark, weights)
+    checked, records = read_csv(spark, source)
     model = fit_baseline(usable(read_labelled(spark, train)))
-    with cached(datasets.parse_csv_files(csv_files).drop("text_id")) as records:
-        return write_tables(
-            output,
-            metrics=evaluation.measure_datasets(datasets.check_headers(csv_files), records, model),
-            quarantine=csv_quarantine(csv_files, records),
-        )["metrics"]
-
+    records = materialize(records.drop("text_id"), "csv-records")
+    bad_records = records.where("status != 'ok'").withColumnRenamed("status", "reason")
+    return write_tables(
+        output,
+        metrics=evaluation.measure_datasets(checked, records, model, chosen),
+        quarantine=union_all([bad_records, rejected(checked)]),
+    )["metrics"]
 
-def markdown_report(lines: Sequence[Row], overlap: bool = False) -> str:
-    """The lines of a comparison report as a Markdown document."""
-    shown = lines[:MAX_DOCUMENT_LINES]
-    overall = {SECTION_TITLES[line.section]: line for line in shown if line.section != "subtype"}
-    subtypes = {line.subtype: line for line in shown if line.section == "subtype"}
-    blocks = ["# Phishing detection report", _markdown_table("Detector", overall)]
-    if overlap:
-        blocks.append(f"> {OVERLAP_WARNING}")
-    if subtypes:
-        blocks += ["## The rules by subtype", _markdown_table("Subtype", subtypes)]
-    if len(lines) > len(shown):
-        blocks.append("Further subtypes are in the `metrics` table.")
-    return "\n\n".join(blocks) + "\n"
 
+def evaluate_weights(
+    spark: SparkSession, dataset: str, profiles: str, output: str, responses: str | None = None
+) -> DataFrame:
+    """Judge the rules on a dataset under other weights; write `metrics` and `report.md`.
 
-def _markdown_table(heading: str, lines: dict[str, Row]) -> str:
-    rows = [f"| {heading} | Precision | Recall | F1 | Support |", "|---|--:|--:|--:|--:|"]
-    for name, line in lines.items():
-        cell = " ".join(name.splitlines()).replace("|", r"\|")
-        figures = " | ".join(f"{line[key]:.4f}" for key in ("precision", "recall", "f1"))
-        rows.append(f"| {cell} | {figures} | {line.support} |")
-    return "\n".join(rows)
+    `profiles` is a `weight_profiles` table or a weights file; `tune-weights` writes one of each.
+    The texts are read once for all profiles. Those that lack a factor go to `unusable_profiles`.
+    """
+    if is_table(spark, profiles):
+        definitions = catalog.read_checked(spark, profiles, "weight_profiles")
+    else:
+        name = profiles.rpartition("/")[2]
+        definitions = weighting.as_profile(spark, name, read_weights(spark, profiles))
+    texts = read_labelled(spark, dataset)
+    answers = read_responses(spark, responses) if responses else None
+    patterns = weighting.count_patterns(with_resolved_factors(usable(texts), answers), "subtype")
+    metrics = write_tables(
+        output,
+        metrics=weighting.measure_profiles(materialize(patterns, "patterns"), definitions),
+        unusable_profiles=weighting.unusable_profiles(definitions),
+        quarantine=unusable(texts),
+    )["metrics"]
+    weighted = metrics.join(weighting.usable_profiles(definitions), "profile")
+    markdown.write_document(spark, f"{output}/report.md", markdown.profiles_document(weighted))
+    return metrics

@@ -5,8 +5,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lurewatch.functions import risk
+from lurewatch.functions.risk import Weights
 from lurewatch.functions.text import classifier_text, preview
-from lurewatch.lexicon import FACTOR_NAMES
+from lurewatch.lexicon import FACTOR_NAMES, STANDARD_WEIGHTS
 from lurewatch.operators import scoring
 from lurewatch.operators.baseline import Baseline, fit_vocabulary, require_terms
 from lurewatch.operators.frames import once_per_mail, spread
@@ -19,15 +20,20 @@ PREVIEW_ROWS = 5
 CLASS_NAMES = ("Legitimate", "Phishing")
 
 
-def with_offline_score(texts: DataFrame) -> DataFrame:
+def with_offline_score(texts: DataFrame, weights: Weights = STANDARD_WEIGHTS) -> DataFrame:
     """Add the heuristic factors of each `text` and their `offline_score`."""
     factors = scoring.with_heuristic_factors(texts_as_mails(texts))
-    return factors.select(*texts.columns, *FACTOR_NAMES, risk.score().alias("offline_score"))
+    return factors.select(*texts.columns, *FACTOR_NAMES, risk.score(weights).alias("offline_score"))
 
 
 def with_rule_score(texts: DataFrame, responses: DataFrame | None = None) -> DataFrame:
     """Add `offline_score`, and the `score` and `rule_label` after model answers about the text."""
-    return _after_answers(with_offline_score(spread(texts)), responses, texts.select("text_id"))
+    return _with_verdict(with_resolved_factors(texts, responses), STANDARD_WEIGHTS)
+
+
+def with_resolved_factors(texts: DataFrame, responses: DataFrame | None) -> DataFrame:
+    """Add the five factors of each text: the model's where its answer is valid."""
+    return _prefer_model(with_offline_score(spread(texts)), responses, texts.select("text_id"))
 
 
 def rule_probability() -> Column:
@@ -36,11 +42,14 @@ def rule_probability() -> Column:
 
 
 def with_both_detectors(
-    texts: DataFrame, model: Baseline, responses: DataFrame | None = None
+    texts: DataFrame,
+    model: Baseline,
+    responses: DataFrame | None = None,
+    weights: Weights = STANDARD_WEIGHTS,
 ) -> DataFrame:
     """The columns of `Baseline.predict` and `with_rule_score`, from one pass over the texts."""
-    judged = with_offline_score(model.predict(spread(texts)))
-    return _after_answers(judged, responses, texts.select("text_id"))
+    judged = with_offline_score(model.predict(spread(texts)), weights)
+    return _with_verdict(_prefer_model(judged, responses, texts.select("text_id")), weights)
 
 
 def with_classifier_text(mails: DataFrame) -> DataFrame:
@@ -98,15 +107,15 @@ def combined_predictions(train: DataFrame, test: DataFrame) -> DataFrame:
     return predicted.select("text_id", "label", "offline_score", "probability", "pred_label")
 
 
-def _after_answers(offline: DataFrame, responses: DataFrame | None, ids: DataFrame) -> DataFrame:
+def _prefer_model(offline: DataFrame, responses: DataFrame | None, ids: DataFrame) -> DataFrame:
     """The model's log calls every message a mail, so a text's id is its `mail_id` there."""
     as_mail = offline.withColumn("mail_id", F.col("text_id"))
-    return (
-        scoring.prefer_model(as_mail, responses, about=ids.toDF("mail_id"))
-        .withColumn("score", risk.score())
-        .withColumn("rule_label", risk.rule_label(F.col("score")))
-        .drop("mail_id", *FACTOR_NAMES)
-    )
+    return scoring.prefer_model(as_mail, responses, about=ids.toDF("mail_id")).drop("mail_id")
+
+
+def _with_verdict(factors: DataFrame, weights: Weights) -> DataFrame:
+    scored = factors.withColumn("score", risk.score(weights)).drop(*FACTOR_NAMES)
+    return scored.withColumn("rule_label", risk.rule_label(F.col("score")))
 
 
 def _which(by_baseline: Column, by_rules: Column) -> Column:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lurewatch.functions.dates import utc_week
 from lurewatch.functions.metrics import CELLS, confusion, quality, total
-from lurewatch.functions.risk import rule_label
+from lurewatch.functions.risk import Weights, rule_label
 from lurewatch.operators.baseline import Baseline, fit_baselines
 from lurewatch.operators.detectors import rule_probability, with_offline_score
 from lurewatch.operators.frames import concurrently, single_row, union_all
@@ -81,10 +81,12 @@ def comparison_report(judged: DataFrame) -> DataFrame:
     )
 
 
-def measure_datasets(files: DataFrame, records: DataFrame, model: Baseline) -> DataFrame:
+def measure_datasets(
+    files: DataFrame, records: DataFrame, model: Baseline, weights: Weights
+) -> DataFrame:
     """Both detectors' quality on each checked CSV file, from its parsed records."""
     is_ok = F.col("status") == "ok"
-    judged = model.predict(with_offline_score(records)).withColumns(
+    judged = model.predict(with_offline_score(records, weights)).withColumns(
         {"label": F.when(is_ok, F.col("label")), "rule_label": rule_label(F.col("offline_score"))}
     )
     ratios = {**quality("rule_"), **quality("baseline_")}

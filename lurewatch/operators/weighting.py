@@ -6,7 +6,7 @@ broadcast the patterns; the windows here see one row per pattern or per weightin
 """
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lurewatch.functions import risk
@@ -19,17 +19,18 @@ from lurewatch.sources.scratch import materialize
 
 STEP = 5
 BEST_CANDIDATES = 10
+ALL_SUBTYPES = "(all)"
 
 _STEPS = list(range(0, risk.MAX_SCORE + 1, STEP))
 
 
-def count_patterns(assessed: DataFrame) -> DataFrame:
+def count_patterns(assessed: DataFrame, *by: str) -> DataFrame:
     """Per pattern of factors: `mail_count`, and with labels `phishing` and `legitimate`."""
     counts = [F.count("*").alias("mail_count")]
     if "label" in assessed.columns:
         counts.append(F.count_if(F.col("label") == 1).alias("phishing"))
         counts.append(F.count_if(F.col("label") == 0).alias("legitimate"))
-    return assessed.groupBy(*FACTOR_NAMES).agg(*counts)
+    return assessed.groupBy(*by, *FACTOR_NAMES).agg(*counts)
 
 
 def describe_patterns(patterns: DataFrame) -> DataFrame:
@@ -60,6 +61,17 @@ def check_profiles(profiles: DataFrame) -> DataFrame:
     )
 
 
+def usable_profiles(profiles: DataFrame) -> DataFrame:
+    """The profiles that have a weight for every factor, with those `weights`."""
+    return check_profiles(profiles).where(F.size("missing_factors") == 0).drop("missing_factors")
+
+
+def as_profile(spark: SparkSession, name: str, weights: risk.Weights) -> DataFrame:
+    """One set of weights in the shape of `weight_profiles`."""
+    row = single_row(spark).select(F.lit(name).alias("profile"), _weights_struct(weights))
+    return row.select("profile", "weights.*").unpivot("profile", FACTOR_NAMES, "factor", "weight")
+
+
 def unusable_profiles(profiles: DataFrame) -> DataFrame:
     """The profiles that lack a weight for some factor."""
     return check_profiles(profiles).where(F.size("missing_factors") > 0).drop("weights")
@@ -68,7 +80,7 @@ def unusable_profiles(profiles: DataFrame) -> DataFrame:
 def band_moves(patterns: DataFrame, profiles: DataFrame) -> DataFrame:
     """How mail moves from its standard band to its band under each usable profile."""
     return (
-        _weigh(_usable_profiles(profiles), patterns)
+        _weigh(usable_profiles(profiles), patterns)
         .where(F.col("mail_count") > 0)
         .groupBy(
             "profile",
@@ -87,7 +99,7 @@ def band_moves(patterns: DataFrame, profiles: DataFrame) -> DataFrame:
 def rank_profiles(patterns: DataFrame, profiles: DataFrame) -> DataFrame:
     """The quality of each usable profile, ranked by F1."""
     return (
-        _weigh(_usable_profiles(profiles), patterns)
+        _weigh(usable_profiles(profiles), patterns)
         .groupBy("profile")
         .agg(*_confusion(_flagged()))
         .withColumns(quality())
@@ -95,6 +107,30 @@ def rank_profiles(patterns: DataFrame, profiles: DataFrame) -> DataFrame:
     )
 
 
+def measure_profiles(patterns: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The quality of each usable profile: overall, and on each subtype that has both labels.
+
+    `patterns` are counted by `subtype`. There can be any number of those, so they are joined and
+    not broadcast. `changed_count` counts the predictions that the standard weights would not make.
+    """
+    sums = [F.sum(name).alias(name) for name in ("mail_count", "phishing", "legitimate")]
+    weightings = usable_profiles(profiles)
+    overall = _weigh(weightings, patterns.groupBy(*FACTOR_NAMES).agg(*sums)).withColumns(
+        {"section": F.lit("rules"), "subtype": F.lit(ALL_SUBTYPES)}
+    )
+    by_subtype = _scored_patterns(weightings).join(
+        patterns.where("subtype IS NOT NULL"), list(FACTOR_NAMES)
+    )
+    return (
+        overall.unionByName(by_subtype.withColumn("section", F.lit("subtype")))
+        .groupBy("profile", "section", "subtype")
+        .agg(total("mail_count").alias("support"), *_confusion(_flagged()), _changed_count())
+        .where("section = 'rules' OR (tp + fn > 0 AND fp + tn > 0)")
+        .withColumns(quality())
+        .select("profile", "section", "subtype", "support", *CELLS, *quality(), "changed_count")
+    )
+
+
 def sweep_thresholds(patterns: DataFrame) -> DataFrame:
     """Alert volume and quality when mail is flagged above each multiple of five."""
     thresholds = single_row(patterns.sparkSession).select(
@@ -119,11 +155,10 @@ def ablate_factors(patterns: DataFrame) -> DataFrame:
     }
     removed = F.explode(F.lit(["none", *FACTOR_NAMES])).alias("removed")
     removals = single_row(patterns.sparkSession).select(removed)
-    changed = _flagged() != (risk.score() > risk.FLAG_ABOVE)
     return (
         _weigh(removals.select("removed", _weights_struct(remaining)), patterns)
         .groupBy("removed")
-        .agg(*_confusion(_flagged()), total("mail_count", changed).alias("changed_count"))
+        .agg(*_confusion(_flagged()), _changed_count())
         .withColumns(quality())
         .select("removed", *CELLS, *quality(), "changed_count")
     )
@@ -180,26 +215,30 @@ def learn_weights(patterns: DataFrame) -> DataFrame:
     return patterns.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
 
 
-def _usable_profiles(profiles: DataFrame) -> DataFrame:
-    return check_profiles(profiles).where(F.size("missing_factors") == 0).drop("missing_factors")
-
-
 def _weights_struct(weights: risk.Weights) -> Column:
     return F.struct(*(F.lit(weights[name]).alias(name) for name in FACTOR_NAMES)).alias("weights")
 
 
 def _weigh(weightings: DataFrame, patterns: DataFrame) -> DataFrame:
     """Give each row with a `weights` struct all 32 patterns, their `score` and their counts."""
+    return _scored_patterns(weightings).join(F.broadcast(patterns), list(FACTOR_NAMES), "left")
+
+
+def _scored_patterns(weightings: DataFrame) -> DataFrame:
     numbers = F.explode(F.sequence(F.lit(0), F.lit(2 ** len(FACTOR_NAMES) - 1)))
     factors = {name: F.getbit("pattern", F.lit(bit)) == 1 for bit, name in enumerate(FACTOR_NAMES)}
     return (
         weightings.withColumn("pattern", numbers)
         .withColumns(factors)
-        .join(F.broadcast(patterns), list(FACTOR_NAMES), "left")
         .withColumn("score", risk.score({name: F.col("weights")[name] for name in FACTOR_NAMES}))
     )
 
 
+def _changed_count() -> Column:
+    changed = _flagged() != (risk.score() > risk.FLAG_ABOVE)
+    return total("mail_count", changed).alias("changed_count")
+
+
 def _flagged() -> Column:
     return F.col("score") > risk.FLAG_ABOVE
 

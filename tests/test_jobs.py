@@ -5,8 +5,8 @@ from datetime import date
 import pytest
 
 from lurewatch import cli
-from lurewatch.jobs.evaluate import OVERLAP_WARNING
 from lurewatch.jobs.inputs import read_labelled
+from lurewatch.jobs.markdown import OVERLAP_WARNING
 from lurewatch.lexicon import FACTOR_NAMES, STANDARD_WEIGHTS
 from lurewatch.sources.tables import read_table
 from lurewatch.sources.weights import read_weights, write_weights
@@ -85,6 +85,18 @@ def test_full_report_on_one_file(run, tmp_path):
     assert row["links"] == row["payload_targets"] == "https://portal.example/login"
 
 
+def test_a_complete_result_shows_the_weights_in_use(spark, run, tmp_path):
+    (tmp_path / "note.eml").write_bytes(b"\nUrgent: http://a.example http://a.example")
+    write_weights(spark, str(tmp_path / "w.yaml"), dict.fromkeys(FACTOR_NAMES, 9))
+    [row] = run("explain-eml", tmp_path / "note.eml", weights=tmp_path / "w.yaml")("details")
+    assert [tuple(factor.values()) for factor in row["factors"][:2]] == [
+        ("claimed_identity_mismatch", 9, 0, "not triggered"),
+        ("urgency_high", 9, 9, "TRIGGERED"),
+    ]
+    assert (row["score"], row["urgency_signals"]) == (9, ["urgent"])
+    assert row["links"] == ["http://a.example"] * 2
+
+
 def test_scan_a_mailbox_file(run, tmp_path):
     (tmp_path / "box.mbox").write_bytes(b"From a\n\nhello\nFrom b\n" + awkward.MESSAGES["plain"])
     results = run("scan-mbox", tmp_path / "box.mbox")("results")
@@ -110,10 +122,19 @@ def test_unreadable_files_are_quarantined(run, tmp_path, kind):
 
 
 def test_a_file_too_large_for_one_value_is_quarantined(run, tmp_path, monkeypatch):
-    monkeypatch.setattr("lurewatch.sources.files.MAX_VALUE_BYTES", 10)
+    monkeypatch.setattr("lurewatch.sources.files.MAX_MESSAGE_BYTES", 10)
     (tmp_path / "large.eml").write_bytes(awkward.MESSAGES["plain"])
     [refused] = run("ingest-eml", tmp_path / "large.eml")("quarantine")
-    assert refused["reason"] == "unreadable"
+    assert refused["reason"] == "too_large"
+
+
+def test_an_audit_accounts_for_empty_and_unreadable_files(run, tmp_path):
+    (tmp_path / "in").mkdir()
+    for name in ("plain", "empty"):
+        (tmp_path / "in" / f"{name}.eml").write_bytes(awkward.MESSAGES[name])
+    write_unreadable(tmp_path / "in" / "bad.eml")
+    defects = run("audit-eml", tmp_path / "in")("defects")
+    assert sorted(row["defect"] for row in defects) == ["empty", "unreadable"]
 
 
 def test_report_refuses_an_unfit_mail_table(spark, tmp_path, capsys):
@@ -167,6 +188,27 @@ def test_evaluation_of_a_bare_csv_file(run, tmp_path):
     assert "ubtype" not in document
 
 
+def test_other_weights_change_the_rules_line_and_every_subtype_is_reported(spark, run, tmp_path):
+    rows = [
+        {"text_id": n, "text": ["hello", "urgent"][n % 2], "label": n % 2, "subtype": f"s{n // 2}"}
+        for n in range(2400)
+    ]
+    dataset = write_rows(tmp_path / "set.parquet", "test_texts", rows)
+    weights = f"{tmp_path}/w.yaml"
+    write_weights(spark, weights, STANDARD_WEIGHTS | {"urgency_high": 51})
+    for options, f1 in [({}, 0.0), ({"weights": weights}, 1.0)]:
+        metrics = run("evaluate", dataset, **options)("metrics")
+        assert [line["f1"] for line in metrics if line["section"] == "rules"] == [f1]
+        assert (tmp_path / "out" / "report.md").read_text().count("\n| s") == 1200
+
+    metrics = run("evaluate-weights", dataset, weights)("metrics")
+    [overall] = [line for line in metrics if line["section"] == "rules"]
+    assert (overall["profile"], overall["f1"], overall["changed_count"]) == ("w.yaml", 1.0, 1200)
+    document = (tmp_path / "out" / "report.md").read_text()
+    assert document.count("| 1.0000 | 1.0000 | 1.0000 |") == len(metrics) == 1201
+    assert "urgency_high 51" in document
+
+
 def test_split_files_read_back_unchanged_and_can_be_reused(spark, run, tmp_path):
     texts = ["", " pad ", 'say "hi", ok', "two\r\nlines\n", "cr\r", "\\", '""', "#no", "\N{BELL} é"]
     texts *= 2
