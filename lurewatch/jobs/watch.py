@@ -1,12 +1,16 @@
 """Start the incremental jobs on paths. Each continues where its last run on that output ended."""
 
-from pyspark.sql import SparkSession
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from lurewatch.jobs.outputs import load_model
 from lurewatch.sources.catalog import read_checked, read_stream
 from lurewatch.sources.tables import is_table
+from lurewatch.sources.weights import read_weights
 from lurewatch.streaming.answers import AnswerJoin, LateAnswers
+from lurewatch.streaming.deliveries import WatermarkedWindows
 from lurewatch.streaming.incremental import trigger
 from lurewatch.streaming.scans import BaselineScores, CurrentFileScans, DropFolderScans, FileScans
 from lurewatch.streaming.senders import HighRiskAlerts, SenderBursts
@@ -15,62 +19,116 @@ from lurewatch.streaming.windows import BandWindows, SentWindows, watermarked_ba
 
 
 def watch_folder(
-    spark: SparkSession, source: str, output: str, every: str | None = None
-) -> StreamingQuery:
-    """Scan each message file that arrives in a drop folder or an `eml_files` table."""
+    spark: SparkSession,
+    source: str,
+    output: str,
+    every: str | None = None,
+    weights: str | None = None,
+) -> StreamingQuery | DataFrame:
+    """Scan each version of each file that arrives in a drop folder or an `eml_files` table."""
+    chosen = read_weights(spark, weights)
     if is_table(spark, source):
-        return FileScans(spark, output).follow(read_stream(spark, source, "eml_files"), every)
-    job = DropFolderScans(spark, output, source)
-    return job.follow(job.arrivals(), every)
+        stream = read_stream(spark, source, "eml_files")
+        return FileScans(spark, output, chosen).follow(stream, every)
+    job = DropFolderScans(spark, output, source, chosen)
+    return job.keep_polling(every) if every else job.poll()
 
 
 def watch_versions(
-    spark: SparkSession, source: str, output: str, every: str | None = None
+    spark: SparkSession,
+    source: str,
+    output: str,
+    every: str | None = None,
+    weights: str | None = None,
 ) -> StreamingQuery:
     """Keep the scan result of each path's newest version in a growing `eml_files` table."""
-    return CurrentFileScans(spark, output).follow(read_stream(spark, source, "eml_files"), every)
+    job = CurrentFileScans(spark, output, read_weights(spark, weights))
+    return job.follow(read_stream(spark, source, "eml_files"), every)
 
 
 def watch_bands(
-    spark: SparkSession, mails: str, output: str, every: str | None = None
+    spark: SparkSession,
+    mails: str,
+    output: str,
+    every: str | None = None,
+    weights: str | None = None,
 ) -> StreamingQuery:
     """Count arriving mail per hour of receipt and risk band."""
-    return BandWindows(spark, output).follow(read_stream(spark, mails, "mails"), every)
+    job = BandWindows(spark, output, read_weights(spark, weights))
+    return job.follow(read_stream(spark, mails, "mails"), every)
 
 
 def watch_closed_hours(
-    spark: SparkSession, mails: str, lateness: str, output: str, every: str | None = None
+    spark: SparkSession,
+    mails: str,
+    lateness: str,
+    output: str,
+    every: str | None = None,
+    weights: str | None = None,
 ) -> StreamingQuery:
     """Append each hour's final band counts once it lies more than `lateness` in the past.
 
     The lateness is an interval such as '3 days'. Mail that comes later still is ignored.
     """
+    stream = read_stream(spark, mails, "mails")
     return (
-        watermarked_band_windows(read_stream(spark, mails, "mails"), lateness)
+        watermarked_band_windows(stream, lateness, read_weights(spark, weights))
         .writeStream.trigger(**trigger(every))
         .start(f"{output}/closed_hours", "parquet", checkpointLocation=f"{output}/checkpoint")
     )
 
 
+def watch_deliveries(
+    spark: SparkSession,
+    mails: str,
+    arrivals: str,
+    output: str,
+    every: str | None = None,
+    weights: str | None = None,
+) -> StreamingQuery:
+    """Count the gateway's batches per hour and band, closing each hour six hours after its end.
+
+    The table `progress` says how many deliveries of each batch came too late and were dropped.
+    """
+    read_mails = partial(read_checked, spark, mails, "mails")
+    job = WatermarkedWindows(spark, output, read_mails, read_weights(spark, weights))
+    return job.follow(read_stream(spark, arrivals, "mail_arrivals", bytes_per_batch=None), every)
+
+
 def watch_sent_times(
-    spark: SparkSession, mails: str, output: str, every: str | None = None
+    spark: SparkSession,
+    mails: str,
+    output: str,
+    every: str | None = None,
+    weights: str | None = None,
 ) -> StreamingQuery:
     """Count arriving mail per hour of its Date header and risk band."""
-    return SentWindows(spark, output).follow(read_stream(spark, mails, "mails"), every)
+    job = SentWindows(spark, output, read_weights(spark, weights))
+    return job.follow(read_stream(spark, mails, "mails"), every)
 
 
 def watch_alerts(
-    spark: SparkSession, mails: str, output: str, every: str | None = None
+    spark: SparkSession,
+    mails: str,
+    output: str,
+    every: str | None = None,
+    weights: str | None = None,
 ) -> StreamingQuery:
     """Raise throttled alerts on arriving high-risk mail."""
-    return HighRiskAlerts(spark, output).follow(read_stream(spark, mails, "mails"), every)
+    job = HighRiskAlerts(spark, output, read_weights(spark, weights))
+    return job.follow(read_stream(spark, mails, "mails"), every)
 
 
 def watch_bursts(
-    spark: SparkSession, mails: str, output: str, every: str | None = None
+    spark: SparkSession,
+    mails: str,
+    output: str,
+    every: str | None = None,
+    weights: str | None = None,
 ) -> StreamingQuery:
     """Track bursts of arriving mail from one sender."""
-    return SenderBursts(spark, output).follow(read_stream(spark, mails, "mails"), every)
+    job = SenderBursts(spark, output, read_weights(spark, weights))
+    return job.follow(read_stream(spark, mails, "mails"), every)
 
 
 def watch_baseline(
@@ -82,20 +140,31 @@ def watch_baseline(
 
 
 def watch_timely_answers(
-    spark: SparkSession, mails: str, responses: str, output: str, every: str | None = None
+    spark: SparkSession,
+    mails: str,
+    responses: str,
+    output: str,
+    every: str | None = None,
+    weights: str | None = None,
 ) -> StreamingQuery:
     """Score arriving mail with the model answers that come within fifteen minutes."""
     both = AnswerJoin.interleave(
         read_stream(spark, mails, "mails"), read_stream(spark, responses, "model_responses")
     )
-    return AnswerJoin(spark, output).follow(both, every)
+    return AnswerJoin(spark, output, read_weights(spark, weights)).follow(both, every)
 
 
 def watch_late_answers(
-    spark: SparkSession, mails: str, responses: str, output: str, every: str | None = None
+    spark: SparkSession,
+    mails: str,
+    responses: str,
+    output: str,
+    every: str | None = None,
+    weights: str | None = None,
 ) -> StreamingQuery:
     """Correct the scores of stored mail as model answers arrive, however late."""
-    job = LateAnswers(spark, output, read_checked(spark, mails, "mails"))
+    stored = read_checked(spark, mails, "mails")
+    job = LateAnswers(spark, output, stored, read_weights(spark, weights))
     return job.follow(read_stream(spark, responses, "model_responses"), every)
 
 
@@ -107,8 +176,14 @@ def watch_labels(
 
 
 def watch_metrics(
-    spark: SparkSession, mails: str, verdicts: str, output: str, every: str | None = None
+    spark: SparkSession,
+    mails: str,
+    verdicts: str,
+    output: str,
+    every: str | None = None,
+    weights: str | None = None,
 ) -> StreamingQuery:
     """Track how often analysts confirm phishing in each band as verdicts arrive."""
-    job = LiveMetrics(spark, output, read_checked(spark, mails, "mails"))
+    stored = read_checked(spark, mails, "mails")
+    job = LiveMetrics(spark, output, stored, read_weights(spark, weights))
     return job.follow(read_stream(spark, verdicts, "verdicts"), every)

@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lurewatch.jobs.watch import watch_deliveries
 from lurewatch.plans.labelled import trained_baseline
-from lurewatch.sources.catalog import load, load_stream
+from lurewatch.sources.catalog import load, load_stream, table_path
 from lurewatch.sources.scratch import scratch_path
+from lurewatch.sources.tables import read_table
 from lurewatch.streaming.answers import AnswerJoin, LateAnswers
 from lurewatch.streaming.scans import BaselineScores, CurrentFileScans, FileScans
 from lurewatch.streaming.senders import HighRiskAlerts, SenderBursts
@@ -42,6 +44,14 @@ def stream_band_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.catch_up(load_stream(spark, data_dir, "mails"))
 
 
+def stream_watermarked_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered mail per hour and band, without what came over six hours after its hour ended."""
+    output = scratch_path(spark, "watermarked-windows")
+    paths = (table_path(data_dir, name) for name in ("mails", "mail_arrivals"))
+    watch_deliveries(spark, *paths, output).awaitTermination()
+    return read_table(spark, f"{output}/band_windows")
+
+
 def stream_sent_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live risk per hour of claimed sending, without late mail and untrustworthy dates."""
     job = SentWindows(spark, scratch_path(spark, "sent-windows"))

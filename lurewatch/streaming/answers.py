@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from lurewatch.functions import risk
 from lurewatch.functions.dates import shifted
+from lurewatch.functions.risk import Weights
+from lurewatch.lexicon import STANDARD_WEIGHTS
 from lurewatch.operators.answers import first_calls, graph_source, is_valid
 from lurewatch.operators.frames import concurrently
 from lurewatch.operators.joins import lookup
 from lurewatch.operators.scoring import assess, judged_replies
-from lurewatch.streaming.incremental import MAIL_COLUMNS, IncrementalJob, Period
+from lurewatch.streaming.incremental import MAIL_COLUMNS, IncrementalJob, Period, read_touched
 
 ANSWER_DEADLINE_SECONDS = 900
 
@@ -25,10 +27,16 @@ class LateAnswers(IncrementalJob):
 
     first_batch = 1
 
-    def __init__(self, spark: SparkSession, output: str, mails: DataFrame):
-        super().__init__(spark, output, "scores", key=["mail_id"])
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        mails: DataFrame,
+        weights: Weights = STANDARD_WEIGHTS,
+    ):
+        super().__init__(spark, output, "scores", ["mail_id"], weights)
         if not self.table.exists():
-            provisional = assess(mails, "received_at").select(
+            provisional = assess(mails, "received_at", weights=weights).select(
                 "mail_id",
                 "received_at",
                 F.col("score").alias("provisional_score"),
@@ -37,10 +45,10 @@ class LateAnswers(IncrementalJob):
             self._store(provisional, 0)
 
     def update(self, rows: DataFrame, batch: int) -> None:
-        earliest = first_calls(_scored_answers(rows)).select("mail_id", _answer().alias("offered"))
+        earliest = first_calls(_scored_answers(rows, self.weights))
         improved = (
-            self.table.read(before=batch, among=rows.select("mail_id").distinct())
-            .join(earliest, "mail_id")
+            read_touched(self.table, rows, batch)
+            .join(earliest.select("mail_id", _answer().alias("offered")), "mail_id")
             .where(F.col("answer").isNull() | (F.col("offered") < F.col("answer")))
             .withColumn("answer", F.col("offered"))
             .drop("offered")
@@ -67,8 +75,8 @@ class AnswerJoin(IncrementalJob):
     stream-stream outer join would hold back unanswered mail and drop late rows.
     """
 
-    def __init__(self, spark: SparkSession, output: str):
-        super().__init__(spark, output, "scores", key=["mail_id"])
+    def __init__(self, spark: SparkSession, output: str, weights: Weights = STANDARD_WEIGHTS):
+        super().__init__(spark, output, "scores", ["mail_id"], weights)
         self.mails = self.ledger("seen_mail")
         self.answers = self.ledger("seen_answers", "response_id", "responded_at")
 
@@ -79,10 +87,11 @@ class AnswerJoin(IncrementalJob):
 
     def update(self, rows: DataFrame, batch: int) -> None:
         is_mail = F.col("response_id").isNull()
-        assessed = assess(rows.where(is_mail), "received_at").select(
+        assessed = assess(rows.where(is_mail), "received_at", weights=self.weights).select(
             "mail_id", "received_at", F.col("score").alias("provisional_score")
         )
-        arrivals = {self.mails: assessed, self.answers: _scored_answers(rows.where(~is_mail))}
+        scored = _scored_answers(rows.where(~is_mail), self.weights)
+        arrivals = {self.mails: assessed, self.answers: scored}
         mails, answers = concurrently(
             self.spark, lambda ledger: ledger.admit(arrivals[ledger], batch, source=rows), arrivals
         )
@@ -115,9 +124,9 @@ def _answer() -> Column:
     return F.struct("responded_at", "response_id", "model_score")
 
 
-def _scored_answers(responses: DataFrame) -> DataFrame:
+def _scored_answers(responses: DataFrame, weights: Weights) -> DataFrame:
     """The answered calls with the score of their graph, null when it is invalid."""
-    model_score = F.when(is_valid(), risk.score()).alias("model_score")
+    model_score = F.when(is_valid(), risk.score(weights)).alias("model_score")
     return judged_replies(responses).select("response_id", "mail_id", "responded_at", model_score)
 
 

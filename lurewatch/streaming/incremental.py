@@ -7,21 +7,29 @@ these jobs keep their state in tables, and each batch rewrites only the rows tha
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 from itertools import pairwise
+from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lurewatch.functions.dates import MICROS
+from lurewatch.functions.dates import MICROS, utc_hour
+from lurewatch.functions.risk import Weights
+from lurewatch.lexicon import STANDARD_WEIGHTS
 from lurewatch.operators.frames import union_all
 from lurewatch.sources import storage
 from lurewatch.sources.scratch import tidy_scope
 from lurewatch.sources.tables import Table
+from lurewatch.sources.weights import read_weights, write_weights
 
 BACKFILL_BATCHES = 3
 
+# Stored state is read through a filter of at most this many ranges of a batch's keys or times.
+RANGES_PER_READ = 32
+
 # What every job on live mail needs to score it and to recognise a redelivery.
 MAIL_COLUMNS = ("mail_id", "received_at", "subject", "body_text")
 
@@ -58,6 +66,40 @@ class Period(NamedTuple):
         return [Period(start, end - 1) for start, end in pairwise(edges)]
 
 
+def near_keys(rows: DataFrame, key: str) -> Column:
+    """A filter of a few constant ranges that covers every value which a key has in `rows`.
+
+    Parquet skips by it, so a small batch reads only a small part of a table in key order.
+    """
+    parts = rows.select(key).dropna().repartitionByRange(RANGES_PER_READ, key)
+    ranges = parts.groupBy(F.spark_partition_id()).agg(F.min(key), F.max(key)).toArrow()
+    _, lows, highs = ranges.to_pydict().values()
+    return reduce(or_, map(F.col(key).between, lows, highs), F.lit(False))
+
+
+def near_times(rows: DataFrame, time: str) -> Column:
+    """Like `near_keys`, but cut at the widest gaps, so that one late row adds only its own hour."""
+    at = F.unix_micros(time)
+    hours = rows.groupBy(utc_hour(time)).agg(F.min(at).alias("first"), F.max(at).alias("last"))
+    # These windows see one row per hour.
+    gaps = hours.dropna().select(
+        F.lag("last").over(Window.orderBy("first")).alias("until"),
+        "first",
+        F.max("last").over(Window.partitionBy()).alias("end"),
+    )
+    widest = gaps.orderBy(F.col("until") - F.col("first")).take(RANGES_PER_READ)
+    cuts = sorted(widest, key=lambda gap: gap.first)
+    ends = [gap.until for gap in cuts[1:]] + [gap.end for gap in cuts[:1]]
+    periods = (Period(gap.first, end) for gap, end in zip(cuts, ends, strict=True))
+    return reduce(or_, (period.holds(time) for period in periods), F.lit(False))
+
+
+def read_touched(table: Table, keys: DataFrame, batch: int | None = None, **options) -> DataFrame:
+    """The rows that a keyed table held for some keys just before a batch."""
+    keys = keys.select(*table.key).distinct()
+    return table.read(batch, among=keys, where=near_keys(keys, table.key[0]), **options)
+
+
 class Ledger(Table):
     """An append-only table that takes each row once, however often it is delivered."""
 
@@ -69,12 +111,12 @@ class Ledger(Table):
     def admit(self, rows: DataFrame, batch: int, source: DataFrame | None = None) -> DataFrame:
         """Append the rows that no earlier batch had, and return them as stored.
 
-        Copies share their timestamp, so only the batch's own stretch of time is searched. When
-        the rows are costly to compute, that stretch is taken from their `source`.
+        Copies share their timestamp, so only the batch's own stretches of time are searched. When
+        the rows are costly to compute, those are taken from their `source`.
         """
         fresh = rows.dropDuplicates([self.identity])
         if self.exists(before=batch):
-            during = Period.of(rows if source is None else source, self.time).holds(self.time)
+            during = near_times(rows if source is None else source, self.time)
             fresh = fresh.join(self.read(before=batch, where=during), self.identity, "left_anti")
         return self.write(fresh.select(rows.columns), batch)
 
@@ -93,11 +135,20 @@ class IncrementalJob(ABC):
     # because it does not see what is done with each batch.
     reads = ("*",)
 
-    def __init__(self, spark: SparkSession, output: str, name: str, key: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        name: str,
+        key: Sequence[str] = (),
+        weights: Weights = STANDARD_WEIGHTS,
+    ):
         self.spark = spark
         self.output = output
+        self.weights = weights
         self.table = Table(spark, f"{output}/{name}", key)
         self._side_tables: list[Table] = []
+        self._hold_weights_fixed()
 
     @abstractmethod
     def update(self, rows: DataFrame, batch: int) -> None:
@@ -166,6 +217,16 @@ class IncrementalJob(ABC):
             with tidy_scope(self.spark):
                 self.update(rows, batch)
 
+    def _hold_weights_fixed(self) -> None:
+        """Other weights on a restart would mix two scales in one table."""
+        path = f"{self.output}/weights-in-use.yaml"
+        is_recorded = storage.exists(self.spark, path)
+        if is_recorded or self.table.exists():
+            if self.weights != read_weights(self.spark, path if is_recorded else None):
+                raise ValueError(f"{self.output} was begun with other weights")
+        elif self.weights != STANDARD_WEIGHTS:
+            write_weights(self.spark, path, self.weights)
+
     def _checkpoints(self) -> list[str]:
         return storage.matching(self.spark, self.output, "checkpoint-from-*")
 
@@ -187,8 +248,7 @@ def fold_into(
     Keys whose new row meets `deleted` leave the table but still take part in later folds.
     """
     if table.exists(before=batch):
-        touched = changes.select(*table.key).distinct()
-        changes = union_all([changes, table.read(before=batch, among=touched, with_deleted=True)])
+        changes = union_all([changes, read_touched(table, changes, batch, with_deleted=True)])
     folded = changes.groupBy(*table.key).agg(*(fold.alias(name) for name, fold in folds.items()))
     return table.write(folded, batch, deleted=deleted)
 

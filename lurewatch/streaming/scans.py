@@ -2,60 +2,91 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from lurewatch.functions.risk import Weights
 from lurewatch.jobs.outputs import load_model, save_model
+from lurewatch.lexicon import STANDARD_WEIGHTS
 from lurewatch.operators.baseline import Baseline
 from lurewatch.operators.detectors import with_classifier_text
-from lurewatch.operators.frames import cached, spread
+from lurewatch.operators.frames import spread, union_all
+from lurewatch.operators.joins import prefilter
 from lurewatch.operators.messages import parse_messages
 from lurewatch.operators.scoring import with_heuristic_factors, with_score
 from lurewatch.sources import files
+from lurewatch.sources.scratch import materialize, scratch_path, tidy_scope
 from lurewatch.sources.tables import Table
 from lurewatch.streaming.incremental import MAIL_COLUMNS, IncrementalJob, Ledger, fold_into
 
+# A drop folder is taken in batches of about this many files, which bounds the list of paths.
+FILES_PER_BATCH = 100_000
+
 
 class FileScans(IncrementalJob):
     """Appends one scan result per arriving `eml_files` row to `results`."""
 
-    def __init__(self, spark: SparkSession, output: str):
-        super().__init__(spark, output, "results")
+    def __init__(self, spark: SparkSession, output: str, weights: Weights = STANDARD_WEIGHTS):
+        super().__init__(spark, output, "results", weights=weights)
         self.quarantine = self.side_table("quarantine")
 
     def update(self, rows: DataFrame, batch: int) -> None:
-        with cached(_scan(rows).drop("modified_at")) as scanned:
-            self.table.write(_set_aside_unusable(scanned, self.quarantine, batch), batch)
+        scanned = materialize(_scan(rows, self.weights).drop("modified_at"), "scans")
+        self.table.write(_set_aside_unusable(scanned, self.quarantine, batch), batch)
 
 
 class DropFolderScans(FileScans):
     """`FileScans` for real files, which must be moved into the folder once they are complete.
 
-    Feed it `arrivals()`. Files are opened only inside a batch, so that an unreadable one goes to
-    quarantine instead of stopping the stream. Spark reports no row for an empty file, so each
-    batch looks for new ones in the listing.
+    Spark's file stream remembers paths, so it would miss a file that is written again. This job
+    compares the listing with the `versions` that it has taken instead, whatever their age.
     """
 
-    def __init__(self, spark: SparkSession, output: str, folder: str):
-        super().__init__(spark, output)
+    def __init__(
+        self, spark: SparkSession, output: str, folder: str, weights: Weights = STANDARD_WEIGHTS
+    ):
+        super().__init__(spark, output, weights)
         self.folder = folder
-        self.empty_files = self.side_table("empty_files")
-
-    def arrivals(self) -> DataFrame:
-        """The stream of arriving files."""
-        return files.stream_arrivals(self.spark, self.folder)
+        self.versions = self.side_table("versions")
+
+    def poll(self) -> DataFrame:
+        """List the folder once, scan all that is new batch by batch, and return the result."""
+        with tidy_scope(self.spark):
+            new = files.list_eml(self.spark, self.folder)
+            if self.versions.next_batch > self.table.next_batch:
+                self._apply(new, self.table.next_batch)
+            if self.versions.exists():
+                new = new.join(self.versions.read(), "mail_id", "left_anti")
+            new = materialize(new, "new-files")
+            batches = max(-(-new.count() // FILES_PER_BATCH), int(not self.table.exists()))
+            for number in range(batches):
+                some = new.where(F.pmod("mail_id", F.lit(batches)) == number)
+                self._apply(some, self.table.next_batch)
+        return self.result()
+
+    def keep_polling(self, every: str) -> StreamingQuery:
+        """Start a stream that polls at an interval such as '1 minute'."""
+        return (
+            self.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
+            .writeStream.foreachBatch(lambda _tick, _epoch: self.poll())
+            .trigger(processingTime=every)
+            .start(checkpointLocation=scratch_path(self.spark, "ticks"))
+        )
 
     def update(self, rows: DataFrame, batch: int) -> None:
-        empty = files.read_empty_eml(self.spark, self.folder)
-        if self.empty_files.exists(before=batch):
-            empty = empty.join(self.empty_files.read(before=batch), "mail_id", "left_anti")
-        arrived = files.read_arrivals(rows).unionByName(self.empty_files.write(empty, batch))
-        super().update(arrived, batch)
+        # After a stop, this gives back the files that the batch had taken before.
+        listed = self.versions.write(rows, batch)
+        scanned = _scan(files.read_listed_eml(listed), self.weights).drop("modified_at")
+        # A file that was replaced since the listing is a new version, for the next poll.
+        scanned = materialize(scanned.join(listed, "mail_id", "left_semi"), "scans")
+        accounted = union_all([scanned, files.missing_from(scanned, listed)])
+        self.table.write(_set_aside_unusable(accounted, self.quarantine, batch), batch)
 
 
 class CurrentFileScans(IncrementalJob):
     """Keeps in `current_scans` the result for the newest readable version of every path."""
 
-    def __init__(self, spark: SparkSession, output: str):
-        super().__init__(spark, output, "current_scans", key=["path"])
+    def __init__(self, spark: SparkSession, output: str, weights: Weights = STANDARD_WEIGHTS):
+        super().__init__(spark, output, "current_scans", ["path"], weights)
         self.seen = self.ledger("seen_versions", "mail_id", "modified_at")
         self.quarantine = self.side_table("quarantine")
 
@@ -69,10 +100,11 @@ class CurrentFileScans(IncrementalJob):
             "versions": F.sum("versions"),
             **{name: newest[name] for name in shown},
         }
-        with cached(_scan(rows.join(fresh, "mail_id", "left_semi"))) as scanned:
-            usable = _set_aside_unusable(scanned, self.quarantine, batch)
-            versions = usable.withColumn("versions", F.lit(1)).select("path", *folds)
-            fold_into(self.table, versions, batch, folds)
+        scanned = _scan(prefilter(rows, fresh, "mail_id"), self.weights)
+        scanned = materialize(scanned.join(fresh, "mail_id", "left_semi"), "scans")
+        usable = _set_aside_unusable(scanned, self.quarantine, batch)
+        versions = usable.withColumn("versions", F.lit(1)).select("path", *folds)
+        fold_into(self.table, versions, batch, folds)
 
 
 class BaselineScores(IncrementalJob):
@@ -102,8 +134,8 @@ class BaselineScores(IncrementalJob):
         return self.table.read().drop("received_at")
 
 
-def _scan(files: DataFrame) -> DataFrame:
-    return with_score(with_heuristic_factors(parse_messages(spread(files)))).select(
+def _scan(eml_files: DataFrame, weights: Weights) -> DataFrame:
+    return with_score(with_heuristic_factors(parse_messages(spread(eml_files))), weights).select(
         "mail_id",
         "path",
         "modified_at",

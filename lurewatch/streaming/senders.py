@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from lurewatch.functions import risk
 from lurewatch.functions.dates import shifted
+from lurewatch.functions.risk import Weights
+from lurewatch.lexicon import STANDARD_WEIGHTS
 from lurewatch.operators.alerts import QUIET_SECONDS, throttle_alerts, with_covering_alert
 from lurewatch.operators.bursts import GAP_SECONDS, with_burst
 from lurewatch.operators.frames import union_all
@@ -28,12 +30,12 @@ class HighRiskAlerts(IncrementalJob):
 
     reads = (*MAIL_COLUMNS, "sender")
 
-    def __init__(self, spark: SparkSession, output: str):
-        super().__init__(spark, output, "alerts", key=["mail_id"])
+    def __init__(self, spark: SparkSession, output: str, weights: Weights = STANDARD_WEIGHTS):
+        super().__init__(spark, output, "alerts", ["mail_id"], weights)
         self.risky = self.ledger("risky_mail")
 
     def update(self, rows: DataFrame, batch: int) -> None:
-        risky = high_risk_mails(rows, sender_address(), "received_at")
+        risky = high_risk_mails(rows, sender_address(), "received_at", weights=self.weights)
         fresh = self.risky.admit(risky, batch, source=rows)
         if self.table.exists():
             self._revise(fresh, batch)
@@ -74,13 +76,13 @@ class SenderBursts(IncrementalJob):
 
     reads = (*MAIL_COLUMNS, "sender", "mailbox_id")
 
-    def __init__(self, spark: SparkSession, output: str):
-        super().__init__(spark, output, "bursts", key=_BURST)
+    def __init__(self, spark: SparkSession, output: str, weights: Weights = STANDARD_WEIGHTS):
+        super().__init__(spark, output, "bursts", _BURST, weights)
         self.seen = self.ledger("seen_mail")
         self.reached = self.side_table("reached")
 
     def update(self, rows: DataFrame, batch: int) -> None:
-        assessed = assess(rows, sender_address(), "mailbox_id", "received_at")
+        assessed = assess(rows, sender_address(), "mailbox_id", "received_at", weights=self.weights)
         facts = assessed.select("mail_id", "sender_address", "mailbox_id", "received_at", "score")
         fresh = self.seen.admit(facts.where("sender_address IS NOT NULL"), batch, source=rows)
         spans = _as_spans(fresh, "received_at", "received_at").withColumns(

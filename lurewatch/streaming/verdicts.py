@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lurewatch.functions.metrics import total
+from lurewatch.functions.risk import Weights
+from lurewatch.lexicon import STANDARD_WEIGHTS
 from lurewatch.operators.scoring import assess
 from lurewatch.operators.verdicts import is_settled, latest_verdict
 from lurewatch.sources.tables import Table
-from lurewatch.streaming.incremental import IncrementalJob, fold_into
+from lurewatch.streaming.incremental import IncrementalJob, fold_into, read_touched
 
 
 class CurrentLabels(IncrementalJob):
@@ -50,20 +52,27 @@ class LiveMetrics(IncrementalJob):
     touches had counted before and adds what they count now.
     """
 
-    def __init__(self, spark: SparkSession, output: str, mails: DataFrame):
-        super().__init__(spark, output, "band_metrics", key=["band"])
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        mails: DataFrame,
+        weights: Weights = STANDARD_WEIGHTS,
+    ):
+        super().__init__(spark, output, "band_metrics", ["band"], weights)
         self.current = self.side_table("current_verdicts", key=["mail_id"])
-        self.bands = Table(spark, f"{output}/bands")
+        self.bands = Table(spark, f"{output}/bands", key=["mail_id"])
         if not self.bands.exists():
-            self.bands.replace(assess(mails).select("mail_id", "band"))
+            self.bands.replace(assess(mails, weights=weights).select("mail_id", "band"))
 
     def update(self, rows: DataFrame, batch: int) -> None:
         newest = rows.groupBy("mail_id").agg(latest_verdict("label").alias("verdict"))
         folds = {"verdict": F.max("verdict"), "band": F.max("band")}
-        now = fold_into(self.current, newest.join(self.bands.read(), "mail_id"), batch, folds)
+        banded = newest.join(read_touched(self.bands, rows), "mail_id")
+        now = fold_into(self.current, banded, batch, folds)
         votes = now.withColumn("sign", F.lit(1))
         if self.current.exists(before=batch):
-            before = self.current.read(before=batch, among=now.select("mail_id"))
+            before = read_touched(self.current, now, batch)
             votes = votes.unionByName(before.withColumn("sign", F.lit(-1)))
         label, sign = F.col("verdict.label"), F.col("sign")
         changes = votes.select(

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from lurewatch.functions import risk
 from lurewatch.functions.dates import HOUR_SECONDS, utc_hour
+from lurewatch.functions.risk import Weights
+from lurewatch.lexicon import STANDARD_WEIGHTS
 from lurewatch.operators.headers import with_sent_time
 from lurewatch.operators.scoring import assess, with_heuristic_factors, with_score
 from lurewatch.streaming.incremental import MAIL_COLUMNS, IncrementalJob, add_counts
@@ -17,12 +19,12 @@ class BandWindows(IncrementalJob):
 
     reads = MAIL_COLUMNS
 
-    def __init__(self, spark: SparkSession, output: str):
-        super().__init__(spark, output, "band_windows", key=["window_start", "band"])
+    def __init__(self, spark: SparkSession, output: str, weights: Weights = STANDARD_WEIGHTS):
+        super().__init__(spark, output, "band_windows", ["window_start", "band"], weights)
         self.seen = self.ledger("seen_mail")
 
     def update(self, rows: DataFrame, batch: int) -> None:
-        assessed = assess(rows, "received_at", _has_links())
+        assessed = assess(rows, "received_at", _has_links(), weights=self.weights)
         facts = assessed.select("mail_id", "received_at", "has_links", "score", "band")
         fresh = self.seen.admit(facts, batch, source=rows)
         hour = utc_hour("received_at").alias("window_start")
@@ -39,14 +41,15 @@ class SentWindows(IncrementalJob):
 
     reads = (*MAIL_COLUMNS, "date_header")
 
-    def __init__(self, spark: SparkSession, output: str):
-        super().__init__(spark, output, "sent_windows", key=["window_start"])
+    def __init__(self, spark: SparkSession, output: str, weights: Weights = STANDARD_WEIGHTS):
+        super().__init__(spark, output, "sent_windows", ["window_start"], weights)
         self.seen = self.ledger("seen_mail")
         self.set_aside = self.side_table("set_aside")
 
     def update(self, rows: DataFrame, batch: int) -> None:
         delay, reason = F.col("delay_seconds"), F.col("reason")
-        facts = with_sent_time(assess(rows, "received_at", "date_header")).select(
+        assessed = assess(rows, "received_at", "date_header", weights=self.weights)
+        facts = with_sent_time(assessed).select(
             "mail_id",
             "received_at",
             "sent_at",
@@ -69,14 +72,16 @@ class SentWindows(IncrementalJob):
         add_counts(self.table, counts, batch)
 
 
-def watermarked_band_windows(mails: DataFrame, lateness: str) -> DataFrame:
+def watermarked_band_windows(
+    mails: DataFrame, lateness: str, weights: Weights = STANDARD_WEIGHTS
+) -> DataFrame:
     """The counts of `BandWindows` as a native streaming aggregate, for any sink and trigger.
 
     It needs no tables and its state is bounded, at the price of ignoring mail that comes more
     than `lateness` (such as '3 days') after newer mail.
     """
     return (
-        with_score(with_heuristic_factors(mails))
+        with_score(with_heuristic_factors(mails), weights)
         .select("mail_id", "received_at", _has_links(), "score", "band")
         .withWatermark("received_at", lateness)
         .dropDuplicates(["mail_id", "received_at"])

@@ -256,6 +256,8 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
             for row in CUSTOM_FACTORS
         ],
         "pages": [{"page_id": n, "html": _markup(draw) if n else None} for n in range(200)],
+        "mail_arrivals": [_arrival(draw, arrival_id, times) for arrival_id in range(700)],
+        "held_mails": [],
     }
 
 
@@ -300,6 +302,12 @@ def _call(draw: random.Random, response_id: int, times: dict[int, float]) -> dic
     )
 
 
+def _arrival(draw: random.Random, arrival_id: int, times: dict[int, float]) -> dict:
+    mail_id = 3 if draw.random() < 0.3 else draw.randrange(MAIL_COUNT + 20)
+    due = min(int(times.get(mail_id, 0) // 27_000), 2)
+    return {"arrival_id": arrival_id, "mail_id": mail_id, "batch_no": due + draw.choice([0, 0, 1])}
+
+
 def _verdict(draw: random.Random, verdict_id: int) -> dict:
     return {
         "verdict_id": verdict_id,

@@ -5,16 +5,21 @@ import re
 from itertools import accumulate
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from lurewatch.jobs import scan
 from lurewatch.operators.alerts import throttle_alerts
 from lurewatch.operators.components import connected_components
 from lurewatch.operators.intent import SEARCH_SETTING
-from lurewatch.operators.joins import lookup
+from lurewatch.operators.joins import lookup, prefilter
 from lurewatch.operators.ordering import with_running
 from lurewatch.operators.scoring import high_risk_mails
-from lurewatch.plans import insights, raw, scores, signals, tuning
+from lurewatch.plans import insights, quality, raw, scores, signals, tuning
 from lurewatch.sources.catalog import load
+from lurewatch.sources.tables import Table
+from lurewatch.streaming.incremental import near_times, read_touched
+from tests import awkward
 from tests.support import at, by_key, frame, rows_of
 
 
@@ -24,6 +29,12 @@ def plan_of(result, capsys) -> str:
     return capsys.readouterr().out
 
 
+def shuffled_columns(plan: str) -> str:
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan)
+    assert shuffled
+    return "".join(shuffled)
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -40,14 +51,77 @@ def plan_of(result, capsys) -> str:
 )
 def test_text_is_read_once_and_never_shuffled(spark, sample_dir, as_if_large, capsys, query):
     plan = plan_of(query(spark, sample_dir), capsys)
-    shuffled = re.findall(r"\) Exchange\nInput .*", plan)
-    assert shuffled
-    assert not re.search("body_text|search_text|response#", "".join(shuffled))
+    assert not re.search("body_text|search_text|response#", shuffled_columns(plan))
     assert plan.count("/mails.parquet") == 1
     assert "attachments" not in plan
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
 
 
+@pytest.fixture
+def written_plans(monkeypatch, capsys) -> list[str]:
+    """The plan of every frame that is written during a test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments, **options):
+        plans.append(plan_of(writer._df, capsys))
+        return write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans
+
+
+@pytest.mark.parametrize(
+    "query", [quality.rule_metrics, raw.scan_eml_files, raw.complete_eml_report]
+)
+def test_replies_are_thinned_and_judged_before_a_shuffle(
+    spark, sample_dir, as_if_large, capsys, written_plans, query
+):
+    plans = plan_of(query(spark, sample_dir), capsys) + "".join(written_plans)
+    assert "bit_or(" in plans
+    assert not re.search("content#|body_text|response#", shuffled_columns(plans))
+
+
+@pytest.mark.parametrize(("kind", "job"), [("eml", scan.scan_eml), ("mbox", scan.scan_mbox)])
+def test_files_are_parsed_where_they_are_read(
+    spark, tmp_path, as_if_large, written_plans, kind, job
+):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / f"a.{kind}").write_bytes(awkward.MESSAGES["plain"])
+    assert job(spark, f"{tmp_path}/in", f"{tmp_path}/out").count() == 1
+    plans = "".join(written_plans)
+    assert not re.search("content#|piece#|body_text", shuffled_columns(plans))
+    assert "InMemoryRelation" not in plans
+
+
+def test_unwanted_rows_are_dropped_unshuffled_also_beyond_the_broadcast_limit(
+    spark, as_if_large, capsys
+):
+    wide = spark.range(200_000).withColumn("body_text", F.col("id").cast("string"))
+    thinned = prefilter(wide, spark.range(0, 200_000, 5), "id")
+    assert thinned.where("id % 5 = 0").count() == 40_000
+    assert thinned.count() < 40_100
+    assert "body_text" not in shuffled_columns(plan_of(thinned, capsys))
+
+
+@pytest.mark.parametrize("key", ["id", "md5(string(id))"])
+def test_a_small_batch_reads_a_small_part_of_the_state(spark, tmp_path, configure, key):
+    configure({"spark.sql.adaptive.enabled": False})
+    state = Table(spark, str(tmp_path), key=["key"])
+    state.write(spark.range(600_000).repartition(4).selectExpr(f"{key} AS key", "id"), 0)
+    batch = spark.range(7, 600_000, 250_000).selectExpr(f"{key} AS key")
+    touched = read_touched(state, batch)
+    assert sorted(row.id for row in touched.collect()) == [7, 250_007, 500_007]
+    parquet_scan = touched._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert parquet_scan.metrics().apply("numOutputRows").value() <= 100_000
+
+
+def test_one_late_row_does_not_widen_the_search_to_all_between(spark, monkeypatch):
+    monkeypatch.setattr("lurewatch.streaming.incremental.RANGES_PER_READ", 2)
+    hours = spark.range(1000).withColumn("at", F.timestamp_seconds(F.col("id") * 3600))
+    near = near_times(hours.where("id IN (3, 990, 991, 994)"), "at")
+    assert [row.id for row in hours.where(near).collect()] == [3, 990, 991, 992, 993, 994]
+
+
 def test_filtering_on_the_score_repeats_no_search(spark, sample_dir, configure, capsys):
     configure({SEARCH_SETTING: "builtin"})
     plan = plan_of(high_risk_mails(load(spark, sample_dir, "mails")), capsys)
@@ -129,7 +203,9 @@ def test_a_blast_of_several_hours_is_folded_before_any_block_sorts_it(spark, mon
         F.timestamp_seconds("id").alias("received_at"),
         F.lit(70).alias("score"),
     )
-    alerts = throttle_alerts(risky)
+    # Beside these, the blast is a very small share of all mail.
+    others = spark.range(9000, 300_000).selectExpr("id", "string(id)", "timestamp_seconds(0)", "70")
+    alerts = throttle_alerts(risky.union(others)).where("sender_address = 'bulk'")
     suppressed = {row["mail_id"]: row["suppressed"] for row in rows_of(alerts)}
     assert suppressed == {0: 3599, 3600: 3599, 7200: 1799}
-    assert spark.read.parquet(*alerts.inputFiles()).count() == 3
+    assert spark.read.parquet(*alerts.inputFiles()).where("sender_address = 'bulk'").count() == 3

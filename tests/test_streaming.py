@@ -1,16 +1,21 @@
 """Incremental jobs give the batch result whatever the order of arrival, and survive stops."""
 
+import os
 import random
+import time
 from contextlib import contextmanager
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from lurewatch.jobs.watch import watch_closed_hours, watch_labels
+from lurewatch.jobs.watch import watch_bands, watch_closed_hours, watch_folder, watch_labels
+from lurewatch.lexicon import FACTOR_NAMES
 from lurewatch.plans.labelled import trained_baseline
 from lurewatch.sources.catalog import load, read_stream
-from lurewatch.sources.tables import read_table, write_table
+from lurewatch.sources.tables import Table, read_table
+from lurewatch.sources.weights import write_weights
 from lurewatch.streaming.answers import AnswerJoin, LateAnswers
+from lurewatch.streaming.deliveries import WatermarkedWindows
 from lurewatch.streaming.scans import BaselineScores, CurrentFileScans, DropFolderScans
 from lurewatch.streaming.senders import HighRiskAlerts, SenderBursts
 from lurewatch.streaming.verdicts import CurrentLabels, LiveMetrics
@@ -43,6 +48,10 @@ def deliveries(data_dir: str, table: str) -> list[list[dict]]:
     return [batches[0], batches[1], batches[2] + batches[0][:40]]
 
 
+def backdate(path, days: int) -> None:
+    os.utime(path, (time.time() - days * 86400,) * 2)
+
+
 @contextmanager
 def stopped_before_its_last_write(job):
     def stop(*args, **kwargs):
@@ -144,13 +153,74 @@ def test_drop_folder_files_are_scanned_once_across_restarts(spark, tmp_path):
     for name, content in arrivals.items():
         (drop / name).write_bytes(content)
         job = DropFolderScans(spark, str(tmp_path / "out"), str(drop))
-        result = job.catch_up(job.arrivals())
+        result = job.poll()
     assert [row["path"] for row in rows_of(job.quarantine.read())] == [broken.as_uri()]
     scores = {path: row["score"] for path, row in by_key(result, "path").items()}
     paths = [(drop / name).as_uri() for name in arrivals]
     assert scores == dict(zip(paths, [100, 30, 0], strict=True))
 
 
+def test_old_and_rewritten_files_are_scanned_also_across_a_stop(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("lurewatch.streaming.scans.FILES_PER_BATCH", 1)
+    drop, output = tmp_path / "drop", str(tmp_path / "out")
+    drop.mkdir()
+    (drop / "a.eml").write_bytes(b"\nharmless")
+    backdate(drop / "a.eml", days=1)
+    watch_folder(spark, str(drop), output)
+    (drop / "a.eml").write_bytes(awkward.MESSAGES["plain"])
+    (drop / "old.eml").write_bytes(b"\nasap")
+    backdate(drop / "old.eml", days=30)
+    with stopped_before_its_last_write(DropFolderScans(spark, output, str(drop))) as job:
+        job.poll()
+    polling = watch_folder(spark, str(drop), output, every="1 hour")
+    while not polling.awaitTermination(0.2) and not polling.lastProgress:
+        pass
+    polling.stop()
+    results = rows_of(read_table(spark, f"{output}/results"))
+    scores = sorted((row["path"].rpartition("/")[2], row["score"]) for row in results)
+    assert scores == [("a.eml", 0), ("a.eml", 100), ("old.eml", 30)]
+
+
+def test_a_resumed_stream_takes_an_old_file_but_no_other_weights(spark, tmp_path):
+    mails, output, weights = (f"{tmp_path}/{name}" for name in ("in", "out", "w.yaml"))
+    write_weights(spark, weights, dict.fromkeys(FACTOR_NAMES, 9))
+    for days in (0, 30):
+        backdate(write_rows(tmp_path / "in" / f"{days}.parquet", "mails", [mail(days, LURE)]), days)
+        watch_bands(spark, mails, output, weights=weights).awaitTermination()
+    [window] = rows_of(read_table(spark, f"{output}/band_windows"))
+    assert (window["band"], window["mail_count"], window["score_sum"]) == ("MEDIUM", 2, 90)
+    with pytest.raises(ValueError, match="other weights"):
+        watch_bands(spark, mails, output)
+
+
+def test_the_watermark_follows_the_gateways_batches_across_a_stop(spark, tmp_path):
+    seconds = {1: 0, 2: 3599, 3: 7 * 3600 - 1e-6, 4: 7 * 3600, 5: 10, 6: 3600}
+    mails = frame(spark, "mails", [mail(n, LURE, after) for n, after in seconds.items()])
+
+    def deliver(job: WatermarkedWindows, name: str, batches: dict[int, list[int]]):
+        rows = [{"batch_no": number, "mail_id": n} for number, ids in batches.items() for n in ids]
+        write_rows(tmp_path / "in" / f"{name}.parquet", "mail_arrivals", rows)
+        return job.catch_up(read_stream(spark, f"{tmp_path}/in", "mail_arrivals"))
+
+    def restarted() -> WatermarkedWindows:
+        return WatermarkedWindows(spark, f"{tmp_path}/out", lambda: mails)
+
+    deliver(restarted(), "first", {1: [1, 1, 3, 99]})
+    with stopped_before_its_last_write(restarted()) as job:
+        deliver(job, "second", {5: [5, 1, 6, 3], 2: [4, 2, 1]})
+    windows = by_key(deliver(restarted(), "none", {}), "window_start")
+    assert {start: (row["mail_count"], row["closed"]) for start, row in windows.items()} == {
+        at(0): (2, True),
+        at(3600): (1, False),
+        at(6 * 3600): (1, False),
+        at(7 * 3600): (1, False),
+    }
+    progress = by_key(read_table(spark, f"{tmp_path}/out/progress"), "batch_no")
+    assert {number: row["dropped_count"] for number, row in progress.items()} == {1: 0, 2: 0, 5: 2}
+    state = read_table(spark, f"{tmp_path}/out/open_mail/00000002")
+    assert set(by_key(state, "mail_id")) == {3, 4, 6}
+
+
 def test_a_stream_continues_a_backfill_with_the_saved_model(spark, awkward_dir, tmp_path):
     output = str(tmp_path / "out")
     history = frame(spark, "mails", [mail(1, LURE), mail(2, seconds=9)])
@@ -175,7 +245,7 @@ def test_restarts_that_would_lose_rows_are_refused(spark, awkward_dir, tmp_path)
 
 
 def test_a_table_that_another_job_wrote_can_be_followed(spark, awkward_dir, tmp_path):
-    write_table(load(spark, awkward_dir, "verdicts"), f"{tmp_path}/log")
+    Table(spark, f"{tmp_path}/log").write(load(spark, awkward_dir, "verdicts"), 0)
     watch_labels(spark, f"{tmp_path}/log", f"{tmp_path}/out").awaitTermination()
     stored = by_key(read_table(spark, f"{tmp_path}/out/labels"), "mail_id")
     assert set(stored) == {row["mail_id"] for row in sql_rows(awkward_dir, "merge_verdicts")}
