@@ -15,8 +15,9 @@ from lurewatch.plans.registry import all_queries
 from lurewatch.session import build_session
 from lurewatch.sources import storage
 from lurewatch.sources.chat import chat_client
+from lurewatch.sources.publish import write_table
 from lurewatch.sources.scratch import tidy_scope
-from lurewatch.sources.tables import read_table, write_table
+from lurewatch.sources.tables import read_table
 
 API_KEY_VARIABLE = "LUREWATCH_API_KEY"
 SHOWN_ROWS = 10
@@ -53,8 +54,10 @@ COMMANDS = (
     scan.scan_eml,
     scan.scan_mbox,
     scan.report_eml,
+    scan.explain_eml,
     scan.report_mails,
     scan.score_custom,
+    scan.score_whole_words,
     scan.summarize_days,
     scan.summarize_reach,
     ingest.ingest_eml,
@@ -64,12 +67,14 @@ COMMANDS = (
     ingest.audit_eml,
     evaluate.evaluate,
     evaluate.evaluate_files,
+    evaluate.evaluate_weights,
     train.train_and_test,
     train.split_and_train,
     train.retrain,
     tune.rescore,
     tune.tune_weights,
     model.queue_requests,
+    model.queue_text_requests,
     ask_model,
     model.validate_responses,
     model.store_graphs,
@@ -77,6 +82,7 @@ COMMANDS = (
     watch.watch_versions,
     watch.watch_bands,
     watch.watch_closed_hours,
+    watch.watch_deliveries,
     watch.watch_sent_times,
     watch.watch_alerts,
     watch.watch_bursts,

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lurewatch.jobs import evaluate
 from lurewatch.operators import detectors, evaluation
+from lurewatch.operators.drift import weekly_drift
 from lurewatch.plans.labelled import labelled_set, trained_baseline
 from lurewatch.sources.catalog import load, table_path
 from lurewatch.sources.scratch import scratch_path
@@ -40,6 +41,22 @@ def evaluate_dataset_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def evaluate_with_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rules on the test set under each configured set of weights, overall and by subtype."""
+    return evaluate.evaluate_weights(
+        spark,
+        table_path(data_dir, "test_texts"),
+        table_path(data_dir, "weight_profiles"),
+        scratch_path(spark, "weight-evaluation"),
+        responses=table_path(data_dir, "model_responses"),
+    )
+
+
+def baseline_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per week, how far the wording of incoming mail lies from the baseline's training texts."""
+    return weekly_drift(labelled_set(spark, data_dir, "train"), load(spark, data_dir, "mails"))
+
+
 def rule_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rules' score for every usable test text, as a probability and a label."""
     return _scored_texts(spark, data_dir).select(

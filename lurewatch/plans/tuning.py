@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lurewatch.jobs import tune
 from lurewatch.operators import corpus, evaluation, weighting
+from lurewatch.operators.phrases import propose_phrases
 from lurewatch.operators.scoring import assess
 from lurewatch.operators.verdicts import assess_labelled, with_labels
 from lurewatch.sources.catalog import load, load_all, table_path
@@ -37,6 +38,11 @@ def keyword_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     return corpus.keyword_quality(*load_all(spark, data_dir, "mails", "verdicts"))
 
 
+def propose_risk_factor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to twenty phrases that together cover the confirmed phishing which the rules miss."""
+    return propose_phrases(*load_all(spark, data_dir, "mails", "verdicts"))
+
+
 def profile_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The configured weight profiles, ranked by F1 on the labelled mail."""
     profiles = load(spark, data_dir, "weight_profiles")
