@@ -9,7 +9,7 @@ candidates, and the words around each are then compared. Only built-in functions
 from dataclasses import dataclass
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lurewatch.llm.documents import texts_by_identity, with_findings
@@ -110,8 +110,7 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataF
     seeds = _seeds(spread(texts_by_identity(docs)), "document", rule, padding=0).drop("n_words")
     hits = materialize(possibly_among(seeds, test_seeds, "seed"), "seed-hits")
     return (
-        lookup(hits, test_seeds, ["seed"])
-        .withColumn("agreeing", _best_window(F.col("around"), F.col("expected"), rule))
+        _with_best_window(lookup(hits, test_seeds, ["seed"]), rule)
         .where("agreeing >= needed")
         .groupBy("document", "item_id")
         .agg(
@@ -132,14 +131,8 @@ def _seeds(texts: DataFrame, key: str, rule: OverlapRule, padding: int) -> DataF
     words = F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(_WORD), 0)
     hashes = F.transform(words, lambda word: F.xxhash64(word))
     padded = F.concat(F.array_repeat(pad, rule.reach), hashes, F.array_repeat(pad, rule.window))
-    n_words = (F.size("padded") - context).alias("n_words")
-    stretches = F.transform(
-        F.sequence(F.lit(0), n_words, F.lit(_STRETCH_WORDS)),
-        lambda first: F.struct(
-            first.alias("first"),
-            F.slice("padded", first + 1, _STRETCH_WORDS + context).alias("stretch"),
-        ),
-    )
+    firsts = F.sequence(F.lit(0), "n_words", F.lit(_STRETCH_WORDS))
+    stretch = F.slice("padded", F.col("first") + 1, _STRETCH_WORDS + context)
 
     def seed(mask: str) -> str:
         hashed = ", ".join(f"stretch[at + {rule.reach + place}]" for place in _hashed_places(mask))
@@ -147,8 +140,9 @@ def _seeds(texts: DataFrame, key: str, rule: OverlapRule, padding: int) -> DataF
 
     return (
         pin(texts, padded=padded)
-        .select(key, n_words, stretches.alias("stretches"))
-        .select(key, "n_words", F.inline_outer("stretches"))
+        .withColumn("n_words", F.size("padded") - context)
+        .withColumn("first", F.explode(firsts))
+        .select(key, "n_words", "first", stretch.alias("stretch"))
         .withColumn("at", F.explode(F.sequence(F.lit(0), F.size("stretch") - context)))
         .select("*", F.posexplode(F.lit([len(mask) for mask in rule.masks])).alias("mask", "span"))
         .where(f"at < {_STRETCH_WORDS} AND first + at + span <= n_words")
@@ -163,8 +157,10 @@ def _seeds(texts: DataFrame, key: str, rule: OverlapRule, padding: int) -> DataF
     )
 
 
-def _best_window(around: Column, expected: Column, rule: OverlapRule) -> Column:
-    """The most words that agree in any window over a seed."""
-    agrees = [(around[at] == expected[at]).cast("int") for at in range(rule.reach + rule.window)]
-    windows = (agrees[first : first + rule.window] for first in range(rule.reach + 1))
-    return F.greatest(F.lit(0), *map(sum, windows))
+def _with_best_window(hits: DataFrame, rule: OverlapRule) -> DataFrame:
+    """Add `agreeing`: the most words that agree in any window over the seed."""
+    places = range(rule.reach + rule.window)
+    agrees = " | ".join(f"if(around[{at}] = expected[{at}], {1 << at}L, 0L)" for at in places)
+    windows = (((1 << rule.window) - 1) << first for first in range(rule.reach + 1))
+    counts = (F.bit_count(F.col("agrees").bitwiseAND(window)) for window in windows)
+    return pin(hits, agrees=F.expr(agrees)).withColumn("agreeing", F.greatest(F.lit(0), *counts))

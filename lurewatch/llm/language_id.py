@@ -133,7 +133,12 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, filters: LanguageFilters, min_score: float = 0.3) -> DataFrame:
-    """Keep the rows, with all their columns, that get a language with at least `min_score`."""
+    """Keep the rows, with all their columns, that get a language with at least `min_score`.
+
+    If no language was learned, nothing speaks against a text, and all that have a letter stay.
+    """
+    if not filters.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     verdicts = _identified(docs, filters)
     rejected = verdicts.where((F.col("lang_pred") == UNDETERMINED) | (F.col("score") < min_score))
     rejected = materialize(rejected.select("document").distinct(), "rejected")

@@ -118,7 +118,8 @@ def _parsed_lines(docs: DataFrame, rule: TemplateRule) -> DataFrame:
 
     def field(number: Column) -> Column:
         first, end = (F.floor(n.cast("long") * n_tokens / n_fields) for n in (number, number + 1))
-        return F.hash(F.slice("tokens", (first + 1).cast("int"), (end - first).cast("int")))
+        # Inside a lambda, `slice` would copy the whole line for every field.
+        return F.hash(F.transform(F.sequence(first, end - 1), lambda at: F.col("tokens")[at]))
 
     return (
         spread(texts_by_identity(docs))

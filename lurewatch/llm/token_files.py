@@ -13,6 +13,7 @@ mistaken for a stored one about once in four billion lookups.
 
 import json
 import posixpath
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -105,7 +106,7 @@ def published(uri: str) -> Iterator[pa.NativeFile]:
 
     Every attempt of a task writes the same bytes, so it does not matter which renames last.
     """
-    system, path = FileSystem.from_uri(uri)
+    system, path = _resolve(uri)
     folder, name = posixpath.split(path)
     system.create_dir(folder)
     draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
@@ -122,8 +123,13 @@ def _fingerprints(keys: np.ndarray) -> np.ndarray:
     return xxhash64(keys, _FINGERPRINT_SEED) >> 32
 
 
+def _resolve(uri: str) -> tuple[FileSystem, str]:
+    """PyArrow knows Hadoop's `s3a` scheme as `s3`."""
+    return FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+
+
 def _open(uri: str) -> pa.NativeFile:
-    system, path = FileSystem.from_uri(uri)
+    system, path = _resolve(uri)
     return system.open_input_file(path)
 
 

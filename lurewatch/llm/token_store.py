@@ -57,7 +57,7 @@ def write_store(
         raise FileExistsError(f"A token store needs a new folder, but {path} exists")
     ship_package(spark)
     root = qualified(spark, path)
-    id_type = "<u2" if max(encoder_for(tokenizer).largest_id, end_id) < 2**16 else "<u4"
+    id_type = "<u2" if max(encoder_for(tokenizer).backend.largest_id, end_id) < 2**16 else "<u4"
     schema = "doc_id long, shard long, offset long, n_tokens long"
     build = row_builder(schema)
 

@@ -6,11 +6,13 @@ lets a worker encode each distinct word once, which is many times faster than en
 """
 
 import os
+import re
 import string
-from collections.abc import Iterator
+import struct
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import batched, chain, islice, product
+from itertools import batched, filterfalse, product
 from pathlib import Path
 
 import numpy as np
@@ -23,12 +25,15 @@ from lurewatch.llm.arrays import as_bytes, flatten, fragments, offsets_of, unfla
 
 ID_TYPE = np.dtype("<u4")
 
-# A worker remembers the ids of this many words of at most this length: about 60 MB.
-MAX_KNOWN_WORDS = 400_000
+# A worker remembers the ids of this many words of at most this length: about 100 MB.
+MAX_KNOWN_WORDS = 600_000
 MAX_KNOWN_WORD_BYTES = 48
 
 _WORDS_PER_CALL = 256
 
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_PLAIN_WORD = re.compile(f" ?[{_LETTERS}]+")
+
 # Every kind of boundary that `_split_words` and `fragments` cut at, in every neighbourhood.
 _BOUNDARY_PROBE = " ".join(
     map(
@@ -53,7 +58,7 @@ class TokenizerFile:
     def read(cls, name: str, folder: str | None = None) -> "TokenizerFile":
         """Read a file of `folder`, by default the one that TOKENIZER_DIR names."""
         path = Path(folder or os.environ["TOKENIZER_DIR"], name)
-        if path.suffix not in (".json", ".model"):
+        if path.suffix not in _BACKENDS:
             raise ValueError(f"Expected a .json or .model tokenizer, not {name}")
         return cls(path.suffix, path.read_bytes())
 
@@ -65,64 +70,50 @@ class Encoder:
     """
 
     def __init__(self, file: TokenizerFile):
+        self.backend = _BACKENDS[file.suffix](file.content)
         self._known: dict[bytes, bytes] = {}
-        if file.suffix == ".model":
-            processor = SentencePieceProcessor(model_proto=file.content)
-            self._encode_all = lambda texts: processor.encode(texts, num_threads=1)
-            self.largest_id, self.splits_at_words = processor.get_piece_size() - 1, False
-            return
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_buffer(file.content)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        self._encode_all = lambda texts: [
-            encoding.ids
-            for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        ]
-        self.largest_id = max(tokenizer.get_vocab().values())
-        self.splits_at_words = _splits_at_words(tokenizer)
 
     def lengths(self, texts: pa.Array) -> np.ndarray:
         """The number of ids of each text. No text's ids are ever laid out."""
         totals = np.zeros(len(texts), np.int64)
-        for rows, lengths, _ in self._walk(texts):
+        for rows, lengths, _ in self._walk(texts, self.backend.encode_batch):
             totals[rows] += lengths
         return totals
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts laid end to end, each followed by `end_id`, and their offsets."""
         totals, ids = np.zeros(len(texts), np.int64), [np.empty(0, ID_TYPE)]
-        for rows, lengths, words in self._walk(texts):
+        for rows, lengths, words in self._walk(texts, self.backend.encode_words):
             totals[rows] += lengths
             ids.append(flatten(words.dictionary_decode())[0].view(ID_TYPE))
         return np.insert(np.concatenate(ids), np.cumsum(totals), end_id), offsets_of(totals + 1)
 
-    def _walk(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, pa.Array]]:
+    def _walk(
+        self, texts: pa.Array, encode: Callable
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, pa.Array]]:
         """Per batch: its rows, their numbers of ids there, and the ids of each word."""
-        for rows, batch in fragments(texts, cut=self.splits_at_words):
+        for rows, batch in fragments(texts, cut=self.backend.splits_at_words):
             whole = batch, np.arange(len(batch) + 1)
-            words, first_words = _split_words(batch) if self.splits_at_words else whole
+            words, first_words = _split_words(batch) if self.backend.splits_at_words else whole
             words = words.dictionary_encode()
-            ids = pa.array(self._ids_of(as_bytes(words.dictionary)), pa.large_binary())
+            ids = pa.array(self._ids_of(as_bytes(words.dictionary), encode), pa.large_binary())
             before = offsets_of(pc.binary_length(ids).take(words.indices).to_numpy())
             lengths = np.diff(before[first_words]) // ID_TYPE.itemsize
             yield rows, lengths, pa.DictionaryArray.from_arrays(words.indices, ids)
 
-    def _ids_of(self, words: list[bytes]) -> list[bytes]:
+    def _ids_of(self, words: list[bytes], encode: Callable) -> list[bytes]:
         if len(self._known) > MAX_KNOWN_WORDS:
-            # Frequent words tend to be met first, so the older half is the one to keep.
-            self._known = dict(islice(self._known.items(), MAX_KNOWN_WORDS // 2))
+            # Frequent words tend to be met first, so the newest are the ones to forget.
+            while len(self._known) > MAX_KNOWN_WORDS * 3 // 4:
+                self._known.popitem()
         found = list(map(self._known.get, words))
         missing = [place for place, ids in enumerate(found) if ids is None]
         for places in batched(missing, _WORDS_PER_CALL):
-            lists = self._encode_all([words[place].decode(errors="replace") for place in places])
-            flat = np.fromiter(chain.from_iterable(lists), ID_TYPE)
-            packed = as_bytes(unflatten(flat, offsets_of(list(map(len, lists)))))
-            for place, ids in zip(places, packed, strict=True):
-                found[place] = ids
+            encoded = encode([words[place].decode(errors="replace") for place in places])
+            for place, ids in zip(places, encoded, strict=True):
+                found[place] = struct.pack(f"<{len(ids)}I", *ids)
                 if len(words[place]) <= MAX_KNOWN_WORD_BYTES:
-                    self._known[words[place]] = ids
+                    self._known[words[place]] = found[place]
         return found
 
 
@@ -152,20 +143,77 @@ def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return unflatten(data, cuts), np.searchsorted(cuts, offsets)
 
 
-def _splits_at_words(tokenizer: Tokenizer) -> bool:
-    """Tell whether the tokenizer itself cuts wherever `_split_words` does."""
+class _SentencePiece:
+    """A `sentencepiece` model, whose pieces may hold spaces."""
+
+    splits_at_words = False
+
+    def __init__(self, content: bytes):
+        self._processor = SentencePieceProcessor(model_proto=content)
+        self.largest_id = self._processor.get_piece_size() - 1
 
-    def words(text: str) -> list[str]:
-        return [word.decode() for word in as_bytes(_split_words(pa.array([text]))[0])]
+    def encode_batch(self, texts: list[str]) -> list[list[int]]:
+        return self._processor.encode(texts, num_threads=1)
 
-    def pre_tokens(text: str) -> list[str]:
-        normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
-        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+    encode_words = encode_batch
+
+
+class _Pipeline:
+    """A `tokenizers` pipeline: added tokens, normaliser, pre-tokenizer and model."""
+
+    def __init__(self, content: bytes):
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = Tokenizer.from_buffer(content)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._added = list(self._tokenizer.get_added_tokens_decoder().values())
+        self.largest_id = max(self._tokenizer.get_vocab().values())
+        self.splits_at_words = self._cuts_at_every_boundary()
+        self._spelling = self._plain_spelling() if self.splits_at_words else None
+
+    def encode_batch(self, texts: list[str]) -> list[list[int]]:
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [encoding.ids for encoding in encodings]
+
+    def encode_words(self, words: list[str]) -> list[list[int]]:
+        """Like `encode_batch`, but words of only letters go straight to the model."""
+        if self._spelling is None:
+            return self.encode_batch(words)
+        others = list(filterfalse(_PLAIN_WORD.fullmatch, words))
+        encoded = dict(zip(others, self.encode_batch(others), strict=True))
+        tokenize, spelling = self._tokenizer.model.tokenize, self._spelling
+        return [
+            encoded[word] if word in encoded else [t.id for t in tokenize(word.translate(spelling))]
+            for word in words
+        ]
 
-    if tokenizer.pre_tokenizer is None or getattr(tokenizer.model, "dropout", None):
-        return False
-    for added in tokenizer.get_added_tokens_decoder().values():
-        if added.lstrip or added.rstrip or added.single_word or set(added.content) & set(" \n.,"):
+    def _cuts_at_every_boundary(self) -> bool:
+        """Tell whether the tokenizer itself cuts wherever `_split_words` does."""
+        if self._tokenizer.pre_tokenizer is None or getattr(self._tokenizer.model, "dropout", None):
             return False
-    apart = chain.from_iterable(map(pre_tokens, words(_BOUNDARY_PROBE)))
-    return list(apart) == pre_tokens(_BOUNDARY_PROBE)
+        for token in self._added:
+            looks_around = token.lstrip or token.rstrip or token.single_word
+            if looks_around or set(token.content) & set(" \n.,"):
+                return False
+        words = as_bytes(_split_words(pa.array([_BOUNDARY_PROBE]))[0])
+        apart = [piece for word in words for piece in self._pre_tokens(word.decode())]
+        return apart == self._pre_tokens(_BOUNDARY_PROBE)
+
+    def _plain_spelling(self) -> dict[int, str] | None:
+        """What each letter and a leading space become, if that is all that happens to a word."""
+        spelling = {ord(letter): "".join(self._pre_tokens(letter)) for letter in _LETTERS}
+        spelling[ord(" ")] = "".join(self._pre_tokens(" a")).removesuffix(spelling[ord("a")])
+        all_pairs = "".join(map("".join, product(_LETTERS, repeat=2)))
+        for word in (all_pairs, f" {all_pairs}"):
+            if self._pre_tokens(word) != [word.translate(spelling)]:
+                return None
+        return None if any(token.content.isalpha() for token in self._added) else spelling
+
+    def _pre_tokens(self, text: str) -> list[str]:
+        if self._tokenizer.normalizer is not None:
+            text = self._tokenizer.normalizer.normalize_str(text)
+        return [piece for piece, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+
+_BACKENDS = {".json": _Pipeline, ".model": _SentencePiece}

@@ -97,4 +97,5 @@ def test_the_sample_corpus(spark, sample_dir):
 
 def test_empty_tables(spark):
     assert contamination_report(corpus(spark, []), benchmark_of(spark, [prose(1, 20)])).isEmpty()
-    assert drop_contaminated(corpus(spark, [(1, prose(1, 20))]), benchmark_of(spark, [])).count() == 1
+    docs = corpus(spark, [(1, prose(1, 20))])
+    assert drop_contaminated(docs, benchmark_of(spark, [])).count() == 1

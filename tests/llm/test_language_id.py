@@ -30,7 +30,7 @@ def grams_of(text: str) -> list[str]:
 @pytest.fixture(scope="module")
 def filters(spark):
     labelled = [(n, prose(n, 200, lang), lang) for lang in SYLLABLES for n in range(20)]
-    noise = [(1, prose(99, 50, "bb"), "aa"), (2, prose(1, 9), None), (3, None, "aa"), (4, "1", "dd")]
+    noise = [(1, prose(99, 50, "bb"), "aa"), (2, "words", None), (3, None, "aa"), (4, "1", "dd")]
     return fit_languages(corpus(spark, labelled + noise))
 
 
@@ -91,5 +91,6 @@ def test_accuracy_on_the_sample_corpus_owes_nothing_to_held_out_labels(spark, sa
 
 def test_empty_tables(spark, filters):
     assert identify_languages(corpus(spark, []), filters).collect() == []
-    untrained = identify_languages(corpus(spark, [(1, "words")]), fit_languages(corpus(spark, [])))
-    assert tuples(untrained, "*") == [(1, "und", 0.0)]
+    untrained, docs = fit_languages(corpus(spark, [])), corpus(spark, [(1, "words"), (2, "404")])
+    assert tuples(identify_languages(docs, untrained), "*") == [(1, "und", 0.0), (2, "und", 0.0)]
+    assert tuples(keep_identified(docs, untrained), "doc_id") == [(1,)]

@@ -32,7 +32,8 @@ def plain_shape(line: str, rule: TemplateRule) -> tuple:
 def plainly_stripped(rows: list[tuple], rule: TemplateRule) -> list[tuple]:
     lines = {text: [] if text is None else text.split("\n") for _, text in rows}
     shapes = {line: plain_shape(line, rule) for some in lines.values() for line in some}
-    support = Counter((leaf, *at) for leaf, fields in set(shapes.values()) for at in enumerate(fields))
+    distinct = set(shapes.values())
+    support = Counter((leaf, *at) for leaf, fields in distinct for at in enumerate(fields))
     templates, texts = {}, defaultdict(set)
     for line, (leaf, fields) in shapes.items():
         if cells := [(leaf, *at) for at in enumerate(fields)]:
@@ -42,9 +43,9 @@ def plainly_stripped(rows: list[tuple], rule: TemplateRule) -> list[tuple]:
     for text, some in lines.items():
         for line in filter(templates.get, some):
             texts[templates[line]].add(text)
-    result = []
+    recurring, result = {t for t in texts if len(texts[t]) >= rule.min_documents}, []
     for doc_id, text in rows:
-        kept = [line for line in lines[text] if len(texts[templates.get(line)]) < rule.min_documents]
+        kept = [line for line in lines[text] if templates.get(line) not in recurring]
         remainder = None if text is None else "\n".join(kept)
         result.append((doc_id, remainder, len(lines[text]), len(lines[text]) - len(kept)))
     return in_order(result)

@@ -90,9 +90,8 @@ def test_chains_copies_and_odd_rows(spark, as_if_large, drifting_rows):
     found = tuples(simhash.near_duplicate_groups(corpus(spark, drifting_rows)), "*")
     expected = expected_rows(drifting_rows)
     assert in_order((n, value % 2**64, name) for n, value, name in found) == in_order(expected)
-    assert any(
-        (a ^ b).bit_count() > 2 and one == other for _, a, one in expected for _, b, other in expected
-    )
+    together = [a ^ b for _, a, one in expected for _, b, other in expected if one == other]
+    assert max(map(int.bit_count, together)) > 2
 
 
 def test_one_row_of_each_group_stays(spark, drifting_rows):

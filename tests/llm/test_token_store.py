@@ -40,7 +40,8 @@ def test_repeated_keys_have_no_perfect_hash():
 
 @pytest.mark.parametrize(("end_id", "id_type"), [(2, "<u2"), (70_000, "<u4")])
 def test_round_trip_over_many_shards(spark, tmp_path, configure, end_id, id_type):
-    configure({"spark.sql.adaptive.enabled": False, "spark.sql.execution.arrow.maxRecordsPerBatch": 1})
+    configure({"spark.sql.adaptive.enabled": False})
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 1})
     rows = with_odd_rows([prose(n, n) for n in range(60)] + [prose(0, 40_000)])
     rows += [(key, prose(key, 5)) for key in EXTREME_KEYS]
     texts = dict(sorted(((k, text or "") for k, text in rows if k is not None), reverse=True))

@@ -17,7 +17,8 @@ from tests.support import stored_rows
 
 SPACES = [char for char in map(chr, range(0x3001)) if char.isspace()]
 PIECES = [
-    *" \n.,'" * 6, *SPACES, *"asZ7éÉяΣİ×中。😀\u0301\u200b\u180e", "'s", "'ll", "word", "<|endoftext|>",
+    *" \n.,'" * 6, *SPACES, *"asZ7éÉяΣİ×中。😀\u0301\u200b\u180e", "'s", "'ll", "word",
+    "<|endoftext|>",
 ]
 
 
@@ -34,7 +35,7 @@ def test_splitting_changes_no_id(monkeypatch, name, batch_bytes):
     texts, encoder = random_texts(), Encoder(TokenizerFile.read(name))
     expected = [library_ids(name, text) for text in texts]
     ids, offsets = encoder.encode(pa.array(["sliced off", *texts])[1:], end_id=2)
-    assert encoder.splits_at_words
+    assert encoder.backend.splits_at_words
     assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == [[*e, 2] for e in expected]
     assert encoder.lengths(pa.array(texts)).tolist() == list(map(len, expected))
 
@@ -64,7 +65,7 @@ def test_a_tokenizer_without_safe_boundaries_gets_whole_texts(pre_tokenizer):
     content = json.dumps(definition | {"pre_tokenizer": pre_tokenizer})
     encoder, texts = Encoder(TokenizerFile(".json", content.encode())), random_texts()[1:200]
     expected = Tokenizer.from_str(content).encode_batch(texts, add_special_tokens=False)
-    assert not encoder.splits_at_words
+    assert not encoder.backend.splits_at_words
     assert encoder.lengths(pa.array(texts)).tolist() == list(map(len, expected))
 
 

@@ -346,7 +346,8 @@ def test_lure_clusters_are_settled(spark, data_dir):
 
 
 @pytest.mark.parametrize(
-    ("module", "query"), [("logistic", learning.train_baseline), ("clusters", learning.lure_clusters)]
+    ("module", "query"),
+    [("logistic", learning.train_baseline), ("clusters", learning.lure_clusters)],
 )
 def test_an_unsettled_fit_is_not_returned(spark, awkward_dir, monkeypatch, module, query):
     monkeypatch.setattr(f"lurewatch.operators.{module}.MAX_ITERATIONS", 1)
