@@ -132,5 +132,5 @@ def _masked_batches(tokens: Tokens, window: int) -> Iterator[tuple[slice, np.nda
     n_batches = -(-len(places) // TOKENS_PER_STEP)
     for first in range(n_batches):
         chosen = slice(first, None, n_batches)
-        contexts = padded.take(places[chosen, None] + neighbours).astype(np.intp)
+        contexts = padded.take(neighbours[:, None] + places[chosen].copy()).astype(np.intp).T
         yield chosen, contexts, tokens.classes[chosen]

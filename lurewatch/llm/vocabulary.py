@@ -5,7 +5,9 @@ tokens are listed with their counts. All others share the remaining probability
 byte-bigram model of their spelling, so a rare word and line noise do not get the same score.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -15,8 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lurewatch.llm.arrays import flatten, fragments, offsets_of, unflatten
-from lurewatch.llm.workers import map_texts
-from lurewatch.sources.scratch import materialize
+from lurewatch.llm.tallies import summarise_counts
+from lurewatch.sources.scratch import discard, materialize
 
 # The commonest tokens have a class of their own; the others are classed by their last byte.
 OWN_CLASSES = 64
@@ -73,15 +75,17 @@ class Vocabulary:
 
 def fit_vocabulary(docs: DataFrame, size: int) -> Vocabulary:
     """Count every token of every `text`, list the `size` commonest, and learn to spell the rest."""
-    counts = map_texts(docs.select("text"), _count_tokens, "text binary, n long")
-    counts = materialize(counts.groupBy("text").agg(F.sum("n").alias("n")), "token-counts")
-    short = counts.where(F.length("text") <= MAX_LISTED_BYTES)
-    top = short.orderBy(F.desc("n"), "text").limit(size).toArrow()
-    listed = top["text"].combine_chunks().cast(pa.large_binary())
+    summaries = summarise_counts(
+        docs, _tokens_in, partial(_summary, size), "token binary, pair long, n long"
+    )
+    summaries = materialize(summaries, "token-counts")
+    top = summaries.where("token IS NOT NULL").orderBy(F.desc("n"), "token").limit(size).toArrow()
+    listed = top["token"].combine_chunks().cast(pa.large_binary())
     listed_counts = top["n"].to_numpy()
 
-    all_pairs = map_texts(counts, _count_byte_pairs, "pair long, n double").groupBy("pair").sum("n")
+    all_pairs = summaries.where("pair IS NOT NULL").groupBy("pair").sum("n")
     pair, count = (column.to_numpy() for column in all_pairs.toArrow().columns)
+    discard(summaries)
     pairs = np.bincount(pair, count, 2**16) - _weighted_pairs(listed, listed_counts)
     # Smoothing worth one more token gives every spelling some probability.
     pairs = pairs.reshape(256, 256) + 1 / 256
@@ -133,11 +137,17 @@ def _weighted_pairs(tokens: pa.Array, counts: np.ndarray) -> np.ndarray:
     return np.bincount(pairs, np.repeat(counts, np.diff(offsets)), 2**16)
 
 
-def _count_byte_pairs(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    counts = _weighted_pairs(batch["text"], batch["n"].to_numpy())
-    return np.flatnonzero(counts), counts[counts > 0]
+def _tokens_in(texts: pa.Array) -> Iterator[pa.Array]:
+    return (split_tokens(batch)[0] for _, batch in fragments(texts))
 
 
-def _count_tokens(batch: pa.RecordBatch) -> list[pa.Array]:
-    tokens = [split_tokens(texts)[0] for _, texts in fragments(batch["text"])]
-    return pa.chunked_array(tokens, pa.large_binary()).value_counts().flatten()
+def _summary(size: int, tokens: pa.Array, counts: np.ndarray) -> Iterator[tuple]:
+    """Rows for the only tokens of a shard that can be listed, then for the byte pairs of all."""
+    short = pa.record_batch([tokens, counts], ["token", "n"]).filter(
+        pc.less_equal(pc.binary_length(tokens), MAX_LISTED_BYTES)
+    )
+    top = short.sort_by([("n", "descending"), ("token", "ascending")]).slice(0, size)
+    yield top["token"], pa.nulls(len(top)), top["n"]
+    by_pair = _weighted_pairs(tokens, counts).astype(np.int64)
+    pairs = np.flatnonzero(by_pair)
+    yield pa.nulls(len(pairs)), pairs, by_pair[pairs]

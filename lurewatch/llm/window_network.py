@@ -1,11 +1,13 @@
 """A small feed-forward network that predicts a class from the tokens on both sides of a gap."""
 
 from dataclasses import dataclass
+from itertools import accumulate, pairwise
 from math import prod
 
 import numpy as np
 
-from lurewatch.llm.arrays import offsets_of
+# Exponentials of logits within this distance of zero are far from the limits of 32-bit floats.
+_SAFE_LOGIT = 30
 
 
 @dataclass(frozen=True)
@@ -24,64 +26,91 @@ class WindowNetwork:
     def initial_weights(self, log_priors: np.ndarray, seed: int) -> np.ndarray:
         """Random weights under which every context predicts the classes' prior."""
         weights = np.zeros(sum(map(prod, self._shapes())), np.float32)
-        embeddings, mixing, _, _, class_bias = self._layers(weights)
+        embeddings, mixing, _, readout = self._layers(weights)
         random = np.random.default_rng(seed)
         embeddings[:] = random.normal(0, 0.1, embeddings.shape)
         mixing[:] = random.normal(0, (2 / len(mixing)) ** 0.5, mixing.shape)
-        class_bias[:, 0] = log_priors
+        readout[:, -1] = log_priors
         return weights
 
     def log_probabilities(
         self, weights: np.ndarray, contexts: np.ndarray, classes: np.ndarray
     ) -> np.ndarray:
         """For each row of input ids, the log-probability of the given class."""
-        _, _, logits = self._forward(weights, contexts)
-        chosen = logits[classes, np.arange(len(classes))]
-        return chosen - np.log(np.exp(logits, out=logits).sum(axis=0))
+        *lower_layers, readout = self._layers(weights)
+        _, hidden = _activations(contexts, *lower_layers)
+        _, totals, chosen = _softmax_terms(readout, hidden, classes)
+        return chosen - np.log(totals)
 
     def gradient(
         self, weights: np.ndarray, contexts: np.ndarray, classes: np.ndarray
     ) -> np.ndarray:
         """The gradient of the mean negative log-probability."""
-        _, mixing, _, readout, _ = self._layers(weights)
-        inputs, hidden, errors = self._forward(weights, contexts)
-        np.exp(errors, out=errors)
-        errors /= errors.sum(axis=0)
-        errors[classes, np.arange(len(classes))] -= 1
-        hidden_errors = (readout.T @ errors) * (hidden > 0)
+        embeddings, mixing, hidden_bias, readout = self._layers(weights)
+        inputs, hidden = _activations(contexts, embeddings, mixing, hidden_bias)
+        errors, totals, _ = _softmax_terms(readout, hidden, classes)
+        errors[classes, np.arange(len(classes))] -= totals
+        # The errors are left unnormalised. Their scale goes on the smaller hidden layer instead.
+        scale = 1 / (totals * len(classes))
+        hidden_errors = readout[:, :-1].T @ errors
+        hidden_errors *= scale
+        hidden_errors *= hidden[:-1] > 0
+        hidden *= scale
 
         gradient = np.empty_like(weights)
-        of_embeddings, of_mixing, of_hidden_bias, of_readout, of_class_bias = self._layers(gradient)
-        of_readout[:], of_class_bias[:, 0] = errors @ hidden.T, errors.sum(axis=1)
-        of_mixing[:], of_hidden_bias[:, 0] = hidden_errors @ inputs, hidden_errors.sum(axis=1)
-        input_errors = (hidden_errors.T @ mixing).reshape(-1, self.embedding_size)
-        for column, shares in zip(of_embeddings.T, input_errors.T, strict=True):
-            column[:] = np.bincount(contexts.ravel(), shares, self.n_inputs)
-        return gradient / len(classes)
-
-    def _forward(self, weights: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The layers' values. Past the inputs, each example is a column, which reduces faster."""
-        embeddings, mixing, hidden_bias, readout, class_bias = self._layers(weights)
-        inputs = embeddings.take(contexts, axis=0).reshape(len(contexts), -1)
-        hidden = np.maximum(mixing @ inputs.T + hidden_bias, 0)
-        logits = readout @ hidden
-        logits += class_bias
-        logits -= logits.max(axis=0)
-        return inputs, hidden, logits
+        of_embeddings, of_mixing, of_hidden_bias, of_readout = self._layers(gradient)
+        np.matmul(errors, hidden.T, out=of_readout)
+        np.matmul(hidden_errors, inputs, out=of_mixing)
+        of_hidden_bias[:, 0] = hidden_errors.sum(axis=1)
+        # Ordered by embedding dimension first, each dimension's errors are one contiguous row.
+        by_dimension = mixing.reshape(self.hidden_size, -1, self.embedding_size).T
+        input_errors = by_dimension.reshape(-1, self.hidden_size) @ hidden_errors
+        ids = contexts.T.ravel()
+        for dimension, shares in enumerate(input_errors.reshape(self.embedding_size, -1)):
+            of_embeddings[:, dimension] = np.bincount(ids, shares, self.n_inputs)
+        return gradient
 
     def _shapes(self) -> list[tuple[int, int]]:
+        """Embeddings, mixing, hidden bias and readout, whose last column is the classes' bias."""
         return [
             (self.n_inputs, self.embedding_size),
             (self.hidden_size, 2 * self.window * self.embedding_size),
             (self.hidden_size, 1),
-            (self.n_classes, self.hidden_size),
-            (self.n_classes, 1),
+            (self.n_classes, self.hidden_size + 1),
         ]
 
     def _layers(self, weights: np.ndarray) -> list[np.ndarray]:
         shapes = self._shapes()
-        layers = np.split(weights, offsets_of(list(map(prod, shapes)))[1:-1])
-        return [layer.reshape(shape) for layer, shape in zip(layers, shapes, strict=True)]
+        bounds = pairwise(accumulate(map(prod, shapes), initial=0))
+        return [weights[a:b].reshape(shape) for (a, b), shape in zip(bounds, shapes, strict=True)]
+
+
+def _activations(
+    contexts: np.ndarray, embeddings: np.ndarray, mixing: np.ndarray, hidden_bias: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The inputs with a row per example, and the hidden layer with a column that ends in a 1."""
+    inputs = embeddings.take(contexts, axis=0).reshape(len(contexts), -1)
+    hidden = np.empty((len(mixing) + 1, len(contexts)), inputs.dtype)
+    units = np.matmul(mixing, inputs.T, out=hidden[:-1])
+    units += hidden_bias
+    np.maximum(units, np.zeros_like(units[0]), out=units)
+    hidden[-1] = 1
+    return inputs, hidden
+
+
+def _softmax_terms(
+    readout: np.ndarray, hidden: np.ndarray, classes: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The exponentials of all logits, each example's sum of them, and its own class's logit."""
+    logits = readout @ hidden
+    own = classes, np.arange(len(classes))
+    chosen = logits[own]
+    # A shift changes no probability, so its two passes are made only when the range calls for it.
+    if logits.max() > _SAFE_LOGIT or chosen.min() < -_SAFE_LOGIT:
+        logits -= logits.max(axis=0)
+        chosen = logits[own]
+    np.exp(logits, out=logits)
+    return logits, np.ones_like(logits[:, 0]) @ logits, chosen
 
 
 class Adam:

@@ -90,6 +90,28 @@ def test_the_vocabulary_counts_every_token_and_spells_the_rest(spark):
     assert 0 > plausible > noise + 20
 
 
+def test_counts_do_not_depend_on_shards_or_on_when_tasks_send_them(spark, monkeypatch, tmp_path):
+    rows = with_odd_rows([prose(n, 300) for n in range(40)] + ["x" * 500])
+    corpus(spark, rows).repartition(3).write.parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    whole = fit_vocabulary(docs, 20)
+    monkeypatch.setattr("lurewatch.llm.tallies.SHARD_INPUT_BYTES", 4000)
+    monkeypatch.setattr("lurewatch.llm.tallies.PENDING_COUNTS", 1)
+    sharded = fit_vocabulary(docs, 20)
+    assert sharded.listed == whole.listed
+    assert np.array_equal(sharded.log_listed, whole.log_listed)
+    assert np.array_equal(sharded.log_byte_pairs, whole.log_byte_pairs)
+
+
+@pytest.mark.parametrize("shift", [-500, 0, 500])
+def test_extreme_logits_give_the_same_probabilities(shift):
+    network, priors = WindowNetwork(6, 4), np.log([0.1, 0.2, 0.3, 0.4])
+    weights = network.initial_weights(priors + shift, 0)
+    batch = np.zeros((4, 4), int), np.arange(4)
+    assert network.log_probabilities(weights, *batch) == pytest.approx(priors, abs=1e-3)
+    assert np.isfinite(network.gradient(weights, *batch)).all()
+
+
 def test_odd_rows(spark, model):
     rows = with_odd_rows(["w1 w2", " ".join(patterned(0, 700_000)), "é" * 100_000])
     scores = score_documents(corpus(spark, rows), model)
