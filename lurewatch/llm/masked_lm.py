@@ -27,21 +27,23 @@ from lurewatch.llm.vocabulary import (
 from lurewatch.llm.window_network import Adam, WindowNetwork
 from lurewatch.llm.workers import map_texts, row_builder
 from lurewatch.operators.frames import spread
+from lurewatch.sources.scratch import discard, materialize
 
+LISTED_TOKENS = 2**16
 TOKENS_PER_STEP = 2048
 
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """A trained model. Its size follows from its settings and not from the corpus."""
+    """A trained model. Its vocabulary stays in Spark, and its weights have a fixed size."""
 
     vocabulary: Vocabulary
     network: WindowNetwork
     weights: np.ndarray
 
-    def score(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def score(self, texts: pa.Array, rare: pa.Array | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Each text's number of tokens, and the sum of their conditional log-probabilities."""
-        tokens = self.vocabulary.read(texts)
+        tokens = self.vocabulary.read(texts, rare)
         scores = tokens.log_share_in_class.astype(np.float64)
         for chosen, contexts, classes in _masked_batches(tokens, self.network.window):
             scores[chosen] += self.network.log_probabilities(self.weights, contexts, classes)
@@ -50,12 +52,7 @@ class MaskedModel:
 
 
 def fit_masked_model(
-    docs: DataFrame,
-    vocabulary_size: int = 2**16,
-    window: int = 2,
-    merges: int = 4,
-    learning_rate: float = 0.01,
-    seed: int = 0,
+    docs: DataFrame, vocabulary_size: int = LISTED_TOKENS, **training
 ) -> MaskedModel:
     """Train on every token of every text, once.
 
@@ -63,9 +60,35 @@ def fit_masked_model(
     copy of the network on its own rows and Spark averages the copies. No text is shuffled, so the
     weights depend a little on how the input is partitioned. Null texts teach nothing, and an empty
     corpus gives a model under which all bytes are equally likely.
+
+    `vocabulary_size` tokens are sent to every task and the others are joined. `training` may set
+    `window`, `merges`, `learning_rate` and `seed`.
     """
-    texts = texts_by_id(docs)
-    vocabulary = fit_vocabulary(texts, vocabulary_size)
+    vocabulary, texts = _prepared(docs, vocabulary_size)
+    model = _trained(vocabulary, texts, **training)
+    discard(texts)
+    return model
+
+
+def fit_and_score(docs: DataFrame, vocabulary_size: int = LISTED_TOKENS, **training) -> DataFrame:
+    """`fit_masked_model` and `score_documents` on one corpus, with rare tokens joined only once."""
+    vocabulary, texts = _prepared(docs, vocabulary_size)
+    return _scored(texts, _trained(vocabulary, texts, **training))
+
+
+def _prepared(docs: DataFrame, vocabulary_size: int) -> tuple[Vocabulary, DataFrame]:
+    vocabulary = fit_vocabulary(texts_by_id(docs), vocabulary_size)
+    return vocabulary, materialize(vocabulary.with_rare_tokens(docs), "training-texts")
+
+
+def _trained(
+    vocabulary: Vocabulary,
+    texts: DataFrame,
+    window: int = 2,
+    merges: int = 4,
+    learning_rate: float = 0.01,
+    seed: int = 0,
+) -> MaskedModel:
     network = WindowNetwork(N_INPUTS, N_CLASSES, window)
     model = MaskedModel(vocabulary, network, network.initial_weights(vocabulary.log_classes, seed))
     share = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(merges))
@@ -83,9 +106,13 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     or blank text has no tokens, a log-likelihood of 0 and a null perplexity. Equal texts get equal
     scores up to rounding, whatever their ids.
     """
+    return _scored(model.vocabulary.with_rare_tokens(docs), model)
+
+
+def _scored(texts: DataFrame, model: MaskedModel) -> DataFrame:
     scores = map_texts(
-        texts_by_id(docs),
-        lambda batch: (batch["doc_id"], *model.score(batch["text"])),
+        texts,
+        lambda batch: (batch["doc_id"], *model.score(batch["text"], batch["rare"])),
         "doc_id long, n_tokens long, log_likelihood double",
     )
     return scores.withColumn("perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))
@@ -99,7 +126,7 @@ def _averaged_weights(texts: DataFrame, model: MaskedModel, rate: float) -> np.n
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         optimiser, seen = Adam(model.weights, rate), 0
         for batch in balanced(batches):
-            tokens = model.vocabulary.read(batch["text"])
+            tokens = model.vocabulary.read(batch["text"], batch["rare"])
             seen += len(tokens.inputs)
             for _, contexts, classes in _masked_batches(tokens, model.network.window):
                 optimiser.step(model.network.gradient(optimiser.weights, contexts, classes))
@@ -108,7 +135,7 @@ def _averaged_weights(texts: DataFrame, model: MaskedModel, rate: float) -> np.n
             yield build([places, optimiser.weights, np.full_like(places, seen)])
 
     means = (
-        spread(texts.select("text"))
+        spread(texts.select("text", "rare"))
         .mapInArrow(train, schema)
         .groupBy("place")
         .agg(F.expr("sum(weight * n_tokens) / sum(n_tokens)").alias("weight"))

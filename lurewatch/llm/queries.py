@@ -7,7 +7,7 @@ from lurewatch.llm.decontamination import contamination_report
 from lurewatch.llm.documents import load
 from lurewatch.llm.language_id import fit_languages, identify_languages
 from lurewatch.llm.line_templates import strip_templates
-from lurewatch.llm.masked_lm import fit_masked_model, score_documents
+from lurewatch.llm.masked_lm import fit_and_score
 from lurewatch.llm.packing import cut_pieces, place_pieces
 from lurewatch.llm.simhash import near_duplicate_groups
 from lurewatch.llm.token_counts import count_tokens
@@ -33,8 +33,7 @@ def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pseudo_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """How natural each document is under a masked model of the whole corpus."""
-    docs = load(spark, data_dir)
-    return score_documents(docs, fit_masked_model(docs))
+    return fit_and_score(load(spark, data_dir))
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,13 @@
 """An open vocabulary: every token has an input id, an output class and a probability.
 
-Tokens end at white space, full stops and commas stand alone, and case is kept. The most frequent
-tokens are listed with their counts. All others share the remaining probability according to a
-byte-bigram model of their spelling, so a rare word and line noise do not get the same score.
+Tokens end at white space, full stops and commas stand alone, and case is kept. Every token of the
+corpus keeps its count in a Spark table. The most frequent ones are also listed in each task, and
+the rare ones are joined to the texts that hold them. Tokens without a count share the weight of one
+more occurrence, according to a byte-bigram model of their spelling.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lurewatch.llm.arrays import flatten, fragments, offsets_of, unflatten
+from lurewatch.llm.documents import IDENTITY_TYPE, texts_by_id, texts_by_identity, with_findings
 from lurewatch.llm.tallies import summarise_counts
+from lurewatch.llm.workers import map_texts
 from lurewatch.sources.scratch import discard, materialize
 
 # The commonest tokens have a class of their own; the others are classed by their last byte.
@@ -30,6 +32,7 @@ OWN_INPUTS = 4096
 OUTSIDE = OWN_INPUTS + ENDINGS
 N_INPUTS = OUTSIDE + 1
 
+# Longer tokens are joined like rare ones, which bounds the size of the list.
 MAX_LISTED_BYTES = 64
 
 
@@ -44,47 +47,95 @@ class Tokens(NamedTuple):
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Log-probabilities of listed tokens, of being unlisted, of byte pairs and of classes."""
+    """The `table` of all counts, and log-probabilities of listed tokens, byte pairs and classes."""
 
+    table: DataFrame
+    log_total: float
     listed: pa.Array
     log_listed: np.ndarray
     log_unlisted: float
     log_byte_pairs: np.ndarray
     log_classes: np.ndarray
 
-    def read(self, texts: pa.Array) -> Tokens:
-        """Cut texts into tokens and look them up."""
+    def __getstate__(self) -> dict:
+        """Tasks get all but the table, whose rows reach them through `with_rare_tokens`."""
+        return vars(self) | {"table": None}
+
+    def with_rare_tokens(self, docs: DataFrame) -> DataFrame:
+        """`doc_id`, `text` and, as `rare`, the table's rows for the text's unlisted tokens."""
+        texts = texts_by_id(docs)
+        wanted = map_texts(
+            texts_by_identity(texts),
+            lambda batch: (batch["document"], self._unlisted(batch["text"])),
+            f"document {IDENTITY_TYPE}, tokens array<binary>",
+        )
+        found = (
+            wanted.dropDuplicates(["document"])
+            .select("document", F.explode("tokens").alias("token"))
+            .join(self.table.hint("shuffle_hash"), "token")
+            .repartition("document")
+            .groupBy("document")
+            .agg(F.collect_list(F.struct(*self.table.columns)).alias("rare"))
+        )
+        found = materialize(found, "rare-tokens")
+        return with_findings(texts, found, "left").select("row.*", "rare")
+
+    def read(self, texts: pa.Array, rare: pa.Array | None = None) -> Tokens:
+        """Cut texts into tokens and look them up. Without their `rare` column, Spark is asked."""
+        rare = self._fetch(texts) if rare is None else rare.flatten()
         per_text = np.zeros(len(texts), np.int64)
         fields = [(np.empty(0, np.int16), np.empty(0, np.int16), np.empty(0, np.float32))]
         for rows, batch in fragments(texts):
             tokens, counts = split_tokens(batch)
             per_text[rows] += counts
             tokens = tokens.dictionary_encode()
-            described = self._describe(tokens.dictionary)
+            described = self._describe(tokens.dictionary, rare)
             fields.append([field.take(tokens.indices.to_numpy()) for field in described])
         return Tokens(per_text, *map(np.concatenate, zip(*fields, strict=True)))
 
-    def _describe(self, tokens: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        ranks = pc.index_in(tokens, self.listed).fill_null(-1).to_numpy()
+    def _describe(self, tokens: pa.Array, rare: pa.StructArray) -> tuple[np.ndarray, ...]:
+        ranks, rows = _places(tokens, self.listed), _places(tokens, rare.field("token"))
         pairs, offsets = _byte_pairs(tokens)
-        log_share = self.log_unlisted + np.add.reduceat(self.log_byte_pairs[pairs], offsets[:-1])
+        log_share = np.add.reduceat(self.log_byte_pairs[pairs], offsets[:-1])
+        log_share[rows >= 0] = np.log(rare.field("n").to_numpy()[rows[rows >= 0]])
+        log_share -= self.log_total
         log_share[ranks >= 0] = self.log_listed[ranks[ranks >= 0]]
         inputs, classes = (_ids(tokens, ranks, own) for own in (OWN_INPUTS, OWN_CLASSES))
         return inputs, classes, (log_share - self.log_classes[classes]).astype(np.float32)
 
+    def _unlisted(self, texts: pa.Array) -> pa.ListArray:
+        """Each text's distinct tokens that are not listed."""
+        per_text, found = np.zeros(len(texts), np.int64), [pa.array([], pa.large_binary())]
+        for rows, batch in fragments(texts):
+            tokens, counts = split_tokens(batch)
+            tokens = tokens.dictionary_encode()
+            codes, n_codes = tokens.indices.to_numpy(), len(tokens.dictionary)
+            uses = np.repeat(np.arange(len(rows)), counts) * n_codes + codes
+            uses = np.sort(uses[(_places(tokens.dictionary, self.listed) < 0)[codes]])
+            uses = uses[np.diff(uses, prepend=-1) > 0]
+            per_text[rows] += np.bincount(uses // n_codes, minlength=len(rows))
+            found.append(tokens.dictionary.take(uses % n_codes))
+        return pa.ListArray.from_arrays(offsets_of(per_text), pa.concat_arrays(found))
+
+    def _fetch(self, texts: pa.Array) -> pa.StructArray:
+        wanted = pa.table({"token": self._unlisted(texts).flatten().cast(pa.binary())})
+        found = self.table.join(self.table.sparkSession.createDataFrame(wanted), "token", "semi")
+        return found.select(F.struct("*")).toArrow()[0].combine_chunks()
+
 
 def fit_vocabulary(docs: DataFrame, size: int) -> Vocabulary:
-    """Count every token of every `text`, list the `size` commonest, and learn to spell the rest."""
-    summaries = summarise_counts(
-        docs, _tokens_in, partial(_summary, size), "token binary, pair long, n long"
-    )
+    """Count every token of every `text`, list the `size` commonest, and learn to spell new ones."""
+    summaries = summarise_counts(docs, _tokens_in, _summary, "token binary, pair long, n long")
     summaries = materialize(summaries, "token-counts")
-    top = summaries.where("token IS NOT NULL").orderBy(F.desc("n"), "token").limit(size).toArrow()
+    table = summaries.where("token IS NOT NULL").select("token", "n")
+    short = table.where(F.length("token") <= MAX_LISTED_BYTES)
+    top = short.orderBy(F.desc("n"), "token").limit(size).toArrow()
     listed = top["token"].combine_chunks().cast(pa.large_binary())
     listed_counts = top["n"].to_numpy()
 
     all_pairs = summaries.where("pair IS NOT NULL").groupBy("pair").sum("n")
     pair, count = (column.to_numpy() for column in all_pairs.toArrow().columns)
+    table = materialize(table, "tokens")
     discard(summaries)
     pairs = np.bincount(pair, count, 2**16) - _weighted_pairs(listed, listed_counts)
     # Smoothing worth one more token gives every spelling some probability.
@@ -96,7 +147,9 @@ def fit_vocabulary(docs: DataFrame, size: int) -> Vocabulary:
     by_class = np.bincount(OWN_CLASSES + np.arange(256) % ENDINGS, unlisted_by_last_byte)
     by_class += np.bincount(classes, listed_counts, N_CLASSES)
     return Vocabulary(
-        listed,
+        table,
+        log_total=np.log(total),
+        listed=listed,
         log_listed=np.log(listed_counts / total),
         log_unlisted=np.log(unlisted_by_last_byte.sum() / total),
         log_byte_pairs=np.log(pairs / pairs.sum(axis=1, keepdims=True)).ravel(),
@@ -118,6 +171,11 @@ def split_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return tokens, np.diff(np.searchsorted(bounds[:-1][is_token], offsets))
 
 
+def _places(tokens: pa.Array, among: pa.Array) -> np.ndarray:
+    """Where each token stands among others, or -1."""
+    return pc.index_in(tokens, among.cast(tokens.type)).fill_null(-1).to_numpy()
+
+
 def _ids(tokens: pa.Array, ranks: np.ndarray, own: int) -> np.ndarray:
     """A token's rank if it is among the first `own`, and otherwise an id for its ending."""
     data, offsets = flatten(tokens)
@@ -141,13 +199,9 @@ def _tokens_in(texts: pa.Array) -> Iterator[pa.Array]:
     return (split_tokens(batch)[0] for _, batch in fragments(texts))
 
 
-def _summary(size: int, tokens: pa.Array, counts: np.ndarray) -> Iterator[tuple]:
-    """Rows for the only tokens of a shard that can be listed, then for the byte pairs of all."""
-    short = pa.record_batch([tokens, counts], ["token", "n"]).filter(
-        pc.less_equal(pc.binary_length(tokens), MAX_LISTED_BYTES)
-    )
-    top = short.sort_by([("n", "descending"), ("token", "ascending")]).slice(0, size)
-    yield top["token"], pa.nulls(len(top)), top["n"]
+def _summary(tokens: pa.Array, counts: np.ndarray) -> Iterator[tuple]:
+    """Rows for all tokens of a shard, then for their byte pairs."""
+    yield tokens, pa.nulls(len(tokens)), counts
     by_pair = _weighted_pairs(tokens, counts).astype(np.int64)
     pairs = np.flatnonzero(by_pair)
     yield pa.nulls(len(pairs)), pairs, by_pair[pairs]

@@ -134,3 +134,16 @@ def test_empty_tables(spark, model):
     assert score_documents(corpus(spark, []), model).collect() == []
     [count], [score] = fit_masked_model(corpus(spark, [])).score(pa.array(["abc"]))
     assert (count, score) == (1, pytest.approx(-4 * np.log(256), rel=1e-4))
+
+
+def test_unlisted_tokens_are_scored_by_their_counts(spark):
+    # Made-up words. Those that begin with "a" have the same pairs of letters.
+    counts = {"the": 90, "x" * 80: 40, "abacada": 30, "acabada": 3}
+    training = [(n, f"{word} " * count) for n, (word, count) in enumerate(counts.items())]
+    model = fit_masked_model(corpus(spark, training), vocabulary_size=1, learning_rate=0)
+    words = [*counts, "adabaca"]
+    scores = score_documents(corpus(spark, list(enumerate(words))), model)
+    *seen, unseen = (score for _, score in tuples(scores, "doc_id", "log_likelihood"))
+    assert np.exp(seen) == pytest.approx([n / 164 for n in counts.values()], rel=1e-4)
+    assert unseen < np.log(1 / 164)
+    assert model.score(pa.array(words))[1] == pytest.approx([*seen, unseen])
