@@ -2,8 +2,8 @@
 
 After Salazar, Liang, Nguyen and Kirchhoff, "Masked language model scoring" (2020). Each token is
 hidden in turn and predicted from its neighbours on both sides, and a document's score is the sum
-of those log-probabilities. A window network predicts the token's class, and corpus counts give
-the token's share of that class, which keeps the softmax small enough to run on every token.
+of those log-probabilities. A window network predicts the token's class and then, fork by fork down
+a tree over all counted tokens of that class, the token itself.
 """
 
 from collections.abc import Iterator
@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lurewatch.llm.arrays import balanced
+from lurewatch.llm.arrays import balanced, flatten, unflatten
 from lurewatch.llm.documents import texts_by_id
 from lurewatch.llm.vocabulary import (
     N_CLASSES,
@@ -30,7 +30,9 @@ from lurewatch.operators.frames import spread
 from lurewatch.sources.scratch import discard, materialize
 
 LISTED_TOKENS = 2**16
+FORK_VECTORS = 2**16
 TOKENS_PER_STEP = 2048
+WEIGHTS_PER_BLOCK = 2**14
 
 
 @dataclass(frozen=True)
@@ -45,8 +47,8 @@ class MaskedModel:
         """Each text's number of tokens, and the sum of their conditional log-probabilities."""
         tokens = self.vocabulary.read(texts, rare)
         scores = tokens.log_share_in_class.astype(np.float64)
-        for chosen, contexts, classes in _masked_batches(tokens, self.network.window):
-            scores[chosen] += self.network.log_probabilities(self.weights, contexts, classes)
+        for chosen, examples in _masked_batches(tokens, self.network.window):
+            scores[chosen] += self.network.log_probabilities(self.weights, *examples)
         rows = np.repeat(np.arange(len(texts)), tokens.per_text)
         return tokens.per_text, np.bincount(rows, scores, len(texts))
 
@@ -57,7 +59,7 @@ def fit_masked_model(
     """Train on every token of every text, once.
 
     The corpus is dealt into `merges` shares. For one share after the other, each task trains a
-    copy of the network on its own rows and Spark averages the copies. No text is shuffled, so the
+    copy of the network on its own rows and Spark averages the copies. As a result, the
     weights depend a little on how the input is partitioned. Null texts teach nothing, and an empty
     corpus gives a model under which all bytes are equally likely.
 
@@ -89,7 +91,7 @@ def _trained(
     learning_rate: float = 0.01,
     seed: int = 0,
 ) -> MaskedModel:
-    network = WindowNetwork(N_INPUTS, N_CLASSES, window)
+    network = WindowNetwork(N_INPUTS, N_CLASSES, window, n_forks=FORK_VECTORS)
     model = MaskedModel(vocabulary, network, network.initial_weights(vocabulary.log_classes, seed))
     share = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(merges))
     for number in range(merges):
@@ -120,7 +122,7 @@ def _scored(texts: DataFrame, model: MaskedModel) -> DataFrame:
 
 def _averaged_weights(texts: DataFrame, model: MaskedModel, rate: float) -> np.ndarray:
     """The mean of the tasks' trained copies, each weighted by the tokens that it saw."""
-    schema = "place long, weight double, n_tokens long"
+    schema = "start long, weights binary, n_tokens long"
     build = row_builder(schema)
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,26 +130,36 @@ def _averaged_weights(texts: DataFrame, model: MaskedModel, rate: float) -> np.n
         for batch in balanced(batches):
             tokens = model.vocabulary.read(batch["text"], batch["rare"])
             seen += len(tokens.inputs)
-            for _, contexts, classes in _masked_batches(tokens, model.network.window):
-                optimiser.step(model.network.gradient(optimiser.weights, contexts, classes))
+            for _, examples in _masked_batches(tokens, model.network.window):
+                optimiser.step(*model.network.sparse_gradient(optimiser.weights, *examples))
         if seen:
-            places = np.arange(len(model.weights))
-            yield build([places, optimiser.weights, np.full_like(places, seen)])
+            starts = np.arange(0, len(model.weights), WEIGHTS_PER_BLOCK)
+            blocks = unflatten(optimiser.weights, np.append(starts, len(model.weights)))
+            yield build([starts, blocks, np.full_like(starts, seen)])
+
+    def average(copies: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, seen = 0, 0
+        for some in copies:
+            blocks = flatten(some["weights"])[0].view(np.float32).reshape(len(some), -1)
+            total += some["n_tokens"].to_numpy() @ blocks
+            seen += some["n_tokens"].to_numpy().sum()
+        yield build([some["start"][:1], [(total / seen).astype(np.float32).tobytes()], [seen]])
 
     means = (
         spread(texts.select("text", "rare"))
         .mapInArrow(train, schema)
-        .groupBy("place")
-        .agg(F.expr("sum(weight * n_tokens) / sum(n_tokens)").alias("weight"))
+        .groupBy("start")
+        .applyInArrow(average, schema)
         .toArrow()
+        .sort_by("start")
     )
-    weights = model.weights.copy()
-    weights[means["place"].to_numpy()] = means["weight"].to_numpy()
-    return weights
+    if not len(means):
+        return model.weights
+    return flatten(means["weights"].combine_chunks())[0].view(np.float32).copy()
 
 
-def _masked_batches(tokens: Tokens, window: int) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-    """Cover all tokens in batches: which ones, the input ids around them, and their classes.
+def _masked_batches(tokens: Tokens, window: int) -> Iterator[tuple[slice, tuple]]:
+    """Cover all tokens in batches: which ones, and their contexts' input ids, classes and turns.
 
     A batch takes every n-th token, so that it mixes many texts.
     """
@@ -160,4 +172,4 @@ def _masked_batches(tokens: Tokens, window: int) -> Iterator[tuple[slice, np.nda
     for first in range(n_batches):
         chosen = slice(first, None, n_batches)
         contexts = padded.take(neighbours[:, None] + places[chosen].copy()).astype(np.intp).T
-        yield chosen, contexts, tokens.classes[chosen]
+        yield chosen, (contexts, tokens.classes[chosen], tokens.paths.of(chosen))

@@ -87,7 +87,7 @@ def _added(tallies: list[pa.RecordBatch]) -> pa.RecordBatch:
 
 def _packed(tally: pa.RecordBatch, shards: int) -> tuple:
     """The columns of one parcel for each shard that has a string in the tally."""
-    shard = (_hashes(tally["string"]) % np.uint64(shards)).astype(np.min_scalar_type(shards))
+    shard = (hashes_of(tally["string"]) % np.uint64(shards)).astype(np.min_scalar_type(shards))
     strings, counts = tally.take(np.argsort(shard, kind="stable")).columns
     present, sizes = np.unique(shard, return_counts=True)
     bounds = offsets_of(sizes)
@@ -101,7 +101,7 @@ def _unpacked(parcels: pa.RecordBatch) -> pa.RecordBatch:
     return _tally(unflatten(data, offsets_of(lengths.view(np.int64))), counts.view(np.int64))
 
 
-def _hashes(strings: pa.Array) -> np.ndarray:
+def hashes_of(strings: pa.Array) -> np.ndarray:
     """A hash of each string's pairs of adjacent bytes, which is the same in every process."""
     data, offsets = flatten(strings)
     framed = np.insert(data, offsets, 0).astype(np.uint16)

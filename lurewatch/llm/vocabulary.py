@@ -1,4 +1,4 @@
-"""An open vocabulary: every token has an input id, an output class and a probability.
+"""An open vocabulary: every token has an input id, a class, a path in it and a probability.
 
 Tokens end at white space, full stops and commas stand alone, and case is kept. Every token of the
 corpus keeps its count in a Spark table. The most frequent ones are also listed in each task, and
@@ -13,12 +13,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lurewatch.llm.arrays import flatten, fragments, offsets_of, unflatten
 from lurewatch.llm.documents import IDENTITY_TYPE, texts_by_id, texts_by_identity, with_findings
-from lurewatch.llm.tallies import summarise_counts
+from lurewatch.llm.tallies import hashes_of, summarise_counts
+from lurewatch.llm.token_tree import Paths, TokenTree, grow_tree
 from lurewatch.llm.workers import map_texts
 from lurewatch.sources.scratch import discard, materialize
 
@@ -27,9 +28,11 @@ OWN_CLASSES = 64
 ENDINGS = 32
 N_CLASSES = OWN_CLASSES + ENDINGS
 
-# The same holds for input ids, with one more for the places beyond the ends of a text.
+# The commonest tokens have an input id of their own; the others get one by a hash of their whole
+# spelling. There is one more for the places beyond the ends of a text.
 OWN_INPUTS = 4096
-OUTSIDE = OWN_INPUTS + ENDINGS
+HASHED_INPUTS = 2**16
+OUTSIDE = OWN_INPUTS + HASHED_INPUTS
 N_INPUTS = OUTSIDE + 1
 
 # Longer tokens are joined like rare ones, which bounds the size of the list.
@@ -43,6 +46,7 @@ class Tokens(NamedTuple):
     inputs: np.ndarray
     classes: np.ndarray
     log_share_in_class: np.ndarray
+    paths: Paths
 
 
 @dataclass(frozen=True)
@@ -50,8 +54,10 @@ class Vocabulary:
     """The `table` of all counts, and log-probabilities of listed tokens, byte pairs and classes."""
 
     table: DataFrame
+    tree: TokenTree
     log_total: float
     listed: pa.Array
+    listed_leaves: np.ndarray
     log_listed: np.ndarray
     log_unlisted: float
     log_byte_pairs: np.ndarray
@@ -84,14 +90,15 @@ class Vocabulary:
         """Cut texts into tokens and look them up. Without their `rare` column, Spark is asked."""
         rare = self._fetch(texts) if rare is None else rare.flatten()
         per_text = np.zeros(len(texts), np.int64)
-        fields = [(np.empty(0, np.int16), np.empty(0, np.int16), np.empty(0, np.float32))]
+        fields = [[np.empty(0, kind) for kind in (np.int32, np.int16, np.float32, np.int64)]]
         for rows, batch in fragments(texts):
             tokens, counts = split_tokens(batch)
             per_text[rows] += counts
             tokens = tokens.dictionary_encode()
             described = self._describe(tokens.dictionary, rare)
             fields.append([field.take(tokens.indices.to_numpy()) for field in described])
-        return Tokens(per_text, *map(np.concatenate, zip(*fields, strict=True)))
+        *described, leaves = map(np.concatenate, zip(*fields, strict=True))
+        return Tokens(per_text, *described, self.tree.paths(leaves))
 
     def _describe(self, tokens: pa.Array, rare: pa.StructArray) -> tuple[np.ndarray, ...]:
         ranks, rows = _places(tokens, self.listed), _places(tokens, rare.field("token"))
@@ -100,8 +107,13 @@ class Vocabulary:
         log_share[rows >= 0] = np.log(rare.field("n").to_numpy()[rows[rows >= 0]])
         log_share -= self.log_total
         log_share[ranks >= 0] = self.log_listed[ranks[ranks >= 0]]
-        inputs, classes = (_ids(tokens, ranks, own) for own in (OWN_INPUTS, OWN_CLASSES))
-        return inputs, classes, (log_share - self.log_classes[classes]).astype(np.float32)
+        leaves = np.full(len(tokens), -1)
+        leaves[rows >= 0] = rare.field("leaf").to_numpy()[rows[rows >= 0]]
+        leaves[ranks >= 0] = self.listed_leaves[ranks[ranks >= 0]]
+        hashed = OWN_INPUTS + (hashes_of(tokens) % HASHED_INPUTS).astype(np.int32)
+        inputs = np.where((ranks >= 0) & (ranks < OWN_INPUTS), ranks, hashed)
+        classes = _classes(tokens, ranks)
+        return inputs, classes, (log_share - self.log_classes[classes]).astype(np.float32), leaves
 
     def _unlisted(self, texts: pa.Array) -> pa.ListArray:
         """Each text's distinct tokens that are not listed."""
@@ -127,15 +139,15 @@ def fit_vocabulary(docs: DataFrame, size: int) -> Vocabulary:
     """Count every token of every `text`, list the `size` commonest, and learn to spell new ones."""
     summaries = summarise_counts(docs, _tokens_in, _summary, "token binary, pair long, n long")
     summaries = materialize(summaries, "token-counts")
-    table = summaries.where("token IS NOT NULL").select("token", "n")
-    short = table.where(F.length("token") <= MAX_LISTED_BYTES)
-    top = short.orderBy(F.desc("n"), "token").limit(size).toArrow()
+    counts = summaries.where("token IS NOT NULL").select("token", "n")
+    own = _commonest(counts, min(size, OWN_CLASSES))["token"].to_pylist()
+    tree, table = grow_tree(counts.withColumn("class", _class_column(own)), N_CLASSES)
+    top = _commonest(table, size)
     listed = top["token"].combine_chunks().cast(pa.large_binary())
     listed_counts = top["n"].to_numpy()
 
     all_pairs = summaries.where("pair IS NOT NULL").groupBy("pair").sum("n")
     pair, count = (column.to_numpy() for column in all_pairs.toArrow().columns)
-    table = materialize(table, "tokens")
     discard(summaries)
     pairs = np.bincount(pair, count, 2**16) - _weighted_pairs(listed, listed_counts)
     # Smoothing worth one more token gives every spelling some probability.
@@ -143,13 +155,15 @@ def fit_vocabulary(docs: DataFrame, size: int) -> Vocabulary:
     unlisted_by_last_byte = pairs[:, 0]
 
     total = listed_counts.sum() + unlisted_by_last_byte.sum()
-    classes = _ids(listed, np.arange(len(listed)), OWN_CLASSES)
+    classes = _classes(listed, np.arange(len(listed)))
     by_class = np.bincount(OWN_CLASSES + np.arange(256) % ENDINGS, unlisted_by_last_byte)
     by_class += np.bincount(classes, listed_counts, N_CLASSES)
     return Vocabulary(
         table,
+        tree,
         log_total=np.log(total),
         listed=listed,
+        listed_leaves=top["leaf"].to_numpy(),
         log_listed=np.log(listed_counts / total),
         log_unlisted=np.log(unlisted_by_last_byte.sum() / total),
         log_byte_pairs=np.log(pairs / pairs.sum(axis=1, keepdims=True)).ravel(),
@@ -171,16 +185,28 @@ def split_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return tokens, np.diff(np.searchsorted(bounds[:-1][is_token], offsets))
 
 
+def _commonest(table: DataFrame, size: int) -> pa.Table:
+    short = table.where(F.length("token") <= MAX_LISTED_BYTES)
+    return short.orderBy(F.desc("n"), "token").limit(size).toArrow()
+
+
 def _places(tokens: pa.Array, among: pa.Array) -> np.ndarray:
     """Where each token stands among others, or -1."""
     return pc.index_in(tokens, among.cast(tokens.type)).fill_null(-1).to_numpy()
 
 
-def _ids(tokens: pa.Array, ranks: np.ndarray, own: int) -> np.ndarray:
-    """A token's rank if it is among the first `own`, and otherwise an id for its ending."""
+def _classes(tokens: pa.Array, ranks: np.ndarray) -> np.ndarray:
+    """A token's rank if it has a class of its own, and otherwise the class of its ending."""
     data, offsets = flatten(tokens)
-    endings = data[offsets[1:] - 1].astype(np.int16) % ENDINGS
-    return np.where((ranks >= 0) & (ranks < own), ranks, own + endings).astype(np.int16)
+    by_ending = OWN_CLASSES + data[offsets[1:] - 1].astype(np.int16) % ENDINGS
+    return np.where((ranks >= 0) & (ranks < OWN_CLASSES), ranks, by_ending).astype(np.int16)
+
+
+def _class_column(own: list[bytes]) -> Column:
+    """`_classes` of the column `token`, given the tokens with a class of their own."""
+    rank = F.array_position(F.array(*map(F.lit, own)).cast("array<binary>"), F.col("token")) - 1
+    last_byte = F.conv(F.hex(F.substring("token", -1, 1)), 16, 10).cast("long")
+    return F.coalesce(F.nullif(rank, F.lit(-1)), OWN_CLASSES + last_byte % ENDINGS)
 
 
 def _byte_pairs(tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -1,10 +1,13 @@
-"""A small feed-forward network that predicts a class from the tokens on both sides of a gap."""
+"""A small feed-forward network that predicts a token from those on both sides of a gap."""
 
 from dataclasses import dataclass
 from itertools import accumulate, pairwise
 from math import prod
 
 import numpy as np
+import pyarrow as pa
+
+from lurewatch.llm.token_tree import NO_TURNS, Turns
 
 # Exponentials of logits within this distance of zero are far from the limits of 32-bit floats.
 _SAFE_LOGIT = 30
@@ -14,6 +17,10 @@ _SAFE_LOGIT = 30
 class WindowNetwork:
     """Embeds `window` tokens on either side, and feeds them through one hidden layer.
 
+    A softmax over the hidden layer gives the class. A projection of that layer, times a fork's
+    vector, shifts the odds at each fork on the way from the class to the token. Forks whose numbers
+    are equal modulo `n_forks` share a vector.
+
     All weights lie in one flat vector, which is passed in, so that copies are easy to average.
     """
 
@@ -22,31 +29,53 @@ class WindowNetwork:
     window: int = 2
     embedding_size: int = 8
     hidden_size: int = 32
+    n_forks: int = 0
 
     def initial_weights(self, log_priors: np.ndarray, seed: int) -> np.ndarray:
-        """Random weights under which every context predicts the classes' prior."""
+        """Random weights under which every context predicts the tokens' prior."""
         weights = np.zeros(sum(map(prod, self._shapes())), np.float32)
-        embeddings, mixing, _, readout = self._layers(weights)
+        embeddings, _, mixing, _, readout, projection = self._layers(weights)
         random = np.random.default_rng(seed)
         embeddings[:] = random.normal(0, 0.1, embeddings.shape)
         mixing[:] = random.normal(0, (2 / len(mixing)) ** 0.5, mixing.shape)
+        projection[:] = random.normal(0, self.hidden_size**-0.5, projection.shape)
         readout[:, -1] = log_priors
         return weights
 
     def log_probabilities(
-        self, weights: np.ndarray, contexts: np.ndarray, classes: np.ndarray
+        self,
+        weights: np.ndarray,
+        contexts: np.ndarray,
+        classes: np.ndarray,
+        turns: Turns = NO_TURNS,
     ) -> np.ndarray:
-        """For each row of input ids, the log-probability of the given class."""
-        *lower_layers, readout = self._layers(weights)
-        _, hidden = _activations(contexts, *lower_layers)
+        """For each row of input ids, the log-probability of the given class.
+
+        With `turns`, it includes what the context adds to the token's log-share of its class.
+        """
+        embeddings, forks, mixing, hidden_bias, readout, projection = self._layers(weights)
+        _, hidden = _activations(contexts, embeddings, mixing, hidden_bias)
         _, totals, chosen = _softmax_terms(readout, hidden, classes)
-        return chosen - np.log(totals)
+        *_, log_odds = _fork_terms(forks, projection, hidden, turns)
+        gains = _log_sigmoid(log_odds) - _log_sigmoid(turns.log_odds)
+        return chosen - np.log(totals) + np.bincount(turns.examples, gains, len(classes))
 
-    def gradient(
-        self, weights: np.ndarray, contexts: np.ndarray, classes: np.ndarray
-    ) -> np.ndarray:
+    def gradient(self, weights: np.ndarray, *batch) -> np.ndarray:
         """The gradient of the mean negative log-probability."""
-        embeddings, mixing, hidden_bias, readout = self._layers(weights)
+        gradient = np.zeros_like(weights)
+        places, slopes = self.sparse_gradient(weights, *batch)
+        gradient[places] = slopes
+        return gradient
+
+    def sparse_gradient(
+        self,
+        weights: np.ndarray,
+        contexts: np.ndarray,
+        classes: np.ndarray,
+        turns: Turns = NO_TURNS,
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The places of the weights that a batch uses, and the gradient there."""
+        embeddings, forks, mixing, hidden_bias, readout, projection = self._layers(weights)
         inputs, hidden = _activations(contexts, embeddings, mixing, hidden_bias)
         errors, totals, _ = _softmax_terms(readout, hidden, classes)
         errors[classes, np.arange(len(classes))] -= totals
@@ -54,29 +83,40 @@ class WindowNetwork:
         scale = 1 / (totals * len(classes))
         hidden_errors = readout[:, :-1].T @ errors
         hidden_errors *= scale
-        hidden_errors *= hidden[:-1] > 0
-        hidden *= scale
 
-        gradient = np.empty_like(weights)
-        of_embeddings, of_mixing, of_hidden_bias, of_readout = self._layers(gradient)
-        np.matmul(errors, hidden.T, out=of_readout)
-        np.matmul(hidden_errors, inputs, out=of_mixing)
-        of_hidden_bias[:, 0] = hidden_errors.sum(axis=1)
+        rows, vectors, projected, log_odds = _fork_terms(forks, projection, hidden, turns)
+        turn_errors = turns.sides * (np.tanh(log_odds / 2) - 1) / (2 * len(classes))
+        projected_errors = _sums(turns.examples, vectors.T * turn_errors, len(classes))
+        hidden_errors += projection[:, :-1].T @ projected_errors
+        hidden_errors *= hidden[:-1] > 0
         # Ordered by embedding dimension first, each dimension's errors are one contiguous row.
         by_dimension = mixing.reshape(self.hidden_size, -1, self.embedding_size).T
         input_errors = by_dimension.reshape(-1, self.hidden_size) @ hidden_errors
-        ids = contexts.T.ravel()
-        for dimension, shares in enumerate(input_errors.reshape(self.embedding_size, -1)):
-            of_embeddings[:, dimension] = np.bincount(ids, shares, self.n_inputs)
-        return gradient
+        input_errors = input_errors.reshape(self.embedding_size, -1)
+
+        dense = (
+            hidden_errors @ inputs,
+            hidden_errors.sum(axis=1),
+            errors @ (hidden * scale).T,
+            projected_errors @ hidden.T,
+        )
+        places, slopes = zip(
+            _row_gradient(0, contexts.T.ravel(), input_errors),
+            _row_gradient(embeddings.size, rows, projected.T * turn_errors),
+            (np.arange(embeddings.size + forks.size, len(weights)), np.concatenate(dense, None)),
+            strict=True,
+        )
+        return np.concatenate(places), np.concatenate(slopes)
 
     def _shapes(self) -> list[tuple[int, int]]:
-        """Embeddings, mixing, hidden bias and readout, whose last column is the classes' bias."""
+        """Embeddings, forks, mixing, hidden bias, and readout and projection with a bias column."""
         return [
             (self.n_inputs, self.embedding_size),
+            (self.n_forks, self.embedding_size),
             (self.hidden_size, 2 * self.window * self.embedding_size),
             (self.hidden_size, 1),
             (self.n_classes, self.hidden_size + 1),
+            (self.embedding_size, self.hidden_size + 1),
         ]
 
     def _layers(self, weights: np.ndarray) -> list[np.ndarray]:
@@ -113,6 +153,34 @@ def _softmax_terms(
     return logits, np.ones_like(logits[:, 0]) @ logits, chosen
 
 
+def _fork_terms(
+    forks: np.ndarray, projection: np.ndarray, hidden: np.ndarray, turns: Turns
+) -> tuple[np.ndarray, ...]:
+    """For each turn, its fork's row and vector, the projected context, and the shifted odds."""
+    rows = turns.forks % len(forks)
+    vectors = forks.take(rows, axis=0)
+    projected = (hidden.T @ projection.T).take(turns.examples, axis=0)
+    shifts = np.einsum("ij,ij->i", vectors, projected)
+    return rows, vectors, projected, turns.log_odds + turns.sides * shifts
+
+
+def _log_sigmoid(values: np.ndarray) -> np.ndarray:
+    return np.minimum(values, 0) - np.log(1 + np.exp(-np.abs(values)))
+
+
+def _sums(ids: np.ndarray, columns: np.ndarray, n_ids: int) -> np.ndarray:
+    """Add up the columns of each id."""
+    return np.array([np.bincount(ids, row, n_ids) for row in columns], columns.dtype)
+
+
+def _row_gradient(start: int, rows: np.ndarray, errors: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Places and gradient in a layer that begins at `start`, from errors for each use of a row."""
+    encoded, width = pa.array(rows).dictionary_encode(), len(errors)
+    places = start + width * encoded.dictionary.to_numpy()[:, None] + np.arange(width)
+    slopes = _sums(encoded.indices.to_numpy().astype(np.intp), errors, len(places))
+    return places.ravel(), slopes.T.ravel()
+
+
 class Adam:
     """Kingma and Ba's optimiser (2015), working on its own copy of the weights."""
 
@@ -120,12 +188,14 @@ class Adam:
         self.weights, self._rate, self._steps = weights.copy(), rate, 0
         self._mean, self._square = np.zeros_like(weights), np.zeros_like(weights)
 
-    def step(self, gradient: np.ndarray) -> None:
-        """Move the weights against a gradient."""
+    def step(self, places: np.ndarray, gradient: np.ndarray) -> None:
+        """Move the weights at distinct places against their gradient. All others rest."""
         self._steps += 1
         # The offset keeps idle moments from decaying into subnormal floats, which are very slow.
         gradient = gradient + 1e-15
-        self._mean += 0.1 * (gradient - self._mean)
-        self._square += 0.01 * (gradient * gradient - self._square)
+        mean, square = self._mean.take(places), self._square.take(places)
+        mean += 0.1 * (gradient - mean)
+        square += 0.01 * (gradient * gradient - square)
+        self._mean[places], self._square[places] = mean, square
         rate = self._rate * (1 - 0.99**self._steps) ** 0.5 / (1 - 0.9**self._steps)
-        self.weights -= rate * self._mean / (np.sqrt(self._square) + 1e-6)
+        self.weights[places] = self.weights.take(places) - rate * mean / (np.sqrt(square) + 1e-6)

@@ -11,6 +11,7 @@ import pytest
 
 from lurewatch.llm import queries
 from lurewatch.llm.masked_lm import fit_masked_model, score_documents
+from lurewatch.llm.token_tree import Turns
 from lurewatch.llm.vocabulary import N_CLASSES, OUTSIDE, fit_vocabulary
 from lurewatch.llm.window_network import WindowNetwork
 from tests.llm.support import corpus, in_order, prose, tuples, with_odd_rows
@@ -71,7 +72,9 @@ def test_a_score_is_the_sum_over_each_masked_token(model, monkeypatch):
             contexts = np.array([padded[at : at + 2] + padded[at + 3 : at + 5]] * N_CLASSES)
             each = model.network.log_probabilities(model.weights, contexts, np.arange(N_CLASSES))
             assert np.exp(each).sum() == pytest.approx(1, abs=1e-4)
-            total += each[true_class] + tokens.log_share_in_class[at]
+            example = contexts[:1], np.array([true_class]), tokens.paths.of(slice(at, at + 1))
+            [in_context] = model.network.log_probabilities(model.weights, *example)
+            total += in_context + tokens.log_share_in_class[at]
         expected.append(total)
     assert model.score(pa.array(texts))[1] == pytest.approx(expected, rel=1e-4)
 
@@ -147,3 +150,35 @@ def test_unlisted_tokens_are_scored_by_their_counts(spark):
     assert np.exp(seen) == pytest.approx([n / 164 for n in counts.values()], rel=1e-4)
     assert unseen < np.log(1 / 164)
     assert model.score(pa.array(words))[1] == pytest.approx([*seen, unseen])
+
+
+def test_context_chooses_among_unlisted_words_with_one_ending(spark):
+    def words(seed: int) -> list[str]:
+        return [f"{word}x" for word in patterned(seed, 1000)]
+
+    rows = [(n, " ".join(words(n))) for n in range(1000)]
+    model = fit_masked_model(corpus(spark, rows), vocabulary_size=0, learning_rate=0.03)
+    texts = [" ".join(words(9999)), " ".join(random.Random(0).sample(words(9999), 1000))]
+    counts, scores = model.score(pa.array(texts))
+    natural, shuffled = np.exp(-scores / counts)
+    assert natural < 5 < 40 < shuffled
+
+    tokens = model.vocabulary.read(pa.array([f"{word}x" for word in WORDS]))
+    batch = np.tile(tokens.inputs[[1, 2, 4, 5]], (40, 1)), tokens.classes
+    each = model.network.log_probabilities(model.weights, *batch, tokens.paths.of(slice(None)))
+    shares = np.exp(each + tokens.log_share_in_class)
+    assert (shares.argmax(), shares.sum()) == (3, pytest.approx(1, abs=1e-3))
+
+
+def test_gradient_at_forks_equals_finite_differences():
+    network = WindowNetwork(6, 4, embedding_size=3, hidden_size=5, n_forks=7)
+    draw = np.random.default_rng(0)
+    weights = draw.normal(0, 0.5, len(network.initial_weights(np.zeros(4), 0)))
+    turns = Turns(*draw.integers(30, size=(2, 80)), draw.choice([-1, 1], 80), draw.normal(size=80))
+    batch = draw.integers(6, size=(30, 4)), draw.integers(4, size=30), turns
+
+    def loss(shift: np.ndarray) -> float:
+        return -network.log_probabilities(weights + shift, *batch).mean()
+
+    slopes = [(loss(step) - loss(-step)) / 2e-6 for step in np.eye(len(weights)) * 1e-6]
+    assert network.gradient(weights, *batch) == pytest.approx(slopes, abs=1e-6)
