@@ -29,9 +29,9 @@ class TemplateRule:
     """How lines are grouped into templates, and when a template recurs.
 
     Lines share a template only if they have as many tokens, the same `depth` leading tokens, and
-    equal values in at least `similarity` of their fields. A field is a token; a line with more
-    than `max_fields` tokens is divided into that many runs of tokens. Tokens with a digit, @ or /
-    are equal to each other, unless they make up more than half of their line.
+    equal values in at least `similarity` of their fields. A field is a token, however long the line
+    is. Tokens with a digit, @ or / are equal to each other, unless they make up more than half of
+    their line.
 
     A template recurs if it is in `min_documents` different texts, so exact copies of a document
     count once. With `keep_first`, the smallest `doc_id` keeps its lines of that template, so that
@@ -41,12 +41,11 @@ class TemplateRule:
     min_documents: int = 10
     depth: int = 2
     similarity: float = 0.7
-    max_fields: int = 16
     keep_first: bool = False
 
     def __post_init__(self):
-        if self.min_documents < 2 or self.depth < 0 or self.max_fields < 1:
-            raise ValueError("A template needs two documents, a field and a depth of at least 0")
+        if self.min_documents < 2 or self.depth < 0:
+            raise ValueError("A template needs two documents and a depth of at least 0")
         if not 0 < self.similarity <= 1:
             raise ValueError("The similarity lies above 0 and is at most 1")
 
@@ -114,13 +113,6 @@ def _parsed_lines(docs: DataFrame, rule: TemplateRule) -> DataFrame:
     is_masked = line.rlike(_VARIABLE_SIGN) & (2 * n_variable <= F.regexp_count(line, F.lit(r"\S+")))
     masked = F.when(is_masked, F.regexp_replace(line, _VARIABLE_TOKEN, WILDCARD)).otherwise(line)
     tokens = F.split(F.btrim(masked, F.lit(" \t\r\f\v")), r"\s+")
-    n_fields = F.least(n_tokens, F.lit(rule.max_fields))
-
-    def field(number: Column) -> Column:
-        first, end = (F.floor(n.cast("long") * n_tokens / n_fields) for n in (number, number + 1))
-        # Inside a lambda, `slice` would copy the whole line for every field.
-        return F.hash(F.transform(F.sequence(first, end - 1), lambda at: F.col("tokens")[at]))
-
     return (
         spread(texts_by_identity(docs))
         .select("document", F.posexplode(F.split("text", "\n")).alias("number", "line"))
@@ -131,7 +123,7 @@ def _parsed_lines(docs: DataFrame, rule: TemplateRule) -> DataFrame:
             "number",
             F.xxhash64(n_tokens, F.slice("tokens", 1, rule.depth)).alias("leaf"),
             F.xxhash64("tokens").alias("shape"),
-            F.transform(F.sequence(F.lit(0), n_fields - 1), field).alias("fields"),
+            F.transform("tokens", lambda token: F.hash(token)).alias("fields"),
         )
     )
 

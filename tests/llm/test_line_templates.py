@@ -5,6 +5,8 @@ import re
 from collections import Counter, defaultdict
 from math import ceil
 
+import pytest
+
 from lurewatch.llm import queries
 from lurewatch.llm.line_templates import TemplateRule, drop_template_lines, strip_templates
 from tests.llm.support import (
@@ -23,10 +25,7 @@ def plain_shape(line: str, rule: TemplateRule) -> tuple:
     masked = ["<*>" if re.search("[0-9@/]", token) else token for token in tokens]
     if 2 * masked.count("<*>") <= len(tokens):
         tokens = masked
-    count = min(len(tokens), rule.max_fields)
-    cuts = [n * len(tokens) // count for n in range(count + 1)] if tokens else []
-    fields = tuple(tuple(tokens[a:b]) for a, b in zip(cuts, cuts[1:]))
-    return (len(tokens), *tokens[: rule.depth]), fields
+    return (len(tokens), *tokens[: rule.depth]), tuple(tokens)
 
 
 def plainly_stripped(rows: list[tuple], rule: TemplateRule) -> list[tuple]:
@@ -69,7 +68,7 @@ def test_variable_fields_are_generalised_and_prose_stays(spark):
 
 
 def test_random_lines_a_hot_line_and_odd_rows(spark, as_if_large):
-    draw, rule = random.Random(4), TemplateRule(min_documents=4, similarity=0.6, max_fields=5)
+    draw, rule = random.Random(4), TemplateRule(min_documents=4, similarity=0.6)
 
     def line() -> str:
         return " ".join(draw.choices(["a", "a", "b", "c", "d", "7", "8"], k=draw.randrange(9)))
@@ -97,3 +96,15 @@ def test_the_sample_corpus(spark, sample_dir):
 
 def test_empty_table(spark):
     assert drop_template_lines(corpus(spark, [])).collect() == []
+
+
+@pytest.mark.parametrize(("n_varying", "n_dropped"), [(5, 1), (24, 1), (25, 0)])
+def test_similarity_counts_the_tokens_of_a_long_line(spark, n_varying, n_dropped):
+    def notice(n: int) -> str:
+        words = prose(0, 80).split()
+        for at in range(n_varying):
+            words[2 + at * (78 // n_varying)] = "name" + "x" * n
+        return " ".join(words)
+
+    stripped = strip_templates(corpus(spark, [(n, notice(n)) for n in range(10)]))
+    assert tuples(stripped, "n_dropped") == [(n_dropped,)] * 10
