@@ -30,9 +30,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave each recurring template of lines only in its first document, and update `n_chars`.
 
+    A long line recurs from two texts on, except among near copies, which the next stage removes.
     A document goes if this leaves nothing of it. Null and blank texts stay as they are.
     """
-    cleaned = drop_template_lines(docs, TemplateRule(keep_first=True))
+    cleaned = drop_template_lines(docs, TemplateRule(keep_first=True, spare_near_copies=True))
     if "n_chars" not in docs.columns:
         return cleaned
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))

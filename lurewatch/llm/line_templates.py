@@ -13,12 +13,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lurewatch.llm.documents import texts_by_identity, with_findings
+from lurewatch.llm.simhash import near_duplicate_groups
 from lurewatch.operators.frames import spread
 from lurewatch.operators.joins import lookup
 from lurewatch.sources.scratch import materialize
 
 WILDCARD = "<*>"
 
+_BLANKS = " \t\r\f\v"
+
 # What marks a token as a number, date, address or link, which is variable wherever it stands.
 _VARIABLE_SIGN = "[0-9@/]"
 _VARIABLE_TOKEN = rf"(?<!\S)[^\s0-9@/]*+{_VARIABLE_SIGN}\S*+"
@@ -36,12 +39,19 @@ class TemplateRule:
     A template recurs if it is in `min_documents` different texts, so exact copies of a document
     count once. With `keep_first`, the smallest `doc_id` keeps its lines of that template, so that
     a family of near copies does not lose its content altogether.
+
+    A line with a letter and at least `long_tokens` tokens hardly coincides by chance. If it stands
+    word for word in even two different texts, it stays only in the text with the smallest
+    `doc_id`. With `spare_near_copies` it also stays in that text's SimHash near duplicates, so
+    that they can still be recognised and removed whole.
     """
 
     min_documents: int = 10
     depth: int = 2
     similarity: float = 0.7
     keep_first: bool = False
+    long_tokens: int = 6
+    spare_near_copies: bool = False
 
     def __post_init__(self):
         if self.min_documents < 2 or self.depth < 0:
@@ -103,26 +113,59 @@ def _dropped_lines(docs: DataFrame, rule: TemplateRule) -> DataFrame:
     dropped = lookup(uses, materialize(recurring, "recurring"), ["template"])
     if rule.keep_first:
         dropped = dropped.where("(document.doc_id = first_id) IS NOT TRUE")
+    dropped = dropped.select("document", "number").union(_repeated_lines(docs, lines, rule))
     return dropped.groupBy("document").agg(F.collect_set("number").alias("dropped"))
 
 
+def _repeated_lines(docs: DataFrame, lines: DataFrame, rule: TemplateRule) -> DataFrame:
+    """The `document` and `number` of each long line that an earlier text holds word for word."""
+    long = lines.where("wording IS NOT NULL").select("document", "number", "wording", "document.*")
+    order = F.struct(F.isnull("doc_id"), "doc_id", "text_hash")
+    repeated = (
+        long.groupBy("wording")
+        .agg(
+            F.min_by("text_hash", order).alias("first_hash"),
+            (F.min("text_hash") < F.max("text_hash")).alias("repeats"),
+        )
+        .where("repeats")
+    )
+    uses = lookup(long, materialize(repeated.drop("repeats"), "repeated"), ["wording"])
+    if not rule.spare_near_copies:
+        return uses.where("text_hash != first_hash").select("document", "number")
+
+    uses = materialize(uses, "repeated-uses")
+    holders = materialize(uses.select("document").distinct(), "holders")
+    texts = with_findings(docs, holders, "left_semi").select("document.text_hash", "row.text")
+    groups = near_duplicate_groups(texts.toDF("doc_id", "text")).drop("fingerprint")
+    groups = materialize(groups.distinct(), "near-copies")
+    grouped = lookup(uses, groups.toDF("text_hash", "own_group"), ["text_hash"])
+    firsts = groups.toDF("first_hash", "first_group")
+    grouped = lookup(grouped, firsts, ["first_hash"], counted_in=uses)
+    return grouped.where("own_group != first_group").select("document", "number")
+
+
 def _parsed_lines(docs: DataFrame, rule: TemplateRule) -> DataFrame:
-    """Each line that is not blank, as hashes: its `leaf`, its `fields` and all of it, `shape`."""
+    """Each line that is not blank, as hashes: its `leaf`, its `fields` and all of it, `shape`.
+
+    A long line also has a `wording`, in which nothing is masked.
+    """
     line, n_tokens = F.col("line"), F.size("tokens")
     n_variable = F.regexp_count(line, F.lit(_VARIABLE_TOKEN))
     is_masked = line.rlike(_VARIABLE_SIGN) & (2 * n_variable <= F.regexp_count(line, F.lit(r"\S+")))
     masked = F.when(is_masked, F.regexp_replace(line, _VARIABLE_TOKEN, WILDCARD)).otherwise(line)
-    tokens = F.split(F.btrim(masked, F.lit(" \t\r\f\v")), r"\s+")
+    tokens = F.split(F.btrim(masked, F.lit(_BLANKS)), r"\s+")
+    is_long = (n_tokens >= rule.long_tokens) & line.rlike(r"\p{L}")
     return (
         spread(texts_by_identity(docs))
         .select("document", F.posexplode(F.split("text", "\n")).alias("number", "line"))
         .where(line.rlike(r"\S"))
-        .select("document", "number", tokens.alias("tokens"))
+        .select("document", "number", "line", tokens.alias("tokens"))
         .select(
             "document",
             "number",
             F.xxhash64(n_tokens, F.slice("tokens", 1, rule.depth)).alias("leaf"),
             F.xxhash64("tokens").alias("shape"),
+            F.when(is_long, F.xxhash64(F.btrim(line, F.lit(_BLANKS)))).alias("wording"),
             F.transform("tokens", lambda token: F.hash(token)).alias("fields"),
         )
     )

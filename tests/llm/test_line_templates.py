@@ -43,8 +43,14 @@ def plainly_stripped(rows: list[tuple], rule: TemplateRule) -> list[tuple]:
         for line in filter(templates.get, some):
             texts[templates[line]].add(text)
     recurring, result = {t for t in texts if len(texts[t]) >= rule.min_documents}, []
+    firsts, blanks = {}, " \t\r\f\v"
+    for _, text in sorted(rows, key=lambda row: (row[0] is None, row[0] or 0)):
+        for line in lines[text]:
+            if len(shapes[line][1]) >= rule.long_tokens and any(map(str.isalpha, line)):
+                firsts.setdefault(line.strip(blanks), text)
     for doc_id, text in rows:
         kept = [line for line in lines[text] if templates.get(line) not in recurring]
+        kept = [line for line in kept if firsts.get(line.strip(blanks), text) == text]
         remainder = None if text is None else "\n".join(kept)
         result.append((doc_id, remainder, len(lines[text]), len(lines[text]) - len(kept)))
     return in_order(result)
@@ -108,3 +114,13 @@ def test_similarity_counts_the_tokens_of_a_long_line(spark, n_varying, n_dropped
 
     stripped = strip_templates(corpus(spark, [(n, notice(n)) for n in range(10)]))
     assert tuples(stripped, "n_dropped") == [(n_dropped,)] * 10
+
+
+@pytest.mark.parametrize("spare", [False, True])
+def test_a_long_line_of_few_texts_stays_in_the_first(spark, spare):
+    shared, other = prose(0, 60), prose(1, 60)
+    first, near_copy = f"{shared}\nThank you\nthe end", f"{shared}\nThank you\nTHE END"
+    rows = [(1, first), (2, first), (3, near_copy), (None, f"{other}\n{shared}\nThank you")]
+    cleaned = drop_template_lines(corpus(spark, rows), TemplateRule(spare_near_copies=spare))
+    rest = [(3, near_copy if spare else "Thank you\nTHE END"), (None, f"{other}\nThank you")]
+    assert tuples(cleaned, "doc_id", "text") == rows[:2] + rest
