@@ -25,6 +25,7 @@ _BLANKS = " \t\r\f\v"
 # What marks a token as a number, date, address or link, which is variable wherever it stands.
 _VARIABLE_SIGN = "[0-9@/]"
 _VARIABLE_TOKEN = rf"(?<!\S)[^\s0-9@/]*+{_VARIABLE_SIGN}\S*+"
+_CONSTANT_TOKEN = r"(?<!\S)[^\s0-9@/]++(?!\S)"
 
 
 @dataclass(frozen=True)
@@ -33,8 +34,8 @@ class TemplateRule:
 
     Lines share a template only if they have as many tokens, the same `depth` leading tokens, and
     equal values in at least `similarity` of their fields. A field is a token, however long the line
-    is. Tokens with a digit, @ or / are equal to each other, unless they make up more than half of
-    their line.
+    is. Tokens with a digit, @ or / are equal to each other. A template needs one token of
+    another kind, so rows of numbers recur only with the very same numbers.
 
     A template recurs if it is in `min_documents` different texts, so exact copies of a document
     count once. With `keep_first`, the smallest `doc_id` keeps its lines of that template, so that
@@ -150,8 +151,7 @@ def _parsed_lines(docs: DataFrame, rule: TemplateRule) -> DataFrame:
     A long line also has a `wording`, in which nothing is masked.
     """
     line, n_tokens = F.col("line"), F.size("tokens")
-    n_variable = F.regexp_count(line, F.lit(_VARIABLE_TOKEN))
-    is_masked = line.rlike(_VARIABLE_SIGN) & (2 * n_variable <= F.regexp_count(line, F.lit(r"\S+")))
+    is_masked = line.rlike(_VARIABLE_SIGN) & line.rlike(_CONSTANT_TOKEN)
     masked = F.when(is_masked, F.regexp_replace(line, _VARIABLE_TOKEN, WILDCARD)).otherwise(line)
     tokens = F.split(F.btrim(masked, F.lit(_BLANKS)), r"\s+")
     is_long = (n_tokens >= rule.long_tokens) & line.rlike(r"\p{L}")
@@ -176,7 +176,8 @@ def _general_templates(lines: DataFrame, rule: TemplateRule) -> DataFrame:
 
     The support of a field is the number of shapes in the leaf with that value in that place. A
     shape keeps as many best-supported fields as the similarity asks for, and those tied with them;
-    the rest become wildcards. Any other shape is its own template.
+    the rest become wildcards. Any other shape, or one that would keep only masked fields, is its
+    own template.
     """
     # A leaf with few lines holds no recurring template, and one with one shape has nothing to vary.
     varied = (
@@ -190,7 +191,8 @@ def _general_templates(lines: DataFrame, rule: TemplateRule) -> DataFrame:
     cells = (
         materialize(shapes, "shapes")
         .select("leaf", "shape", needed.alias("needed"), F.posexplode("fields"))
-        .select("shape", "needed", F.xxhash64("leaf", "pos", "col").alias("cell"))
+        .withColumn("is_word", F.col("col") != F.hash(F.lit(WILDCARD)))
+        .select("shape", "needed", "is_word", F.xxhash64("leaf", "pos", "col").alias("cell"))
     )
     shared = cells.groupBy("cell").agg(F.count("*").alias("support")).where("support > 1")
     ranked = F.sort_array(F.collect_list(F.struct("support", "cell")), asc=False)
@@ -199,7 +201,7 @@ def _general_templates(lines: DataFrame, rule: TemplateRule) -> DataFrame:
     return (
         lookup(cells, materialize(shared, "shared-fields"), ["cell"])
         .groupBy("shape", "needed")
-        .agg(ranked.alias("ranked"))
-        .where(F.size("ranked") >= F.col("needed"))
+        .agg(ranked.alias("ranked"), F.max(F.expr("IF(is_word, support, 0)")).alias("best_word"))
+        .where((F.size("ranked") >= F.col("needed")) & (F.col("best_word") >= bar))
         .select("shape", F.xxhash64(F.sort_array(constants)).alias("template"))
     )

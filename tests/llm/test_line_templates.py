@@ -23,7 +23,7 @@ from tests.support import stored_rows
 def plain_shape(line: str, rule: TemplateRule) -> tuple:
     tokens = re.findall(r"\S+", line, re.ASCII)
     masked = ["<*>" if re.search("[0-9@/]", token) else token for token in tokens]
-    if 2 * masked.count("<*>") <= len(tokens):
+    if masked.count("<*>") < len(tokens):
         tokens = masked
     return (len(tokens), *tokens[: rule.depth]), tuple(tokens)
 
@@ -39,6 +39,8 @@ def plainly_stripped(rows: list[tuple], rule: TemplateRule) -> list[tuple]:
             needed = ceil(round(len(cells) * rule.similarity, 6))
             bar = sorted(map(support.get, cells))[-needed]
             templates[line] = tuple(cell for cell in cells if support[cell] >= bar)
+            if all(token == "<*>" for *_, token in templates[line]):
+                templates[line] = tuple(cells)
     for text, some in lines.items():
         for line in filter(templates.get, some):
             texts[templates[line]].add(text)
@@ -124,3 +126,13 @@ def test_a_long_line_of_few_texts_stays_in_the_first(spark, spare):
     cleaned = drop_template_lines(corpus(spark, rows), TemplateRule(spare_near_copies=spare))
     rest = [(3, near_copy if spare else "Thank you\nTHE END"), (None, f"{other}\nThank you")]
     assert tuples(cleaned, "doc_id", "text") == rows[:2] + rest
+
+
+def test_mostly_variable_lines_go_and_rows_of_numbers_stay(spark):
+    def table(n: int) -> str:
+        return f"{n} {n + 1} {n + 2}\n{n} 1.5 2.5 3.5 {prose(n, 1)}"
+
+    # The log lines are made up.
+    log = "2025-01-{0} 12:00:{0} GET /item/{0} 200\nUpdated 2025-01-{0} 12:{0}\n"
+    docs = corpus(spark, [(n, log.format(10 + n) + table(n)) for n in range(10)])
+    assert tuples(strip_templates(docs), "doc_id", "text") == [(n, table(n)) for n in range(10)]
