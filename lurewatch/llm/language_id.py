@@ -6,9 +6,10 @@ n-gram's cells is a mask of all the languages that hold it. A text's language is
 is set most often, once the hits that its filter gives by chance are taken off.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cache, cached_property
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,9 @@ from lurewatch.sources.scratch import materialize
 UNDETERMINED = "und"
 LONGEST_GRAM = 4
 
+# Shorter n-grams than this are common to most languages of a script.
+TELLING_GRAM = 3
+
 # The filters take 2**CELL_BITS bits per language, so 128 MB at the very most.
 CELL_BITS = 20
 MAX_LANGUAGES = 1024
@@ -36,10 +40,14 @@ _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, b
 
 @dataclass(frozen=True)
 class LanguageFilters:
-    """Language number n owns bit n % 8 of every cell of `planes[n // 8]`."""
+    """Language number n owns bit n % 8 of every cell of `planes[n // 8]`.
+
+    `usual_coverage` is the share of its own texts' telling n-grams that each language holds.
+    """
 
     languages: tuple[str, ...]
     planes: np.ndarray
+    usual_coverage: np.ndarray | float = 1.0
 
     @cached_property
     def false_positive_rates(self) -> np.ndarray:
@@ -48,13 +56,13 @@ class LanguageFilters:
         fill = np.ravel(filled)[: len(self.languages)] / 2**CELL_BITS
         return fill ** len(_CELL_MULTIPLIERS)
 
-    def coverage(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def coverage(self, texts: pa.Array, shortest: int = 1) -> tuple[np.ndarray, np.ndarray]:
         """Each text's number of n-grams, and the share of them that each language really holds."""
         totals = np.zeros(len(texts), np.int64)
         hits = np.zeros((len(texts), len(self.languages)), np.int64)
         for rows, batch in fragments(texts):
             letters, starts = _letters(batch)
-            for grams, in_word in _grams(letters):
+            for grams, in_word in islice(_grams(letters), shortest - 1, None):
                 totals[rows] += np.add.reduceat(in_word, starts, dtype=np.int32)
                 cells = [(grams * factor) >> (32 - CELL_BITS) for factor in _CELL_MULTIPLIERS]
                 masks = np.bitwise_and.reduce([self.planes.take(at, axis=1) for at in cells])
@@ -73,6 +81,11 @@ class LanguageFilters:
         best = np.array(self.languages)[shares.argmax(axis=1)]
         return np.where(totals > 0, best, UNDETERMINED), shares.max(axis=1).clip(0, 1)
 
+    def familiarity(self, texts: pa.Array) -> np.ndarray:
+        """Each text's best coverage of telling n-grams, against the usual; -1 without a letter."""
+        totals, shares = self.coverage(texts, TELLING_GRAM)
+        return np.where(totals > 0, (shares / self.usual_coverage).max(axis=1).clip(0, 1), -1)
+
 
 def fit_languages(
     labelled: DataFrame, min_share: float = 2e-6, min_ratio: float = 0.25
@@ -85,9 +98,9 @@ def fit_languages(
     """
     texts = labelled.select(*(F.col(name).cast("string") for name in ("lang", "text"))).dropna()
     counts = (
-        map_texts(texts, _count_grams, "lang string, gram long, n long")
+        map_texts(texts, _count_grams, "lang string, gram long, n long, length long")
         .groupBy("lang", "gram")
-        .agg(F.sum("n").alias("n"))
+        .agg(F.sum("n").alias("n"), F.max("length").alias("length"))
     )
     counts = materialize(counts, "gram-counts")
     totals = dict(counts.groupBy("lang").sum("n").take(MAX_LANGUAGES + 1))
@@ -106,21 +119,28 @@ def fit_languages(
     cells = (
         F.shiftright(F.col("gram") * factor % 2**32, 32 - CELL_BITS) for factor in _CELL_MULTIPLIERS
     )
-    # Eight cells of a plane travel to this process as one 64-bit word.
-    words = (
+    held = (
         counts.join(F.broadcast(numbered), "lang")
         .withColumn("share", F.col("n") / F.col("total"))
         .where(F.col("share") >= min_share)
         .withColumn("top_share", F.max("share").over(Window.partitionBy("gram")))
         .where(F.col("share") >= min_ratio * F.col("top_share"))
-        .select("number", F.explode(F.array(*cells)).alias("cell"))
+    )
+    # Eight cells of a plane travel to this process as one 64-bit word.
+    words = (
+        held.select("number", F.explode(F.array(*cells)).alias("cell"))
         .groupBy(F.expr("number DIV 8").alias("plane"), F.expr("cell DIV 8").alias("word"))
         .agg(F.expr("bit_or(shiftleft(1L, int(cell % 8 * 8 + number % 8)))").alias("bits"))
     )
     plane, word, bits = (column.to_numpy() for column in words.toArrow().columns)
     planes = np.zeros((-(-len(languages) // 8), 2**CELL_BITS // 8), "<i8")
     planes[plane, word] = bits
-    return LanguageFilters(languages, planes.view(np.uint8))
+    covered, seen = (
+        dict(grams.where(F.col("length") >= TELLING_GRAM).groupBy("lang").sum("n").collect())
+        for grams in (held, counts)
+    )
+    usual = np.array([covered[lang] / seen[lang] if lang in covered else 1 for lang in languages])
+    return LanguageFilters(languages, planes.view(np.uint8), usual)
 
 
 def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
@@ -129,40 +149,41 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     Only the text decides, and all of it is read. A text that is null or has no letter is `und`
     with score 0, as is every text when no language was learned.
     """
-    return _identified(docs, filters).select("document.doc_id", "lang_pred", "score")
+    found = _judged(docs, filters.predict, "lang_pred string, score double")
+    return found.select("document.doc_id", "lang_pred", "score")
 
 
 def keep_identified(docs: DataFrame, filters: LanguageFilters, min_score: float = 0.3) -> DataFrame:
-    """Keep the rows, with all their columns, that get a language with at least `min_score`.
+    """Keep the rows, with all their columns, whose `familiarity` is at least `min_score`.
 
     If no language was learned, nothing speaks against a text, and all that have a letter stay.
     """
     if not filters.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    verdicts = _identified(docs, filters)
-    rejected = verdicts.where((F.col("lang_pred") == UNDETERMINED) | (F.col("score") < min_score))
+    verdicts = _judged(docs, lambda texts: [filters.familiarity(texts)], "score double")
+    rejected = verdicts.where(F.col("score") < min_score)
     rejected = materialize(rejected.select("document").distinct(), "rejected")
     return with_findings(docs, rejected, "left_anti").select("row.*")
 
 
-def _identified(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
+def _judged(docs: DataFrame, judge: Callable, schema: str) -> DataFrame:
     return map_texts(
         texts_by_identity(docs),
-        lambda batch: (batch["document"], *filters.predict(batch["text"])),
-        f"document {IDENTITY_TYPE}, lang_pred string, score double",
+        lambda batch: (batch["document"], *judge(batch["text"])),
+        f"document {IDENTITY_TYPE}, {schema}",
     )
 
 
-def _count_grams(batch: pa.RecordBatch) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+def _count_grams(batch: pa.RecordBatch) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
     labels = batch["lang"].dictionary_encode()
-    found = [np.empty((3, 0), np.int64)]
+    found = [np.empty((4, 0), np.int64)]
     for label in range(len(labels.dictionary)):
         for _, texts in fragments(batch["text"].filter(labels.indices.to_numpy() == label)):
-            for grams, in_word in _grams(_letters(texts)[0]):
+            for length, (grams, in_word) in enumerate(_grams(_letters(texts)[0]), 1):
                 distinct, counts = np.unique(grams[in_word], return_counts=True)
-                found.append(np.stack([np.full_like(counts, label), distinct, counts]))
-    label, gram, count = np.concatenate(found, axis=1)
-    return labels.dictionary.take(label), gram, count
+                found.append(np.stack(np.broadcast_arrays(label, distinct, counts, length)))
+    label, gram, count, length = np.concatenate(found, axis=1)
+    return labels.dictionary.take(label), gram, count, length
 
 
 def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

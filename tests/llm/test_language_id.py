@@ -94,3 +94,17 @@ def test_empty_tables(spark, filters):
     untrained, docs = fit_languages(corpus(spark, [])), corpus(spark, [(1, "words"), (2, "404")])
     assert tuples(identify_languages(docs, untrained), "*") == [(1, "und", 0.0), (2, "und", 0.0)]
     assert tuples(keep_identified(docs, untrained), "doc_id") == [(1,)]
+
+
+def test_unlearned_languages_in_a_known_script_are_rejected(spark, sample_dir):
+    known = [(r["doc_id"], r["text"], r["lang"]) for r in stored_rows(sample_dir, "documents")]
+    known += [(None, " ".join(text.split()[:3]), None) for _, text, _ in known[:10]]
+    # Made-up sentences in Italian, Finnish and Indonesian.
+    foreign = [
+        "Oggi pomeriggio andiamo tutti insieme al mercato vicino alla vecchia chiesa",
+        "Huomenna menemme kaikki yhdessa torille ostamaan tuoreita vihanneksia",
+        "Besok pagi kami semua akan pergi ke pasar untuk membeli sayuran yang segar",
+    ]
+    docs = corpus(spark, known + [(-1, text, None) for text in foreign])
+    kept = keep_identified(docs, fit_languages(docs))
+    assert tuples(kept, "doc_id") == in_order(row[:1] for row in known)
