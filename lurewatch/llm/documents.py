@@ -1,5 +1,7 @@
 """Read corpora, and carry findings about documents back to their rows."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +30,13 @@ def texts_by_identity(docs: DataFrame) -> DataFrame:
     return docs.select(_identity(), F.col("text").cast("string"))
 
 
+def ascii_lower(text: Column) -> Column:
+    """Lower-case A to Z and nothing else."""
+    folded = F.translate(text, ascii_uppercase, ascii_lowercase)
+    # On pure ASCII, `lower` does the same many times faster.
+    return F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(folded)
+
+
 def with_findings(docs: DataFrame, findings: DataFrame, how: str) -> DataFrame:
     """Join stored findings, at most one per `document`, to the rows that they are about.
 
