@@ -44,6 +44,17 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def places_in_groups(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For groups of these sizes laid end to end, each item's group and its place in it."""
+    groups = np.repeat(np.arange(len(sizes)), sizes)
+    return groups, np.arange(len(groups)) - offsets_of(sizes)[groups]
+
+
+def dense_codes(values: np.ndarray | pa.Array) -> np.ndarray:
+    """Number the different values from 0, in the order in which they first occur."""
+    return pc.dictionary_encode(values).indices.to_numpy().astype(np.int64)
+
+
 def flatten(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of strings or binaries laid end to end, and their offsets. Null is empty."""
     values = values.cast(pa.large_binary()).fill_null(b"")
