@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lurewatch.llm.decontamination import contamination_report
 from lurewatch.llm.documents import load
 from lurewatch.llm.language_id import fit_languages, identify_languages
+from lurewatch.llm.licenses import scan_licenses
 from lurewatch.llm.line_templates import strip_templates
 from lurewatch.llm.masked_lm import fit_and_score
 from lurewatch.llm.packing import cut_pieces, place_pieces
@@ -67,5 +68,20 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_checksum(fetch(stored_keys(spark, path), path))
 
 
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document names outright and where, and those of its notices too."""
+    named = F.sort_array(F.array_distinct("mentions.label"))
+    return scan_licenses(load(spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        F.size("mentions").cast("long").alias("n_base"),
+        F.array_min("mentions.word").alias("first_word"),
+        F.array_max("mentions.word").alias("last_word"),
+        F.array_join(named, ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
+
+
 def _with_checksum(rows: DataFrame) -> DataFrame:
     return rows.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
