@@ -1,11 +1,19 @@
-"""A Bloom filter made of DataFrame operations, to thin out wide rows before they are shuffled."""
+"""A Bloom filter made of DataFrame operations, to thin out wide rows before they are shuffled.
+
+The filter is a broadcast table of at most `FILTER_ROWS` rows, each with as many 64-bit words as
+the number of members calls for. About 1 in 60 strangers passes at worst. The words are limited to
+512 MB, which 268 million members fill. Beyond that more strangers pass, about 1 in 7 with a billion
+members, but no member is ever lost.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The filter is a table of at most this many 64-bit words, which bounds its broadcast. It lets
-# about 1 in 200 strangers pass with ten million members, and more of them as it fills up.
-FILTER_WORDS = 2**22
+from lurewatch.operators.frames import input_bytes
+
+FILTER_ROWS = 2**20
+MEMBERS_PER_WORD = 4
+MAX_WORDS_PER_ROW = 64
 
 
 def possibly_among(rows: DataFrame, members: DataFrame, key: str) -> DataFrame:
@@ -13,18 +21,42 @@ def possibly_among(rows: DataFrame, members: DataFrame, key: str) -> DataFrame:
 
     The key must have the same type in both frames.
     """
-    word, bits = _probe(members[key])
-    words = members.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    word, bits = _probe(F.col(key))
-    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(words), passes, "left_semi")
+    return rows.join(*_filter_of(members, key), "left_semi")
+
+
+def split_by_membership(
+    rows: DataFrame, members: DataFrame, key: str
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that `possibly_among` keeps, and all the others."""
+    words, passes = _filter_of(members, key)
+    return rows.join(words, passes, "left_semi"), rows.join(words, passes, "left_anti")
+
+
+def _filter_of(members: DataFrame, key: str) -> tuple[DataFrame, Column]:
+    """The filter's table, and the condition under which a row passes it."""
+    width = _words_per_row(members)
+    row, word, bits = _probe(members[key], width)
+    words = F.array(*(F.bit_or(F.when(word == n, bits).otherwise(0)) for n in range(width)))
+    table = members.groupBy(row.alias("_row")).agg(words.alias("_words"))
+    row, word, bits = _probe(F.col(key), width)
+    has_bits = F.get("_words", word).bitwiseAND(bits) == bits
+    return F.broadcast(table), (row == F.col("_row")) & has_bits
+
+
+def _words_per_row(members: DataFrame) -> int:
+    """Members are counted only if their input is large enough to fill one word in every row."""
+    capacity, size = FILTER_ROWS * MEMBERS_PER_WORD, input_bytes(members)
+    if size is not None and size <= capacity * 8:
+        return 1
+    return min(members.count() // capacity + 1, MAX_WORDS_PER_ROW)
 
 
-def _probe(key: Column) -> tuple[Column, Column]:
-    """The word of a key, and the two bits that stand for it there."""
+def _probe(key: Column, width: int) -> tuple[Column, Column, Column]:
+    """The row and word of a key, and the two bits that stand for it there."""
     hashed = F.xxhash64(key)
     first, second = (
         F.call_function("shiftleft", F.lit(1).cast("long"), place.bitwiseAND(63).cast("int"))
         for place in (F.shiftright(hashed, 52), F.shiftright(hashed, 58))
     )
-    return hashed.bitwiseAND(FILTER_WORDS - 1), first.bitwiseOR(second)
+    word = (F.shiftright(hashed, 32).bitwiseAND(2**20 - 1) % width).cast("int")
+    return hashed.bitwiseAND(FILTER_ROWS - 1), word, first.bitwiseOR(second)

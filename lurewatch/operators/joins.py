@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lurewatch.operators.bloom import possibly_among
-from lurewatch.operators.frames import input_bytes
+from lurewatch.operators.bloom import possibly_among, split_by_membership
+from lurewatch.operators.frames import input_bytes, union_all
 
 ROWS_PER_SALT = 10_000
 MAX_SALTS = 10_000
@@ -59,6 +59,14 @@ def lookup(
     return salted_facts.join(salted_side, [*keys, "_salt"], how).drop("_salt")
 
 
+def sparse_lookup(facts: DataFrame, side: DataFrame, key: str) -> DataFrame:
+    """A left `lookup` for stored facts of which few have a match. The others are not shuffled."""
+    if fits_broadcast(side):
+        return lookup(facts, side, [key], "left")
+    concerned, others = split_by_membership(facts, side, key)
+    return union_all([lookup(concerned, side, [key], "left"), others])
+
+
 def prefilter(wide: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Drop most rows that a later inner join with `wanted` will drop, without shuffling them."""
     if not fits_broadcast(wanted):

@@ -118,6 +118,16 @@ def apply_to(spark: SparkSession, function, values: list, kind: str = "string")
     return [row["out"] for row in rows_of(inputs.select(function(inputs.value).alias("out")))]
 
 
+def plan_nodes(result: DataFrame, name: str) -> list:
+    """The nodes of one kind in a physical plan. Adaptive execution must be off."""
+    found, pending = [], [result._jdf.queryExecution().executedPlan()]
+    while pending:
+        node = pending.pop()
+        found += [node] if node.nodeName().startswith(name) else []
+        pending += map(node.children().apply, range(node.children().size()))
+    return found
+
+
 def sql_rows(data_dir: str, query: str) -> list[dict]:
     """What a query returns according to its DuckDB statement."""
     with duckdb.connect() as connection:

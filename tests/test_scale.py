@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lurewatch.jobs import scan
 from lurewatch.operators.alerts import throttle_alerts
+from lurewatch.operators.bloom import split_by_membership
 from lurewatch.operators.components import connected_components
 from lurewatch.operators.intent import SEARCH_SETTING
 from lurewatch.operators.joins import lookup, prefilter
@@ -103,6 +104,17 @@ def test_unwanted_rows_are_dropped_unshuffled_also_beyond_the_broadcast_limit(
     assert "body_text" not in shuffled_columns(plan_of(thinned, capsys))
 
 
+@pytest.mark.parametrize(("most_words", "most_strangers"), [(64, 0.02), (8, 0.4)])
+def test_the_filter_grows_with_its_members_up_to_a_limit(
+    spark, monkeypatch, most_words, most_strangers
+):
+    monkeypatch.setattr("lurewatch.operators.bloom.FILTER_ROWS", 256)
+    monkeypatch.setattr("lurewatch.operators.bloom.MAX_WORDS_PER_ROW", most_words)
+    passed, others = split_by_membership(spark.range(150_000), spark.range(50_000), "id")
+    assert passed.where("id < 50000").count() == 50_000
+    assert 0 < passed.count() - 50_000 == 100_000 - others.count() < most_strangers * 100_000
+
+
 @pytest.mark.parametrize("key", ["id", "md5(string(id))"])
 def test_a_small_batch_reads_a_small_part_of_the_state(spark, tmp_path, configure, key):
     configure({"spark.sql.adaptive.enabled": False})
