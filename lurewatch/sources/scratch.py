@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -23,7 +23,7 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark)}/lurewatch/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(frame: DataFrame, purpose: str) -> DataFrame:
+def materialize(frame: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
     """Compute a frame once and continue from its Parquet copy.
 
     This cuts the lineage like `checkpoint`. In addition, later steps read only the columns they
@@ -31,13 +31,24 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     """
     spark = frame.sparkSession
     path = scratch_path(spark, purpose)
-    frame.write.parquet(path)
+    frame.write.parquet(path, partitionBy=partition_by)
     _made_in_scope.get([]).append(path)
     copy = spark.read.schema(frame.schema).parquet(path)
     _folder_of_copy[copy] = path
     return copy
 
 
+def materialize_result(
+    spark: SparkSession, build: Callable[[], DataFrame], purpose: str
+) -> DataFrame:
+    """`materialize` what a function returns, and remove the copies that it made on the way."""
+    with tidy_scope(spark):
+        result = materialize(build(), purpose)
+        _made_in_scope.get().remove(_folder_of_copy[result])
+    _made_in_scope.get([]).append(_folder_of_copy[result])
+    return result
+
+
 def discard(*copies: DataFrame) -> None:
     """Remove copies that `materialize` returned, once nothing will read them again."""
     for copy in copies:
