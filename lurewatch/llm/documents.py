@@ -5,6 +5,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lurewatch.operators.bloom import split_by_membership
+from lurewatch.operators.frames import union_all
 from lurewatch.operators.joins import fits_broadcast
 from lurewatch.sources.catalog import table_path
 
@@ -41,11 +43,15 @@ def with_findings(docs: DataFrame, findings: DataFrame, how: str) -> DataFrame:
     """Join stored findings, at most one per `document`, to the rows that they are about.
 
     The input's columns come back inside the struct `row`, where no name can clash. Findings
-    within the broadcast limit go to the texts; otherwise texts are shuffled, but never sorted.
+    within the broadcast limit go to the texts. Otherwise a Bloom filter of them does, and only the
+    rows that pass it are shuffled; the others stay where they are read.
     """
     rows = docs.select(F.struct("*").alias("row"), _identity())
-    strategy = "broadcast" if fits_broadcast(findings) else "shuffle_hash"
-    return rows.join(findings.hint(strategy), "document", how)
+    if fits_broadcast(findings):
+        return rows.join(F.broadcast(findings), "document", how)
+    concerned, others = split_by_membership(rows, findings, "document")
+    joined = concerned.join(findings.hint("shuffle_hash"), "document", how)
+    return union_all([joined, others]) if how in ("left", "left_anti") else joined
 
 
 def _identity() -> Column:

@@ -25,35 +25,46 @@ from lurewatch.llm.documents import IDENTITY_TYPE, texts_by_identity, with_findi
 from lurewatch.llm.workers import map_texts, row_builder, ship_package
 from lurewatch.operators.components import connected_components
 from lurewatch.operators.joins import lookup
-from lurewatch.sources.scratch import materialize
+from lurewatch.sources.scratch import materialize, materialize_result
 
 BITS = 64
+SHINGLE_WORDS = 3
 SHINGLE_SEED = 42
+RADIUS = 2
 TILE_ROWS = 1024
 MAX_SEGMENTS = 16
 
 
-def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
+def near_duplicate_groups(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS
+) -> DataFrame:
     """One row per input row: `doc_id`, `fingerprint` and `component_id`.
 
     Words end at ASCII white space, and A to Z are lower-cased. Fingerprints that differ in at
     most `radius` bits are linked, and `component_id` is the smallest id that links lead to.
 
     A text with fewer words than a shingle is one shingle. A null or blank text has fingerprint
-    zero and is linked like any other. Null ids name no group, unless it has no other id.
+    zero and is linked like any other. Null ids name no group, unless it has no other id. An empty
+    table gives no rows.
     """
     groups = _grouped(docs, shingle_words, radius)
     return groups.select("document.doc_id", "fingerprint", "component_id")
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS
+) -> DataFrame:
     """Keep one row of each group, with all its columns: the one with the smallest `doc_id`.
 
     If several rows of a group bear that id, or none has an id, one of them stays.
     """
-    members = _grouped(docs, shingle_words, radius).where("component IS NOT NULL")
-    leads = F.col("document.doc_id").eqNullSafe(F.col("component_id"))
-    members = materialize(members.select("document", "component", leads.alias("leads")), "members")
+
+    def find_members() -> DataFrame:
+        grouped = _grouped(docs, shingle_words, radius).where("component IS NOT NULL")
+        leads = F.col("document.doc_id").eqNullSafe(F.col("component_id"))
+        return grouped.select("document", "component", leads.alias("leads"))
+
+    members = materialize_result(docs.sparkSession, find_members, "members")
     leaders = members.where("leads")
     disputed = leaders.groupBy("component").count().where("count > 1")
     tied = materialize(leaders.join(disputed, "component", "left_semi").distinct(), "tied")
