@@ -9,18 +9,22 @@ into one task.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lurewatch.functions.terms import contains_any
 from lurewatch.llm.documents import texts_by_identity, with_findings
-from lurewatch.llm.simhash import near_duplicate_groups
-from lurewatch.operators.frames import spread
-from lurewatch.operators.joins import lookup
-from lurewatch.sources.scratch import materialize
+from lurewatch.llm.simhash import RADIUS, SHINGLE_WORDS, fingerprints_of
+from lurewatch.llm.workers import map_texts
+from lurewatch.operators.frames import pin, spread
+from lurewatch.operators.joins import lookup, prefilter, sparse_lookup
+from lurewatch.sources.scratch import materialize, materialize_result
 
 WILDCARD = "<*>"
 
 _BLANKS = " \t\r\f\v"
+_UNUSUAL_GAPS = ("  ", *_BLANKS[1:])
 
 # What marks a token as a number, date, address or link, which is variable wherever it stands.
 _VARIABLE_SIGN = "[0-9@/]"
@@ -41,10 +45,11 @@ class TemplateRule:
     count once. With `keep_first`, the smallest `doc_id` keeps its lines of that template, so that
     a family of near copies does not lose its content altogether.
 
-    A line with a letter and at least `long_tokens` tokens hardly coincides by chance. If it stands
-    word for word in even two different texts, it stays only in the text with the smallest
-    `doc_id`. With `spare_near_copies` it also stays in that text's SimHash near duplicates, so
-    that they can still be recognised and removed whole.
+    A line with a letter and at least `long_tokens` tokens hardly coincides by chance. It is also a
+    template without wildcards, which recurs from two different texts on and then stays only in
+    the one with the smallest `doc_id`. With `spare_near_copies` it also stays in near copies of
+    that text, which are thus left whole instead of cut to a stub: its SimHash near duplicates,
+    and texts whose lines in common with it make up over half of both.
     """
 
     min_documents: int = 10
@@ -84,7 +89,7 @@ def drop_template_lines(docs: DataFrame, rule: TemplateRule = TemplateRule()) ->
 
 
 def _stripped(docs: DataFrame, rule: TemplateRule) -> DataFrame:
-    dropped = materialize(_dropped_lines(docs, rule), "dropped-lines")
+    dropped = materialize_result(docs.sparkSession, lambda: _dropped_lines(docs, rule), "dropped")
     rows = with_findings(docs, dropped, "left").withColumn("lines", F.split("row.text", "\n"))
     staying = F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), "dropped")
     remainder = F.array_join(F.transform(staying, lambda number: F.col("lines")[number]), "\n")
@@ -98,86 +103,110 @@ def _stripped(docs: DataFrame, rule: TemplateRule) -> DataFrame:
 
 def _dropped_lines(docs: DataFrame, rule: TemplateRule) -> DataFrame:
     """For each `document` that loses lines, their numbers as `dropped`."""
-    lines = materialize(_parsed_lines(docs, rule), "lines")
-    general = materialize(_general_templates(lines, rule), "templates")
-    uses = lookup(lines.select("document", "number", "shape"), general, ["shape"], "left").select(
-        "document", "number", F.coalesce("template", "shape").alias("template")
-    )
-    uses = materialize(uses, "template-uses")
-    recurring = (
+    uses = materialize_result(docs.sparkSession, lambda: _shared_uses(docs, rule), "template-uses")
+    by_id = F.struct(F.isnull("first_id"), "first_id", "text_hash")
+    counts = (
         uses.groupBy("template", "document.text_hash")
         .agg(F.min("document.doc_id").alias("first_id"))
         .groupBy("template")
-        .agg(F.count("*").alias("n_texts"), F.min("first_id").alias("first_id"))
-        .where(F.col("n_texts") >= rule.min_documents)
+        .agg(F.count("*").alias("n_texts"), F.min(by_id).alias("first"))
+        .where("n_texts > 1")
     )
-    dropped = lookup(uses, materialize(recurring, "recurring"), ["template"])
+    counted = lookup(uses, materialize(counts, "template-counts"), ["template"])
+    is_boilerplate = F.col("n_texts") >= rule.min_documents
+    boilerplate = counted.where(is_boilerplate)
     if rule.keep_first:
-        dropped = dropped.where("(document.doc_id = first_id) IS NOT TRUE")
-    dropped = dropped.select("document", "number").union(_repeated_lines(docs, lines, rule))
+        boilerplate = boilerplate.where("(document.doc_id = first.first_id) IS NOT TRUE")
+    is_quoted = F.expr("verbatim AND document.text_hash != first.text_hash")
+    quoted = counted.where(is_quoted & ~is_boilerplate)
+    if rule.spare_near_copies:
+        quoted = _outside_near_copies(docs, materialize(quoted, "quoted-lines"))
+    dropped = boilerplate.select("document", "number").union(quoted.select("document", "number"))
     return dropped.groupBy("document").agg(F.collect_set("number").alias("dropped"))
 
 
-def _repeated_lines(docs: DataFrame, lines: DataFrame, rule: TemplateRule) -> DataFrame:
-    """The `document` and `number` of each long line that an earlier text holds word for word."""
-    long = lines.where("wording IS NOT NULL").select("document", "number", "wording", "document.*")
-    order = F.struct(F.isnull("doc_id"), "doc_id", "text_hash")
-    repeated = (
-        long.groupBy("wording")
-        .agg(
-            F.min_by("text_hash", order).alias("first_hash"),
-            (F.min("text_hash") < F.max("text_hash")).alias("repeats"),
-        )
-        .where("repeats")
+def _shared_uses(docs: DataFrame, rule: TemplateRule) -> DataFrame:
+    """Each line with each `template` of it that is in several texts, and a few others.
+
+    A long line has a `verbatim` template beside its general one, unless the two are the same.
+    """
+    parsed = _parsed_lines(docs, rule)
+    lines = materialize(parsed.drop("masked"), "lines")
+    general = materialize(_general_templates(parsed, lines, rule), "templates")
+    templates = F.array_distinct(F.array(F.coalesce("general", "shape"), "wording"))
+    uses = (
+        sparse_lookup(lines.drop("leaf"), general, "shape")
+        .withColumn("template", F.explode(templates))
+        .where("template IS NOT NULL")
+        .selectExpr("document", "number", "n_bytes", "template", "template <=> wording AS verbatim")
     )
-    uses = lookup(long, materialize(repeated.drop("repeats"), "repeated"), ["wording"])
-    if not rule.spare_near_copies:
-        return uses.where("text_hash != first_hash").select("document", "number")
+    in_several = F.min("document.text_hash") < F.max("document.text_hash")
+    shared = uses.groupBy("template").agg(in_several.alias("is_shared")).where("is_shared")
+    return prefilter(uses, materialize(shared.select("template"), "shared-templates"), "template")
 
-    uses = materialize(uses, "repeated-uses")
-    holders = materialize(uses.select("document").distinct(), "holders")
-    texts = with_findings(docs, holders, "left_semi").select("document.text_hash", "row.text")
-    groups = near_duplicate_groups(texts.toDF("doc_id", "text")).drop("fingerprint")
-    groups = materialize(groups.distinct(), "near-copies")
-    grouped = lookup(uses, groups.toDF("text_hash", "own_group"), ["text_hash"])
-    firsts = groups.toDF("first_hash", "first_group")
-    grouped = lookup(grouped, firsts, ["first_hash"], counted_in=uses)
-    return grouped.where("own_group != first_group").select("document", "number")
+
+def _outside_near_copies(docs: DataFrame, quoted: DataFrame) -> DataFrame:
+    """The `document` and `number` of the quoted lines whose text is no near copy of their first."""
+    pairs = quoted.groupBy("document", F.col("first.text_hash").alias("source")).agg(
+        F.sum("n_bytes").alias("in_common"), F.collect_list("number").alias("numbers")
+    )
+    pairs = pairs.withColumn("copy", F.col("document.text_hash"))
+    involved = pairs.select(F.explode(F.array("copy", "source")).alias("text_hash"))
+    texts = texts_by_identity(docs).select("document.text_hash", "text")
+    traits = map_texts(
+        prefilter(texts, involved, "text_hash"),
+        lambda batch: (
+            batch["text_hash"],
+            fingerprints_of(batch["text"], SHINGLE_WORDS),
+            pc.binary_length(batch["text"]),
+        ),
+        "text_hash long, fingerprint long, n_bytes long",
+    )
+    traits = materialize(traits.distinct(), "text-traits")
+    for side in ("copy", "source"):
+        pairs = lookup(pairs, traits.toDF(side, f"{side}_bits", f"{side}_bytes"), [side])
+    return (
+        pairs.where(F.bit_count(F.col("copy_bits").bitwiseXOR(F.col("source_bits"))) > RADIUS)
+        .where("2 * in_common <= greatest(copy_bytes, source_bytes)")
+        .select("document", F.explode("numbers").alias("number"))
+    )
 
 
 def _parsed_lines(docs: DataFrame, rule: TemplateRule) -> DataFrame:
-    """Each line that is not blank, as hashes: its `leaf`, its `fields` and all of it, `shape`.
+    """Each line that is not blank: its `masked` tokens, and hashes of its `leaf` and its `shape`.
 
-    A long line also has a `wording`, in which nothing is masked.
+    A long line also has a hash of its `wording`, in which nothing is masked.
     """
-    line, n_tokens = F.col("line"), F.size("tokens")
+    line, masked = F.col("line"), F.col("masked")
+    numbered = F.posexplode(F.split("text", "\n")).alias("number", "line")
+    lines = spread(texts_by_identity(docs)).select("document", numbered)
+    lines = pin(lines, line=F.btrim(line, F.lit(_BLANKS))).where(line != "")
+    respaced = F.when(contains_any("line", _UNUSUAL_GAPS), F.regexp_replace(line, r"\s+", " "))
+    lines = pin(lines, line=respaced.otherwise(line))
     is_masked = line.rlike(_VARIABLE_SIGN) & line.rlike(_CONSTANT_TOKEN)
-    masked = F.when(is_masked, F.regexp_replace(line, _VARIABLE_TOKEN, WILDCARD)).otherwise(line)
-    tokens = F.split(F.btrim(masked, F.lit(_BLANKS)), r"\s+")
-    is_long = (n_tokens >= rule.long_tokens) & line.rlike(r"\p{L}")
-    return (
-        spread(texts_by_identity(docs))
-        .select("document", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-        .where(line.rlike(r"\S"))
-        .select("document", "number", "line", tokens.alias("tokens"))
-        .select(
-            "document",
-            "number",
-            F.xxhash64(n_tokens, F.slice("tokens", 1, rule.depth)).alias("leaf"),
-            F.xxhash64("tokens").alias("shape"),
-            F.when(is_long, F.xxhash64(F.btrim(line, F.lit(_BLANKS)))).alias("wording"),
-            F.transform("tokens", lambda token: F.hash(token)).alias("fields"),
-        )
+    with_wildcards = F.when(is_masked, F.regexp_replace(line, _VARIABLE_TOKEN, WILDCARD))
+    n_spaces = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" ")))
+    is_long = (F.col("n_tokens") >= rule.long_tokens) & line.rlike(r"\p{L}")
+    return pin(lines, masked=with_wildcards.otherwise(line), n_tokens=n_spaces + 1).select(
+        "document",
+        "number",
+        F.octet_length(line).alias("n_bytes"),
+        "masked",
+        F.xxhash64("n_tokens", F.substring_index(masked, " ", rule.depth)).alias("leaf"),
+        F.xxhash64(masked).alias("shape"),
+        F.when(is_long, F.xxhash64(line)).alias("wording"),
     )
 
 
-def _general_templates(lines: DataFrame, rule: TemplateRule) -> DataFrame:
-    """The `template` of each `shape` that shares enough fields with others in its leaf.
+def _general_templates(parsed: DataFrame, lines: DataFrame, rule: TemplateRule) -> DataFrame:
+    """The `general` template of each `shape` that shares enough fields with others in its leaf.
 
     The support of a field is the number of shapes in the leaf with that value in that place. A
     shape keeps as many best-supported fields as the similarity asks for, and those tied with them;
     the rest become wildcards. Any other shape, or one that would keep only masked fields, is its
     own template.
+
+    The stored `lines` tell which leaves vary. Only their lines are cut into fields, from the texts.
     """
     # A leaf with few lines holds no recurring template, and one with one shape has nothing to vary.
     varied = (
@@ -186,7 +215,8 @@ def _general_templates(lines: DataFrame, rule: TemplateRule) -> DataFrame:
         .where(F.col("varies") & (F.col("n_lines") >= rule.min_documents))
     )
     varied = materialize(varied.select("leaf"), "leaves")
-    shapes = lookup(lines.select("leaf", "shape", "fields"), varied, ["leaf"]).distinct()
+    fields = F.transform(F.split("masked", " "), lambda token: F.hash(token)).alias("fields")
+    shapes = prefilter(parsed, varied, "leaf").select("leaf", "shape", fields).distinct()
     needed = F.ceil(F.size("fields") * F.lit(rule.similarity).cast("decimal(7,6)")).cast("int")
     cells = (
         materialize(shapes, "shapes")
@@ -195,13 +225,14 @@ def _general_templates(lines: DataFrame, rule: TemplateRule) -> DataFrame:
         .select("shape", "needed", "is_word", F.xxhash64("leaf", "pos", "col").alias("cell"))
     )
     shared = cells.groupBy("cell").agg(F.count("*").alias("support")).where("support > 1")
+    shared = materialize(shared, "shared-fields")
     ranked = F.sort_array(F.collect_list(F.struct("support", "cell")), asc=False)
     bar = F.get("ranked", F.col("needed") - 1)["support"]
     constants = F.filter("ranked", lambda field: field["support"] >= bar)["cell"]
     return (
-        lookup(cells, materialize(shared, "shared-fields"), ["cell"])
+        lookup(prefilter(cells, shared, "cell"), shared, ["cell"])
         .groupBy("shape", "needed")
         .agg(ranked.alias("ranked"), F.max(F.expr("IF(is_word, support, 0)")).alias("best_word"))
         .where((F.size("ranked") >= F.col("needed")) & (F.col("best_word") >= bar))
-        .select("shape", F.xxhash64(F.sort_array(constants)).alias("template"))
+        .select("shape", F.xxhash64(F.sort_array(constants)).alias("general"))
     )
