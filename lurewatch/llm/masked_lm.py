@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lurewatch.llm.arrays import balanced, flatten, unflatten
 from lurewatch.llm.documents import texts_by_id
+from lurewatch.llm.token_parcels import count_parcels, open_parcels, pack_parcels
 from lurewatch.llm.vocabulary import (
     N_CLASSES,
     N_INPUTS,
@@ -25,8 +25,7 @@ from lurewatch.llm.vocabulary import (
     fit_vocabulary,
 )
 from lurewatch.llm.window_network import Adam, WindowNetwork
-from lurewatch.llm.workers import map_texts, row_builder
-from lurewatch.operators.frames import spread
+from lurewatch.llm.workers import row_builder
 from lurewatch.sources.scratch import discard, materialize
 
 LISTED_TOKENS = 2**16
@@ -34,6 +33,9 @@ FORK_VECTORS = 2**16
 TOKENS_PER_STEP = 2048
 WEIGHTS_PER_BLOCK = 2**14
 
+# Changes of weights are added up as whole multiples of this, so their order does not matter.
+_RESOLUTION = 2**-12
+
 
 @dataclass(frozen=True)
 class MaskedModel:
@@ -43,119 +45,143 @@ class MaskedModel:
     network: WindowNetwork
     weights: np.ndarray
 
-    def score(self, texts: pa.Array, rare: pa.Array | None = None) -> tuple[np.ndarray, np.ndarray]:
+    def score(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """`score_tokens` for a few texts that are at hand. `score_documents` takes a corpus."""
+        return self.score_tokens(self.vocabulary.read(texts))
+
+    def score_tokens(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
         """Each text's number of tokens, and the sum of their conditional log-probabilities."""
-        tokens = self.vocabulary.read(texts, rare)
         scores = tokens.log_share_in_class.astype(np.float64)
         for chosen, examples in _masked_batches(tokens, self.network.window):
             scores[chosen] += self.network.log_probabilities(self.weights, *examples)
-        rows = np.repeat(np.arange(len(texts)), tokens.per_text)
-        return tokens.per_text, np.bincount(rows, scores, len(texts))
+        rows = np.repeat(np.arange(len(tokens.per_text)), tokens.per_text)
+        return tokens.per_text, np.bincount(rows, scores, len(tokens.per_text))
 
 
-def fit_masked_model(
-    docs: DataFrame, vocabulary_size: int = LISTED_TOKENS, **training
-) -> MaskedModel:
+def fit_masked_model(docs: DataFrame, **training) -> MaskedModel:
     """Train on every token of every text, once.
 
-    The corpus is dealt into `merges` shares. For one share after the other, each task trains a
-    copy of the network on its own rows and Spark averages the copies. As a result, the
-    weights depend a little on how the input is partitioned. Null texts teach nothing, and an empty
-    corpus gives a model under which all bytes are equally likely.
+    The corpus is dealt into parcels of a fixed size, and those into `merges` shares. For one share
+    after the other, each parcel trains a copy of the network and Spark averages the copies. The
+    model thus depends on the ids and texts alone, not on files, partitions or cores.
 
-    `vocabulary_size` tokens are sent to every task and the others are joined. `training` may set
-    `window`, `merges`, `learning_rate` and `seed`.
+    Null texts teach nothing, a repeated row counts again, and an empty corpus gives a model under
+    which all bytes are equally likely. `training` may set `window`, `merges`, `learning_rate`,
+    `seed`, and as `vocabulary_size` how many tokens are sent to every task instead of being joined.
     """
-    vocabulary, texts = _prepared(docs, vocabulary_size)
-    model = _trained(vocabulary, texts, **training)
-    discard(texts)
+    model, parcels = _trained(docs, **training)
+    discard(parcels)
     return model
 
 
-def fit_and_score(docs: DataFrame, vocabulary_size: int = LISTED_TOKENS, **training) -> DataFrame:
-    """`fit_masked_model` and `score_documents` on one corpus, with rare tokens joined only once."""
-    vocabulary, texts = _prepared(docs, vocabulary_size)
-    return _scored(texts, _trained(vocabulary, texts, **training))
+def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
+    """One row per input row: `doc_id`, `n_tokens`, `log_likelihood` and `perplexity`.
 
+    The perplexity is per token, so it compares texts of any length; lower is more natural. A null
+    or blank text has no tokens, a log-likelihood of 0 and a null perplexity. Equal texts get equal
+    scores up to rounding, whatever their ids. An empty table gives no rows.
+    """
+    return _scored(pack_parcels(docs, model.vocabulary, count_parcels(docs)), model)
 
-def _prepared(docs: DataFrame, vocabulary_size: int) -> tuple[Vocabulary, DataFrame]:
-    vocabulary = fit_vocabulary(texts_by_id(docs), vocabulary_size)
-    return vocabulary, materialize(vocabulary.with_rare_tokens(docs), "training-texts")
+
+def fit_and_score(docs: DataFrame, **training) -> DataFrame:
+    """`fit_masked_model` and `score_documents` on one corpus, which is encoded only once.
+
+    Every row is trained on and scored whole, also a repeated one and one with a null id. A null or
+    blank text scores 0 with a null perplexity, other columns are ignored, and an empty table gives
+    no rows.
+    """
+    model, parcels = _trained(docs, **training)
+    discard(model.vocabulary.table)
+    return _scored(parcels, model)
 
 
 def _trained(
-    vocabulary: Vocabulary,
-    texts: DataFrame,
+    docs: DataFrame,
+    vocabulary_size: int = LISTED_TOKENS,
     window: int = 2,
     merges: int = 4,
     learning_rate: float = 0.01,
     seed: int = 0,
-) -> MaskedModel:
+) -> tuple[MaskedModel, DataFrame]:
+    """A model, and the stored parcels that it was trained on."""
+    vocabulary = fit_vocabulary(texts_by_id(docs), vocabulary_size)
+    n_parcels = count_parcels(docs, multiple_of=merges)
+    parcels = pack_parcels(docs, vocabulary, n_parcels)
+    parcels = materialize(parcels.withColumn("share", F.col("parcel") % merges), "parcels", "share")
     network = WindowNetwork(N_INPUTS, N_CLASSES, window, n_forks=FORK_VECTORS)
     model = MaskedModel(vocabulary, network, network.initial_weights(vocabulary.log_classes, seed))
-    share = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(merges))
+    usual_tokens = np.exp(vocabulary.log_total) / n_parcels
     for number in range(merges):
         rate = learning_rate * (1 - number / merges)
-        weights = _averaged_weights(texts.where(share == number), model, rate)
-        model = replace(model, weights=weights)
-    return model
+        change = _mean_change(parcels.where(F.col("share") == number), model, rate, usual_tokens)
+        model = replace(model, weights=model.weights + change)
+    return model, parcels
 
 
-def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
-    """One row per input row: `doc_id`, `n_tokens`, `log_likelihood` and `perplexity`.
-
-    The perplexity is per token, so it compares texts of any length; lower is more natural. A null
-    or blank text has no tokens, a log-likelihood of 0 and a null perplexity. Equal texts get equal
-    scores up to rounding, whatever their ids.
-    """
-    return _scored(model.vocabulary.with_rare_tokens(docs), model)
+def _scored(parcels: DataFrame, model: MaskedModel) -> DataFrame:
+    schema = "doc_id long, n_tokens long, log_likelihood double"
+    build = row_builder(schema)
 
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for doc_ids, encoded in open_parcels(batches):
+            yield build([doc_ids, *model.score_tokens(model.vocabulary.expand(encoded))])
 
-def _scored(texts: DataFrame, model: MaskedModel) -> DataFrame:
-    scores = map_texts(
-        texts,
-        lambda batch: (batch["doc_id"], *model.score(batch["text"], batch["rare"])),
-        "doc_id long, n_tokens long, log_likelihood double",
-    )
+    scores = parcels.mapInArrow(score, schema)
     return scores.withColumn("perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))
 
 
-def _averaged_weights(texts: DataFrame, model: MaskedModel, rate: float) -> np.ndarray:
-    """The mean of the tasks' trained copies, each weighted by the tokens that it saw."""
-    schema = "start long, weights binary, n_tokens long"
-    build = row_builder(schema)
+def _mean_change(
+    parcels: DataFrame, model: MaskedModel, rate: float, usual_tokens: float
+) -> np.ndarray:
+    """How the parcels' copies changed the weights on average, each weighted by its tokens.
+
+    A task adds up its own parcels, and sends only the weights that they changed.
+    """
+    schema = "start long, changed binary, amounts binary, n_tokens long"
+    build, size = row_builder(schema), len(model.weights)
+    starts = np.arange(0, size, WEIGHTS_PER_BLOCK)
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        optimiser, seen = Adam(model.weights, rate), 0
-        for batch in balanced(batches):
-            tokens = model.vocabulary.read(batch["text"], batch["rare"])
-            seen += len(tokens.inputs)
+        total, seen = np.zeros(len(starts) * WEIGHTS_PER_BLOCK, np.int64), 0
+        for _, encoded in open_parcels(batches):
+            tokens, optimiser = model.vocabulary.expand(encoded), Adam(model.weights, rate)
             for _, examples in _masked_batches(tokens, model.network.window):
                 optimiser.step(*model.network.sparse_gradient(optimiser.weights, *examples))
+            scale = len(tokens.inputs) / usual_tokens / _RESOLUTION
+            total[:size] += np.rint((optimiser.weights - model.weights) * scale).astype(np.int64)
+            seen += len(tokens.inputs)
         if seen:
-            starts = np.arange(0, len(model.weights), WEIGHTS_PER_BLOCK)
-            blocks = unflatten(optimiser.weights, np.append(starts, len(model.weights)))
-            yield build([starts, blocks, np.full_like(starts, seen)])
+            changed, amounts = zip(*map(_sparse, total.reshape(len(starts), -1)), strict=True)
+            yield build([starts, changed, amounts, np.full_like(starts, seen)])
 
-    def average(copies: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, seen = 0, 0
-        for some in copies:
-            blocks = flatten(some["weights"])[0].view(np.float32).reshape(len(some), -1)
-            total += some["n_tokens"].to_numpy() @ blocks
-            seen += some["n_tokens"].to_numpy().sum()
-        yield build([some["start"][:1], [(total / seen).astype(np.float32).tobytes()], [seen]])
-
-    means = (
-        spread(texts.select("text", "rare"))
-        .mapInArrow(train, schema)
-        .groupBy("start")
-        .applyInArrow(average, schema)
-        .toArrow()
-        .sort_by("start")
-    )
-    if not len(means):
-        return model.weights
-    return flatten(means["weights"].combine_chunks())[0].view(np.float32).copy()
+        for block in (block for some in blocks for block in some.to_pylist()):
+            total += _dense(block["changed"], block["amounts"])
+            seen += block["n_tokens"]
+        yield build([value] for value in (block["start"], *_sparse(total), seen))
+
+    sums = parcels.mapInArrow(train, schema).groupBy("start").applyInArrow(add, schema)
+    mean = np.zeros(len(starts) * WEIGHTS_PER_BLOCK, np.float32)
+    for start, changed, amounts, n_tokens in sums.collect():
+        scale = n_tokens / usual_tokens / _RESOLUTION
+        mean[start : start + WEIGHTS_PER_BLOCK] = _dense(changed, amounts) / scale
+    return mean[:size]
+
+
+def _sparse(block: np.ndarray) -> tuple[bytes, bytes]:
+    """A bit for each number that is not zero, and those numbers in the smallest type that fits."""
+    fitting = np.min_scalar_type(-np.abs(block).max() - 1)
+    return np.packbits(block != 0).tobytes(), block[block != 0].astype(fitting).tobytes()
+
+
+def _dense(changed: bytes, amounts: bytes) -> np.ndarray:
+    """Undo `_sparse`."""
+    block = np.unpackbits(np.frombuffer(changed, np.uint8)).astype(np.int64)
+    if amounts:
+        block[block != 0] = np.frombuffer(amounts, f"i{len(amounts) // block.sum()}")
+    return block
 
 
 def _masked_batches(tokens: Tokens, window: int) -> Iterator[tuple[slice, tuple]]:

@@ -2,12 +2,13 @@
 
 Tokens end at white space, full stops and commas stand alone, and case is kept. Every token of the
 corpus keeps its count in a Spark table. The most frequent ones are also listed in each task, and
-the rare ones are joined to the texts that hold them. Tokens without a count share the weight of one
-more occurrence, according to a byte-bigram model of their spelling.
+the rare ones are joined to the texts that hold them by a key, their 64-bit hash. Tokens without a
+count share the weight of one more occurrence, according to a byte-bigram model of their spelling.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -15,12 +16,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
-from lurewatch.llm.arrays import flatten, fragments, offsets_of, unflatten
-from lurewatch.llm.documents import IDENTITY_TYPE, texts_by_id, texts_by_identity, with_findings
+from lurewatch.llm.arrays import as_bytes, flatten, fragments, offsets_of, unflatten
 from lurewatch.llm.tallies import hashes_of, summarise_counts
 from lurewatch.llm.token_tree import Paths, TokenTree, grow_tree
-from lurewatch.llm.workers import map_texts
 from lurewatch.sources.scratch import discard, materialize
 
 # The commonest tokens have a class of their own; the others are classed by their last byte.
@@ -35,9 +35,26 @@ HASHED_INPUTS = 2**16
 OUTSIDE = OWN_INPUTS + HASHED_INPUTS
 N_INPUTS = OUTSIDE + 1
 
-# Longer tokens are joined like rare ones, which bounds the size of the list.
+# Longer tokens are listed by their key only, which bounds the size of the list.
 MAX_LISTED_BYTES = 64
 
+# The seed of Spark's `xxhash64`.
+_KEY_SEED = 42
+
+
+class Encoded(NamedTuple):
+    """Some texts in compact form. Each token's code is its place in the last four arrays."""
+
+    per_text: np.ndarray
+    codes: np.ndarray
+    inputs: np.ndarray
+    classes: np.ndarray
+    log_share_in_class: np.ndarray
+    leaves: np.ndarray
+
+
+ENCODED_TYPES = Encoded(np.int64, np.int32, np.int32, np.int16, np.float32, np.int64)
+
 
 class Tokens(NamedTuple):
     """The tokens of some texts laid end to end."""
@@ -62,78 +79,73 @@ class Vocabulary:
     log_unlisted: float
     log_byte_pairs: np.ndarray
     log_classes: np.ndarray
+    listed_long: pa.Table
 
     def __getstate__(self) -> dict:
-        """Tasks get all but the table, whose rows reach them through `with_rare_tokens`."""
+        """Tasks get all but the table, whose rows reach them by a join."""
         return vars(self) | {"table": None}
 
-    def with_rare_tokens(self, docs: DataFrame) -> DataFrame:
-        """`doc_id`, `text` and, as `rare`, the table's rows for the text's unlisted tokens."""
-        texts = texts_by_id(docs)
-        wanted = map_texts(
-            texts_by_identity(texts),
-            lambda batch: (batch["document"], self._unlisted(batch["text"])),
-            f"document {IDENTITY_TYPE}, tokens array<binary>",
-        )
-        found = (
-            wanted.dropDuplicates(["document"])
-            .select("document", F.explode("tokens").alias("token"))
-            .join(self.table.hint("shuffle_hash"), "token")
-            .repartition("document")
-            .groupBy("document")
-            .agg(F.collect_list(F.struct(*self.table.columns)).alias("rare"))
-        )
-        found = materialize(found, "rare-tokens")
-        return with_findings(texts, found, "left").select("row.*", "rare")
-
-    def read(self, texts: pa.Array, rare: pa.Array | None = None) -> Tokens:
-        """Cut texts into tokens and look them up. Without their `rare` column, Spark is asked."""
-        rare = self._fetch(texts) if rare is None else rare.flatten()
-        per_text = np.zeros(len(texts), np.int64)
-        fields = [[np.empty(0, kind) for kind in (np.int32, np.int16, np.float32, np.int64)]]
-        for rows, batch in fragments(texts):
-            tokens, counts = split_tokens(batch)
-            per_text[rows] += counts
-            tokens = tokens.dictionary_encode()
-            described = self._describe(tokens.dictionary, rare)
-            fields.append([field.take(tokens.indices.to_numpy()) for field in described])
-        *described, leaves = map(np.concatenate, zip(*fields, strict=True))
-        return Tokens(per_text, *described, self.tree.paths(leaves))
-
-    def _describe(self, tokens: pa.Array, rare: pa.StructArray) -> tuple[np.ndarray, ...]:
-        ranks, rows = _places(tokens, self.listed), _places(tokens, rare.field("token"))
+    def by_key(self) -> DataFrame:
+        """The `key`, count `n` and `leaf` of every counted token."""
+        return _keyed(self.table)
+
+    def rare_keys(self, texts: pa.Array) -> pa.ListArray:
+        """The keys of each text's different tokens that are not listed.
+
+        None of them is commoner than any listed token, so no key is hot in a join.
+        """
+        per_text, codes, tokens = _coded(texts)
+        keys = self._unlisted_keys(tokens, _places(tokens, self.listed))
+        is_rare = (keys != 0) & ~np.isin(keys, self.listed_long["key"].to_numpy())
+        uses = np.repeat(np.arange(len(texts)), per_text) << 32 | codes
+        uses = np.sort(uses[is_rare[codes]])
+        uses = uses[np.diff(uses, prepend=-1) > 0]
+        sizes = np.bincount(uses >> 32, minlength=len(texts))
+        return pa.ListArray.from_arrays(offsets_of(sizes), keys[uses % 2**32])
+
+    def encode(self, texts: pa.Array, rare: pa.Table) -> Encoded:
+        """Cut texts into tokens and look them up. `rare` has the `by_key` rows that they need."""
+        per_text, codes, tokens = _coded(texts)
+        rare = rare.select(self.listed_long.column_names).cast(self.listed_long.schema)
+        described = self._describe(tokens, pa.concat_tables([rare, self.listed_long]))
+        return Encoded(*map(np.asarray, (per_text, codes, *described), ENCODED_TYPES))
+
+    def expand(self, encoded: Encoded) -> Tokens:
+        """Spell out encoded texts token by token."""
+        per_text, codes, *described, leaves = encoded
+        firsts, lengths, turns = self.tree.paths(leaves)
+        paths = Paths(firsts.take(codes), lengths.take(codes), turns)
+        return Tokens(per_text, *(field.take(codes) for field in described), paths)
+
+    def read(self, texts: pa.Array) -> Tokens:
+        """The tokens of a few texts that are at hand. Spark is asked for their rare ones."""
+        keys = pa.table({"key": self.rare_keys(texts).flatten()})
+        rare = self.by_key().join(self.table.sparkSession.createDataFrame(keys), "key", "semi")
+        return self.expand(self.encode(texts, rare.toArrow()))
+
+    @staticmethod
+    def _unlisted_keys(tokens: pa.Array, ranks: np.ndarray) -> np.ndarray:
+        """The key of each token without a rank, and 0 for the others."""
+        keys, unlisted = np.zeros(len(tokens), np.uint64), as_bytes(tokens.filter(ranks < 0))
+        keys[ranks < 0] = np.fromiter(map(xxh64_intdigest, unlisted, repeat(_KEY_SEED)), np.uint64)
+        return keys.view(np.int64)
+
+    def _describe(self, tokens: pa.Array, rare: pa.Table) -> tuple[np.ndarray, ...]:
+        ranks = _places(tokens, self.listed)
+        rows = _places(pa.array(self._unlisted_keys(tokens, ranks)), rare["key"])
         pairs, offsets = _byte_pairs(tokens)
         log_share = np.add.reduceat(self.log_byte_pairs[pairs], offsets[:-1])
-        log_share[rows >= 0] = np.log(rare.field("n").to_numpy()[rows[rows >= 0]])
+        log_share[rows >= 0] = np.log(rare["n"].to_numpy()[rows[rows >= 0]])
         log_share -= self.log_total
         log_share[ranks >= 0] = self.log_listed[ranks[ranks >= 0]]
         leaves = np.full(len(tokens), -1)
-        leaves[rows >= 0] = rare.field("leaf").to_numpy()[rows[rows >= 0]]
+        leaves[rows >= 0] = rare["leaf"].to_numpy()[rows[rows >= 0]]
         leaves[ranks >= 0] = self.listed_leaves[ranks[ranks >= 0]]
         hashed = OWN_INPUTS + (hashes_of(tokens) % HASHED_INPUTS).astype(np.int32)
         inputs = np.where((ranks >= 0) & (ranks < OWN_INPUTS), ranks, hashed)
         classes = _classes(tokens, ranks)
         return inputs, classes, (log_share - self.log_classes[classes]).astype(np.float32), leaves
 
-    def _unlisted(self, texts: pa.Array) -> pa.ListArray:
-        """Each text's distinct tokens that are not listed."""
-        per_text, found = np.zeros(len(texts), np.int64), [pa.array([], pa.large_binary())]
-        for rows, batch in fragments(texts):
-            tokens, counts = split_tokens(batch)
-            tokens = tokens.dictionary_encode()
-            codes, n_codes = tokens.indices.to_numpy(), len(tokens.dictionary)
-            uses = np.repeat(np.arange(len(rows)), counts) * n_codes + codes
-            uses = np.sort(uses[(_places(tokens.dictionary, self.listed) < 0)[codes]])
-            uses = uses[np.diff(uses, prepend=-1) > 0]
-            per_text[rows] += np.bincount(uses // n_codes, minlength=len(rows))
-            found.append(tokens.dictionary.take(uses % n_codes))
-        return pa.ListArray.from_arrays(offsets_of(per_text), pa.concat_arrays(found))
-
-    def _fetch(self, texts: pa.Array) -> pa.StructArray:
-        wanted = pa.table({"token": self._unlisted(texts).flatten().cast(pa.binary())})
-        found = self.table.join(self.table.sparkSession.createDataFrame(wanted), "token", "semi")
-        return found.select(F.struct("*")).toArrow()[0].combine_chunks()
-
 
 def fit_vocabulary(docs: DataFrame, size: int) -> Vocabulary:
     """Count every token of every `text`, list the `size` commonest, and learn to spell new ones."""
@@ -145,6 +157,7 @@ def fit_vocabulary(docs: DataFrame, size: int) -> Vocabulary:
     top = _commonest(table, size)
     listed = top["token"].combine_chunks().cast(pa.large_binary())
     listed_counts = top["n"].to_numpy()
+    long = _keyed(table.where(F.length("token") > MAX_LISTED_BYTES))
 
     all_pairs = summaries.where("pair IS NOT NULL").groupBy("pair").sum("n")
     pair, count = (column.to_numpy() for column in all_pairs.toArrow().columns)
@@ -168,6 +181,7 @@ def fit_vocabulary(docs: DataFrame, size: int) -> Vocabulary:
         log_unlisted=np.log(unlisted_by_last_byte.sum() / total),
         log_byte_pairs=np.log(pairs / pairs.sum(axis=1, keepdims=True)).ravel(),
         log_classes=np.log(np.maximum(by_class / total, 1e-20)),
+        listed_long=long.orderBy(F.desc("n"), "key").limit(size).toArrow(),
     )
 
 
@@ -185,6 +199,21 @@ def split_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return tokens, np.diff(np.searchsorted(bounds[:-1][is_token], offsets))
 
 
+def _coded(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """How many tokens each text has, a code for every one, and the different tokens by code."""
+    per_text, pieces = np.zeros(len(texts), np.int64), [pa.array([], pa.large_binary())]
+    for rows, batch in fragments(texts):
+        tokens, counts = split_tokens(batch)
+        per_text[rows] += counts
+        pieces.append(tokens)
+    coded = pa.concat_arrays(pieces).dictionary_encode()
+    return per_text, coded.indices.to_numpy(), coded.dictionary
+
+
+def _keyed(table: DataFrame) -> DataFrame:
+    return table.select(F.xxhash64("token").alias("key"), "n", "leaf")
+
+
 def _commonest(table: DataFrame, size: int) -> pa.Table:
     short = table.where(F.length("token") <= MAX_LISTED_BYTES)
     return short.orderBy(F.desc("n"), "token").limit(size).toArrow()

@@ -2,20 +2,25 @@
 
 import random
 import re
+from bisect import bisect_left
 from collections import Counter
 from dataclasses import replace
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from lurewatch.llm import queries
-from lurewatch.llm.masked_lm import fit_masked_model, score_documents
+from lurewatch.llm.documents import load
+from lurewatch.llm.masked_lm import fit_and_score, fit_masked_model, score_documents
+from lurewatch.llm.tallies import hashes_of
 from lurewatch.llm.token_tree import Turns
 from lurewatch.llm.vocabulary import N_CLASSES, OUTSIDE, fit_vocabulary
 from lurewatch.llm.window_network import WindowNetwork
+from lurewatch.sources.scratch import materialize
 from tests.llm.support import corpus, in_order, prose, tuples, with_odd_rows
-from tests.support import rows_of, stored_rows
+from tests.support import by_key, rows_of, stored_rows
 
 WORDS = [f"w{n}" for n in range(40)]
 
@@ -126,15 +131,75 @@ def test_odd_rows(spark, model):
             assert (row["log_likelihood"], row["perplexity"]) == (0, None)
 
 
-def test_the_sample_corpus(spark, sample_dir):
-    docs = stored_rows(sample_dir, "documents")
-    expected = in_order((row["doc_id"], len(tokens_of(row["text"]))) for row in docs)
-    scores = queries.pseudo_likelihoods(spark, sample_dir).where("log_likelihood < 0")
-    assert tuples(scores, "doc_id", "n_tokens") == expected
+class PlainScorer:
+    """A forward pass token by token, from nothing of a model but its weights."""
+
+    def __init__(self, texts: list[str | None], weights: np.ndarray):
+        self.counts = Counter(token.encode() for text in texts for token in tokens_of(text))
+        ranked = sorted(self.counts, key=lambda token: (-self.counts[token], token))
+        hashed = 4096 + hashes_of(pa.array(ranked)) % 2**16
+        self.inputs = {t: n if n < 4096 else int(hashed[n]) for n, t in enumerate(ranked)}
+        self.classes = {t: n if n < 64 else 64 + t[-1] % 32 for n, t in enumerate(ranked)}
+        self.leaves = sorted(ranked, key=self.classes.get)
+        self.leaf_of = {token: leaf for leaf, token in enumerate(self.leaves)}
+        self.before = [0, *accumulate(map(self.counts.get, self.leaves))]
+        shapes = [(OUTSIDE + 1, 8), (2**16, 8), (32, 32), (32,), (N_CLASSES, 33), (8, 33)]
+        pieces = np.split(weights.astype(float), np.cumsum(list(map(np.prod, shapes)))[:-1])
+        self.layers = list(map(np.reshape, pieces, shapes))
+
+    def log_likelihood(self, text: str | None) -> float:
+        tokens = [token.encode() for token in tokens_of(text)]
+        padded = [OUTSIDE] * 2 + [self.inputs[token] for token in tokens] + [OUTSIDE] * 2
+        contexts = (padded[at : at + 2] + padded[at + 3 : at + 5] for at in range(len(tokens)))
+        return sum(map(np.log, map(self.probability, tokens, contexts)))
+
+    def probability(self, token: bytes, context: list[int]) -> float:
+        embeddings, forks, mixing, bias, readout, projection = self.layers
+        hidden = np.append(np.maximum(mixing @ embeddings[context].ravel() + bias, 0), 1)
+        odds, own, before = np.exp(readout @ hidden), self.classes[token], self.before
+        low, high = (bisect_left(self.leaves, n, key=self.classes.get) for n in (own, own + 1))
+        # Each class of endings keeps a 32nd of an occurrence for tokens that were never seen.
+        seen = before[high] - before[low]
+        chance = odds[own] / odds.sum() * seen / (seen + (own >= 64) / 32)
+        while high - low > 1:
+            half = (before[low] + before[high]) / 2
+            near = bisect_left(before, half) - 1
+            fork = round(near + (half - before[near]) / self.counts[self.leaves[near]])
+            fork = min(max(fork, low + 1), high - 1)
+            left = before[fork] - before[low]
+            right = (before[high] - before[fork]) * np.exp(forks[fork] @ projection @ hidden)
+            goes_right = self.leaf_of[token] >= fork
+            chance *= (right if goes_right else left) / (left + right)
+            low, high = (fork, high) if goes_right else (low, fork)
+        return chance
+
+
+def test_the_sample_corpus_is_scored_as_by_a_plain_forward_pass(spark, sample_dir):
+    texts = {row["doc_id"]: row["text"] for row in stored_rows(sample_dir, "documents")}
+    scores = by_key(queries.pseudo_likelihoods(spark, sample_dir), "doc_id")
+    assert {n: row["n_tokens"] for n, row in scores.items()} == {
+        n: len(tokens_of(text)) for n, text in texts.items()
+    }
+    plain = PlainScorer(list(texts.values()), fit_masked_model(load(spark, sample_dir)).weights)
+    for doc_id, text in texts.items():
+        expected = pytest.approx(plain.log_likelihood(text), rel=1e-4)
+        assert scores[doc_id]["log_likelihood"] == expected
+
+
+def test_scores_do_not_depend_on_the_partitioning(spark, as_if_large, configure, monkeypatch):
+    monkeypatch.setattr("lurewatch.llm.token_parcels.PARCEL_BYTES", 30_000)
+    link = " https://made-up.example/" + "x" * 80
+    rows = with_odd_rows([" ".join(patterned(n, 200)) + link + prose(n, 9) for n in range(400)])
+    few = tuples(fit_and_score(corpus(spark, rows).repartition(4), vocabulary_size=20), "*")
+    configure({"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": 7})
+    scattered = materialize(corpus(spark, rows[::-1]).repartition(211), "scattered")
+    assert tuples(fit_and_score(scattered, vocabulary_size=20), "*") == few
+    assert in_order(row[:2] for row in few) == in_order((n, len(tokens_of(t))) for n, t in rows)
 
 
 def test_empty_tables(spark, model):
     assert score_documents(corpus(spark, []), model).collect() == []
+    assert fit_and_score(corpus(spark, [])).collect() == []
     [count], [score] = fit_masked_model(corpus(spark, [])).score(pa.array(["abc"]))
     assert (count, score) == (1, pytest.approx(-4 * np.log(256), rel=1e-4))
 
