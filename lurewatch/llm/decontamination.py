@@ -9,14 +9,14 @@ candidates, and the words around each are then compared. Only built-in functions
 from dataclasses import dataclass
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lurewatch.llm.documents import texts_by_identity, with_findings
 from lurewatch.operators.bloom import possibly_among
 from lurewatch.operators.frames import pin, spread
 from lurewatch.operators.joins import lookup
-from lurewatch.sources.scratch import materialize
+from lurewatch.sources.scratch import materialize, materialize_result
 
 # Scripts that put no spaces between words count each character as a word.
 _UNSPACED = r"\u0e00-\u0e7f\u3040-\u30ff\u3400-\u9fff"
@@ -35,13 +35,14 @@ class OverlapRule:
     """Texts overlap if `window` aligned words differ in at most `substitutions` places.
 
     Places beyond the end of either text differ. A benchmark item too short for that must occur
-    whole; one that is shorter than every mask identifies nothing and is passed over. Case and
-    punctuation are ignored.
+    whole. One of fewer than `min_words` words would be found by chance, so it is passed over and
+    listed by `skipped_items`. Case and punctuation are ignored.
     """
 
     window: int = 13
     substitutions: int = 2
     masks: tuple[str, ...] = ("###-###", "###-#--##")
+    min_words: int = 5
 
     def __post_init__(self):
         if not 0 <= self.substitutions < self.window <= 32:
@@ -58,6 +59,8 @@ class OverlapRule:
                 raise ValueError(f"The masks miss a window with substitutions at {changed}")
         if max(map(len, self.masks)) > self.window:
             raise ValueError("A mask is longer than the window")
+        if self.min_words < 1:
+            raise ValueError("An item needs at least one word")
 
     @property
     def reach(self) -> int:
@@ -72,13 +75,20 @@ def contamination_report(
 
     `benchmark` has `item_id` and `text`. An overlap names an item, the first and last word of the
     document under a verified seed, counted from 0, and the most words that agree in a window. A
-    passage that several items share is put down to the smallest of their ids.
+    passage that several items share is put down to each of them.
 
-    Null and empty texts overlap nothing. Each row is judged by its own text, whatever its id.
+    Null and empty texts overlap nothing, and nothing overlaps an empty benchmark. Each row is
+    judged by its own text, whatever its id. An empty table gives no rows.
     """
-    overlap = F.struct("item_id", "first_word", "last_word", "agreeing_words")
+    hits, sharers = _verified_hits(docs, benchmark, rule)
+    folds = {"first_word": F.min, "last_word": F.max, "agreeing_words": F.max}
+    extent = [fold(name).alias(name) for name, fold in folds.items()]
+    passages = materialize(hits.groupBy("document", "sharers").agg(*extent), "passages")
+    overlap = F.struct("item_id", *folds)
     found = (
-        _overlaps(docs, benchmark, rule)
+        lookup(passages, sharers, ["sharers"])
+        .groupBy("document", "item_id")
+        .agg(*extent)
         .groupBy("document")
         .agg(F.sort_array(F.collect_list(overlap)).alias("overlaps"))
     )
@@ -94,49 +104,82 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()
 ) -> DataFrame:
     """Keep the rows, with all their columns, that `contamination_report` calls clean."""
-    leaked = materialize(_overlaps(docs, benchmark, rule).select("document").distinct(), "leaked")
+
+    def find_leaked() -> DataFrame:
+        hits, _ = _verified_hits(docs, benchmark, rule)
+        return hits.select("document").distinct()
+
+    leaked = materialize_result(docs.sparkSession, find_leaked, "leaked")
     return with_findings(docs, leaked, "left_anti").select("row.*")
 
 
-def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
+def skipped_items(benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
+    """The `item_id`, `text` and `n_words` of the items that are too short to be searched for."""
+    return _counted(benchmark).where(F.col("n_words") < rule.min_words)
+
+
+def _counted(benchmark: DataFrame) -> DataFrame:
+    return benchmark.select("item_id", "text", F.size(_words()).alias("n_words"))
+
+
+def _words() -> Column:
+    return F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(_WORD), 0)
+
+
+def _verified_hits(
+    docs: DataFrame, benchmark: DataFrame, rule: OverlapRule
+) -> tuple[DataFrame, DataFrame]:
+    """The seeds of documents that lie in an overlap, and each `item_id` among their `sharers`.
+
+    `sharers` is a hash of the set of items that hold a passage, so it is compared only once.
+    """
+    items = _counted(benchmark).where(F.col("n_words") >= rule.min_words)
+    # Items that no mask fits into get a solid one, which the documents then need too.
+    masks, is_short = rule.masks, F.col("n_words") < min(map(len, rule.masks))
+    if not items.where(is_short).isEmpty():
+        masks += ("#" * rule.min_words,)
     needed = F.least("n_words", F.lit(rule.window - rule.substitutions)).alias("needed")
-    test_seeds = (
-        _seeds(benchmark.select("item_id", "text"), "item_id", rule, padding=1)
-        .groupBy("seed", F.col("around").alias("expected"), needed)
-        .agg(F.min("item_id").alias("item_id"))
+    passage = Window.partitionBy("seed", "expected", "needed")
+    item_seeds = materialize(
+        _seeds(items, "item_id", rule, masks, padding=1)
+        .where(is_short | (F.col("mask") < len(rule.masks)))
+        .select("seed", F.col("around").alias("expected"), needed, "item_id")
+        .distinct()
+        .withColumn("sharers", F.bit_xor(F.xxhash64("item_id")).over(passage)),
+        "benchmark-seeds",
     )
-    test_seeds = materialize(test_seeds, "benchmark-seeds")
     # Nearly all of the corpus's seeds end here, in the task that read their text.
-    seeds = _seeds(spread(texts_by_identity(docs)), "document", rule, padding=0).drop("n_words")
-    hits = materialize(possibly_among(seeds, test_seeds, "seed"), "seed-hits")
-    return (
-        _with_best_window(lookup(hits, test_seeds, ["seed"]), rule)
-        .where("agreeing >= needed")
-        .groupBy("document", "item_id")
-        .agg(
-            F.min("position").alias("first_word"),
-            F.max(F.col("position") + F.col("span") - 1).alias("last_word"),
-            F.max("agreeing").alias("agreeing_words"),
-        )
+    seeds = _seeds(spread(texts_by_identity(docs)), "document", rule, masks, padding=0)
+    hits = materialize(possibly_among(seeds.drop("n_words", "mask"), item_seeds, "seed"), "hits")
+    passages = item_seeds.drop("item_id").distinct()
+    compared = _with_best_window(lookup(hits, passages, ["seed"]), rule)
+    verified = compared.where("agreeing >= needed").selectExpr(
+        "document",
+        "sharers",
+        "position AS first_word",
+        "position + span - 1 AS last_word",
+        "agreeing AS agreeing_words",
     )
+    return verified, item_seeds.select("sharers", "item_id").distinct()
 
 
-def _seeds(texts: DataFrame, key: str, rule: OverlapRule, padding: int) -> DataFrame:
+def _seeds(
+    texts: DataFrame, key: str, rule: OverlapRule, masks: tuple[str, ...], padding: int
+) -> DataFrame:
     """Every `seed` of every text, with its `position`, `span` and the word hashes `around` it.
 
     `padding` stands for the words beyond a text's ends. The two sides use different values.
     """
     context = rule.reach + rule.window
     pad = F.lit(padding).cast("long")
-    words = F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(_WORD), 0)
-    hashes = F.transform(words, lambda word: F.xxhash64(word))
+    hashes = F.transform(_words(), lambda word: F.xxhash64(word))
     padded = F.concat(F.array_repeat(pad, rule.reach), hashes, F.array_repeat(pad, rule.window))
     firsts = F.sequence(F.lit(0), "n_words", F.lit(_STRETCH_WORDS))
     stretch = F.slice("padded", F.col("first") + 1, _STRETCH_WORDS + context)
 
     def seed(mask: str) -> str:
         hashed = ", ".join(f"stretch[at + {rule.reach + place}]" for place in _hashed_places(mask))
-        return f"WHEN {rule.masks.index(mask)} THEN xxhash64(mask, {hashed})"
+        return f"WHEN {masks.index(mask)} THEN xxhash64(mask, {hashed})"
 
     return (
         pin(texts, padded=padded)
@@ -144,14 +187,15 @@ def _seeds(texts: DataFrame, key: str, rule: OverlapRule, padding: int) -> DataF
         .withColumn("first", F.explode(firsts))
         .select(key, "n_words", "first", stretch.alias("stretch"))
         .withColumn("at", F.explode(F.sequence(F.lit(0), F.size("stretch") - context)))
-        .select("*", F.posexplode(F.lit([len(mask) for mask in rule.masks])).alias("mask", "span"))
+        .select("*", F.posexplode(F.lit([len(mask) for mask in masks])).alias("mask", "span"))
         .where(f"at < {_STRETCH_WORDS} AND first + at + span <= n_words")
         .selectExpr(
             key,
             "n_words",
             "first + at AS position",
+            "mask",
             "span",
-            f"CASE mask {' '.join(map(seed, rule.masks))} ELSE 0L END AS seed",
+            f"CASE mask {' '.join(map(seed, masks))} ELSE 0L END AS seed",
             f"slice(stretch, at + 1, {context}) AS around",
         )
     )

@@ -8,7 +8,12 @@ from itertools import combinations
 import pytest
 
 from lurewatch.llm import queries
-from lurewatch.llm.decontamination import OverlapRule, contamination_report, drop_contaminated
+from lurewatch.llm.decontamination import (
+    OverlapRule,
+    contamination_report,
+    drop_contaminated,
+    skipped_items,
+)
 from tests.llm.support import (
     assert_extra_columns_kept,
     corpus,
@@ -76,7 +81,24 @@ def test_spans_spelling_short_items_and_repeated_items(spark):
     benchmark = benchmark_of(spark, [long, long, short, tiny, unspaced])
     report = by_key(contamination_report(docs, benchmark), "doc_id")
     overlaps = [[tuple(o.values()) for o in report[n]["overlaps"]] for n in range(5)]
-    assert overlaps == [[(0, 2, 21, 13)], [(2, 0, 7, 8)], [], [], [(4, 2, 17, 13)]]
+    both = [(0, 2, 21, 13), (1, 2, 21, 13)]
+    assert overlaps == [both, [(2, 0, 7, 8)], [], [(3, 0, 5, 6)], [(4, 2, 17, 13)]]
+
+
+def test_short_items_must_occur_whole_and_the_shortest_are_reported(spark):
+    benchmark = benchmark_of(spark, ["What is the capital of Peru?", "Yes or no?", None])
+    texts = ["Quiz: what is the capital of Peru", "What is the capital of Chad? Yes or no?"]
+    docs = corpus(spark, list(enumerate(texts)))
+    assert tuples(drop_contaminated(docs, benchmark), "doc_id") == [(1,)]
+    assert tuples(skipped_items(benchmark), "item_id", "n_words") == [(1, 3), (2, 0)]
+    assert drop_contaminated(docs, benchmark, OverlapRule(min_words=3)).isEmpty()
+
+
+def test_every_item_of_a_shared_passage_is_named(spark):
+    shared = prose(1, 60)
+    benchmark = benchmark_of(spark, [f"{prose(n, 20, 'bb')} {shared}" for n in range(3)])
+    docs = corpus(spark, [(7, " ".join(shared.split()[25:40]))])
+    assert tuples(contamination_report(docs, benchmark), "overlaps.item_id") == [([0, 1, 2],)]
 
 
 def test_masks_that_could_miss_an_overlap_are_refused():
