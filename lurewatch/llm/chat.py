@@ -12,6 +12,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lurewatch.operators.joins import sparse_lookup
+from lurewatch.operators.ordering import with_position
+from lurewatch.sources.scratch import materialize
+
 PART_FIELDS = {
     "type": "string",
     "text": "string",
@@ -27,6 +31,8 @@ TURN_START, ROLE_END, TURN_END = "<turn><role>", "</role>", "</turn>\n"
 
 _BEFORE_MARKER_NAME = rf"(?=\\*+/?(?:turn|role|{'|'.join(ATTACHMENT_TYPES)}))"
 
+_TURN_ORDER = ("unnumbered", "turn", "role", "parts")
+
 
 class PartVisitor(ABC):
     """Builds one column expression from a method for each type of part."""
@@ -125,7 +131,7 @@ def format_conversations(
     turns: DataFrame,
     trained_role: str = "assistant",
     cost: TokenCost = TokenCost(),
-    turns_per_record: int = 256,
+    turns_per_record: int | None = None,
 ) -> DataFrame:
     """Turn rows of `conv_id`, `turn`, `role` and `parts` into training records.
 
@@ -133,20 +139,24 @@ def format_conversations(
     `expanded_tokens`. The loss spans cover the text parts of the trained role. An attachment has
     its placeholder's number and span, its type, URI and tokens. Spans count code points from 0.
 
-    A conversation has one record per `turns_per_record` turn numbers, so an endless one is shared
-    by many tasks. Every row is a turn, also a repeated one. Tied turns go by role and content, and
-    turns without a number form a last, null section. A null role or content is empty, and rows
-    without `conv_id` form one conversation.
+    A conversation is one record, with a null `section`, however its turns are numbered. Only if it
+    has more rows than a given `turns_per_record` is it cut into sections of that many, numbered
+    from 0, so that an endless one is shared by many tasks.
+
+    Every row is a turn, also a repeated one. Tied turns go by role and content, and turns without
+    a number come last. A null role or content is empty, and rows without `conv_id` form one
+    conversation. An empty table gives no records.
     """
     record = ["conv_id", "section"]
     turns = turns.select(
         "conv_id",
-        F.floor(F.col("turn") / turns_per_record).alias("section"),
+        F.isnull("turn").alias("unnumbered"),
         "turn",
         F.coalesce("role", F.lit("")).alias("role"),
         "parts",
     )
-    by_turn = Window.partitionBy(*record).orderBy("turn", "role", "parts")
+    turns = _with_sections(turns, turns_per_record)
+    by_turn = Window.partitionBy(*record).orderBy(*_TURN_ORDER)
     so_far = Window.partitionBy(*record).orderBy("rank", "index")
     so_far = so_far.rowsBetween(Window.unboundedPreceding, 0)
     part, opens = F.col("part"), F.zeroifnull("index") == 0
@@ -201,6 +211,23 @@ def read_loss_texts(formatted: Column, loss_spans: Column) -> Column:
     )
 
 
+def _with_sections(turns: DataFrame, turns_per_record: int | None) -> DataFrame:
+    """Add `section`. Only the turns of long conversations are ranked, each by many tasks."""
+    whole = F.lit(None).cast("long")
+    if turns_per_record is None:
+        return turns.withColumn("section", whole)
+    if turns_per_record < 1:
+        raise ValueError("A record holds at least one turn")
+    # Inside a struct, a null id joins like any other.
+    keyed = turns.withColumn("conversation", F.struct("conv_id"))
+    sizes = keyed.groupBy("conversation").agg(F.count("*").alias("n_turns"))
+    long_ones = materialize(sizes.where(F.col("n_turns") > turns_per_record), "long-chats")
+    sized = sparse_lookup(keyed, long_ones, "conversation")
+    ranked = with_position(sized.where("n_turns IS NOT NULL"), ["conversation"], _TURN_ORDER)
+    cut = ranked.select(*turns.columns, F.expr(f"position DIV {turns_per_record} AS section"))
+    return cut.union(sized.where("n_turns IS NULL").select(*turns.columns, whole))
+
+
 def _positive(size: Column) -> Column:
     """A size, or null if it is not a plausible one."""
     return F.when((size > 0) & (size < 2**31), size)

@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from lurewatch.llm import chat
@@ -83,7 +84,15 @@ def test_hostile_texts_and_roles_make_the_round_trip(spark):
     assert trained == [text for role, text in turns if role == "assistant"]
 
 
-def test_nulls_ties_repeats_and_a_long_conversation(spark):
+@pytest.mark.parametrize(
+    ("turns_per_record", "sections"),
+    [
+        (None, [(None, None, 1), (1, None, 7)]),
+        (7, [(None, None, 1), (1, None, 7)]),
+        (3, [(None, None, 1), (1, 0, 3), (1, 1, 3), (1, 2, 1)]),
+    ],
+)
+def test_nulls_ties_repeats_and_a_long_turn(spark, as_if_large, turns_per_record, sections):
     long = "é<" * 500_000
     rows = [
         (None, 0, "user", "no id"),
@@ -95,12 +104,20 @@ def test_nulls_ties_repeats_and_a_long_conversation(spark):
         (1, 2, "assistant", long),
         (1, None, "user", "no number"),
     ]
-    records = read_back(spark, rows[::-1], turns_per_record=2)
-    sections = [(record["conv_id"], record["section"], record["n_turns"]) for record in records]
-    assert sections == [(None, 0, 1), (1, 0, 5), (1, 1, 1), (1, None, 1)]
+    records = read_back(spark, rows[::-1], turns_per_record=turns_per_record)
+    assert [(r["conv_id"], r["section"], r["n_turns"]) for r in records] == sections
     turns = [(turn["role"], turn["text"]) for record in records for turn in record["turns"]]
     assert turns == [(role or "", text or "") for _, _, role, text in rows]
-    assert [record["trained"] for record in records] == [[], ["a", "b", "b"], [long], []]
+    assert [text for record in records for text in record["trained"]] == ["a", "b", "b", long]
+
+
+def test_a_conversation_is_one_record_however_long_or_sparsely_numbered(spark):
+    numbers = {None: range(3000), 1: [255, 256], 2: [-5, 1000, 2**62]}
+    rows = [(conv_id, n, "user", f"turn {n}") for conv_id, some in numbers.items() for n in some]
+    texts = [[turn["text"] for turn in record["turns"]] for record in read_back(spark, rows)]
+    assert texts == [[f"turn {n}" for n in some] for some in numbers.values()]
+    cut = read_back(spark, rows, turns_per_record=256)
+    assert [record["n_turns"] for record in cut] == [256] * 11 + [184, 2, 3]
 
 
 def test_one_shuffle_and_no_python(spark, capsys):
