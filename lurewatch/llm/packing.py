@@ -33,7 +33,8 @@ def cut_pieces(
     """Encode documents and cut the long ones: `doc_id`, `piece`, `start`, `length` and `ids`.
 
     Every piece but a document's first is full. `ids` holds little-endian 32-bit integers. A null
-    or empty text is one piece with only `end_id`. Every row is cut, whatever its id.
+    or empty text is one piece with only `end_id`. Every row is cut, whatever its id, and an empty
+    table gives no pieces.
     """
     if capacity < 1:
         raise ValueError("The capacity must be positive")
@@ -95,7 +96,12 @@ def place_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """One row per sequence: its `ids`, and the `doc_ids` and `offsets` of its pieces in order."""
+    """One row per sequence: its `ids`, and the `doc_ids` and `offsets` of its pieces in order.
+
+    It takes the rows of `place_pieces`, where each has a place of its own. Null and repeated
+    document ids are listed like any other, and a piece with null `ids` makes those of its sequence
+    null. Other columns are dropped, and an empty table gives no rows.
+    """
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     return (
         placed.groupBy("sequence_id")

@@ -6,6 +6,7 @@ smallest is kept, with its position. The choice depends only on the window's con
 that share a whole window share a hash.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
 
@@ -13,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from lurewatch.llm.arrays import code_points, offsets_of
 from lurewatch.llm.workers import ship_package
@@ -27,6 +29,11 @@ BASE = 0x9E3779B97F4A7C15
 SCRAMBLER = 0xD6E8FEB86659FD93
 _INVERSE_BASE = pow(BASE, -1, 2**64)
 
+FINGERPRINT_TYPE = "struct<hashes:array<bigint>,positions:array<int>>"
+_PASSAGE = pa.struct(
+    dict.fromkeys(["first_from", "first_to", "second_from", "second_to", "n_hashes"], pa.int32())
+)
+
 
 @dataclass(frozen=True)
 class Winnower:
@@ -52,7 +59,7 @@ class Winnower:
         """
         ship_package(SparkSession.active())
 
-        @F.arrow_udf("struct<hashes:array<bigint>,positions:array<int>>")
+        @F.arrow_udf(FINGERPRINT_TYPE)
         def winnow(texts: pa.Array) -> pa.Array:
             raw = (text.as_py() or b"" for text in texts.cast(pa.binary()))
             marks = [self.select(text.decode(errors="replace")) for text in raw]
@@ -101,10 +108,45 @@ class Winnower:
 
 
 def likeness(first: Column, second: Column) -> Column:
-    """The Jaccard similarity of two fingerprints' sets of hashes; 1 if both are empty."""
-    shared = F.size(F.array_intersect(first["hashes"], second["hashes"]))
-    either = F.size(F.array_union(first["hashes"], second["hashes"]))
-    return F.coalesce(F.try_divide(shared, either), F.lit(1.0))
+    """The Jaccard similarity of two fingerprints' sets of hashes.
+
+    It is 1 if both are empty, and null if either is missing, as after an outer join.
+    """
+    shared = F.array_size(F.array_intersect(first["hashes"], second["hashes"]))
+    either = F.array_size(F.array_union(first["hashes"], second["hashes"]))
+    return F.when(either == 0, 1.0).otherwise(shared / either)
+
+
+def shared_passages(first: Column, second: Column) -> Column:
+    """Where the texts of two fingerprints agree, in the order of the first text.
+
+    A passage is a longest row of `n_hashes` hashes that follow each other in both. It has the
+    positions of the first and the last of them in each text. What the second text holds several
+    times is located at its first place. Null or empty fingerprints share nothing.
+    """
+    ship_package(SparkSession.active())
+
+    @F.arrow_udf(from_arrow_type(pa.list_(_PASSAGE)))
+    def locate(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
+        pairs = ((one.as_py(), other.as_py()) for one, other in zip(firsts, seconds, strict=True))
+        found = [list(_passages(*pair)) if all(pair) else [] for pair in pairs]
+        return pa.array(found, pa.list_(_PASSAGE))
+
+    return locate(first, second)
+
+
+def _passages(first: dict, second: dict) -> Iterator[tuple[int, ...]]:
+    ours, theirs, at = first["hashes"], second["hashes"], 0
+    places = {value: place for place, value in reversed(list(enumerate(theirs)))}
+    while at < len(ours):
+        place, size = places.get(ours[at]), 1
+        if place is not None:
+            room = min(len(ours) - at, len(theirs) - place)
+            while size < room and ours[at + size] == theirs[place + size]:
+                size += 1
+            here, there = first["positions"], second["positions"]
+            yield here[at], here[at + size - 1], there[place], there[place + size - 1], size
+        at += size
 
 
 @cache

@@ -5,7 +5,14 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from lurewatch.llm.winnowing import BASE, SCRAMBLER, Winnower, likeness
+from lurewatch.llm.winnowing import (
+    BASE,
+    FINGERPRINT_TYPE,
+    SCRAMBLER,
+    Winnower,
+    likeness,
+    shared_passages,
+)
 from tests.llm.support import ODD_TEXTS, corpus, in_order, prose, tuples, with_odd_rows
 from tests.support import apply_to
 
@@ -69,3 +76,33 @@ def test_likeness_follows_the_shared_part(spark):
     others = [(first + second).upper(), first + prose(3, 500), prose(1, 500, "bb"), None]
     assert likeness_to(first + second, others) == [1, pytest.approx(1 / 3, abs=0.05), 0, 0]
     assert likeness_to("", [None, " "]) == [1, 1]
+
+
+def plain_likeness(first: str | None, second: str | None) -> float:
+    ours, theirs = ({h for h, _ in plain_marks(text, Winnower())} for text in (first, second))
+    return len(ours & theirs) / len(ours | theirs) if ours or theirs else 1
+
+
+def test_likeness_equals_the_plain_one_and_is_null_without_a_fingerprint(spark):
+    fingerprint, text = Winnower().fingerprint, prose(1, 200)
+    others = [text[:cut] + prose(cut, 50) for cut in range(0, 1400, 100)] + ODD_TEXTS
+    found = apply_to(spark, lambda t: likeness(fingerprint(t), fingerprint(F.lit(text))), others)
+    assert found == pytest.approx([plain_likeness(other, text) for other in others])
+    missing = F.lit(None).cast(FINGERPRINT_TYPE)
+    assert apply_to(spark, lambda t: likeness(fingerprint(t), missing), ["", text]) == [None] * 2
+    assert apply_to(spark, lambda t: shared_passages(fingerprint(t), missing), [text]) == [[]]
+
+
+def test_shared_passages_are_located_in_both_texts(spark):
+    fingerprint, one, two = Winnower().fingerprint, prose(1, 60), prose(2, 40)
+    source = f"{one} {prose(3, 30, 'bb')} {two}"
+    quoting = f"{prose(4, 9, 'cc')} {two} {prose(5, 20, 'cc')} {one} {prose(6, 5, 'cc')}"
+    found, nothing = apply_to(
+        spark, lambda t: shared_passages(fingerprint(t), fingerprint(F.lit(source))), [quoting, ""]
+    )
+    assert nothing == []
+    for passage, quoted in zip(found, [two, one], strict=True):
+        here = quoting[passage["first_from"] : passage["first_to"]]
+        assert here == source[passage["second_from"] : passage["second_to"]]
+        assert here in quoted
+        assert len(here) > len(quoted) - 2 * Winnower().guarantee
