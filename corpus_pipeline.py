@@ -1,10 +1,12 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder with the `documents` and
-`benchmark` tables. All but the last return the columns that they were given. An empty table passes
-through every stage as an empty table.
+`benchmark` tables. All but the last return the columns that they were given, whatever their names.
+Every stage reads whole texts of any length, and an empty table passes through as an empty table.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,13 +18,14 @@ from lurewatch.llm.packing import cut_pieces, place_pieces
 from lurewatch.llm.queries import BYTE_TOKENIZER, END_ID
 from lurewatch.llm.simhash import drop_near_duplicates
 from lurewatch.llm.tokenizer import TokenizerFile
-from lurewatch.sources.scratch import materialize
+from lurewatch.sources.scratch import discard, materialize_result
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are in none of the languages which the labelled ones teach.
 
     Texts that are null or have no letter go. A wrong or null `lang` does not count against a row.
+    A long text is judged by all its n-grams, and repeated rows share one fate.
     """
     return keep_identified(docs, fit_languages(docs))
 
@@ -30,8 +33,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave each recurring template of lines only in its first document, and update `n_chars`.
 
-    A long line recurs from two texts on, except among near copies, which the next stage removes.
-    A document goes if this leaves nothing of it. Null and blank texts stay as they are.
+    A long line recurs from two texts on, except among near copies, which are left whole for the
+    next stage. A document goes if this leaves nothing of it. Null and blank texts stay as they are.
+    Lines of any length are compared token by token, and repeated rows count as one text.
     """
     cleaned = drop_template_lines(docs, TemplateRule(keep_first=True, spare_near_copies=True))
     if "n_chars" not in docs.columns:
@@ -42,20 +46,24 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each SimHash group, and a repeated row once.
 
-    All null and blank texts form one group.
+    All null and blank texts form one group. Every shingle of a long text has a vote.
     """
     return drop_near_duplicates(docs, shingle_words=3, radius=2)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of the benchmark. Null and empty texts stay."""
+    """Drop documents that hold a passage of the benchmark. Null and empty texts stay.
+
+    One passage anywhere is enough, however long the text. Repeated rows share one fate.
+    """
     return drop_contaminated(docs, load(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its ids and its place in a sequence of 1024 tokens.
 
-    Every row is packed, also a repeated one. A null text is only the end id.
+    Every row is packed, also a repeated one. A null text is only the end id, and a long one is cut
+    into pieces. Other columns are dropped.
     """
     return place_pieces(cut_pieces(docs, TokenizerFile.read(BYTE_TOKENIZER), END_ID))
 
@@ -70,8 +78,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`, each reading the Parquet that the one before it wrote."""
-    docs = load(spark, sf_dir)
+    """Apply all stages to `documents`, each reading the Parquet that the one before it wrote.
+
+    Once a stage has written its result, its scratch tables and its predecessor's are removed.
+    """
+    docs = source = load(spark, sf_dir)
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        given, docs = docs, materialize_result(spark, partial(stage, spark, docs, sf_dir), name)
+        if given is not source:
+            discard(given)
     return docs
