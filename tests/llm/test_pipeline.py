@@ -2,8 +2,16 @@
 
 import corpus_pipeline
 from lurewatch.llm.queries import BYTE_TOKENIZER
-from lurewatch.sources.scratch import materialize
-from tests.llm.support import as_bytes, library_ids, prose, tuples
+from lurewatch.sources import storage
+from lurewatch.sources.scratch import materialize, scratch_path
+from tests.llm.support import (
+    as_bytes,
+    assert_extra_columns_kept,
+    corpus,
+    library_ids,
+    prose,
+    tuples,
+)
 from tests.support import by_key, rows_of, write_rows
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint, row string"
@@ -50,7 +58,34 @@ def test_each_stage_removes_its_own_kind_of_document(spark, tmp_path):
         assert ids == as_bytes([*library_ids(BYTE_TOKENIZER, text), 2])
 
 
+def test_a_near_copy_is_never_cut_to_a_stub(spark):
+    lines = [prose(n, 30) for n in range(8)]
+    edited = [*lines[:7], lines[7].replace(" ", " new words ", 6)]
+    quoting = [prose(20, 100), lines[0]]
+    texts = ["\n".join(some) for some in (lines, edited, quoting)]
+    cleaned = corpus_pipeline.remove_boilerplate(spark, corpus(spark, list(enumerate(texts))), "")
+    assert tuples(cleaned, "doc_id", "text") == [(0, texts[0]), (1, texts[1]), (2, quoting[0])]
+
+
+def test_very_long_near_copies_and_clashing_names(spark, tmp_path, as_if_large):
+    long = "\n".join(prose(n, 3000) for n in range(20))
+    rows = [(1, long, "aa"), (2, long.replace(" ", " edited ", 1), "aa"), (3, prose(50, 9), "aa")]
+    docs = given = corpus(spark, rows)
+    data_dir = write_tables(tmp_path, [], [prose(60, 20)])
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = materialize(stage(spark, docs, data_dir), name)
+        assert_extra_columns_kept(docs, given)
+    assert tuples(docs, "doc_id", "text", "lang") == [rows[0], rows[2]]
+    pieces = corpus_pipeline.pack_sequences(spark, docs, data_dir).where("doc_id = 1")
+    n_tokens = sum(length for (length,) in tuples(pieces, "length"))
+    assert n_tokens == len(library_ids(BYTE_TOKENIZER, long)) + 1
+
+
 def test_an_empty_corpus_passes_through_every_stage(spark, tmp_path):
+    scratch = scratch_path(spark, "any").rpartition("/")[0]
+    before = set(storage.matching(spark, scratch, "*/_SUCCESS"))
     packed = corpus_pipeline.run(spark, write_tables(tmp_path, [], []))
     assert {"doc_id", "ids", "sequence_id", "offset"} <= set(packed.columns)
     assert packed.isEmpty()
+    [left_behind] = set(storage.matching(spark, scratch, "*/_SUCCESS")) - before
+    assert "best_fit_packing" in left_behind
