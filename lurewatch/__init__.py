@@ -1,6 +1,7 @@
 """Phishing-risk analytics for mail corpora on Apache Spark."""
 
+from lurewatch.factors import AddedFactor, FactorRegistry
 from lurewatch.session import build_session
 from lurewatch.sources.tables import read_table
 
-__all__ = ["build_session", "read_table"]
+__all__ = ["AddedFactor", "FactorRegistry", "build_session", "read_table"]

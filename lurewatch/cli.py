@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from lurewatch.jobs import evaluate, ingest, model, scan, train, tune, watch
+from lurewatch.jobs import evaluate, factors, ingest, model, scan, train, tune, watch
 from lurewatch.plans.registry import all_queries
 from lurewatch.session import build_session
 from lurewatch.sources import storage
@@ -56,6 +56,7 @@ COMMANDS = (
     scan.report_eml,
     scan.explain_eml,
     scan.report_mails,
+    factors.scan_factors,
     scan.score_custom,
     scan.score_whole_words,
     scan.summarize_days,
@@ -80,6 +81,7 @@ COMMANDS = (
     model.store_graphs,
     watch.watch_folder,
     watch.watch_versions,
+    factors.watch_factors,
     watch.watch_bands,
     watch.watch_closed_hours,
     watch.watch_deliveries,
@@ -102,7 +104,7 @@ _ARGUMENT_OPTIONS = {
     "output": {"help": "folder that the tables are written to"},
     "responses": {"help": "table of calls to a language model"},
     "source": {"help": "a table, a file or a folder of files"},
-    "weights": {"help": "YAML file with other factor weights"},
+    "weights": {"help": "YAML file with other factor weights, and any added factors"},
 }
 
 
@@ -149,7 +151,8 @@ def _query_list() -> str:
 
 def _add_arguments(parser: argparse.ArgumentParser, command: Callable) -> None:
     _session, *parameters = inspect.signature(command).parameters.values()
-    for parameter in parameters:
+    # Keyword-only parameters take Python objects, which a command line cannot give.
+    for parameter in (p for p in parameters if p.kind is not p.KEYWORD_ONLY):
         flag = parameter.name if parameter.default is parameter.empty else f"--{parameter.name}"
         parser.add_argument(flag, **_ARGUMENT_OPTIONS.get(parameter.name, {}))
     parser.add_argument("--show", type=int, default=SHOWN_ROWS, metavar="N", help="rows to print")

@@ -1,12 +1,14 @@
-"""From the five factor columns to score, band and predicted label."""
+"""From the factor columns to score, band and predicted label."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lurewatch.lexicon import FACTOR_NAMES, STANDARD_WEIGHTS
+from lurewatch.factors import factor_names
+from lurewatch.lexicon import STANDARD_WEIGHTS
 
+# Plain weights of the five standard factors, or a `FactorRegistry` that adds more.
 Weights = Mapping[str, int | Column]
 
 MAX_SCORE = 100
@@ -27,8 +29,8 @@ def capped(total: Column) -> Column:
 
 
 def score(weights: Weights = STANDARD_WEIGHTS) -> Column:
-    """The capped sum of the five contributions."""
-    first, *others = (contribution(factor, weights) for factor in FACTOR_NAMES)
+    """The capped sum of all contributions."""
+    first, *others = (contribution(factor, weights) for factor in factor_names(weights))
     return capped(sum(others, first))
 
 
@@ -57,6 +59,6 @@ def rule_label(points: Column) -> Column:
     return (points > FLAG_ABOVE).cast("int")
 
 
-def triggered_factors() -> Column:
+def triggered_factors(weights: Weights = STANDARD_WEIGHTS) -> Column:
     """The names of the true factors, in reporting order."""
-    return F.array_compact(F.array(*(F.when(F.col(name), name) for name in FACTOR_NAMES)))
+    return F.array_compact(F.array(*(F.when(F.col(name), name) for name in factor_names(weights))))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lurewatch.factors import require_standard_factors
 from lurewatch.jobs import markdown
 from lurewatch.jobs.ingest import rejected
 from lurewatch.jobs.inputs import read_csv, read_labelled, read_responses
@@ -18,7 +19,7 @@ from lurewatch.sources import catalog
 from lurewatch.sources.publish import write_table
 from lurewatch.sources.scratch import materialize
 from lurewatch.sources.tables import is_table
-from lurewatch.sources.weights import read_weights
+from lurewatch.sources.weights import WeightsSource, read_weights
 
 
 def evaluate(
@@ -27,7 +28,7 @@ def evaluate(
     output: str,
     train: str | None = None,
     responses: str | None = None,
-    weights: str | None = None,
+    weights: WeightsSource = None,
 ) -> DataFrame:
     """Judge both detectors on a dataset; write `predictions`, `metrics` and `report.md`.
 
@@ -53,7 +54,7 @@ def evaluate(
 
 
 def evaluate_files(
-    spark: SparkSession, source: str, train: str, output: str, weights: str | None = None
+    spark: SparkSession, source: str, train: str, output: str, weights: WeightsSource = None
 ) -> DataFrame:
     """Judge both detectors on each handed-in CSV file separately, into `output/metrics`."""
     chosen = read_weights(spark, weights)
@@ -79,8 +80,9 @@ def evaluate_weights(
     if is_table(spark, profiles):
         definitions = catalog.read_checked(spark, profiles, "weight_profiles")
     else:
-        name = profiles.rpartition("/")[2]
-        definitions = weighting.as_profile(spark, name, read_weights(spark, profiles))
+        chosen = read_weights(spark, profiles)
+        require_standard_factors(chosen, "Comparing profiles, unlike `evaluate`,")
+        definitions = weighting.as_profile(spark, profiles.rpartition("/")[2], chosen)
     texts = read_labelled(spark, dataset)
     answers = read_responses(spark, responses) if responses else None
     patterns = weighting.count_patterns(with_resolved_factors(usable(texts), answers), "subtype")

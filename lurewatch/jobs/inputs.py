@@ -21,12 +21,17 @@ def read_mail_records(spark: SparkSession, source: str) -> DataFrame:
     return require_columns(read_table(spark, source), MAIL_RECORD, f"The mail table at {source}")
 
 
+def read_optional(spark: SparkSession, source: str | None, name: str) -> DataFrame:
+    """A standard table at a path, or an empty one without a path."""
+    if source is None:
+        # The limit tells the optimiser that the table is empty, so it drops the joins with it.
+        return spark.createDataFrame([], TABLES[name]).limit(0)
+    return catalog.read_checked(spark, source, name)
+
+
 def read_responses(spark: SparkSession, source: str | None) -> DataFrame:
     """The log of model calls at a path, or an empty log without one."""
-    if source is None:
-        # The limit tells the optimiser that the log is empty, so it drops the joins with it.
-        return spark.createDataFrame([], TABLES["model_responses"]).limit(0)
-    return catalog.read_checked(spark, source, "model_responses")
+    return read_optional(spark, source, "model_responses")
 
 
 def read_mailboxes(spark: SparkSession, source: str, digest: Step) -> DataFrame:

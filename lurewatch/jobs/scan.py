@@ -2,7 +2,6 @@
 
 from collections.abc import Callable
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +11,7 @@ from lurewatch.jobs.inputs import read_mail_records, read_mailboxes, read_respon
 from lurewatch.jobs.outputs import write_tables, write_with_quarantine
 from lurewatch.operators import corpus, custom_factors, reports
 from lurewatch.operators.answers import prefer_answers, resolve_graphs
+from lurewatch.operators.factor_tests import pending_columns, with_mail_tests
 from lurewatch.operators.frames import spread
 from lurewatch.operators.intent import with_heuristic_graph
 from lurewatch.operators.joins import prefilter
@@ -22,7 +22,7 @@ from lurewatch.operators.whole_words import whole_word_scores
 from lurewatch.sources import catalog, files
 from lurewatch.sources.publish import write_table
 from lurewatch.sources.tables import Table
-from lurewatch.sources.weights import read_weights
+from lurewatch.sources.weights import WeightsSource, read_weights
 
 
 def scan_eml(
@@ -30,7 +30,7 @@ def scan_eml(
     source: str,
     output: str,
     responses: str | None = None,
-    weights: str | None = None,
+    weights: WeightsSource = None,
 ) -> DataFrame:
     """Scan single-message files into `output/results`, using valid model answers if given."""
     unread, eml_files = files.unread_eml(spark, source), files.read_eml(spark, source)
@@ -46,7 +46,7 @@ def scan_eml(
 
 
 def scan_mbox(
-    spark: SparkSession, source: str, output: str, weights: str | None = None
+    spark: SparkSession, source: str, output: str, weights: WeightsSource = None
 ) -> DataFrame:
     """Scan every message of mailbox archives offline into `output/results`."""
     chosen = read_weights(spark, weights)
@@ -63,13 +63,13 @@ def report_mails(
     mails: str,
     output: str,
     responses: str | None = None,
-    weights: str | None = None,
+    weights: WeightsSource = None,
 ) -> DataFrame:
     """Write the full readable report on a table of mail records to `output/report`."""
-    records, log = read_mail_records(spark, mails), read_responses(spark, responses)
-    graphs = resolve_graphs(records, log, *reports.REPORTED_COLUMNS)
-    report = reports.full_report(graphs, weights=read_weights(spark, weights))
-    return write_table(report, f"{output}/report")
+    chosen, log = read_weights(spark, weights), read_responses(spark, responses)
+    records = with_mail_tests(read_mail_records(spark, mails), chosen)
+    graphs = resolve_graphs(records, log, *reports.REPORTED_COLUMNS, *pending_columns(chosen))
+    return write_table(reports.full_report(graphs, weights=chosen), f"{output}/report")
 
 
 def report_eml(
@@ -77,11 +77,11 @@ def report_eml(
     source: str,
     output: str,
     responses: str | None = None,
-    weights: str | None = None,
+    weights: WeightsSource = None,
 ) -> DataFrame:
     """Write the full readable report on single-message files to `output/report`."""
-    layout = partial(reports.full_report, weights=read_weights(spark, weights))
-    return _report_on_files(spark, source, responses, layout, output, "report")
+    layout = reports.full_report
+    return _report_on_files(spark, source, responses, weights, layout, output, "report")
 
 
 def explain_eml(
@@ -89,11 +89,11 @@ def explain_eml(
     source: str,
     output: str,
     responses: str | None = None,
-    weights: str | None = None,
+    weights: WeightsSource = None,
 ) -> DataFrame:
     """Write each message file's complete result, with every factor's part, to `output/details`."""
-    layout = partial(reports.complete_results, weights=read_weights(spark, weights))
-    return _report_on_files(spark, source, responses, layout, output, "details")
+    layout = reports.complete_results
+    return _report_on_files(spark, source, responses, weights, layout, output, "details")
 
 
 def score_whole_words(spark: SparkSession, mails: str, output: str) -> DataFrame:
@@ -144,13 +144,15 @@ def _report_on_files(
     spark: SparkSession,
     source: str,
     responses: str | None,
+    weights: WeightsSource,
     layout: Callable[..., DataFrame],
     output: str,
     name: str,
 ) -> DataFrame:
     unread, eml_files = files.unread_eml(spark, source), files.read_eml(spark, source)
-    heuristic = with_heuristic_graph(parse_messages(spread(eml_files)))
+    chosen = read_weights(spark, weights)
+    heuristic = with_heuristic_graph(with_mail_tests(parse_messages(spread(eml_files)), chosen))
     log = prefilter(read_responses(spark, responses), eml_files, "mail_id")
-    graphs = prefer_answers(heuristic, log, "path", "reason", *reports.REPORTED_COLUMNS)
-    report = layout(graphs, "path", "reason")
+    kept = ("path", "reason", *reports.REPORTED_COLUMNS, *pending_columns(chosen))
+    report = layout(prefer_answers(heuristic, log, *kept), "path", "reason", weights=chosen)
     return write_with_quarantine(report, output, name, EML_IDENTITY, unread)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lurewatch.jobs.outputs import load_model
 from lurewatch.sources.catalog import read_checked, read_stream
 from lurewatch.sources.tables import is_table
-from lurewatch.sources.weights import read_weights
+from lurewatch.sources.weights import WeightsSource, read_weights
 from lurewatch.streaming.answers import AnswerJoin, LateAnswers
 from lurewatch.streaming.deliveries import WatermarkedWindows
 from lurewatch.streaming.incremental import trigger
@@ -23,7 +23,7 @@ def watch_folder(
     source: str,
     output: str,
     every: str | None = None,
-    weights: str | None = None,
+    weights: WeightsSource = None,
 ) -> StreamingQuery | DataFrame:
     """Scan each version of each file that arrives in a drop folder or an `eml_files` table."""
     chosen = read_weights(spark, weights)
@@ -39,7 +39,7 @@ def watch_versions(
     source: str,
     output: str,
     every: str | None = None,
-    weights: str | None = None,
+    weights: WeightsSource = None,
 ) -> StreamingQuery:
     """Keep the scan result of each path's newest version in a growing `eml_files` table."""
     job = CurrentFileScans(spark, output, read_weights(spark, weights))
@@ -51,7 +51,7 @@ def watch_bands(
     mails: str,
     output: str,
     every: str | None = None,
-    weights: str | None = None,
+    weights: WeightsSource = None,
 ) -> StreamingQuery:
     """Count arriving mail per hour of receipt and risk band."""
     job = BandWindows(spark, output, read_weights(spark, weights))
@@ -64,7 +64,7 @@ def watch_closed_hours(
     lateness: str,
     output: str,
     every: str | None = None,
-    weights: str | None = None,
+    weights: WeightsSource = None,
 ) -> StreamingQuery:
     """Append each hour's final band counts once it lies more than `lateness` in the past.
 
@@ -84,7 +84,7 @@ def watch_deliveries(
     arrivals: str,
     output: str,
     every: str | None = None,
-    weights: str | None = None,
+    weights: WeightsSource = None,
 ) -> StreamingQuery:
     """Count the gateway's batches per hour and band, closing each hour six hours after its end.
 
@@ -100,7 +100,7 @@ def watch_sent_times(
     mails: str,
     output: str,
     every: str | None = None,
-    weights: str | None = None,
+    weights: WeightsSource = None,
 ) -> StreamingQuery:
     """Count arriving mail per hour of its Date header and risk band."""
     job = SentWindows(spark, output, read_weights(spark, weights))
@@ -112,7 +112,7 @@ def watch_alerts(
     mails: str,
     output: str,
     every: str | None = None,
-    weights: str | None = None,
+    weights: WeightsSource = None,
 ) -> StreamingQuery:
     """Raise throttled alerts on arriving high-risk mail."""
     job = HighRiskAlerts(spark, output, read_weights(spark, weights))
@@ -124,7 +124,7 @@ def watch_bursts(
     mails: str,
     output: str,
     every: str | None = None,
-    weights: str | None = None,
+    weights: WeightsSource = None,
 ) -> StreamingQuery:
     """Track bursts of arriving mail from one sender."""
     job = SenderBursts(spark, output, read_weights(spark, weights))
@@ -145,7 +145,7 @@ def watch_timely_answers(
     responses: str,
     output: str,
     every: str | None = None,
-    weights: str | None = None,
+    weights: WeightsSource = None,
 ) -> StreamingQuery:
     """Score arriving mail with the model answers that come within fifteen minutes."""
     both = AnswerJoin.interleave(
@@ -160,7 +160,7 @@ def watch_late_answers(
     responses: str,
     output: str,
     every: str | None = None,
-    weights: str | None = None,
+    weights: WeightsSource = None,
 ) -> StreamingQuery:
     """Correct the scores of stored mail as model answers arrive, however late."""
     stored = read_checked(spark, mails, "mails")
@@ -181,7 +181,7 @@ def watch_metrics(
     verdicts: str,
     output: str,
     every: str | None = None,
-    weights: str | None = None,
+    weights: WeightsSource = None,
 ) -> StreamingQuery:
     """Track how often analysts confirm phishing in each band as verdicts arrive."""
     stored = read_checked(spark, mails, "mails")

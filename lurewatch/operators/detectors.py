@@ -4,6 +4,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lurewatch.factors import factor_names
 from lurewatch.functions import risk
 from lurewatch.functions.risk import Weights
 from lurewatch.functions.text import classifier_text, preview
@@ -22,8 +23,9 @@ CLASS_NAMES = ("Legitimate", "Phishing")
 
 def with_offline_score(texts: DataFrame, weights: Weights = STANDARD_WEIGHTS) -> DataFrame:
     """Add the heuristic factors of each `text` and their `offline_score`."""
-    factors = scoring.with_heuristic_factors(texts_as_mails(texts))
-    return factors.select(*texts.columns, *FACTOR_NAMES, risk.score(weights).alias("offline_score"))
+    factors = scoring.with_heuristic_factors(texts_as_mails(texts), weights)
+    offline_score = risk.score(weights).alias("offline_score")
+    return factors.select(*texts.columns, *scoring.judged_columns(weights), offline_score)
 
 
 def with_rule_score(texts: DataFrame, responses: DataFrame | None = None) -> DataFrame:
@@ -49,7 +51,8 @@ def with_both_detectors(
 ) -> DataFrame:
     """The columns of `Baseline.predict` and `with_rule_score`, from one pass over the texts."""
     judged = with_offline_score(model.predict(spread(texts)), weights)
-    return _with_verdict(_prefer_model(judged, responses, texts.select("text_id")), weights)
+    resolved = _prefer_model(judged, responses, texts.select("text_id"), weights)
+    return _with_verdict(resolved, weights)
 
 
 def with_classifier_text(mails: DataFrame) -> DataFrame:
@@ -107,14 +110,19 @@ def combined_predictions(train: DataFrame, test: DataFrame) -> DataFrame:
     return predicted.select("text_id", "label", "offline_score", "probability", "pred_label")
 
 
-def _prefer_model(offline: DataFrame, responses: DataFrame | None, ids: DataFrame) -> DataFrame:
+def _prefer_model(
+    offline: DataFrame,
+    responses: DataFrame | None,
+    ids: DataFrame,
+    weights: Weights = STANDARD_WEIGHTS,
+) -> DataFrame:
     """The model's log calls every message a mail, so a text's id is its `mail_id` there."""
     as_mail = offline.withColumn("mail_id", F.col("text_id"))
-    return scoring.prefer_model(as_mail, responses, about=ids.toDF("mail_id")).drop("mail_id")
+    return scoring.prefer_model(as_mail, responses, ids.toDF("mail_id"), weights).drop("mail_id")
 
 
 def _with_verdict(factors: DataFrame, weights: Weights) -> DataFrame:
-    scored = factors.withColumn("score", risk.score(weights)).drop(*FACTOR_NAMES)
+    scored = factors.withColumn("score", risk.score(weights)).drop(*factor_names(weights))
     return scored.withColumn("rule_label", risk.rule_label(F.col("score")))
 
 

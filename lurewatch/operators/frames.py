@@ -30,6 +30,17 @@ def input_bytes(frame: DataFrame) -> int | None:
     return size if size < _UNKNOWN_SIZE else None
 
 
+def columns_read(frame: DataFrame, expression: Column) -> frozenset[str]:
+    """The columns of a frame that Spark needs to compute an expression."""
+    names, pending = set(), [frame.select(expression)._jdf.queryExecution().optimizedPlan()]
+    while pending:
+        step = pending.pop()
+        read, children = step.references().toSeq(), step.children()
+        names.update(read.apply(i).name().lower() for i in range(read.size()))
+        pending += map(children.apply, range(children.size()))
+    return frozenset(name for name in frame.columns if name.lower() in names)
+
+
 def spread(frame: DataFrame) -> DataFrame:
     """Deal an input over the cores if it is too small to give each of them a split.
 

@@ -14,7 +14,7 @@ def sender_address() -> Column:
     return address("sender").alias("sender_address")
 
 
-def domains_differ(first: str, second: str) -> Column:
+def domains_differ(first: Column | str, second: Column | str) -> Column:
     """True when two address columns both have a value and their domains are not the same."""
     return F.coalesce(domain(first) != domain(second), F.lit(False))
 

@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lurewatch.factors import factor_names
 from lurewatch.functions import risk
 from lurewatch.functions.risk import Weights
 from lurewatch.functions.text import UNKNOWN, listed, or_default
-from lurewatch.lexicon import FACTOR_NAMES, STANDARD_WEIGHTS
+from lurewatch.lexicon import STANDARD_WEIGHTS
 from lurewatch.operators import scoring
 from lurewatch.schemas import GRAPH_FIELDS, GRAPH_LIST_FIELDS, GRAPH_TEXT_FIELDS
 
@@ -30,16 +31,19 @@ def scan_records(
 
     `responses` and `about` are those of `scoring.model_factors`.
     """
-    factors = scoring.with_heuristic_factors(records).select(
-        *keep, *_shown_headers(), *FACTOR_NAMES, F.size("links").alias("link_count")
+    factors = scoring.with_heuristic_factors(records, weights).select(
+        *keep,
+        *_shown_headers(),
+        *scoring.judged_columns(weights),
+        F.size("links").alias("link_count"),
     )
-    return scoring.with_score(scoring.prefer_model(factors, responses, about), weights).select(
+    return scoring.settle(factors, responses, weights, about).select(
         *keep,
         "sender",
         "subject",
         "date_header",
         "graph_source",
-        *(risk.contribution(name, weights).alias(name) for name in FACTOR_NAMES),
+        *(risk.contribution(name, weights).alias(name) for name in factor_names(weights)),
         "score",
         "band",
         "link_count",
@@ -49,16 +53,17 @@ def scan_records(
 def full_report(graphs: DataFrame, *keep: str, weights: Weights = STANDARD_WEIGHTS) -> DataFrame:
     """One readable row per mail: headers, verdict, triggered factors, links and intent.
 
-    `graphs` are resolved graphs that kept the `REPORTED_COLUMNS`.
+    `graphs` are resolved graphs that kept the `REPORTED_COLUMNS` and, for added factors, the
+    columns of `factor_tests.with_mail_tests`.
     """
-    return scoring.with_score(scoring.with_graph_factors(graphs), weights).select(
+    return scoring.score_graphs(graphs, weights).select(
         "mail_id",
         *keep,
         *_shown_headers(),
         "graph_source",
         "score",
         "band",
-        listed(risk.triggered_factors(), NONE).alias("triggered"),
+        listed(risk.triggered_factors(weights), NONE).alias("triggered"),
         *(shown.alias(name) for name, shown in _shown_findings().items()),
     )
 
@@ -66,15 +71,15 @@ def full_report(graphs: DataFrame, *keep: str, weights: Weights = STANDARD_WEIGH
 def complete_results(
     graphs: DataFrame, *keep: str, weights: Weights = STANDARD_WEIGHTS
 ) -> DataFrame:
-    """Like `full_report`, but with all five `factors` in detail and with lists left as lists."""
-    return scoring.with_score(scoring.with_graph_factors(graphs), weights).select(
+    """Like `full_report`, but with all `factors` in detail and with lists left as lists."""
+    return scoring.score_graphs(graphs, weights).select(
         "mail_id",
         *keep,
         *_shown_headers(),
         "graph_source",
         "score",
         "band",
-        _factor_details(weights).alias("factors"),
+        factor_details(weights).alias("factors"),
         "links",
         *GRAPH_FIELDS,
     )
@@ -82,18 +87,27 @@ def complete_results(
 
 def readable_results(results: DataFrame) -> DataFrame:
     """The rows of `complete_results` with every list as text and a default for every gap."""
+    return results.withColumns({"factors": factors_as_text(), **_shown_findings()})
+
+
+def factors_as_text() -> Column:
+    """The `factor_details` in the column `factors`, on one line."""
 
     def entry(factor: Column) -> Column:
         parts = (factor[name] for name in ("name", "contribution", "weight", "status"))
         return F.format_string("%s %s/%s %s", *parts)
 
-    factors = listed(F.transform("factors", entry))
-    return results.withColumns({"factors": factors, **_shown_findings()})
+    return listed(F.transform("factors", entry))
 
 
 def explain_scores(assessed: DataFrame, weights: Weights = STANDARD_WEIGHTS) -> DataFrame:
-    """Five rows per assessed mail, one for each factor, in reporting order."""
-    return assessed.select("*", F.posexplode(_factor_details(weights))).select(
+    """One row for each assessed mail and factor, numbered in reporting order."""
+    return factor_rows(assessed.withColumn("factors", factor_details(weights)))
+
+
+def factor_rows(results: DataFrame) -> DataFrame:
+    """`explain_scores` for rows that have their `factor_details` as `factors`."""
+    return results.select("mail_id", "score", F.posexplode("factors")).select(
         "mail_id",
         (F.col("pos") + 1).alias("factor_no"),
         F.col("col.name").alias("factor"),
@@ -115,7 +129,9 @@ def flat_records(records: DataFrame) -> DataFrame:
     return records.withColumns(flat).drop("attachments")
 
 
-def _factor_details(weights: Weights) -> Column:
+def factor_details(weights: Weights) -> Column:
+    """The `name`, `weight`, `contribution` and `status` of every factor, in reporting order."""
+
     def detail(name: str) -> Column:
         contribution = risk.contribution(name, weights)
         return F.struct(
@@ -125,7 +141,7 @@ def _factor_details(weights: Weights) -> Column:
             F.when(contribution > 0, "TRIGGERED").otherwise("not triggered").alias("status"),
         )
 
-    return F.array(*map(detail, FACTOR_NAMES))
+    return F.array(*map(detail, factor_names(weights)))
 
 
 def _shown_findings() -> dict[str, Column]:

@@ -1,10 +1,11 @@
-"""The five risk factors, the score and the band, from a mail's text or from a given graph."""
+"""The risk factors, the score and the band, from a mail's text or from a given graph."""
 
 from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lurewatch.factors import factor_names
 from lurewatch.functions import risk, terms
 from lurewatch.functions.risk import Weights
 from lurewatch.lexicon import (
@@ -22,10 +23,14 @@ from lurewatch.lexicon import (
     URGENCY_TERMS,
     Factor,
 )
-from lurewatch.operators import answers
+from lurewatch.operators import answers, factor_tests
 from lurewatch.operators.frames import once_per_mail, pin, spread
-from lurewatch.operators.intent import with_links, with_matches
+from lurewatch.operators.intent import with_heuristic_graph, with_links, with_matches
 from lurewatch.operators.joins import prefilter
+from lurewatch.schemas import GRAPH_FIELDS
+
+# The part of a mail's heuristic graph that added factors read. A model's graph may replace it.
+_OWN_GRAPH = "_own_graph"
 
 
 def with_graph_factors(graphs: DataFrame, factors: tuple[Factor, ...] = FACTORS) -> DataFrame:
@@ -38,12 +43,14 @@ def with_graph_factors(graphs: DataFrame, factors: tuple[Factor, ...] = FACTORS)
     return pin(pin(graphs, **lowered), **tests).drop(*lowered)
 
 
-def with_heuristic_factors(mails: DataFrame) -> DataFrame:
+def with_heuristic_factors(mails: DataFrame, weights: Weights = STANDARD_WEIGHTS) -> DataFrame:
     """Add the factors that the heuristic graph would give, without building that graph.
 
     The graph holds only dictionary terms, so it is known beforehand which of them fire a factor,
     and the search can stop at the first. The claimed identity is the found term of the highest
     priority, so its terms are searched in runs that agree on whether they fire.
+
+    Factors that `weights` add are judged too, and the graph is built as far as they read it.
     """
     signals = {URGENCY: URGENCY_TERMS, AUTHORITY: AUTHORITY_TERMS, ACTION: ACTION_TERMS}
     runs = [list(run) for _, run in groupby(IDENTITY_TERMS, IDENTITY.fires_on)]
@@ -60,7 +67,27 @@ def with_heuristic_factors(mails: DataFrame) -> DataFrame:
             PAYLOAD.field: F.col("links"),
         }
     )
-    return with_graph_factors(judged, (PAYLOAD,)).drop("_signals", "_identity", PAYLOAD.field)
+    judged = with_graph_factors(judged, (PAYLOAD,)).drop("_signals", "_identity", PAYLOAD.field)
+    judged = factor_tests.with_mail_tests(judged, weights)
+    if not factor_tests.graph_tests(weights):
+        return judged
+    graph = factor_tests.tested_graph(weights, answers.graph_source(F.lit(False)))
+    judged = with_heuristic_graph(judged).withColumn(_OWN_GRAPH, graph).drop(*GRAPH_FIELDS)
+    return factor_tests.with_graph_tests(judged, weights, F.col(_OWN_GRAPH))
+
+
+def judged_columns(weights: Weights) -> list[str]:
+    """What a row must keep of `with_heuristic_factors` to be scored by `settle`."""
+    own_graph = [_OWN_GRAPH] if factor_tests.graph_tests(weights) else []
+    names = (*factor_names(weights), *factor_tests.pending_columns(weights), *own_graph)
+    return list(dict.fromkeys(names))
+
+
+def score_graphs(graphs: DataFrame, weights: Weights) -> DataFrame:
+    """Add all factors, `score` and `band` to resolved graphs that kept their pending columns."""
+    graph = factor_tests.tested_graph(weights, F.col("graph_source"))
+    judged = factor_tests.with_graph_tests(with_graph_factors(graphs), weights, graph)
+    return with_score(judged, weights)
 
 
 def with_suspicious(links: DataFrame) -> DataFrame:
@@ -75,38 +102,59 @@ def with_score(factors: DataFrame, weights: Weights = STANDARD_WEIGHTS) -> DataF
     return scored.withColumn("band", risk.band(F.col("score")))
 
 
-def judged_replies(responses: DataFrame) -> DataFrame:
+def judged_replies(responses: DataFrame, *keep: Column) -> DataFrame:
     """The answered calls with `status` and the factors of their graphs; all false if invalid."""
     validated = answers.with_validation(spread(responses.where(answers.answered())))
     judged = with_graph_factors(validated.select("*", "graph.*"))
     call = ("response_id", "mail_id", "model_name", "responded_at", "status")
-    return judged.select(*call, *FACTOR_NAMES)
+    return judged.select(*call, *FACTOR_NAMES, *keep)
 
 
-def model_factors(responses: DataFrame, about: DataFrame | None = None) -> DataFrame:
+def model_factors(
+    responses: DataFrame, about: DataFrame | None = None, weights: Weights = STANDARD_WEIGHTS
+) -> DataFrame:
     """For each message whose answer is valid, its `model_name` and the factors as `model`.
 
     Replies are judged before the shuffle, which keeps it narrow. When only a part of the log is
     wanted, `about` lists its `mail_id` values, and nearly all of the rest is dropped unparsed.
+    If added factors read the graph, `model` also has the part that they read as `graph`.
     """
     if about is not None:
         responses = prefilter(responses, about, "mail_id")
-    valid = answers.first_calls(judged_replies(responses)).where(answers.is_valid())
-    return valid.select("mail_id", "model_name", F.struct(*FACTOR_NAMES).alias("model"))
+    kept = {}
+    if factor_tests.graph_tests(weights):
+        kept["graph"] = factor_tests.tested_graph(weights, answers.graph_source(F.lit(True)))
+    judged = judged_replies(responses, *(column.alias(name) for name, column in kept.items()))
+    valid = answers.first_calls(judged).where(answers.is_valid())
+    return valid.select("mail_id", "model_name", F.struct(*FACTOR_NAMES, *kept).alias("model"))
 
 
 def prefer_model(
-    factors: DataFrame, responses: DataFrame | None, about: DataFrame | None = None
+    factors: DataFrame,
+    responses: DataFrame | None,
+    about: DataFrame | None = None,
+    weights: Weights = STANDARD_WEIGHTS,
 ) -> DataFrame:
     """Swap in the model's factors where a mail has a valid answer, and add `graph_source`."""
     if responses is None:
-        return factors.withColumn("graph_source", answers.graph_source(F.lit(False)))
-    return (
-        factors.join(model_factors(responses, about).drop("model_name"), "mail_id", "left")
-        .withColumns({name: F.coalesce(F.col("model")[name], name) for name in FACTOR_NAMES})
-        .withColumn("graph_source", answers.graph_source(F.col("model").isNotNull()))
-        .drop("model")
-    )
+        resolved = factors.withColumn("graph_source", answers.graph_source(F.lit(False)))
+    else:
+        answered = model_factors(responses, about, weights).drop("model_name")
+        resolved = (
+            factors.join(answered, "mail_id", "left")
+            .withColumns({name: F.coalesce(F.col("model")[name], name) for name in FACTOR_NAMES})
+            .withColumn("graph_source", answers.graph_source(F.col("model").isNotNull()))
+        )
+        graph = F.coalesce("model.graph", _OWN_GRAPH)
+        resolved = factor_tests.with_graph_tests(resolved, weights, graph)
+    return resolved.drop("model", _OWN_GRAPH, factor_tests.EVIDENCE)
+
+
+def settle(
+    judged: DataFrame, responses: DataFrame | None, weights: Weights, about: DataFrame | None = None
+) -> DataFrame:
+    """`prefer_model`, then `with_score`, for distinct mails that kept the `judged_columns`."""
+    return with_score(prefer_model(judged, responses, about, weights), weights)
 
 
 def assess(
@@ -121,15 +169,21 @@ def assess(
     redelivered copies. Without `responses` the assessment is purely offline. The `keep` columns
     may use the body's `links`.
     """
-    factors = with_heuristic_factors(spread(mails)).select("mail_id", *keep, *FACTOR_NAMES)
-    return with_score(prefer_model(once_per_mail(factors), responses), weights)
+    judged = with_heuristic_factors(spread(mails), weights)
+    narrow = judged.select("mail_id", *keep, *judged_columns(weights))
+    return settle(once_per_mail(narrow), responses, weights)
+
+
+def with_offline_verdict(mails: DataFrame, weights: Weights) -> DataFrame:
+    """Add the heuristic factors, `score` and `band` to every row, without a shuffle."""
+    return with_score(with_heuristic_factors(mails, weights), weights)
 
 
 def high_risk_mails(
     mails: DataFrame, *keep: Column | str, weights: Weights = STANDARD_WEIGHTS
 ) -> DataFrame:
     """`mail_id`, the `keep` columns and `score` of the mails whose offline band is HIGH."""
-    risky = with_score(with_heuristic_factors(spread(mails)), weights).where(risk.is_high())
+    risky = with_offline_verdict(spread(mails), weights).where(risk.is_high())
     return once_per_mail(risky.select("mail_id", *keep, "score"))
 
 

@@ -2,13 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lurewatch.jobs import scan, tune
+from lurewatch.factors import AddedFactor
+from lurewatch.functions.addresses import address
+from lurewatch.jobs import factors, scan, tune
 from lurewatch.lexicon import FACTOR_NAMES
 from lurewatch.operators.evasion import disguised_mails
-from lurewatch.operators.reports import explain_scores
+from lurewatch.operators.headers import domains_differ
+from lurewatch.operators.reports import explain_scores, factors_as_text
 from lurewatch.operators.scoring import assess
 from lurewatch.sources.catalog import load, table_path
 from lurewatch.sources.scratch import scratch_path
+from lurewatch.sources.tables import read_table
 
 
 def scan_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +41,24 @@ def factor_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return explain_scores(assess(load(spark, data_dir, "mails"), responses=responses))
 
 
+def scan_with_added_factor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live mail scored with a sixth factor, for replies that leave the sender's domain."""
+    output = scratch_path(spark, "added-factor")
+    reply_mismatch = AddedFactor(
+        "reply_mismatch", 20, lambda: domains_differ(address("sender"), address("reply_to"))
+    )
+    factors.watch_factors(
+        spark,
+        table_path(data_dir, "mails"),
+        output,
+        responses=table_path(data_dir, "model_responses"),
+        verdicts=table_path(data_dir, "verdicts"),
+        added=[reply_mismatch],
+    ).awaitTermination()
+    scores = read_table(spark, f"{output}/scores")
+    return scores.withColumn("factors", factors_as_text()).drop("label", "batch")
+
+
 def disguised_mail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mail that dodges the rules with invisible characters, odd spaces or look-alike letters."""
     return disguised_mails(load(spark, data_dir, "mails"))

@@ -7,6 +7,9 @@ from pyspark.sql.types import StructType
 GRAPH_TEXT_FIELDS = ("claimed_identity", "requested_action")
 GRAPH_LIST_FIELDS = ("urgency_signals", "authority_signals", "payload_targets")
 GRAPH_FIELDS = GRAPH_TEXT_FIELDS + GRAPH_LIST_FIELDS
+GRAPH = ", ".join(
+    f"{name} {'array<string>' if name in GRAPH_LIST_FIELDS else 'string'}" for name in GRAPH_FIELDS
+)
 
 HEADER_COLUMNS = ("sender", "reply_to", "return_path", "subject", "date_header")
 

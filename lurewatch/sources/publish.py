@@ -44,4 +44,5 @@ def publish(spark: SparkSession, folder: str, path: str, schema: StructType) ->
 
 def _beside(path: str, prefix: str) -> str:
     parent, name = posixpath.split(path.rstrip("/"))
-    return posixpath.join(parent, f"{prefix}{name}-{uuid.uuid4().hex}")
+    # Spark would read a folder with = in its name as a partition, despite a leading underscore.
+    return posixpath.join(parent, f"{prefix}{name.replace('=', '-')}-{uuid.uuid4().hex}")

@@ -1,10 +1,15 @@
-"""Factor weights in a YAML file: a `factor_weights` mapping from factor name to integer."""
+"""Factor weights in a YAML file.
 
-from collections.abc import Mapping
+The section `factor_weights` maps every factor's name to an integer. The optional section
+`added_factors` defines further factors, by mapping each name to a SQL condition.
+"""
+
+import json
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import SparkSession
 
-from lurewatch.lexicon import FACTOR_NAMES, STANDARD_WEIGHTS
+from lurewatch.factors import AddedFactor, FactorRegistry, added_factors, factor_names
 from lurewatch.sources import storage
 
 try:
@@ -13,12 +18,49 @@ except ImportError:
     yaml = None
 
 SECTION = "factor_weights"
+TESTS_SECTION = "added_factors"
+
+# What jobs take as their weights: the path of a file, the weights themselves, or None.
+WeightsSource = str | Mapping[str, int] | None
+
+
+def read_weights(
+    spark: SparkSession, source: WeightsSource, added: Sequence[AddedFactor] = ()
+) -> FactorRegistry:
+    """The factors of a source and the `added` ones, under the source's weights.
+
+    Without a source each factor keeps its own weight. Weights of unknown names are ignored.
+    """
+    if not isinstance(source, str):
+        return FactorRegistry([*added_factors(source), *added], source)
+    document = _load(spark, source)
+    weights, tests = document.get(SECTION), document.get(TESTS_SECTION) or {}
+    if not isinstance(weights, dict):
+        raise ValueError(f"{source} has no {SECTION} mapping")
+    if not isinstance(tests, dict) or not all(isinstance(test, str) for test in tests.values()):
+        raise ValueError(f"{TESTS_SECTION} in {source} must map names to SQL conditions")
+    try:
+        defined = [AddedFactor(str(name), weights.get(name), test) for name, test in tests.items()]
+        return FactorRegistry([*defined, *added], weights)
+    except ValueError as error:
+        raise ValueError(f"{source}: {error}") from error
 
 
-def read_weights(spark: SparkSession, path: str | None) -> dict[str, int]:
-    """The weights in a file, or the standard ones without a file. Unknown names are ignored."""
-    if path is None:
-        return dict(STANDARD_WEIGHTS)
+def write_weights(spark: SparkSession, path: str, weights: Mapping[str, int]) -> None:
+    """Write a file that `read_weights` accepts. Of added tests it holds those that are SQL."""
+    storage.write_text(spark, path, _as_yaml(weights))
+
+
+def hold_weights_fixed(spark: SparkSession, output: str, weights: Mapping[str, int]) -> None:
+    """Record the weights of a live job. Others on a restart would mix two scales in one table."""
+    path = f"{output}/weights-in-use.yaml"
+    if not storage.exists(spark, path):
+        write_weights(spark, path, weights)
+    elif storage.read_text(spark, path) != _as_yaml(weights):
+        raise ValueError(f"{output} was begun with other weights or factors")
+
+
+def _load(spark: SparkSession, path: str) -> dict:
     if yaml is None:
         raise ImportError("Reading a weights file needs PyYAML")
     storage.require(spark, path, "Weights file")
@@ -26,16 +68,17 @@ def read_weights(spark: SparkSession, path: str | None) -> dict[str, int]:
         document = yaml.safe_load(storage.read_text(spark, path))
     except yaml.YAMLError as error:
         raise ValueError(f"{path} is not valid YAML: {error}") from error
-    section = document.get(SECTION) if isinstance(document, dict) else None
-    if not isinstance(section, dict):
-        raise ValueError(f"{path} has no {SECTION} mapping")
-    lacking = [name for name in FACTOR_NAMES if type(section.get(name)) is not int]
-    if lacking:
-        raise ValueError(f"{path} lacks an integer weight for {', '.join(lacking)}")
-    return {name: section[name] for name in FACTOR_NAMES}
+    return document if isinstance(document, dict) else {}
 
 
-def write_weights(spark: SparkSession, path: str, weights: Mapping[str, int]) -> None:
-    """Write a file that `read_weights` accepts."""
-    lines = "".join(f"  {name}: {weights[name]}\n" for name in FACTOR_NAMES)
-    storage.write_text(spark, path, f"{SECTION}:\n{lines}")
+def _as_yaml(weights: Mapping[str, int]) -> str:
+    in_sql = (factor for factor in added_factors(weights) if isinstance(factor.test, str))
+    sections = {
+        SECTION: {name: weights[name] for name in factor_names(weights)},
+        TESTS_SECTION: {f.name: json.dumps(f.test, ensure_ascii=False) for f in in_sql},
+    }
+    return "".join(
+        f"{title}:\n" + "".join(f"  {name}: {value}\n" for name, value in entries.items())
+        for title, entries in sections.items()
+        if entries
+    )

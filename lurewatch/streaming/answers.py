@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lurewatch.factors import require_standard_factors
 from lurewatch.functions import risk
 from lurewatch.functions.dates import shifted
 from lurewatch.functions.risk import Weights
@@ -34,6 +35,7 @@ class LateAnswers(IncrementalJob):
         mails: DataFrame,
         weights: Weights = STANDARD_WEIGHTS,
     ):
+        require_standard_factors(weights, "Scoring answers apart from their mail")
         super().__init__(spark, output, "scores", ["mail_id"], weights)
         if not self.table.exists():
             provisional = assess(mails, "received_at", weights=weights).select(
@@ -76,6 +78,7 @@ class AnswerJoin(IncrementalJob):
     """
 
     def __init__(self, spark: SparkSession, output: str, weights: Weights = STANDARD_WEIGHTS):
+        require_standard_factors(weights, "Scoring answers apart from their mail")
         super().__init__(spark, output, "scores", ["mail_id"], weights)
         self.mails = self.ledger("seen_mail")
         self.answers = self.ledger("seen_answers", "response_id", "responded_at")

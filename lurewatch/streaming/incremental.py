@@ -16,14 +16,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lurewatch.factors import added_factors
 from lurewatch.functions.dates import MICROS, utc_hour
 from lurewatch.functions.risk import Weights
 from lurewatch.lexicon import STANDARD_WEIGHTS
+from lurewatch.operators.factor_tests import mail_columns
 from lurewatch.operators.frames import union_all
 from lurewatch.sources import storage
 from lurewatch.sources.scratch import tidy_scope
 from lurewatch.sources.tables import Table
-from lurewatch.sources.weights import read_weights, write_weights
+from lurewatch.sources.weights import hold_weights_fixed
 
 BACKFILL_BATCHES = 3
 
@@ -133,7 +135,7 @@ class IncrementalJob(ABC):
 
     # The input columns that the job needs, if not all. Spark cannot prune a stream by itself,
     # because it does not see what is done with each batch.
-    reads = ("*",)
+    reads: Sequence[str] = ()
 
     def __init__(
         self,
@@ -148,7 +150,7 @@ class IncrementalJob(ABC):
         self.weights = weights
         self.table = Table(spark, f"{output}/{name}", key)
         self._side_tables: list[Table] = []
-        self._hold_weights_fixed()
+        hold_weights_fixed(spark, output, weights)
 
     @abstractmethod
     def update(self, rows: DataFrame, batch: int) -> None:
@@ -199,8 +201,9 @@ class IncrementalJob(ABC):
         if not started and any(t.next_batch > self.table.next_batch for t in self._side_tables):
             raise ValueError(f"{self.output} has a half-applied batch; finish the backfill first")
         offset = int(started[0].rpartition("-")[2]) if started else self.table.next_batch
+        needed = {*(self.reads or stream.columns), *mail_columns(added_factors(self.weights))}
         return (
-            stream.select(*self.reads)
+            stream.select([name for name in stream.columns if name in needed])
             .writeStream.foreachBatch(lambda rows, epoch: self._apply(rows, offset + epoch))
             .option("checkpointLocation", f"{self.output}/checkpoint-from-{offset}")
             .trigger(**trigger(every))
@@ -217,16 +220,6 @@ class IncrementalJob(ABC):
             with tidy_scope(self.spark):
                 self.update(rows, batch)
 
-    def _hold_weights_fixed(self) -> None:
-        """Other weights on a restart would mix two scales in one table."""
-        path = f"{self.output}/weights-in-use.yaml"
-        is_recorded = storage.exists(self.spark, path)
-        if is_recorded or self.table.exists():
-            if self.weights != read_weights(self.spark, path if is_recorded else None):
-                raise ValueError(f"{self.output} was begun with other weights")
-        elif self.weights != STANDARD_WEIGHTS:
-            write_weights(self.spark, path, self.weights)
-
     def _checkpoints(self) -> list[str]:
         return storage.matching(self.spark, self.output, "checkpoint-from-*")
 

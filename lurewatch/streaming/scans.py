@@ -12,7 +12,7 @@ from lurewatch.operators.detectors import with_classifier_text
 from lurewatch.operators.frames import spread, union_all
 from lurewatch.operators.joins import prefilter
 from lurewatch.operators.messages import parse_messages
-from lurewatch.operators.scoring import with_heuristic_factors, with_score
+from lurewatch.operators.scoring import with_offline_verdict
 from lurewatch.sources import files
 from lurewatch.sources.scratch import materialize, scratch_path, tidy_scope
 from lurewatch.sources.tables import Table
@@ -135,7 +135,7 @@ class BaselineScores(IncrementalJob):
 
 
 def _scan(eml_files: DataFrame, weights: Weights) -> DataFrame:
-    return with_score(with_heuristic_factors(parse_messages(spread(eml_files))), weights).select(
+    return with_offline_verdict(parse_messages(spread(eml_files)), weights).select(
         "mail_id",
         "path",
         "modified_at",

@@ -8,7 +8,7 @@ from lurewatch.functions.dates import HOUR_SECONDS, utc_hour
 from lurewatch.functions.risk import Weights
 from lurewatch.lexicon import STANDARD_WEIGHTS
 from lurewatch.operators.headers import with_sent_time
-from lurewatch.operators.scoring import assess, with_heuristic_factors, with_score
+from lurewatch.operators.scoring import assess, with_offline_verdict
 from lurewatch.streaming.incremental import MAIL_COLUMNS, IncrementalJob, add_counts
 
 LATE_AFTER_SECONDS = HOUR_SECONDS
@@ -81,7 +81,7 @@ def watermarked_band_windows(
     than `lateness` (such as '3 days') after newer mail.
     """
     return (
-        with_score(with_heuristic_factors(mails), weights)
+        with_offline_verdict(mails, weights)
         .select("mail_id", "received_at", _has_links(), "score", "band")
         .withWatermark("received_at", lateness)
         .dropDuplicates(["mail_id", "received_at"])

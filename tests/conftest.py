@@ -4,10 +4,11 @@ import os
 from contextlib import ExitStack
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from lurewatch import build_session
 from tests.awkward import write_awkward_tables
-from tests.support import planned_as_large, session_settings
+from tests.support import plan_of, planned_as_large, session_settings
 
 
 @pytest.fixture(scope="session")
@@ -58,3 +59,16 @@ def as_if_large(spark):
     """Plan one test's queries as they would be planned for large data."""
     with planned_as_large(spark):
         yield
+
+
+@pytest.fixture
+def written_plans(monkeypatch, capsys) -> list[str]:
+    """The plan of every frame that is written during a test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments, **options):
+        plans.append(plan_of(writer._df, capsys))
+        return write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans

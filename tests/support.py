@@ -1,6 +1,7 @@
 """Builders for input rows, and comparisons of results."""
 
 import json
+import re
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -118,6 +119,18 @@ def apply_to(spark: SparkSession, function, values: list, kind: str = "string")
     return [row["out"] for row in rows_of(inputs.select(function(inputs.value).alias("out")))]
 
 
+def plan_of(result, capsys) -> str:
+    capsys.readouterr()
+    result.explain("formatted")
+    return capsys.readouterr().out
+
+
+def shuffled_columns(plan: str) -> str:
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan)
+    assert shuffled
+    return "".join(shuffled)
+
+
 def plan_nodes(result: DataFrame, name: str) -> list:
     """The nodes of one kind in a physical plan. Adaptive execution must be off."""
     found, pending = [], [result._jdf.queryExecution().executedPlan()]

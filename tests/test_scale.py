@@ -5,7 +5,6 @@ import re
 from itertools import accumulate
 
 import pytest
-from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from lurewatch.jobs import scan
@@ -21,19 +20,7 @@ from lurewatch.sources.catalog import load
 from lurewatch.sources.tables import Table
 from lurewatch.streaming.incremental import near_times, read_touched
 from tests import awkward
-from tests.support import at, by_key, frame, rows_of
-
-
-def plan_of(result, capsys) -> str:
-    capsys.readouterr()
-    result.explain("formatted")
-    return capsys.readouterr().out
-
-
-def shuffled_columns(plan: str) -> str:
-    shuffled = re.findall(r"\) Exchange\nInput .*", plan)
-    assert shuffled
-    return "".join(shuffled)
+from tests.support import at, by_key, frame, plan_of, rows_of, shuffled_columns
 
 
 @pytest.mark.parametrize(
@@ -58,19 +45,6 @@ def test_text_is_read_once_and_never_shuffled(spark, sample_dir, as_if_large, ca
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
 
 
-@pytest.fixture
-def written_plans(monkeypatch, capsys) -> list[str]:
-    """The plan of every frame that is written during a test."""
-    plans, write = [], DataFrameWriter.parquet
-
-    def recording(writer, *arguments, **options):
-        plans.append(plan_of(writer._df, capsys))
-        return write(writer, *arguments, **options)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
-    return plans
-
-
 @pytest.mark.parametrize(
     "query", [quality.rule_metrics, raw.scan_eml_files, raw.complete_eml_report]
 )
