@@ -72,6 +72,12 @@ def write_chunks(spark: SparkSession, path: str, chunks: Iterable[bytes]) -> Non
         stream.close()
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    system, location = locate(spark, path)
+    system.mkdirs(location)
+
+
 def move(spark: SparkSession, path: str, new_path: str) -> None:
     """Rename a file or folder to a path that does not exist yet, creating its parent."""
     system, target = locate(spark, new_path)

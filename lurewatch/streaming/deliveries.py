@@ -1,46 +1,65 @@
-"""Hourly counts of delivered mail under a watermark that follows the gateway's own batches.
+"""Hourly counts of delivered mail, kept in Spark's state store under Spark's watermark.
 
-Spark's watermark moves with its micro-batches, whose borders depend on timing, and applies one
-batch later to late rows than to results. Here it moves with the `batch_no` of the deliveries, so
-the same log always gives the same counts.
+Spark's watermark moves with its micro-batches, whose borders depend on timing. A first stream
+therefore scores the arriving deliveries and hands them on one gateway batch at a time. A second
+stream does the counting, and the same log always gives it the same micro-batches.
 """
 
+import uuid
 from collections.abc import Callable
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lurewatch.functions.dates import HOUR_SECONDS, MICROS, utc_hour
+from lurewatch.functions.dates import HOUR_SECONDS, shifted, utc_hour
+from lurewatch.functions.metrics import total
 from lurewatch.functions.risk import Weights
 from lurewatch.lexicon import STANDARD_WEIGHTS
-from lurewatch.operators.frames import concurrently, single_row
 from lurewatch.operators.joins import lookup, prefilter
 from lurewatch.operators.scoring import assess
-from lurewatch.sources.scratch import materialize, tidy_scope
-from lurewatch.sources.tables import Table
-from lurewatch.streaming.incremental import IncrementalJob, near_keys, trigger
+from lurewatch.sources import storage
+from lurewatch.sources.publish import write_table
+from lurewatch.sources.tables import read_table
+from lurewatch.sources.weights import hold_weights_fixed
+from lurewatch.streaming.incremental import near_keys, trigger
 
 LATENESS_SECONDS = 6 * HOUR_SECONDS
 
+# Before any row, Spark's watermark stands at 1970. Events are moved this far beyond it.
+_HEAD_START_SECONDS = 2**25 * HOUR_SECONDS
 
-class Progress(NamedTuple):
-    """One applied batch. `latest_micros` is the latest receipt that was delivered up to it."""
+_DELIVERY = "mail_id bigint, received_at timestamp, score bigint, band string"
 
-    epoch: int = -1
-    batch_no: int = 0
-    delivered_count: int = 0
-    dropped_count: int = 0
-    latest_micros: int = -(2**62)
+_COUNTING_SETTINGS = {
+    # Rows are dropped by the watermark that closes hours, and not by that of one batch earlier.
+    "spark.sql.streaming.statefulOperator.allowMultiple": "false",
+    # One empty batch at the end closes the last hours; Spark would add one after every batch.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
 
 
-class WatermarkedWindows(IncrementalJob):
+def hourly_counts(deliveries: DataFrame) -> DataFrame:
+    """Count each mail of a stream once, by `window` and band. Closing an hour evicts its state.
+
+    The watermark applies to the end of a row's hour, so a row is dropped only if that is closed.
+    """
+    return (
+        deliveries.withColumn("event_time", shifted("received_at", _HEAD_START_SECONDS))
+        .withWatermark("event_time", f"{LATENESS_SECONDS} seconds")
+        .select(F.window("event_time", "1 hour"), "mail_id", "band", "score")
+        .dropDuplicates(["window", "mail_id"])
+        .groupBy("window", "band")
+        .agg(F.count("*").alias("mail_count"), F.sum("score").alias("score_sum"))
+    )
+
+
+class WatermarkedWindows:
     """Keeps `band_windows` from a stream of `mail_arrivals`, and logs each batch in `progress`.
 
     The watermark is the latest receipt of all earlier batches, less six hours. An hour that ends
-    at or before it is closed for good, and deliveries for it are dropped. Each batch hands only
-    the counted mail of open hours to the next, as `open_mail/<batch>`.
+    at or before it is appended to `closed_hours` for good, and deliveries for it are dropped.
+    `band_windows` is those hours and the open ones, which are read from the state store.
     """
 
     def __init__(
@@ -50,68 +69,106 @@ class WatermarkedWindows(IncrementalJob):
         read_mails: Callable[[], DataFrame],
         weights: Weights = STANDARD_WEIGHTS,
     ):
-        super().__init__(spark, output, "progress", weights=weights)
+        hold_weights_fixed(spark, output, weights)
+        self.spark = spark
+        self.output = output
         self.read_mails = read_mails
-        self.windows = self.side_table("band_windows", key=["window_start", "band"])
-        self.last = Progress()
-        if self.table.exists():
-            self.last = Progress(*self.table.read().agg(F.max(F.struct("*"))).first()[0])
+        self.weights = weights
+        self.inbox = f"{output}/inbox"
+        self.counting_checkpoint = f"{output}/counting-checkpoint"
 
-    def follow(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+    def follow(self, arrivals: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start applying arrivals. Each trigger must take all files that are there."""
-        writer = stream.writeStream.foreachBatch(self._take).trigger(**trigger(every))
-        return writer.start(checkpointLocation=f"{self.output}/checkpoint-from-0")
-
-    def result(self) -> DataFrame:
-        return self.windows.read()
-
-    def update(self, rows: DataFrame, batch: int, place: tuple[int, int] | None = None) -> None:
-        """Apply the scored deliveries of one gateway batch; `place` is its epoch and number."""
-        too_late = _is_closed(self.last.latest_micros)
-        latest = F.greatest(F.max("received_micros"), F.lit(self.last.latest_micros))
-        counts = rows.agg(F.count("*"), F.count_if(too_late), latest).first()
-        progress = Progress(*(place or (0, batch)), *counts)
-
-        counted = rows.where(~too_late).select("window_start", "band", "mail_id", "score")
-        if batch:
-            counted = counted.union(self._open_mail(batch - 1).read())
-        counted, closed = counted.distinct(), _is_closed(progress.latest_micros)
-        totals = counted.groupBy("window_start", "band").agg(
-            F.count("*").alias("mail_count"), F.sum("score").alias("score_sum")
-        )
-        changes = {
-            self._open_mail(batch): counted.where(~closed),
-            self.windows: totals.withColumn("closed", closed),
-        }
-        concurrently(self.spark, lambda table: table.write(changes[table], batch), changes)
-        logged = {name: F.lit(value).cast("long") for name, value in progress._asdict().items()}
-        self.table.write(single_row(self.spark).withColumns(logged), batch)
-        self.last = progress
+        writer = arrivals.writeStream.foreachBatch(self._take).trigger(**trigger(every))
+        return writer.start(checkpointLocation=f"{self.output}/arrivals-checkpoint")
 
     def _take(self, arrivals: DataFrame, epoch: int) -> None:
-        """Score the mail of all new arrivals at once, then apply their batches one by one."""
+        """Score the mail of all new arrivals at once, then count their batches one by one."""
+        staged, delivered = f"{self.output}/staged-{uuid.uuid4().hex}", self._scored(arrivals)
+        try:
+            delivered.hint("rebalance", "batch_no").write.parquet(staged, partitionBy="batch_no")
+            stored = self.spark.read.schema(delivered.schema).parquet(storage.literal_glob(staged))
+            write_table(self._progress(stored, epoch), f"{self.output}/progress/epoch={epoch}")
+            folders = storage.matching(self.spark, staged, "batch_no=*")
+            numbers = sorted(int(folder.rpartition("=")[2]) for folder in folders)
+            stored.limit(0).write.parquet(f"{staged}/batch_no=end")
+            self._count({f"{epoch}-{n}": f"{staged}/batch_no={n}" for n in [*numbers, "end"]})
+        finally:
+            storage.remove(self.spark, staged)
+        write_table(self._windows(), f"{self.output}/band_windows")
+
+    def _scored(self, arrivals: DataFrame) -> DataFrame:
         mails = self.read_mails().where(near_keys(arrivals, "mail_id"))
-        scored = assess(
-            prefilter(mails, arrivals, "mail_id"),
-            utc_hour("received_at").alias("window_start"),
-            F.unix_micros("received_at").alias("received_micros"),
-            weights=self.weights,
-        ).select("mail_id", "window_start", "received_micros", "score", "band")
-        with tidy_scope(self.spark):
-            delivered = lookup(arrivals.select("mail_id", "batch_no"), scored, ["mail_id"])
-            delivered = materialize(delivered.orderBy("batch_no", "mail_id"), "deliveries")
-            numbers = delivered.select("batch_no").distinct().orderBy("batch_no")
-            for (number,) in numbers.toLocalIterator():
-                if (epoch, number) > self.last[:2]:
-                    rows = delivered.where(F.col("batch_no") == number)
-                    self.update(rows, self.table.next_batch, (epoch, number))
-            if not self.table.exists():
-                self.update(delivered, 0, (epoch, 0))
-
-    def _open_mail(self, batch: int) -> Table:
-        return Table(self.spark, f"{self.output}/open_mail/{batch:08d}")
-
-
-def _is_closed(latest_micros: int) -> Column:
-    window_end = F.unix_micros("window_start") + HOUR_SECONDS * MICROS
-    return window_end <= latest_micros - LATENESS_SECONDS * MICROS
+        scored = assess(prefilter(mails, arrivals, "mail_id"), "received_at", weights=self.weights)
+        scored = scored.select("mail_id", "received_at", F.col("score").cast("bigint"), "band")
+        return lookup(arrivals.select("mail_id", "batch_no"), scored, ["mail_id"])
+
+    def _count(self, batches: dict[str, str]) -> None:
+        """Move each named folder into the inbox, unless an earlier run did, and wait for Spark.
+
+        A counted batch leaves only a marker, so no mail id outlives its hour.
+        """
+        moved, counting = [], self._start_counting()
+        try:
+            counting.processAllAvailable()
+            for name, folder in batches.items():
+                if not storage.matching(self.spark, self.inbox, f"{{{name},_counted-{name}}}"):
+                    storage.move(self.spark, folder, f"{self.inbox}/{name}")
+                    moved.append(name)
+                    counting.processAllAvailable()
+        finally:
+            counting.stop()
+        for name in moved:
+            storage.write_text(self.spark, f"{self.inbox}/_counted-{name}", "")
+            storage.remove(self.spark, f"{self.inbox}/{name}")
+
+    def _start_counting(self) -> StreamingQuery:
+        """Start the second stream, in a session of its own and with a state partition per core."""
+        session, cores = self.spark.newSession(), self.spark.sparkContext.defaultParallelism
+        own = _COUNTING_SETTINGS | {"spark.sql.shuffle.partitions": cores}
+        for name, value in (self.spark.conf.getAll | own).items():
+            if session.conf.isModifiable(name):
+                session.conf.set(name, value)
+        storage.make_folder(self.spark, self.inbox)
+        reader = session.readStream.schema(_DELIVERY)
+        deliveries = reader.parquet(storage.literal_glob(self.inbox), recursiveFileLookup=True)
+        return _by_start(hourly_counts(deliveries)).writeStream.start(
+            f"{self.output}/closed_hours", "parquet", checkpointLocation=self.counting_checkpoint
+        )
+
+    def _windows(self) -> DataFrame:
+        closed = read_table(self.spark, f"{self.output}/closed_hours")
+        state = self.spark.read.load(self.counting_checkpoint, "statestore")
+        still_open = _by_start(state.select("key.*", "value.*")).withColumn("closed", F.lit(False))
+        return closed.withColumn("closed", F.lit(True)).union(still_open)
+
+    def _progress(self, delivered: DataFrame, epoch: int) -> DataFrame:
+        """For each batch, its deliveries and how many of them meet a closed hour.
+
+        Spark reports the same number of dropped rows, but a stop could lose its report.
+        """
+        before = F.lit(None).cast("timestamp")
+        if epoch:
+            log = read_table(self.spark, f"{self.output}/progress").where(F.col("epoch") < epoch)
+            before = log.select(F.max("latest_receipt")).scalar()
+        hours = delivered.groupBy("batch_no", utc_hour("received_at").alias("hour")).agg(
+            F.count("*").alias("deliveries"), F.max("received_at").alias("latest")
+        )
+        # This window sees one row per batch and hour.
+        earlier = Window.orderBy("batch_no").rangeBetween(Window.unboundedPreceding, -1)
+        watermark = shifted(F.greatest(F.max("latest").over(earlier), before), -LATENESS_SECONDS)
+        is_closed = shifted("hour", HOUR_SECONDS) <= F.col("watermark")
+        return (
+            hours.withColumn("watermark", watermark)
+            .groupBy("batch_no", "watermark")
+            .agg(
+                total("deliveries").alias("delivered_count"),
+                total("deliveries", where=is_closed).alias("dropped_count"),
+                F.max("latest").alias("latest_receipt"),
+            )
+        )
+
+
+def _by_start(counts: DataFrame) -> DataFrame:
+    start = shifted("window.start", -_HEAD_START_SECONDS).alias("window_start")
+    return counts.select(start, "*").drop("window")

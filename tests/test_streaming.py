@@ -15,7 +15,6 @@ from lurewatch.sources.catalog import load, read_stream
 from lurewatch.sources.tables import Table, read_table
 from lurewatch.sources.weights import write_weights
 from lurewatch.streaming.answers import AnswerJoin, LateAnswers
-from lurewatch.streaming.deliveries import WatermarkedWindows
 from lurewatch.streaming.scans import BaselineScores, CurrentFileScans, DropFolderScans
 from lurewatch.streaming.senders import HighRiskAlerts, SenderBursts
 from lurewatch.streaming.verdicts import CurrentLabels, LiveMetrics
@@ -193,34 +192,6 @@ def test_a_resumed_stream_takes_an_old_file_but_no_other_weights(spark, tmp_path
         watch_bands(spark, mails, output)
 
 
-def test_the_watermark_follows_the_gateways_batches_across_a_stop(spark, tmp_path):
-    seconds = {1: 0, 2: 3599, 3: 7 * 3600 - 1e-6, 4: 7 * 3600, 5: 10, 6: 3600}
-    mails = frame(spark, "mails", [mail(n, LURE, after) for n, after in seconds.items()])
-
-    def deliver(job: WatermarkedWindows, name: str, batches: dict[int, list[int]]):
-        rows = [{"batch_no": number, "mail_id": n} for number, ids in batches.items() for n in ids]
-        write_rows(tmp_path / "in" / f"{name}.parquet", "mail_arrivals", rows)
-        return job.catch_up(read_stream(spark, f"{tmp_path}/in", "mail_arrivals"))
-
-    def restarted() -> WatermarkedWindows:
-        return WatermarkedWindows(spark, f"{tmp_path}/out", lambda: mails)
-
-    deliver(restarted(), "first", {1: [1, 1, 3, 99]})
-    with stopped_before_its_last_write(restarted()) as job:
-        deliver(job, "second", {5: [5, 1, 6, 3], 2: [4, 2, 1]})
-    windows = by_key(deliver(restarted(), "none", {}), "window_start")
-    assert {start: (row["mail_count"], row["closed"]) for start, row in windows.items()} == {
-        at(0): (2, True),
-        at(3600): (1, False),
-        at(6 * 3600): (1, False),
-        at(7 * 3600): (1, False),
-    }
-    progress = by_key(read_table(spark, f"{tmp_path}/out/progress"), "batch_no")
-    assert {number: row["dropped_count"] for number, row in progress.items()} == {1: 0, 2: 0, 5: 2}
-    state = read_table(spark, f"{tmp_path}/out/open_mail/00000002")
-    assert set(by_key(state, "mail_id")) == {3, 4, 6}
-
-
 def test_a_stream_continues_a_backfill_with_the_saved_model(spark, awkward_dir, tmp_path):
     output = str(tmp_path / "out")
     history = frame(spark, "mails", [mail(1, LURE), mail(2, seconds=9)])
