@@ -1,26 +1,38 @@
-"""Put the lines of CSV files together into records, with many tasks to a file.
+"""Put the lines of CSV files together into records in the tasks that read them, many to a file.
 
 A task cannot tell whether its block begins inside a quoted field. But a line either keeps that
-state, flips it, or settles it whatever it was, and so does a whole block. The state before any
-line therefore follows from a window over its block and a much smaller one over the blocks.
+state, flips it, or settles it whatever it was, and so does a whole block. A first pass reports only
+that effect of each block. The second then knows every block's state and assembles its records. All
+that is exchanged of the text is each block's first record and the pieces that cross its borders.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+import sys
+from collections.abc import Callable, Iterable, Iterator
+from itertools import batched, chain, groupby
+from operator import itemgetter
+
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from lurewatch.functions import delimited
 from lurewatch.functions.text import decode_utf8
 from lurewatch.operators.datasets import with_layout
 from lurewatch.operators.frames import pin
-from lurewatch.operators.joins import lookup
 from lurewatch.operators.ordering import with_position
 from lurewatch.sources.scratch import materialize
 
-_BLOCK = ["path", "block"]
+# A block is named by a hash of its file's path, and by its first byte.
+_BLOCK = ["file", "block"]
 
 # Spark's line reader drops a byte order mark without a trace.
 _BYTE_ORDER_MARK_BYTES = 3
 
+_ROWS_PER_BATCH = 2000
+
 
 def assemble_records(lines: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The listed files, and their records with `dataset_id`, `layout` and `row_no` from 1.
@@ -28,114 +40,141 @@ def assemble_records(lines: DataFrame, listed: DataFrame) -> tuple[DataFrame, Da
     Files are numbered from 0 by path, so no number depends on how they were cut into blocks. They
     come as `dataset_files` rows whose content is only the header line, and is null for a file that
     could not be read to its end.
+
+    Two tables are broadcast. Each has at most a few numbers per block, which is less than the list
+    of blocks that Spark keeps to schedule the scan.
     """
     fragments = materialize(_fragments(lines), "csv-fragments")
     blocks = materialize(_blocks(fragments), "csv-blocks")
     is_whole = F.col("bytes_read") >= F.col("length") - _BYTE_ORDER_MARK_BYTES
     files = (
         with_position(listed, [], ["path"])
-        .join(blocks.where("block = 0"), "path", "left")
+        .withColumn("file", F.xxhash64("path"))
+        .join(blocks.where("block = 0"), "file", "left")
         .select(
+            "file",
             F.col("position").alias("dataset_id"),
             "path",
             F.when(is_whole | (F.col("length") == 0), F.concat_ws("", "header")).alias("content"),
         )
     )
     files = materialize(files, "csv-files")
-    readable = with_layout(blocks).join(files.where("content IS NOT NULL").drop("content"), "path")
-    rest = F.when(F.col("number") == F.col("n_records"), F.col("rest"))
-    records = lookup(fragments.where("number > 0"), readable, _BLOCK).select(
-        "dataset_id",
-        "layout",
-        (F.col("earlier") + F.col("number") - 1).alias("row_no"),
-        F.concat_ws("\n", "text", rest).alias("record"),
+    readable = with_layout(blocks).join(files.where("content IS NOT NULL"), "file")
+    numbering = F.broadcast(readable.select(*_BLOCK, "dataset_id", "layout", "earlier"))
+    inner = fragments.where("number > 0 AND block_bytes IS NULL").join(numbering, _BLOCK)
+    last = readable.where("n_records > 0").withColumnsRenamed(
+        {"n_records": "number", "last_record": "record"}
     )
-    return files, records.where("row_no > 0")
+    shown = ("dataset_id", "layout", "earlier + number - 1 AS row_no", "record")
+    records = inner.selectExpr(*shown).union(last.selectExpr(*shown))
+    return files.drop("file"), records.where("row_no > 0")
 
 
 def _fragments(lines: DataFrame) -> DataFrame:
-    """The `text` of each record as far as it lies in one block, and the `bytes` read for it.
+    """Each `record` as far as it lies in one block. The block's last one has its `block_bytes`.
 
     `number` counts a block's records from 1; number 0 continues a record of an earlier block.
     """
-    line, in_block = F.col("line"), Window.partitionBy(*_BLOCK).orderBy("segment")
-    decoded = pin(lines, line=decode_utf8(F.col("content")), bytes=F.octet_length("content") + 1)
-    effects = pin(
-        decoded.drop("content"),
-        from_outside=delimited.ends_in_quotes(line),
-        from_inside=delimited.ends_in_quotes(F.concat(F.lit('"'), line)),
-    )
-    lines = _with_state_before(effects, in_block)
-    block_effects = lines.groupBy(*_BLOCK).agg(
-        F.max_by(_after(F.col("if_outside")), "segment").alias("from_outside"),
-        F.max_by(_after(F.col("if_inside")), "segment").alias("from_inside"),
-    )
-    entries = _with_state_before(block_effects, Window.partitionBy("path").orderBy("block"))
-    inside = F.when(F.col("entered_inside"), F.col("if_inside")).otherwise(F.col("if_outside"))
-    text = F.when(_after(inside), line).otherwise(F.regexp_replace(line, r"\r\z", ""))
+    line = F.col("line")
+    lines = pin(lines.withColumn("file", F.xxhash64("path")), line=decode_utf8(F.col("content")))
+    effect = {
+        "from_outside": delimited.ends_in_quotes(line),
+        "from_inside": delimited.ends_in_quotes(F.concat(F.lit('"'), line)),
+    }
+    lines = lines.withColumns(effect)
+    # A block's effect is filed under the block that it leads into.
+    followed = lines.dropna(subset="next_block").selectExpr("file", "next_block AS block", *effect)
+    effects = _map_blocks(followed, _joint_effect, "from_outside boolean, from_inside boolean")
+    entered = lines.join(F.broadcast(_entered_inside(effects)), _BLOCK, "left")
+    entered = entered.select(*_BLOCK, "inside", "line", F.octet_length("content") + 1, *effect)
+    return _map_blocks(entered, _assemble, "number long, record string, block_bytes long")
+
+
+def _entered_inside(effects: DataFrame) -> DataFrame:
+    """The blocks that begin in quotes: in the state that was last settled, and flipped since."""
+    so_far = Window.partitionBy("file").orderBy("block")
+    from_outside, from_inside, flipped = map(F.col, ("from_outside", "from_inside", "flipped"))
+    settling = F.when(from_outside == from_inside, from_outside != flipped)
+    settled = F.coalesce(F.last(settling, ignorenulls=True).over(so_far), F.lit(False))
     return (
-        lines.join(entries.select(*_BLOCK, F.col("if_outside").alias("entered_inside")), _BLOCK)
-        .withColumn("text", F.when(inside | (text != ""), text))
-        .withColumn("number", F.count_if(~inside & F.isnotnull("text")).over(in_block))
-        .groupBy(*_BLOCK, "number")
-        .agg(_joined("segment", "text").alias("text"), F.sum("bytes").alias("bytes"))
+        effects.withColumn("flipped", F.count_if(from_outside & ~from_inside).over(so_far) % 2 == 1)
+        .select(*_BLOCK, (settled != flipped).alias("inside"))
+        .where("inside")
     )
 
 
 def _blocks(fragments: DataFrame) -> DataFrame:
-    """Per block: its records, the `earlier` ones, the `rest` of its last one, and file totals."""
+    """Per block: `n_records`, the `earlier` ones, its whole `last_record`, and file totals."""
 
-    def text_of(number: int) -> Column:
-        return F.get(F.collect_list(F.when(F.col("number") == number, F.col("text"))), 0)
+    def record_where(condition: str) -> Column:
+        return F.max(F.when(F.expr(condition), F.col("record")))
 
-    file = Window.partitionBy("path")
+    file = Window.partitionBy("file")
     blocks = (
-        fragments.groupBy(*_BLOCK)
+        fragments.where("number <= 1 OR block_bytes IS NOT NULL")
+        .groupBy(*_BLOCK)
         .agg(
             F.max("number").alias("n_records"),
-            F.sum("bytes").alias("bytes"),
-            text_of(0).alias("continuation"),
-            text_of(1).alias("first_text"),
+            F.max("block_bytes").alias("bytes"),
+            record_where("number = 0").alias("continuation"),
+            record_where("number = 1").alias("first"),
+            record_where("number > 0 AND block_bytes IS NOT NULL").alias("last"),
         )
         .withColumn("through", F.sum("n_records").over(file.orderBy("block")))
         .withColumn("earlier", F.col("through") - F.col("n_records"))
     )
-    rests = blocks.groupBy("path", F.col("earlier").alias("through")).agg(
-        _joined("block", "continuation").alias("rest")
-    )
-    first_record = F.concat_ws("\n", "first_text", F.when(F.col("n_records") == 1, F.col("rest")))
-    has_header = (F.col("earlier") == 0) & (F.col("n_records") > 0)
-    return blocks.join(rests, ["path", "through"], "left").select(
+    pieces = F.sort_array(F.collect_list(F.struct("block", "continuation")))["continuation"]
+    rests = blocks.groupBy("file", F.col("earlier").alias("through")).agg(pieces.alias("rest"))
+    last_record = F.concat_ws("\n", "last", "rest")
+    first_record = F.when(F.col("n_records") == 1, last_record).otherwise(F.col("first"))
+    return blocks.join(rests, ["file", "through"], "left").select(
         *_BLOCK,
         "n_records",
         "earlier",
-        "rest",
-        F.max(F.when(has_header, first_record)).over(file).alias("header"),
+        last_record.alias("last_record"),
+        F.max(F.when(F.col("earlier") == 0, first_record)).over(file).alias("header"),
         F.sum("bytes").over(file).alias("bytes_read"),
     )
 
 
-def _with_state_before(rows: DataFrame, in_order: WindowSpec) -> DataFrame:
-    """Add whether each row begins in quotes, `if_outside` or `if_inside` them at the start.
+def _map_blocks(
+    lines: DataFrame, rows_of: Callable[[Iterable[tuple]], Iterable[tuple]], columns: str
+) -> DataFrame:
+    """Turn the lines of each block, which a task reads in order, into rows of other columns."""
+    schema = StructType.fromDDL(f"file long, block long, {columns}")
+    arrow_schema = to_arrow_schema(schema)
 
-    A row begins in the state that was last settled, flipped by the rows since.
-    """
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    from_outside, from_inside, flipped = map(F.col, ("from_outside", "from_inside", "flipped"))
-    settling = F.when(from_outside == from_inside, from_outside != flipped)
-    return (
-        rows.withColumn("flipped", F.count_if(from_outside & ~from_inside).over(earlier) % 2 == 1)
-        .withColumn("settled", F.last(settling, ignorenulls=True).over(earlier))
-        .withColumn("if_outside", F.coalesce("settled", F.lit(False)) != flipped)
-        .withColumn("if_inside", F.coalesce("settled", F.lit(True)) != flipped)
-    )
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lists = ([part.to_numpy(zero_copy_only=False).tolist() for part in b] for b in batches)
+        blocks = groupby(chain.from_iterable(zip(*some) for some in lists), itemgetter(0, 1))
+        rows = ((*block, *row) for block, its_lines in blocks for row in rows_of(its_lines))
+        for some in batched(rows, _ROWS_PER_BATCH):
+            yield pa.record_batch(list(zip(*some, strict=True)), arrow_schema)
+
+    return lines.mapInArrow(run, schema)
+
+
+def _joint_effect(lines: Iterable[tuple]) -> Iterator[tuple]:
+    if_outside, if_inside = False, True
+    for _, _, *after in lines:
+        if_outside, if_inside = after[if_outside], after[if_inside]
+    yield if_outside, if_inside
 
 
-def _after(begins_inside: Column) -> Column:
-    return F.when(begins_inside, F.col("from_inside")).otherwise(F.col("from_outside"))
+def _assemble(lines: Iterable[tuple]) -> Iterator[tuple]:
+    number, held, n_bytes, ends_inside = 0, [], 0, None
+    for _, _, entered_inside, line, size, *after in lines:
+        begins_inside = bool(entered_inside) if ends_inside is None else ends_inside
+        ends_inside, n_bytes = after[begins_inside], n_bytes + size
+        text = line if ends_inside else line.removesuffix("\r")
+        if begins_inside:
+            held.append(text)
+        elif text:
+            if held:
+                yield number, "\n".join(held), None
+            number, held = number + 1, [text]
+    yield number, "\n".join(held) if held else None, n_bytes
 
 
-def _joined(order: str, text: str) -> Column:
-    """Aggregate: the texts that are not null as lines in order, or null if there are none."""
-    in_order = F.sort_array(F.collect_list(F.struct(order, text)))[text]
-    return F.when(F.count(text) > 0, F.array_join(in_order, "\n"))
+# The helpers travel with the task, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

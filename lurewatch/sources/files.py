@@ -93,11 +93,14 @@ def list_csv(spark: SparkSession, source: str) -> DataFrame:
 
 
 def read_csv_lines(spark: SparkSession, source: str) -> DataFrame:
-    """CSV files as rows (path, block, segment, content), one per line, however large they are.
+    """CSV files as rows (path, block, next_block, content), one per line, however large they are.
 
-    `block` and `segment` order the rows of a file. What cannot be read is left out.
+    A task yields the rows of a block in order. `next_block` is null in a file's last block. What
+    cannot be read is left out.
     """
-    return _segments(spark, source, "csv", "\n", F.monotonically_increasing_id().alias("segment"))
+    end = F.col("_metadata.file_block_start") + F.col("_metadata.file_block_length")
+    next_block = F.when(end < F.col("_metadata.file_size"), end).alias("next_block")
+    return _segments(spark, source, "csv", "\n", next_block)
 
 
 def _binary_files(spark: SparkSession, source: str, extension: str) -> DataFrame:

@@ -2,18 +2,21 @@
 
 import csv
 import random
+from collections import Counter
 
 import pytest
 
 from lurewatch.jobs.ingest import ingest_csv
-from lurewatch.jobs.inputs import read_labelled
+from lurewatch.jobs.inputs import read_csv, read_labelled
 from lurewatch.operators.datasets import parse_csv_files
 from lurewatch.plans import raw
+from lurewatch.sources.scratch import materialize
 from lurewatch.sources.tables import read_table
 from tests import brute_force
 from tests.support import (
     assert_same_rows,
     frame,
+    plan_nodes,
     rows_of,
     stored_rows,
     write_rows,
@@ -86,6 +89,25 @@ def test_rows_and_ids_do_not_depend_on_the_size_of_blocks(spark, tmp_path, confi
     assert [(row["text_id"], row["text"] or None) for row in rows] == expected
 
 
+def test_only_the_borders_of_blocks_are_exchanged(
+    spark, tmp_path, as_if_large, configure, monkeypatch
+):
+    (tmp_path / "set.csv").write_text("text,label\n" + '"two\nlines",1\nplain,0\n' * 10_000)
+    configure({"spark.sql.files.maxPartitionBytes": 50_005, "spark.sql.adaptive.enabled": False})
+    steps = []
+
+    def recording(rows, purpose: str):
+        steps.append(rows)
+        return materialize(rows, purpose)
+
+    monkeypatch.setattr("lurewatch.operators.csv_lines.materialize", recording)
+    _, records = read_csv(spark, str(tmp_path / "set.csv"))
+    assert Counter(row.text for row in records.collect()) == {"two\nlines": 10_000, "plain": 10_000}
+    assert all(step.collect() for step in steps)
+    exchanges = [node for step in [*steps, records] for node in plan_nodes(step, "Exchange")]
+    assert 0 < max(node.metrics().apply("shuffleRecordsWritten").value() for node in exchanges) <= 5
+
+
 def test_table_dataset_needs_only_text_and_label(spark, tmp_path):
     rows = [{"text": "b", "label": 1}, {"text": "a", "label": 0}]
     path = write_rows(tmp_path / "set.parquet", "text string, label bigint", rows)
