@@ -1,100 +1,52 @@
 """Risk factors that users define as rows: (factor, field_name, terms, weight)."""
 
-from collections.abc import Iterator
-from itertools import chain, groupby, islice
-
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lurewatch.functions import risk
-from lurewatch.functions.terms import contains_any, string_array
-from lurewatch.operators.frames import once_per_mail, pin, spread, union_all
+from lurewatch.operators.dictionaries import searched_texts, with_hits
+from lurewatch.operators.frames import spread
 from lurewatch.operators.scoring import with_heuristic_factors
-from lurewatch.sources.scratch import materialize
 
 TEXT_FIELDS = ("subject", "body_text", "sender", "reply_to")
 LIST_FIELDS = {"link": "links", "filename": "attachments.filename"}
 
-# Terms are compiled into the scan. More than this many are applied in several passes.
-TERMS_PER_PASS = 500
-
-_HIT = "struct<factor: string, weight: bigint>"
-
 
 def dead_factors(factors: DataFrame) -> DataFrame:
     """The factors that can never fire, each with the `reason`."""
     return factors.withColumn("reason", _flaw()).where(F.col("reason").isNotNull())
 
 
-def score_with_custom_factors(
-    mails: DataFrame, factors: DataFrame, terms_per_pass: int = TERMS_PER_PASS
-) -> DataFrame:
-    """Each mail's standard score, the custom factors that fire on it, and the combined score."""
-    passes = _passes(factors, terms_per_pass)
-    first, second = next(passes, []), next(passes, None)
-    if second is None:
-        hits = _hits(mails, first)
-    else:
-        all_passes = chain([first, second], passes)
-        hits = (
-            union_all(materialize(_hits(mails, rules), "custom-hits") for rules in all_passes)
-            .groupBy("mail_id", "base_score")
-            .agg(F.array_distinct(F.flatten(F.collect_list("hits"))).alias("hits"))
-        )
+def score_with_custom_factors(mails: DataFrame, factors: DataFrame) -> DataFrame:
+    """Each mail's standard score, the custom factors that fire on it, and the combined score.
+
+    All terms are searched for at once, however many there are.
+    """
+    dictionary = (
+        factors.where(_flaw().isNull())
+        .withColumn("term", F.explode("terms"))
+        .selectExpr("field_name AS field", "lower(term) AS term", "struct(factor, weight) AS entry")
+    )
+    texts = searched_texts(
+        **{name: F.array(F.lower(name)) for name in TEXT_FIELDS},
+        **{name: F.transform(items, F.lower) for name, items in LIST_FIELDS.items()},
+    )
+    judged = with_heuristic_factors(spread(mails))
+    rows = judged.select("mail_id", risk.score().alias("base_score"), texts.alias("texts"))
     points = F.aggregate("hits", F.col("base_score").cast("bigint"), lambda n, hit: n + hit.weight)
-    return hits.select(
+    scores = with_hits(rows, dictionary, "mail_id").select(
         "mail_id",
         "base_score",
-        F.array_join(F.sort_array("hits.factor"), ", ").alias("fired"),
+        F.array_join("hits.factor", ", ").alias("fired"),
         risk.capped(points).alias("score"),
-    ).withColumn("band", risk.band(F.col("score")))
-
-
-def _search_terms() -> Column:
-    given = F.filter("terms", lambda term: term != "")
-    return F.array_distinct(F.transform(given, lambda term: F.lower(term)))
+    )
+    return scores.withColumn("band", risk.band(F.col("score")))
 
 
 def _flaw() -> Column:
+    has_term = F.exists("terms", lambda term: term != "").eqNullSafe(True)
     return (
         F.when(~F.col("field_name").isin(*TEXT_FIELDS, *LIST_FIELDS), "unknown_field")
         .when(F.col("weight").isNull(), "no_weight")
-        .when(F.col("terms").isNull() | (F.size(_search_terms()) == 0), "no_terms")
+        .when(~has_term, "no_terms")
     )
-
-
-def _passes(factors: DataFrame, size: int) -> Iterator[list[Row]]:
-    """The live factors' terms in lists of bounded length, fetched as they are needed."""
-    live = factors.where(_flaw().isNull())
-    rules = live.select("factor", "field_name", "weight", F.explode(_search_terms()).alias("term"))
-    rows = rules.toLocalIterator()
-    while chunk := list(islice(rows, size)):
-        yield chunk
-
-
-def _hits(mails: DataFrame, rules: list[Row]) -> DataFrame:
-    hits = [
-        F.when(_matches(field, [rule.term for rule in group]), F.struct(F.lit(name), F.lit(weight)))
-        for (name, field, weight), group in groupby(sorted(rules), lambda rule: rule[:3])
-    ]
-    judged = with_heuristic_factors(spread(mails))
-    if rules:
-        fields = sorted({rule.field_name for rule in rules})
-        judged = pin(judged, **{f"_{field}": _lowered(field) for field in fields})
-    fired = F.array_compact(F.array(*(hit.cast(_HIT) for hit in hits)).cast(f"array<{_HIT}>"))
-    return once_per_mail(
-        judged.select("mail_id", risk.score().alias("base_score"), fired.alias("hits"))
-    )
-
-
-def _lowered(field: str) -> Column:
-    if field in TEXT_FIELDS:
-        return F.lower(field)
-    return F.transform(LIST_FIELDS[field], lambda item: F.lower(item))
-
-
-def _matches(field: str, terms: list[str]) -> Column:
-    if field in TEXT_FIELDS:
-        return contains_any(f"_{field}", terms)
-    wanted = string_array(terms)
-    return F.exists(f"_{field}", lambda item: F.exists(wanted, lambda term: item.contains(term)))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lurewatch.jobs import scan
 from lurewatch.operators import corpus, hosts, networks, senders, sketches, triage
+from lurewatch.operators.borrowed_names import borrowed_names
 from lurewatch.operators.lookalikes import lookalike_domains
 from lurewatch.sources.catalog import load, load_all, table_path
 from lurewatch.sources.scratch import scratch_path
@@ -54,6 +55,11 @@ def display_name_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     return senders.borrowed_names(load(spark, data_dir, "mails"))
 
 
+def borrowed_sender_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mail whose text names any of the corpus's known senders, but comes from another domain."""
+    return borrowed_names(load(spark, data_dir, "mails"))
+
+
 def lookalike_sender_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Domains of delivered or held mail that are one edit away from a trusted sender's."""
     return lookalike_domains(*load_all(spark, data_dir, "mails", "held_mails", "verdicts"))

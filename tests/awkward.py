@@ -50,7 +50,7 @@ FILLERS = [
     "ÉTÉ ПРИВЕТ straße",
     "act\N{NO-BREAK SPACE}now ur\N{ZERO WIDTH SPACE}gent",
     "\r\n\t \N{EM SPACE}" * 6,
-    "under_bank 7irs",
+    "under_bank 7irs Parcel Desk",
     "it's 100% ${odd} \\n",
     NOTE,
 ]

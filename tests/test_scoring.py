@@ -138,9 +138,10 @@ def test_metrics_without_positives_or_subtypes(spark):
     assert measure_subtypes(rows, "guess").isEmpty()
 
 
-def test_custom_factors_give_the_same_result_in_several_passes(spark, awkward_dir):
+def test_custom_factors_give_the_same_result_by_the_index_join(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr("lurewatch.operators.dictionaries.MAX_AUTOMATON_BYTES", 0)
     mails, factors = load_all(spark, awkward_dir, "mails", "custom_factors")
-    scores = custom_factors.score_with_custom_factors(mails, factors, terms_per_pass=4)
+    scores = custom_factors.score_with_custom_factors(mails, factors)
     assert_same_rows(scores, sql_rows(awkward_dir, "custom_factor_score"))
 
 
