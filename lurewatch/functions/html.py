@@ -11,10 +11,19 @@ _CODE_BLOCK = rf"(?is)<({'|'.join(_CODE_TAGS)})[^>]*+>.*?</\1>"
 # A mark that no text holds once its escape characters are quoted.
 _ESCAPE, _QUOTED_ESCAPE, _MARK = "\x1b", "\x1b0", "\x1b1"
 
+_LINE_BREAK = rf"[bB][rR][{SPACE_CLASS}]*+/?>"
+
+# In a tidy page every script and style is closed, and outside them every '<' opens a tag that holds
+# no other. Nothing overlaps there, so one pass can delete all but the line breaks.
+_CLOSED_CODE = rf"({'|'.join(_CODE_TAGS)})[^>]*+>(?:[^<]++|<(?!/\1>))*+</\1>"
+_PLAIN_TAG = rf"(?!{'|'.join(_CODE_TAGS)})[^<>]++>"
+_TIDY_PAGE = rf"(?i)\A[^<]*+(?:<(?:{_PLAIN_TAG}|{_CLOSED_CODE})[^<]*+)*+\z"
+_TIDY_MARKUP = rf"(?i)<(?:{_CLOSED_CODE}|(?!{_LINE_BREAK})[^>]++>)"
+
 # Patterns and their replacements, applied in turn: line breaks, then all other tags. The last one
 # keeps an unclosed rest in one step, or a run of '<' would take quadratic time.
 _TAG_RULES = (
-    (rf"<[bB][rR][{SPACE_CLASS}]*+/?>", "\n"),
+    (f"<{_LINE_BREAK}", "\n"),
     (r"<(?=[^>])(?:[^>]++>|(?<=(<))([^>]++))", "$1$2"),
 )
 
@@ -24,10 +33,11 @@ _ANCHOR = r"""(?i)<a\s[^<>]*?\bhref\s*=\s*["']?([^\s"'<>]++)[^<>]*+>((?:[^<]++|<
 
 def strip_html(html: Column | str) -> Column:
     """Delete scripts, styles and tags. Entities, case and white space stay as they are."""
-    html = _without_code(html)
+    quickly = F.regexp_replace(F.regexp_replace(html, _TIDY_MARKUP, ""), *_TAG_RULES[0])
+    carefully = _without_code(html)
     for pattern, replacement in _TAG_RULES:
-        html = F.regexp_replace(html, pattern, replacement)
-    return html
+        carefully = F.regexp_replace(carefully, pattern, replacement)
+    return F.when(F.rlike(html, F.lit(_TIDY_PAGE)), quickly).otherwise(carefully)
 
 
 def anchors(html: Column | str) -> Column:

@@ -4,6 +4,9 @@ Typed `from_json` coerces, reading 5 as "5", and VARIANT refuses objects with a
 every JSON string gets a leading tag before the fields are read as text, and only what carries the
 tag afterwards was a string. Each function takes the names of columns that hold the results of the
 steps before it.
+
+Spark's parser reads 1000 levels of nesting, as RFC 8259 allows. One is used here, so a reply with
+more than 999 is 'not_json'. Keys and numbers may have any length.
 """
 
 from pyspark.sql import Column
@@ -23,6 +26,12 @@ _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'fal
 _TAG = "s"
 _REST_OF_STRING = r'(?:[^"\\]++|\\(?s:.))*+"?'
 
+# Spark's parser refuses a key longer than this. Those of the graph stay under 200 characters,
+# even if every letter is escaped.
+_LONGEST_KEY = 50_000
+_VALID_CONTENT = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
+_LONG_KEY = rf'(")(?={_VALID_CONTENT}"\s*+:)(?:[^"\\]|\\.){{200}}(?:[^"\\]++|\\.)*+(")'
+
 
 def fence_kind(reply: str) -> Column:
     """Which code fence holds the payload: 'json', 'plain' or 'none'."""
@@ -49,6 +58,12 @@ def tagged(payload: Column) -> Column:
     return F.regexp_replace(shortened, f'"({_REST_OF_STRING})', f'"{_TAG}$1')
 
 
+def without_long_keys(payload: str) -> Column:
+    """A tagged payload whose overlong keys are emptied, unless they are malformed."""
+    emptied = F.regexp_replace(payload, f'{_LONG_KEY}|("{_REST_OF_STRING})', "$1$2$3")
+    return F.when(F.octet_length(payload) > _LONGEST_KEY, emptied).otherwise(F.col(payload))
+
+
 def untyped_fields(payload: str) -> Column:
     """The five graph fields of a tagged payload as text. Of a repeated key the last counts."""
     schema = ", ".join(f"{_TAG}{name} string" for name in GRAPH_FIELDS)

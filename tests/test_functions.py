@@ -96,6 +96,12 @@ def test_strip_html_on_every_short_run_of_broken_tags(spark):
     assert apply_to(spark, strip_html, pages) == list(map(brute_force.without_tags, pages))
 
 
+def test_strip_html_on_every_short_run_of_whole_tags(spark):
+    pieces = ["<SCRIPTs a>", "</script>", "<style>", "</Style>", "<BR\n/>", "<br a>", "<>", "b>"]
+    pages = ["".join(run) for length in range(6) for run in product(pieces, repeat=length)]
+    assert apply_to(spark, strip_html, pages) == list(map(brute_force.without_tags, pages))
+
+
 def test_strip_html_is_not_stalled_by_unclosed_tags(spark):
     # Made-up hostile pages of about a megabyte each.
     cases = {

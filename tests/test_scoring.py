@@ -153,3 +153,23 @@ def test_custom_factors_that_can_never_fire(spark, awkward_dir):
         "no_weight": "no_weight",
         "wrong_field": "unknown_field",
     }
+
+
+def test_extra_keys_of_any_length_and_nesting_up_to_the_limit(spark):
+    def with_extra(key: str, value: str = "1") -> str:
+        return f'{{"{key}" : {value}, {reply(requested_action="x" * 300)[1:]}'
+
+    # Made-up replies at the limits of the parser.
+    long = "k" * 60_000
+    statuses = {
+        with_extra(long): "valid",
+        with_extra("a", f'{{"{long}\\u00e9\\"": "{long}"}}'): "valid",
+        with_extra(long + "\\q"): "not_json",
+        with_extra(long + "\n"): "not_json",
+        with_extra("deep", "[" * 998 + "]" * 998): "valid",
+        with_extra("deep", "[" * 999 + "]" * 999): "not_json",
+    }
+    calls = frame(spark, "model_responses", [call(n, 1, text) for n, text in enumerate(statuses)])
+    judged = rows_of(answers.with_validation(calls).orderBy("response_id"))
+    assert [row["status"] for row in judged] == list(statuses.values())
+    assert judged[0]["graph"]["requested_action"] == "x" * 300
