@@ -1,12 +1,13 @@
 """Results worked out by hand, at the boundaries of each query's rules. All mail is made up."""
 
+from datetime import date
 from itertools import product
 
 import pytest
 
 from lurewatch.lexicon import FACTOR_NAMES
 from lurewatch.operators.lookalikes import one_edit_apart
-from lurewatch.plans import insights, model, quality, scores, tuning
+from lurewatch.plans import insights, model, quality, scores, signals, tuning
 from lurewatch.schemas import TABLES
 from tests.support import LURE, NOTE, assert_same_rows, at, call, frame, mail, reply, write_rows
 
@@ -239,3 +240,94 @@ def test_edits_between_all_short_names(spark, as_if_large):
     domains = frame(spark, "name string", [{"name": name} for name in names])
     found = one_edit_apart(domains.toDF("sender_domain"), domains.toDF("trusted_domain"))
     assert sorted(map(tuple, found.collect())) == sorted(expected)
+
+
+def test_a_mismatch_needs_two_readable_domains_that_differ(expect):
+    headers = [
+        ('"a@decoy.example <a@decoy.example>" <Ann@Home.example>', "x@HOME.example", "<>"),
+        (" ann@home.example ", "<x@mail.home.example>", "<b@other.example>"),
+        ("a@b@home.example", "x@other.example", "b@third.example"),
+    ]
+    mails = [mail(n, sender=s, reply_to=r, return_path=b) for n, (s, r, b) in enumerate(headers)]
+    ann = "ann@home.example", "home.example"
+    rows = [
+        (0, *ann, "x@home.example", "home.example", None, False, False),
+        (1, *ann, "x@mail.home.example", "mail.home.example", "other.example", True, True),
+        (2, None, None, "x@other.example", "other.example", "third.example", False, False),
+    ]
+    expect(signals.sender_domain_mismatch, rows, mails=mails * 2)
+
+
+def test_a_signal_is_embedded_only_if_it_never_stands_free(expect):
+    bodies = ["three", "three (HR)", "hr_ 7hr hré", f"{LURE} hr hr"]
+    mails = [mail(n, body) for n, body in enumerate([*bodies, NOTE])]
+    rows = [("authority", "hr", 4, 0.8, 1, 2), ("urgency", "urgent", 1, 0.2, 1, 0)]
+    rows += [("authority", term, 1, 0.2, 1, 0) for term in ("security", "security team")]
+    expect(insights.signal_frequency, rows, mails=mails * 2)
+
+
+def test_a_host_counts_every_link_but_each_mail_and_sender_once(expect):
+    mails = [
+        mail(1, f"{FLAGGED} http://A.example/LOGIN http://user@a.example:81/x", 5),
+        mail(2, "http://a.example. http://secure.a.example", 9, sender="Ann <ANN@home.example>"),
+        mail(3, "http://a.example http://b.example http://:80", 2, sender=""),
+    ]
+    rows = [
+        ("a.example", 4, 1, 3, 1, 1, at(2), at(9)),
+        ("secure.a.example", 1, 1, 1, 0, 1, at(9), at(9)),
+        ("b.example", 1, 0, 1, 0, 0, at(2), at(2)),
+    ]
+    expect(insights.link_hosts, rows, mails=mails * 2)
+
+
+def test_a_senders_riskiest_mail_is_the_latest_and_then_the_lowest(expect):
+    mails = [mail(1, LURE), mail(2, LURE, 9), mail(3, LURE, 9, reply_to="x@other.example")]
+    mails += [mail(4, LOW, 20, mailbox_id=2), mail(5, sender="A <ANN@home.example>"), mail(6)]
+    rows = [("ann@home.example", 6, 2, 3, 1, 55.0, 65.0, 2, at(0), at(20))]
+    expect(insights.sender_risk_profile, rows, mails=[*mails, mails[0], mail(7, sender="<>")])
+
+
+def test_a_keyword_in_two_lists_is_rated_in_both(expect):
+    mails = [mail(1, "help desk, HELP DESK"), mail(2, "help desk"), mail(3, "asap"), mail(4)]
+    mails += [mail(5, "help desk"), mail(6, "help desk"), mails[0]]
+    log = verdicts((1, 1), (2, 0), (3, 0), (4, 1), (5, 0), (6, 1), (6, None, 1), (9, 1))
+    rows = [(kind, "help desk", 1, 2, 1 / 3, 0.5) for kind in ("authority", "identity")]
+    rows += [("urgency", "asap", 0, 1, 0.0, 0.0), ("action", "click", 0, 0, 0.0, 0.0)]
+    shown = "phishing_hits + legitimate_hits > 0 OR term = 'click'"
+    expect(tuning.keyword_precision, rows, shown, mails=mails, verdicts=log)
+
+
+def test_a_week_ends_on_sunday_and_fifty_points_are_not_flagged(expect):
+    mails = [mail(1, FLAGGED), mail(2, BORDERLINE, WEEK - 1e-6), mail(3, FLAGGED, WEEK)]
+    mails += [mail(4, LURE), mail(5, LURE), mails[0]]
+    log = verdicts((1, 1), (2, 1), (3, 0), (4, 0), (5, 1), (5, None, 1), (9, 1))
+    rows = [
+        (date(2025, 3, 3), "heuristic", 2, 1, 0, 1, 0, 1.0, 0.5, 2 / 3),
+        (date(2025, 3, 3), "model", 1, 0, 0, 0, 1, 0.0, 0.0, 0.0),
+        (date(2025, 3, 10), "heuristic", 1, 0, 1, 0, 0, 0.0, 0.0, 0.0),
+    ]
+    tables = {"mails": mails, "verdicts": log, "model_responses": [call(1, 4, reply())]}
+    expect(tuning.weekly_verdict_metrics, rows, **tables)
+
+
+def test_an_empty_error_code_is_a_failure_and_has_no_latency(expect):
+    calls = [
+        call(1, 1, reply(), latency_ms=10),
+        call(2, 1, "no graph", 86_399.9, latency_ms=21, attempt=2, model_name="(unknown)"),
+        call(3, 2, reply(), latency_ms=999, error_code=""),
+        call(4, 2, None, attempt=3),
+        call(5, 2, None, 86_400, latency_ms=5, error_code="timeout", model_name="m"),
+    ]
+    rows = [(date(2025, 3, 3), "(unknown)", 4, 2, 1, 1, 2, 0.25, 15.5)]
+    rows.append((date(2025, 3, 4), "m", 1, 0, 1, 0, 0, 0.0, None))
+    expect(model.model_reliability, rows, model_responses=[*calls, calls[0]])
+
+
+def test_combinations_with_equal_scores_stay_apart(expect):
+    mails = [mail(1, LOW), mail(2, LOW), mail(3, LOW), mail(4, "bank click")]
+    rows = [
+        (False, True, False, False, False, 30, 3, 0.75, 2, 0.5),
+        (False, False, True, False, True, 30, 1, 0.25, 0, None),
+    ]
+    log = verdicts((1, 1), (2, 0), (4, 1), (4, None, 1))
+    expect(tuning.factor_combinations, rows, mails=[*mails, mails[0]], verdicts=log)
