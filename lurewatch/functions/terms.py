@@ -64,14 +64,24 @@ def free_standing(column: str, bits: str, terms: Sequence[str]) -> Column:
     for position, term in enumerate(map(re.escape, terms)):
         # Leading with the literal lets Java skip ahead. Its look-behind counts UTF-16 units,
         # and a letter may take two of them.
-        pattern = f"{term}(?![{WORD_CLASS}])(?<![{WORD_CLASS}]{{1,2}}{term})"
-        tests.append(f"getbit(`{bits}`, {position}) = 1 AND `{column}` RLIKE {_quote(pattern)}")
+        pattern = sql_literal(f"{term}(?![{WORD_CLASS}])(?<![{WORD_CLASS}]{{1,2}}{term})")
+        tests.append(f"getbit(`{bits}`, {position}) = 1 AND `{column}` RLIKE {pattern}")
     return _bits(tests)
 
 
 def string_array(values: Sequence[str]) -> Column:
     """A constant array of strings, built in one call to the JVM however long it is."""
-    return F.expr(f"array({', '.join(map(_quote, values))})")
+    return F.expr(sql_array(values))
+
+
+def sql_array(values: Sequence[str]) -> str:
+    """A constant array of strings as SQL text."""
+    return f"array({', '.join(map(sql_literal, values))})"
+
+
+def sql_literal(value: str) -> str:
+    """A SQL string literal in which nothing but letters, digits and spaces is left bare."""
+    return "'" + re.sub("[^A-Za-z0-9 ]", lambda found: f"\\U{ord(found[0]):08x}", value) + "'"
 
 
 def found_terms(bits: Column | str, terms: Sequence[str]) -> Column:
@@ -96,9 +106,4 @@ def _bits(tests: Sequence[str]) -> Column:
 def _any_term_sql(column: str, terms: Sequence[str]) -> str:
     """An OR of `contains` tests, without the terms that a shorter term already implies."""
     needed = [term for term in terms if not any(part in term for part in terms if part != term)]
-    return " OR ".join(f"contains(`{column}`, {_quote(term)})" for term in needed) or "false"
-
-
-def _quote(value: str) -> str:
-    """A SQL string literal in which nothing but letters, digits and spaces is left bare."""
-    return "'" + re.sub("[^A-Za-z0-9 ]", lambda found: f"\\U{ord(found[0]):08x}", value) + "'"
+    return " OR ".join(f"contains(`{column}`, {sql_literal(term)})" for term in needed) or "false"

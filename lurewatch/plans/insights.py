@@ -8,6 +8,25 @@ from lurewatch.operators.borrowed_names import borrowed_names
 from lurewatch.operators.lookalikes import lookalike_domains
 from lurewatch.sources.catalog import load, load_all, table_path
 from lurewatch.sources.scratch import scratch_path
+from lurewatch.sql_functions import register_functions
+
+_DOMAIN_FACTOR_PROFILE = """
+WITH graphs AS (
+    SELECT mail_id, sender, intent_graph(subject, body_text) AS graph FROM {mails}
+), judged AS (
+    SELECT DISTINCT mail_id, address_domain(sender) AS sender_domain,
+        risk_factors(graph) AS factors, risk_score(graph) AS score
+    FROM graphs
+), parts AS (
+    SELECT sender_domain, factor, status, risk_band(score) AS band,
+        risk_band(score - contribution) AS band_without
+    FROM judged LATERAL VIEW inline(factors) part
+)
+SELECT sender_domain, factor, count(*) AS mail_count,
+    count_if(status = 'TRIGGERED') AS triggered_count,
+    count_if(band = 'HIGH' AND band_without != 'HIGH') AS decisive_count
+FROM parts WHERE sender_domain IS NOT NULL GROUP BY sender_domain, factor
+"""
 
 
 def daily_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +74,12 @@ def display_name_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     return senders.borrowed_names(load(spark, data_dir, "mails"))
 
 
+def domain_factor_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each factor fires on each domain's mail, and alone lifts it to HIGH; all in SQL."""
+    register_functions(spark)
+    return spark.sql(_DOMAIN_FACTOR_PROFILE, mails=load(spark, data_dir, "mails"))
+
+
 def borrowed_sender_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mail whose text names any of the corpus's known senders, but comes from another domain."""
     return borrowed_names(load(spark, data_dir, "mails"))

@@ -1,7 +1,8 @@
 """Factor weights in a YAML file.
 
 The section `factor_weights` maps every factor's name to an integer. The optional section
-`added_factors` defines further factors, by mapping each name to a SQL condition.
+`added_factors` defines further factors, by mapping each name to a SQL condition. A condition may
+call the functions of `register_text_functions`.
 """
 
 import json
@@ -11,6 +12,7 @@ from pyspark.sql import SparkSession
 
 from lurewatch.factors import AddedFactor, FactorRegistry, added_factors, factor_names
 from lurewatch.sources import storage
+from lurewatch.sql_functions import register_text_functions
 
 try:
     import yaml
@@ -39,6 +41,8 @@ def read_weights(
         raise ValueError(f"{source} has no {SECTION} mapping")
     if not isinstance(tests, dict) or not all(isinstance(test, str) for test in tests.values()):
         raise ValueError(f"{TESTS_SECTION} in {source} must map names to SQL conditions")
+    if tests:
+        register_text_functions(spark)
     try:
         defined = [AddedFactor(str(name), weights.get(name), test) for name, test in tests.items()]
         return FactorRegistry([*defined, *added], weights)
