@@ -9,7 +9,8 @@ from lurewatch.operators.frames import Step
 from lurewatch.operators.ordering import with_position
 from lurewatch.schemas import MAIL_RECORD, TABLES, require_columns
 from lurewatch.sources import catalog, files, storage
-from lurewatch.sources.scratch import materialize
+from lurewatch.sources.buckets import read_stored
+from lurewatch.sources.scratch import materialize, materialize_result
 from lurewatch.sources.tables import is_table, read_table
 
 # Rows of CSV files without ids are numbered by file and then by row, with this many bits for rows.
@@ -18,7 +19,7 @@ _ROW_BITS = 32
 
 def read_mail_records(spark: SparkSession, source: str) -> DataFrame:
     """A checked table of mail records, from the gateway or from an ingest job."""
-    return require_columns(read_table(spark, source), MAIL_RECORD, f"The mail table at {source}")
+    return require_columns(read_stored(spark, source), MAIL_RECORD, f"The mail table at {source}")
 
 
 def read_optional(spark: SparkSession, source: str | None, name: str) -> DataFrame:
@@ -60,7 +61,10 @@ def read_labelled(spark: SparkSession, source: str) -> DataFrame:
     Only text and label are required. Without ids, rows are numbered in their stored order.
     """
     storage.require(spark, source, "Dataset")
-    texts = _labelled_table(spark, source) if is_table(spark, source) else _csv(spark, source)
+    if is_table(spark, source):
+        texts = _labelled_table(spark, source)
+    else:
+        texts = materialize_result(spark, lambda: _csv(spark, source), "texts")
     return texts.select("text_id", "text", "label", "subtype")
 
 
@@ -93,5 +97,4 @@ def _csv(spark: SparkSession, source: str) -> DataFrame:
     place = F.shiftleft("dataset_id", _ROW_BITS) + F.col("row_no")
     # A record with surplus fields was probably cut in the wrong places, so its label is void.
     label = F.when(F.col("status") != "extra_fields", F.col("label"))
-    texts = records.withColumns({"text_id": F.coalesce("text_id", place), "label": label})
-    return materialize(texts, "texts")
+    return records.withColumns({"text_id": F.coalesce("text_id", place), "label": label})

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from lurewatch.jobs.inputs import read_labelled, read_mail_records, read_responses
 from lurewatch.jobs.outputs import write_tables
-from lurewatch.operators import answers, model_calls
+from lurewatch.operators import answers, model_audit, model_calls
 from lurewatch.operators.datasets import unusable, usable
+from lurewatch.operators.frames import concurrently
+from lurewatch.sources.buckets import buckets_for, write_bucketed
 from lurewatch.sources.publish import write_table
 from lurewatch.sources.scratch import discard, materialize
 from lurewatch.sources.tables import Table
@@ -17,6 +19,30 @@ from lurewatch.sources.tables import Table
 REQUESTS_PER_TASK = 2000
 
 
+def co_locate(
+    spark: SparkSession, mails: str, responses: str, output: str, buckets: int | None = None
+) -> DataFrame:
+    """Store mail and call log in matching buckets, as `output/mails` and `output/responses`.
+
+    That shuffles the bodies once. Every job that is then given these two tables joins them bucket
+    by bucket, without a shuffle. All rows of one mail share a bucket, so a log in which one mail
+    has a large share of the calls is better left as it is.
+    """
+    tables = dict(mails=read_mail_records(spark, mails), responses=read_responses(spark, responses))
+    n_buckets = buckets or buckets_for(tables["mails"])
+
+    def store(name: str) -> DataFrame:
+        return write_bucketed(tables[name], f"{output}/{name}", n_buckets)
+
+    return concurrently(spark, store, tables)[0]
+
+
+def audit_signals(spark: SparkSession, mails: str, responses: str, output: str) -> DataFrame:
+    """List in `output/ungrounded_signals` what a model reported but its mail does not say."""
+    records, log = read_mail_records(spark, mails), read_responses(spark, responses)
+    return write_table(model_audit.ungrounded_signals(records, log), f"{output}/ungrounded_signals")
+
+
 def queue_requests(
     spark: SparkSession, mails: str, output: str, responses: str | None = None
 ) -> DataFrame:

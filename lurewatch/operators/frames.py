@@ -1,5 +1,6 @@
 """General DataFrame helpers, mostly to keep costly per-row work parallel and done only once."""
 
+import re
 from collections.abc import Callable, Collection, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -30,6 +31,12 @@ def input_bytes(frame: DataFrame) -> int | None:
     return size if size < _UNKNOWN_SIZE else None
 
 
+def is_stored_by(frame: DataFrame, key: str) -> bool:
+    """Tell whether a frame's rows already lie together by a key, as in a bucketed table."""
+    layout = frame._jdf.queryExecution().sparkPlan().outputPartitioning().toString()
+    return bool(re.fullmatch(rf"hashpartitioning\({key}#\w+, \d+\)", layout))
+
+
 def columns_read(frame: DataFrame, expression: Column) -> frozenset[str]:
     """The columns of a frame that Spark needs to compute an expression."""
     names, pending = set(), [frame.select(expression)._jdf.queryExecution().optimizedPlan()]

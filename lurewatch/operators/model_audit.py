@@ -1,11 +1,12 @@
 """How far the language model can be relied on: failures, agreement, grounding and speed."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lurewatch.functions.dates import MICROS, utc_day
+from lurewatch.functions.terms import string_array
 from lurewatch.functions.text import search_text
-from lurewatch.lexicon import FACTOR_NAMES
+from lurewatch.lexicon import AUTHORITY, FACTOR_NAMES, IDENTITY, URGENCY, Factor
 from lurewatch.operators.answers import (
     answered,
     first_answers,
@@ -18,6 +19,7 @@ from lurewatch.operators.frames import once_per_mail, pin, spread
 from lurewatch.operators.intent import with_links
 from lurewatch.operators.joins import lookup, prefilter
 from lurewatch.operators.scoring import assess, model_factors
+from lurewatch.schemas import GRAPH_LIST_FIELDS
 from lurewatch.sources.scratch import materialize
 
 WAIT_QUANTILES = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
@@ -109,3 +111,27 @@ def answer_waits(mails: DataFrame, responses: DataFrame) -> DataFrame:
             *(quantiles[place].alias(name) for place, name in enumerate(WAIT_QUANTILES)),
         )
     )
+
+
+def ungrounded_signals(mails: DataFrame, responses: DataFrame) -> DataFrame:
+    """The identities, urgency and authority signals of valid answers that their mail does not hold.
+
+    `fires_factor` marks those that earn points. This needs each answered mail's text beside its
+    answer, which costs no shuffle if both tables are stored in matching buckets.
+    """
+
+    def claims_of(factor: Factor) -> Column:
+        def claim(signal: Column) -> Column:
+            fires = F.exists(string_array(factor.terms), lambda t: F.lower(signal).contains(t))
+            named = F.lit(factor.field).alias("field"), signal.alias("signal")
+            return F.struct(*named, fires.alias("fires_factor"))
+
+        value = F.col("graph")[factor.field]
+        signals = F.array_distinct(value) if factor.field in GRAPH_LIST_FIELDS else F.array(value)
+        return F.transform(F.filter(signals, lambda s: ~F.contains("text", F.lower(s))), claim)
+
+    graphs = first_answers(responses).where(is_valid()).select("mail_id", "graph")
+    text = search_text("subject", "body_text").alias("text")
+    texts = once_per_mail(prefilter(mails, responses, "mail_id").select("mail_id", text))
+    claims = F.concat(*map(claims_of, (IDENTITY, URGENCY, AUTHORITY)))
+    return texts.join(graphs, "mail_id").select("mail_id", F.inline(claims))

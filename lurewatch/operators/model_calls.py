@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from lurewatch.functions import prompts
 from lurewatch.operators.answers import answered
-from lurewatch.operators.frames import once_per_mail
+from lurewatch.operators.frames import is_stored_by, once_per_mail
 from lurewatch.operators.intent import texts_as_mails, with_links
 from lurewatch.operators.joins import lookup
 from lurewatch.schemas import HEADER_COLUMNS
@@ -38,7 +38,10 @@ _CALLS = pa.schema(
 
 
 def pending_requests(mails: DataFrame, responses: DataFrame) -> DataFrame:
-    """A prompt for every mail that has no answer yet and has not used up its attempts."""
+    """A prompt for every mail that has no answer yet and has not used up its attempts.
+
+    Mail that is stored in buckets stays where it is read.
+    """
     calls = responses.groupBy("mail_id").agg(
         F.bool_or(answered()).alias("answered"),
         F.count_distinct(F.when(~answered(), F.col("response_id"))).alias("failures"),
@@ -46,7 +49,8 @@ def pending_requests(mails: DataFrame, responses: DataFrame) -> DataFrame:
     failures = F.zeroifnull("failures")
     is_waiting = ~F.col("answered").eqNullSafe(True) & (failures < MAX_ATTEMPTS)
     shown = [name for name in (*HEADER_COLUMNS, "body_text", "links") if name in mails.columns]
-    waiting = lookup(mails.select("mail_id", *shown), calls, ["mail_id"], "left").where(is_waiting)
+    join = DataFrame.join if is_stored_by(mails, "mail_id") else lookup
+    waiting = join(mails.select("mail_id", *shown), calls, ["mail_id"], "left").where(is_waiting)
     requests = with_links(once_per_mail(waiting)).select(
         "mail_id",
         (failures + 1).cast("int").alias("next_attempt"),

@@ -31,6 +31,14 @@ def model_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def ungrounded_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Signals that the model reported but the mail does not hold, from co-located tables."""
+    output = scratch_path(spark, "co-located")
+    paths = (table_path(data_dir, name) for name in ("mails", "model_responses"))
+    model.co_locate(spark, *paths, output)
+    return model.audit_signals(spark, f"{output}/mails", f"{output}/responses", output)
+
+
 def evaluation_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The queue of prompts for test texts that still need an answer."""
     return model.queue_text_requests(

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lurewatch.schemas import TABLES, require_columns
 from lurewatch.sources import storage
-from lurewatch.sources.tables import ANY_COMMIT, read_table
+from lurewatch.sources.buckets import read_stored
+from lurewatch.sources.tables import ANY_COMMIT
 
 # A backlog is taken in micro-batches of about this size, so that a stop loses little work.
 MICRO_BATCH_BYTES = 64 * 2**30
@@ -30,7 +31,7 @@ def load_all(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]
 
 def read_checked(spark: SparkSession, path: str, name: str) -> DataFrame:
     """A table at any path, after checking that it has the columns of a standard table."""
-    return require_columns(read_table(spark, path), TABLES[name], f"The {name} table at {path}")
+    return require_columns(read_stored(spark, path), TABLES[name], f"The {name} table at {path}")
 
 
 def read_stream(

@@ -23,6 +23,19 @@ def require(spark: SparkSession, path: str, what: str = "Input") -> None:
         raise FileNotFoundError(f"{what} not found: {path}")
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path made absolute, with the scheme of its file system."""
+    system, location = locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def uri_of(spark: SparkSession, path: str) -> str:
+    """A path as an escaped URI, in the spelling of `DataFrame.inputFiles`."""
+    system, location = locate(spark, path)
+    uri = system.makeQualified(location).toUri()
+    return f"{uri.getScheme()}://{uri.getRawAuthority() or ''}{uri.getRawPath()}"
+
+
 def literal_glob(path: str) -> str:
     """A glob pattern that matches exactly this path."""
     return "".join(f"\\{char}" if char in "\\*?[]{}" else char for char in path)

@@ -8,22 +8,28 @@ from lurewatch.functions import risk
 from lurewatch.functions.dates import shifted
 from lurewatch.functions.risk import Weights
 from lurewatch.lexicon import STANDARD_WEIGHTS
-from lurewatch.operators.answers import first_calls, graph_source, is_valid
+from lurewatch.operators.answers import answered, first_calls, graph_source, is_valid
 from lurewatch.operators.frames import concurrently
 from lurewatch.operators.joins import lookup
 from lurewatch.operators.scoring import assess, judged_replies
-from lurewatch.streaming.incremental import MAIL_COLUMNS, IncrementalJob, Period, read_touched
+from lurewatch.sources.buckets import BucketFolders, buckets_for
+from lurewatch.streaming.incremental import MAIL_COLUMNS, IncrementalJob, Period
 
 ANSWER_DEADLINE_SECONDS = 900
 
 _ANSWER = "struct<responded_at: timestamp, response_id: bigint, model_score: int>"
+_SCORES = (
+    f"mail_id bigint, received_at timestamp, provisional_score int, answer {_ANSWER}, "
+    "graph_source string, score int, band string, scored_at timestamp, escalated boolean"
+)
 
 
 class LateAnswers(IncrementalJob):
     """Keeps `scores`: heuristic at first, then corrected by batches of `model_responses`.
 
     A row remembers its earliest answer, valid or not. Taking a minimum is idempotent, so repeated
-    and reordered batches need no record of what was seen.
+    and reordered batches need no record of what was seen. The table is plain Parquet in buckets of
+    `mail_id`, and a batch reads and rewrites only those of the mails that it answers.
     """
 
     first_batch = 1
@@ -36,7 +42,8 @@ class LateAnswers(IncrementalJob):
         weights: Weights = STANDARD_WEIGHTS,
     ):
         require_standard_factors(weights, "Scoring answers apart from their mail")
-        super().__init__(spark, output, "scores", ["mail_id"], weights)
+        super().__init__(spark, output, "scores", weights=weights)
+        self.table = BucketFolders(spark, f"{output}/scores", _SCORES, buckets_for(mails))
         if not self.table.exists():
             provisional = assess(mails, "received_at", weights=weights).select(
                 "mail_id",
@@ -48,14 +55,10 @@ class LateAnswers(IncrementalJob):
 
     def update(self, rows: DataFrame, batch: int) -> None:
         earliest = first_calls(_scored_answers(rows, self.weights))
-        improved = (
-            read_touched(self.table, rows, batch)
-            .join(earliest.select("mail_id", _answer().alias("offered")), "mail_id")
-            .where(F.col("answer").isNull() | (F.col("offered") < F.col("answer")))
-            .withColumn("answer", F.col("offered"))
-            .drop("offered")
-        )
-        self._store(improved, batch)
+        offers = earliest.select("mail_id", _answer().alias("offered"))
+        touched = self.table.read(touched_by=rows.where(answered())).join(offers, "mail_id", "left")
+        merged = touched.withColumn("answer", F.least("answer", "offered")).drop("offered")
+        self._store(merged, batch)
 
     def result(self) -> DataFrame:
         return self.table.read().drop("received_at", "answer")
