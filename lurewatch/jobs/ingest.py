@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lurewatch.jobs.inputs import read_csv, read_mailboxes
 from lurewatch.jobs.outputs import write_with_quarantine
-from lurewatch.operators.frames import spread, union_all
+from lurewatch.operators.frames import union_all
 from lurewatch.operators.mailboxes import parse_pieces, piece_digests
 from lurewatch.operators.messages import RECORD_COLUMNS, message_defects, parse_messages
 from lurewatch.sources import files
@@ -19,10 +19,10 @@ MBOX_IDENTITY = ("mbox_id", "msg_index", "path")
 
 def ingest_eml(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Parse single-message files into `output/records`, leaving out all raw bytes."""
-    unread = files.unread_eml(spark, source)
-    parsed = parse_messages(spread(files.read_eml(spark, source)))
+    messages = files.open_eml(spark, source)
+    parsed = parse_messages(messages.files)
     records = parsed.select(*EML_IDENTITY, *RECORD_COLUMNS, "reason")
-    return write_with_quarantine(records, output, "records", EML_IDENTITY, unread)
+    return write_with_quarantine(records, output, "records", EML_IDENTITY, messages.skipped)
 
 
 def ingest_mbox(spark: SparkSession, source: str, output: str) -> DataFrame:
@@ -44,11 +44,11 @@ def index_mbox(spark: SparkSession, source: str, output: str) -> DataFrame:
 
 def audit_eml(spark: SparkSession, source: str, output: str) -> DataFrame:
     """List the malformed single-message files in `output/defects`."""
-    unread = files.unread_eml(spark, source)
-    judged = message_defects(spread(files.read_eml(spark, source)))
-    if unread:
+    eml_files, _, skipped = files.open_eml(spark, source)
+    judged = message_defects(eml_files)
+    if skipped:
         judged = materialize(judged, "judged-files")
-        judged = union_all([judged, unread(judged).withColumnRenamed("reason", "defect")])
+        judged = union_all([judged, skipped(judged).withColumnRenamed("reason", "defect")])
     return write_table(judged.where("defect IS NOT NULL"), f"{output}/defects")
 
 

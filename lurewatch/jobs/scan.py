@@ -12,7 +12,6 @@ from lurewatch.jobs.outputs import write_tables, write_with_quarantine
 from lurewatch.operators import corpus, custom_factors, reports
 from lurewatch.operators.answers import prefer_answers, resolve_graphs
 from lurewatch.operators.factor_tests import pending_columns, with_mail_tests
-from lurewatch.operators.frames import spread
 from lurewatch.operators.intent import with_heuristic_graph
 from lurewatch.operators.joins import prefilter
 from lurewatch.operators.mailboxes import parse_pieces
@@ -33,16 +32,16 @@ def scan_eml(
     weights: WeightsSource = None,
 ) -> DataFrame:
     """Scan single-message files into `output/results`, using valid model answers if given."""
-    unread, eml_files = files.unread_eml(spark, source), files.read_eml(spark, source)
+    messages = files.open_eml(spark, source)
     results = reports.scan_records(
-        parse_messages(spread(eml_files)),
+        parse_messages(messages.files),
         *EML_IDENTITY,
         "reason",
         responses=read_responses(spark, responses) if responses else None,
-        about=eml_files.select("mail_id"),
+        about=messages.ids,
         weights=read_weights(spark, weights),
     )
-    return write_with_quarantine(results, output, "results", EML_IDENTITY, unread)
+    return write_with_quarantine(results, output, "results", EML_IDENTITY, messages.skipped)
 
 
 def scan_mbox(
@@ -149,10 +148,10 @@ def _report_on_files(
     output: str,
     name: str,
 ) -> DataFrame:
-    unread, eml_files = files.unread_eml(spark, source), files.read_eml(spark, source)
+    messages = files.open_eml(spark, source)
     chosen = read_weights(spark, weights)
-    heuristic = with_heuristic_graph(with_mail_tests(parse_messages(spread(eml_files)), chosen))
-    log = prefilter(read_responses(spark, responses), eml_files, "mail_id")
+    heuristic = with_heuristic_graph(with_mail_tests(parse_messages(messages.files), chosen))
+    log = prefilter(read_responses(spark, responses), messages.ids, "mail_id")
     kept = ("path", "reason", *reports.REPORTED_COLUMNS, *pending_columns(chosen))
     report = layout(prefer_answers(heuristic, log, *kept), "path", "reason", weights=chosen)
-    return write_with_quarantine(report, output, name, EML_IDENTITY, unread)
+    return write_with_quarantine(report, output, name, EML_IDENTITY, messages.skipped)

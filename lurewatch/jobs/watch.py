@@ -31,7 +31,7 @@ def watch_folder(
         stream = read_stream(spark, source, "eml_files")
         return FileScans(spark, output, chosen).follow(stream, every)
     job = DropFolderScans(spark, output, source, chosen)
-    return job.keep_polling(every) if every else job.poll()
+    return job.follow(every) if every else job.poll()
 
 
 def watch_versions(

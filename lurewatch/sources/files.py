@@ -1,23 +1,33 @@
 """Raw input files, read where they are parsed.
 
-A source is a Parquet table, a single file, or a folder that is searched recursively. Spark's
-readers pass over empty files in silence, and over unreadable ones if told not to fail. What was
-read is therefore checked against the listing, by path alone, so that every file is accounted for.
+A source is a Parquet table, a single file, or a folder that is searched recursively. Single
+messages come by the million, so the executors find and read them. Mailboxes and CSV files are few
+and large, and go through Spark's own readers. Those pass over empty files in silence, and over
+unreadable ones if told not to fail. What they read is therefore checked against the listing, so
+that every file is accounted for.
 """
 
 from collections.abc import Callable, Iterator
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lurewatch.operators.frames import single_row, spread
 from lurewatch.schemas import UNREADABLE
-from lurewatch.sources import catalog, storage
+from lurewatch.sources import catalog, discovery, storage
+from lurewatch.sources.scratch import materialize
 from lurewatch.sources.tables import is_table
 
 # A mailbox is read in segments that end where the next envelope line begins.
 MBOX_SEPARATOR = "\nFrom "
+MBOX_BLOCK_BYTES = 16 * 2**20
+
+# Set to 'driver', this sends messages through Spark's reader too, with its Hadoop credentials.
+LISTING_SETTING = "spark.lurewatch.messageListing"
 
 # The JVM cannot hold a larger message in one value. Mailboxes and CSV files have no limit.
 MAX_MESSAGE_BYTES = 2**31 - 2**20
@@ -26,42 +36,46 @@ TOO_LARGE = "too_large"
 _SKIP_UNREADABLE = {"ignoreCorruptFiles": "true", "ignoreMissingFiles": "true"}
 
 
-def read_eml(spark: SparkSession, source: str) -> DataFrame:
-    """Single-message files as `eml_files` rows. A file's id is a hash of its path and time.
+class Messages(NamedTuple):
+    """Single-message `files` as `eml_files` rows, and their `ids`, which cost no reading.
 
-    A file that cannot be read gives no row; `unread_eml` finds those afterwards.
+    `skipped` gives `mail_id`, `path` and `reason` of the files that are not among some results.
     """
-    if is_table(spark, source):
-        return catalog.read_checked(spark, source, "eml_files")
-    files = _binary_files(spark, source, "eml")
-    return _messages(files, _listing(files))
+
+    files: DataFrame
+    ids: DataFrame
+    skipped: Callable[[DataFrame], DataFrame] | None = None
 
 
-def unread_eml(spark: SparkSession, source: str) -> Callable[[DataFrame], DataFrame] | None:
-    """`missing_from` for the files of a source, or None for a table, which skips nothing."""
+def open_eml(spark: SparkSession, source: str) -> Messages:
+    """The messages of a table, a file or a folder. A file's id is a hash of its path and time."""
     if is_table(spark, source):
-        return None
-    listed = list_eml(spark, source)
-    return lambda results: missing_from(results, listed)
+        table = catalog.read_checked(spark, source, "eml_files")
+        return Messages(spread(table), table.select("mail_id"))
+    if spark.conf.get(LISTING_SETTING, "") != "driver" and discovery.is_reachable(spark, source):
+        listed = materialize(list_eml(single_row(spark), source), "listing")
+        dealt = listed.where(~is_too_large()).repartition(discovery.reading_tasks(listed), "path")
+        read = read_listed_eml(dealt).drop("length")
+    else:
+        indexed = _binary_files(spark, source, "eml")
+        listed = _listing(indexed).withColumn("mail_id", _mail_id())
+        read = spread(_messages(indexed, listed))
+    return Messages(read, listed.select("mail_id"), partial(_missing_from, listed))
 
 
-def list_eml(spark: SparkSession, source: str) -> DataFrame:
-    """`mail_id`, `path`, `modified_at` and `length` of every message file; none is opened."""
-    return _listing(_binary_files(spark, source, "eml")).withColumn("mail_id", _mail_id())
+def list_eml(requests: DataFrame, source: str) -> DataFrame:
+    """`mail_id`, `path`, `modified_at` and `length` of every message file, for each request row."""
+    return discovery.list_files(requests, source, "eml").select(_mail_id(), "*")
 
 
-def read_listed_eml(batch: DataFrame) -> DataFrame:
-    """`read_eml` for some rows of `list_eml`, whose number the caller has bounded."""
-    spark, filled = batch.sparkSession, batch.where("length > 0").select("location")
-    locations = [storage.literal_glob(location) for (location,) in filled.collect()]
-    return _messages(spark.read.load(locations, "binaryFile", **_SKIP_UNREADABLE), batch)
+def read_listed_eml(listed: DataFrame) -> DataFrame:
+    """Add `content` to rows of `list_eml`. It is null for a file that cannot be read."""
+    return discovery.with_content(listed, MAX_MESSAGE_BYTES)
 
 
-def missing_from(results: DataFrame, listed: DataFrame) -> DataFrame:
-    """`mail_id`, `path` and the `reason` of the listed message files that have no result."""
-    reason = F.when(F.col("length") > MAX_MESSAGE_BYTES, TOO_LARGE).otherwise(UNREADABLE)
-    unread = listed.join(results.select("path"), "path", "left_anti")
-    return unread.select("mail_id", "path", reason.alias("reason"))
+def is_too_large() -> Column:
+    """True where a listed file's `length` is more than a message can have."""
+    return F.col("length") > MAX_MESSAGE_BYTES
 
 
 def list_mailboxes(spark: SparkSession, source: str) -> DataFrame:
@@ -69,6 +83,13 @@ def list_mailboxes(spark: SparkSession, source: str) -> DataFrame:
     return _binary_files(spark, source, "mbox").select(_mbox_id(), _uri(), "length")
 
 
+def read_mbox_blocks(spark: SparkSession, source: str) -> DataFrame:
+    """Mailbox files byte for byte, as rows (mbox_id, path, block, content) of whole pieces."""
+    listed = materialize(discovery.list_files(single_row(spark), source, "mbox"), "listing")
+    blocks = discovery.with_blocks(listed, MBOX_BLOCK_BYTES, MBOX_SEPARATOR[1:].encode())
+    return blocks.select(F.xxhash64("path").alias("mbox_id"), "path", "block", "content")
+
+
 def read_mbox_segments(spark: SparkSession, source: str) -> DataFrame:
     """Mailbox files as rows (mbox_id, path, block, opens_file, content), many tasks to a file.
 
@@ -118,13 +139,19 @@ def _listing(files: DataFrame) -> DataFrame:
         java.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles()),
         java.org.apache.spark.sql.Encoders.STRING(),
     )
-    known = files.select(_uri(), F.col("path").alias("location"), _modified_at(), "length")
+    known = files.select(_uri(), _modified_at(), "length")
     indexed = DataFrame(paths.toDF(), spark).toDF("path")
     return indexed.join(known, "path", "left").fillna({"length": 0})
 
 
+def _missing_from(listed: DataFrame, results: DataFrame) -> DataFrame:
+    reason = F.when(is_too_large(), TOO_LARGE).otherwise(UNREADABLE)
+    unread = listed.join(results.select("path"), "path", "left_anti")
+    return unread.select("mail_id", "path", reason.alias("reason"))
+
+
 def _messages(files: DataFrame, listed: DataFrame) -> DataFrame:
-    read = files.where(F.col("length") <= MAX_MESSAGE_BYTES)
+    read = files.where(~is_too_large())
     empty = listed.where("length = 0").select("path", "modified_at", F.lit(b""))
     return read.select(_uri(), _modified_at(), "content").union(empty).select(_mail_id(), "*")
 

@@ -1,25 +1,25 @@
 """Score files and mail as they arrive."""
 
+from dataclasses import dataclass, field
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lurewatch.functions.risk import Weights
-from lurewatch.jobs.outputs import load_model, save_model
+from lurewatch.jobs.outputs import load_model, save_model, write_tables
 from lurewatch.lexicon import STANDARD_WEIGHTS
 from lurewatch.operators.baseline import Baseline
 from lurewatch.operators.detectors import with_classifier_text
-from lurewatch.operators.frames import spread, union_all
+from lurewatch.operators.frames import once_per_mail, spread
 from lurewatch.operators.joins import prefilter
 from lurewatch.operators.messages import parse_messages
 from lurewatch.operators.scoring import with_offline_verdict
 from lurewatch.sources import files
-from lurewatch.sources.scratch import materialize, scratch_path, tidy_scope
-from lurewatch.sources.tables import Table
-from lurewatch.streaming.incremental import MAIL_COLUMNS, IncrementalJob, Ledger, fold_into
-
-# A drop folder is taken in batches of about this many files, which bounds the list of paths.
-FILES_PER_BATCH = 100_000
+from lurewatch.sources.scratch import materialize, tidy_scope
+from lurewatch.sources.tables import Table, read_table
+from lurewatch.sources.weights import hold_weights_fixed
+from lurewatch.streaming.incremental import MAIL_COLUMNS, IncrementalJob, Ledger, fold_into, trigger
 
 
 class FileScans(IncrementalJob):
@@ -30,56 +30,53 @@ class FileScans(IncrementalJob):
         self.quarantine = self.side_table("quarantine")
 
     def update(self, rows: DataFrame, batch: int) -> None:
-        scanned = materialize(_scan(rows, self.weights).drop("modified_at"), "scans")
+        scanned = materialize(_scan(spread(rows), self.weights), "scans")
         self.table.write(_set_aside_unusable(scanned, self.quarantine, batch), batch)
 
 
-class DropFolderScans(FileScans):
-    """`FileScans` for real files, which must be moved into the folder once they are complete.
+@dataclass(frozen=True)
+class DropFolderScans:
+    """Scans each version of each real file, which must be moved into the folder once complete.
 
-    Spark's file stream remembers paths, so it would miss a file that is written again. This job
-    compares the listing with the `versions` that it has taken instead, whatever their age.
+    Spark's file stream keeps its list on the driver, and would miss a file that is written again.
+    Here the stream's offsets count polls. In each, the executors list the folder, and Spark's state
+    store lets only versions through that it has not seen, whatever their age. A poll that finds
+    something is one `batch=` folder in `results` and in `quarantine`.
     """
 
-    def __init__(
-        self, spark: SparkSession, output: str, folder: str, weights: Weights = STANDARD_WEIGHTS
-    ):
-        super().__init__(spark, output, weights)
-        self.folder = folder
-        self.versions = self.side_table("versions")
-
-    def poll(self) -> DataFrame:
-        """List the folder once, scan all that is new batch by batch, and return the result."""
-        with tidy_scope(self.spark):
-            new = files.list_eml(self.spark, self.folder)
-            if self.versions.next_batch > self.table.next_batch:
-                self._apply(new, self.table.next_batch)
-            if self.versions.exists():
-                new = new.join(self.versions.read(), "mail_id", "left_anti")
-            new = materialize(new, "new-files")
-            batches = max(-(-new.count() // FILES_PER_BATCH), int(not self.table.exists()))
-            for number in range(batches):
-                some = new.where(F.pmod("mail_id", F.lit(batches)) == number)
-                self._apply(some, self.table.next_batch)
-        return self.result()
-
-    def keep_polling(self, every: str) -> StreamingQuery:
-        """Start a stream that polls at an interval such as '1 minute'."""
+    spark: SparkSession
+    output: str
+    folder: str
+    weights: Weights = field(default_factory=STANDARD_WEIGHTS.copy)
+
+    def follow(self, every: str | None = None) -> StreamingQuery:
+        """Start polling at an interval such as '1 minute', or without one just once."""
+        ticker = self.spark.readStream.format("rate-micro-batch")
+        polls = ticker.load(rowsPerBatch=1, numPartitions=1)
+        new_versions = once_per_mail(files.list_eml(polls, self.folder))
+        scanned = _scan(files.read_listed_eml(new_versions), self.weights, "length")
+        reason = F.when(files.is_too_large(), files.TOO_LARGE).otherwise(F.col("reason"))
+        hold_weights_fixed(self.spark, self.output, self.weights)
         return (
-            self.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
-            .writeStream.foreachBatch(lambda _tick, _epoch: self.poll())
-            .trigger(processingTime=every)
-            .start(checkpointLocation=scratch_path(self.spark, "ticks"))
+            scanned.withColumn("reason", reason)
+            .drop("length")
+            .writeStream.foreachBatch(self._publish)
+            .trigger(**trigger(every))
+            .start(checkpointLocation=f"{self.output}/checkpoint")
         )
 
-    def update(self, rows: DataFrame, batch: int) -> None:
-        # After a stop, this gives back the files that the batch had taken before.
-        listed = self.versions.write(rows, batch)
-        scanned = _scan(files.read_listed_eml(listed), self.weights).drop("modified_at")
-        # A file that was replaced since the listing is a new version, for the next poll.
-        scanned = materialize(scanned.join(listed, "mail_id", "left_semi"), "scans")
-        accounted = union_all([scanned, files.missing_from(scanned, listed)])
-        self.table.write(_set_aside_unusable(accounted, self.quarantine, batch), batch)
+    def poll(self) -> DataFrame:
+        """Scan what is new in the folder, and return all results so far."""
+        self.follow().awaitTermination()
+        return read_table(self.spark, f"{self.output}/results").drop("batch")
+
+    def _publish(self, scanned: DataFrame, batch: int) -> None:
+        # A poll that is repeated after a stop lists anew, and replaces both its state and its rows.
+        with tidy_scope(self.spark):
+            scanned = materialize(scanned, "scans")
+            if batch == 0 or not scanned.isEmpty():
+                names = (f"{table}/batch={batch}" for table in ("results", "quarantine"))
+                write_tables(self.output, **dict(zip(names, _sorted_out(scanned), strict=True)))
 
 
 class CurrentFileScans(IncrementalJob):
@@ -100,7 +97,7 @@ class CurrentFileScans(IncrementalJob):
             "versions": F.sum("versions"),
             **{name: newest[name] for name in shown},
         }
-        scanned = _scan(prefilter(rows, fresh, "mail_id"), self.weights)
+        scanned = _scan(spread(prefilter(rows, fresh, "mail_id")), self.weights, "modified_at")
         scanned = materialize(scanned.join(fresh, "mail_id", "left_semi"), "scans")
         usable = _set_aside_unusable(scanned, self.quarantine, batch)
         versions = usable.withColumn("versions", F.lit(1)).select("path", *folds)
@@ -134,11 +131,11 @@ class BaselineScores(IncrementalJob):
         return self.table.read().drop("received_at")
 
 
-def _scan(eml_files: DataFrame, weights: Weights) -> DataFrame:
-    return with_offline_verdict(parse_messages(spread(eml_files)), weights).select(
+def _scan(eml_files: DataFrame, weights: Weights, *keep: str) -> DataFrame:
+    return with_offline_verdict(parse_messages(eml_files), weights).select(
         "mail_id",
         "path",
-        "modified_at",
+        *keep,
         "sender",
         "subject",
         F.size("links").alias("link_count"),
@@ -149,7 +146,13 @@ def _scan(eml_files: DataFrame, weights: Weights) -> DataFrame:
     )
 
 
+def _sorted_out(scanned: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The usable results, and the rows for the quarantine."""
+    refused = scanned.where("reason IS NOT NULL").select("mail_id", "path", "reason")
+    return scanned.where("reason IS NULL").drop("reason"), refused
+
+
 def _set_aside_unusable(scanned: DataFrame, quarantine: Table, batch: int) -> DataFrame:
-    refused = F.col("reason").isNotNull()
-    quarantine.write(scanned.where(refused).select("mail_id", "path", "reason"), batch)
-    return scanned.where(~refused).drop("reason")
+    usable, refused = _sorted_out(scanned)
+    quarantine.write(refused, batch)
+    return usable

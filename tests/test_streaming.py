@@ -8,6 +8,7 @@ from contextlib import contextmanager
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from lurewatch.jobs.outputs import write_tables
 from lurewatch.jobs.watch import watch_bands, watch_closed_hours, watch_folder, watch_labels
 from lurewatch.lexicon import FACTOR_NAMES
 from lurewatch.plans.labelled import trained_baseline
@@ -153,14 +154,18 @@ def test_drop_folder_files_are_scanned_once_across_restarts(spark, tmp_path):
         (drop / name).write_bytes(content)
         job = DropFolderScans(spark, str(tmp_path / "out"), str(drop))
         result = job.poll()
-    assert [row["path"] for row in rows_of(job.quarantine.read())] == [broken.as_uri()]
+    refused = rows_of(read_table(spark, f"{tmp_path}/out/quarantine"))
+    assert [row["path"] for row in refused] == [broken.as_uri()]
     scores = {path: row["score"] for path, row in by_key(result, "path").items()}
     paths = [(drop / name).as_uri() for name in arrivals]
     assert scores == dict(zip(paths, [100, 30, 0], strict=True))
 
 
 def test_old_and_rewritten_files_are_scanned_also_across_a_stop(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("lurewatch.streaming.scans.FILES_PER_BATCH", 1)
+    def write_and_stop(*arguments, **tables):
+        write_tables(*arguments, **tables)
+        raise InterruptedError("stopped")
+
     drop, output = tmp_path / "drop", str(tmp_path / "out")
     drop.mkdir()
     (drop / "a.eml").write_bytes(b"\nharmless")
@@ -169,15 +174,17 @@ def test_old_and_rewritten_files_are_scanned_also_across_a_stop(spark, tmp_path,
     (drop / "a.eml").write_bytes(awkward.MESSAGES["plain"])
     (drop / "old.eml").write_bytes(b"\nasap")
     backdate(drop / "old.eml", days=30)
-    with stopped_before_its_last_write(DropFolderScans(spark, output, str(drop))) as job:
-        job.poll()
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        patch.setattr("lurewatch.streaming.scans.write_tables", write_and_stop)
+        watch_folder(spark, str(drop), output)
+    (drop / "meanwhile.eml").write_bytes(b"\nbank")
     polling = watch_folder(spark, str(drop), output, every="1 hour")
     while not polling.awaitTermination(0.2) and not polling.lastProgress:
         pass
     polling.stop()
     results = rows_of(read_table(spark, f"{output}/results"))
     scores = sorted((row["path"].rpartition("/")[2], row["score"]) for row in results)
-    assert scores == [("a.eml", 0), ("a.eml", 100), ("old.eml", 30)]
+    assert scores == [("a.eml", 0), ("a.eml", 100), ("meanwhile.eml", 20), ("old.eml", 30)]
 
 
 def test_a_resumed_stream_takes_an_old_file_but_no_other_weights(spark, tmp_path):
