@@ -23,7 +23,7 @@ _UTF8_CHARACTER = (
     r"|(?:\xf0[\x90-\xbf]|[\xf1-\xf3][\x80-\xbf]|\xf4[\x80-\x8f])[\x80-\xbf])[\x80-\xbf]"
 )
 _INVALID_BYTES = rf"(?:(?=[\x80-\xff])(?!{_UTF8_CHARACTER})[\x80-\xff])*+"
-_BEFORE_ENVELOPE = rf"\n(?={''.join(_INVALID_BYTES + letter for letter in ENVELOPE_START)})"
+_AT_ENVELOPE = f"(?={''.join(_INVALID_BYTES + letter for letter in ENVELOPE_START)})"
 
 
 def split_archives(archives: DataFrame, strict_separator: bool = False) -> DataFrame:
@@ -78,6 +78,22 @@ def split_segments(segments: DataFrame, archives: DataFrame, digest: Step) -> Da
     return digest(unreadable).unionByName(numbered)
 
 
+def owned_pieces(blocks: DataFrame, of_uneven_size: bool = False) -> DataFrame:
+    """Split rows of `block` and `content` without losing a byte, in the order of `index`.
+
+    Beside its decoded `piece`, each has the bytes that it `owned`, up to and including the line
+    feed that cuts it from the next. An opening that `is_blank` is kept too, also an empty one.
+    """
+    raw_pieces = F.split(F.decode("content", _BYTEWISE), rf"(?<=\n){_AT_ENVELOPE}")
+    cut = blocks.select("*", F.posexplode_outer(raw_pieces).alias("index", "raw")).select(
+        "mbox_id", "path", "block", "index", F.encode("raw", _BYTEWISE).alias("owned")
+    )
+    if of_uneven_size:
+        cut = rebalance(cut, "mbox_id", "index")
+    decoded = pin(cut, piece=decode_utf8(F.col("owned")))
+    return decoded.withColumn("is_blank", ~F.col("piece").rlike(f"[^{SPACE_CLASS}]"))
+
+
 def parse_pieces(pieces: DataFrame) -> DataFrame:
     """Parse each piece like a single-message file."""
     return parse_messages(pieces.withColumn("content", F.col("piece").cast("binary")).drop("piece"))
@@ -108,7 +124,7 @@ def _envelope() -> Column:
 def _raw_pieces(content: Column, strict_separator: bool = False) -> Column:
     after_empty_line = r"(?<=\n\n|\n\r\n)" if strict_separator else ""
     return F.filter(
-        F.split(F.decode(content, _BYTEWISE), _BEFORE_ENVELOPE + after_empty_line),
+        F.split(F.decode(content, _BYTEWISE), rf"\n{_AT_ENVELOPE}{after_empty_line}"),
         lambda raw: raw.startswith(ENVELOPE_START) | _decoded(raw).rlike(f"[^{SPACE_CLASS}]"),
     )
 

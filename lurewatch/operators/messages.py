@@ -14,8 +14,9 @@ RECORD_COLUMNS = (*HEADER_COLUMNS, "body_text", "links", "attachments")
 
 
 def parse_messages(files: DataFrame) -> DataFrame:
-    """Replace `content` with the record columns, `body_source`, `html_parts` and `reason`.
+    """Replace `content` with the record columns, a few facts on its form, and `reason`.
 
+    The facts are `has_headers`, `body_source` and `html_parts`.
     `reason` is null for a usable record and otherwise says why the row belongs in quarantine.
     """
     return _with_record(_unpacked(files)).drop("content", "message")
@@ -76,6 +77,7 @@ def _with_record(unpacked: DataFrame) -> DataFrame:
     columns = {
         **{header: message[header] for header in HEADER_COLUMNS},
         "sender": F.coalesce(message.sender, F.lit("")),
+        "has_headers": message.has_headers,
         "body_source": F.when(~_has_parts(), "single")
         .when(body.isNull(), "none")
         .when(is_html, "html")

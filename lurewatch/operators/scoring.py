@@ -174,7 +174,7 @@ def assess(
     return settle(once_per_mail(narrow), responses, weights)
 
 
-def with_offline_verdict(mails: DataFrame, weights: Weights) -> DataFrame:
+def with_offline_verdict(mails: DataFrame, weights: Weights = STANDARD_WEIGHTS) -> DataFrame:
     """Add the heuristic factors, `score` and `band` to every row, without a shuffle."""
     return with_score(with_heuristic_factors(mails, weights), weights)
 

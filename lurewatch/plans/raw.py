@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lurewatch.functions.html import strip_html
-from lurewatch.jobs import ingest, scan
+from lurewatch.jobs import clean, ingest, scan
 from lurewatch.operators import evasion, mailboxes, messages
 from lurewatch.operators.frames import spread
 from lurewatch.operators.reports import flat_records, readable_results
@@ -39,6 +39,12 @@ def scan_mbox_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan.scan_mbox(spark, table_path(data_dir, "mbox_files"), output)
 
 
+def clean_mbox_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite every archive as a clean one and one of its high-risk messages; sizes and digests."""
+    output = scratch_path(spark, "clean-mbox")
+    return clean.clean_mbox(spark, table_path(data_dir, "mbox_files"), output)
+
+
 def ingest_eml_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every readable message file as a mail record, and show the records flat."""
     output = scratch_path(spark, "ingest-eml")
