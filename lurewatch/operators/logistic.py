@@ -3,8 +3,9 @@
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import ElementwiseProduct
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import Vectors
@@ -57,6 +58,18 @@ def fit_logistic(
     intercept is free. Raises ValueError unless both classes occur, and ArithmeticError rather than
     return a fit that has not settled.
     """
+    fits = _fit(examples, width, penalties, "binomial")
+    return [LogisticModel(tuple(f.coefficients.toArray().tolist()), f.intercept) for f in fits]
+
+
+def fit_multinomial(examples: DataFrame, width: int) -> LogisticRegressionModel:
+    """Like `fit_logistic` with a penalty of 1, for labels that number any classes from 0."""
+    return _fit(examples, width, [1.0], "multinomial")[0]
+
+
+def _fit(
+    examples: DataFrame, width: int, penalties: Sequence[float], family: str
+) -> list[LogisticRegressionModel]:
     spark = examples.sparkSession
     weight = F.col("weight") if "weight" in examples.columns else F.lit(1)
     rows = examples.select("features", "label", weight.cast("double").alias("weight"))
@@ -68,19 +81,21 @@ def fit_logistic(
             raise ValueError("Training needs both phishing and legitimate examples")
         tightest, loosest = TOLERANCE_RANGE
 
-        def fit(penalty: float) -> LogisticModel:
+        def fit(penalty: float) -> LogisticRegressionModel:
+            # The multinomial loss would overflow on the ballast.
+            ballast = [_ballast(spark, width, penalty)] if family == "binomial" else []
             # Spark minimises the mean loss, so the penalty is divided by the number of examples.
             fitted = LogisticRegression(
-                family="binomial",
+                family=family,
                 weightCol="weight",
                 regParam=penalty / weight_sum,
                 standardization=False,
                 tol=max(tightest, min(SUMMED_TOLERANCE * penalty / weight_sum, loosest)),
                 maxIter=MAX_ITERATIONS,
-            ).fit(packed(rows.union(_ballast(spark, width, penalty)), row_count))
+            ).fit(packed(reduce(DataFrame.union, ballast, rows), row_count))
             if fitted.summary.totalIterations >= MAX_ITERATIONS:
                 raise ArithmeticError(f"The fit has not settled in {MAX_ITERATIONS} iterations")
-            return LogisticModel(tuple(fitted.coefficients.toArray().tolist()), fitted.intercept)
+            return fitted
 
         return concurrently(spark, fit, penalties)
 

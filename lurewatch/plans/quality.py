@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lurewatch.jobs import evaluate
 from lurewatch.operators import detectors, evaluation
 from lurewatch.operators.drift import weekly_drift
+from lurewatch.operators.significance import detector_gaps
 from lurewatch.plans.labelled import labelled_set, trained_baseline
 from lurewatch.sources.catalog import load, table_path
 from lurewatch.sources.scratch import scratch_path
@@ -90,6 +91,11 @@ def detector_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.calibration(_judged_texts(spark, data_dir))
 
 
+def detector_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the gap between rules and baseline is more than chance, overall and by subtype."""
+    return detector_gaps(_judged_texts(spark, data_dir))
+
+
 def misjudged_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test texts that one or both detectors get wrong."""
     return detectors.misjudged(
