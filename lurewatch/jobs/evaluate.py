@@ -7,8 +7,7 @@ from lurewatch.factors import require_standard_factors
 from lurewatch.jobs import markdown
 from lurewatch.jobs.ingest import rejected
 from lurewatch.jobs.inputs import read_csv, read_labelled, read_responses
-from lurewatch.jobs.outputs import write_tables
-from lurewatch.jobs.train import unusable_rows
+from lurewatch.jobs.outputs import quarantine_unusable, write_tables
 from lurewatch.operators import evaluation, weighting
 from lurewatch.operators.baseline import fit_baseline
 from lurewatch.operators.datasets import unusable, usable
@@ -46,8 +45,9 @@ def evaluate(
         model = fit_baseline(texts.where("in_training"))
     answers = read_responses(spark, responses) if responses else None
     judged = with_both_detectors(texts, model, answers, chosen).drop("text")
-    stored = write_tables(output, predictions=judged, quarantine=unusable_rows(**inputs))
-    metrics = write_table(evaluation.comparison_report(stored["predictions"]), f"{output}/metrics")
+    quarantine_unusable(output, **inputs)
+    predictions = write_table(judged, f"{output}/predictions")
+    metrics = write_table(evaluation.comparison_report(predictions), f"{output}/metrics")
     document = markdown.comparison_document(metrics, overlap=not train)
     markdown.write_document(spark, f"{output}/report.md", document)
     return metrics

@@ -1,12 +1,15 @@
 """Outputs that several jobs write in the same way."""
 
+import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lurewatch.operators.baseline import Baseline
+from lurewatch.operators.datasets import with_reason
 from lurewatch.operators.frames import concurrently, union_all
+from lurewatch.operators.row_counts import RowCounts
 from lurewatch.sources import storage
 from lurewatch.sources.publish import draft_for, publish, write_table
 from lurewatch.sources.tables import read_table
@@ -31,24 +34,44 @@ def write_with_quarantine(
     """Write rows without a `reason` as the named table, and the rest's identity to quarantine.
 
     The rows are computed and written once, into a folder per reason. `also_refused` is shown all
-    of them as stored, and returns further rows for the quarantine.
+    of them as stored, and returns further rows for the quarantine. The two writes also count their
+    rows, for `row_counts.json`.
     """
     spark, path = rows.sparkSession, f"{output}/{name}"
     draft, schema = draft_for(spark, path), rows.drop("reason").schema
-    rows.fillna({"reason": _ACCEPTED}).write.partitionBy("reason").parquet(f"{draft}/rows")
+    written, set_aside = RowCounts(), RowCounts()
+    labelled = written.observe(rows).fillna({"reason": _ACCEPTED})
+    labelled.write.partitionBy("reason").parquet(f"{draft}/rows")
     stored = spark.read.schema(rows.schema).parquet(storage.literal_glob(f"{draft}/rows"))
     refused = [stored.where(F.col("reason") != _ACCEPTED).select(*identity, "reason")]
     if also_refused:
         refused.append(also_refused(stored))
-    write_table(union_all(refused), f"{output}/quarantine")
+    write_table(set_aside.observe(union_all(refused)), f"{output}/quarantine")
     accepted = f"{draft}/rows/reason={_ACCEPTED}"
     if not storage.exists(spark, accepted):
         rows.drop("reason").limit(0).write.parquet(accepted)
     table = publish(spark, accepted, path, schema)
     storage.remove(spark, draft)
+    _write_counts(spark, output, {name: (written.accepted, set_aside.refused)})
     return table
 
 
+def quarantine_unusable(output: str, **datasets: DataFrame) -> dict[str, RowCounts]:
+    """Write the unusable rows of labelled sets to `output/quarantine`, marked with their `dataset`.
+
+    The same pass counts each set's usable rows and the others by reason, for `row_counts.json`.
+    """
+    counts = {name: RowCounts() for name in datasets}
+    judged = union_all(
+        counts[name].observe(with_reason(texts)).withColumn("dataset", F.lit(name))
+        for name, texts in datasets.items()
+    )
+    write_table(judged.where("reason IS NOT NULL"), f"{output}/quarantine")
+    totals = {name: (count.accepted, count.refused) for name, count in counts.items()}
+    _write_counts(judged.sparkSession, output, totals)
+    return counts
+
+
 def save_model(spark: SparkSession, model: Baseline, path: str) -> None:
     """Store a fitted baseline as a table of terms, idf values and coefficients."""
     write_table(model.to_frame(spark), path)
@@ -57,3 +80,8 @@ def save_model(spark: SparkSession, model: Baseline, path: str) -> None:
 def load_model(spark: SparkSession, path: str) -> Baseline:
     """Load the `model` table of a training job."""
     return Baseline.from_frame(read_table(spark, path))
+
+
+def _write_counts(spark: SparkSession, output: str, totals: dict[str, tuple[int, dict]]) -> None:
+    report = {name: {"accepted": good, "refused": bad} for name, (good, bad) in totals.items()}
+    storage.write_text(spark, f"{output}/row_counts.json", json.dumps(report, indent=2))

@@ -4,15 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lurewatch.functions.metrics import CELLS
-from lurewatch.jobs.inputs import read_labelled
-from lurewatch.jobs.outputs import write_tables
+from lurewatch.jobs.inputs import read_labelled, read_mail_records
+from lurewatch.jobs.outputs import quarantine_unusable, write_tables
 from lurewatch.operators import detectors, splits
 from lurewatch.operators.baseline import fit_baseline
-from lurewatch.operators.datasets import unusable, usable
+from lurewatch.operators.datasets import usable
 from lurewatch.operators.evaluation import measure
 from lurewatch.operators.frames import cached, concurrently, union_all
+from lurewatch.operators.subtypes import tag_subtypes
 from lurewatch.operators.verdicts import assess_labelled
 from lurewatch.sources import catalog, storage
+from lurewatch.sources.publish import write_table
 from lurewatch.sources.scratch import materialize
 
 # RFC 4180 as written by Spark: doubled quotes, and no trimming of values.
@@ -31,11 +33,12 @@ def train_and_test(spark: SparkSession, train: str, test: str, output: str) -> D
     """Fit on one labelled set and test on another; write `metrics` and `sample_predictions`."""
     train_texts, test_texts = read_labelled(spark, train), read_labelled(spark, test)
     model = fit_baseline(usable(train_texts))
-    rejected = unusable_rows(train=train_texts, test=test_texts)
+    counts = quarantine_unusable(output, train=train_texts, test=test_texts)
+    n_rejected = sum(sum(count.refused.values()) for count in counts.values())
     metrics = measure(model.predict(usable(test_texts)), "pred_label").select(
-        usable(train_texts).select(F.count("*")).scalar().alias("train_rows"),
+        F.lit(counts["train"].accepted).cast("bigint").alias("train_rows"),
         F.col("support").alias("test_rows"),
-        rejected.select(F.count("*")).scalar().alias("rejected_rows"),
+        F.lit(n_rejected).cast("bigint").alias("rejected_rows"),
         F.lit(len(model.vocabulary.terms)).alias("vocabulary_size"),
         *CELLS,
         "f1",
@@ -45,7 +48,6 @@ def train_and_test(spark: SparkSession, train: str, test: str, output: str) -> D
         metrics=metrics,
         model=model.to_frame(spark),
         sample_predictions=detectors.sample_predictions(usable(test_texts), model),
-        quarantine=rejected,
     )["metrics"]
 
 
@@ -104,11 +106,13 @@ def retrain(spark: SparkSession, mails: str, verdicts: str, output: str) -> Data
         )["predictions"]
 
 
-def unusable_rows(**datasets: DataFrame) -> DataFrame:
-    """The quarantine of several labelled sets, each row marked with its `dataset`."""
-    return union_all(
-        unusable(texts).withColumn("dataset", F.lit(name)) for name, texts in datasets.items()
-    )
+def tag_mails(spark: SparkSession, train: str, mails: str, output: str) -> DataFrame:
+    """Learn a labelled set's subtypes and tag every mail; write `tags` and `subtype_bands`."""
+    tags = tag_subtypes(usable(read_labelled(spark, train)), read_mail_records(spark, mails))
+    tags = write_table(tags, f"{output}/tags")
+    counts = tags.groupBy("subtype", "band").agg(F.count("*").alias("mail_count"))
+    write_table(counts, f"{output}/subtype_bands")
+    return tags
 
 
 def _write_split(texts: DataFrame, output: str) -> list[DataFrame]:

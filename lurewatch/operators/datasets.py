@@ -19,7 +19,12 @@ def usable(texts: DataFrame) -> DataFrame:
 
 def unusable(texts: DataFrame) -> DataFrame:
     """All other rows, with a `reason`."""
-    return texts.withColumn("reason", _flaw()).where(F.col("reason").isNotNull())
+    return with_reason(texts).where(F.col("reason").isNotNull())
+
+
+def with_reason(texts: DataFrame) -> DataFrame:
+    """Add the `reason` why a row is unusable, which is null for a usable one."""
+    return texts.withColumn("reason", _flaw())
 
 
 def check_headers(files: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from lurewatch.jobs import train
 from lurewatch.operators import clusters, detectors, evaluation, splits
-from lurewatch.operators.baseline import choose_terms, fit_vocabulary
+from lurewatch.operators.baseline import choose_terms, fit_vocabulary, require_terms
+from lurewatch.operators.precedents import similar_decided_mails
 from lurewatch.plans.labelled import labelled_set, trained_baseline
 from lurewatch.sources.catalog import load, load_all, table_path
 from lurewatch.sources.scratch import scratch_path
@@ -99,6 +100,18 @@ def combined_detector(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def tag_mail_subtypes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every mail's likeliest subtype, learned from the training set, beside its risk band."""
+    paths = (table_path(data_dir, name) for name in ("train_texts", "mails"))
+    return train.tag_mails(spark, *paths, scratch_path(spark, "subtype-tags"))
+
+
+def similar_reviewed_mails(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every unsettled mail, the five most similar mails that analysts have decided."""
+    vocabulary = require_terms(fit_vocabulary(labelled_set(spark, data_dir, "train")))
+    return similar_decided_mails(*load_all(spark, data_dir, "mails", "verdicts"), vocabulary)
+
+
 def lure_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The phishing training texts in eight families of wording, with the rules' score."""
     return clusters.cluster_lures(labelled_set(spark, data_dir, "train"))

@@ -1,5 +1,7 @@
 """The jobs as they are run: through the command line, from files to written tables."""
 
+import json
+from collections import Counter
 from datetime import date
 
 import pytest
@@ -137,6 +139,31 @@ def test_an_audit_accounts_for_empty_and_unreadable_files(run, tmp_path):
     assert sorted(row["defect"] for row in defects) == ["empty", "unreadable"]
 
 
+def test_an_ingest_counts_what_it_accepts_and_refuses(run, awkward_dir, tmp_path):
+    table = run("ingest-csv", f"{awkward_dir}/dataset_files.parquet")
+    refused = Counter(row["reason"] for row in table("quarantine"))
+    assert len(refused) == 7
+    counts = json.loads((tmp_path / "out" / "row_counts.json").read_text())
+    assert counts == {"records": {"accepted": len(table("records")), "refused": refused}}
+    run("ingest-eml", write_rows(tmp_path / "none.parquet", "eml_files", []))
+    counts = json.loads((tmp_path / "out" / "row_counts.json").read_text())
+    assert counts == {"records": {"accepted": 0, "refused": {}}}
+
+
+def test_training_counts_its_rows_while_it_writes_the_quarantine(run, tmp_path, written_plans):
+    rows = [(LURE, 1), (NOTE, 0), (NOTE, 0), (None, 1), (NOTE, 2), (NOTE, None)]
+    rows = [{"text_id": n, "text": text, "label": label} for n, (text, label) in enumerate(rows)]
+    train = write_rows(tmp_path / "learn.parquet", "train_texts", rows)
+    test = write_rows(tmp_path / "judge.parquet", "test_texts", rows[:2])
+    [metrics] = run("train-and-test", train, test)("metrics")
+    assert (metrics["train_rows"], metrics["test_rows"], metrics["rejected_rows"]) == (3, 2, 3)
+    assert json.loads((tmp_path / "out" / "row_counts.json").read_text()) == {
+        "train": {"accepted": 3, "refused": {"no_text": 1, "bad_label": 2}},
+        "test": {"accepted": 2, "refused": {}},
+    }
+    assert "".join(written_plans).count("learn.parquet") == 1
+
+
 def test_report_refuses_an_unfit_mail_table(spark, tmp_path, capsys):
     path = write_rows(tmp_path / "mails.parquet", "mail_id string, subject string", [])
     assert cli.main(["report-mails", path, str(tmp_path / "out")]) == 1
