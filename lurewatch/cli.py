@@ -10,14 +10,17 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from lurewatch.jobs import evaluate, factors, ingest, model, scan, train, tune, watch
+from lurewatch.jobs import clean, evaluate, factors, ingest, model, scan, train, tune, watch
 from lurewatch.plans.registry import all_queries
+from lurewatch.schemas import TABLES
 from lurewatch.session import build_session
-from lurewatch.sources import storage
+from lurewatch.sources import catalog, storage
 from lurewatch.sources.chat import chat_client
 from lurewatch.sources.publish import write_table
 from lurewatch.sources.scratch import tidy_scope
 from lurewatch.sources.tables import read_table
+from lurewatch.sources.weights import read_weights
+from lurewatch.sql_functions import register_functions
 
 API_KEY_VARIABLE = "LUREWATCH_API_KEY"
 SHOWN_ROWS = 10
@@ -45,6 +48,22 @@ def query(spark: SparkSession, name: str, data_dir: str, output: str | None = No
     return write_table(result, output) if output else result
 
 
+def sql(
+    spark: SparkSession,
+    statement: str,
+    data_dir: str,
+    output: str | None = None,
+    weights: str | None = None,
+) -> DataFrame:
+    """Run SQL with the scan's functions on a folder of standard tables, each under its name."""
+    storage.require(spark, data_dir, "Data folder")
+    register_functions(spark, read_weights(spark, weights))
+    for name in TABLES:
+        if storage.exists(spark, catalog.table_path(data_dir, name)):
+            catalog.load(spark, data_dir, name).createOrReplaceTempView(name)
+    return write_table(spark.sql(statement), output) if output else spark.sql(statement)
+
+
 def show(spark: SparkSession, table: str) -> DataFrame:
     """Show the first rows of a table."""
     return read_table(spark, table)
@@ -61,6 +80,7 @@ COMMANDS = (
     scan.score_whole_words,
     scan.summarize_days,
     scan.summarize_reach,
+    clean.clean_mbox,
     ingest.ingest_eml,
     ingest.ingest_mbox,
     ingest.ingest_csv,
@@ -72,13 +92,16 @@ COMMANDS = (
     train.train_and_test,
     train.split_and_train,
     train.retrain,
+    train.tag_mails,
     tune.rescore,
     tune.tune_weights,
+    model.co_locate,
     model.queue_requests,
     model.queue_text_requests,
     ask_model,
     model.validate_responses,
     model.store_graphs,
+    model.audit_signals,
     watch.watch_folder,
     watch.watch_versions,
     factors.watch_factors,
@@ -94,11 +117,13 @@ COMMANDS = (
     watch.watch_labels,
     watch.watch_metrics,
     query,
+    sql,
     show,
 )
 
 # Parameters that are not plain strings, or whose meaning needs a word.
 _ARGUMENT_OPTIONS = {
+    "buckets": {"type": int, "help": "number of buckets; by default one per 128 MB of mail"},
     "days": {"type": date.fromisoformat, "nargs": "+", "help": "UTC dates such as 2025-03-10"},
     "every": {"help": "keep running at this interval, such as '1 minute'; else stop when drained"},
     "output": {"help": "folder that the tables are written to"},
