@@ -5,7 +5,6 @@ from itertools import accumulate, pairwise
 from math import prod
 
 import numpy as np
-import pyarrow as pa
 
 from lurewatch.llm.token_tree import NO_TURNS, Turns
 
@@ -22,6 +21,7 @@ class WindowNetwork:
     are equal modulo `n_forks` share a vector.
 
     All weights lie in one flat vector, which is passed in, so that copies are easy to average.
+    Its length is a multiple of `embedding_size`, and updates address it in rows of that width.
     """
 
     n_inputs: int
@@ -33,7 +33,8 @@ class WindowNetwork:
 
     def initial_weights(self, log_priors: np.ndarray, seed: int) -> np.ndarray:
         """Random weights under which every context predicts the tokens' prior."""
-        weights = np.zeros(sum(map(prod, self._shapes())), np.float32)
+        size = sum(map(prod, self._shapes()))
+        weights = np.zeros(size + -size % self.embedding_size, np.float32)
         embeddings, _, mixing, _, readout, projection = self._layers(weights)
         random = np.random.default_rng(seed)
         embeddings[:] = random.normal(0, 0.1, embeddings.shape)
@@ -63,8 +64,8 @@ class WindowNetwork:
     def gradient(self, weights: np.ndarray, *batch) -> np.ndarray:
         """The gradient of the mean negative log-probability."""
         gradient = np.zeros_like(weights)
-        places, slopes = self.sparse_gradient(weights, *batch)
-        gradient[places] = slopes
+        rows, slopes = self.sparse_gradient(weights, *batch)
+        gradient.reshape(-1, self.embedding_size)[rows] = slopes
         return gradient
 
     def sparse_gradient(
@@ -74,7 +75,7 @@ class WindowNetwork:
         classes: np.ndarray,
         turns: Turns = NO_TURNS,
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The places of the weights that a batch uses, and the gradient there."""
+        """The rows of the weights that a batch uses, and the gradient there."""
         embeddings, forks, mixing, hidden_bias, readout, projection = self._layers(weights)
         inputs, hidden = _activations(contexts, embeddings, mixing, hidden_bias)
         errors, totals, _ = _softmax_terms(readout, hidden, classes)
@@ -86,13 +87,11 @@ class WindowNetwork:
 
         rows, vectors, projected, log_odds = _fork_terms(forks, projection, hidden, turns)
         turn_errors = turns.sides * (np.tanh(log_odds / 2) - 1) / (2 * len(classes))
-        projected_errors = _sums(turns.examples, vectors.T * turn_errors, len(classes))
+        turn_errors = turn_errors.repeat(self.embedding_size).reshape(vectors.shape)
+        projected_errors = _sums(turns.examples, vectors * turn_errors, len(classes)).T
         hidden_errors += projection[:, :-1].T @ projected_errors
         hidden_errors *= hidden[:-1] > 0
-        # Ordered by embedding dimension first, each dimension's errors are one contiguous row.
-        by_dimension = mixing.reshape(self.hidden_size, -1, self.embedding_size).T
-        input_errors = by_dimension.reshape(-1, self.hidden_size) @ hidden_errors
-        input_errors = input_errors.reshape(self.embedding_size, -1)
+        input_errors = (hidden_errors.T @ mixing).reshape(-1, self.embedding_size)
 
         dense = (
             hidden_errors @ inputs,
@@ -100,13 +99,16 @@ class WindowNetwork:
             errors @ (hidden * scale).T,
             projected_errors @ hidden.T,
         )
-        places, slopes = zip(
-            _row_gradient(0, contexts.T.ravel(), input_errors),
-            _row_gradient(embeddings.size, rows, projected.T * turn_errors),
-            (np.arange(embeddings.size + forks.size, len(weights)), np.concatenate(dense, None)),
+        first, end = len(embeddings) + len(forks), len(weights) // self.embedding_size
+        padding = np.zeros(len(weights) - sum(map(prod, self._shapes())), weights.dtype)
+        dense = np.concatenate([*dense, padding], None).reshape(end - first, -1)
+        numbers, slopes = zip(
+            _row_gradient(0, contexts.ravel(), input_errors),
+            _row_gradient(len(embeddings), rows, projected * turn_errors),
+            (np.arange(first, end), dense),
             strict=True,
         )
-        return np.concatenate(places), np.concatenate(slopes)
+        return np.concatenate(numbers), np.concatenate(slopes)
 
     def _shapes(self) -> list[tuple[int, int]]:
         """Embeddings, forks, mixing, hidden bias, and readout and projection with a bias column."""
@@ -168,17 +170,22 @@ def _log_sigmoid(values: np.ndarray) -> np.ndarray:
     return np.minimum(values, 0) - np.log(1 + np.exp(-np.abs(values)))
 
 
-def _sums(ids: np.ndarray, columns: np.ndarray, n_ids: int) -> np.ndarray:
-    """Add up the columns of each id."""
-    return np.array([np.bincount(ids, row, n_ids) for row in columns], columns.dtype)
+def _sums(ids: np.ndarray, rows: np.ndarray, n_ids: int) -> np.ndarray:
+    """Add up the rows of each id. Read as complex numbers, two columns take only one pass."""
+    sums = np.zeros((n_ids, rows.shape[1]), rows.dtype)
+    kind = rows.dtype if rows.shape[1] % 2 else np.result_type(rows.dtype, np.complex64)
+    for total, column in zip(sums.view(kind).T, rows.view(kind).T, strict=True):
+        np.add.at(total, ids, column)
+    return sums
 
 
-def _row_gradient(start: int, rows: np.ndarray, errors: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Places and gradient in a layer that begins at `start`, from errors for each use of a row."""
-    encoded, width = pa.array(rows).dictionary_encode(), len(errors)
-    places = start + width * encoded.dictionary.to_numpy()[:, None] + np.arange(width)
-    slopes = _sums(encoded.indices.to_numpy().astype(np.intp), errors, len(places))
-    return places.ravel(), slopes.T.ravel()
+def _row_gradient(first: int, rows: np.ndarray, errors: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The used rows of a layer that begins at row `first`, and the sum of each one's errors."""
+    is_used = np.zeros(rows.max(initial=0) + 1, bool)
+    is_used[rows] = True
+    used, codes = np.flatnonzero(is_used), np.empty(len(is_used), np.intp)
+    codes[used] = np.arange(len(used))
+    return first + used, _sums(codes.take(rows), errors, len(used))
 
 
 class Adam:
@@ -188,14 +195,18 @@ class Adam:
         self.weights, self._rate, self._steps = weights.copy(), rate, 0
         self._mean, self._square = np.zeros_like(weights), np.zeros_like(weights)
 
-    def step(self, places: np.ndarray, gradient: np.ndarray) -> None:
-        """Move the weights at distinct places against their gradient. All others rest."""
+    def step(self, rows: np.ndarray, gradient: np.ndarray) -> None:
+        """Move distinct rows of the weights against their gradient. All others rest."""
         self._steps += 1
+        # With a whole row as one item, fetching and storing it is a single copy.
+        item = np.dtype((np.void, gradient[0].nbytes))
+        tables = [table.view(item) for table in (self.weights, self._mean, self._square)]
+        weights, mean, square = (table.take(rows).view(gradient.dtype) for table in tables)
         # The offset keeps idle moments from decaying into subnormal floats, which are very slow.
-        gradient = gradient + 1e-15
-        mean, square = self._mean.take(places), self._square.take(places)
+        gradient = gradient.ravel() + 1e-15
         mean += 0.1 * (gradient - mean)
         square += 0.01 * (gradient * gradient - square)
-        self._mean[places], self._square[places] = mean, square
         rate = self._rate * (1 - 0.99**self._steps) ** 0.5 / (1 - 0.9**self._steps)
-        self.weights[places] = self.weights.take(places) - rate * mean / (np.sqrt(square) + 1e-6)
+        weights -= rate * mean / (np.sqrt(square) + 1e-6)
+        for table, values in zip(tables, (weights, mean, square), strict=True):
+            table.put(rows, values.view(item))
