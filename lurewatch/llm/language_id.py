@@ -147,7 +147,7 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     """One row per input row: `doc_id`, `lang_pred` and a `score` from 0 to 1.
 
     Only the text decides, and all of it is read. A text that is null or has no letter is `und`
-    with score 0, as is every text when no language was learned.
+    with score 0, as is every text when no language was learned. An empty table gives no rows.
     """
     found = _judged(docs, filters.predict, "lang_pred string, score double")
     return found.select("document.doc_id", "lang_pred", "score")

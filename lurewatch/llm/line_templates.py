@@ -70,7 +70,8 @@ def strip_templates(docs: DataFrame, rule: TemplateRule = TemplateRule()) -> Dat
     """One row per input row: `doc_id`, the remaining `text`, `n_lines` and `n_dropped`.
 
     Lines end at line feeds. Blank lines always stay, and a null text stays null with no lines.
-    Each row is judged by its own text, also when its id is null or repeated.
+    Each row is judged by its own text, also when its id is null or repeated. An empty table gives
+    no rows.
     """
     return _stripped(docs.select("doc_id", "text"), rule).select(
         "row.doc_id", "text", "n_lines", "n_dropped"

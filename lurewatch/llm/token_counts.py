@@ -16,7 +16,8 @@ def count_tokens(docs: DataFrame, tokenizer: TokenizerFile, limit: int = 2048) -
     An Arrow function regroups its rows into batches of even byte size, splits long texts at safe
     boundaries, and hands only lengths back to Spark. Texts are counted where they are read.
 
-    A null text counts as empty. Ids are passed on as they are, also when null or repeated.
+    A null text counts as empty. Ids are passed on as they are, also when null or repeated. An empty
+    table gives no rows.
     """
     ship_package(docs.sparkSession)
 

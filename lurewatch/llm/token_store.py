@@ -50,7 +50,8 @@ def write_store(
     `shard_tokens`. Ids take two bytes if the vocabulary allows it.
 
     A null text is empty. A key addresses one document: rows without an id are left out, and of
-    rows with the same id the one with the smallest text is stored.
+    rows with the same id the one with the smallest text is stored. An empty table gives a store
+    without keys.
     """
     spark = docs.sparkSession
     if storage.exists(spark, path):

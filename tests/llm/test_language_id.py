@@ -2,6 +2,7 @@
 
 import re
 import zlib
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -89,6 +90,26 @@ def test_accuracy_on_the_sample_corpus_owes_nothing_to_held_out_labels(spark, sa
     assert np.mean([found[doc_id]["lang_pred"] == lang for doc_id, lang in held_out.items()]) > 0.95
 
 
+def test_the_sample_corpus_is_judged_as_by_exact_sets(spark, sample_dir):
+    docs, counts = stored_rows(sample_dir, "documents"), defaultdict(Counter)
+    for row in docs:
+        if row["lang"] and zlib.crc32(b"%d" % row["doc_id"]) % 4 != 2:
+            counts[row["lang"]].update(grams_of(row["text"]))
+    totals = {lang: counted.total() for lang, counted in counts.items()}
+
+    def holds(lang: str, gram: str) -> bool:
+        top = max(counts[other][gram] / totals[other] for other in counts)
+        return counts[lang][gram] / totals[lang] >= max(2e-6, 0.25 * top)
+
+    held = {lang: {gram for gram in counts[lang] if holds(lang, gram)} for lang in counts}
+    found = by_key(queries.predicted_languages(spark, sample_dir), "doc_id")
+    for row in docs:
+        grams, result = grams_of(row["text"]), found[row["doc_id"]]
+        shares = {lang: np.mean([gram in held[lang] for gram in grams]) for lang in held if grams}
+        assert result["score"] == pytest.approx(max(shares.values(), default=0), abs=0.01)
+        assert result["score"] == pytest.approx(shares.get(result["lang_pred"], 0), abs=0.01)
+
+
 def test_empty_tables(spark, filters):
     assert identify_languages(corpus(spark, []), filters).collect() == []
     untrained, docs = fit_languages(corpus(spark, [])), corpus(spark, [(1, "words"), (2, "404")])
