@@ -15,10 +15,10 @@ from lurewatch.plans.registry import all_queries
 from lurewatch.schemas import TABLES
 from lurewatch.session import build_session
 from lurewatch.sources import catalog, storage
+from lurewatch.sources.buckets import read_stored
 from lurewatch.sources.chat import chat_client
 from lurewatch.sources.publish import write_table
 from lurewatch.sources.scratch import tidy_scope
-from lurewatch.sources.tables import read_table
 from lurewatch.sources.weights import read_weights
 from lurewatch.sql_functions import register_functions
 
@@ -66,7 +66,7 @@ def sql(
 
 def show(spark: SparkSession, table: str) -> DataFrame:
     """Show the first rows of a table."""
-    return read_table(spark, table)
+    return read_stored(spark, table)
 
 
 COMMANDS = (

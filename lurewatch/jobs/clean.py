@@ -8,7 +8,7 @@ from lurewatch.operators.mailbox_cleaning import rewrite_archives
 from lurewatch.operators.mailboxes import owned_pieces
 from lurewatch.schemas import UNREADABLE
 from lurewatch.sources import catalog, discovery, files, storage
-from lurewatch.sources.publish import draft_for, supersede
+from lurewatch.sources.publish import draft_for, publish_folder
 from lurewatch.sources.tables import is_table
 from lurewatch.sources.weights import WeightsSource, read_weights
 
@@ -35,7 +35,7 @@ def clean_mbox(
     for kind in ("clean", "quarantine"):
         storage.make_folder(spark, f"{draft}/{kind}")
     summary, removed = rewrite_archives(pieces, discovery.reachable_uri(spark, draft), chosen)
-    supersede(spark, draft, place)
+    publish_folder(spark, draft, place)
     unreadable = summary.where("message_count IS NULL").select("mbox_id", "path")
     return write_tables(
         output,

@@ -29,7 +29,7 @@ def co_locate(
     has a large share of the calls is better left as it is.
     """
     tables = dict(mails=read_mail_records(spark, mails), responses=read_responses(spark, responses))
-    n_buckets = buckets or buckets_for(tables["mails"])
+    n_buckets = buckets or buckets_for(spark, tables["mails"])
 
     def store(name: str) -> DataFrame:
         return write_bucketed(tables[name], f"{output}/{name}", n_buckets)

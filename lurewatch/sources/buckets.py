@@ -1,12 +1,12 @@
-"""Tables stored by a hash of `mail_id`, so that the rows of one mail always lie together.
+"""Tables stored by a hash of their key, so that the rows of one mail always lie together.
 
-Fixed tables use Spark's bucketing, and two of them with as many buckets join without a shuffle. A
-table that changes has a folder per bucket, and a batch rewrites only the folders that it touches.
-Both are plain Parquet to any other reader.
+Fixed tables use Spark's bucketing by `mail_id`, and two of them with as many buckets join without
+a shuffle. A table that changes has a folder per bucket, and a batch rewrites only the folders that
+it touches. Both are plain Parquet to any other reader.
 """
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,10 +21,14 @@ from lurewatch.sources.tables import read_table
 KEY = "mail_id"
 MIN_BUCKETS = 8
 
+_ANY_BATCH = "_batch-*"
+_COMPLETE = "_complete"
 
-def buckets_for(rows: DataFrame) -> int:
-    """So many buckets that one task can hold one, judged by the size of the rows' input."""
-    return max(MIN_BUCKETS, (input_bytes(rows) or 0) // MAX_TASK_BYTES)
+
+def buckets_for(spark: SparkSession, rows: DataFrame | None = None) -> int:
+    """A bucket for each core, and more if one task could not hold its share of the rows' input."""
+    size = 0 if rows is None else input_bytes(rows) or 0
+    return max(MIN_BUCKETS, spark.sparkContext.defaultParallelism, size // MAX_TASK_BYTES)
 
 
 def write_bucketed(rows: DataFrame, path: str, n_buckets: int) -> DataFrame:
@@ -40,7 +44,17 @@ def write_bucketed(rows: DataFrame, path: str, n_buckets: int) -> DataFrame:
 
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
-    """`read_table`, which also tells Spark about the buckets of a table of `write_bucketed`."""
+    """Read a table that any job wrote, or any plain Parquet file or folder.
+
+    Spark is told about the buckets of `write_bucketed`. Of `BucketFolders` this gives the last
+    complete batch, even if a stop has left some of its buckets unmoved.
+    """
+    if unmoved := _unmoved_buckets(spark, path):
+        in_place = storage.matching(spark, path, "bucket=*")
+        folders = {folder.rpartition("/")[2]: folder for folder in in_place + unmoved}.values()
+        return spark.read.parquet(*map(storage.literal_glob, folders))
+    if storage.matching(spark, path, _ANY_BATCH):
+        return read_table(spark, path).drop("bucket")
     rows, marks = read_table(spark, path), storage.matching(spark, path, "_buckets-*")
     if not marks:
         return rows
@@ -55,41 +69,55 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame:
 
 
 class BucketFolders:
-    """A changing table with a folder `bucket=<n>` for each bucket. Rows are never taken out.
+    """A changing table with a folder `bucket=<n>` for each bucket of its `key`.
 
     A batch is first written in full to a hidden folder, whose buckets are then moved into place.
     If a stop comes in between, the next start finishes the moves. Replaced buckets go to
     `_superseded`. An existing table keeps the number of buckets that it was begun with.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, n_buckets: int):
+    def __init__(self, spark: SparkSession, path: str, schema: str, n_buckets: int, key: str = KEY):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.n_buckets = n_buckets
+        self.key = key
         self.next_batch = 0
-        if complete := storage.matching(spark, path, "_batch-*/_SUCCESS"):
-            self._move_into_place(max(complete).removesuffix("/_SUCCESS"))
+        if draft := _last_complete_batch(spark, path):
+            self._move_into_place(draft)
 
     def exists(self) -> bool:
         """Tell whether a batch was written."""
         return self.next_batch > 0
 
-    def read(self, touched_by: DataFrame | None = None) -> DataFrame:
-        """All rows, or only the buckets into which the ids of some other rows fall."""
-        reader = self.spark.read.schema(f"{self.schema}, bucket int")
-        rows = reader.parquet(storage.literal_glob(self.path))
-        if touched_by is not None:
-            touched = touched_by.select(self._bucket()).distinct().collect()
-            rows = rows.where(F.col("bucket").isin([bucket for (bucket,) in touched]))
-        return rows.drop("bucket")
-
-    def write(self, rows: DataFrame, batch: int) -> None:
-        """Make these rows the whole content of the buckets that they fall into."""
+    def touched_by(self, rows: DataFrame) -> list[int]:
+        """The buckets into which the keys of some rows fall."""
+        return [bucket for (bucket,) in rows.select(self._bucket()).distinct().collect()]
+
+    def read(self, buckets: Collection[int] | None = None) -> DataFrame:
+        """The rows of some buckets, or of all. Other buckets are not even listed."""
+        chosen = "*" if buckets is None else f"{{{','.join(map(str, buckets))}}}"
+        folders = storage.matching(self.spark, self.path, f"bucket={chosen}")
+        if not folders:
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        return self.spark.read.schema(self.schema).parquet(*map(storage.literal_glob, folders))
+
+    def write(self, rows: DataFrame, batch: int, buckets: Collection[int] = ()) -> None:
+        """Make these rows the whole content of `buckets`, and of any others that they fall into.
+
+        A batch that was written before a stop is not written again.
+        """
+        if batch < self.next_batch:
+            return
         draft = f"{self.path}/_batch-{batch:08d}-{self.n_buckets}-{uuid.uuid4().hex}"
-        writer = rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket").write
-        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(draft, partitionBy="bucket")
+        placed = rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket")
+        placed.write.parquet(draft, partitionBy="bucket")
+        filled = storage.matching(self.spark, draft, "bucket=*")
+        # A bucket without rows still gets a file, from which a reader can learn the columns.
+        expected = set(buckets) if filled or self.exists() else {*buckets, 0}
+        for bucket in expected - {int(folder.rpartition("=")[2]) for folder in filled}:
+            rows.limit(0).write.parquet(f"{draft}/bucket={bucket}")
+        storage.write_text(self.spark, f"{draft}/{_COMPLETE}", "")
         self._move_into_place(draft)
 
     def _move_into_place(self, draft: str) -> None:
@@ -99,7 +127,17 @@ class BucketFolders:
         self.next_batch, self.n_buckets = int(batch) + 1, int(n_buckets)
 
     def _bucket(self) -> Column:
-        return F.pmod(F.hash(KEY), F.lit(self.n_buckets))
+        return F.pmod(F.hash(self.key), F.lit(self.n_buckets))
+
+
+def _last_complete_batch(spark: SparkSession, path: str) -> str:
+    marks = storage.matching(spark, path, f"{_ANY_BATCH}/{_COMPLETE}")
+    return max(marks, default="").rpartition("/")[0]
+
+
+def _unmoved_buckets(spark: SparkSession, path: str) -> list[str]:
+    draft = _last_complete_batch(spark, path)
+    return storage.matching(spark, draft, "bucket=*") if draft else []
 
 
 @contextmanager

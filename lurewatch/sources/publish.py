@@ -35,13 +35,18 @@ def draft_for(spark: SparkSession, path: str) -> str:
 
 def publish(spark: SparkSession, folder: str, path: str, schema: StructType) -> DataFrame:
     """Make a finished folder of Parquet files the table at a path, and return its rows."""
-    supersede(spark, folder, path)
+    publish_folder(spark, folder, path)
     return spark.read.schema(schema).parquet(storage.literal_glob(path))
 
 
+def publish_folder(spark: SparkSession, folder: str, path: str) -> None:
+    """Make a finished folder of any files the result at a path."""
+    storage.write_text(spark, f"{folder}/{_OWN_MARK}", "")
+    supersede(spark, folder, path)
+
+
 def supersede(spark: SparkSession, folder: str, path: str) -> None:
     """Move a finished folder to a path, and what was there to `_superseded`."""
-    storage.write_text(spark, f"{folder}/{_OWN_MARK}", "")
     if storage.exists(spark, path):
         storage.move(spark, path, _beside(path, f"{SUPERSEDED}/"))
     storage.move(spark, folder, path)

@@ -12,8 +12,7 @@ from lurewatch.operators.answers import answered, first_calls, graph_source, is_
 from lurewatch.operators.frames import concurrently
 from lurewatch.operators.joins import lookup
 from lurewatch.operators.scoring import assess, judged_replies
-from lurewatch.sources.buckets import BucketFolders, buckets_for
-from lurewatch.streaming.incremental import MAIL_COLUMNS, IncrementalJob, Period
+from lurewatch.streaming.incremental import MAIL_COLUMNS, IncrementalJob, covering_periods, within
 
 ANSWER_DEADLINE_SECONDS = 900
 
@@ -43,7 +42,7 @@ class LateAnswers(IncrementalJob):
     ):
         require_standard_factors(weights, "Scoring answers apart from their mail")
         super().__init__(spark, output, "scores", weights=weights)
-        self.table = BucketFolders(spark, f"{output}/scores", _SCORES, buckets_for(mails))
+        self.table = self.bucket_folders("scores", _SCORES, sized_for=mails)
         if not self.table.exists():
             provisional = assess(mails, "received_at", weights=weights).select(
                 "mail_id",
@@ -56,9 +55,10 @@ class LateAnswers(IncrementalJob):
     def update(self, rows: DataFrame, batch: int) -> None:
         earliest = first_calls(_scored_answers(rows, self.weights))
         offers = earliest.select("mail_id", _answer().alias("offered"))
-        touched = self.table.read(touched_by=rows.where(answered())).join(offers, "mail_id", "left")
-        merged = touched.withColumn("answer", F.least("answer", "offered")).drop("offered")
-        self._store(merged, batch)
+        stored = self.table.read(self.table.touched_by(rows.where(answered())))
+        answer = F.least("answer", "offered")
+        merged = stored.join(offers, "mail_id", "left").withColumn("answer", answer)
+        self._store(merged.drop("offered"), batch)
 
     def result(self) -> DataFrame:
         return self.table.read().drop("received_at", "answer")
@@ -109,11 +109,11 @@ class AnswerJoin(IncrementalJob):
         """The mails that new rows may concern, and all answers that may be timely for them."""
         receipts = mails.select("mail_id", F.col("received_at").alias("at"))
         events = receipts.union(answers.select("mail_id", "responded_at"))
-        near = Period.of(events, "at", ANSWER_DEADLINE_SECONDS)
+        near = covering_periods(events, "at", ANSWER_DEADLINE_SECONDS)
         touched = events.select("mail_id").distinct()
         return (
-            self.mails.read(among=touched, where=near.holds("received_at")),
-            self.answers.read(where=near.holds("responded_at")),
+            self.mails.read(among=touched, where=within(near, "received_at")),
+            self.answers.read(where=within(near, "responded_at")),
         )
 
 

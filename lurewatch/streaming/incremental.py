@@ -23,6 +23,7 @@ from lurewatch.lexicon import STANDARD_WEIGHTS
 from lurewatch.operators.factor_tests import mail_columns
 from lurewatch.operators.frames import union_all
 from lurewatch.sources import storage
+from lurewatch.sources.buckets import BucketFolders, buckets_for
 from lurewatch.sources.scratch import tidy_scope
 from lurewatch.sources.tables import Table
 from lurewatch.sources.weights import hold_weights_fixed
@@ -81,6 +82,16 @@ def near_keys(rows: DataFrame, key: str) -> Column:
 
 def near_times(rows: DataFrame, time: str) -> Column:
     """Like `near_keys`, but cut at the widest gaps, so that one late row adds only its own hour."""
+    return within(covering_periods(rows, time), time)
+
+
+def within(periods: Iterable[Period], time: str) -> Column:
+    """True where a column lies in any of the periods."""
+    return reduce(or_, (period.holds(time) for period in periods), F.lit(False))
+
+
+def covering_periods(rows: DataFrame, time: str, margin_seconds: int = 0) -> list[Period]:
+    """A few periods that hold every value of a time column, and a margin around it."""
     at = F.unix_micros(time)
     hours = rows.groupBy(utc_hour(time)).agg(F.min(at).alias("first"), F.max(at).alias("last"))
     # These windows see one row per hour.
@@ -92,8 +103,8 @@ def near_times(rows: DataFrame, time: str) -> Column:
     widest = gaps.orderBy(F.col("until") - F.col("first")).take(RANGES_PER_READ)
     cuts = sorted(widest, key=lambda gap: gap.first)
     ends = [gap.until for gap in cuts[1:]] + [gap.end for gap in cuts[:1]]
-    periods = (Period(gap.first, end) for gap, end in zip(cuts, ends, strict=True))
-    return reduce(or_, (period.holds(time) for period in periods), F.lit(False))
+    margin = margin_seconds * MICROS
+    return [Period(gap.first - margin, end + margin) for gap, end in zip(cuts, ends, strict=True)]
 
 
 def read_touched(table: Table, keys: DataFrame, batch: int | None = None, **options) -> DataFrame:
@@ -149,7 +160,8 @@ class IncrementalJob(ABC):
         self.output = output
         self.weights = weights
         self.table = Table(spark, f"{output}/{name}", key)
-        self._side_tables: list[Table] = []
+        self._side_tables: list[Table | BucketFolders] = []
+        self._n_buckets = 0
         hold_weights_fixed(spark, output, weights)
 
     @abstractmethod
@@ -165,6 +177,16 @@ class IncrementalJob(ABC):
         self._side_tables.append(Table(self.spark, f"{self.output}/{name}", key))
         return self._side_tables[-1]
 
+    def bucket_folders(
+        self, name: str, schema: str, key: str = "mail_id", sized_for: DataFrame | None = None
+    ) -> BucketFolders:
+        """Open a table for scattered keys, such as ids. All of one job have as many buckets."""
+        self._n_buckets = self._n_buckets or buckets_for(self.spark, sized_for)
+        table = BucketFolders(self.spark, f"{self.output}/{name}", schema, self._n_buckets, key)
+        self._n_buckets = table.n_buckets
+        self._side_tables.append(table)
+        return table
+
     def ledger(self, name: str, identity: str = "mail_id", time: str = "received_at") -> Ledger:
         """Open a side table that admits each row once."""
         ledger = Ledger(self.spark, f"{self.output}/{name}", identity, time)

@@ -19,7 +19,12 @@ from lurewatch.sources import files
 from lurewatch.sources.scratch import materialize, tidy_scope
 from lurewatch.sources.tables import Table, read_table
 from lurewatch.sources.weights import hold_weights_fixed
-from lurewatch.streaming.incremental import MAIL_COLUMNS, IncrementalJob, Ledger, fold_into, trigger
+from lurewatch.streaming.incremental import MAIL_COLUMNS, IncrementalJob, Ledger, trigger
+
+_CURRENT_SCANS = (
+    "path string, mail_id bigint, modified_at timestamp, versions bigint, sender string, "
+    "subject string, score int, band string"
+)
 
 
 class FileScans(IncrementalJob):
@@ -83,7 +88,8 @@ class CurrentFileScans(IncrementalJob):
     """Keeps in `current_scans` the result for the newest readable version of every path."""
 
     def __init__(self, spark: SparkSession, output: str, weights: Weights = STANDARD_WEIGHTS):
-        super().__init__(spark, output, "current_scans", ["path"], weights)
+        super().__init__(spark, output, "current_scans", weights=weights)
+        self.table = self.bucket_folders("current_scans", _CURRENT_SCANS, key="path")
         self.seen = self.ledger("seen_versions", "mail_id", "modified_at")
         self.quarantine = self.side_table("quarantine")
 
@@ -101,7 +107,9 @@ class CurrentFileScans(IncrementalJob):
         scanned = materialize(scanned.join(fresh, "mail_id", "left_semi"), "scans")
         usable = _set_aside_unusable(scanned, self.quarantine, batch)
         versions = usable.withColumn("versions", F.lit(1)).select("path", *folds)
-        fold_into(self.table, versions, batch, folds)
+        known = self.table.read(self.table.touched_by(usable)).unionByName(versions)
+        current = known.groupBy("path").agg(*(fold.alias(name) for name, fold in folds.items()))
+        self.table.write(current, batch)
 
 
 class BaselineScores(IncrementalJob):

@@ -11,7 +11,7 @@ from lurewatch.operators.alerts import QUIET_SECONDS, throttle_alerts, with_cove
 from lurewatch.operators.bursts import GAP_SECONDS, with_burst
 from lurewatch.operators.frames import union_all
 from lurewatch.operators.headers import sender_address
-from lurewatch.operators.joins import lookup
+from lurewatch.operators.joins import lookup, prefilter
 from lurewatch.operators.scoring import assess, high_risk_mails
 from lurewatch.sources.scratch import materialize
 from lurewatch.streaming.incremental import MAIL_COLUMNS, IncrementalJob, Period
@@ -45,6 +45,7 @@ class HighRiskAlerts(IncrementalJob):
     def _revise(self, fresh: DataFrame, batch: int) -> None:
         recent = Period.of(fresh, "received_at", QUIET_SECONDS).reached_by("received_at")
         stored = self.table.read(where=recent & F.col("sender_address").isNotNull())
+        stored = prefilter(stored, fresh, "sender_address")
         placed = materialize(with_covering_alert(fresh, stored), "placed-mail")
         earliest = _earliest(placed.where("covered_by IS NULL"), "received_at")
         is_reopened = F.coalesce(F.col("received_at") >= F.col("earliest"), F.lit(False))
@@ -56,7 +57,7 @@ class HighRiskAlerts(IncrementalJob):
         grown = grown.withColumn("suppressed", F.col("suppressed") + F.col("count"))
 
         # From that mail on, the sender's alerts are worked out from all its mail.
-        known = lookup(self.risky.read(where=recent), earliest, ["sender_address"])
+        known = _of_senders(self.risky.read(where=recent), earliest)
         again = union_all([known.where(is_reopened), fresh.where("sender_address IS NULL")])
         redone = throttle_alerts(materialize(again.drop("earliest"), "reopened-mail"))
         self.table.write(
@@ -111,18 +112,15 @@ class SenderBursts(IncrementalJob):
         """The stored bursts that new mail may extend or join, and their mailboxes."""
         recent = Period.of(fresh, "received_at", GAP_SECONDS).reached_by("burst_end")
         reopened = materialize(
-            self.table.read(where=recent)
+            self.table.read(among=fresh.select("sender_address").distinct(), where=recent)
             .join(_earliest(fresh, "received_at"), "sender_address")
             .where(shifted("burst_end", GAP_SECONDS) >= F.col("earliest"))
             .drop("earliest"),
             "reopened-bursts",
         )
         since = Period.of(reopened, "burst_start").reached_by("reached_at")
-        visits = lookup(
-            self.reached.read(before=batch, where=since),
-            _earliest(reopened, "burst_start"),
-            ["sender_address"],
-        )
+        reached = self.reached.read(before=batch, where=since)
+        visits = _of_senders(reached, _earliest(reopened, "burst_start"))
         return reopened, visits.where("reached_at >= earliest").drop("earliest")
 
 
@@ -130,6 +128,11 @@ def _earliest(rows: DataFrame, time: str) -> DataFrame:
     return rows.groupBy("sender_address").agg(F.min(time).alias("earliest"))
 
 
+def _of_senders(state: DataFrame, senders: DataFrame) -> DataFrame:
+    """Join stored rows to the touched senders. Other senders' rows are not shuffled."""
+    return lookup(prefilter(state, senders, "sender_address"), senders, ["sender_address"])
+
+
 def _as_spans(rows: DataFrame, since: str, until: str) -> DataFrame:
     return rows.withColumns({"since": F.col(since), "until": F.col(until)}).drop(since, until)
 

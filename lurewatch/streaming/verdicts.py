@@ -6,50 +6,54 @@ from pyspark.sql import functions as F
 from lurewatch.functions.metrics import total
 from lurewatch.functions.risk import Weights
 from lurewatch.lexicon import STANDARD_WEIGHTS
+from lurewatch.operators.frames import union_all
 from lurewatch.operators.scoring import assess
 from lurewatch.operators.verdicts import is_settled, latest_verdict
-from lurewatch.sources.tables import Table
-from lurewatch.streaming.incremental import IncrementalJob, fold_into, read_touched
+from lurewatch.schemas import TABLES
+from lurewatch.streaming.incremental import IncrementalJob, fold_into
+
+_LABELS = (
+    "mail_id bigint, verdict_id bigint, decided_at timestamp, label int, subtype string, "
+    "verdict_count bigint, disputed boolean"
+)
+_JUDGED_MAIL = (
+    "mail_id bigint, band string, verdict struct<decided_at: timestamp, verdict_id: bigint, "
+    "label: int>, label_before int"
+)
 
 
 class CurrentLabels(IncrementalJob):
     """Keeps `labels`: the newest verdict of every reviewed mail.
 
-    A withdrawal deletes the mail. The deletion remembers its verdict, so that an older one which
-    arrives later cannot bring the mail back.
+    All verdicts are kept in `history`, in the same buckets of `mail_id`. A batch adds to the
+    buckets that it touches, and their labels are worked out anew. So a withdrawal deletes its mail,
+    and an older verdict that arrives later cannot bring the mail back.
     """
 
     def __init__(self, spark: SparkSession, output: str):
-        super().__init__(spark, output, "labels", key=["mail_id"])
-        self.seen = self.ledger("seen_verdicts", "verdict_id", "decided_at")
+        super().__init__(spark, output, "labels")
+        self.history = self.bucket_folders("history", TABLES["verdicts"])
+        self.table = self.bucket_folders("labels", _LABELS)
 
     def update(self, rows: DataFrame, batch: int) -> None:
-        verdicts = self.seen.admit(rows, batch).withColumns(
-            {
-                "verdict_count": F.lit(1),
-                "called_phishing": F.col("label").eqNullSafe(1),
-                "called_legitimate": F.col("label").eqNullSafe(0),
-            }
-        )
+        touched = self.history.touched_by(rows)
+        known = self.history.read(touched)
+        self.history.write(known.union(rows.select(known.columns)).distinct(), batch)
         newest = latest_verdict("label", "subtype")
-        folds = {
-            **{name: newest[name] for name in ("verdict_id", "decided_at", "label", "subtype")},
-            "verdict_count": F.sum("verdict_count"),
-            "called_phishing": F.bool_or("called_phishing"),
-            "called_legitimate": F.bool_or("called_legitimate"),
-            "disputed": F.bool_or("called_phishing") & F.bool_or("called_legitimate"),
-        }
-        fold_into(self.table, verdicts, batch, folds, deleted=~is_settled())
-
-    def result(self) -> DataFrame:
-        return self.table.read().drop("called_phishing", "called_legitimate")
+        by_mail = self.history.read(touched).groupBy("mail_id")
+        labels = by_mail.agg(
+            *(newest[f].alias(f) for f in ("verdict_id", "decided_at", "label", "subtype")),
+            F.count("*").alias("verdict_count"),
+            F.expr("bool_or(label <=> 0) AND bool_or(label <=> 1)").alias("disputed"),
+        )
+        self.table.write(labels.where(is_settled()), batch, touched)
 
 
 class LiveMetrics(IncrementalJob):
     """Keeps `band_metrics`: how often analysts confirm phishing in each band of stored mail.
 
-    The mail is scored once, into `bands`. A batch of verdicts then takes back what the mails it
-    touches had counted before and adds what they count now.
+    The first batch scores the mail, into `judged_mail`. Each batch of verdicts then takes back what
+    the buckets that it touches had counted before, and adds what they count now.
     """
 
     def __init__(
@@ -60,25 +64,23 @@ class LiveMetrics(IncrementalJob):
         weights: Weights = STANDARD_WEIGHTS,
     ):
         super().__init__(spark, output, "band_metrics", ["band"], weights)
-        self.current = self.side_table("current_verdicts", key=["mail_id"])
-        self.bands = Table(spark, f"{output}/bands", key=["mail_id"])
-        if not self.bands.exists():
-            self.bands.replace(assess(mails, weights=weights).select("mail_id", "band"))
+        self.mails = self.bucket_folders("judged_mail", _JUDGED_MAIL, sized_for=mails)
+        self.bands = assess(mails, weights=weights).select("mail_id", "band")
 
     def update(self, rows: DataFrame, batch: int) -> None:
-        newest = rows.groupBy("mail_id").agg(latest_verdict("label").alias("verdict"))
-        folds = {"verdict": F.max("verdict"), "band": F.max("band")}
-        banded = newest.join(read_touched(self.bands, rows), "mail_id")
-        now = fold_into(self.current, banded, batch, folds)
-        votes = now.withColumn("sign", F.lit(1))
-        if self.current.exists(before=batch):
-            before = read_touched(self.current, now, batch)
-            votes = votes.unionByName(before.withColumn("sign", F.lit(-1)))
-        label, sign = F.col("verdict.label"), F.col("sign")
-        changes = votes.select(
+        touched = self.mails.touched_by(rows)
+        stored = self.mails.read(touched)
+        if not self.mails.exists():
+            stored = union_all([stored, self.bands])
+        newest = rows.groupBy("mail_id").agg(latest_verdict("label").alias("offered"))
+        revised = stored.join(newest, "mail_id", "left").withColumns(
+            {"verdict": F.greatest("verdict", "offered"), "label_before": F.col("verdict.label")}
+        )
+        self.mails.write(revised.drop("offered"), batch)
+        changes = self.mails.read(touched).selectExpr(
             "band",
-            F.when(label == 1, sign).alias("phishing_count"),
-            F.when(label == 0, sign).alias("legitimate_count"),
+            "int(verdict.label <=> 1) - int(label_before <=> 1) AS phishing_count",
+            "int(verdict.label <=> 0) - int(label_before <=> 0) AS legitimate_count",
         )
         phishing, legitimate = total("phishing_count"), total("legitimate_count")
         metrics = {

@@ -2,15 +2,18 @@
 
 import pytest
 
+from lurewatch import read_table
 from lurewatch.jobs import model
 from lurewatch.operators.intent import SEARCH_SETTING
 from lurewatch.sources import storage
 from lurewatch.sources.buckets import MIN_BUCKETS, read_stored
 from lurewatch.sources.catalog import load
 from lurewatch.streaming.answers import LateAnswers
+from lurewatch.streaming.verdicts import CurrentLabels
 from tests.support import (
     LURE,
     assert_same_rows,
+    at,
     by_key,
     call,
     frame,
@@ -85,4 +88,17 @@ def test_a_stop_between_two_moves_loses_no_bucket(spark, awkward_dir, tmp_path,
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(storage, "move", stopping)
         job.apply_batches([load(spark, awkward_dir, "model_responses")])
-    assert_same_rows(restarted().result(), sql_rows(awkward_dir, "merge_late_answers"))
+    expected = sql_rows(awkward_dir, "merge_late_answers")
+    assert_same_rows(read_table(spark, f"{tmp_path}/scores").select(*expected[0]), expected)
+    assert_same_rows(restarted().result(), expected)
+
+
+def test_a_withdrawal_can_empty_the_whole_table(spark, tmp_path):
+    def verdict(number: int, label: int | None) -> list[dict]:
+        return [{"verdict_id": number, "mail_id": 7, "decided_at": at(number), "label": label}]
+
+    job, sizes = CurrentLabels(spark, str(tmp_path)), []
+    for batch, rows in enumerate([[], verdict(2, 1), verdict(3, None), verdict(1, 0)]):
+        job.update(frame(spark, "verdicts", rows), batch)
+        sizes.append(read_table(spark, f"{tmp_path}/labels").count())
+    assert sizes == [0, 1, 0, 0]
