@@ -3,7 +3,6 @@
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import ElementwiseProduct
@@ -25,6 +24,10 @@ TOLERANCE_RANGE = (1e-13, 1e-6)
 _TYPICAL_CURVATURE = 0.1
 _WEIGHTLESS = 1e-24
 
+# The multinomial loss would overflow on `_ballast`. Without it the last steps are smaller, and the
+# tolerance is cut to this share so that they are still taken.
+_WITHOUT_BALLAST = 0.01
+
 
 @dataclass(frozen=True)
 class LogisticModel:
@@ -82,17 +85,20 @@ def _fit(
         tightest, loosest = TOLERANCE_RANGE
 
         def fit(penalty: float) -> LogisticRegressionModel:
-            # The multinomial loss would overflow on the ballast.
-            ballast = [_ballast(spark, width, penalty)] if family == "binomial" else []
+            tolerance = min(SUMMED_TOLERANCE * penalty / weight_sum, loosest)
+            if family == "binomial":
+                training = rows.union(_ballast(spark, width, penalty))
+            else:
+                training, tolerance = rows, tolerance * _WITHOUT_BALLAST
             # Spark minimises the mean loss, so the penalty is divided by the number of examples.
             fitted = LogisticRegression(
                 family=family,
                 weightCol="weight",
                 regParam=penalty / weight_sum,
                 standardization=False,
-                tol=max(tightest, min(SUMMED_TOLERANCE * penalty / weight_sum, loosest)),
+                tol=max(tightest, tolerance),
                 maxIter=MAX_ITERATIONS,
-            ).fit(packed(reduce(DataFrame.union, ballast, rows), row_count))
+            ).fit(packed(training, row_count))
             if fitted.summary.totalIterations >= MAX_ITERATIONS:
                 raise ArithmeticError(f"The fit has not settled in {MAX_ITERATIONS} iterations")
             return fitted
