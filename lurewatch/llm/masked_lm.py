@@ -52,7 +52,7 @@ class MaskedModel:
     def score_tokens(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
         """Each text's number of tokens, and the sum of their conditional log-probabilities."""
         scores = tokens.log_share_in_class.astype(np.float64)
-        for chosen, examples in _masked_batches(tokens, self.network.window):
+        for chosen, examples in _masked_batches(tokens, self.network.window, mixed=False):
             scores[chosen] += self.network.log_probabilities(self.weights, *examples)
         rows = np.repeat(np.arange(len(tokens.per_text)), tokens.per_text)
         return tokens.per_text, np.bincount(rows, scores, len(tokens.per_text))
@@ -184,10 +184,12 @@ def _dense(changed: bytes, amounts: bytes) -> np.ndarray:
     return block
 
 
-def _masked_batches(tokens: Tokens, window: int) -> Iterator[tuple[slice, tuple]]:
+def _masked_batches(
+    tokens: Tokens, window: int, mixed: bool = True
+) -> Iterator[tuple[slice, tuple]]:
     """Cover all tokens in batches: which ones, and their contexts' input ids, classes and turns.
 
-    A batch takes every n-th token, so that it mixes many texts.
+    A `mixed` batch takes every n-th token, so that a step of training sees many texts.
     """
     gaps = window * np.arange(1, len(tokens.per_text) + 1)
     places = np.arange(len(tokens.inputs)) + np.repeat(gaps, tokens.per_text)
@@ -196,6 +198,7 @@ def _masked_batches(tokens: Tokens, window: int) -> Iterator[tuple[slice, tuple]
     neighbours = np.delete(np.arange(-window, window + 1), window)
     n_batches = -(-len(places) // TOKENS_PER_STEP)
     for first in range(n_batches):
-        chosen = slice(first, None, n_batches)
+        adjacent = slice(first * TOKENS_PER_STEP, (first + 1) * TOKENS_PER_STEP)
+        chosen = slice(first, None, n_batches) if mixed else adjacent
         contexts = padded.take(neighbours[:, None] + places[chosen].copy()).astype(np.intp).T
         yield chosen, (contexts, tokens.classes[chosen], tokens.paths.of(chosen))

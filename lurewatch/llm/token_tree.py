@@ -6,6 +6,7 @@ occurrences below it as nearly as it can. The trees thus follow from how many to
 count, and a task can walk to any leaf without holding the vocabulary.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -14,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lurewatch.llm.arrays import offsets_of
+from lurewatch.llm.arrays import offsets_of, places_in_groups
 from lurewatch.sources.scratch import discard, materialize
 
 # `monotonically_increasing_id` counts a partition's rows in this many low bits.
@@ -32,21 +33,27 @@ class Turns(NamedTuple):
 
 NO_TURNS = Turns(*(np.empty(0, kind) for kind in (np.intp, np.intp, np.float32, np.float32)))
 
+# A stored turn is one small record, so that fetching a path touches little memory. `branch` has
+# the low bits of the fork's number, and below them a bit for the right side.
+_TURN = np.dtype([("branch", np.uint32), ("log_odds", np.float32)])
+
 
 class Paths(NamedTuple):
     """For each of some tokens, where its turns begin and how many there are."""
 
     firsts: np.ndarray
     lengths: np.ndarray
-    turns: Turns
+    turns: np.ndarray
 
     def of(self, chosen: slice) -> Turns:
         """The turns of the chosen tokens, which become the examples from 0 on."""
-        lengths = self.lengths[chosen]
+        lengths = self.lengths[chosen].copy()
         examples = np.repeat(np.arange(len(lengths)), lengths)
         places = (self.firsts[chosen] - offsets_of(lengths)[:-1]).take(examples)
         places += np.arange(len(examples))
-        return Turns(examples, *(field.take(places) for field in self.turns[1:]))
+        turns = self.turns.take(places).view(_TURN)
+        sides = 2 * (turns["branch"] & 1).astype(np.float32) - 1
+        return Turns(examples, turns["branch"] >> 1, sides, turns["log_odds"])
 
 
 @dataclass(frozen=True)
@@ -59,27 +66,35 @@ class TokenTree:
 
     def paths(self, leaves: np.ndarray) -> Paths:
         """The way to each leaf from its class. Leaf -1, for a token without a count, has none."""
-        encoded = pa.array(leaves).dictionary_encode()
-        distinct, codes = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
-        walking = np.argsort(distinct)[np.count_nonzero(distinct < 0) :]
-        following = np.searchsorted(self.class_starts, distinct[walking], "right")
-        low, high = self.class_starts[following - 1], self.class_starts[following]
-        levels = [NO_TURNS]
-        while (forked := high - low > 1).any():
-            walking, low, high = walking[forked], low[forked], high[forked]
-            # Walkers are in the order of their leaves, so those at one fork are adjacent.
-            is_first = np.diff(low, prepend=-1) > 0
-            at = np.cumsum(is_first) - 1
-            fork, log_odds = (part[at] for part in self._forks(low[is_first], high[is_first]))
-            goes_right = distinct[walking] >= fork
-            sides = 2 * goes_right.astype(np.float32) - 1
-            levels.append(Turns(walking, fork, sides, sides * log_odds))
-            low, high = np.where(goes_right, fork, low), np.where(goes_right, high, fork)
-        turns = Turns(*map(np.concatenate, zip(*levels, strict=True)))
-        lengths = np.bincount(turns.examples, minlength=len(distinct))
-        order = np.argsort(turns.examples.astype(np.min_scalar_type(len(distinct))), kind="stable")
-        turns = Turns(*(field.take(order) for field in turns))
-        return Paths(offsets_of(lengths).take(codes), lengths.take(codes), turns)
+        distinct, codes = np.unique(leaves, return_inverse=True)
+        levels = list(self._levels(distinct))
+        lengths = np.zeros(len(distinct), np.intp)
+        for depth, (walkers, _) in enumerate(levels, start=1):
+            lengths[walkers] = depth
+        firsts = offsets_of(lengths)
+        turns = np.empty(firsts[-1], np.uint64)
+        for depth, (walkers, taken) in enumerate(levels):
+            turns[firsts.take(walkers) + depth] = taken
+        return Paths(firsts.take(codes), lengths.take(codes), turns)
+
+    def _levels(self, leaves: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each depth, which of some ascending leaves lie below a fork, and their turns there.
+
+        The leaves below a branch are adjacent, so the work is done once per branch.
+        """
+        bounds = np.column_stack([self.class_starts[:-1], self.class_starts[1:]])
+        below = np.searchsorted(leaves, bounds)
+        while (forked := (np.diff(bounds) > 1).ravel() & (np.diff(below) > 0).ravel()).any():
+            (low, high), (first, end) = bounds.compress(forked, 0).T, below.compress(forked, 0).T
+            fork, log_odds = self._forks(low, high)
+            middle = np.searchsorted(leaves, fork)
+            bounds = np.column_stack([low, fork, fork, high]).reshape(-1, 2)
+            below = np.column_stack([first, middle, middle, end]).reshape(-1, 2)
+            turns = np.empty((len(fork), 2), _TURN)
+            turns["branch"] = np.column_stack([2 * fork, 2 * fork + 1])
+            turns["log_odds"] = np.column_stack([-log_odds, log_odds])
+            branch, place = places_in_groups(np.diff(below).ravel())
+            yield below[:, 0].take(branch) + place, turns.view(np.uint64).take(branch)
 
     def _forks(self, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each range's fork, named by the first leaf on its right, and the odds of that side."""

@@ -159,7 +159,7 @@ def _fork_terms(
     forks: np.ndarray, projection: np.ndarray, hidden: np.ndarray, turns: Turns
 ) -> tuple[np.ndarray, ...]:
     """For each turn, its fork's row and vector, the projected context, and the shifted odds."""
-    rows = turns.forks % len(forks)
+    rows = (turns.forks % len(forks)).astype(np.intp)
     vectors = forks.take(rows, axis=0)
     projected = (hidden.T @ projection.T).take(turns.examples, axis=0)
     shifts = np.einsum("ij,ij->i", vectors, projected)
