@@ -1,5 +1,6 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
+import gc
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -23,7 +24,7 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark)}/lurewatch/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(frame: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
+def materialize(frame: DataFrame, purpose: str, **write_options) -> DataFrame:
     """Compute a frame once and continue from its Parquet copy.
 
     This cuts the lineage like `checkpoint`. In addition, later steps read only the columns they
@@ -31,7 +32,7 @@ def materialize(frame: DataFrame, purpose: str, partition_by: str | None = None)
     """
     spark = frame.sparkSession
     path = scratch_path(spark, purpose)
-    frame.write.parquet(path, partitionBy=partition_by)
+    frame.write.parquet(path, **write_options)
     _made_in_scope.get([]).append(path)
     copy = spark.read.schema(frame.schema).parquet(path)
     _folder_of_copy[copy] = path
@@ -55,6 +56,12 @@ def discard(*copies: DataFrame) -> None:
         storage.remove(copy.sparkSession, _folder_of_copy.pop(copy))
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark free the shuffle files of finished steps, which it does on a garbage collection."""
+    gc.collect()
+    spark._jvm.System.gc()
+
+
 @contextmanager
 def tidy_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the copies that `materialize` made inside the block, once it is left.
