@@ -26,7 +26,7 @@ from lurewatch.llm.vocabulary import (
 )
 from lurewatch.llm.window_network import Adam, WindowNetwork
 from lurewatch.llm.workers import row_builder
-from lurewatch.sources.scratch import discard, materialize
+from lurewatch.sources.scratch import discard, materialize, release_shuffles
 
 LISTED_TOKENS = 2**16
 FORK_VECTORS = 2**16
@@ -106,9 +106,12 @@ def _trained(
 ) -> tuple[MaskedModel, DataFrame]:
     """A model, and the stored parcels that it was trained on."""
     vocabulary = fit_vocabulary(texts_by_id(docs), vocabulary_size)
+    release_shuffles(docs.sparkSession)
     n_parcels = count_parcels(docs, multiple_of=merges)
     parcels = pack_parcels(docs, vocabulary, n_parcels)
-    parcels = materialize(parcels.withColumn("share", F.col("parcel") % merges), "parcels", "share")
+    parcels = parcels.withColumn("share", F.col("parcel") % merges)
+    parcels = materialize(parcels, "parcels", partitionBy="share", compression="zstd")
+    release_shuffles(docs.sparkSession)
     network = WindowNetwork(N_INPUTS, N_CLASSES, window, n_forks=FORK_VECTORS)
     model = MaskedModel(vocabulary, network, network.initial_weights(vocabulary.log_classes, seed))
     usual_tokens = np.exp(vocabulary.log_total) / n_parcels

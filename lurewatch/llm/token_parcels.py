@@ -43,6 +43,7 @@ def pack_parcels(docs: DataFrame, vocabulary: Vocabulary, n_parcels: int) -> Dat
     build = row_builder(_SCHEMA)
 
     def pack(some: pa.Table, counts: pa.Table) -> pa.Table:
+        pa.default_memory_pool().release_unused()
         some = some.sort_by("lot")
         encoded = vocabulary.encode(some["text"].combine_chunks(), counts)
         doc_ids = pa.ListArray.from_arrays([0, len(some)], some["doc_id"].combine_chunks())
@@ -54,6 +55,8 @@ def pack_parcels(docs: DataFrame, vocabulary: Vocabulary, n_parcels: int) -> Dat
 
 def open_parcels(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, Encoded]]:
     """The ids and the encoded texts of each parcel."""
+    # NumPy does the work from here on, and cannot use what Arrow kept from a worker's last task.
+    pa.default_memory_pool().release_unused()
     for batch in batches:
         for doc_ids, *fields in zip(batch["doc_ids"], *batch.select(Encoded._fields), strict=True):
             buffers = (field.as_buffer() for field in fields)

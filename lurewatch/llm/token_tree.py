@@ -64,6 +64,11 @@ class TokenTree:
     run_starts: np.ndarray
     before_runs: np.ndarray
 
+    def counts(self, leaves: np.ndarray) -> np.ndarray:
+        """How often each leaf's token occurs."""
+        each = np.diff(self.before_runs) / np.diff(self.run_starts)
+        return each[np.searchsorted(self.run_starts, leaves, "right") - 1]
+
     def paths(self, leaves: np.ndarray) -> Paths:
         """The way to each leaf from its class. Leaf -1, for a token without a count, has none."""
         distinct, codes = np.unique(leaves, return_inverse=True)

@@ -86,7 +86,7 @@ class Vocabulary:
         return vars(self) | {"table": None}
 
     def by_key(self) -> DataFrame:
-        """The `key`, count `n` and `leaf` of every counted token."""
+        """The `key` and `leaf` of every counted token. The tree knows a leaf's count."""
         return _keyed(self.table)
 
     def rare_keys(self, texts: pa.Array) -> pa.ListArray:
@@ -135,12 +135,11 @@ class Vocabulary:
         rows = _places(pa.array(self._unlisted_keys(tokens, ranks)), rare["key"])
         pairs, offsets = _byte_pairs(tokens)
         log_share = np.add.reduceat(self.log_byte_pairs[pairs], offsets[:-1])
-        log_share[rows >= 0] = np.log(rare["n"].to_numpy()[rows[rows >= 0]])
-        log_share -= self.log_total
-        log_share[ranks >= 0] = self.log_listed[ranks[ranks >= 0]]
         leaves = np.full(len(tokens), -1)
         leaves[rows >= 0] = rare["leaf"].to_numpy()[rows[rows >= 0]]
         leaves[ranks >= 0] = self.listed_leaves[ranks[ranks >= 0]]
+        log_share[leaves >= 0] = np.log(self.tree.counts(leaves[leaves >= 0]))
+        log_share -= self.log_total
         hashed = OWN_INPUTS + (hashes_of(tokens) % HASHED_INPUTS).astype(np.int32)
         inputs = np.where((ranks >= 0) & (ranks < OWN_INPUTS), ranks, hashed)
         classes = _classes(tokens, ranks)
@@ -157,7 +156,7 @@ def fit_vocabulary(docs: DataFrame, size: int) -> Vocabulary:
     top = _commonest(table, size)
     listed = top["token"].combine_chunks().cast(pa.large_binary())
     listed_counts = top["n"].to_numpy()
-    long = _keyed(table.where(F.length("token") > MAX_LISTED_BYTES))
+    long = table.where(F.length("token") > MAX_LISTED_BYTES).orderBy(F.desc("n"), "leaf")
 
     all_pairs = summaries.where("pair IS NOT NULL").groupBy("pair").sum("n")
     pair, count = (column.to_numpy() for column in all_pairs.toArrow().columns)
@@ -181,7 +180,7 @@ def fit_vocabulary(docs: DataFrame, size: int) -> Vocabulary:
         log_unlisted=np.log(unlisted_by_last_byte.sum() / total),
         log_byte_pairs=np.log(pairs / pairs.sum(axis=1, keepdims=True)).ravel(),
         log_classes=np.log(np.maximum(by_class / total, 1e-20)),
-        listed_long=long.orderBy(F.desc("n"), "key").limit(size).toArrow(),
+        listed_long=_keyed(long.limit(size)).toArrow(),
     )
 
 
@@ -211,7 +210,7 @@ def _coded(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
 
 
 def _keyed(table: DataFrame) -> DataFrame:
-    return table.select(F.xxhash64("token").alias("key"), "n", "leaf")
+    return table.select(F.xxhash64("token").alias("key"), "leaf")
 
 
 def _commonest(table: DataFrame, size: int) -> pa.Table:
