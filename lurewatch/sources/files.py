@@ -87,6 +87,7 @@ def read_mbox_blocks(spark: SparkSession, source: str) -> DataFrame:
     """Mailbox files byte for byte, as rows (mbox_id, path, block, content) of whole pieces."""
     listed = materialize(discovery.list_files(single_row(spark), source, "mbox"), "listing")
     blocks = discovery.with_blocks(listed, MBOX_BLOCK_BYTES, MBOX_SEPARATOR[1:].encode())
+    blocks = blocks.where("block = 0 OR content IS DISTINCT FROM X''")
     return blocks.select(F.xxhash64("path").alias("mbox_id"), "path", "block", "content")
 
 

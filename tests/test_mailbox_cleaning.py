@@ -60,7 +60,7 @@ def test_files_in_blocks_of_any_size(spark, tmp_path, monkeypatch, block_bytes):
     monkeypatch.setattr("lurewatch.sources.files.MBOX_BLOCK_BYTES", block_bytes)
     (tmp_path / "in").mkdir()
     odd_ends = "\N{BYTE ORDER MARK}".encode() + NOTE + SPLIT_LURE + b"From "
-    for number, content in enumerate([*awkward.ARCHIVES[:-1], odd_ends]):
+    for number, content in enumerate([*awkward.ARCHIVES[:-1], odd_ends, b"\n" * 30 + NOTE]):
         (tmp_path / "in" / f"{number}.mbox").write_bytes(content)
     contents = {path.as_uri(): path.read_bytes() for path in (tmp_path / "in").iterdir()}
     summaries = by_key(clean_mbox(spark, f"{tmp_path}/in", f"{tmp_path}/out"), "path")
