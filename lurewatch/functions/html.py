@@ -32,7 +32,10 @@ _ANCHOR = r"""(?i)<a\s[^<>]*?\bhref\s*=\s*["']?([^\s"'<>]++)[^<>]*+>((?:[^<]++|<
 
 
 def strip_html(html: Column | str) -> Column:
-    """Delete scripts, styles and tags. Entities, case and white space stay as they are."""
+    """Delete scripts, styles and tags. Entities, case and white space stay as they are.
+
+    Any page takes linear time, and a tidy one only a third of the passes.
+    """
     quickly = F.regexp_replace(F.regexp_replace(html, _TIDY_MARKUP, ""), *_TAG_RULES[0])
     carefully = _without_code(html)
     for pattern, replacement in _TAG_RULES:

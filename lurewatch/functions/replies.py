@@ -5,8 +5,8 @@ every JSON string gets a leading tag before the fields are read as text, and onl
 tag afterwards was a string. Each function takes the names of columns that hold the results of the
 steps before it.
 
-Spark's parser reads 1000 levels of nesting, as RFC 8259 allows. One is used here, so a reply with
-more than 999 is 'not_json'. Keys and numbers may have any length.
+Spark's parser limits nesting, as RFC 8259 allows: a reply that is more than 999 levels deep is
+'not_json'. Keys and numbers may have any length.
 """
 
 from pyspark.sql import Column

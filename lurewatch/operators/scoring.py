@@ -32,6 +32,8 @@ from lurewatch.schemas import GRAPH_FIELDS
 # The part of a mail's heuristic graph that added factors read. A model's graph may replace it.
 _OWN_GRAPH = "_own_graph"
 
+_CALL = ("response_id", "mail_id", "model_name", "responded_at")
+
 
 def with_graph_factors(graphs: DataFrame, factors: tuple[Factor, ...] = FACTORS) -> DataFrame:
     """Add one boolean column per factor, judging the graph fields whatever their origin.
@@ -106,27 +108,32 @@ def judged_replies(responses: DataFrame, *keep: Column) -> DataFrame:
     """The answered calls with `status` and the factors of their graphs; all false if invalid."""
     validated = answers.with_validation(spread(responses.where(answers.answered())))
     judged = with_graph_factors(validated.select("*", "graph.*"))
-    call = ("response_id", "mail_id", "model_name", "responded_at", "status")
-    return judged.select(*call, *FACTOR_NAMES, *keep)
+    return judged.select(*_CALL, "status", *FACTOR_NAMES, *keep)
+
+
+def model_findings(responses: DataFrame, weights: Weights) -> DataFrame:
+    """The answered calls with their graph's factors as `model`, which is null if that is invalid.
+
+    If added factors read the graph, `model` also has the part that they read, as `graph`.
+    """
+    graph = factor_tests.tested_graph(weights, answers.graph_source(F.lit(True))).alias("graph")
+    fields = [*FACTOR_NAMES, "graph"] if factor_tests.graph_tests(weights) else FACTOR_NAMES
+    model = F.when(answers.is_valid(), F.struct(*fields)).alias("model")
+    return judged_replies(responses, graph).select(*_CALL, model)
 
 
 def model_factors(
     responses: DataFrame, about: DataFrame | None = None, weights: Weights = STANDARD_WEIGHTS
 ) -> DataFrame:
-    """For each message whose answer is valid, its `model_name` and the factors as `model`.
+    """For each message whose answer is valid, its `model_name` and the `model_findings`.
 
     Replies are judged before the shuffle, which keeps it narrow. When only a part of the log is
     wanted, `about` lists its `mail_id` values, and nearly all of the rest is dropped unparsed.
-    If added factors read the graph, `model` also has the part that they read as `graph`.
     """
     if about is not None:
         responses = prefilter(responses, about, "mail_id")
-    kept = {}
-    if factor_tests.graph_tests(weights):
-        kept["graph"] = factor_tests.tested_graph(weights, answers.graph_source(F.lit(True)))
-    judged = judged_replies(responses, *(column.alias(name) for name, column in kept.items()))
-    valid = answers.first_calls(judged).where(answers.is_valid())
-    return valid.select("mail_id", "model_name", F.struct(*FACTOR_NAMES, *kept).alias("model"))
+    valid = answers.first_calls(model_findings(responses, weights)).where("model IS NOT NULL")
+    return valid.select("mail_id", "model_name", "model")
 
 
 def prefer_model(
@@ -137,16 +144,21 @@ def prefer_model(
 ) -> DataFrame:
     """Swap in the model's factors where a mail has a valid answer, and add `graph_source`."""
     if responses is None:
-        resolved = factors.withColumn("graph_source", answers.graph_source(F.lit(False)))
-    else:
-        answered = model_factors(responses, about, weights).drop("model_name")
-        resolved = (
-            factors.join(answered, "mail_id", "left")
-            .withColumns({name: F.coalesce(F.col("model")[name], name) for name in FACTOR_NAMES})
-            .withColumn("graph_source", answers.graph_source(F.col("model").isNotNull()))
-        )
-        graph = F.coalesce("model.graph", _OWN_GRAPH)
-        resolved = factor_tests.with_graph_tests(resolved, weights, graph)
+        offline = factors.withColumn("graph_source", answers.graph_source(F.lit(False)))
+        return offline.drop(_OWN_GRAPH, factor_tests.EVIDENCE)
+    answered = model_factors(responses, about, weights).drop("model_name")
+    return apply_model(factors.join(answered, "mail_id", "left"), weights)
+
+
+def apply_model(judged: DataFrame, weights: Weights) -> DataFrame:
+    """`prefer_model` for mails that are already joined to their answer's `model`, or to null."""
+    swapped = {name: F.coalesce(F.col("model")[name], name) for name in FACTOR_NAMES}
+    source = answers.graph_source(F.col("model").isNotNull())
+    resolved = factor_tests.with_graph_tests(
+        judged.withColumns({**swapped, "graph_source": source}),
+        weights,
+        F.coalesce("model.graph", _OWN_GRAPH),
+    )
     return resolved.drop("model", _OWN_GRAPH, factor_tests.EVIDENCE)
 
 

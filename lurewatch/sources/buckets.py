@@ -83,6 +83,7 @@ class BucketFolders:
         self.n_buckets = n_buckets
         self.key = key
         self.next_batch = 0
+        self._own_draft: str | None = None
         if draft := _last_complete_batch(spark, path):
             self._move_into_place(draft)
 
@@ -119,6 +120,10 @@ class BucketFolders:
             rows.limit(0).write.parquet(f"{draft}/bucket={bucket}")
         storage.write_text(self.spark, f"{draft}/{_COMPLETE}", "")
         self._move_into_place(draft)
+        # The emptied folder records the batch, so this run's one before it is needed no more.
+        if self._own_draft:
+            storage.remove(self.spark, self._own_draft)
+        self._own_draft = draft
 
     def _move_into_place(self, draft: str) -> None:
         for folder in storage.matching(self.spark, draft, "bucket=*"):

@@ -3,24 +3,20 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lurewatch.factors import require_standard_factors
 from lurewatch.functions import risk
 from lurewatch.functions.dates import shifted
 from lurewatch.functions.risk import Weights
 from lurewatch.lexicon import STANDARD_WEIGHTS
-from lurewatch.operators.answers import answered, first_calls, graph_source, is_valid
-from lurewatch.operators.frames import concurrently
+from lurewatch.operators import scoring
+from lurewatch.operators.answers import answered, first_calls
+from lurewatch.operators.frames import concurrently, once_per_mail, spread
 from lurewatch.operators.joins import lookup
-from lurewatch.operators.scoring import assess, judged_replies
+from lurewatch.schemas import TABLES
 from lurewatch.streaming.incremental import MAIL_COLUMNS, IncrementalJob, covering_periods, within
 
 ANSWER_DEADLINE_SECONDS = 900
 
-_ANSWER = "struct<responded_at: timestamp, response_id: bigint, model_score: int>"
-_SCORES = (
-    f"mail_id bigint, received_at timestamp, provisional_score int, answer {_ANSWER}, "
-    "graph_source string, score int, band string, scored_at timestamp, escalated boolean"
-)
+_OUTCOME = ("graph_source", "score", "band")
 
 
 class LateAnswers(IncrementalJob):
@@ -40,36 +36,35 @@ class LateAnswers(IncrementalJob):
         mails: DataFrame,
         weights: Weights = STANDARD_WEIGHTS,
     ):
-        require_standard_factors(weights, "Scoring answers apart from their mail")
         super().__init__(spark, output, "scores", weights=weights)
-        self.table = self.bucket_folders("scores", _SCORES, sized_for=mails)
-        if not self.table.exists():
-            provisional = assess(mails, "received_at", weights=weights).select(
-                "mail_id",
-                "received_at",
-                F.col("score").alias("provisional_score"),
-                F.lit(None).cast(_ANSWER).alias("answer"),
-            )
-            self._store(provisional, 0)
+        no_offers = self._offers(spark.createDataFrame([], TABLES["model_responses"]))
+        no_answer = F.lit(None).cast(no_offers.schema["offered"].dataType.simpleString())
+        provisional = self._rescored(_judged_mail(mails, weights).withColumn("answer", no_answer))
+        schema = ", ".join(f"{name} {kind}" for name, kind in provisional.dtypes)
+        self.table = self.bucket_folders("scores", schema, sized_for=mails)
+        self.table.write(provisional, 0)
 
     def update(self, rows: DataFrame, batch: int) -> None:
-        earliest = first_calls(_scored_answers(rows, self.weights))
-        offers = earliest.select("mail_id", _answer().alias("offered"))
         stored = self.table.read(self.table.touched_by(rows.where(answered())))
-        answer = F.least("answer", "offered")
-        merged = stored.join(offers, "mail_id", "left").withColumn("answer", answer)
-        self._store(merged.drop("offered"), batch)
+        merged = stored.join(self._offers(rows), "mail_id", "left")
+        merged = merged.withColumn("answer", F.least("answer", "offered")).drop("offered")
+        self.table.write(self._rescored(merged), batch)
 
     def result(self) -> DataFrame:
-        return self.table.read().drop("received_at", "answer")
+        return self.table.read().drop("received_at", "judged", "answer")
 
-    def _store(self, rows: DataFrame, batch: int) -> None:
+    def _offers(self, responses: DataFrame) -> DataFrame:
+        earliest = first_calls(scoring.model_findings(responses, self.weights))
+        return earliest.select("mail_id", _answer().alias("offered"))
+
+    def _rescored(self, rows: DataFrame) -> DataFrame:
         by_model = F.when(F.col("graph_source") == "model", F.col("answer.responded_at"))
         consequences = {
             "scored_at": F.coalesce(by_model, "received_at"),
             "escalated": risk.is_high() & (F.col("provisional_score") < risk.HIGH_FROM),
         }
-        self.table.write(_with_outcome(rows).withColumns(consequences), batch)
+        facts = rows.drop(*_OUTCOME, *consequences)
+        return _with_outcome(facts, self.weights).withColumns(consequences)
 
 
 class AnswerJoin(IncrementalJob):
@@ -80,8 +75,9 @@ class AnswerJoin(IncrementalJob):
     stream-stream outer join would hold back unanswered mail and drop late rows.
     """
 
+    reads = (*MAIL_COLUMNS, "response_id", "model_name", "responded_at", "error_code", "response")
+
     def __init__(self, spark: SparkSession, output: str, weights: Weights = STANDARD_WEIGHTS):
-        require_standard_factors(weights, "Scoring answers apart from their mail")
         super().__init__(spark, output, "scores", ["mail_id"], weights)
         self.mails = self.ledger("seen_mail")
         self.answers = self.ledger("seen_answers", "response_id", "responded_at")
@@ -89,21 +85,20 @@ class AnswerJoin(IncrementalJob):
     @staticmethod
     def interleave(mails: DataFrame, responses: DataFrame) -> DataFrame:
         """Both inputs as one stream or batch, in which only responses have a `response_id`."""
-        return mails.select(*MAIL_COLUMNS).unionByName(responses, allowMissingColumns=True)
+        return mails.unionByName(responses, allowMissingColumns=True)
 
     def update(self, rows: DataFrame, batch: int) -> None:
         is_mail = F.col("response_id").isNull()
-        assessed = assess(rows.where(is_mail), "received_at", weights=self.weights).select(
-            "mail_id", "received_at", F.col("score").alias("provisional_score")
-        )
-        scored = _scored_answers(rows.where(~is_mail), self.weights)
-        arrivals = {self.mails: assessed, self.answers: scored}
+        arrivals = {
+            self.mails: _judged_mail(rows.where(is_mail), self.weights),
+            self.answers: scoring.model_findings(rows.where(~is_mail), self.weights),
+        }
         mails, answers = concurrently(
             self.spark, lambda ledger: ledger.admit(arrivals[ledger], batch, source=rows), arrivals
         )
         if self.table.exists():
             mails, answers = self._touched_by(mails, answers)
-        self.table.write(_timely_scores(mails, answers), batch)
+        self.table.write(_timely_scores(mails, answers, self.weights), batch)
 
     def _touched_by(self, mails: DataFrame, answers: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The mails that new rows may concern, and all answers that may be timely for them."""
@@ -117,27 +112,30 @@ class AnswerJoin(IncrementalJob):
         )
 
 
-def _timely_scores(mails: DataFrame, answers: DataFrame) -> DataFrame:
+def _judged_mail(mails: DataFrame, weights: Weights) -> DataFrame:
+    """Each mail's `provisional_score`, and as `judged` what is needed to score it anew."""
+    judged = scoring.with_heuristic_factors(spread(mails), weights).select(
+        "mail_id",
+        "received_at",
+        risk.score(weights).alias("provisional_score"),
+        F.struct(*scoring.judged_columns(weights)).alias("judged"),
+    )
+    return once_per_mail(judged)
+
+
+def _timely_scores(mails: DataFrame, answers: DataFrame, weights: Weights) -> DataFrame:
     deadline = shifted("received_at", ANSWER_DEADLINE_SECONDS)
     matched = lookup(answers, mails.select("mail_id", "received_at"), ["mail_id"])
     timely = matched.where(F.col("responded_at").between(F.col("received_at"), deadline))
     chosen = first_calls(timely).select("mail_id", _answer().alias("answer"))
-    outcomes = _with_outcome(mails.join(chosen, "mail_id", "left"))
-    return outcomes.select("mail_id", "answer.response_id", "graph_source", "score", "band")
+    outcomes = _with_outcome(mails.join(chosen, "mail_id", "left"), weights)
+    return outcomes.select("mail_id", "answer.response_id", *_OUTCOME)
 
 
 def _answer() -> Column:
-    return F.struct("responded_at", "response_id", "model_score")
-
-
-def _scored_answers(responses: DataFrame, weights: Weights) -> DataFrame:
-    """The answered calls with the score of their graph, null when it is invalid."""
-    model_score = F.when(is_valid(), risk.score(weights)).alias("model_score")
-    return judged_replies(responses).select("response_id", "mail_id", "responded_at", model_score)
+    return F.struct("responded_at", "response_id", "model")
 
 
-def _with_outcome(rows: DataFrame) -> DataFrame:
-    model_score = F.col("answer.model_score")
-    score = F.coalesce(model_score, "provisional_score")
-    source = graph_source(model_score.isNotNull())
-    return rows.withColumns({"graph_source": source, "score": score, "band": risk.band(score)})
+def _with_outcome(rows: DataFrame, weights: Weights) -> DataFrame:
+    resolved = scoring.apply_model(rows.select("*", "judged.*", "answer.model"), weights)
+    return scoring.with_score(resolved, weights).select(*rows.columns, *_OUTCOME)

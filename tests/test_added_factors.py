@@ -145,10 +145,21 @@ def test_added_factors_reach_the_evaluation_and_other_live_jobs(spark, tmp_path)
     assert (high["mail_count"], high["score_sum"]) == (2, 170)
 
 
-def test_a_job_that_cannot_use_added_factors_refuses_them(spark, tmp_path, logs):
+@pytest.mark.parametrize("job", [watch.watch_late_answers, watch.watch_timely_answers])
+def test_an_answer_that_arrives_later_rejudges_the_added_factors(spark, tmp_path, job):
     mails = write_rows(tmp_path / "mails.parquet", "mails", MAILS)
+    for number, answer in enumerate(reversed(CALLS)):
+        write_rows(tmp_path / "calls" / f"{number}.parquet", "model_responses", [answer])
+        job(spark, mails, f"{tmp_path}/calls", f"{tmp_path}/out", None, REGISTRY).awaitTermination()
+    scores = by_key(read_table(spark, f"{tmp_path}/out/scores"), "mail_id")
+    assert {n: row["score"] for n, row in scores.items()} == {n: e[3] for n, e in EXPECTED.items()}
+
+
+def test_a_job_that_cannot_use_added_factors_refuses_them(spark, tmp_path):
+    path = f"{tmp_path}/weights.yaml"
+    write_weights(spark, path, FactorRegistry(REGISTRY.added[1:]))
     with pytest.raises(ValueError, match="five standard factors only"):
-        watch.watch_late_answers(spark, mails, logs["responses"], f"{tmp_path}/out", None, REGISTRY)
+        evaluate.evaluate_weights(spark, f"{tmp_path}/set.csv", path, f"{tmp_path}/out")
 
 
 def test_a_weights_file_must_weigh_the_added_factors_too(spark, tmp_path):
