@@ -6,6 +6,7 @@ smallest is kept, with its position. The choice depends only on the window's con
 that share a whole window share a hash.
 """
 
+from base64 import b64decode, b64encode
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
@@ -29,7 +30,7 @@ BASE = 0x9E3779B97F4A7C15
 SCRAMBLER = 0xD6E8FEB86659FD93
 _INVERSE_BASE = pow(BASE, -1, 2**64)
 
-FINGERPRINT_TYPE = "struct<hashes:array<bigint>,positions:array<int>>"
+FINGERPRINT_TYPE = "struct<hashes:array<bigint>,positions:array<int>,code:string>"
 _PASSAGE = pa.struct(
     dict.fromkeys(["first_from", "first_to", "second_from", "second_to", "n_hashes"], pa.int32())
 )
@@ -51,11 +52,12 @@ class Winnower:
         """A shared passage of this many visible characters always gives a shared hash."""
         return self.k + self.window - 1
 
-    def fingerprint(self, text: Column | str) -> Column:
+    def fingerprint(self, text: Column | str, with_code: bool = False) -> Column:
         """A struct of `hashes` and their `positions`, in code points from 0, in text order.
 
         Of equal hashes in a window the rightmost is kept. A text shorter than a window keeps its
         smallest hash, and one shorter than `k` is hashed whole. A null or blank text has none.
+        `with_code` also fills the field `code`, with the whole fingerprint as by `to_code`.
         """
         ship_package(SparkSession.active())
 
@@ -66,7 +68,8 @@ class Winnower:
             offsets = offsets_of([len(hashes) for hashes, _ in marks])
             fields = (np.concatenate(field) for field in zip(self.select(""), *marks, strict=True))
             lists = [pa.ListArray.from_arrays(offsets, field) for field in fields]
-            return pa.StructArray.from_arrays(lists, ["hashes", "positions"])
+            codes = pa.array([to_code(*mark) if with_code else None for mark in marks], pa.string())
+            return pa.StructArray.from_arrays([*lists, codes], ["hashes", "positions", "code"])
 
         return winnow(text)
 
@@ -107,6 +110,28 @@ class Winnower:
         return np.concatenate([best[:1], best[1:][best[1:] != best[:-1]]])
 
 
+def to_code(hashes: np.ndarray, positions: np.ndarray) -> str:
+    """A fingerprint as ASCII text, in about nine characters per hash.
+
+    The 48-bit hashes come first, in Base64. After a full stop each position follows as its distance
+    from the one before: a tilde for every 64, and the rest as that many characters after '0'.
+    """
+    wholes, rests = np.divmod(np.diff(positions, prepend=0), 64)
+    gaps = np.full(len(rests) + wholes.sum(), ord("~"), np.uint8)
+    gaps[np.cumsum(wholes + 1) - 1] = rests + ord("0")
+    low_bytes = hashes.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :6]
+    return (b64encode(low_bytes.tobytes()) + b"." + gaps.tobytes()).decode()
+
+
+def from_code(code: str) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes and positions that `to_code` wrote."""
+    packed, _, gaps = code.encode().partition(b".")
+    low_bytes = np.frombuffer(b64decode(packed), np.uint8).reshape(-1, 6)
+    steps = np.minimum(np.frombuffer(gaps, np.uint8) - ord("0"), 64)
+    positions = np.cumsum(steps, dtype=np.int32)[steps < 64]
+    return np.pad(low_bytes, [(0, 0), (0, 2)]).view("<i8").ravel(), positions
+
+
 def likeness(first: Column, second: Column) -> Column:
     """The Jaccard similarity of two fingerprints' sets of hashes.
 

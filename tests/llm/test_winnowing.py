@@ -10,8 +10,10 @@ from lurewatch.llm.winnowing import (
     FINGERPRINT_TYPE,
     SCRAMBLER,
     Winnower,
+    from_code,
     likeness,
     shared_passages,
+    to_code,
 )
 from tests.llm.support import ODD_TEXTS, corpus, in_order, prose, tuples, with_odd_rows
 from tests.support import apply_to
@@ -63,10 +65,17 @@ def test_fingerprints_of_odd_rows(spark):
     found = corpus(spark, rows).withColumn("marks", winnower.fingerprint("text"))
     marks = [(doc_id, plain_marks(text, winnower)) for doc_id, text in rows]
     expected = [(doc_id, [h for h, _ in some], [at for _, at in some]) for doc_id, some in marks]
-    assert tuples(found, "doc_id", "marks.*") == in_order(expected)
+    assert tuples(found, "doc_id", "marks.hashes", "marks.positions") == in_order(expected)
     assert corpus(spark, []).select(winnower.fingerprint("text")).collect() == []
 
 
+def test_a_code_holds_every_hash_and_position():
+    far_apart = (" " * gap + prose(gap, 9) for gap in (0, 50, 63, 64, 65, 100_000))
+    for text in [*filter(None, ODD_TEXTS), "".join(far_apart)]:
+        hashes, positions = from_code(to_code(*Winnower().select(text)))
+        assert list(zip(hashes, positions, strict=True)) == plain_marks(text, Winnower())
+
+
 def test_likeness_follows_the_shared_part(spark):
     fingerprint, first, second = Winnower().fingerprint, prose(1, 500), prose(2, 500)
 
