@@ -1,18 +1,17 @@
 """Tag mail with its likeliest subtype, by a multinomial logistic model of the labelled texts."""
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lurewatch.functions.terms import string_array
 from lurewatch.operators.baseline import fit_vocabulary, require_terms
 from lurewatch.operators.detectors import with_classifier_text
-from lurewatch.operators.frames import once_per_mail, single_row, spread
-from lurewatch.operators.logistic import fit_multinomial
+from lurewatch.operators.frames import once_per_mail, pin, single_row, spread
+from lurewatch.operators.multinomial import class_probabilities, fit_multinomial
 from lurewatch.operators.scoring import with_offline_verdict
 
 # The model has a coefficient for every subtype and term, and every task holds a copy.
-MAX_SUBTYPES = 5000
+MAX_SUBTYPES = 1000
 
 
 def tag_subtypes(train: DataFrame, mails: DataFrame) -> DataFrame:
@@ -30,12 +29,14 @@ def tag_subtypes(train: DataFrame, mails: DataFrame) -> DataFrame:
     classes = single_row(train.sparkSession).select(numbered)
     vocabulary = require_terms(fit_vocabulary(train))
     examples = vocabulary.vectorize(themed.drop("label").join(F.broadcast(classes), "subtype"))
-    model = fit_multinomial(examples, len(vocabulary.terms))
-    judged = model.transform(vocabulary.vectorize(with_classifier_text(spread(mails))))
-    tags = with_offline_verdict(judged).select(
+    weights = fit_multinomial(examples, len(vocabulary.terms), len(names))
+    vectors = vocabulary.vectorize(with_classifier_text(with_offline_verdict(spread(mails))))
+    judged = pin(vectors, chances=class_probabilities("features", weights))
+    highest = F.array_max("chances")
+    tags = judged.select(
         "mail_id",
-        F.get(string_array(names), F.col("prediction").cast("int")).alias("subtype"),
-        F.array_max(vector_to_array("probability")).alias("probability"),
+        F.get(string_array(names), F.array_position("chances", highest) - 1).alias("subtype"),
+        highest.alias("probability"),
         "band",
     )
     return once_per_mail(tags)
