@@ -84,9 +84,8 @@ def drop_template_lines(docs: DataFrame, rule: TemplateRule = TemplateRule()) ->
     A document that lost lines and has only white space left is dropped.
     """
     survives = (F.col("n_dropped") == 0) | F.col("text").rlike(r"\S")
-    # A filter would be pushed below the projection, and cut every text a second time.
-    rewritten = F.when(survives, F.array(F.col("row").withField("text", F.col("text"))))
-    return _stripped(docs, rule).select(F.inline(rewritten))
+    kept = pin(_stripped(docs, rule), text=F.col("text")).where(survives)
+    return kept.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
 def _stripped(docs: DataFrame, rule: TemplateRule) -> DataFrame:
