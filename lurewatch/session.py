@@ -18,6 +18,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Incremental jobs run the same plans for every batch; keep their generated code.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Spark renders the whole plan as text at every adaptive step, even with its web page off.
+    "spark.sql.ui.explainMode": "simple",
     # Recording a call site for every column operation slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,6 +1,7 @@
 """The Spark session and the data folders that tests share."""
 
 import os
+import sys
 from contextlib import ExitStack
 
 import pytest
@@ -10,6 +11,16 @@ from lurewatch import build_session
 from tests.awkward import write_awkward_tables
 from tests.support import plan_of, planned_as_large, session_settings
 
+# Tests run many short plans, for which the optimising compiler never pays off, and Hadoop starts a
+# process for every local file that they write.
+JVM_OPTIONS = (
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=1g",
+    "-XX:+UseParallelGC",
+    "-Xms2g",
+    *["-Djdk.lang.Process.launchMechanism=vfork"] * (sys.platform == "linux"),
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,8 +28,7 @@ def spark(tmp_path_factory):
         "local[4]",
         {
             "spark.driver.memory": "4g",
-            # Tests run many short plans, for which the optimising compiler never pays off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
