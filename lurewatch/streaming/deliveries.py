@@ -31,6 +31,9 @@ _HEAD_START_SECONDS = 2**25 * HOUR_SECONDS
 
 _DELIVERY = "mail_id bigint, received_at timestamp, score bigint, band string"
 
+# Counting is far lighter than scoring, and every state store writes a file in every batch.
+_CORES_PER_STORE = 4
+
 _COUNTING_SETTINGS = {
     # Rows are dropped by the watermark that closes hours, and not by that of one batch earlier.
     "spark.sql.streaming.statefulOperator.allowMultiple": "false",
@@ -123,9 +126,9 @@ class WatermarkedWindows:
             storage.remove(self.spark, f"{self.inbox}/{name}")
 
     def _start_counting(self) -> StreamingQuery:
-        """Start the second stream, in a session of its own and with a state partition per core."""
+        """Start the second stream, in a session of its own."""
         session, cores = self.spark.newSession(), self.spark.sparkContext.defaultParallelism
-        own = _COUNTING_SETTINGS | {"spark.sql.shuffle.partitions": cores}
+        own = _COUNTING_SETTINGS | {"spark.sql.shuffle.partitions": -(-cores // _CORES_PER_STORE)}
         for name, value in (self.spark.conf.getAll | own).items():
             if session.conf.isModifiable(name):
                 session.conf.set(name, value)

@@ -2,7 +2,7 @@
 
 Mail and verdicts arrive days late and more than once, and results must not depend on that. A
 watermark would drop the late rows, and without one Spark's state store would grow for ever. So
-these jobs keep their state in tables, and each batch rewrites only the rows that it touches.
+these jobs keep their state in tables, and each batch rewrites only the parts that it touches.
 """
 
 from abc import ABC, abstractmethod
