@@ -2,8 +2,7 @@
 
 import corpus_pipeline
 from lurewatch.llm.queries import BYTE_TOKENIZER
-from lurewatch.sources import storage
-from lurewatch.sources.scratch import materialize, scratch_path
+from lurewatch.sources.scratch import materialize
 from tests.llm.support import (
     as_bytes,
     assert_extra_columns_kept,
@@ -81,11 +80,10 @@ def test_very_long_near_copies_and_clashing_names(spark, tmp_path, as_if_large):
     assert n_tokens == len(library_ids(BYTE_TOKENIZER, long)) + 1
 
 
-def test_an_empty_corpus_passes_through_every_stage(spark, tmp_path):
-    scratch = scratch_path(spark, "any").rpartition("/")[0]
-    before = set(storage.matching(spark, scratch, "*/_SUCCESS"))
+def test_an_empty_corpus_passes_through_every_stage(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("lurewatch.sources.scratch._shared_folder", lambda _: f"{tmp_path}/shared")
     packed = corpus_pipeline.run(spark, write_tables(tmp_path, [], []))
     assert {"doc_id", "ids", "sequence_id", "offset"} <= set(packed.columns)
     assert packed.isEmpty()
-    [left_behind] = set(storage.matching(spark, scratch, "*/_SUCCESS")) - before
-    assert "best_fit_packing" in left_behind
+    [left_behind] = tmp_path.glob("shared/lurewatch/*/_SUCCESS")
+    assert left_behind.parent.name.startswith("best_fit_packing")
