@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lurewatch.jobs import scan
 from lurewatch.operators import corpus, hosts, networks, senders, sketches, triage
 from lurewatch.operators.borrowed_names import borrowed_names
+from lurewatch.operators.frames import spread
 from lurewatch.operators.lookalikes import lookalike_domains
 from lurewatch.sources.catalog import load, load_all, table_path
 from lurewatch.sources.scratch import scratch_path
@@ -77,7 +78,7 @@ def display_name_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 def domain_factor_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each factor fires on each domain's mail, and alone lifts it to HIGH; all in SQL."""
     register_functions(spark)
-    return spark.sql(_DOMAIN_FACTOR_PROFILE, mails=load(spark, data_dir, "mails"))
+    return spark.sql(_DOMAIN_FACTOR_PROFILE, mails=spread(load(spark, data_dir, "mails")))
 
 
 def borrowed_sender_names(spark: SparkSession, data_dir: str) -> DataFrame:
