@@ -5,13 +5,14 @@ every JSON string gets a leading tag before the fields are read as text, and onl
 tag afterwards was a string. Each function takes the names of columns that hold the results of the
 steps before it.
 
-Spark's parser limits nesting, as RFC 8259 allows: a reply that is more than 999 levels deep is
-'not_json'. Keys and numbers may have any length.
+Spark's parser limits nesting and the length of keys and numbers. A payload is first brought within
+those limits in ways that change neither its validity nor its graph, so replies have no such limits.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lurewatch.functions.terms import sql_literal
 from lurewatch.functions.text import strip_space
 from lurewatch.schemas import GRAPH_FIELDS, GRAPH_LIST_FIELDS, GRAPH_TEXT_FIELDS
 
@@ -32,6 +33,11 @@ _LONGEST_KEY = 50_000
 _VALID_CONTENT = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
 _LONG_KEY = rf'(")(?={_VALID_CONTENT}"\s*+:)(?:[^"\\]|\\.){{200}}(?:[^"\\]++|\\.)*+(")'
 
+# Spark's parser refuses 1000 levels of nesting, so it is shown at most this many at a time.
+_LEVELS_PER_PARSE = 500
+_OPENING_BRACKET = r"[\[{]"
+_BRACKET_OR_BETWEEN = rf'[\[\]{{}}]|(?:[^"\[\]{{}}]++|"{_REST_OF_STRING})++'
+
 
 def fence_kind(reply: str) -> Column:
     """Which code fence holds the payload: 'json', 'plain' or 'none'."""
@@ -64,6 +70,38 @@ def without_long_keys(payload: str) -> Column:
     return F.when(F.octet_length(payload) > _LONGEST_KEY, emptied).otherwise(F.col(payload))
 
 
+def without_deep_nesting(payload: str) -> Column:
+    """A tagged payload whose deepest parts are each replaced by `[]`, or by `?` if malformed.
+
+    One walk over the brackets sets the text so far aside at every `_LEVELS_PER_PARSE`-th level.
+    When that level closes, its value is parsed alone and the text around it is taken up again.
+    """
+
+    def state(step: str, text: str, around: str) -> str:
+        return f"named_struct('depth', walk.depth + {step}, 'text', {text}, 'around', {around})"
+
+    opens, closes = "piece IN ('[', '{')", "piece IN (']', '}')"
+    step = f"CASE WHEN {opens} THEN 1 WHEN {closes} THEN -1 ELSE 0 END"
+    extended = "concat(walk.text, piece)"
+    resumed = f"concat(walk.around[0], if({_is_json(extended)}, '[]', '?'))"
+    flattened = f"""aggregate(
+        regexp_extract_all({payload}, {sql_literal(_BRACKET_OR_BETWEEN)}, 0),
+        named_struct('depth', 0, 'text', '', 'around', CAST(array() AS array<string>)),
+        (walk, piece) -> CASE
+            WHEN {opens} AND walk.depth > 0 AND (walk.depth + 1) % {_LEVELS_PER_PARSE} = 0
+                THEN {state("1", "piece", "array_prepend(walk.around, walk.text)")}
+            WHEN {closes} AND walk.depth > 0 AND walk.depth % {_LEVELS_PER_PARSE} = 0
+                THEN {state("-1", resumed, "slice(walk.around, 2, size(walk.around))")}
+            ELSE {state(step, extended, "walk.around")}
+        END,
+        walk -> if(walk.depth = 0, walk.text, '?'))"""
+    may_be_deep = (
+        f"octet_length({payload}) >= {2 * _LEVELS_PER_PARSE} "
+        f"AND regexp_count({payload}, {sql_literal(_OPENING_BRACKET)}) >= {_LEVELS_PER_PARSE}"
+    )
+    return F.expr(f"if({may_be_deep}, {flattened}, {payload})")
+
+
 def untyped_fields(payload: str) -> Column:
     """The five graph fields of a tagged payload as text. Of a repeated key the last counts."""
     schema = ", ".join(f"{_TAG}{name} string" for name in GRAPH_FIELDS)
@@ -86,13 +124,7 @@ def typed_fields(fields: str) -> Column:
 
 
 def reply_status(payload: str, fields: str, graph: str) -> Column:
-    """'valid', or the first thing that is wrong with a tagged payload.
-
-    Spark's parsers ignore whatever follows the first JSON value. The payload is therefore also
-    parsed as the first of two list elements; the second is its digest, which it cannot contain.
-    """
-    sealed = f"""concat('[', {payload}, ',"', md5({payload}), '"]')"""
-    second_element = f"get(from_json({sealed}, 'array<string>', {_STRICT_JSON}), 1)"
+    """'valid', or the first thing that is wrong with a tagged payload."""
     well_typed = [
         *(f"isnull({graph}.{name}) = isnull({fields}.{_TAG}{name})" for name in GRAPH_TEXT_FIELDS),
         *(f"forall({graph}.{name}, item -> item IS NOT NULL)" for name in GRAPH_LIST_FIELDS),
@@ -102,7 +134,7 @@ def reply_status(payload: str, fields: str, graph: str) -> Column:
         f"""
         CASE
             WHEN {payload} IS NULL OR {payload} = '' THEN 'empty'
-            WHEN {second_element} IS DISTINCT FROM md5({payload}) THEN 'not_json'
+            WHEN NOT {_is_json(payload)} THEN 'not_json'
             WHEN NOT startswith({payload}, '{{') THEN 'not_object'
             WHEN size(array_except(array({keys}), json_object_keys({payload}))) > 0
                 THEN 'missing_key'
@@ -111,3 +143,13 @@ def reply_status(payload: str, fields: str, graph: str) -> Column:
         END
         """
     )
+
+
+def _is_json(text: str) -> str:
+    """A SQL condition: the text is exactly one JSON value.
+
+    Spark's parsers ignore whatever follows the first value. The text is therefore parsed as the
+    first of two list elements; the second is its digest, which it cannot contain.
+    """
+    sealed = f"""concat('[', {text}, ',"', md5({text}), '"]')"""
+    return f"(get(from_json({sealed}, 'array<string>', {_STRICT_JSON}), 1) <=> md5({text}))"

@@ -34,6 +34,7 @@ def with_validation(calls: DataFrame) -> DataFrame:
     """Add each reply's `fence`, its `status` and its `graph`, which is null unless valid."""
     parsed = pin(calls, _payload=replies.tagged(replies.reply_payload("response")))
     parsed = parsed.withColumn("_payload", replies.without_long_keys("_payload"))
+    parsed = parsed.withColumn("_payload", replies.without_deep_nesting("_payload"))
     parsed = pin(parsed, _fields=replies.untyped_fields("_payload"))
     parsed = pin(parsed, graph=replies.typed_fields("_fields"))
     status = F.when(answered(), replies.reply_status("_payload", "_fields", "graph"))

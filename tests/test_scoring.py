@@ -167,7 +167,7 @@ def test_extra_keys_of_any_length_and_nesting_up_to_the_limit(spark):
         with_extra(long + "\\q"): "not_json",
         with_extra(long + "\n"): "not_json",
         with_extra("deep", "[" * 998 + "]" * 998): "valid",
-        with_extra("deep", "[" * 999 + "]" * 999): "not_json",
+        with_extra("deep", "[" * 999 + "]" * 999): "valid",
     }
     calls = frame(spark, "model_responses", [call(n, 1, text) for n, text in enumerate(statuses)])
     judged = rows_of(answers.with_validation(calls).orderBy("response_id"))
