@@ -60,7 +60,11 @@ class Period(NamedTuple):
 
     def holds(self, time: str) -> Column:
         """True where the column lies in the stretch."""
-        return self.reached_by(time) & (F.col(time) <= F.timestamp_micros(F.lit(self.last)))
+        return self.overlaps(time, time)
+
+    def overlaps(self, since: str, until: str) -> Column:
+        """True where the span between two columns shares an instant with the stretch."""
+        return self.reached_by(until) & (F.col(since) <= F.timestamp_micros(F.lit(self.last)))
 
     def split(self, parts: int) -> list["Period"]:
         """Equal stretches that cover this one without overlap."""
@@ -90,6 +94,11 @@ def within(periods: Iterable[Period], time: str) -> Column:
     return reduce(or_, (period.holds(time) for period in periods), F.lit(False))
 
 
+def overlapping(periods: Iterable[Period], since: str, until: str) -> Column:
+    """True where the span between two columns meets any of the periods."""
+    return reduce(or_, (period.overlaps(since, until) for period in periods), F.lit(False))
+
+
 def covering_periods(rows: DataFrame, time: str, margin_seconds: int = 0) -> list[Period]:
     """A few periods that hold every value of a time column, and a margin around it."""
     at = F.unix_micros(time)

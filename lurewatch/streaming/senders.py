@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lurewatch.functions import risk
-from lurewatch.functions.dates import shifted
+from lurewatch.functions.dates import HOUR_SECONDS, MICROS, shifted
 from lurewatch.functions.risk import Weights
 from lurewatch.lexicon import STANDARD_WEIGHTS
 from lurewatch.operators.alerts import QUIET_SECONDS, throttle_alerts, with_covering_alert
@@ -14,10 +14,21 @@ from lurewatch.operators.headers import sender_address
 from lurewatch.operators.joins import lookup, prefilter
 from lurewatch.operators.scoring import assess, high_risk_mails
 from lurewatch.sources.scratch import materialize
-from lurewatch.streaming.incremental import MAIL_COLUMNS, IncrementalJob, Period
+from lurewatch.streaming.incremental import (
+    MAIL_COLUMNS,
+    IncrementalJob,
+    Period,
+    covering_periods,
+    near_times,
+    overlapping,
+    within,
+)
 
 MIN_BURST_MAILS = 3
 
+# The search for a sender's next pause reaches this many times further with each attempt.
+REACH_GROWTH = 12
+
 _BURST = ("sender_address", "burst_start")
 
 
@@ -25,7 +36,8 @@ class HighRiskAlerts(IncrementalJob):
     """Keeps `alerts`: HIGH mail, at most one alert per sender in any hour.
 
     A new mail in the quiet hour of a stored alert only adds to that alert's count. Any other can
-    shift every later alert of its sender, so those are worked out again from that mail on.
+    shift the later alerts of its sender, but only up to the next pause of over an hour. Just that
+    run of mail is read and worked out again, so a late mail does not reopen everything since.
     """
 
     reads = (*MAIL_COLUMNS, "sender")
@@ -43,29 +55,49 @@ class HighRiskAlerts(IncrementalJob):
             self.table.write(throttle_alerts(fresh), batch)
 
     def _revise(self, fresh: DataFrame, batch: int) -> None:
-        recent = Period.of(fresh, "received_at", QUIET_SECONDS).reached_by("received_at")
-        stored = self.table.read(where=recent & F.col("sender_address").isNotNull())
-        stored = prefilter(stored, fresh, "sender_address")
-        placed = materialize(with_covering_alert(fresh, stored), "placed-mail")
-        earliest = _earliest(placed.where("covered_by IS NULL"), "received_at")
-        is_reopened = F.coalesce(F.col("received_at") >= F.col("earliest"), F.lit(False))
-        stored = stored.join(earliest, "sender_address", "left")
-
-        # Alerts before a sender's earliest uncovered mail stand, with a higher count.
-        additions = placed.groupBy(F.col("covered_by").alias("mail_id")).count()
-        grown = stored.where(~is_reopened).join(additions, "mail_id")
+        is_named = F.col("sender_address").isNotNull()
+        near = within(covering_periods(fresh, "received_at", QUIET_SECONDS), "received_at")
+        stored = prefilter(self.table.read(where=near & is_named), fresh, "sender_address")
+        placed = materialize(with_covering_alert(fresh.where(is_named), stored), "placed-mail")
+        reopened = self._runs_from(placed.where("covered_by IS NULL"))
+
+        # Alerts outside the reopened runs stand, with a higher count.
+        covered = placed.dropna(subset="covered_by").join(reopened, "mail_id", "left_anti")
+        additions = covered.groupBy(F.col("covered_by").alias("mail_id")).count()
+        grown = stored.join(additions, "mail_id")
         grown = grown.withColumn("suppressed", F.col("suppressed") + F.col("count"))
 
-        # From that mail on, the sender's alerts are worked out from all its mail.
-        known = _of_senders(self.risky.read(where=recent), earliest)
-        again = union_all([known.where(is_reopened), fresh.where("sender_address IS NULL")])
-        redone = throttle_alerts(materialize(again.drop("earliest"), "reopened-mail"))
+        redone = throttle_alerts(union_all([reopened, fresh.where(~is_named)]))
+        during = near_times(reopened, "received_at")
+        outdated = self.table.read(among=reopened.select("mail_id"), where=during)
         self.table.write(
             redone.unionByName(grown.select(redone.columns)),
             batch,
-            replacing=stored.where(is_reopened).select(redone.columns),
+            replacing=outdated.select(redone.columns),
         )
 
+    def _runs_from(self, openers: DataFrame) -> DataFrame:
+        """All risky mail from each of some mails on, up to its sender's next pause."""
+        periods = covering_periods(openers, "received_at")
+        senders = openers.select("sender_address").distinct()
+        marks = openers.select("sender_address", "received_at", F.col("received_at").alias("opens"))
+        reach = QUIET_SECONDS
+        while True:
+            reach *= REACH_GROWTH
+            ahead = [Period(first, last + reach * MICROS) for first, last in periods]
+            known = _of_senders(self.risky.read(where=within(ahead, "received_at")), senders)
+            spans = _as_spans(union_all([known, marks]), "received_at", "received_at")
+            spans = materialize(with_burst(spans, QUIET_SECONDS), "risky-runs")
+            runs = spans.groupBy(*_BURST).agg(
+                F.min("opens").alias("earliest"),
+                (F.max("until") > shifted(F.max("opens"), reach - QUIET_SECONDS)).alias("goes_on"),
+            )
+            if runs.where("goes_on").isEmpty():
+                break
+        mails = lookup(spans.where("opens IS NULL"), runs, _BURST).where("since >= earliest")
+        mails = mails.withColumnRenamed("since", "received_at").select(known.columns)
+        return materialize(mails, "reopened-mail")
+
 
 class SenderBursts(IncrementalJob):
     """Keeps `bursts`: every run of a sender's mail, also those still too short to report.
@@ -109,23 +141,15 @@ class SenderBursts(IncrementalJob):
         return self.table.read().where(F.col("mail_count") >= MIN_BURST_MAILS)
 
     def _touched_by(self, fresh: DataFrame, batch: int) -> tuple[DataFrame, DataFrame]:
-        """The stored bursts that new mail may extend or join, and their mailboxes."""
-        recent = Period.of(fresh, "received_at", GAP_SECONDS).reached_by("burst_end")
-        reopened = materialize(
-            self.table.read(among=fresh.select("sender_address").distinct(), where=recent)
-            .join(_earliest(fresh, "received_at"), "sender_address")
-            .where(shifted("burst_end", GAP_SECONDS) >= F.col("earliest"))
-            .drop("earliest"),
-            "reopened-bursts",
-        )
-        since = Period.of(reopened, "burst_start").reached_by("reached_at")
-        reached = self.reached.read(before=batch, where=since)
-        visits = _of_senders(reached, _earliest(reopened, "burst_start"))
-        return reopened, visits.where("reached_at >= earliest").drop("earliest")
-
-
-def _earliest(rows: DataFrame, time: str) -> DataFrame:
-    return rows.groupBy("sender_address").agg(F.min(time).alias("earliest"))
+        """The stored bursts that new mail may extend or join, and the visits around those."""
+        senders = fresh.select("sender_address").distinct()
+        near = covering_periods(fresh, "received_at", GAP_SECONDS)
+        bursts = self.table.read(among=senders, where=overlapping(near, "burst_start", "burst_end"))
+        reopened = materialize(bursts, "reopened-bursts")
+        hourly = "explode(sequence(burst_start, burst_end, INTERVAL 1 HOUR)) AS at"
+        during = covering_periods(reopened.selectExpr(hourly), "at", HOUR_SECONDS)
+        reached = self.reached.read(before=batch, where=within(during, "reached_at"))
+        return reopened, _of_senders(reached, reopened.select("sender_address").distinct())
 
 
 def _of_senders(state: DataFrame, senders: DataFrame) -> DataFrame:
@@ -149,10 +173,12 @@ def _per_mailbox(spans: DataFrame) -> DataFrame:
 
 
 def _per_burst(by_mailbox: DataFrame) -> DataFrame:
-    return by_mailbox.groupBy(*_BURST).agg(
+    """Visits without any mail belong to a burst that was not reopened, which stays as it is."""
+    bursts = by_mailbox.groupBy(*_BURST).agg(
         F.max("until").alias("burst_end"),
         F.sum("mail_count").alias("mail_count"),
         F.count("mailbox_id").alias("mailbox_count"),
         F.sum("high_count").alias("high_count"),
         F.max("max_score").alias("max_score"),
     )
+    return bursts.where("mail_count IS NOT NULL")
