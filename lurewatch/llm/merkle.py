@@ -19,6 +19,9 @@ from lurewatch.operators.ordering import with_position
 from lurewatch.sources import storage
 from lurewatch.sources.scratch import materialize, tidy_scope
 
+# A leaf that more audited rows than this lay claim to is proved once, and joined to them salted.
+MAX_CLAIMS_PER_LEAF = 10_000
+
 _HEADER_FILE = "manifest.json"
 
 # A node's address. Partitions number their trees from 0; the tree over their subroots is _TOP.
@@ -78,9 +81,7 @@ class Manifest:
 
     def subroots(self) -> DataFrame:
         """Each `partition` with its `n_rows` and `subroot`. Equal subroots mean equal rows."""
-        tops = self._nodes(self.subroot_level).select(F.col("index").alias("tree"), "digest")
-        named = self._table("trees").join(tops, "tree")
-        return named.select("group.partition", "n_rows", _hex("digest").alias("subroot"))
+        return self._trees().select("group.partition", "n_rows", _hex("digest").alias("subroot"))
 
     def proofs(self) -> DataFrame:
         """One row per recorded row: its key, `leaf`, `subroot`, `root` and `proof`.
@@ -95,7 +96,8 @@ class Manifest:
 
         The row is hashed anew and folded with the proof recorded for its key. Of several leaves
         with one key, or with a null key, it takes the first that equals it, or else the first. A
-        row whose key is not recorded has only nulls, and is not verified.
+        row whose key is not recorded has only nulls, and is not verified. Rows that the copy lacks
+        are not noticed here; `differences` finds those too.
         """
         claims = rows.select(_key(self.layout), F.unhex(self.layout.leaf()).alias("digest"))
         claims = materialize(claims, "audited-leaves")
@@ -108,13 +110,51 @@ class Manifest:
         placed = lookup(placed, by_key, ["key"], "left", counted_in=claims).select(
             "key", _hex("digest").alias("claimed"), F.coalesce("same", "by_key").alias("address")
         )
+        placed = materialize(placed.select("key", "claimed", "address.*"), "placed-claims")
         return (
-            self._proved(placed.select("key", "claimed", "address.*"), "claimed")
+            self._proved_claims(placed)
             .withColumn("folded_root", fold_proof(F.col("claimed"), F.col("proof")))
             .withColumn("verified", F.expr("(folded_root = root) IS TRUE"))
             .drop("claimed")
         )
 
+    def differences(self, rows: DataFrame) -> DataFrame:
+        """One row per key under which a copy of the data departs from the recorded rows.
+
+        `n_missing` counts the recorded rows that the copy lacks, and `n_extra` those that it has
+        beyond them, repeats included. `change` is 'removed', 'added' or, with both, 'changed'. All
+        null keys are one key. A faithful copy gives no rows, in whatever order it lies.
+        """
+        leaves = rows.select(_key(self.layout), F.unhex(self.layout.leaf()).alias("digest"))
+        return _differences(self._table("level-0"), leaves, self.layout)
+
+    def changes_since(self, older: "Manifest") -> DataFrame:
+        """The `differences` of this manifest's rows from an older one's, without reading any data.
+
+        Only the leaves of partitions whose subroots differ are compared.
+        """
+        if older.layout != self.layout:
+            raise ValueError(f"{older.path} and {self.path} have different layouts")
+        return _differences(older._leaves_unlike(self), self._leaves_unlike(older), self.layout)
+
+    def _leaves_unlike(self, other: "Manifest") -> DataFrame:
+        trees = self._trees().join(other._trees(), ["group", "digest"], "left_anti").select("tree")
+        return lookup(self._table("level-0"), materialize(trees, "changed-trees"), ["tree"])
+
+    def _proved_claims(self, claims: DataFrame) -> DataFrame:
+        """Prove stored claims, however many of them are about one leaf."""
+        counts = claims.where("tree IS NOT NULL").groupBy("key", *_ADDRESS).count()
+        crowded = materialize(counts.where(F.col("count") > MAX_CLAIMS_PER_LEAF), "crowded-leaves")
+        if crowded.isEmpty():
+            return self._proved(claims, "claimed")
+        # The place in the stored table tells equal claims apart, so that they get different salts.
+        numbered = claims.select("*", "_metadata.row_index")
+        marked = lookup(numbered, crowded.drop("key"), _ADDRESS, "left")
+        shared = materialize(self._proved(crowded, *_ADDRESS), "shared-proofs")
+        many = lookup(marked.where("count IS NOT NULL").drop("key", "count"), shared, _ADDRESS)
+        few = self._proved(marked.where("count IS NULL"), "claimed")
+        return few.unionByName(many.select(few.columns))
+
     def _proved(self, addressed: DataFrame, *keep: str) -> DataFrame:
         """Proofs grow from the root down, so a stretch that many leaves share is shuffled once."""
         above = None
@@ -158,6 +198,11 @@ class Manifest:
         joined = nodes.withColumn("parent", parent).join(above, "parent")
         return joined.withColumns({"subroot": subroot, "proof": F.concat("steps", "proof")})
 
+    def _trees(self) -> DataFrame:
+        """Each partition's `tree`, `group` and `n_rows`, with its subroot as `digest`."""
+        tops = self._nodes(self.subroot_level).select(F.col("index").alias("tree"), "digest")
+        return self._table("trees").join(tops, "tree")
+
     def _nodes(self, level: int) -> DataFrame:
         return _read_level(self.spark, self.path, level)
 
@@ -255,6 +300,24 @@ def _parents(nodes: DataFrame, layout: TreeLayout) -> DataFrame:
     )
 
 
+def _differences(recorded: DataFrame, found: DataFrame, layout: TreeLayout) -> DataFrame:
+    """Leaves cancel out in one aggregate, so a crowd of equal rows is summed where it is read."""
+    lost = recorded.selectExpr("key", "digest", "-1 AS sign")
+    change = F.when(F.col("n_extra") == 0, "removed").when(F.col("n_missing") == 0, "added")
+    return (
+        lost.union(found.selectExpr("key", "digest", "1 AS sign"))
+        .groupBy("key", "digest")
+        .agg(F.sum("sign").alias("surplus"))
+        .where("surplus != 0")
+        .groupBy(F.col("key.value").alias(layout.key))
+        .agg(
+            F.expr("sum(greatest(-surplus, 0)) AS n_missing"),
+            F.expr("sum(greatest(surplus, 0)) AS n_extra"),
+        )
+        .withColumn("change", change.otherwise("changed"))
+    )
+
+
 def _read_level(spark: SparkSession, path: str, level: int) -> DataFrame:
     return spark.read.schema(_NODE_SCHEMA).parquet(storage.literal_glob(f"{path}/level-{level}"))
 

@@ -2,6 +2,7 @@
 
 import hashlib
 from collections import defaultdict
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -85,6 +86,37 @@ def test_an_audit_refuses_exactly_the_changed_and_the_unknown_rows(spark, tmp_pa
     assert set(unknown.values()) == {999, None, False}
 
 
+def test_a_crowd_of_claims_on_one_leaf(spark, tmp_path, as_if_large, monkeypatch):
+    monkeypatch.setattr("lurewatch.llm.merkle.MAX_CLAIMS_PER_LEAF", 5)
+    rows = [(n, prose(n or 0, 3), "aa") for n in (None, 1, 2, 3)]
+    manifest = write_manifest(corpus(spark, rows), str(tmp_path / "manifest"), TreeLayout(FIELDS))
+    copy = rows + [rows[1]] * 60 + [(None, f"forged {n}", "aa") for n in range(30)]
+    proofs = {row[0]: row[1:] for row in expected_proofs(rows, 8)}
+    expected = [(row[0], *proofs[row[0]], row in rows) for row in copy]
+    expected += [(9, None, None, None, None, False)] * 20
+    audited = manifest.audit(corpus(spark, copy + [(9, "unknown", "aa")] * 20))
+    assert tuples(audited.drop("folded_root"), "*") == in_order(expected)
+
+
+def test_differences_name_the_removed_added_and_changed_keys(spark, tmp_path):
+    same = [(1, "one", "aa"), (2, None, "aa"), (None, "", None), (3, "twice", "bb")]
+    before = [*same, (3, "twice", "bb"), (4, "old", "bb"), (5, "gone", "cc"), (6, "moves", "bb")]
+    after = [*same, (4, "new", "bb"), (6, "moves", "dd"), *[(None, None, "a")] * 2]
+    older, newer = (
+        write_manifest(corpus(spark, rows), str(tmp_path / name), TreeLayout(FIELDS))
+        for name, rows in {"older": before, "newer": after}.items()
+    )
+    removed = [(3, 1, 0, "removed"), (5, 1, 0, "removed")]
+    changed = [(4, 1, 1, "changed"), (6, 1, 1, "changed")]
+    expected = in_order([*removed, *changed, (None, 0, 2, "added")])
+    assert tuples(older.differences(corpus(spark, after)), "*") == expected
+    assert tuples(newer.changes_since(older), "*") == expected
+    assert older.differences(corpus(spark, before[::-1])).isEmpty()
+    assert set(tuples(older.differences(corpus(spark, [])), "change")) == {("removed",)}
+    with pytest.raises(ValueError, match="different layouts"):
+        newer.changes_since(replace(older, layout=TreeLayout(FIELDS, arity=2)))
+
+
 def test_subroots_show_which_partition_changed(spark, tmp_path):
     rows = [(n, prose(n, 3), lang) for n, lang in enumerate(["aa", "aa", "bb", None])]
     before, after = (
