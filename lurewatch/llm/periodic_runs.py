@@ -6,6 +6,7 @@ whole, so it is enough to look at each nonterminal's border once. What is found
 to all uses of the nonterminal, and merged into maximal stretches.
 """
 
+import string
 from typing import NamedTuple
 
 import numpy as np
@@ -14,14 +15,24 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lurewatch.llm.arrays import dense_codes, offsets_of, places_in_groups
+from lurewatch.llm.arrays import (
+    balanced,
+    dense_codes,
+    flatten,
+    offsets_of,
+    places_in_groups,
+    unflatten,
+)
 from lurewatch.llm.documents import texts_by_id
 from lurewatch.llm.grammar import Grammar, re_pair
-from lurewatch.llm.workers import map_texts
+from lurewatch.llm.workers import map_texts, ship_package
+from lurewatch.operators.frames import spread
 
 # About this many pairs of a border and a period are tried at a time, which bounds scratch arrays.
 TRIALS_PER_STEP = 2**18
 
+_IS_SPACE = np.isin(np.arange(256), list(string.whitespace.encode()))
+
 _SCHEMA = (
     "doc_id long, n_words long, runs array<struct<start: long, length: long, period: long>>, "
     "n_dropped long, collapsed string"
@@ -61,6 +72,26 @@ def find_runs(docs: DataFrame, min_words: int = 12) -> DataFrame:
     return map_texts(texts_by_id(docs), columns_of, _SCHEMA)
 
 
+def cut_loops(docs: DataFrame, min_words: int = 12) -> DataFrame:
+    """The same rows and columns, with each `text` cut down to the words that `find_runs` keeps.
+
+    A word goes together with the white space before it, so lines and indentation stay as they were,
+    and a text without runs is returned byte for byte. That includes null and blank texts. Each row
+    is judged alone, whatever its length, id and other columns. An empty table gives no rows.
+    """
+    if min_words < 2:
+        raise ValueError("A run has at least two words")
+    ship_package(docs.sparkSession)
+
+    @F.arrow_udf("string")
+    def without_loops(texts: pa.Array) -> pa.Array:
+        batches = balanced([pa.record_batch([texts], ["text"])])
+        cut = pa.concat_arrays([_cut(batch["text"], min_words) for batch in batches])
+        return pc.if_else(texts.is_valid(), cut.cast(texts.type), None)
+
+    return spread(docs).withColumn("text", without_loops(F.col("text").cast("string")))
+
+
 def longest_run(runs: Column) -> Column:
     """The longest of a text's runs, or null. Ties go to the smallest start, then period."""
     return F.get(runs, F.array_position(runs["length"], F.array_max(runs["length"])) - 1)
@@ -193,3 +224,19 @@ def _collapse(words: pa.Array, offsets: np.ndarray, runs: Runs) -> tuple[np.ndar
     kept_offsets = offsets_of(stays)[offsets]
     kept = pa.LargeListArray.from_arrays(kept_offsets, words.filter(stays))
     return np.diff(offsets - kept_offsets), pc.binary_join(kept, pa.scalar(" ", words.type))
+
+
+def _cut(texts: pa.Array, min_words: int) -> pa.Array:
+    """The bytes of texts without those from the end of each run's first period to the run's end."""
+    words, word_offsets = _split_words(texts)
+    runs = runs_of(_word_ids(words, word_offsets), word_offsets, min_words)
+    data, offsets = flatten(texts)
+    is_space = _IS_SPACE[data]
+    is_border = np.append(is_space, True)
+    is_border[offsets] = True
+    word_ends = np.flatnonzero(~is_space & is_border[1:]) + 1
+    depth = np.zeros(len(data) + 1, np.int32)
+    np.add.at(depth, word_ends[runs.begins + runs.periods - 1], 1)
+    np.add.at(depth, word_ends[runs.ends - 1], -1)
+    stays = np.cumsum(depth[:-1], dtype=np.int32) == 0
+    return unflatten(data[stays], offsets_of(stays)[offsets])

@@ -11,8 +11,15 @@ from pyspark.sql import functions as F
 
 from lurewatch.llm.arrays import offsets_of
 from lurewatch.llm.grammar import re_pair
-from lurewatch.llm.periodic_runs import find_runs, longest_run, runs_of
-from tests.llm.support import corpus, in_order, prose, tuples, with_odd_rows
+from lurewatch.llm.periodic_runs import cut_loops, find_runs, longest_run, runs_of
+from tests.llm.support import (
+    assert_extra_columns_kept,
+    corpus,
+    in_order,
+    prose,
+    tuples,
+    with_odd_rows,
+)
 
 # Texts of few different words, built from repeats of repeats.
 TEXTS = st.recursive(
@@ -117,6 +124,24 @@ def test_odd_rows_are_judged_alone_and_not_shuffled(spark, as_if_large):
     assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
 
 
+def test_cutting_loops_keeps_the_layout_and_the_other_columns(spark, as_if_large):
+    def plainly_cut(text: str | None) -> str | None:
+        parts = re.findall(r"\s*\S+|\s+\Z", text or "", re.ASCII)
+        return text and "".join(plainly_collapsed(parts, plain_runs(words_of(text))))
+
+    menu = "  Menu:\n" + "\tnext  page\r\n" * 7 + "\nThe end. "
+    nested = ("é " * 13 + "😀\n") * 3
+    rows = with_odd_rows([menu, nested, "a " * 11 + "a", "a", f"{prose(1, 300)}\n" * 2])
+    docs = corpus(spark, [*rows, (99, "ha " * 800_000 + "ho")])
+    cut = cut_loops(docs)
+    expected = [(doc_id, plainly_cut(text)) for doc_id, text in rows] + [(99, "ha ho")]
+    assert tuples(cut, "doc_id", "text") == in_order(expected)
+    assert plainly_cut(menu) == "  Menu:\n\tnext  page\r\n\nThe end. "
+    assert_extra_columns_kept(cut, docs)
+    assert "Exchange" not in cut._jdf.queryExecution().executedPlan().toString()
+    assert cut_loops(corpus(spark, [])).collect() == []
+
+
 def test_very_long_texts(spark):
     once = " ".join(map(str, range(200_000)))
     rows = [(1, "ha " * 300_000 + "ho " + "ha " * 300_000), (2, f"{once} {once} 0")]
