@@ -8,14 +8,14 @@ counted exactly. Only built-in functions are used.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from math import ceil
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lurewatch.llm.documents import ascii_lower, texts_by_identity
+from lurewatch.llm.documents import ascii_lower, texts_by_identity, with_findings
 from lurewatch.llm.license_templates import STANDARD_TEMPLATES, Template
 from lurewatch.operators.frames import pin, spread
 from lurewatch.operators.joins import lookup
@@ -52,34 +52,32 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = STANDARD_TEMP
     empty table gives no rows.
     """
     found, matches = _joined(docs, templates)
-    containment, is_verbatim = F.col("containment"), F.col("verbatim")
-    merit = F.struct(containment, "shared")
-    rivals = Window.partitionBy("document", "family").orderBy("block").rangeBetween(-1, 1)
-    mentions = F.transform("starts", lambda word: F.struct(word.alias("word"), "label"))
-    notice = F.struct("first_word", "last_word", "label", containment)
-    lists = {
-        "mentions": F.flatten(F.collect_list(mentions)),
-        "notices": F.collect_set(F.when(~is_verbatim, notice)),
-        "labels": F.collect_set("label"),
-    }
-    findings = (
-        matches.withColumn("is_best", merit == F.max(merit).over(rivals))
-        .where(is_verbatim | F.col("is_best"))
-        .groupBy("document")
-        .agg(
-            *(F.sort_array(items).alias(name) for name, items in lists.items()),
-            F.max(containment).alias("score"),
-        )
-    )
     rows = found.where("opens_text").select("document", "n_words")
-    return lookup(rows, findings, ["document"], "left").select(
+    return lookup(rows, _findings(matches), ["document"], "left").select(
         "document.doc_id",
         F.col("n_words").cast("long"),
-        *(F.coalesce(name, F.array()).alias(name) for name in lists),
+        *(F.coalesce(name, F.array()).alias(name) for name in ("mentions", "notices", "labels")),
         F.coalesce("score", F.lit(0.0)).alias("score"),
     )
 
 
+def drop_licensed(
+    docs: DataFrame, refused: Collection[str], templates: Sequence[Template] = STANDARD_TEMPLATES
+) -> DataFrame:
+    """The rows, with all their columns, to which `scan_licenses` gives none of the refused labels.
+
+    One such label is enough, even beside others. Texts without a label stay, null and empty ones
+    too, and repeated rows share one fate. A label that no template has raises ValueError, so that a
+    misspelt one cannot let documents through. Texts without a finding are not shuffled.
+    """
+    if unknown := set(refused) - {template.label for template in templates}:
+        raise ValueError(f"No template has the label {', '.join(sorted(unknown))}")
+    _, matches = _joined(docs, templates)
+    is_refused = F.exists("labels", lambda label: label.isin(*refused))
+    findings = materialize(_findings(matches).where(is_refused).select("document"), "refused")
+    return with_findings(docs, findings, "left_anti").select("row.*")
+
+
 def matching_blocks(
     docs: DataFrame, templates: Sequence[Template] = STANDARD_TEMPLATES
 ) -> DataFrame:
@@ -110,6 +108,29 @@ def _joined(docs: DataFrame, templates: Sequence[Template]) -> tuple[DataFrame,
     return found, _verified(_candidates(_with_ranks(blocks, ranks), prefixes), ordered)
 
 
+def _findings(matches: DataFrame) -> DataFrame:
+    """The `mentions`, `notices`, `labels` and `score` of each `document` that has a match."""
+    containment, is_verbatim = F.col("containment"), F.col("verbatim")
+    merit = F.struct(containment, "shared")
+    rivals = Window.partitionBy("document", "family").orderBy("block").rangeBetween(-1, 1)
+    mentions = F.transform("starts", lambda word: F.struct(word.alias("word"), "label"))
+    notice = F.struct("first_word", "last_word", "label", containment)
+    lists = {
+        "mentions": F.flatten(F.collect_list(mentions)),
+        "notices": F.collect_set(F.when(~is_verbatim, notice)),
+        "labels": F.collect_set("label"),
+    }
+    return (
+        matches.withColumn("is_best", merit == F.max(merit).over(rivals))
+        .where(is_verbatim | F.col("is_best"))
+        .groupBy("document")
+        .agg(
+            *(F.sort_array(items).alias(name) for name, items in lists.items()),
+            F.max(containment).alias("score"),
+        )
+    )
+
+
 def _describe(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
     """The templates with their `words`, their `stride` and the number of words `needed`."""
     words = list(map(_words_of, templates))

@@ -7,8 +7,15 @@ import pytest
 
 from lurewatch.llm import queries
 from lurewatch.llm.license_templates import NAMES, NOTICES, STANDARD_TEMPLATES, Template, phrase
-from lurewatch.llm.licenses import matching_blocks, scan_licenses
-from tests.llm.support import corpus, in_order, prose, tuples, with_odd_rows
+from lurewatch.llm.licenses import drop_licensed, matching_blocks, scan_licenses
+from tests.llm.support import (
+    assert_extra_columns_kept,
+    corpus,
+    in_order,
+    prose,
+    tuples,
+    with_odd_rows,
+)
 from tests.support import by_key, stored_rows
 
 
@@ -102,6 +109,18 @@ def test_names_count_only_word_for_word_and_odd_rows_have_a_result(spark):
     assert not re.search("Python|Arrow", scanned._jdf.queryExecution().executedPlan().toString())
 
 
+def test_documents_under_refused_licenses_are_dropped(spark, as_if_large):
+    allowed = ["Licensed under CC BY 4.0.", "Released under the MIT License."]
+    refused = [f"{prose(0, 3000)} Licensed under CC BY-NC 4.0.", "MIT License. All rights reserved"]
+    rows = [*with_odd_rows(refused + allowed), (None, refused[1])]
+    docs = corpus(spark, rows)
+    kept = drop_licensed(docs, {"cc-by-nc", "all-rights-reserved"})
+    assert tuples(kept, "doc_id", "text") == in_order(row for row in rows if row[1] not in refused)
+    assert_extra_columns_kept(kept, docs)
+    with pytest.raises(ValueError, match="the label GPL"):
+        drop_licensed(docs, ["GPL"])
+
+
 def test_the_sample_corpus(spark, sample_dir):
     rows = [(row["doc_id"], row["text"]) for row in stored_rows(sample_dir, "documents")]
     matches, expected = plain_matches(rows, STANDARD_TEMPLATES), []
