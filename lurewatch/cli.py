@@ -94,6 +94,7 @@ COMMANDS = (
     train.retrain,
     train.tag_mails,
     tune.rescore,
+    tune.ablate_factors,
     tune.tune_weights,
     model.co_locate,
     model.queue_requests,

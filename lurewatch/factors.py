@@ -29,6 +29,12 @@ _RESULT_COLUMNS = frozenset(
     status subtype text text_id triggered window_start""".split()
 )
 
+# The names that comparisons of weights use beside those of the factors.
+_TUNING_NAMES = frozenset(
+    """candidate_rank distance f1 factor fn fp legitimate mail_count none pattern phishing profile
+    removed section tp weight weights""".split()
+)
+
 
 @dataclass(frozen=True)
 class AddedFactor:
@@ -47,7 +53,7 @@ class AddedFactor:
         inputs = re.findall(r"(?:^|, )(\w+) ", f"{MAIL_INPUTS}, {GRAPH_INPUTS}")
         if not re.fullmatch("[a-z][a-z0-9_]*", self.name):
             raise ValueError(f"A factor's name is a lower-case identifier, not {self.name!r}")
-        if self.name in _RESULT_COLUMNS.union(inputs):
+        if self.name in _RESULT_COLUMNS.union(_TUNING_NAMES, inputs):
             raise ValueError(f"The name {self.name} is taken by a column of the scan")
 
     def condition(self) -> Column:
@@ -114,9 +120,3 @@ def added_factors(weights: Mapping) -> tuple[AddedFactor, ...]:
 def factor_names(weights: Mapping) -> tuple[str, ...]:
     """The names of all factors that count under some weights, in reporting order."""
     return FACTOR_NAMES + tuple(factor.name for factor in added_factors(weights))
-
-
-def require_standard_factors(weights: Mapping, job: str) -> None:
-    """Raise ValueError rather than let a job leave added factors out of its scores."""
-    if added_factors(weights):
-        raise ValueError(f"{job} works with the five standard factors only")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lurewatch.factors import require_standard_factors
+from lurewatch.factors import factor_names
 from lurewatch.jobs import markdown
 from lurewatch.jobs.ingest import rejected
 from lurewatch.jobs.inputs import read_csv, read_labelled, read_responses
@@ -70,28 +70,35 @@ def evaluate_files(
 
 
 def evaluate_weights(
-    spark: SparkSession, dataset: str, profiles: str, output: str, responses: str | None = None
+    spark: SparkSession,
+    dataset: str,
+    profiles: str,
+    output: str,
+    responses: str | None = None,
+    weights: WeightsSource = None,
 ) -> DataFrame:
     """Judge the rules on a dataset under other weights; write `metrics` and `report.md`.
 
     `profiles` is a `weight_profiles` table or a weights file; `tune-weights` writes one of each.
-    The texts are read once for all profiles. Those that lack a factor go to `unusable_profiles`.
+    Factors that such a file or `weights` add count like the standard ones. The texts are read once
+    for all profiles. Those that lack a factor go to `unusable_profiles`.
     """
+    chosen = read_weights(spark, weights)
     if is_table(spark, profiles):
         definitions = catalog.read_checked(spark, profiles, "weight_profiles")
     else:
-        chosen = read_weights(spark, profiles)
-        require_standard_factors(chosen, "Comparing profiles, unlike `evaluate`,")
+        chosen = read_weights(spark, profiles, chosen.added)
         definitions = weighting.as_profile(spark, profiles.rpartition("/")[2], chosen)
-    texts = read_labelled(spark, dataset)
+    texts, factors = read_labelled(spark, dataset), factor_names(chosen)
     answers = read_responses(spark, responses) if responses else None
-    patterns = weighting.count_patterns(with_resolved_factors(usable(texts), answers), "subtype")
+    judged = with_resolved_factors(usable(texts), answers, chosen)
+    patterns = materialize(weighting.count_patterns(judged, "subtype", factors=factors), "patterns")
     metrics = write_tables(
         output,
-        metrics=weighting.measure_profiles(materialize(patterns, "patterns"), definitions),
-        unusable_profiles=weighting.unusable_profiles(definitions),
+        metrics=weighting.measure_profiles(patterns, definitions),
+        unusable_profiles=weighting.unusable_profiles(definitions, factors),
         quarantine=unusable(texts),
     )["metrics"]
-    weighted = metrics.join(weighting.usable_profiles(definitions), "profile")
+    weighted = metrics.join(weighting.usable_profiles(definitions, factors), "profile")
     markdown.write_document(spark, f"{output}/report.md", markdown.profiles_document(weighted))
     return metrics

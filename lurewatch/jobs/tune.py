@@ -1,42 +1,65 @@
-"""Try other factor weights on stored mail."""
+"""Try other factor weights on stored mail. Factors that `weights` add take part in every job."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from lurewatch.factors import FactorRegistry, factor_names
 from lurewatch.jobs.inputs import read_mail_records
 from lurewatch.jobs.outputs import write_tables
-from lurewatch.lexicon import FACTOR_NAMES
 from lurewatch.operators import weighting
 from lurewatch.operators.scoring import assess
 from lurewatch.operators.verdicts import assess_labelled
+from lurewatch.operators.weight_search import search_weights
 from lurewatch.sources import catalog
 from lurewatch.sources.publish import write_table
-from lurewatch.sources.weights import write_weights
+from lurewatch.sources.scratch import materialize
+from lurewatch.sources.weights import WeightsSource, read_weights, write_weights
 
 
-def rescore(spark: SparkSession, mails: str, profiles: str, output: str) -> DataFrame:
+def rescore(
+    spark: SparkSession, mails: str, profiles: str, output: str, weights: WeightsSource = None
+) -> DataFrame:
     """Write how mail moves between bands under each profile, and the `unusable_profiles`."""
+    chosen = read_weights(spark, weights)
     definitions = catalog.read_checked(spark, profiles, "weight_profiles")
-    patterns = weighting.count_patterns(assess(read_mail_records(spark, mails)))
+    assessed = assess(read_mail_records(spark, mails), weights=chosen)
+    patterns = weighting.count_patterns(assessed, factors=factor_names(chosen))
     return write_tables(
         output,
         band_moves=weighting.band_moves(patterns, definitions),
-        unusable_profiles=weighting.unusable_profiles(definitions),
+        unusable_profiles=weighting.unusable_profiles(definitions, factor_names(chosen)),
     )["band_moves"]
 
 
-def tune_weights(spark: SparkSession, mails: str, verdicts: str, output: str) -> DataFrame:
+def ablate_factors(
+    spark: SparkSession, mails: str, verdicts: str, output: str, weights: WeightsSource = None
+) -> DataFrame:
+    """Write as `ablation` how well the rules match analysts' verdicts without each factor."""
+    chosen = read_weights(spark, weights)
+    patterns = _labelled_patterns(spark, mails, verdicts, chosen)
+    return write_table(weighting.ablate_factors(patterns, chosen), f"{output}/ablation")
+
+
+def tune_weights(
+    spark: SparkSession, mails: str, verdicts: str, output: str, weights: WeightsSource = None
+) -> DataFrame:
     """Search for the weights that best match analysts' verdicts and write the `candidates`.
 
-    The winner is also written as `weights.yaml` for scans and as the table `profile` for `rescore`.
+    Among equally good ones, those nearest to the given `weights` win. The winner is also written as
+    `weights.yaml` for scans and as the table `profile` for `rescore`.
     """
-    labelled = assess_labelled(
-        read_mail_records(spark, mails),
-        catalog.read_checked(spark, verdicts, "verdicts"),
-    )
-    candidates = weighting.search_weights(weighting.count_patterns(labelled))
+    current = read_weights(spark, weights)
+    candidates = search_weights(_labelled_patterns(spark, mails, verdicts, current), current)
     stored = write_table(candidates, f"{output}/candidates")
-    best = stored.where("candidate_rank = 1").withColumn("profile", F.lit("tuned"))
-    write_table(best.unpivot("profile", FACTOR_NAMES, "factor", "weight"), f"{output}/profile")
-    write_weights(spark, f"{output}/weights.yaml", best.first().asDict())
+    tuned = FactorRegistry(current.added, stored.where("candidate_rank = 1").first().asDict())
+    write_table(weighting.as_profile(spark, "tuned", tuned), f"{output}/profile")
+    write_weights(spark, f"{output}/weights.yaml", tuned)
     return stored
+
+
+def _labelled_patterns(
+    spark: SparkSession, mails: str, verdicts: str, weights: FactorRegistry
+) -> DataFrame:
+    decisions = catalog.read_checked(spark, verdicts, "verdicts")
+    labelled = assess_labelled(read_mail_records(spark, mails), decisions, weights=weights)
+    patterns = weighting.count_patterns(labelled, factors=factor_names(weights))
+    return materialize(patterns, "patterns")

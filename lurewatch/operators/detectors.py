@@ -33,9 +33,12 @@ def with_rule_score(texts: DataFrame, responses: DataFrame | None = None) -> Dat
     return _with_verdict(with_resolved_factors(texts, responses), STANDARD_WEIGHTS)
 
 
-def with_resolved_factors(texts: DataFrame, responses: DataFrame | None) -> DataFrame:
-    """Add the five factors of each text: the model's where its answer is valid."""
-    return _prefer_model(with_offline_score(spread(texts)), responses, texts.select("text_id"))
+def with_resolved_factors(
+    texts: DataFrame, responses: DataFrame | None, weights: Weights = STANDARD_WEIGHTS
+) -> DataFrame:
+    """Add the factors of each text: by the model's graph where its answer is valid."""
+    offline = with_offline_score(spread(texts), weights)
+    return _prefer_model(offline, responses, texts.select("text_id"), weights)
 
 
 def rule_probability() -> Column:

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lurewatch.functions.risk import Weights
+from lurewatch.lexicon import STANDARD_WEIGHTS
 from lurewatch.operators.datasets import LABELS
 from lurewatch.operators.joins import prefilter
 from lurewatch.operators.scoring import assess
@@ -30,12 +32,16 @@ def likely_labelled(mails: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 
 def assess_labelled(
-    mails: DataFrame, verdicts: DataFrame, *keep: Column | str, responses: DataFrame | None = None
+    mails: DataFrame,
+    verdicts: DataFrame,
+    *keep: Column | str,
+    responses: DataFrame | None = None,
+    weights: Weights = STANDARD_WEIGHTS,
 ) -> DataFrame:
     """`assess` the mails that have a current label, and add that `label`."""
     if responses is not None:
         responses = prefilter(responses, verdicts, "mail_id")
-    assessed = assess(likely_labelled(mails, verdicts), *keep, responses=responses)
+    assessed = assess(likely_labelled(mails, verdicts), *keep, responses=responses, weights=weights)
     return assessed.join(current_labels(verdicts).select("mail_id", "label"), "mail_id")
 
 

@@ -1,14 +1,18 @@
 """What other weights or thresholds would do, answered without scoring any mail again.
 
-Five boolean factors allow only 32 patterns. The mail is counted per pattern once, and every
-question about weights is then arithmetic on at most 32 rows. That bound is what makes it safe to
-broadcast the patterns; the windows here see one row per pattern or per weighting.
+Five boolean factors allow only 32 patterns, and each added factor doubles that. The mail is counted
+per pattern once, and every question about weights is then arithmetic on those few rows. Their
+bound, `2**MAX_FACTORS`, is what makes it safe to broadcast them; the windows here see one row per
+pattern or per weighting. The factors of a table of patterns are its boolean columns.
 """
 
+from collections.abc import Sequence
+
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lurewatch.factors import factor_names
 from lurewatch.functions import risk
 from lurewatch.functions.metrics import CELLS, quality, total
 from lurewatch.lexicon import FACTOR_NAMES, STANDARD_WEIGHTS
@@ -18,19 +22,25 @@ from lurewatch.operators.logistic import fit_logistic
 from lurewatch.sources.scratch import materialize
 
 STEP = 5
-BEST_CANDIDATES = 10
 ALL_SUBTYPES = "(all)"
 
+# Weights are compared for at most this many factors, standard and added together.
+MAX_FACTORS = 16
+
 _STEPS = list(range(0, risk.MAX_SCORE + 1, STEP))
 
 
-def count_patterns(assessed: DataFrame, *by: str) -> DataFrame:
+def count_patterns(
+    assessed: DataFrame, *by: str, factors: Sequence[str] = FACTOR_NAMES
+) -> DataFrame:
     """Per pattern of factors: `mail_count`, and with labels `phishing` and `legitimate`."""
+    if len(factors) > MAX_FACTORS:
+        raise ValueError(f"Weights can be compared for {MAX_FACTORS} factors, not {len(factors)}")
     counts = [F.count("*").alias("mail_count")]
     if "label" in assessed.columns:
         counts.append(F.count_if(F.col("label") == 1).alias("phishing"))
         counts.append(F.count_if(F.col("label") == 0).alias("legitimate"))
-    return assessed.groupBy(*by, *FACTOR_NAMES).agg(*counts)
+    return assessed.groupBy(*by, *factors).agg(*counts)
 
 
 def describe_patterns(patterns: DataFrame) -> DataFrame:
@@ -47,13 +57,13 @@ def describe_patterns(patterns: DataFrame) -> DataFrame:
     )
 
 
-def check_profiles(profiles: DataFrame) -> DataFrame:
+def check_profiles(profiles: DataFrame, factors: Sequence[str] = FACTOR_NAMES) -> DataFrame:
     """Per profile, its `weights` as a struct and the list of its `missing_factors`."""
     weights = (
         F.max(F.when(F.col("factor") == name, F.col("weight"))).cast("bigint").alias(name)
-        for name in FACTOR_NAMES
+        for name in factors
     )
-    missing = (F.when(F.col("weights")[name].isNull(), name) for name in FACTOR_NAMES)
+    missing = (F.when(F.col("weights")[name].isNull(), name) for name in factors)
     return (
         profiles.groupBy("profile")
         .agg(F.struct(*weights).alias("weights"))
@@ -61,26 +71,28 @@ def check_profiles(profiles: DataFrame) -> DataFrame:
     )
 
 
-def usable_profiles(profiles: DataFrame) -> DataFrame:
+def usable_profiles(profiles: DataFrame, factors: Sequence[str] = FACTOR_NAMES) -> DataFrame:
     """The profiles that have a weight for every factor, with those `weights`."""
-    return check_profiles(profiles).where(F.size("missing_factors") == 0).drop("missing_factors")
+    checked = check_profiles(profiles, factors)
+    return checked.where(F.size("missing_factors") == 0).drop("missing_factors")
 
 
 def as_profile(spark: SparkSession, name: str, weights: risk.Weights) -> DataFrame:
     """One set of weights in the shape of `weight_profiles`."""
     row = single_row(spark).select(F.lit(name).alias("profile"), _weights_struct(weights))
-    return row.select("profile", "weights.*").unpivot("profile", FACTOR_NAMES, "factor", "weight")
+    flat = row.select("profile", "weights.*")
+    return flat.unpivot("profile", factor_names(weights), "factor", "weight")
 
 
-def unusable_profiles(profiles: DataFrame) -> DataFrame:
+def unusable_profiles(profiles: DataFrame, factors: Sequence[str] = FACTOR_NAMES) -> DataFrame:
     """The profiles that lack a weight for some factor."""
-    return check_profiles(profiles).where(F.size("missing_factors") > 0).drop("weights")
+    return check_profiles(profiles, factors).where(F.size("missing_factors") > 0).drop("weights")
 
 
 def band_moves(patterns: DataFrame, profiles: DataFrame) -> DataFrame:
     """How mail moves from its standard band to its band under each usable profile."""
     return (
-        _weigh(usable_profiles(profiles), patterns)
+        _weigh(usable_profiles(profiles, _factors_of(patterns)), patterns)
         .where(F.col("mail_count") > 0)
         .groupBy(
             "profile",
@@ -99,7 +111,7 @@ def band_moves(patterns: DataFrame, profiles: DataFrame) -> DataFrame:
 def rank_profiles(patterns: DataFrame, profiles: DataFrame) -> DataFrame:
     """The quality of each usable profile, ranked by F1."""
     return (
-        _weigh(usable_profiles(profiles), patterns)
+        _weigh(usable_profiles(profiles, _factors_of(patterns)), patterns)
         .groupBy("profile")
         .agg(*_confusion(_flagged()))
         .withColumns(quality())
@@ -114,12 +126,13 @@ def measure_profiles(patterns: DataFrame, profiles: DataFrame) -> DataFrame:
     not broadcast. `changed_count` counts the predictions that the standard weights would not make.
     """
     sums = [F.sum(name).alias(name) for name in ("mail_count", "phishing", "legitimate")]
-    weightings = usable_profiles(profiles)
-    overall = _weigh(weightings, patterns.groupBy(*FACTOR_NAMES).agg(*sums)).withColumns(
+    factors = _factors_of(patterns)
+    weightings = usable_profiles(profiles, factors)
+    overall = _weigh(weightings, patterns.groupBy(*factors).agg(*sums)).withColumns(
         {"section": F.lit("rules"), "subtype": F.lit(ALL_SUBTYPES)}
     )
-    by_subtype = _scored_patterns(weightings).join(
-        patterns.where("subtype IS NOT NULL"), list(FACTOR_NAMES)
+    by_subtype = _scored_patterns(weightings, factors).join(
+        patterns.where("subtype IS NOT NULL"), factors
     )
     return (
         overall.unionByName(by_subtype.withColumn("section", F.lit("subtype")))
@@ -147,41 +160,38 @@ def sweep_thresholds(patterns: DataFrame) -> DataFrame:
     )
 
 
-def ablate_factors(patterns: DataFrame) -> DataFrame:
+def ablate_factors(patterns: DataFrame, weights: risk.Weights = STANDARD_WEIGHTS) -> DataFrame:
     """Quality with each factor's weight set to zero, and how many predictions that changes."""
     remaining = {
-        name: F.when(F.col("removed") == name, 0).otherwise(weight)
-        for name, weight in STANDARD_WEIGHTS.items()
+        name: F.when(F.col("removed") == name, 0).otherwise(weights[name])
+        for name in factor_names(weights)
     }
-    removed = F.explode(F.lit(["none", *FACTOR_NAMES])).alias("removed")
+    removed = F.explode(F.lit(["none", *remaining])).alias("removed")
     removals = single_row(patterns.sparkSession).select(removed)
     return (
         _weigh(removals.select("removed", _weights_struct(remaining)), patterns)
         .groupBy("removed")
-        .agg(*_confusion(_flagged()), _changed_count())
+        .agg(*_confusion(_flagged()), _changed_count(weights))
         .withColumns(quality())
         .select("removed", *CELLS, *quality(), "changed_count")
     )
 
 
-def search_weights(patterns: DataFrame, best: int = BEST_CANDIDATES) -> DataFrame:
-    """The best of all ways to share 100 points among the factors in steps of five.
+def best_candidates(
+    patterns: DataFrame, candidates: DataFrame, current: risk.Weights, best: int
+) -> DataFrame:
+    """The best of some distinct candidates, which have a weight in the column of each factor.
 
-    Among equally good weights, those nearest to the standard ones win.
+    They are ranked by F1, then by their `distance` from the current weights, then by their weights.
     """
-    candidates, unspent = single_row(patterns.sparkSession), F.lit(risk.MAX_SCORE)
-    for name in FACTOR_NAMES[:-1]:
-        affordable = F.sequence(F.lit(0), unspent, F.lit(STEP))
-        candidates = candidates.withColumn(name, F.explode(affordable))
-        unspent -= F.col(name)
-    shares = {**{name: F.col(name) for name in FACTOR_NAMES[:-1]}, FACTOR_NAMES[-1]: unspent}
-    distance = sum(F.abs(F.col(name) - weight) for name, weight in STANDARD_WEIGHTS.items())
-    order = [F.desc("f1"), "distance", *FACTOR_NAMES]
+    factors = _factors_of(patterns)
+    distance = sum(F.abs(F.col(name) - current[name]) for name in factors)
+    order = [F.desc("f1"), "distance", *factors]
     return (
-        _weigh(candidates.select(_weights_struct(shares)), patterns)
-        .groupBy(*(F.col("weights")[name].alias(name) for name in FACTOR_NAMES))
+        _weigh(candidates.select(F.struct(*factors).alias("weights")), patterns)
+        .groupBy(*(F.col("weights")[name].alias(name) for name in factors))
         .agg(*_confusion(_flagged()))
-        .select(*FACTOR_NAMES, distance.alias("distance"), "tp", "fp", "fn")
+        .select(*factors, distance.alias("distance"), "tp", "fp", "fn")
         .withColumn("f1", quality()["f1"])
         .orderBy(*order)
         .limit(best)
@@ -215,27 +225,30 @@ def learn_weights(patterns: DataFrame) -> DataFrame:
     return patterns.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
 
 
+def _factors_of(patterns: DataFrame) -> list[str]:
+    return [name for name, kind in patterns.dtypes if kind == "boolean"]
+
+
 def _weights_struct(weights: risk.Weights) -> Column:
-    return F.struct(*(F.lit(weights[name]).alias(name) for name in FACTOR_NAMES)).alias("weights")
+    return F.struct(*(F.lit(value).alias(name) for name, value in weights.items())).alias("weights")
 
 
 def _weigh(weightings: DataFrame, patterns: DataFrame) -> DataFrame:
-    """Give each row with a `weights` struct all 32 patterns, their `score` and their counts."""
-    return _scored_patterns(weightings).join(F.broadcast(patterns), list(FACTOR_NAMES), "left")
+    """Give each row with a `weights` struct every pattern, its `score` and its counts."""
+    factors = _factors_of(patterns)
+    return _scored_patterns(weightings, factors).join(F.broadcast(patterns), factors, "left")
 
 
-def _scored_patterns(weightings: DataFrame) -> DataFrame:
-    numbers = F.explode(F.sequence(F.lit(0), F.lit(2 ** len(FACTOR_NAMES) - 1)))
-    factors = {name: F.getbit("pattern", F.lit(bit)) == 1 for bit, name in enumerate(FACTOR_NAMES)}
-    return (
-        weightings.withColumn("pattern", numbers)
-        .withColumns(factors)
-        .withColumn("score", risk.score({name: F.col("weights")[name] for name in FACTOR_NAMES}))
-    )
+def _scored_patterns(weightings: DataFrame, factors: Sequence[str]) -> DataFrame:
+    numbers = F.explode(F.sequence(F.lit(0), F.lit(2 ** len(factors) - 1)))
+    fired = {name: F.getbit("pattern", F.lit(bit)) == 1 for bit, name in enumerate(factors)}
+    weights = {name: F.col("weights")[name] for name in factors}
+    score = risk.capped(sum(risk.contribution(name, weights) for name in factors))
+    return weightings.withColumn("pattern", numbers).withColumns(fired).withColumn("score", score)
 
 
-def _changed_count() -> Column:
-    changed = _flagged() != (risk.score() > risk.FLAG_ABOVE)
+def _changed_count(compared_with: risk.Weights = STANDARD_WEIGHTS) -> Column:
+    changed = _flagged() != (risk.score(compared_with) > risk.FLAG_ABOVE)
     return total("mail_count", changed).alias("changed_count")
 
 

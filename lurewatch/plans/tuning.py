@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lurewatch.envelope_factors import with_envelope_factors
 from lurewatch.jobs import tune
 from lurewatch.operators import corpus, evaluation, weighting
 from lurewatch.operators.phrases import propose_phrases
@@ -51,12 +52,17 @@ def profile_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tune_factor_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten sets of weights that best match the analysts' verdicts."""
-    return tune.tune_weights(
-        spark,
-        table_path(data_dir, "mails"),
-        table_path(data_dir, "verdicts"),
-        scratch_path(spark, "tuning"),
-    )
+    return tune.tune_weights(spark, *_job_paths(spark, data_dir))
+
+
+def ablate_added_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether factors on addresses and attachments earn their place beside the standard ones."""
+    return tune.ablate_factors(spark, *_job_paths(spark, data_dir), with_envelope_factors(spark))
+
+
+def tune_added_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten good sets of weights for the standard factors and those on addresses and attachments."""
+    return tune.tune_weights(spark, *_job_paths(spark, data_dir), with_envelope_factors(spark))
 
 
 def learn_factor_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,6 +70,12 @@ def learn_factor_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return weighting.learn_weights(_resolved_patterns(spark, data_dir))
 
 
+def _job_paths(spark: SparkSession, data_dir: str) -> tuple[str, str, str]:
+    """The mail, the verdicts and a new output folder."""
+    output = scratch_path(spark, "tuning")
+    return table_path(data_dir, "mails"), table_path(data_dir, "verdicts"), output
+
+
 def _all_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """All mail, labelled or not, counted by its offline factors."""
     mails, verdicts = load_all(spark, data_dir, "mails", "verdicts")

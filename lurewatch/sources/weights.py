@@ -31,7 +31,8 @@ def read_weights(
 ) -> FactorRegistry:
     """The factors of a source and the `added` ones, under the source's weights.
 
-    Without a source each factor keeps its own weight. Weights of unknown names are ignored.
+    Without a source each factor keeps its own weight. Weights of unknown names are ignored. A file
+    may repeat the definition of an `added` factor, but not contradict it.
     """
     if not isinstance(source, str):
         return FactorRegistry([*added_factors(source), *added], source)
@@ -45,7 +46,8 @@ def read_weights(
         register_text_functions(spark)
     try:
         defined = [AddedFactor(str(name), weights.get(name), test) for name, test in tests.items()]
-        return FactorRegistry([*defined, *added], weights)
+        others = [factor for factor in added if tests.get(factor.name) != factor.test]
+        return FactorRegistry([*defined, *others], weights)
     except ValueError as error:
         raise ValueError(f"{source}: {error}") from error
 

@@ -1,20 +1,25 @@
 """The scan as SQL functions, for people who work in `spark.sql`.
 
 The functions are defined in SQL, so Spark expands and optimises them like any other expression,
-and no Python runs on the executors. They are temporary: register them once in each session. None
-calls another, because Spark analyses a nested function anew at every call.
+and no Python runs on the executors. They are temporary: register them once in each session. They
+call no others but the tests of added factors, because Spark analyses a nested function anew at
+every call.
 """
 
+from collections.abc import Iterable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from lurewatch.factors import require_standard_factors
+from lurewatch.factors import GRAPH_INPUTS, MAIL_INPUTS, AddedFactor, added_factors, factor_names
 from lurewatch.functions import addresses, html, links, risk, text
 from lurewatch.functions.risk import Weights
 from lurewatch.functions.terms import sql_array, sql_literal
 from lurewatch.lexicon import DICTIONARIES, FACTORS, STANDARD_WEIGHTS
 from lurewatch.operators.intent import ACTION_CHARS_AFTER, ACTION_CHARS_BEFORE
-from lurewatch.schemas import GRAPH
+from lurewatch.schemas import GRAPH, GRAPH_FIELDS
 
 _PART = "factor_no INT, factor STRING, weight INT, contribution INT, status STRING"
 
@@ -27,16 +32,26 @@ def register_functions(spark: SparkSession, weights: Weights = STANDARD_WEIGHTS)
     factor_breakdown(graph)       the same as a table, with a row for each factor
     risk_score(graph)             the capped sum of the contributions
     risk_band(score)              HIGH, MEDIUM, LOW or MINIMAL
+
+    Each added factor becomes a function `factor_<name>` of the inputs that its test reads, in
+    alphabetical order. Those outside the graph also follow `graph` in `risk_factors` and
+    `risk_score`, as in `risk_score(graph, sender => sender)`. Leaving one out is an error, never a
+    lower score. Spark lets no generator call a function, so `factor_breakdown` then takes a column
+    that holds the result of `risk_factors`.
     """
-    require_standard_factors(weights, "Scoring in SQL, where a query can add any condition itself,")
     register_text_functions(spark)
-    graph, parts = f"graph STRUCT<{GRAPH}>", _factor_parts(weights)
-    total = " + ".join(_contributions(weights))
+    added = added_factors(weights)
+    for factor in added:
+        _define_test(spark, factor)
+    read = set().union(*(factor.reads for factor in added)).difference(GRAPH_FIELDS)
+    inputs = ", ".join([f"graph STRUCT<{GRAPH}>", *_parameters(read)])
+    parts, total = _factor_parts(weights), " + ".join(_contributions(weights))
+    given, rows = (f"factors ARRAY<STRUCT<{_PART}>>", "factors") if added else (inputs, parts)
     bodies = {
         "intent_graph(subject STRING, body STRING)": _intent_graph(spark),
-        f"risk_factors({graph})": parts,
-        f"factor_breakdown({graph}) RETURNS TABLE ({_PART})": f"SELECT * FROM inline({parts})",
-        f"risk_score({graph})": f"least({total}, {risk.MAX_SCORE})",
+        f"risk_factors({inputs})": parts,
+        f"factor_breakdown({given}) RETURNS TABLE ({_PART})": f"SELECT * FROM inline({rows})",
+        f"risk_score({inputs})": f"least({total}, {risk.MAX_SCORE})",
         "risk_band(score BIGINT)": _as_sql(spark, risk.band(F.col("score"))),
     }
     _define(spark, bodies)
@@ -61,6 +76,25 @@ def register_text_functions(spark: SparkSession) -> None:
     _define(spark, {signature: _as_sql(spark, column) for signature, column in columns.items()})
 
 
+def _define_test(spark: SparkSession, factor: AddedFactor) -> None:
+    signature = f"factor_{factor.name}({', '.join(_parameters(factor.reads))})"
+    try:
+        test = factor.test if isinstance(factor.test, str) else _as_sql(spark, factor.condition())
+        _define(spark, {signature: f"({test}\n) IS TRUE"})
+    except AnalysisException as error:
+        raise ValueError(f"The test of {factor.name} has no SQL form; give it as text") from error
+
+
+def _parameters(inputs: Iterable[str]) -> list[str]:
+    known = StructType.fromDDL(f"{MAIL_INPUTS}, {GRAPH_INPUTS}")
+    return [f"{name} {known[name].dataType.simpleString()}" for name in sorted(inputs)]
+
+
+def _test_call(factor: AddedFactor) -> str:
+    inputs = (f"graph.{name}" if name in GRAPH_FIELDS else name for name in sorted(factor.reads))
+    return f"factor_{factor.name}({', '.join(inputs)})"
+
+
 def _intent_graph(spark: SparkSession) -> str:
     found = {
         kind: f"filter({sql_array(terms)}, term -> contains(searched, term))"
@@ -79,20 +113,22 @@ def _intent_graph(spark: SparkSession) -> str:
 
 
 def _contributions(weights: Weights) -> list[str]:
-    """Each factor's contribution, from a `graph`."""
-    tests = (
+    """Each factor's contribution, from a `graph` and the other inputs of added factors."""
+    tests = [
         _let(
             "held",
             rf"lower(concat_ws('\n', graph.{factor.field}))",
             f"exists({sql_array(factor.terms)}, term -> contains(held, term))",
         )
         for factor in FACTORS
-    )
-    return [f"if({test}, {weights[f.name]}, 0)" for f, test in zip(FACTORS, tests, strict=True)]
+    ]
+    tests += map(_test_call, added_factors(weights))
+    named = zip(factor_names(weights), tests, strict=True)
+    return [f"if({test}, {weights[name]}, 0)" for name, test in named]
 
 
 def _factor_parts(weights: Weights) -> str:
-    names = [factor.name for factor in FACTORS]
+    names = factor_names(weights)
     return f"""transform(array({", ".join(_contributions(weights))}), (points, n) -> named_struct(
         'factor_no', n + 1,
         'factor', {sql_array(names)}[n],

@@ -3,7 +3,7 @@
 import re
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import functions as F
 
 from lurewatch import AddedFactor, FactorRegistry, cli, read_table
@@ -11,9 +11,11 @@ from lurewatch.functions.addresses import address
 from lurewatch.jobs import evaluate, factors, scan, watch
 from lurewatch.lexicon import FACTOR_NAMES, STANDARD_WEIGHTS
 from lurewatch.operators.headers import domains_differ
+from lurewatch.operators.reports import explain_scores
 from lurewatch.operators.scoring import assess
-from lurewatch.sources.catalog import load_all
+from lurewatch.sources.catalog import load, load_all
 from lurewatch.sources.weights import read_weights, write_weights
+from lurewatch.sql_functions import register_functions, register_text_functions
 from tests.support import (
     LURE,
     NOTE,
@@ -155,11 +157,30 @@ def test_an_answer_that_arrives_later_rejudges_the_added_factors(spark, tmp_path
     assert {n: row["score"] for n, row in scores.items()} == {n: e[3] for n, e in EXPECTED.items()}
 
 
-def test_a_job_that_cannot_use_added_factors_refuses_them(spark, tmp_path):
-    path = f"{tmp_path}/weights.yaml"
-    write_weights(spark, path, FactorRegistry(REGISTRY.added[1:]))
-    with pytest.raises(ValueError, match="five standard factors only"):
-        evaluate.evaluate_weights(spark, f"{tmp_path}/set.csv", path, f"{tmp_path}/out")
+def test_the_sql_functions_score_and_explain_added_factors(spark, tmp_path, capsys):
+    registry = REGISTRY.add("at_home", 3, "address_domain(sender) = 'home.example'")
+    registry = registry.add("always", 1, "true -- reads nothing")
+    register_functions(spark, registry)
+    mails = read_table(spark, write_rows(tmp_path / "mails.parquet", "mails", MAILS))
+    inputs = "graph, sender => sender, reply_to => reply_to"
+    graphs = "(SELECT *, intent_graph(subject, body_text) AS graph FROM {mails})"
+    judged = f"SELECT *, risk_factors({inputs}) AS factors, risk_score({inputs}) AS score"
+    explained = spark.sql(
+        f"""SELECT mail_id, part.*, score
+        FROM ({judged} FROM {graphs}), LATERAL factor_breakdown(factors) AS part""",
+        mails=mails,
+    )
+    expected = explain_scores(assess(mails, weights=registry), registry).select(explained.columns)
+    assert_same_rows(explained, rows_of(expected))
+    assert not re.search("Python|Arrow|Exchange|Join", plan_of(explained, capsys))
+    with pytest.raises(AnalysisException, match="risk_score"):
+        spark.sql(f"SELECT risk_score(graph) FROM {graphs}", mails=mails)
+
+
+def test_a_python_test_cannot_become_a_sql_function(spark):
+    is_title = F.udf(str.istitle, "boolean")
+    with pytest.raises(ValueError, match="titled has no SQL form"):
+        register_functions(spark, FactorRegistry().add("titled", 1, lambda: is_title("sender")))
 
 
 def test_a_weights_file_must_weigh_the_added_factors_too(spark, tmp_path):
