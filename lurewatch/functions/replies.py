@@ -35,6 +35,7 @@ _LONG_KEY = rf'(")(?={_VALID_CONTENT}"\s*+:)(?:[^"\\]|\\.){{200}}(?:[^"\\]++|\\.
 
 # Spark's parser refuses 1000 levels of nesting, so it is shown at most this many at a time.
 _LEVELS_PER_PARSE = 500
+_PIECES_PER_CHUNK = 1024
 _OPENING_BRACKET = r"[\[{]"
 _BRACKET_OR_BETWEEN = rf'[\[\]{{}}]|(?:[^"\[\]{{}}]++|"{_REST_OF_STRING})++'
 
@@ -73,28 +74,18 @@ def without_long_keys(payload: str) -> Column:
 def without_deep_nesting(payload: str) -> Column:
     """A tagged payload whose deepest parts are each replaced by `[]`, or by `?` if malformed.
 
-    One walk over the brackets sets the text so far aside at every `_LEVELS_PER_PARSE`-th level.
-    When that level closes, its value is parsed alone and the text around it is taken up again.
+    The text so far is set aside wherever `_cut_by_depth` descends. Where it comes up again, the
+    value below is parsed alone, and the text around it is taken up again.
     """
-
-    def state(step: str, text: str, around: str) -> str:
-        return f"named_struct('depth', walk.depth + {step}, 'text', {text}, 'around', {around})"
-
-    opens, closes = "piece IN ('[', '{')", "piece IN (']', '}')"
-    step = f"CASE WHEN {opens} THEN 1 WHEN {closes} THEN -1 ELSE 0 END"
-    extended = "concat(walk.text, piece)"
-    resumed = f"concat(walk.around[0], if({_is_json(extended)}, '[]', '?'))"
+    below = f"if({_is_json('held[0]')}, '[]', '?')"
     flattened = f"""aggregate(
-        regexp_extract_all({payload}, {sql_literal(_BRACKET_OR_BETWEEN)}, 0),
-        named_struct('depth', 0, 'text', '', 'around', CAST(array() AS array<string>)),
-        (walk, piece) -> CASE
-            WHEN {opens} AND walk.depth > 0 AND (walk.depth + 1) % {_LEVELS_PER_PARSE} = 0
-                THEN {state("1", "piece", "array_prepend(walk.around, walk.text)")}
-            WHEN {closes} AND walk.depth > 0 AND walk.depth % {_LEVELS_PER_PARSE} = 0
-                THEN {state("-1", resumed, "slice(walk.around, 2, size(walk.around))")}
-            ELSE {state(step, extended, "walk.around")}
-        END,
-        walk -> if(walk.depth = 0, walk.text, '?'))"""
+        split('(' || {_cut_by_depth(payload)}, chr(0)),
+        array()::array<string>,
+        (held, part) -> if(
+            startswith(part, '('),
+            array_prepend(held, substr(part, 2)),
+            array_prepend(slice(held, 3, size(held)), held[1] || {below} || substr(part, 2))),
+        held -> held[0])"""
     may_be_deep = (
         f"octet_length({payload}) >= {2 * _LEVELS_PER_PARSE} "
         f"AND regexp_count({payload}, {sql_literal(_OPENING_BRACKET)}) >= {_LEVELS_PER_PARSE}"
@@ -145,6 +136,34 @@ def reply_status(payload: str, fields: str, graph: str) -> Column:
     )
 
 
+def _cut_by_depth(payload: str) -> str:
+    """SQL that marks every value at a multiple of `_LEVELS_PER_PARSE`, or gives `?` if unbalanced.
+
+    A zero byte, which no JSON holds, and `(` go before the value; a zero byte and `)` after it.
+    Spark copies the state of a fold at every step, so each chunk of text is folded on its own.
+    """
+    chunk = f"(?:{_BRACKET_OR_BETWEEN}){{1,{_PIECES_PER_CHUNK}}}+"
+    opens, closes = "piece IN ('[', '{')", "piece IN (']', '}')"
+    return f"""aggregate(
+        regexp_extract_all(replace({payload}, chr(0), chr(1)), {sql_literal(chunk)}, 0),
+        named_struct('depth', 0, 'text', ''),
+        (done, chunk) -> aggregate(
+            regexp_extract_all(chunk, {sql_literal(_BRACKET_OR_BETWEEN)}, 0),
+            named_struct('depth', done.depth, 'text', ''),
+            (walk, piece) -> named_struct(
+                'depth', walk.depth + int({opens}) - int({closes}),
+                'text', walk.text || CASE
+                    WHEN walk.depth <= 0 THEN piece
+                    WHEN {opens} AND (walk.depth + 1) % {_LEVELS_PER_PARSE} = 0
+                        THEN chr(0) || '(' || piece
+                    WHEN {closes} AND walk.depth % {_LEVELS_PER_PARSE} = 0
+                        THEN piece || chr(0) || ')'
+                    ELSE piece
+                END),
+            walk -> named_struct('depth', walk.depth, 'text', done.text || walk.text)),
+        done -> if(done.depth = 0, done.text, '?'))"""
+
+
 def _is_json(text: str) -> str:
     """A SQL condition: the text is exactly one JSON value.
 

@@ -38,9 +38,10 @@ def test_replies_far_beyond_the_depth_of_the_parser(spark):
     statuses = {
         with_key("extra", nested("true")): "valid",
         with_key("extra", "[" * 100_000 + "]" * 100_000): "valid",
-        with_key("extra", json.dumps([[{}]] * 2000)): "valid",
+        with_key("extra", json.dumps([[{}]] * 100_000)): "valid",
         with_key("extra", nested("[1,]")): "not_json",
         with_key("extra", nested("[}")): "not_json",
+        with_key("extra", nested("1" + "\0)" * 9)): "not_json",
         with_key("extra", nested("'quoted'")): "not_json",
         with_key("extra", nested("1"))[:-700]: "not_json",
         with_key("extra", nested("1")) + " []": "not_json",
@@ -56,6 +57,7 @@ def test_replies_far_beyond_the_depth_of_the_parser(spark):
 
 def test_parsing_a_few_levels_at_a_time_equals_a_plain_parser(spark, monkeypatch):
     monkeypatch.setattr("lurewatch.functions.replies._LEVELS_PER_PARSE", 3)
+    monkeypatch.setattr("lurewatch.functions.replies._PIECES_PER_CHUNK", 7)
     draw = random.Random(5)
 
     def value(depth: int):
