@@ -2,24 +2,26 @@
 
 The decided mails are sorted into the leaves of a spherical k-means tree, after Nistér and
 Stewénius, "Scalable recognition with a vocabulary tree" (2006). An unsettled mail descends along
-its few best branches and is compared with those leaves only. The tree is a table that grows a level
-at a time, so the work per mail grows with the logarithm of the number of decisions, and no part of
-the index is broadcast.
+its few best branches and is compared with those leaves only. The centroids are broadcast, so a mail
+descends where it is read. It is then shuffled once for each of its leaves however deep the tree is,
+as a `bag` of term numbers from which a task restores the vector.
 """
 
 import math
 import sys
 from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from lurewatch.operators.baseline import Vocabulary
 from lurewatch.operators.detectors import with_classifier_text
-from lurewatch.operators.frames import pin, spread, union_all
+from lurewatch.operators.frames import pin, rebalance, spread
 from lurewatch.operators.joins import lookup
 from lurewatch.operators.verdicts import with_labels
 from lurewatch.sources.scratch import materialize
@@ -29,6 +31,9 @@ BEAM_WIDTH = 6
 LEAF_ROWS = 512
 MAX_BRANCHES = 16
 
+# This bounds the centroids at 90 MB for 1000 terms. With more decisions, the leaves get fuller.
+MAX_LEAVES = 20_000
+
 # A node's centroids are fitted on at most this many of its vectors. All vectors are then indexed.
 SAMPLE_ROWS = 1000
 FITTING_STEPS = 10
@@ -36,7 +41,31 @@ FITTING_STEPS = 10
 # A task compares about this many vectors with as many others, however full a node is.
 BLOCK_ROWS = 4096
 
-_RESERVE_NODE = -1
+# A task gets about this many visits of a mail to a leaf, few enough to sort them in memory.
+VISITS_PER_TASK = 400_000
+
+# A term that fewer pairs of vectors share is multiplied pair by pair instead of in a matrix.
+_DENSE_SHARE = 1 / 400
+_SLICE_ROWS = 256
+
+# Candidates sort best first, because `opposite` is the similarity with its sign turned.
+_CANDIDATES = "mail_id long, found array<struct<opposite double, neighbour_id long, label int>>"
+
+
+class _Cells(NamedTuple):
+    """Sparse vectors: row, term and weight of every cell, and the bounds of each row's cells."""
+
+    rows: np.ndarray
+    terms: np.ndarray
+    weights: np.ndarray
+    bounds: np.ndarray
+
+
+class _Level(NamedTuple):
+    """The centroids' `weights` by parent node, term and branch, and which branches are `used`."""
+
+    weights: np.ndarray
+    used: np.ndarray
 
 
 def similar_decided_mails(
@@ -48,131 +77,236 @@ def similar_decided_mails(
     is approximate, and a wider beam improves it; a mail with the same vector is never missed. Mails
     without a known term are left out on both sides.
     """
+    idf = np.array([entry.idf for entry in vocabulary.terms])
     vectors = materialize(_vectors(mails, verdicts, vocabulary), "mail-vectors")
     unsettled, decided = vectors.where("label IS NULL"), vectors.where("label IS NOT NULL")
     # Of any number of equal vectors, only so many can be anyone's neighbours.
     decided = materialize(_first(decided, "wording", ["mail_id"], NEIGHBOURS), "decided-vectors")
-    placed = _descend(unsettled.union(decided), decided.count(), beam_width)
-
-    # Every mail also visits a few fixed ones, so its list is full even if its leaves are not.
-    reserve = unsettled.union(decided.orderBy("mail_id").limit(NEIGHBOURS))
-    placed = placed.unionByName(reserve.withColumn("node", F.lit(_RESERVE_NODE)))
-    entry = F.struct(F.col("mail_id").alias("neighbour_id"), "label").alias("entry")
-    near = _most_similar(
-        placed.where("label IS NULL").select("node", "mail_id", "vector"),
-        placed.where("label IS NOT NULL").select("node", entry, "vector"),
-        NEIGHBOURS,
-        keep=["mail_id"],
-    )
-    twins = lookup(unsettled.drop("vector"), decided.select("wording", entry), ["wording"])
-    found = union_all([near, twins.select("mail_id", "entry", F.lit(1.0).alias("similarity"))])
-    best_first = Window.partitionBy("mail_id").orderBy(F.desc("similarity"), "entry")
-    return (
-        found.repartition("mail_id")
-        .groupBy("mail_id", "entry")
-        .agg(F.least(F.max("similarity"), F.lit(1.0)).alias("similarity"))
-        .withColumn("neighbour_rank", F.row_number().over(best_first))
-        .where(F.col("neighbour_rank") <= NEIGHBOURS)
-        .select("mail_id", "neighbour_rank", "entry.*", "similarity")
+    tree = _grow_tree(decided, idf)
+    placed = unsettled.union(decided).withColumn("nodes", _leaves(tree, idf, beam_width))
+    placed = materialize(placed.drop("wording"), "placed-vectors")
+
+    twin = F.expr("array(struct(-1D AS opposite, mail_id AS neighbour_id, label)) AS found")
+    twins = lookup(unsettled.drop("bag"), decided.select("wording", twin), ["wording"])
+    near, tasks = _most_similar(placed, idf)
+    candidates = near.union(twins.select("mail_id", "found")).repartition(tasks, "mail_id")
+    best_first = F.sort_array(F.flatten(F.collect_list("found")))
+    merged = candidates.groupBy("mail_id").agg(best_first.alias("found"))
+    chosen = F.slice(F.array_distinct("found.neighbour_id"), 1, NEIGHBOURS)
+    best = F.transform(chosen, lambda n: F.get("found", _place_of(n, "found.neighbour_id")))
+    return merged.select("mail_id", F.posexplode(best).alias("place", "best")).select(
+        "mail_id",
+        (F.col("place") + 1).alias("neighbour_rank"),
+        "best.neighbour_id",
+        "best.label",
+        F.abs("best.opposite").alias("similarity"),
     )
 
 
+def _place_of(value: Column, values: str) -> Column:
+    return (F.array_position(values, value) - 1).cast("int")
+
+
 def _vectors(mails: DataFrame, verdicts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Each mail's sparse `vector`, a hash of it as `wording`, and its current `label`."""
+    """Each mail's `bag`, a hash of its vector as `wording`, and its current `label`."""
+    number = np.min_scalar_type(len(vocabulary.terms))
+
+    @F.arrow_udf("binary")
+    def bag(terms: pa.Array, counts: pa.Array) -> pa.Array:
+        """Each term's number, as often as the term occurs."""
+        repeats = counts.flatten().to_numpy().astype(np.int64)
+        content = terms.flatten().to_numpy().astype(number).repeat(repeats)
+        sizes = np.bincount(counts.value_parent_indices(), repeats, len(counts)) * number.itemsize
+        buffers = map(pa.py_buffer, [np.append(0, sizes.cumsum()).astype(np.int32), content])
+        return pa.Array.from_buffers(pa.binary(), len(counts), [None, *buffers])
+
     features = vocabulary.vectorize(with_classifier_text(spread(mails)))
-    sparse = pin(features.select("mail_id", "features"), features=F.unwrap_udt("features"))
+    sparse = {name: F.unwrap_udt(name) for name in ("counts", "features")}
+    sparse = pin(features.select("mail_id", *sparse), **sparse)
     vector = F.expr("struct(features.indices, CAST(features.values AS ARRAY<FLOAT>) AS weights)")
-    vectors = sparse.where("size(features.indices) > 0").select("mail_id", vector.alias("vector"))
-    labelled = with_labels(vectors.dropDuplicates(["mail_id"]), verdicts)
-    return labelled.select("mail_id", "label", "vector", F.xxhash64("vector").alias("wording"))
-
-
-def _descend(vectors: DataFrame, n_decided: int, beam_width: int) -> DataFrame:
-    """Add `node`: the one leaf of a decided mail, and each of an unsettled mail's best leaves."""
-    n_leaves = max(n_decided / LEAF_ROWS, 1)
-    depth = math.ceil(math.log(n_leaves, MAX_BRANCHES))
-    placed = vectors.withColumn("node", F.lit(0).cast("long"))
-    schema = placed.selectExpr("node", "node AS entry", "vector").schema.toNullable()
-    for _ in range(depth):
-        decided = placed.where("label IS NOT NULL")
-        sample = _first(decided, "node", ["wording", "mail_id"], SAMPLE_ROWS)
-        branches = math.ceil(n_leaves ** (1 / depth))
-        centroids = sample.groupBy("node").applyInArrow(_centroid_fitter(branches), schema)
-        centroids = materialize(centroids, "centroids")
-        steps = _most_similar(placed, centroids, beam_width, keep=vectors.columns)
-        width = F.when(F.isnull("label"), beam_width).otherwise(1)
-        best = _first(steps, "mail_id", [F.desc("similarity"), "entry"], width)
-        placed = materialize(best.selectExpr(*vectors.columns, "entry AS node"), "placed-vectors")
-    return placed
+    vectors = sparse.where("size(features.indices) > 0").select(
+        "mail_id",
+        bag("counts.indices", "counts.values").alias("bag"),
+        F.xxhash64(vector).alias("wording"),
+    )
+    labelled = with_labels(rebalance(vectors, "mail_id").dropDuplicates(["mail_id"]), verdicts)
+    return labelled.select("mail_id", "label", "bag", "wording")
 
 
-def _most_similar(rows: DataFrame, entries: DataFrame, count: int, keep: list[str]) -> DataFrame:
-    """Each row's `keep` columns with the best `entry` values of its `node`, and `similarity`."""
+def _grow_tree(decided: DataFrame, idf: np.ndarray) -> list[_Level]:
+    """Split the decided mails level by level, until a leaf holds about `LEAF_ROWS` of them."""
+    n_leaves = min(max(decided.count() / LEAF_ROWS, 1), MAX_LEAVES)
+    tree, depth = [], math.ceil(math.log(n_leaves, MAX_BRANCHES))
+    for level in range(depth):
+        branches = math.ceil(n_leaves ** (1 / depth))
+        placed = decided.withColumn("node", _leaves(tree, idf, 1)[0])
+        sample = _first(placed, "node", ["wording", "mail_id"], SAMPLE_ROWS).groupBy("node")
+        schema = "node long, branch long, centroid array<float>"
+        fitted = sample.applyInArrow(_centroid_fitter(branches, idf), schema).toArrow()
+        node, branch = fitted["node"].to_numpy(), fitted["branch"].to_numpy()
+        weights = np.zeros((branches**level, len(idf), branches), np.float32)
+        centroids = pc.list_flatten(fitted["centroid"]).to_numpy()
+        weights[node, :, branch] = centroids.reshape(-1, len(idf))
+        tree = [*tree, _Level(weights, weights.any(axis=1))]
+    return tree
+
+
+def _leaves(tree: list[_Level], idf: np.ndarray, beam_width: int) -> Column:
+    """The one leaf of a decided mail, or an unsettled mail's best leaves."""
+
+    @F.arrow_udf("array<long>")
+    def descend(bags: pa.Array, widths: pa.Array) -> pa.Array:
+        cells = _cells(bags, idf)
+        widths = np.minimum(widths.to_numpy(), tree[-1].used.size if tree else 1)
+        lengths, bounds = np.diff(cells.bounds), np.append(0, widths.cumsum())
+        leaves = np.zeros(bounds[-1], np.int64)
+        # Vectors with equally many terms descend together, as one array.
+        for length, width in set(zip(lengths.tolist(), widths.tolist(), strict=True)):
+            rows = np.flatnonzero((lengths == length) & (widths == width))
+            for first in range(0, len(rows), _SLICE_ROWS):
+                some = rows[first : first + _SLICE_ROWS, None]
+                own = cells.bounds[some] + np.arange(length)
+                reached = _descend(tree, cells.terms[own], cells.weights[own], width)
+                leaves[bounds[some] + np.arange(width)] = reached
+        return pa.ListArray.from_arrays(bounds, leaves)
+
+    return descend("bag", F.when(F.isnull("label"), beam_width).otherwise(1))
+
+
+def _descend(tree: list[_Level], terms: np.ndarray, weights: np.ndarray, width: int) -> np.ndarray:
+    nodes = np.zeros((len(terms), 1), np.int64)
+    for level in tree:
+        _, n_terms, branches = level.weights.shape
+        places = nodes[:, :, None] * n_terms + terms[:, None]
+        products = weights[:, None, None] @ level.weights.reshape(-1, branches).take(places, axis=0)
+        similarities = np.where(level.used[nodes], products[:, :, 0], -1).reshape(len(terms), -1)
+        children = (nodes[:, :, None] * branches + np.arange(branches)).reshape(len(terms), -1)
+        best = np.argsort(-similarities, axis=1, kind="stable")[:, :width]
+        nodes = np.sort(np.take_along_axis(children, best, axis=1), axis=1)
+    return nodes
+
+
+def _most_similar(placed: DataFrame, idf: np.ndarray) -> tuple[DataFrame, int]:
+    """Each unsettled mail's candidates in each of its `nodes`, and how many tasks they fill."""
+    visits = placed.withColumn("node", F.explode("nodes")).drop("nodes")
+    rows, entries = visits.where("label IS NULL").drop("label"), visits.where("label IS NOT NULL")
+    counts = F.count_if(F.isnull("label")).alias("n_rows"), F.count("label").alias("n_entries")
+    sizes = materialize(visits.groupBy("node").agg(*counts).where("n_rows > 0"), "node-sizes")
+    n_visits = sizes.agg(F.zeroifnull(F.sum(F.col("n_rows") + F.col("n_entries")))).first()[0]
+    cores = placed.sparkSession.sparkContext.defaultParallelism
+    tasks = cores * (1 + n_visits // (cores * VISITS_PER_TASK))
+    blocks = sizes.select(
+        "node",
+        F.ceil(F.col("n_rows") / BLOCK_ROWS).alias("row_block"),
+        F.ceil(F.greatest("n_entries", F.lit(1)) / BLOCK_ROWS).alias("entry_block"),
+    )
 
-    def blocks(side: DataFrame, name: str) -> DataFrame:
-        return side.groupBy("node").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias(name))
+    # A few fixed mails stand in every leaf, so a mail's list is full even if its leaves are not.
+    reserve = entries.orderBy("mail_id").limit(NEIGHBOURS).withColumnRenamed("node", "home")
+    guests = sizes.join(F.broadcast(reserve), F.col("node") != F.col("home"))
+    entries = entries.union(guests.select(entries.columns))
 
-    def dealt(side: DataFrame, identity: str, own: str, other: str) -> GroupedData:
+    def dealt(side: DataFrame, own: str, other: str) -> GroupedData:
         # A side is cut into blocks of its own, and each is sent to all blocks of the other side.
-        # Renaming gives the columns new identities, as both sides may stem from one table.
+        # Renaming gives the columns new identities, as both sides stem from one table.
         return (
-            lookup(side.withColumns({name: F.col(name) for name in side.columns}), sizes, ["node"])
-            .withColumn(own, F.pmod(F.xxhash64(identity), own))
+            side.withColumns({name: F.col(name) for name in side.columns})
+            .join(F.broadcast(blocks), "node")
+            .withColumn(own, F.pmod(F.xxhash64("mail_id"), own))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-            .groupBy("node", "row_block", "entry_block")
+            .repartition(tasks, *blocks.columns)
+            .groupBy(blocks.columns)
         )
 
-    sizes = blocks(rows, "row_block").join(blocks(entries, "entry_block"), "node")
-    sizes = materialize(sizes, "node-sizes")
-    schema = rows.select(*keep).schema.add(entries.schema["entry"]).add("similarity", "double")
-    pairs = dealt(rows, "mail_id", "row_block", "entry_block").cogroup(
-        dealt(entries, "entry", "entry_block", "row_block")
+    pairs = dealt(rows, "row_block", "entry_block").cogroup(
+        dealt(entries, "entry_block", "row_block")
     )
-    return pairs.applyInArrow(lambda a, b: _compare(a, b, count, keep), schema.toNullable())
+    return pairs.applyInArrow(lambda a, b: _compare(a, b, idf), _CANDIDATES), tasks
 
 
-def _first(rows: DataFrame, group: str, order: list, count: int | Column) -> DataFrame:
+def _first(rows: DataFrame, group: str, order: list, count: int) -> DataFrame:
     place = F.row_number().over(Window.partitionBy(group).orderBy(*order))
     return rows.withColumn("_place", place).where(F.col("_place") <= count).drop("_place")
 
 
-def _compare(rows: pa.Table, entries: pa.Table, count: int, keep: list[str]) -> pa.Table:
-    entries = entries.sort_by("entry")
-    (left, right), count = _matrices(rows, entries), min(count, len(entries))
-    best = np.argpartition(-(left @ right.T), count - 1, axis=1)[:, :count]
+def _compare(rows: pa.Table, entries: pa.Table, idf: np.ndarray) -> pa.Table:
+    """Each row's best entries, as a list of candidates."""
+    entries, count = entries.sort_by("mail_id"), min(NEIGHBOURS, len(entries))
+    left, right = (_cells(side["bag"].combine_chunks(), idf) for side in (rows, entries))
+    matrix = _matrix(right, len(idf))
+    best = _best(left, matrix, count) if count else np.zeros((len(rows), 0), np.int64)
     # The chosen pairs are summed again in double precision.
-    exact = [np.einsum("ij,ij->i", left, right[column], dtype=float) for column in best.T]
-    found = rows.select(keep).take(np.tile(np.arange(len(rows)), count))
-    found = found.append_column("entry", entries["entry"].take(best.T.ravel()))
-    return found.append_column("similarity", pa.array(np.ravel(exact)))
-
-
-def _centroid_fitter(branches: int) -> Callable[[pa.Table], pa.Table]:
+    exact, weights = np.zeros(best.shape), left.weights.astype(float)
+    for rank, chosen in enumerate(best.T):
+        theirs = matrix.take(chosen[left.rows] * len(idf) + left.terms)
+        exact[:, rank] = np.bincount(left.rows, weights * theirs, len(rows))
+    ids, labels = (entries[name].take(best.ravel()) for name in ("mail_id", "label"))
+    found = pa.StructArray.from_arrays(
+        [-np.minimum(exact.ravel(), 1), ids.combine_chunks(), labels.combine_chunks()],
+        ["opposite", "neighbour_id", "label"],
+    )
+    lists = pa.ListArray.from_arrays(np.arange(len(rows) + 1) * count, found)
+    return rows.select(["mail_id"]).append_column("found", lists)
+
+
+def _best(left: _Cells, right: np.ndarray, count: int) -> np.ndarray:
+    """For each sparse vector, the rows of a matrix with which it has the largest products."""
+    n_left, (n_right, width) = len(left.bounds) - 1, right.shape
+    held_terms, holders = np.divmod(np.flatnonzero(right.T != 0), n_right)
+    held, n_holders = right[holders, held_terms], np.bincount(held_terms, minlength=width)
+    n_pairs, ends = np.bincount(left.terms, minlength=width) * n_holders, n_holders.cumsum()
+    is_common = n_pairs > _DENSE_SHARE * n_left * n_right
+    column, common = is_common.cumsum() - 1, right[:, is_common].T
+    best = np.zeros((n_left, count), np.int64)
+    for first in range(0, n_left, _SLICE_ROWS):
+        last = min(first + _SLICE_ROWS, n_left)
+        own = slice(left.bounds[first], left.bounds[last])
+        rows, terms, weights = left.rows[own] - first, left.terms[own], left.weights[own]
+        dense, wanted = np.zeros((last - first, len(common)), np.float32), is_common[terms]
+        dense[rows[wanted], column[terms[wanted]]] = weights[wanted]
+        products = dense @ common
+        repeats = np.where(wanted, 0, n_holders[terms])
+        pairs = (ends[terms] - repeats.cumsum()).repeat(repeats) + np.arange(repeats.sum())
+        places = (rows * n_right).repeat(repeats) + holders[pairs]
+        np.add.at(products.ravel(), places, weights.repeat(repeats) * held[pairs])
+        for chosen in best[first:last].T:
+            chosen[:] = products.argmax(axis=1)
+            products[np.arange(last - first), chosen] = -1
+    return best
+
+
+def _centroid_fitter(branches: int, idf: np.ndarray) -> Callable[[pa.Table], pa.Table]:
     def fit(sample: pa.Table) -> pa.Table:
-        """The unit-length centroids of one node's sample, each with its child node as `entry`."""
-        [points] = _matrices(sample.sort_by("wording"))
+        """The unit-length centroids of one node's sample, each with its `branch`."""
+        points = _matrix(_cells(sample.sort_by("wording")["bag"].combine_chunks(), idf), len(idf))
         centroids = points[:: -(-len(points) // branches)]
         for _ in range(FITTING_STEPS):
             nearest = (points @ centroids.T).argmax(axis=1)
             sums = (np.unique(nearest)[:, None] == nearest).astype(np.float32) @ points
             centroids = sums / np.linalg.norm(sums, axis=1, keepdims=True)
-        node = sample["node"][0].as_py()
-        sparse = [(np.flatnonzero(row).tolist(), row[row != 0].tolist()) for row in centroids]
-        children = node * branches + np.arange(len(centroids))
-        columns = [[node] * len(centroids), children, pa.array(sparse, sample["vector"].type)]
-        return pa.table(columns, ["node", "entry", "vector"])
+        columns = [sample["node"][: len(centroids)], np.arange(len(centroids)), list(centroids)]
+        return pa.table(columns, ["node", "branch", "centroid"])
 
     return fit
 
 
-def _matrices(*tables: pa.Table) -> list[np.ndarray]:
-    """The `vector` columns of some tables as dense matrices of one width."""
-    sparse = [table["vector"].combine_chunks().flatten() for table in tables]
-    width = 1 + max(indices.flatten().to_numpy().max(initial=0) for indices, _ in sparse)
-    matrices = [np.zeros((len(table), width), np.float32) for table in tables]
-    for matrix, (indices, values) in zip(matrices, sparse, strict=True):
-        matrix[indices.value_parent_indices(), indices.flatten()] = values.flatten()
-    return matrices
+def _cells(bags: pa.Array, idf: np.ndarray) -> _Cells:
+    """The unit-length TF-IDF vectors of some bags."""
+    number = np.min_scalar_type(len(idf))
+    terms = np.frombuffer(b"".join(bags.to_numpy(zero_copy_only=False)), number).astype(np.int64)
+    rows = np.arange(len(bags)).repeat(pc.binary_length(bags).to_numpy() // number.itemsize)
+    firsts = np.flatnonzero(np.diff(rows * len(idf) + terms, prepend=-1) != 0)
+    counts, rows, terms = np.diff(firsts, append=len(terms)), rows[firsts], terms[firsts]
+    weights = counts * idf[terms]
+    weights /= np.sqrt(np.bincount(rows, weights**2))[rows]
+    bounds = np.searchsorted(rows, np.arange(len(bags) + 1))
+    return _Cells(rows, terms, weights.astype(np.float32), bounds)
+
+
+def _matrix(cells: _Cells, width: int) -> np.ndarray:
+    matrix = np.zeros((len(cells.bounds) - 1, width), np.float32)
+    matrix[cells.rows, cells.terms] = cells.weights
+    return matrix
 
 
 # The helpers travel with the task, so executors do not need this package installed.

@@ -11,6 +11,7 @@ from lurewatch.operators.precedents import similar_decided_mails
 from lurewatch.operators.significance import METRICS, detector_gaps
 from lurewatch.operators.subtypes import tag_subtypes
 from lurewatch.plans import learning, quality
+from lurewatch.sources.scratch import materialize
 from lurewatch.sources.tables import read_table
 from tests import brute_force
 from tests.brute_force import ExactBaseline
@@ -94,6 +95,31 @@ def test_precedents_are_nearly_the_best_in_a_tree_of_two_levels(
     assert np.mean(is_close) >= 0.95
 
 
+def test_a_deep_tree_stores_no_copies_of_a_mail_per_level_or_branch(spark, sample_dir, monkeypatch):
+    stored = []
+
+    def recording(*arguments):
+        stored.append(materialize(*arguments))
+        return stored[-1]
+
+    for name, value in {"LEAF_ROWS": 4, "MAX_BRANCHES": 3, "materialize": recording}.items():
+        monkeypatch.setattr(f"lurewatch.operators.precedents.{name}", value)
+    ranks = learning.similar_reviewed_mails(spark, sample_dir).groupBy("mail_id").count()
+    assert {row["count"] for row in rows_of(ranks)} == {5}
+    assert sum(copy.count() for copy in stored) < 3 * len(mails_of(sample_dir))
+
+
+def test_precedents_within_one_leaf_are_exactly_the_best(spark, sample_dir):
+    mails = mails_of(sample_dir)
+    matrix = ExactBaseline(texts_of(sample_dir, "train")).vectors(list(mails.values()))
+    vectors = dict(zip(mails, matrix, strict=True))
+    labelled = {row["mail_id"] for row in sql_rows(sample_dir, "merge_verdicts")}
+    decided = np.array([vectors[mail_id] for mail_id in labelled & set(mails)])
+    for row in rows_of(learning.similar_reviewed_mails(spark, sample_dir)):
+        best = np.sort(decided @ vectors[row["mail_id"]])[-row["neighbour_rank"]]
+        assert row["similarity"] == pytest.approx(best, abs=1e-6)
+
+
 def test_a_twin_comes_first_and_few_precedents_are_all_listed(spark):
     bodies = ["pay this bill", "BILL, this pay", "lunch menu", "??", "unknown words"]
     mails = frame(spark, "mails", [mail(n, body) for n, body in enumerate(bodies)] * 2)
