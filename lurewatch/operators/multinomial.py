@@ -1,13 +1,18 @@
 """Multinomial logistic regression on sparse vectors, with one Spark aggregate per step.
 
 Spark ML optimises on standardised features, on which rare terms and rare classes take it very many
-passes to settle. Here tasks sum the loss, its gradient and its curvature along each weight, and
-L-BFGS (Nocedal, 1980) scales its steps by that curvature. A few dozen passes then do.
+passes to settle. Here tasks sum the loss and its gradient, and L-BFGS (Nocedal, 1980) scales its
+steps by a curvature of two factors, after Böhning (1992): how the terms come together, and which
+classes compete for a text. Without them, terms that share their sentences slow a fit down the more,
+the more texts it has.
 """
 
+import pickle
 import sys
 from collections import deque
 from collections.abc import Callable, Iterator
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,12 +28,29 @@ REMEMBERED_STEPS = 20
 # The fit has settled when a whole step moves no weight by more than this.
 TOLERANCE = 1e-3
 
-# A task works on so many products of a row and a class at a time.
-_CELLS_PER_SLICE = 2**15
+# No step moves a weight further than this.
+_LONGEST_MOVE = 4
 
-# The loss at some weights, its gradient, and its second derivative along each weight.
+# A task works on about so many products of a vector's entry and a class at a time.
+_CELLS_PER_SLICE = 2**23
+
+# So many entries are multiplied at once, which keeps their products in the processor's cache.
+_ENTRIES_PER_TILE = 2048
+
+# The loss at some weights, its gradient, and the summed covariance of the predicted classes.
 Sums = tuple[float, np.ndarray, np.ndarray]
 
+# A sparse matrix as groups of row numbers, each with equally many columns and values for every row.
+Tiles = list[tuple[np.ndarray, np.ndarray, np.ndarray]]
+
+
+class _Examples(NamedTuple):
+    """Some labels, and their vectors as a matrix and as its transpose."""
+
+    labels: np.ndarray
+    by_text: Tiles
+    by_term: Tiles
+
 
 def fit_multinomial(examples: DataFrame, width: int, n_classes: int) -> np.ndarray:
     """The weights for sparse `features` and a `label` from 0, with a column for each class.
@@ -36,121 +58,189 @@ def fit_multinomial(examples: DataFrame, width: int, n_classes: int) -> np.ndarr
     They minimise the summed log loss plus half the squared coefficients. The last row holds the
     intercepts, which are free. Raises ArithmeticError rather than return an unsettled fit.
     """
-    with cached(examples.select(_entries("features").alias("entries"), "label")) as rows:
-        counts = dict(rows.groupBy("label").count().collect())
-        start = np.zeros((width + 1, n_classes))
-        start[-1] = np.log([counts[label] for label in range(n_classes)])
-        rows = packed(rows, sum(counts.values()))
-        return _minimise(lambda weights: _penalised(_sum_over(rows, weights), weights), start)
+    start = np.zeros((width + 1, n_classes))
+    with cached(_in_slices(examples, *start.shape)) as slices:
+        counts, gram = np.split(
+            _sum_over(slices, partial(_moments, start.shape), n_classes + len(start) ** 2),
+            [n_classes],
+        )
+        start[-1] = np.log(counts)
+        slices = packed(slices, int(counts.sum()))
+
+        def evaluate(weights: np.ndarray) -> Sums:
+            total = _sum_over(slices, partial(_sums, weights), 1 + weights.size + n_classes**2)
+            gradient, rivalry = np.split(total[1:].reshape(-1, n_classes), [len(weights)])
+            return _penalised((total[0], gradient, rivalry), weights)
+
+        return _minimise(evaluate, start, gram.reshape(len(start), -1) / counts.sum())
 
 
 def class_probabilities(features: str, weights: np.ndarray) -> Column:
     """The probability of each class for a column of sparse vectors."""
+    n_classes = weights.shape[1]
 
     @F.arrow_udf("array<double>")
     def probabilities(entries: pa.Array) -> pa.Array:
-        pieces = (_log_probabilities(some, weights) for some in _slices(entries, weights))
-        chances = np.exp(np.concatenate(list(pieces), axis=None))
-        return pa.ListArray.from_arrays(np.arange(len(entries) + 1) * weights.shape[1], chances)
-
-    return probabilities(_entries(features))
+        cells = (_cells(entries[some], len(weights)) for some in _slices(entries, n_classes))
+        logits = (_logits(_tiles(*some), weights) for some in cells)
+        chances = np.concatenate([_softmax(some)[0] for some in logits], axis=None)
+        return pa.ListArray.from_arrays(np.arange(len(entries) + 1) * n_classes, chances)
 
+    # Picking fields here would make Spark compute the vector once for each of them.
+    return probabilities(F.unwrap_udt(features))
 
-def _entries(features: str) -> Column:
-    return F.unwrap_udt(features).dropFields("type", "size")
 
-
-def _minimise(evaluate: Callable[[np.ndarray], Sums], weights: np.ndarray) -> np.ndarray:
-    (loss, gradient, curvature), history, length = evaluate(weights), deque([], REMEMBERED_STEPS), 1
+def _minimise(
+    evaluate: Callable[[np.ndarray], Sums], weights: np.ndarray, gram: np.ndarray
+) -> np.ndarray:
+    (loss, gradient, rivalry), history, length = evaluate(weights), deque([], REMEMBERED_STEPS), 1
+    terms = np.linalg.eigh(gram)
     for _ in range(MAX_PASSES):
-        step = _newton_step(gradient, curvature, history)
+        step = _newton_step(gradient, partial(_scaled, terms, np.linalg.eigh(rivalry)), history)
         if abs(step).max() <= TOLERANCE:
             return weights + step
-        step *= length / max(1, abs(step).max())
-        new_loss, new_gradient, new_curvature = evaluate(weights + step)
+        step *= length / max(1, abs(step).max() / _LONGEST_MOVE)
+        new_loss, new_gradient, new_rivalry = evaluate(weights + step)
         # The loss is convex, so a slope that still falls proves a gain that rounding may hide.
         if new_loss < loss or np.vdot(step, new_gradient) < 0:
             history.append((step, new_gradient - gradient))
             weights, length = weights + step, 1
-            loss, gradient, curvature = new_loss, new_gradient, new_curvature
+            loss, gradient, rivalry = new_loss, new_gradient, new_rivalry
         else:
             length /= 3
     raise ArithmeticError(f"The fit has not settled in {MAX_PASSES} passes")
 
 
-def _newton_step(gradient: np.ndarray, curvature: np.ndarray, history: deque) -> np.ndarray:
+def _scaled(terms: tuple, classes: tuple, slope: np.ndarray) -> np.ndarray:
+    """A slope divided by the penalised curvature, given the eigenpairs of its two factors."""
+    (term_sizes, term_axes), (class_sizes, class_axes) = terms, classes
+    curvature = np.outer(term_sizes.clip(0), class_sizes.clip(0)) + 1
+    return term_axes @ (term_axes.T @ slope @ class_axes / curvature) @ class_axes.T
+
+
+def _newton_step(gradient: np.ndarray, scaled: Callable, history: deque) -> np.ndarray:
     """The step to the minimum, judged by how earlier steps changed the gradient."""
-    # Terms come together, so their full curvatures would overstate how differently they move.
-    step, shares, scale = -gradient, [], curvature**-0.5
+    step, shares = -gradient, []
     for moved, change in reversed(history):
         shares.append(np.vdot(moved, step) / np.vdot(moved, change))
         step = step - shares[-1] * change
+    step = scaled(step)
     if history:
         moved, change = history[-1]
-        scale *= np.vdot(moved, change) / np.vdot(change, scale * change)
-    step = step * scale
+        step *= np.vdot(moved, change) / np.vdot(change, scaled(change))
     for moved, change in history:
         step += (shares.pop() - np.vdot(change, step) / np.vdot(moved, change)) * moved
     return step
 
 
 def _penalised(sums: Sums, weights: np.ndarray) -> Sums:
-    loss, gradient, curvature = sums
+    loss, gradient, rivalry = sums
     coefficients = np.vstack([weights[:-1], np.zeros_like(weights[-1])])
-    return loss + np.vdot(coefficients, coefficients) / 2, gradient + coefficients, curvature + 1
+    return loss + np.vdot(coefficients, coefficients) / 2, gradient + coefficients, rivalry
 
 
-def _sum_over(rows: DataFrame, weights: np.ndarray) -> Sums:
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 + 2 * weights.size)
+def _in_slices(examples: DataFrame, n_columns: int, n_classes: int) -> DataFrame:
+    """The examples with one slice to a row, laid out once so that a pass only has to multiply."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for some in _slices(batch, weights):
-                total += np.concatenate(_sums(some, weights), axis=None)
-        yield pa.record_batch([np.arange(len(total)), total], ["place", "amount"])
+            for some in _slices(batch["entries"], n_classes):
+                lengths, columns, values = cells = _cells(batch["entries"][some], n_columns)
+                order = np.argsort(columns, kind="stable")
+                rows = np.arange(len(lengths)).repeat(lengths)[order]
+                by_term = _tiles(np.bincount(columns), rows, values[order])
+                content = pickle.dumps((batch["label"][some].to_numpy(), _tiles(*cells), by_term))
+                yield pa.record_batch([[content]], ["content"])
 
-    parts = rows.mapInArrow(add_up, "place long, amount double")
-    total = parts.groupBy("place").sum("amount").toArrow().sort_by("place")[1].to_numpy()
-    return total[0], *total[1:].reshape(2, *weights.shape)
+    rows = examples.select(F.unwrap_udt("features").alias("entries"), "label")
+    return rows.mapInArrow(pack, "content binary")
 
 
-def _sums(examples: pa.RecordBatch, weights: np.ndarray) -> Sums:
-    logs = _log_probabilities(examples["entries"], weights)
-    own, errors = (np.arange(len(logs)), examples["label"].to_numpy()), np.exp(logs)
-    spread = errors * (1 - errors)
+def _sum_over(slices: DataFrame, sums: Callable[[_Examples], tuple], size: int) -> np.ndarray:
+    """The total of what a function gives for each slice of examples, as `size` numbers in a row."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size)
+        for batch in batches:
+            for content in batch["content"]:
+                examples = _Examples(*pickle.loads(content.as_buffer()))
+                total += np.concatenate(sums(examples), axis=None)
+        yield pa.record_batch([np.flatnonzero(total), total[total != 0]], ["place", "amount"])
+
+    parts, total = slices.mapInArrow(add_up, "place long, amount double"), np.zeros(size)
+    places, amounts = parts.groupBy("place").sum("amount").toArrow().columns
+    total[places.to_numpy()] = amounts.to_numpy()
+    return total
+
+
+def _moments(shape: tuple[int, int], examples: _Examples) -> tuple[np.ndarray, np.ndarray]:
+    """The size of each class, and the lower half of the vectors' Gram matrix."""
+    vectors = np.zeros((len(examples.labels), shape[0]), np.float32)
+    for rows, columns, values in examples.by_text:
+        filled = values.nonzero()
+        vectors[rows[filled[0]], columns[filled]] = values[filled]
+    return np.bincount(examples.labels, minlength=shape[1]), np.tril(vectors.T @ vectors)
+
+
+def _sums(weights: np.ndarray, examples: _Examples) -> Sums:
+    logits = _logits(examples.by_text, weights)
+    (errors, totals), own = _softmax(logits), (np.arange(len(logits)), examples.labels)
+    rivalry = np.diag(errors.sum(axis=0)) - errors.T @ errors
     errors[own] -= 1
-    rows, columns, values = _cells(examples["entries"], weights)
-    gradient = _product(columns, len(weights), values, errors, rows)
-    return -logs[own].sum(), gradient, _product(columns, len(weights), values**2, spread, rows)
+    return (np.log(totals) - logits[own]).sum(), _product(examples.by_term, errors), rivalry
 
 
-def _log_probabilities(entries: pa.StructArray, weights: np.ndarray) -> np.ndarray:
-    rows, columns, values = _cells(entries, weights)
-    logits = _product(rows, len(entries), values, weights, columns)
+def _logits(vectors: Tiles, weights: np.ndarray) -> np.ndarray:
+    """Each class's log odds against the likeliest one."""
+    logits = _product(vectors, weights)
     logits -= logits.max(axis=1, keepdims=True)
-    return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
+    return logits
 
 
-def _cells(entries: pa.StructArray, weights: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Row, column and value of every entry of some vectors, and of a 1 for each one's intercept."""
-    indices, values = entries.flatten()
-    rows = np.arange(len(entries))
+def _softmax(logits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The probabilities, and the sum of the odds in each row."""
+    odds = np.exp(logits)
+    totals = odds.sum(axis=1)
+    odds /= totals[:, None]
+    return odds, totals
+
+
+def _cells(entries: pa.StructArray, n_columns: int) -> tuple[np.ndarray, ...]:
+    """The lengths, columns and values of some vectors, each followed by its intercept's 1."""
+    *_, indices, values = entries.flatten()
+    lengths = indices.value_lengths().to_numpy()
     return (
-        np.append(rows.repeat(indices.value_lengths()), rows),
-        np.append(indices.flatten(), np.full(len(rows), len(weights) - 1)),
-        np.append(values.flatten(), np.ones(len(rows))),
+        lengths + 1,
+        np.insert(indices.flatten().to_numpy(), lengths.cumsum(), n_columns - 1),
+        np.insert(values.flatten().to_numpy().astype(np.float32), lengths.cumsum(), 1),
     )
 
 
-def _product(
-    rows: np.ndarray, n_rows: int, values: np.ndarray, dense: np.ndarray, columns: np.ndarray
-) -> np.ndarray:
-    """A sparse matrix, given by its cells, times a dense one."""
-    return np.column_stack([np.bincount(rows, values * part[columns], n_rows) for part in dense.T])
+def _tiles(lengths: np.ndarray, columns: np.ndarray, values: np.ndarray) -> Tiles:
+    """A sparse matrix, given row after row. Zeros fill up rows of nearly the same length."""
+    grain = 2 ** np.maximum(np.frexp(lengths)[1] - 4, 0)
+    widths, starts, tiles = -(-lengths // grain) * grain, lengths.cumsum() - lengths, []
+    columns = columns.astype(np.min_scalar_type(columns.max()))
+    for width in np.unique(widths):
+        rows, size = np.flatnonzero(widths == width), _ENTRIES_PER_TILE // (width + 1) + 1
+        filled = np.arange(width) < lengths[rows, None]
+        own = (starts[rows, None] + np.arange(width)) * filled
+        parts, firsts = (rows, columns[own], values[own] * filled), range(0, len(rows), size)
+        tiles += (tuple(part[first : first + size] for part in parts) for first in firsts)
+    return tiles
+
+
+def _product(sparse: Tiles, dense: np.ndarray) -> np.ndarray:
+    product = np.empty((sum(len(rows) for rows, _, _ in sparse), dense.shape[1]))
+    for rows, columns, values in sparse:
+        product[rows] = (values[:, None].astype(float) @ dense.take(columns, axis=0))[:, 0]
+    return product
 
 
-def _slices(rows: pa.Array | pa.RecordBatch, weights: np.ndarray) -> Iterator:
-    size = max(1, _CELLS_PER_SLICE // weights.shape[1])
-    return (rows.slice(first, size) for first in range(0, len(rows), size))
+def _slices(entries: pa.StructArray, n_classes: int) -> Iterator[slice]:
+    n_cells = (len(entries.field("indices").flatten()) + len(entries) + 1) * n_classes
+    size = max(1, len(entries) * _CELLS_PER_SLICE // n_cells)
+    return (slice(first, first + size) for first in range(0, len(entries), size))
 
 
 # The helpers travel with the task, so executors do not need this package installed.

@@ -4,8 +4,10 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
 
 from lurewatch.jobs.train import tag_mails
+from lurewatch.operators import multinomial
 from lurewatch.operators.baseline import fit_vocabulary
 from lurewatch.operators.precedents import similar_decided_mails
 from lurewatch.operators.significance import METRICS, detector_gaps
@@ -15,7 +17,7 @@ from lurewatch.sources.scratch import materialize
 from lurewatch.sources.tables import read_table
 from tests import brute_force
 from tests.brute_force import ExactBaseline
-from tests.support import at, by_key, frame, mail, rows_of, sql_rows
+from tests.support import at, by_key, frame, mail, plan_of, rows_of, sql_rows
 from tests.test_learning import mails_of, texts_of
 
 JUDGED = "label int, pred_label int, rule_label int, subtype string"
@@ -62,6 +64,29 @@ def test_tags_follow_the_exact_multinomial_model(spark, data_dir, tmp_path):
     assert sum(row["mail_count"] for row in counts) == len(mails)
 
 
+def test_terms_that_come_in_fixed_sentences_settle_in_few_passes(spark, monkeypatch):
+    draw = np.random.default_rng(4)
+    sentences, topics = draw.random((40, 60)) < 0.12, draw.integers(4, size=20_000)
+    chosen = [topics * 5 + draw.integers(7, size=20_000), *draw.integers(22, 40, (2, 20_000))]
+    features = sentences[chosen].sum(axis=0) + 0.0
+    features /= np.linalg.norm(features, axis=1, keepdims=True)
+    classes = (topics + 4 * (draw.random(20_000) < 0.01)).tolist()
+    vectors = [Vectors.sparse(60, np.flatnonzero(row), row[row > 0]) for row in features]
+    examples = spark.createDataFrame(zip(vectors, classes, strict=True), ["features", "label"])
+    passes, sum_over = [], multinomial._sum_over
+    monkeypatch.setattr(multinomial, "_sum_over", lambda *a: passes.append(1) or sum_over(*a))
+    weights = multinomial.fit_multinomial(examples, 60, 8)
+    errors = softmax(features @ weights[:-1] + weights[-1]) - np.eye(8)[classes]
+    assert abs(features.T @ errors + weights[:-1]).max() < 0.2
+    assert len(passes) <= 45
+
+
+def test_tagging_cuts_each_mail_into_words_once(spark, capsys):
+    rows = [{"text": text, "subtype": text} for text in ("pay this bill", "lunch menu")]
+    tags = tag_subtypes(frame(spark, "train_texts", rows), frame(spark, "mails", [mail(1)]))
+    assert plan_of(tags, capsys).count("regexp_extract_all(lower(") == 1
+
+
 def test_tagging_needs_two_subtypes(spark):
     rows = [{"text": "some words", "subtype": subtype} for subtype in ("only", "only", None)]
     with pytest.raises(ValueError, match="at least two subtypes"):
