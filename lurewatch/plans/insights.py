@@ -11,6 +11,8 @@ from lurewatch.sources.catalog import load, load_all, table_path
 from lurewatch.sources.scratch import scratch_path
 from lurewatch.sql_functions import register_functions
 
+# The list of factors is never empty. Without OUTER, Spark would test that in a filter at the scan,
+# into which it copies the whole text search once for every factor.
 _DOMAIN_FACTOR_PROFILE = """
 WITH graphs AS (
     SELECT mail_id, sender, intent_graph(subject, body_text) AS graph FROM {mails}
@@ -21,7 +23,7 @@ WITH graphs AS (
 ), parts AS (
     SELECT sender_domain, factor, status, risk_band(score) AS band,
         risk_band(score - contribution) AS band_without
-    FROM judged LATERAL VIEW inline(factors) part
+    FROM judged LATERAL VIEW OUTER inline(factors) part
 )
 SELECT sender_domain, factor, count(*) AS mail_count,
     count_if(status = 'TRIGGERED') AS triggered_count,

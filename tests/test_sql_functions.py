@@ -9,7 +9,7 @@ from lurewatch.lexicon import FACTOR_NAMES
 from lurewatch.operators.intent import with_heuristic_graph
 from lurewatch.operators.reports import explain_scores
 from lurewatch.operators.scoring import assess
-from lurewatch.plans import raw, signals
+from lurewatch.plans import insights, raw, signals
 from lurewatch.schemas import GRAPH_FIELDS
 from lurewatch.sources.catalog import load
 from lurewatch.sources.weights import read_weights
@@ -82,3 +82,8 @@ def test_the_sql_command(spark, tmp_path):
     statement = "SELECT risk_score(intent_graph(subject, body_text)) AS score FROM mails"
     assert cli.main(["sql", statement, str(tmp_path), f"--output={tmp_path}/out"]) == 0
     assert rows_of(read_table(spark, f"{tmp_path}/out")) == [{"score": 100}]
+
+
+def test_the_domain_profile_builds_each_graph_once(spark, sample_dir, capsys):
+    plan = plan_of(insights.domain_factor_profile(spark.newSession(), sample_dir), capsys)
+    assert plan.count("regexp_extract_all(") == 1
