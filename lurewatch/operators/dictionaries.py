@@ -2,19 +2,23 @@
 
 A dictionary has the columns `field`, `term` and `entry`: where to look, what for, and what to
 report. One of checked size becomes an automaton in each task (Aho and Corasick, 1975), which finds
-all terms in a single walk over a text. A larger one stays in Spark. Each of its terms is indexed by
-its rarest q-gram, and an excerpt around every hit of such a gram is joined and verified.
+all terms in a single walk over a text. A larger one stays in Spark. Tasks get only a Bloom filter
+of its terms, and test rolling hashes of their texts against it (Karp and Rabin, 1987). The excerpts
+that pass are joined to the terms that they equal.
 """
 
-from collections.abc import Iterator
+import sys
+from collections.abc import Callable, Iterator
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from lurewatch.operators.bloom import possibly_among
 from lurewatch.operators.joins import lookup
 from lurewatch.sources.scratch import materialize
 
@@ -27,10 +31,15 @@ except ImportError:
 # times as much memory.
 MAX_AUTOMATON_BYTES = 4 * 2**20
 
-MAX_GRAM_BYTES = 16
+# The filter's 64-bit words. Beyond 16 million marks more strangers pass, but no term is ever lost.
+MAX_FILTER_WORDS = 2**23
+MARKS_PER_WORD = 2
 
-# A long text is indexed in overlapping stretches of this many bytes, so that no row is large.
-_STRETCH_BYTES = 4096
+# Texts are hashed in overlapping stretches of this many bytes, so that no array is large.
+_STRETCH_BYTES = 2**15
+
+_BASE = 0x9E3779B97F4A7C15
+_SCRAMBLE = np.uint64(0xD6E8FEB86659FD93)
 
 
 def searched_texts(**fields: Column) -> Column:
@@ -90,58 +99,99 @@ def _walk_automata(dictionary: DataFrame) -> Column:
 
 
 def _join_index(texts: DataFrame, dictionary: DataFrame, key: str) -> DataFrame:
-    """The `key` and `entry` of every hit. Only excerpts around likely hits are shuffled."""
-    index = materialize(_index(dictionary), "gram-index")
-    spans = [span for (span,) in index.select("span").distinct().collect()] or [2]
-    first, place, span = F.col("first"), F.col("place"), F.col("span")
-    lead, content = F.least(first, F.lit(max(spans))), F.col("text").cast("binary")
-    stretch = F.substring(content, first - lead + 1, _STRETCH_BYTES + 2 * max(spans))
-    last_place = F.least(lead + _STRETCH_BYTES, F.octet_length("stretch"))
-    probes = (
-        texts.where("text != ''")
-        .withColumn("first", _steps(0, F.octet_length("text") - 1, _STRETCH_BYTES))
-        .withColumn("stretch", stretch)
-        .withColumn("place", _steps(lead + 1, last_place))
-        .withColumn("span", F.explode(F.lit(spans)))
-        .select(
-            key,
-            "field",
-            _gram_at("stretch"),
-            F.substring("stretch", F.greatest(place - span, F.lit(1)), span * 2).alias("excerpt"),
-        )
-    )
-    likely = materialize(possibly_among(probes, index, "gram"), "likely-hits")
-    return lookup(likely, index, ["field", "gram"]).where(F.contains("excerpt", "term"))
-
-
-def _index(dictionary: DataFrame) -> DataFrame:
-    """Add each term's `span`, the next power of two above its length, and its rarest `gram`.
-
-    Rarity among all terms keeps those with a common beginning, like links, apart.
-    """
-    length = F.octet_length("term")
-    span = F.call_function("shiftleft", F.lit(1), F.length(F.bin(length)))
-    grams = (
-        dictionary.withColumns({"term": F.col("term").cast("binary"), "span": span})
-        .withColumn("place", _steps(1, length - _gram_bytes() + 1))
-        .select("field", "term", "entry", "span", _gram_at("term"))
-    )
-    return (
-        lookup(grams, grams.groupBy("gram").count(), ["gram"])
-        .groupBy("field", "term", "entry", "span")
-        .agg(F.min(F.struct("count", "gram"))["gram"].alias("gram"))
-    )
-
-
-def _gram_bytes() -> Column:
-    return F.least(F.shiftright("span", 1), F.lit(MAX_GRAM_BYTES))
-
-
-def _gram_at(content: str) -> Column:
-    """A hash of the gram at `place`, for terms of one field and `span`."""
-    gram = F.substring(content, F.col("place"), _gram_bytes())
-    return F.xxhash64("field", "span", gram).alias("gram")
-
-
-def _steps(first: Column | int, last: Column, step: int = 1) -> Column:
-    return F.explode(F.sequence(F.lit(first), last, F.lit(step)))
+    """The `key` and `entry` of every hit. Only excerpts that are likely terms are shuffled."""
+    index = materialize(dictionary.withColumn("term", F.col("term").cast("binary")), "term-index")
+    counts = sorted(index.groupBy(F.octet_length("term")).count().collect())
+    lengths = np.array([length for length, _ in counts], np.int64)
+    n_marks = sum(count * marks for marks, (_, count) in enumerate(counts, start=2))
+    words, stretch = _filter_of(index, lengths, n_marks), _STRETCH_BYTES
+
+    def excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        powers = _powers(stretch + lengths.max(initial=0))
+        for batch in batches:
+            content, ends = _end_to_end(batch["term"])
+            for first in range(0, len(content), stretch):
+                window = content[first : first + powers.shape[1]]
+                starts, stops = _sift(window, stretch, lengths, words, powers)
+                rows = ends.searchsorted(first + starts, "right")
+                within = np.stack([rows, starts, stops]).T[first + stops <= ends[rows]]
+                if found := {(row, window[start:stop]) for row, start, stop in within.tolist()}:
+                    rows, terms = map(pa.array, zip(*found, strict=True))
+                    yield batch.drop_columns("term").take(rows).append_column("term", terms)
+
+    texts = texts.where("text != ''").select(key, "field", F.col("text").cast("binary"))
+    texts = texts.toDF(key, "field", "term")
+    likely = materialize(texts.mapInArrow(excerpts, texts.schema.toNullable()), "likely-hits")
+    return lookup(likely, index, ["field", "term"])
+
+
+def _filter_of(index: DataFrame, lengths: np.ndarray, n_marks: int) -> np.ndarray:
+    """A filter that marks each term's beginnings of the given lengths, and then its end."""
+    n_words = min(2 ** (n_marks // MARKS_PER_WORD).bit_length(), MAX_FILTER_WORDS)
+
+    def marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            content, ends = _end_to_end(batch["term"])
+            sizes, hash_of = np.diff(ends, prepend=0), _hasher(content, _powers(len(content)))
+            starts = ends - sizes
+            beginnings = [hash_of(starts[sizes >= length], length) for length in lengths]
+            hashes = np.concatenate([*beginnings, ~hash_of(starts, sizes)])
+            word, bits = _mark(hashes, n_words)
+            yield pa.record_batch([word, bits.view(np.int64)], ["word", "bits"])
+
+    marked = index.select("term").mapInArrow(marks, "word long, bits long")
+    word, bits = marked.groupBy("word").agg(F.bit_or("bits")).toArrow().columns
+    words = np.zeros(n_words, np.int64)
+    words[word.to_numpy()] = bits.to_numpy()
+    return words.view(np.uint64)
+
+
+def _sift(
+    window: bytes, n_starts: int, lengths: np.ndarray, words: np.ndarray, powers: np.ndarray
+) -> np.ndarray:
+    """Where likely terms start and stop. A start is given up once no term begins like it."""
+
+    def passes(hashes: np.ndarray) -> np.ndarray:
+        word, bits = _mark(hashes, len(words))
+        return words.take(word) & bits == bits
+
+    hash_of, starts = _hasher(window, powers), np.arange(n_starts)
+    found = [np.zeros((2, 0), np.int64)]
+    for length in lengths:
+        starts = starts[: starts.searchsorted(len(window) - length, "right")]
+        if not len(starts):
+            break
+        starts = starts[passes(hash_of(starts, length))]
+        whole = starts[passes(~hash_of(starts, length))]
+        found.append(np.stack([whole, whole + length]))
+    return np.hstack(found)
+
+
+def _end_to_end(values: pa.Array) -> tuple[bytes, np.ndarray]:
+    """Some binary values in a row, and where each of them ends."""
+    sizes = pc.binary_length(values).to_numpy()
+    return b"".join(values.to_numpy(zero_copy_only=False)), sizes.cumsum()
+
+
+def _powers(count: int) -> np.ndarray:
+    """The first powers of the hash's base and of its inverse, modulo 2**64."""
+    bases = np.array([[_BASE], [pow(_BASE, -1, 2**64)]], np.uint64)
+    return bases.repeat(count, axis=1).cumprod(axis=1)
+
+
+def _hasher(content: bytes, powers: np.ndarray) -> Callable:
+    """A function from the starts and lengths of excerpts to their polynomial hashes."""
+    sums = np.zeros(len(content) + 1, np.uint64)
+    np.cumsum(np.frombuffer(content, np.uint8) * powers[0, : len(content)], out=sums[1:])
+    return lambda starts, length: (sums[starts + length] - sums[starts]) * powers[1][starts]
+
+
+def _mark(hashes: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The filter's word for each hash, and the three bits that stand for it there."""
+    mixed, one = (hashes ^ hashes >> 32) * _SCRAMBLE, np.uint64(1)
+    bits = one << (mixed >> 58) | one << (mixed >> 52 & 63) | one << (mixed >> 46 & 63)
+    return (mixed >> 23).view(np.int64) & (n_words - 1), bits
+
+
+# The helpers travel with the task, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

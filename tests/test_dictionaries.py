@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from lurewatch.operators.custom_factors import score_with_custom_factors
 from lurewatch.operators.dictionaries import searched_texts, with_hits
 from lurewatch.sources.catalog import load
+from lurewatch.sources.scratch import materialize
 from tests.support import by_key, frame, plan_of, shuffled_columns, stored_rows
 
 ROWS = "id int, title string, items array<string>"
@@ -63,6 +64,22 @@ def test_an_empty_dictionary_null_lists_and_no_rows(spark, method):
     assert hits_of(spark, [], [("title", "a", 7)]) == {}
 
 
+def test_near_misses_of_a_large_dictionary_stay_out_of_the_join(spark, monkeypatch):
+    stored = []
+
+    def recording(*arguments):
+        stored.append(materialize(*arguments))
+        return stored[-1]
+
+    monkeypatch.setattr("lurewatch.operators.dictionaries.MAX_AUTOMATON_BYTES", -1)
+    monkeypatch.setattr("lurewatch.operators.dictionaries.materialize", recording)
+    titles = ["the billing office", *["billing offic, illing office"] * 200]
+    rows = [{"id": n, "title": title} for n, title in enumerate(titles)]
+    hits = hits_of(spark, rows, [("title", "billing office", 7)])
+    assert hits == dict.fromkeys(range(201), []) | {0: [7]}
+    assert sum(copy.count() for copy in stored) < 10
+
+
 def test_fifty_thousand_terms(spark, sample_dir, method, as_if_large, capsys, written_plans):
     draw = random.Random(9)
     bodies = {row["mail_id"]: row["body_text"].lower() for row in stored_rows(sample_dir, "mails")}
