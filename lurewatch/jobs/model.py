@@ -1,10 +1,12 @@
 """The exchange with a language model: queue prompts, call it, validate and apply its answers."""
 
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lurewatch.functions import prompts
 from lurewatch.jobs.inputs import read_labelled, read_mail_records, read_responses
 from lurewatch.jobs.outputs import write_tables
 from lurewatch.operators import answers, model_audit, model_calls
@@ -12,12 +14,16 @@ from lurewatch.operators.datasets import unusable, usable
 from lurewatch.operators.frames import concurrently
 from lurewatch.sources.buckets import buckets_for, write_bucketed
 from lurewatch.sources.publish import write_table
-from lurewatch.sources.scratch import discard, materialize
+from lurewatch.sources.scratch import discard, materialize, read_files_of
 from lurewatch.sources.tables import Table
 
 # Calls are slow and paid for. Small tasks limit how many a lost executor makes the job repeat.
 REQUESTS_PER_TASK = 2000
 
+# Every commit has a fixed cost, so slices grow until one takes about this long.
+SLICE_SECONDS = 60
+MAX_SLICE_GROWTH = 4
+
 
 def co_locate(
     spark: SparkSession, mails: str, responses: str, output: str, buckets: int | None = None
@@ -75,25 +81,28 @@ def ask_model(
 ) -> DataFrame:
     """Call the model and append every call to the log `output/responses`, which is returned.
 
-    Calls are committed in slices of one task per core, so a stop loses at most one slice. A rerun
-    asks only about the mails that the log does not settle yet.
+    Calls are committed in slices, so a stop loses at most one slice: one small task per core, or
+    about `SLICE_SECONDS` of calls if the model is faster than that. A rerun asks only about the
+    mails that the log does not settle yet.
     """
     log = Table(spark, f"{output}/responses")
     requests = model_calls.pending_requests(
         read_mail_records(spark, mails),
         log.read() if log.exists() else read_responses(spark, None),
     )
-    queue = materialize(requests.drop("mail_block"), "requests")
-    tasks, cores = 1 + queue.count() // REQUESTS_PER_TASK, spark.sparkContext.defaultParallelism
-    slices = -(-tasks // cores)
-    # In slice order, each slice reads only its own part of the queue.
-    sliced = queue.withColumn("slice", F.pmod(F.xxhash64("mail_id"), F.lit(slices)))
-    sliced = materialize(sliced.orderBy("slice", "mail_id"), "request-slices")
-    for number in range(slices):
-        portions = sliced.where(F.col("slice") == number).repartition(min(tasks, cores))
+    queue = materialize(requests.drop("prompt"), "requests", rows_per_file=REQUESTS_PER_TASK)
+    cores = spark.sparkContext.defaultParallelism
+    waiting, n_files = sorted(queue.inputFiles()), cores
+    while waiting:
+        started = time.monotonic()
+        # Each slice opens only its own files of the queue.
+        own, waiting = waiting[:n_files], waiting[n_files:]
+        portions = read_files_of(queue, own).withColumn("prompt", prompts.prompt("mail_block"))
         calls = model_calls.call_model(portions, ask, model_name, backoff_seconds)
         log.write(calls, log.next_batch)
-    discard(queue, sliced)
+        growth = min(SLICE_SECONDS / (time.monotonic() - started), MAX_SLICE_GROWTH)
+        n_files = cores * max(1, int(n_files * growth / cores))
+    discard(queue)
     return log.read()
 
 

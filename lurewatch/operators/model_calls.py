@@ -2,6 +2,7 @@
 
 import sys
 import time
+from collections import deque
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
@@ -90,10 +91,19 @@ def call_model(
                 break
         return calls
 
+    def work_off(waiting: deque) -> list[dict]:
+        calls = []
+        for request in iter(waiting.popleft, None):
+            calls += attempts(*request)
+        return calls
+
     def call_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with ThreadPoolExecutor(calls_per_task) as pool:
             for batch in batches:
-                calls = pool.map(attempts, *batch.to_pydict().values())
+                # The threads share one queue, in which a None for each of them marks the end.
+                waiting = deque(zip(*batch.to_pydict().values(), strict=True))
+                waiting += [None] * calls_per_task
+                calls = pool.map(work_off, [waiting] * calls_per_task)
                 yield pa.RecordBatch.from_pylist(list(chain.from_iterable(calls)), _CALLS)
 
     prompts_in_turn = requests.select("mail_id", "next_attempt", "prompt")

@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
+from urllib.parse import unquote
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +25,9 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark)}/lurewatch/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(frame: DataFrame, purpose: str, **write_options) -> DataFrame:
+def materialize(
+    frame: DataFrame, purpose: str, rows_per_file: int | None = None, **write_options
+) -> DataFrame:
     """Compute a frame once and continue from its Parquet copy.
 
     This cuts the lineage like `checkpoint`. In addition, later steps read only the columns they
@@ -32,7 +35,8 @@ def materialize(frame: DataFrame, purpose: str, **write_options) -> DataFrame:
     """
     spark = frame.sparkSession
     path = scratch_path(spark, purpose)
-    frame.write.parquet(path, **write_options)
+    limits = {"maxRecordsPerFile": rows_per_file} if rows_per_file else {}
+    frame.write.options(**limits).parquet(path, **write_options)
     _made_in_scope.get([]).append(path)
     copy = spark.read.schema(frame.schema).parquet(path)
     _folder_of_copy[copy] = path
@@ -50,6 +54,12 @@ def materialize_result(
     return result
 
 
+def read_files_of(copy: DataFrame, files: list[str]) -> DataFrame:
+    """The rows in some of the `inputFiles` of a copy that `materialize` returned."""
+    paths = (storage.literal_glob(unquote(file)) for file in files)
+    return copy.sparkSession.read.schema(copy.schema).parquet(*paths)
+
+
 def discard(*copies: DataFrame) -> None:
     """Remove copies that `materialize` returned, once nothing will read them again."""
     for copy in copies:

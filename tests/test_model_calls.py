@@ -129,6 +129,18 @@ def test_a_stopped_run_keeps_its_finished_calls(spark, tmp_path, monkeypatch):
     assert {row["model_name"] for row in calls.values()} == {"first", "second"}
 
 
+def test_a_fast_model_is_asked_in_few_slices(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("lurewatch.sources.scratch._shared_folder", lambda _: f"{tmp_path}/a 100%")
+    monkeypatch.setattr("lurewatch.jobs.model.REQUESTS_PER_TASK", 2)
+    mails = write_rows(tmp_path / "mails.parquet", "mails", [mail(n) for n in range(120)])
+    for _ in range(2):
+        calls = by_key(ask_model(spark, mails, f"{tmp_path}/out", str.lower, "fast"), "mail_id")
+        assert set(calls) == set(range(120))
+    assert Table(spark, f"{tmp_path}/out/responses").next_batch <= 8
+    prompt = queue_requests(spark, mails, f"{tmp_path}/queue").first().prompt
+    assert {row["response"] for row in calls.values()} == {prompt.lower()}
+
+
 def test_the_last_of_a_repeated_key_counts_whatever_came_before(spark):
     odd_object, valid = '{"a": [{"b": 1, "b": 2}], "a": 2}', reply(requested_action='"1234"')
     cases = {
