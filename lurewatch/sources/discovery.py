@@ -5,11 +5,14 @@ messages outgrows. Here a listing is a DataFrame: folders are dealt out level by
 task lists its own. Tasks use Arrow's file systems, which take credentials from their environment.
 """
 
+import os
 import re
 import sys
 import zlib
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import suppress
 from functools import partial
+from itertools import batched
 from urllib.parse import quote, unquote, urlsplit
 
 import pyarrow as pa
@@ -27,8 +30,11 @@ ARROW_SCHEMES = dict(file="file", hdfs="hdfs", s3="s3", s3a="s3", gs="gs", abfss
 # Folders are dealt out again after each of these levels. Below them, a task walks its subtrees.
 DEALT_LEVELS = 2
 
-# A task hands on what it has read whenever it holds this much.
-BATCH_BYTES = 32 * 2**20
+# A task hands on what it has listed or read whenever it holds this much.
+BATCH_FILES = 1000
+BATCH_BYTES = 2**20
+
+BYTES_PER_TASK = 128 * 2**20
 
 _ENTRY = pa.schema(
     {
@@ -118,7 +124,7 @@ def reading_tasks(listed: DataFrame) -> int:
     """How many tasks should share the reading of the files in a stored listing."""
     n_files, n_bytes = listed.agg(F.count("*"), F.zeroifnull(F.sum("length"))).first()
     cores = listed.sparkSession.sparkContext.defaultParallelism
-    return max(1, min(n_files, cores), n_bytes // (4 * BATCH_BYTES))
+    return max(1, min(n_files, cores), n_bytes // BYTES_PER_TASK)
 
 
 def locate(uri: str) -> tuple[fs.FileSystem, str]:
@@ -140,11 +146,11 @@ def _expand(
         yield batch.filter(~is_folder).cast(_ENTRY)
         pending = batch["path"].filter(is_folder).to_pylist()
         while pending:
-            entries = list(_entries(pending.pop(), suffix))
-            if to_the_bottom:
-                pending += [entry["path"] for entry in entries if entry["is_folder"]]
-                entries = [entry for entry in entries if not entry["is_folder"]]
-            yield pa.RecordBatch.from_pylist(entries, _ENTRY)
+            for entries in batched(_entries(pending.pop(), suffix), BATCH_FILES):
+                if to_the_bottom:
+                    pending += [entry["path"] for entry in entries if entry["is_folder"]]
+                    entries = [entry for entry in entries if not entry["is_folder"]]
+                yield pa.RecordBatch.from_pylist(entries, _ENTRY)
 
 
 def _entries(uri: str, suffix: str) -> Iterator[dict]:
@@ -156,13 +162,23 @@ def _entries(uri: str, suffix: str) -> Iterator[dict]:
     if (own := system.get_file_info(path)).is_file:
         yield entry(uri, own)
         return
-    for info in system.get_file_info(fs.FileSelector(path, allow_not_found=True)):
+    for info in _children(system, path):
         name = info.base_name
         is_wanted = info.type == fs.FileType.Directory or name.lower().endswith(suffix)
         if is_wanted and not name.startswith((".", "_")):
             yield entry(f"{uri}/{_ESCAPED.sub(lambda found: quote(found[0]), name)}", info)
 
 
+def _children(system: fs.FileSystem, folder: str) -> Iterator[fs.FileInfo]:
+    """What a folder holds. Arrow lists it all at once, but a local one can be read bit by bit."""
+    if system.type_name != "local":
+        yield from system.get_file_info(fs.FileSelector(folder, allow_not_found=True))
+        return
+    with suppress(FileNotFoundError), os.scandir(folder) as children:
+        infos = (system.get_file_info(child.path) for child in children)
+        yield from (info for info in infos if info.type != fs.FileType.NotFound)
+
+
 def _millis(info: fs.FileInfo) -> int:
     return (info.mtime_ns or 0) // 10**6
 
@@ -171,7 +187,8 @@ def _with_bytes(rows: DataFrame, content_of: Callable[[dict], bytes | None]) ->
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             held, n_bytes = [], 0
-            for end, row in enumerate(batch.to_pylist(), start=1):
+            parts = (batch.slice(at, BATCH_FILES) for at in range(0, len(batch), BATCH_FILES))
+            for end, row in enumerate((row for part in parts for row in part.to_pylist()), start=1):
                 try:
                     held.append(content_of(row))
                 except OSError:
