@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lurewatch.llm.arrays import offsets_of
 from lurewatch.llm.documents import texts_by_id
 from lurewatch.llm.token_parcels import count_parcels, open_parcels, pack_parcels
 from lurewatch.llm.vocabulary import (
@@ -198,10 +199,19 @@ def _masked_batches(
     places = np.arange(len(tokens.inputs)) + np.repeat(gaps, tokens.per_text)
     padded = np.full(len(places) + window * (len(gaps) + 1), OUTSIDE, tokens.inputs.dtype)
     padded[places] = tokens.inputs
-    neighbours = np.delete(np.arange(-window, window + 1), window)
     n_batches = -(-len(places) // TOKENS_PER_STEP)
+    classes, paths = tokens.classes, tokens.paths
+    bounds = TOKENS_PER_STEP * np.arange(n_batches + 1)
+    if mixed and n_batches:
+        # Fetched batch by batch, every field of every token would miss the processor's cache.
+        grid = np.arange(n_batches)[:, None] + n_batches * np.arange(TOKENS_PER_STEP)
+        is_token = grid < len(places)
+        order, bounds = grid[is_token], offsets_of(np.count_nonzero(is_token, axis=1))
+        places, classes, paths = places.take(order), classes.take(order), paths.take(order)
+    places -= window
+    neighbours = [padded[at:].take(places) for at in range(2 * window + 1) if at != window]
     for first in range(n_batches):
-        adjacent = slice(first * TOKENS_PER_STEP, (first + 1) * TOKENS_PER_STEP)
-        chosen = slice(first, None, n_batches) if mixed else adjacent
-        contexts = padded.take(neighbours[:, None] + places[chosen].copy()).astype(np.intp).T
-        yield chosen, (contexts, tokens.classes[chosen], tokens.paths.of(chosen))
+        batch = slice(bounds[first], bounds[first + 1])
+        chosen = slice(first, None, n_batches) if mixed else batch
+        contexts = np.stack([ids[batch] for ids in neighbours], axis=1, dtype=np.intp)
+        yield chosen, (contexts, classes[batch], paths.of(batch))

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lurewatch.llm.arrays import offsets_of, places_in_groups
+from lurewatch.llm.arrays import offsets_of
 from lurewatch.sources.scratch import discard, materialize
 
 # `monotonically_increasing_id` counts a partition's rows in this many low bits.
@@ -45,15 +45,20 @@ class Paths(NamedTuple):
     lengths: np.ndarray
     turns: np.ndarray
 
+    def take(self, tokens: np.ndarray) -> "Paths":
+        """The paths of the tokens at some places."""
+        return Paths(self.firsts.take(tokens), self.lengths.take(tokens), self.turns)
+
     def of(self, chosen: slice) -> Turns:
         """The turns of the chosen tokens, which become the examples from 0 on."""
-        lengths = self.lengths[chosen].copy()
+        lengths = self.lengths[chosen].astype(np.intp)
         examples = np.repeat(np.arange(len(lengths)), lengths)
         places = (self.firsts[chosen] - offsets_of(lengths)[:-1]).take(examples)
         places += np.arange(len(examples))
         turns = self.turns.take(places).view(_TURN)
-        sides = 2 * (turns["branch"] & 1).astype(np.float32) - 1
-        return Turns(examples, turns["branch"] >> 1, sides, turns["log_odds"])
+        branches = turns["branch"].copy()
+        sides = 2 * (branches & 1).astype(np.float32) - 1
+        return Turns(examples, branches >> 1, sides, turns["log_odds"].copy())
 
 
 @dataclass(frozen=True)
@@ -72,42 +77,50 @@ class TokenTree:
     def paths(self, leaves: np.ndarray) -> Paths:
         """The way to each leaf from its class. Leaf -1, for a token without a count, has none."""
         distinct, codes = np.unique(leaves, return_inverse=True)
-        levels = list(self._levels(distinct))
-        lengths = np.zeros(len(distinct), np.intp)
-        for depth, (walkers, _) in enumerate(levels, start=1):
-            lengths[walkers] = depth
+        lengths, levels = np.zeros(len(distinct), np.int16), []
+        for depth, ((first, end), is_last, turns) in enumerate(self._levels(distinct), start=1):
+            lengths[first.compress(is_last)] = depth
+            levels.append((turns, (end - first).astype(np.int32)))
         firsts = offsets_of(lengths)
-        turns = np.empty(firsts[-1], np.uint64)
-        for depth, (walkers, taken) in enumerate(levels):
-            turns[firsts.take(walkers) + depth] = taken
-        return Paths(firsts.take(codes), lengths.take(codes), turns)
+        table = np.empty(firsts[-1], np.uint64)
+        for depth, (turns, walkers) in enumerate(levels):
+            table[depth:][firsts[:-1].compress(lengths > depth)] = turns.repeat(walkers)
+        return Paths(firsts.take(codes), lengths.take(codes), table)
 
-    def _levels(self, leaves: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each depth, which of some ascending leaves lie below a fork, and their turns there.
+    def _levels(self, leaves: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """For each depth, both branches of every fork on the way to some ascending leaves.
 
-        The leaves below a branch are adjacent, so the work is done once per branch.
+        The leaves below a branch are adjacent, so the work is done once per branch. A branch has
+        their range, whether it is the last on the way to one of them, and its turn.
         """
-        bounds = np.column_stack([self.class_starts[:-1], self.class_starts[1:]])
-        below = np.searchsorted(leaves, bounds)
-        while (forked := (np.diff(bounds) > 1).ravel() & (np.diff(below) > 0).ravel()).any():
-            (low, high), (first, end) = bounds.compress(forked, 0).T, below.compress(forked, 0).T
-            fork, log_odds = self._forks(low, high)
-            middle = np.searchsorted(leaves, fork)
-            bounds = np.column_stack([low, fork, fork, high]).reshape(-1, 2)
-            below = np.column_stack([first, middle, middle, end]).reshape(-1, 2)
-            turns = np.empty((len(fork), 2), _TURN)
-            turns["branch"] = np.column_stack([2 * fork, 2 * fork + 1])
-            turns["log_odds"] = np.column_stack([-log_odds, log_odds])
-            branch, place = places_in_groups(np.diff(below).ravel())
-            yield below[:, 0].take(branch) + place, turns.view(np.uint64).take(branch)
-
-    def _forks(self, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each range's fork, named by the first leaf on its right, and the odds of that side."""
-        begin, end = (np.interp(leaf, self.run_starts, self.before_runs) for leaf in (low, high))
-        halfway = np.interp((begin + end) / 2, self.before_runs, self.run_starts)
-        fork = np.rint(halfway).astype(np.intp).clip(low + 1, high - 1)
-        middle = np.interp(fork, self.run_starts, self.before_runs)
-        return fork, np.log((end - middle) / (middle - begin)).astype(np.float32)
+        edges = np.stack([self.class_starts[:-1], self.class_starts[1:]]).astype(float)
+        before = np.interp(edges, self.run_starts, self.before_runs)
+        leaves = leaves.astype(float)
+        below = np.searchsorted(leaves, edges)
+        forked = np.flatnonzero((edges[1] - edges[0] > 1) & (below[1] > below[0]))
+        while len(forked):
+            edges, before, below = (ends.take(forked, axis=1) for ends in (edges, before, below))
+            halfway = np.interp((before[0] + before[1]) / 2, self.before_runs, self.run_starts)
+            # A fork is named by the first leaf on its right.
+            fork = np.rint(halfway).clip(edges[0] + 1, edges[1] - 1)
+            middle = np.interp(fork, self.run_starts, self.before_runs)
+            log_odds = np.log((before[1] - middle) / (middle - before[0])).astype(np.float32)
+            turns, left = np.empty((len(fork), 2), _TURN), 2 * fork.astype(np.intp)
+            turns["branch"][:, 0], turns["branch"][:, 1] = left, left + 1
+            turns["log_odds"][:, 0], turns["log_odds"][:, 1] = -log_odds, log_odds
+            edges, before = _halves(edges, fork), _halves(before, middle)
+            below = _halves(below, np.searchsorted(leaves, fork))
+            is_taken, is_wide = below[1] > below[0], edges[1] - edges[0] > 1
+            yield below, is_taken & ~is_wide, turns.view(np.uint64).ravel()
+            forked = np.flatnonzero(is_taken & is_wide)
+
+
+def _halves(ranges: np.ndarray, middles: np.ndarray) -> np.ndarray:
+    """Split each range in two. Ranges are a row of beginnings above a row of ends."""
+    halves = np.empty((2, 2 * len(middles)), ranges.dtype)
+    halves[0, ::2], halves[1, 1::2] = ranges
+    halves[0, 1::2] = halves[1, ::2] = middles
+    return halves
 
 
 def grow_tree(counts: DataFrame, n_classes: int) -> tuple[TokenTree, DataFrame]:

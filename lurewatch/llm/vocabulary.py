@@ -94,10 +94,13 @@ class Vocabulary:
 
         None of them is commoner than any listed token, so no key is hot in a join.
         """
-        per_text, codes, tokens = _coded(texts)
-        keys = self._unlisted_keys(tokens, _places(tokens, self.listed))
-        is_rare = (keys != 0) & ~np.isin(keys, self.listed_long["key"].to_numpy())
-        uses = np.repeat(np.arange(len(texts)), per_text) << 32 | codes
+        per_text, tokens = _all_tokens(texts)
+        unlisted = np.flatnonzero(_places(tokens, self.listed) < 0)
+        coded = pa.array(_keys(tokens.take(unlisted))).dictionary_encode()
+        codes, keys = coded.indices.to_numpy(), coded.dictionary.to_numpy()
+        is_rare = ~np.isin(keys, self.listed_long["key"].to_numpy())
+        rare_per_text = np.diff(np.searchsorted(unlisted, offsets_of(per_text)))
+        uses = np.repeat(np.arange(len(texts)), rare_per_text) << 32 | codes
         uses = np.sort(uses[is_rare[codes]])
         uses = uses[np.diff(uses, prepend=-1) > 0]
         sizes = np.bincount(uses >> 32, minlength=len(texts))
@@ -105,7 +108,9 @@ class Vocabulary:
 
     def encode(self, texts: pa.Array, rare: pa.Table) -> Encoded:
         """Cut texts into tokens and look them up. `rare` has the `by_key` rows that they need."""
-        per_text, codes, tokens = _coded(texts)
+        per_text, tokens = _all_tokens(texts)
+        coded = tokens.dictionary_encode()
+        codes, tokens = coded.indices.to_numpy(), coded.dictionary
         rare = rare.select(self.listed_long.column_names).cast(self.listed_long.schema)
         described = self._describe(tokens, pa.concat_tables([rare, self.listed_long]))
         return Encoded(*map(np.asarray, (per_text, codes, *described), ENCODED_TYPES))
@@ -113,8 +118,7 @@ class Vocabulary:
     def expand(self, encoded: Encoded) -> Tokens:
         """Spell out encoded texts token by token."""
         per_text, codes, *described, leaves = encoded
-        firsts, lengths, turns = self.tree.paths(leaves)
-        paths = Paths(firsts.take(codes), lengths.take(codes), turns)
+        paths = self.tree.paths(leaves).take(codes)
         return Tokens(per_text, *(field.take(codes) for field in described), paths)
 
     def read(self, texts: pa.Array) -> Tokens:
@@ -123,21 +127,16 @@ class Vocabulary:
         rare = self.by_key().join(self.table.sparkSession.createDataFrame(keys), "key", "semi")
         return self.expand(self.encode(texts, rare.toArrow()))
 
-    @staticmethod
-    def _unlisted_keys(tokens: pa.Array, ranks: np.ndarray) -> np.ndarray:
-        """The key of each token without a rank, and 0 for the others."""
-        keys, unlisted = np.zeros(len(tokens), np.uint64), as_bytes(tokens.filter(ranks < 0))
-        keys[ranks < 0] = np.fromiter(map(xxh64_intdigest, unlisted, repeat(_KEY_SEED)), np.uint64)
-        return keys.view(np.int64)
-
     def _describe(self, tokens: pa.Array, rare: pa.Table) -> tuple[np.ndarray, ...]:
         ranks = _places(tokens, self.listed)
-        rows = _places(pa.array(self._unlisted_keys(tokens, ranks)), rare["key"])
-        pairs, offsets = _byte_pairs(tokens)
-        log_share = np.add.reduceat(self.log_byte_pairs[pairs], offsets[:-1])
+        unlisted = np.flatnonzero(ranks < 0)
+        rows = _places(pa.array(_keys(tokens.take(unlisted))), rare["key"])
         leaves = np.full(len(tokens), -1)
-        leaves[rows >= 0] = rare["leaf"].to_numpy()[rows[rows >= 0]]
+        leaves[unlisted[rows >= 0]] = rare["leaf"].to_numpy()[rows[rows >= 0]]
         leaves[ranks >= 0] = self.listed_leaves[ranks[ranks >= 0]]
+        pairs, offsets = _byte_pairs(tokens.filter(leaves < 0))
+        log_share = np.empty(len(tokens))
+        log_share[leaves < 0] = np.add.reduceat(self.log_byte_pairs[pairs], offsets[:-1])
         log_share[leaves >= 0] = np.log(self.tree.counts(leaves[leaves >= 0]))
         log_share -= self.log_total
         hashed = OWN_INPUTS + (hashes_of(tokens) % HASHED_INPUTS).astype(np.int32)
@@ -193,20 +192,25 @@ def split_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     begins[1:-1] = ~(in_word[1:] & in_word[:-1])
     begins[offsets] = True
     bounds = np.flatnonzero(begins)
-    is_token = visible.take(bounds[:-1])
-    tokens = unflatten(data[visible], offsets_of(np.diff(bounds)[is_token]))
-    return tokens, np.diff(np.searchsorted(bounds[:-1][is_token], offsets))
+    pieces = np.flatnonzero(visible.take(bounds[:-1]))
+    per_text = np.diff(np.searchsorted(pieces, np.searchsorted(bounds, offsets)))
+    return unflatten(data, bounds).take(pieces), per_text
 
 
-def _coded(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """How many tokens each text has, a code for every one, and the different tokens by code."""
+def _all_tokens(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """How many tokens each text has, and all of them. Long texts are split piece by piece."""
     per_text, pieces = np.zeros(len(texts), np.int64), [pa.array([], pa.large_binary())]
     for rows, batch in fragments(texts):
         tokens, counts = split_tokens(batch)
         per_text[rows] += counts
         pieces.append(tokens)
-    coded = pa.concat_arrays(pieces).dictionary_encode()
-    return per_text, coded.indices.to_numpy(), coded.dictionary
+    return per_text, pa.concat_arrays(pieces)
+
+
+def _keys(tokens: pa.Array) -> np.ndarray:
+    """The key that `_keyed` gives each token."""
+    keys = map(xxh64_intdigest, as_bytes(tokens), repeat(_KEY_SEED))
+    return np.fromiter(keys, np.uint64, len(tokens)).view(np.int64)
 
 
 def _keyed(table: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """A small feed-forward network that predicts a token from those on both sides of a gap."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate, pairwise
 from math import prod
@@ -11,6 +12,12 @@ from lurewatch.llm.token_tree import NO_TURNS, Turns
 # Exponentials of logits within this distance of zero are far from the limits of 32-bit floats.
 _SAFE_LOGIT = 30
 
+# Turns and rows of weights are taken in tiles, whose scratch arrays stay in the processor's cache.
+TURNS_PER_TILE = 4096
+ROWS_PER_TILE = 2048
+
+_CACHE_LINE_BYTES = 64
+
 
 @dataclass(frozen=True)
 class WindowNetwork:
@@ -57,7 +64,9 @@ class WindowNetwork:
         embeddings, forks, mixing, hidden_bias, readout, projection = self._layers(weights)
         _, hidden = _activations(contexts, embeddings, mixing, hidden_bias)
         _, totals, chosen = _softmax_terms(readout, hidden, classes)
-        *_, log_odds = _fork_terms(forks, projection, hidden, turns)
+        log_odds = np.empty(len(turns.forks), weights.dtype)
+        for tile, *_, shifted in _fork_terms(forks, projection, hidden, turns):
+            log_odds[tile] = shifted
         gains = _log_sigmoid(log_odds) - _log_sigmoid(turns.log_odds)
         return chosen - np.log(totals) + np.bincount(turns.examples, gains, len(classes))
 
@@ -78,37 +87,43 @@ class WindowNetwork:
         """The rows of the weights that a batch uses, and the gradient there."""
         embeddings, forks, mixing, hidden_bias, readout, projection = self._layers(weights)
         inputs, hidden = _activations(contexts, embeddings, mixing, hidden_bias)
+        used_inputs, input_codes = _distinct(contexts.ravel(), len(embeddings))
+        used_forks, fork_codes = _distinct(_fork_rows(forks, turns.forks), len(forks))
+        first, end = len(embeddings) + len(forks), len(weights) // self.embedding_size
+        used = np.concatenate([used_inputs, len(embeddings) + used_forks, np.arange(first, end)])
+        slopes = np.zeros((len(used), self.embedding_size), weights.dtype)
+        fork_slopes = slopes[len(used_inputs) :]
+
+        projected_errors = np.zeros((len(classes), self.embedding_size), weights.dtype)
+        for tile, vectors, projected, log_odds in _fork_terms(forks, projection, hidden, turns):
+            turn_errors = turns.sides[tile] * (np.tanh(log_odds / 2) - 1) / (2 * len(classes))
+            turn_errors = turn_errors.repeat(self.embedding_size).reshape(vectors.shape)
+            vectors *= turn_errors
+            projected *= turn_errors
+            _add_rows(projected_errors, turns.examples[tile], vectors)
+            _add_rows(fork_slopes, fork_codes[tile], projected)
+
         errors, totals, _ = _softmax_terms(readout, hidden, classes)
         errors[classes, np.arange(len(classes))] -= totals
         # The errors are left unnormalised. Their scale goes on the smaller hidden layer instead.
         scale = 1 / (totals * len(classes))
+        readout_slopes = errors @ (hidden * scale).T
         hidden_errors = readout[:, :-1].T @ errors
         hidden_errors *= scale
-
-        rows, vectors, projected, log_odds = _fork_terms(forks, projection, hidden, turns)
-        turn_errors = turns.sides * (np.tanh(log_odds / 2) - 1) / (2 * len(classes))
-        turn_errors = turn_errors.repeat(self.embedding_size).reshape(vectors.shape)
-        projected_errors = _sums(turns.examples, vectors * turn_errors, len(classes)).T
-        hidden_errors += projection[:, :-1].T @ projected_errors
+        hidden_errors += projection[:, :-1].T @ projected_errors.T
         hidden_errors *= hidden[:-1] > 0
         input_errors = (hidden_errors.T @ mixing).reshape(-1, self.embedding_size)
+        _add_rows(slopes, input_codes, input_errors)
 
         dense = (
             hidden_errors @ inputs,
             hidden_errors.sum(axis=1),
-            errors @ (hidden * scale).T,
-            projected_errors @ hidden.T,
-        )
-        first, end = len(embeddings) + len(forks), len(weights) // self.embedding_size
-        padding = np.zeros(len(weights) - sum(map(prod, self._shapes())), weights.dtype)
-        dense = np.concatenate([*dense, padding], None).reshape(end - first, -1)
-        numbers, slopes = zip(
-            _row_gradient(0, contexts.ravel(), input_errors),
-            _row_gradient(len(embeddings), rows, projected * turn_errors),
-            (np.arange(first, end), dense),
-            strict=True,
+            readout_slopes,
+            projected_errors.T @ hidden.T,
         )
-        return np.concatenate(numbers), np.concatenate(slopes)
+        dense = np.concatenate(dense, None)
+        fork_slopes[len(used_forks) :].ravel()[: len(dense)] = dense
+        return used, slopes
 
     def _shapes(self) -> list[tuple[int, int]]:
         """Embeddings, forks, mixing, hidden bias, and readout and projection with a bias column."""
@@ -155,58 +170,87 @@ def _softmax_terms(
     return logits, np.ones_like(logits[:, 0]) @ logits, chosen
 
 
+def _tiles(length: int, size: int) -> Iterator[slice]:
+    return (slice(start, start + size) for start in range(0, length, size))
+
+
+def _fork_rows(forks: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """The row of each fork. NumPy divides in bulk, but takes remainders one by one."""
+    return numbers - numbers // len(forks) * len(forks)
+
+
 def _fork_terms(
     forks: np.ndarray, projection: np.ndarray, hidden: np.ndarray, turns: Turns
-) -> tuple[np.ndarray, ...]:
-    """For each turn, its fork's row and vector, the projected context, and the shifted odds."""
-    rows = (turns.forks % len(forks)).astype(np.intp)
-    vectors = forks.take(rows, axis=0)
-    projected = (hidden.T @ projection.T).take(turns.examples, axis=0)
-    shifts = np.einsum("ij,ij->i", vectors, projected)
-    return rows, vectors, projected, turns.log_odds + turns.sides * shifts
+) -> Iterator[tuple]:
+    """Tiles of turns, with each one's fork vector, projected context and shifted odds."""
+    by_example = hidden.T @ projection.T
+    for tile in _tiles(len(turns.forks), TURNS_PER_TILE):
+        vectors = forks.take(_fork_rows(forks, turns.forks[tile]), axis=0)
+        projected = by_example.take(turns.examples[tile], axis=0)
+        shifts = np.einsum("ij,ij->i", vectors, projected)
+        yield tile, vectors, projected, turns.log_odds[tile] + turns.sides[tile] * shifts
 
 
 def _log_sigmoid(values: np.ndarray) -> np.ndarray:
     return np.minimum(values, 0) - np.log(1 + np.exp(-np.abs(values)))
 
 
-def _sums(ids: np.ndarray, rows: np.ndarray, n_ids: int) -> np.ndarray:
-    """Add up the rows of each id. Read as complex numbers, two columns take only one pass."""
-    sums = np.zeros((n_ids, rows.shape[1]), rows.dtype)
-    kind = rows.dtype if rows.shape[1] % 2 else np.result_type(rows.dtype, np.complex64)
-    for total, column in zip(sums.view(kind).T, rows.view(kind).T, strict=True):
-        np.add.at(total, ids, column)
-    return sums
+def _add_rows(sums: np.ndarray, ids: np.ndarray, rows: np.ndarray) -> None:
+    """Add rows to the sums of their ids. Read as complex numbers, two columns take one pass."""
+    kind = rows.dtype if rows.shape[1] % 2 else np.promote_types(rows.dtype, np.complex64)
+    sums, rows = sums.view(kind), rows.view(kind)
+    for column in range(rows.shape[1]):
+        np.add.at(sums[:, column], ids, rows[:, column])
+
 
+def _distinct(rows: np.ndarray, n_rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """The different ones of some row numbers in ascending order, and each one's place there."""
+    ordered, is_new = rows.astype(np.int32), np.ones(len(rows), bool)
+    ordered.sort()
+    np.not_equal(ordered[1:], ordered[:-1], out=is_new[1:])
+    used = ordered.compress(is_new).astype(np.intp)
+    codes = np.empty(n_rows, np.min_scalar_type(len(used)))
+    codes[used] = np.arange(len(used), dtype=codes.dtype)
+    return used, codes.take(rows).astype(np.intp)
 
-def _row_gradient(first: int, rows: np.ndarray, errors: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The used rows of a layer that begins at row `first`, and the sum of each one's errors."""
-    is_used = np.zeros(rows.max(initial=0) + 1, bool)
-    is_used[rows] = True
-    used, codes = np.flatnonzero(is_used), np.empty(len(is_used), np.intp)
-    codes[used] = np.arange(len(used))
-    return first + used, _sums(codes.take(rows), errors, len(used))
+
+def _aligned_zeros(size: int, kind: np.dtype) -> np.ndarray:
+    """Zeros that begin at a cache line, so that no row of weights straddles two."""
+    space = np.zeros(size * kind.itemsize + _CACHE_LINE_BYTES, np.uint8)
+    return space[-space.ctypes.data % _CACHE_LINE_BYTES :][: size * kind.itemsize].view(kind)
 
 
 class Adam:
     """Kingma and Ba's optimiser (2015), working on its own copy of the weights."""
 
     def __init__(self, weights: np.ndarray, rate: float):
-        self.weights, self._rate, self._steps = weights.copy(), rate, 0
-        self._mean, self._square = np.zeros_like(weights), np.zeros_like(weights)
+        self.weights, self._rate, self._steps = _aligned_zeros(len(weights), weights.dtype), rate, 0
+        self.weights[:] = weights
+        # A row's means and its squares lie side by side, and are fetched from memory together.
+        self._moments = _aligned_zeros(2 * len(weights), weights.dtype)
 
     def step(self, rows: np.ndarray, gradient: np.ndarray) -> None:
         """Move distinct rows of the weights against their gradient. All others rest."""
         self._steps += 1
+        rate = self._rate * (1 - 0.99**self._steps) ** 0.5 / (1 - 0.9**self._steps)
         # With a whole row as one item, fetching and storing it is a single copy.
         item = np.dtype((np.void, gradient[0].nbytes))
-        tables = [table.view(item) for table in (self.weights, self._mean, self._square)]
-        weights, mean, square = (table.take(rows).view(gradient.dtype) for table in tables)
-        # The offset keeps idle moments from decaying into subnormal floats, which are very slow.
-        gradient = gradient.ravel() + 1e-15
-        mean += 0.1 * (gradient - mean)
-        square += 0.01 * (gradient * gradient - square)
-        rate = self._rate * (1 - 0.99**self._steps) ** 0.5 / (1 - 0.9**self._steps)
-        weights -= rate * mean / (np.sqrt(square) + 1e-6)
-        for table, values in zip(tables, (weights, mean, square), strict=True):
-            table.put(rows, values.view(item))
+        table, moments = self.weights.view(item), self._moments.view(item)
+        halves = np.arange(2)[:, None]
+        for tile in _tiles(len(rows), ROWS_PER_TILE):
+            some, places = rows[tile], 2 * rows[tile] + halves
+            weights, both = table.take(some), moments.take(places)
+            mean, square = both.view(gradient.dtype)
+            # The offset keeps idle moments from decaying into subnormal floats, which are slow.
+            slopes = gradient[tile].ravel() + 1e-15
+            change = slopes - mean
+            mean += np.multiply(change, 0.1, out=change)
+            slopes *= slopes
+            slopes -= square
+            square += np.multiply(slopes, 0.01, out=slopes)
+            spread = np.sqrt(square, out=slopes)
+            spread += 1e-6
+            np.multiply(mean, rate, out=change)
+            values = weights.view(gradient.dtype)
+            values -= np.divide(change, spread, out=change)
+            table[some], moments[places.ravel()] = weights, both.ravel()
