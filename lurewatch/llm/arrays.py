@@ -10,6 +10,9 @@ import pyarrow.compute as pc
 # Tasks work on about this much text at a time, which bounds their scratch arrays.
 BATCH_BYTES = 2**21
 
+# A squeezed array begins with its full size, in this many bytes.
+_SIZE_BYTES = 8
+
 # A space or line feed that does not follow white space. The look-behinds list the UTF-8 forms of
 # Unicode's white space, by their length.
 _WORD_END = re.compile(
@@ -69,6 +72,20 @@ def unflatten(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def squeeze(values: np.ndarray) -> bytes:
+    """Compress numbers. Their bytes are grouped by place first, as the high ones seldom differ."""
+    planes = values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    return len(planes).to_bytes(_SIZE_BYTES) + pa.compress(planes, "zstd", asbytes=True)
+
+
+def unsqueeze(squeezed: pa.BinaryScalar, kind: type) -> np.ndarray:
+    """Undo `squeeze` for a value of a binary column."""
+    data = squeezed.as_buffer()
+    planes = pa.decompress(data[_SIZE_BYTES:], int.from_bytes(data[:_SIZE_BYTES]), "zstd")
+    planes = np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.stack(planes, axis=1).view(kind).ravel()
+
+
 def as_bytes(values: pa.Array) -> list[bytes]:
     """Strings or binaries as Python bytes. Null is empty."""
     return values.cast(pa.large_binary()).fill_null(b"").to_numpy(zero_copy_only=False).tolist()

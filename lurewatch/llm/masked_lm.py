@@ -8,6 +8,7 @@ a tree over all counted tokens of that class, the token itself.
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lurewatch.llm.arrays import offsets_of
-from lurewatch.llm.documents import texts_by_id
-from lurewatch.llm.token_parcels import count_parcels, open_parcels, pack_parcels
+from lurewatch.llm.token_parcels import count_parcels, cut_parcels, open_parcels, pack_parcels
+from lurewatch.llm.token_tree import Paths
 from lurewatch.llm.vocabulary import (
     N_CLASSES,
     N_INPUTS,
@@ -52,9 +53,10 @@ class MaskedModel:
 
     def score_tokens(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
         """Each text's number of tokens, and the sum of their conditional log-probabilities."""
-        scores = tokens.log_share_in_class.astype(np.float64)
+        scores = np.empty(len(tokens.inputs))
         for chosen, examples in _masked_batches(tokens, self.network.window, mixed=False):
-            scores[chosen] += self.network.log_probabilities(self.weights, *examples)
+            scores[chosen] = self.network.log_probabilities(self.weights, *examples)
+        scores += tokens.log_share_in_class
         rows = np.repeat(np.arange(len(tokens.per_text)), tokens.per_text)
         return tokens.per_text, np.bincount(rows, scores, len(tokens.per_text))
 
@@ -82,7 +84,8 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     or blank text has no tokens, a log-likelihood of 0 and a null perplexity. Equal texts get equal
     scores up to rounding, whatever their ids. An empty table gives no rows.
     """
-    return _scored(pack_parcels(docs, model.vocabulary, count_parcels(docs)), model)
+    n_parcels = count_parcels(docs)
+    return _scored(pack_parcels(cut_parcels(docs, n_parcels), model.vocabulary, n_parcels), model)
 
 
 def fit_and_score(docs: DataFrame, **training) -> DataFrame:
@@ -106,12 +109,14 @@ def _trained(
     seed: int = 0,
 ) -> tuple[MaskedModel, DataFrame]:
     """A model, and the stored parcels that it was trained on."""
-    vocabulary = fit_vocabulary(texts_by_id(docs), vocabulary_size)
-    release_shuffles(docs.sparkSession)
     n_parcels = count_parcels(docs, multiple_of=merges)
-    parcels = pack_parcels(docs, vocabulary, n_parcels)
+    cut = cut_parcels(docs, n_parcels)
+    vocabulary = fit_vocabulary(cut, vocabulary_size)
+    release_shuffles(docs.sparkSession)
+    parcels = pack_parcels(cut, vocabulary, n_parcels)
     parcels = parcels.withColumn("share", F.col("parcel") % merges)
-    parcels = materialize(parcels, "parcels", partitionBy="share", compression="zstd")
+    parcels = materialize(parcels, "parcels", partitionBy="share")
+    discard(cut)
     release_shuffles(docs.sparkSession)
     network = WindowNetwork(N_INPUTS, N_CLASSES, window, n_forks=FORK_VECTORS)
     model = MaskedModel(vocabulary, network, network.initial_weights(vocabulary.log_classes, seed))
@@ -190,28 +195,39 @@ def _dense(changed: bytes, amounts: bytes) -> np.ndarray:
 
 def _masked_batches(
     tokens: Tokens, window: int, mixed: bool = True
-) -> Iterator[tuple[slice, tuple]]:
+) -> Iterator[tuple[np.ndarray, tuple]]:
     """Cover all tokens in batches: which ones, and their contexts' input ids, classes and turns.
 
-    A `mixed` batch takes every n-th token, so that a step of training sees many texts.
+    A `mixed` batch takes every n-th token, so that a step of training sees many texts. Otherwise
+    a batch has tokens whose paths are equally long, and their turns form a grid.
     """
+    if not len(tokens.inputs):
+        return
     gaps = window * np.arange(1, len(tokens.per_text) + 1)
     places = np.arange(len(tokens.inputs)) + np.repeat(gaps, tokens.per_text)
     padded = np.full(len(places) + window * (len(gaps) + 1), OUTSIDE, tokens.inputs.dtype)
     padded[places] = tokens.inputs
-    n_batches = -(-len(places) // TOKENS_PER_STEP)
-    classes, paths = tokens.classes, tokens.paths
-    bounds = TOKENS_PER_STEP * np.arange(n_batches + 1)
-    if mixed and n_batches:
-        # Fetched batch by batch, every field of every token would miss the processor's cache.
-        grid = np.arange(n_batches)[:, None] + n_batches * np.arange(TOKENS_PER_STEP)
-        is_token = grid < len(places)
-        order, bounds = grid[is_token], offsets_of(np.count_nonzero(is_token, axis=1))
-        places, classes, paths = places.take(order), classes.take(order), paths.take(order)
-    places -= window
-    neighbours = [padded[at:].take(places) for at in range(2 * window + 1) if at != window]
-    for first in range(n_batches):
-        batch = slice(bounds[first], bounds[first + 1])
-        chosen = slice(first, None, n_batches) if mixed else batch
-        contexts = np.stack([ids[batch] for ids in neighbours], axis=1, dtype=np.intp)
-        yield chosen, (contexts, classes[batch], paths.of(batch))
+    order, bounds = _strided(len(places)) if mixed else _by_path(tokens.paths)
+    # Fetched batch by batch, every field of every token would miss the processor's cache.
+    neighbours = [padded[at:][: len(padded) - 2 * window] for at in range(2 * window + 1)]
+    del neighbours[window]
+    contexts = np.stack(neighbours, axis=1).take(places.take(order) - window, axis=0)
+    classes, paths = tokens.classes.take(order), tokens.paths.take(order)
+    turns_of = paths.of if mixed else paths.grid_of
+    for batch in starmap(slice, pairwise(bounds.tolist())):
+        yield order[batch], (contexts[batch], classes[batch], turns_of(batch))
+
+
+def _strided(n_tokens: int) -> tuple[np.ndarray, np.ndarray]:
+    """An order of tokens in which each batch has every n-th one, and the bounds of the batches."""
+    n_batches = -(-n_tokens // TOKENS_PER_STEP)
+    grid = np.arange(n_batches)[:, None] + n_batches * np.arange(TOKENS_PER_STEP)
+    is_token = grid < n_tokens
+    return grid[is_token], offsets_of(np.count_nonzero(is_token, axis=1))
+
+
+def _by_path(paths: Paths) -> tuple[np.ndarray, np.ndarray]:
+    """An order of tokens by the length of their paths, and the bounds of batches of one length."""
+    runs = pairwise(offsets_of(np.bincount(paths.lengths)))
+    starts = [np.arange(*run, TOKENS_PER_STEP) for run in runs]
+    return paths.order(), np.concatenate([*starts, [len(paths.lengths)]])

@@ -26,11 +26,12 @@ _PARCEL_SCHEMA = "shard long, strings binary, lengths binary, counts binary"
 
 def summarise_counts(
     docs: DataFrame,
-    strings_of: Callable[[pa.Array], Iterable[pa.Array]],
+    columns: Sequence[str],
+    tallies_of: Callable[[pa.RecordBatch], Iterable[Sequence]],
     summary_of: Callable[[pa.Array, np.ndarray], Iterable[Sequence]],
     schema: str,
 ) -> DataFrame:
-    """Count all that `strings_of` finds in the `text` column, and summarise shard by shard.
+    """Add up the strings and counts that `tallies_of` finds in `columns`, and summarise by shard.
 
     `summary_of` gets a shard's distinct strings with their counts in the whole corpus, and yields
     columns of `schema`. Every string is in exactly one shard. An empty corpus gives no rows.
@@ -44,8 +45,7 @@ def summarise_counts(
     pending = PENDING_COUNTS
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = (strings for batch in batches for strings in strings_of(batch["text"]))
-        tallies = (_tally(*strings.value_counts().flatten()) for strings in found)
+        tallies = (_tally(*found) for batch in batches for found in tallies_of(batch))
         for some in _runs(tallies, pending):
             yield build_parcels(_packed(_added(some), shards))
 
@@ -55,7 +55,7 @@ def summarise_counts(
             total = _added([total, *some])
         yield from map(build_summary, summary_of(total["string"], total["n"].to_numpy()))
 
-    parcels = spread(docs.select("text")).mapInArrow(send, _PARCEL_SCHEMA)
+    parcels = spread(docs.select(*columns)).mapInArrow(send, _PARCEL_SCHEMA)
     return parcels.groupBy("shard").applyInArrow(receive, schema)
 
 

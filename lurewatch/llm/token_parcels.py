@@ -1,7 +1,7 @@
 """A corpus as parcels of encoded texts, which depend on the texts but not on how they are stored.
 
-Documents are dealt into parcels by a hash of their id and text. The one shuffle that gathers a
-parcel's texts also brings it the counts of its rare tokens. It is then encoded once, as one row.
+Documents are dealt into parcels by a hash of their id and text. Each parcel is cut into tokens
+once, and becomes one row. Counting and looking up then need only its different tokens.
 """
 
 from collections.abc import Iterable, Iterator
@@ -11,16 +11,31 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lurewatch.llm.arrays import unflatten
+from lurewatch.llm.arrays import offsets_of, squeeze, unflatten, unsqueeze
 from lurewatch.llm.documents import texts_by_id
-from lurewatch.llm.vocabulary import ENCODED_TYPES, Encoded, Vocabulary
-from lurewatch.llm.workers import map_texts, row_builder
+from lurewatch.llm.vocabulary import (
+    ENCODED_TYPES,
+    TALLY_COLUMNS,
+    Encoded,
+    Vocabulary,
+    cut_texts,
+    leaves_of,
+    open_tallies,
+    stored_tally,
+)
+from lurewatch.llm.workers import row_builder, ship_package
+from lurewatch.sources.scratch import materialize, release_shuffles
 
 # A parcel holds at most about this much text, which is some half a million tokens.
 PARCEL_BYTES = 3 * 2**20
 
-_FIELDS = ", ".join(f"{name} binary" for name in Encoded._fields)
-_SCHEMA = f"parcel long, doc_ids array<long>, {_FIELDS}"
+# Unlisted tokens are looked up in one shard of the vocabulary for this many parcels.
+PARCELS_PER_SHARD = 16
+
+# A slot names a token by its parcel, and in this many low bits by its place there.
+_PLACE_BITS = 32
+
+_KEPT = ["parcel", "doc_ids", *Encoded._fields[:2]]
 
 
 def count_parcels(docs: DataFrame, multiple_of: int = 1) -> int:
@@ -29,28 +44,43 @@ def count_parcels(docs: DataFrame, multiple_of: int = 1) -> int:
     return (n_bytes // (PARCEL_BYTES * multiple_of) + 1) * multiple_of
 
 
-def pack_parcels(docs: DataFrame, vocabulary: Vocabulary, n_parcels: int) -> DataFrame:
-    """One row for each `parcel` that has a document. `open_parcels` reads them."""
+def cut_parcels(docs: DataFrame, n_parcels: int) -> DataFrame:
+    """One stored row for each `parcel` that has a document, with its texts cut into tokens."""
+    ship_package(docs.sparkSession)
     texts = texts_by_id(docs).withColumn("lot", F.xxhash64("doc_id", "text"))
     texts = texts.withColumn("parcel", F.pmod("lot", F.lit(n_parcels)))
-    wanted = map_texts(
-        texts.select("parcel", "text"),
-        lambda batch: (batch["parcel"], vocabulary.rare_keys(batch["text"])),
-        "parcel long, keys array<long>",
-    )
-    wanted = wanted.select("parcel", F.explode("keys").alias("key"))
-    rare = wanted.join(vocabulary.by_key().hint("shuffle_hash"), "key")
-    build = row_builder(_SCHEMA)
-
-    def pack(some: pa.Table, counts: pa.Table) -> pa.Table:
+    schema = _schema(TALLY_COLUMNS)
+    build = row_builder(schema)
+
+    def cut(some: pa.Table) -> pa.Table:
         pa.default_memory_pool().release_unused()
         some = some.sort_by("lot")
-        encoded = vocabulary.encode(some["text"].combine_chunks(), counts)
+        per_text, codes, tokens = cut_texts(some["text"].combine_chunks())
         doc_ids = pa.ListArray.from_arrays([0, len(some)], some["doc_id"].combine_chunks())
-        fields = (unflatten(field, np.array([0, len(field)])) for field in encoded)
-        return pa.table(build([some["parcel"][:1].combine_chunks(), doc_ids, *fields]))
+        fields = squeeze(per_text), squeeze(codes), *stored_tally(codes, tokens)
+        parcel = some["parcel"][:1].combine_chunks()
+        return pa.table(build([parcel, doc_ids, *([field] for field in fields)]))
+
+    parcels = materialize(texts.groupBy("parcel").applyInArrow(cut, schema), "cut-parcels")
+    release_shuffles(docs.sparkSession)
+    return parcels
+
 
-    return texts.groupBy("parcel").cogroup(rare.groupBy("parcel")).applyInArrow(pack, _SCHEMA)
+def pack_parcels(cut: DataFrame, vocabulary: Vocabulary, n_parcels: int) -> DataFrame:
+    """Encode the rows of `cut_parcels` by a vocabulary. `open_parcels` reads them."""
+    found = _unlisted_leaves(cut, vocabulary, 1 + n_parcels // PARCELS_PER_SHARD)
+    schema = _schema(Encoded._fields[2:])
+    build = row_builder(schema)
+
+    def pack(parcel: pa.Table, bundles: pa.Table) -> pa.Table:
+        pa.default_memory_pool().release_unused()
+        [(tokens, _)] = open_tallies(parcel)
+        places = _numbers(bundles["slots"]) & 2**_PLACE_BITS - 1
+        described = vocabulary.describe(tokens, places, _numbers(bundles["leaves"]))
+        kept = (parcel[name].combine_chunks() for name in _KEPT)
+        return pa.table(build([*kept, *([squeeze(field)] for field in described)]))
+
+    return cut.groupBy("parcel").cogroup(found.groupBy("parcel")).applyInArrow(pack, schema)
 
 
 def open_parcels(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, Encoded]]:
@@ -59,5 +89,50 @@ def open_parcels(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array,
     pa.default_memory_pool().release_unused()
     for batch in batches:
         for doc_ids, *fields in zip(batch["doc_ids"], *batch.select(Encoded._fields), strict=True):
-            buffers = (field.as_buffer() for field in fields)
-            yield doc_ids.values, Encoded(*map(np.frombuffer, buffers, ENCODED_TYPES))
+            yield doc_ids.values, Encoded(*map(unsqueeze, fields, ENCODED_TYPES))
+
+
+def _schema(added: Iterable[str]) -> str:
+    fields = ", ".join(f"{name} binary" for name in (*_KEPT[2:], *added))
+    return f"parcel long, doc_ids array<long>, {fields}"
+
+
+def _unlisted_leaves(cut: DataFrame, vocabulary: Vocabulary, shards: int) -> DataFrame:
+    """Rows of a `parcel` with the `slots` of some of its unlisted tokens, and their `leaves`.
+
+    A parcel has tens of thousands of them, and Spark's work goes by rows. Their keys therefore
+    travel in bundles, to the shard of the vocabulary that holds them and back. A parcel asks for
+    a key once, however often its texts use it.
+    """
+    questions = "shard long, keys binary, slots binary"
+    answers = "parcel long, slots binary, leaves binary"
+    build_questions, build_answers = row_builder(questions), row_builder(answers)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parcels = batch["parcel"].to_pylist()
+            for parcel, (tokens, _) in zip(parcels, open_tallies(batch), strict=True):
+                places, keys = vocabulary.unlisted(tokens)
+                yield build_questions(_bundled(keys % shards, keys, parcel << _PLACE_BITS | places))
+
+    def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
+        slots, leaves = _numbers(asked["slots"]), leaves_of(_numbers(asked["keys"]), known)
+        return pa.table(build_answers(_bundled(slots >> _PLACE_BITS, slots, leaves)))
+
+    asked = cut.select("parcel", *TALLY_COLUMNS).mapInArrow(ask, questions)
+    known = vocabulary.by_key().withColumn("shard", F.pmod("key", F.lit(shards)))
+    return asked.groupBy("shard").cogroup(known.groupBy("shard")).applyInArrow(answer, answers)
+
+
+def _bundled(groups: np.ndarray, *columns: np.ndarray) -> tuple:
+    """The groups that occur, and for each column of 64-bit integers a binary value per group."""
+    order = np.argsort(groups.astype(np.min_scalar_type(groups.max(initial=0))), kind="stable")
+    sizes = np.bincount(groups)
+    present = np.flatnonzero(sizes)
+    bounds = offsets_of(sizes[present])
+    return present, *(unflatten(column.take(order), bounds) for column in columns)
+
+
+def _numbers(bundles: pa.ChunkedArray) -> np.ndarray:
+    """The integers of some values from `_bundled`, laid end to end."""
+    return np.frombuffer(b"".join(bundles.to_pylist()), np.int64)

@@ -49,15 +49,34 @@ class Paths(NamedTuple):
         """The paths of the tokens at some places."""
         return Paths(self.firsts.take(tokens), self.lengths.take(tokens), self.turns)
 
+    def order(self) -> np.ndarray:
+        """The tokens' places by the length of their paths, and then by where those are stored."""
+        bits = len(self.firsts).bit_length()
+        # Paths whose turns share cache lines need no order, so there is always room for the place.
+        spare = max(4, len(self.turns).bit_length() + bits - 55)
+        keys = self.lengths.astype(np.int64) << 55 | self.firsts >> spare << bits
+        return np.sort(keys | np.arange(len(keys))) & 2**bits - 1
+
     def of(self, chosen: slice) -> Turns:
         """The turns of the chosen tokens, which become the examples from 0 on."""
-        lengths = self.lengths[chosen].astype(np.intp)
-        examples = np.repeat(np.arange(len(lengths)), lengths)
-        places = (self.firsts[chosen] - offsets_of(lengths)[:-1]).take(examples)
+        firsts, lengths = self.firsts[chosen], self.lengths[chosen].astype(np.intp)
+        examples = np.arange(len(lengths)).repeat(lengths)
+        places = (firsts + lengths - lengths.cumsum()).take(examples)
         places += np.arange(len(examples))
+        # A turn of each cache line goes first, so that the processor waits for many lines at once.
+        self.turns.take(places[::8])
+        return self._turns_at(places, examples)
+
+    def grid_of(self, chosen: slice) -> Turns:
+        """`of` for tokens whose paths are equally long, with a row per depth."""
+        firsts = self.firsts[chosen]
+        places = firsts + np.arange(self.lengths[chosen][0])[:, None]
+        return self._turns_at(places, np.broadcast_to(np.arange(len(firsts)), places.shape))
+
+    def _turns_at(self, places: np.ndarray, examples: np.ndarray) -> Turns:
         turns = self.turns.take(places).view(_TURN)
         branches = turns["branch"].copy()
-        sides = 2 * (branches & 1).astype(np.float32) - 1
+        sides = (2 * (branches.view(np.int32) & 1) - 1).astype(np.float32)
         return Turns(examples, branches >> 1, sides, turns["log_odds"].copy())
 
 
@@ -82,9 +101,11 @@ class TokenTree:
             lengths[first.compress(is_last)] = depth
             levels.append((turns, (end - first).astype(np.int32)))
         firsts = offsets_of(lengths)
-        table = np.empty(firsts[-1], np.uint64)
+        table, places, left = np.empty(firsts[-1], np.uint64), firsts[:-1], lengths
         for depth, (turns, walkers) in enumerate(levels):
-            table[depth:][firsts[:-1].compress(lengths > depth)] = turns.repeat(walkers)
+            if not (goes_on := left > depth).all():
+                places, left = places.compress(goes_on), left.compress(goes_on)
+            table[depth:][places] = turns.repeat(walkers)
         return Paths(firsts.take(codes), lengths.take(codes), table)
 
     def _levels(self, leaves: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
@@ -95,7 +116,7 @@ class TokenTree:
         """
         edges = np.stack([self.class_starts[:-1], self.class_starts[1:]]).astype(float)
         before = np.interp(edges, self.run_starts, self.before_runs)
-        leaves = leaves.astype(float)
+        leaves, numbers = leaves.astype(float), np.arange(len(leaves), dtype=float)
         below = np.searchsorted(leaves, edges)
         forked = np.flatnonzero((edges[1] - edges[0] > 1) & (below[1] > below[0]))
         while len(forked):
@@ -109,7 +130,9 @@ class TokenTree:
             turns["branch"][:, 0], turns["branch"][:, 1] = left, left + 1
             turns["log_odds"][:, 0], turns["log_odds"][:, 1] = -log_odds, log_odds
             edges, before = _halves(edges, fork), _halves(before, middle)
-            below = _halves(below, np.searchsorted(leaves, fork))
+            # This is `searchsorted`, but `interp` begins each search where the last one ended.
+            on_left = np.ceil(np.interp(fork, leaves, numbers, right=len(leaves)))
+            below = _halves(below, on_left)
             is_taken, is_wide = below[1] > below[0], edges[1] - edges[0] > 1
             yield below, is_taken & ~is_wide, turns.view(np.uint64).ravel()
             forked = np.flatnonzero(is_taken & is_wide)

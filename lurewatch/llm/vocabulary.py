@@ -2,7 +2,7 @@
 
 Tokens end at white space, full stops and commas stand alone, and case is kept. Every token of the
 corpus keeps its count in a Spark table. The most frequent ones are also listed in each task, and
-the rare ones are joined to the texts that hold them by a key, their 64-bit hash. Tokens without a
+the others are joined to the texts that hold them by a key, their 64-bit hash. Tokens without a
 count share the weight of one more occurrence, according to a byte-bigram model of their spelling.
 """
 
@@ -18,7 +18,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from lurewatch.llm.arrays import as_bytes, flatten, fragments, offsets_of, unflatten
+from lurewatch.llm.arrays import (
+    as_bytes,
+    flatten,
+    fragments,
+    offsets_of,
+    squeeze,
+    unflatten,
+    unsqueeze,
+)
 from lurewatch.llm.tallies import hashes_of, summarise_counts
 from lurewatch.llm.token_tree import Paths, TokenTree, grow_tree
 from lurewatch.sources.scratch import discard, materialize
@@ -35,9 +43,12 @@ HASHED_INPUTS = 2**16
 OUTSIDE = OWN_INPUTS + HASHED_INPUTS
 N_INPUTS = OUTSIDE + 1
 
-# Longer tokens are listed by their key only, which bounds the size of the list.
+# Longer tokens are never listed, which bounds the size of the list.
 MAX_LISTED_BYTES = 64
 
+# The binary columns in which `stored_tally` keeps different tokens and their counts.
+TALLY_COLUMNS = ("spellings", "lengths", "counts")
+
 # The seed of Spark's `xxhash64`.
 _KEY_SEED = 42
 
@@ -79,7 +90,6 @@ class Vocabulary:
     log_unlisted: float
     log_byte_pairs: np.ndarray
     log_classes: np.ndarray
-    listed_long: pa.Table
 
     def __getstate__(self) -> dict:
         """Tasks get all but the table, whose rows reach them by a join."""
@@ -87,33 +97,12 @@ class Vocabulary:
 
     def by_key(self) -> DataFrame:
         """The `key` and `leaf` of every counted token. The tree knows a leaf's count."""
-        return _keyed(self.table)
-
-    def rare_keys(self, texts: pa.Array) -> pa.ListArray:
-        """The keys of each text's different tokens that are not listed.
-
-        None of them is commoner than any listed token, so no key is hot in a join.
-        """
-        per_text, tokens = _all_tokens(texts)
-        unlisted = np.flatnonzero(_places(tokens, self.listed) < 0)
-        coded = pa.array(_keys(tokens.take(unlisted))).dictionary_encode()
-        codes, keys = coded.indices.to_numpy(), coded.dictionary.to_numpy()
-        is_rare = ~np.isin(keys, self.listed_long["key"].to_numpy())
-        rare_per_text = np.diff(np.searchsorted(unlisted, offsets_of(per_text)))
-        uses = np.repeat(np.arange(len(texts)), rare_per_text) << 32 | codes
-        uses = np.sort(uses[is_rare[codes]])
-        uses = uses[np.diff(uses, prepend=-1) > 0]
-        sizes = np.bincount(uses >> 32, minlength=len(texts))
-        return pa.ListArray.from_arrays(offsets_of(sizes), keys[uses % 2**32])
-
-    def encode(self, texts: pa.Array, rare: pa.Table) -> Encoded:
-        """Cut texts into tokens and look them up. `rare` has the `by_key` rows that they need."""
-        per_text, tokens = _all_tokens(texts)
-        coded = tokens.dictionary_encode()
-        codes, tokens = coded.indices.to_numpy(), coded.dictionary
-        rare = rare.select(self.listed_long.column_names).cast(self.listed_long.schema)
-        described = self._describe(tokens, pa.concat_tables([rare, self.listed_long]))
-        return Encoded(*map(np.asarray, (per_text, codes, *described), ENCODED_TYPES))
+        return self.table.select(F.xxhash64("token").alias("key"), "leaf")
+
+    def unlisted(self, tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The places of the tokens that are not listed, and their keys."""
+        places = np.flatnonzero(_places(tokens, self.listed) < 0)
+        return places, _keys(tokens.take(places))
 
     def expand(self, encoded: Encoded) -> Tokens:
         """Spell out encoded texts token by token."""
@@ -123,16 +112,19 @@ class Vocabulary:
 
     def read(self, texts: pa.Array) -> Tokens:
         """The tokens of a few texts that are at hand. Spark is asked for their rare ones."""
-        keys = pa.table({"key": self.rare_keys(texts).flatten()})
-        rare = self.by_key().join(self.table.sparkSession.createDataFrame(keys), "key", "semi")
-        return self.expand(self.encode(texts, rare.toArrow()))
-
-    def _describe(self, tokens: pa.Array, rare: pa.Table) -> tuple[np.ndarray, ...]:
+        per_text, codes, tokens = cut_texts(texts)
+        places, keys = self.unlisted(tokens)
+        wanted = self.table.sparkSession.createDataFrame(pa.table({"key": keys}))
+        found = leaves_of(keys, self.by_key().join(wanted, "key", "semi").toArrow())
+        return self.expand(Encoded(per_text, codes, *self.describe(tokens, places, found)))
+
+    def describe(
+        self, tokens: pa.Array, unlisted: np.ndarray, their_leaves: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
+        """The last four arrays of `Encoded`, given the places and leaves of the unlisted tokens."""
         ranks = _places(tokens, self.listed)
-        unlisted = np.flatnonzero(ranks < 0)
-        rows = _places(pa.array(_keys(tokens.take(unlisted))), rare["key"])
         leaves = np.full(len(tokens), -1)
-        leaves[unlisted[rows >= 0]] = rare["leaf"].to_numpy()[rows[rows >= 0]]
+        leaves[unlisted] = their_leaves
         leaves[ranks >= 0] = self.listed_leaves[ranks[ranks >= 0]]
         pairs, offsets = _byte_pairs(tokens.filter(leaves < 0))
         log_share = np.empty(len(tokens))
@@ -142,12 +134,18 @@ class Vocabulary:
         hashed = OWN_INPUTS + (hashes_of(tokens) % HASHED_INPUTS).astype(np.int32)
         inputs = np.where((ranks >= 0) & (ranks < OWN_INPUTS), ranks, hashed)
         classes = _classes(tokens, ranks)
-        return inputs, classes, (log_share - self.log_classes[classes]).astype(np.float32), leaves
+        described = inputs, classes, log_share - self.log_classes[classes], leaves
+        return tuple(map(np.asarray, described, ENCODED_TYPES[2:]))
 
 
 def fit_vocabulary(docs: DataFrame, size: int) -> Vocabulary:
-    """Count every token of every `text`, list the `size` commonest, and learn to spell new ones."""
-    summaries = summarise_counts(docs, _tokens_in, _summary, "token binary, pair long, n long")
+    """Count every token of every `text`, list the `size` commonest, and learn to spell new ones.
+
+    Texts that are already cut come with the `TALLY_COLUMNS` in place of `text`.
+    """
+    is_cut = set(TALLY_COLUMNS) <= set(docs.columns)
+    source = (TALLY_COLUMNS, open_tallies) if is_cut else (["text"], _text_tallies)
+    summaries = summarise_counts(docs, *source, _summary, "token binary, pair long, n long")
     summaries = materialize(summaries, "token-counts")
     counts = summaries.where("token IS NOT NULL").select("token", "n")
     own = _commonest(counts, min(size, OWN_CLASSES))["token"].to_pylist()
@@ -155,7 +153,6 @@ def fit_vocabulary(docs: DataFrame, size: int) -> Vocabulary:
     top = _commonest(table, size)
     listed = top["token"].combine_chunks().cast(pa.large_binary())
     listed_counts = top["n"].to_numpy()
-    long = table.where(F.length("token") > MAX_LISTED_BYTES).orderBy(F.desc("n"), "leaf")
 
     all_pairs = summaries.where("pair IS NOT NULL").groupBy("pair").sum("n")
     pair, count = (column.to_numpy() for column in all_pairs.toArrow().columns)
@@ -179,7 +176,6 @@ def fit_vocabulary(docs: DataFrame, size: int) -> Vocabulary:
         log_unlisted=np.log(unlisted_by_last_byte.sum() / total),
         log_byte_pairs=np.log(pairs / pairs.sum(axis=1, keepdims=True)).ravel(),
         log_classes=np.log(np.maximum(by_class / total, 1e-20)),
-        listed_long=_keyed(long.limit(size)).toArrow(),
     )
 
 
@@ -197,26 +193,41 @@ def split_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return unflatten(data, bounds).take(pieces), per_text
 
 
-def _all_tokens(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
-    """How many tokens each text has, and all of them. Long texts are split piece by piece."""
+def cut_texts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Each text's number of tokens, each token's place among the different ones, and those."""
     per_text, pieces = np.zeros(len(texts), np.int64), [pa.array([], pa.large_binary())]
     for rows, batch in fragments(texts):
         tokens, counts = split_tokens(batch)
         per_text[rows] += counts
         pieces.append(tokens)
-    return per_text, pa.concat_arrays(pieces)
+    coded = pa.concat_arrays(pieces).dictionary_encode()
+    return per_text, coded.indices.to_numpy(), coded.dictionary
+
+
+def stored_tally(codes: np.ndarray, tokens: pa.Array) -> tuple[bytes, ...]:
+    """The values of the `TALLY_COLUMNS` for what `cut_texts` returned."""
+    data, offsets = flatten(tokens)
+    return squeeze(data), squeeze(np.diff(offsets)), squeeze(np.bincount(codes))
+
+
+def open_tallies(rows: pa.RecordBatch | pa.Table) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """The different tokens and their counts, for each row with the `TALLY_COLUMNS`."""
+    for spellings, lengths, counts in zip(*(rows[name] for name in TALLY_COLUMNS), strict=True):
+        offsets = offsets_of(unsqueeze(lengths, np.int64))
+        yield unflatten(unsqueeze(spellings, np.uint8), offsets), unsqueeze(counts, np.int64)
+
+
+def leaves_of(keys: np.ndarray, known: pa.Table) -> np.ndarray:
+    """The leaf of each key among some rows of `Vocabulary.by_key`, or -1."""
+    return np.append(known["leaf"].to_numpy(), -1).take(_places(pa.array(keys), known["key"]))
 
 
 def _keys(tokens: pa.Array) -> np.ndarray:
-    """The key that `_keyed` gives each token."""
+    """The key that `Vocabulary.by_key` gives each token."""
     keys = map(xxh64_intdigest, as_bytes(tokens), repeat(_KEY_SEED))
     return np.fromiter(keys, np.uint64, len(tokens)).view(np.int64)
 
 
-def _keyed(table: DataFrame) -> DataFrame:
-    return table.select(F.xxhash64("token").alias("key"), "leaf")
-
-
 def _commonest(table: DataFrame, size: int) -> pa.Table:
     short = table.where(F.length("token") <= MAX_LISTED_BYTES)
     return short.orderBy(F.desc("n"), "token").limit(size).toArrow()
@@ -253,8 +264,8 @@ def _weighted_pairs(tokens: pa.Array, counts: np.ndarray) -> np.ndarray:
     return np.bincount(pairs, np.repeat(counts, np.diff(offsets)), 2**16)
 
 
-def _tokens_in(texts: pa.Array) -> Iterator[pa.Array]:
-    return (split_tokens(batch)[0] for _, batch in fragments(texts))
+def _text_tallies(rows: pa.RecordBatch) -> Iterator[list[pa.Array]]:
+    return (split_tokens(some)[0].value_counts().flatten() for _, some in fragments(rows["text"]))
 
 
 def _summary(tokens: pa.Array, counts: np.ndarray) -> Iterator[tuple]:

@@ -6,6 +6,7 @@ from itertools import accumulate, pairwise
 from math import prod
 
 import numpy as np
+import pyarrow as pa
 
 from lurewatch.llm.token_tree import NO_TURNS, Turns
 
@@ -13,10 +14,11 @@ from lurewatch.llm.token_tree import NO_TURNS, Turns
 _SAFE_LOGIT = 30
 
 # Turns and rows of weights are taken in tiles, whose scratch arrays stay in the processor's cache.
-TURNS_PER_TILE = 4096
-ROWS_PER_TILE = 2048
+TURNS_PER_TILE = 9216
+ROWS_PER_TILE = 4096
 
-_CACHE_LINE_BYTES = 64
+# BLAS multiplies this many examples at a time where they lie, and copies larger matrices first.
+EXAMPLES_PER_TILE = 64
 
 
 @dataclass(frozen=True)
@@ -59,16 +61,19 @@ class WindowNetwork:
     ) -> np.ndarray:
         """For each row of input ids, the log-probability of the given class.
 
-        With `turns`, it includes what the context adds to the token's log-share of its class.
+        With `turns`, it includes what the context adds to the token's log-share of its class. They
+        may be a grid with a column per example, which is faster.
         """
         embeddings, forks, mixing, hidden_bias, readout, projection = self._layers(weights)
         _, hidden = _activations(contexts, embeddings, mixing, hidden_bias)
-        _, totals, chosen = _softmax_terms(readout, hidden, classes)
-        log_odds = np.empty(len(turns.forks), weights.dtype)
-        for tile, *_, shifted in _fork_terms(forks, projection, hidden, turns):
-            log_odds[tile] = shifted
-        gains = _log_sigmoid(log_odds) - _log_sigmoid(turns.log_odds)
-        return chosen - np.log(totals) + np.bincount(turns.examples, gains, len(classes))
+        odds, chosen = _softmax_terms(readout, hidden, classes)
+        scores = chosen - np.log(_column_sums(odds)[: len(classes)])
+        rows, gains = _fork_rows(forks, turns.forks), np.empty(turns.forks.shape)
+        for tile, *_, log_odds in _fork_terms(forks, rows, projection, hidden, turns):
+            gains[tile] = _log_sigmoid(log_odds) - _log_sigmoid(turns.log_odds[tile])
+        if gains.ndim == 2:
+            return scores + gains.sum(axis=0)
+        return scores + np.bincount(turns.examples, gains, len(classes))
 
     def gradient(self, weights: np.ndarray, *batch) -> np.ndarray:
         """The gradient of the mean negative log-probability."""
@@ -91,36 +96,38 @@ class WindowNetwork:
         used_forks, fork_codes = _distinct(_fork_rows(forks, turns.forks), len(forks))
         first, end = len(embeddings) + len(forks), len(weights) // self.embedding_size
         used = np.concatenate([used_inputs, len(embeddings) + used_forks, np.arange(first, end)])
-        slopes = np.zeros((len(used), self.embedding_size), weights.dtype)
+        slopes = _aligned_zeros((len(used), self.embedding_size), weights.dtype)
         fork_slopes = slopes[len(used_inputs) :]
 
-        projected_errors = np.zeros((len(classes), self.embedding_size), weights.dtype)
-        for tile, vectors, projected, log_odds in _fork_terms(forks, projection, hidden, turns):
-            turn_errors = turns.sides[tile] * (np.tanh(log_odds / 2) - 1) / (2 * len(classes))
-            turn_errors = turn_errors.repeat(self.embedding_size).reshape(vectors.shape)
+        size, width = len(classes), hidden.shape[1]
+        projected_errors = _aligned_zeros((width, self.embedding_size), weights.dtype)
+        terms = _fork_terms(forks.take(used_forks, axis=0), fork_codes, projection, hidden, turns)
+        for tile, vectors, projected, log_odds in terms:
+            turn_errors = turns.sides[tile] * (np.tanh(log_odds * 0.5) - 1) / (2 * size)
+            turn_errors = _as_rows(turn_errors, self.embedding_size)
             vectors *= turn_errors
             projected *= turn_errors
             _add_rows(projected_errors, turns.examples[tile], vectors)
             _add_rows(fork_slopes, fork_codes[tile], projected)
+        projection_slopes = projected_errors[:size].T @ hidden[:, :size].T
 
-        errors, totals, _ = _softmax_terms(readout, hidden, classes)
-        errors[classes, np.arange(len(classes))] -= totals
+        errors, _ = _softmax_terms(readout, hidden, classes)
+        totals = _column_sums(errors[:, :size])
+        errors.ravel()[_own_places(classes, width)] -= totals
         # The errors are left unnormalised. Their scale goes on the smaller hidden layer instead.
-        scale = 1 / (totals * len(classes))
-        readout_slopes = errors @ (hidden * scale).T
-        hidden_errors = readout[:, :-1].T @ errors
+        scale = np.zeros(width, weights.dtype)
+        scale[:size] = 1 / (totals * size)
+        hidden_errors = _times(readout[:, :-1].T, errors)
         hidden_errors *= scale
-        hidden_errors += projection[:, :-1].T @ projected_errors.T
+        hidden_errors += _times(projection[:, :-1].T, projected_errors.T.copy())
         hidden_errors *= hidden[:-1] > 0
-        input_errors = (hidden_errors.T @ mixing).reshape(-1, self.embedding_size)
-        _add_rows(slopes, input_codes, input_errors)
-
-        dense = (
-            hidden_errors @ inputs,
-            hidden_errors.sum(axis=1),
-            readout_slopes,
-            projected_errors.T @ hidden.T,
-        )
+        hidden *= scale
+        readout_slopes = errors[:, :size] @ hidden[:, :size].T
+        input_errors = (_tiled(hidden_errors).mT @ mixing).reshape(-1, self.embedding_size)
+        _add_rows(slopes, input_codes, input_errors[: len(input_codes)])
+
+        hidden_errors = hidden_errors[:, :size]
+        dense = hidden_errors @ inputs, hidden_errors.sum(axis=1), readout_slopes, projection_slopes
         dense = np.concatenate(dense, None)
         fork_slopes[len(used_forks) :].ravel()[: len(dense)] = dense
         return used, slopes
@@ -145,29 +152,57 @@ class WindowNetwork:
 def _activations(
     contexts: np.ndarray, embeddings: np.ndarray, mixing: np.ndarray, hidden_bias: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The inputs with a row per example, and the hidden layer with a column that ends in a 1."""
-    inputs = embeddings.take(contexts, axis=0).reshape(len(contexts), -1)
-    hidden = np.empty((len(mixing) + 1, len(contexts)), inputs.dtype)
-    units = np.matmul(mixing, inputs.T, out=hidden[:-1])
+    """The inputs with a row per example, and the hidden layer with a column that ends in a 1.
+
+    Columns of zeros fill the layer up to an odd number of tiles. With a power of two as their
+    length, all rows would compete for the same few places in the processor's cache.
+    """
+    size = len(contexts)
+    inputs = embeddings.take(contexts, axis=0).reshape(size, -1)
+    width = (-(-size // EXAMPLES_PER_TILE) | 1) * EXAMPLES_PER_TILE
+    hidden = _aligned((len(mixing) + 1, width), inputs.dtype)
+    units = hidden[:-1]
+    np.matmul(mixing, inputs.T, out=units[:, :size])
+    units[:, size:] = -hidden_bias
     units += hidden_bias
-    np.maximum(units, np.zeros_like(units[0]), out=units)
-    hidden[-1] = 1
+    np.maximum(units, np.zeros(width, units.dtype), out=units)
+    hidden[-1, :size], hidden[-1, size:] = 1, 0
     return inputs, hidden
 
 
 def _softmax_terms(
     readout: np.ndarray, hidden: np.ndarray, classes: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The exponentials of all logits, each example's sum of them, and its own class's logit."""
-    logits = readout @ hidden
-    own = classes, np.arange(len(classes))
-    chosen = logits[own]
+) -> tuple[np.ndarray, np.ndarray]:
+    """The exponentials of all logits, and the logit of each example's own class."""
+    logits = _times(readout, hidden)
+    own = _own_places(classes, hidden.shape[1])
+    chosen = logits.take(own)
     # A shift changes no probability, so its two passes are made only when the range calls for it.
     if logits.max() > _SAFE_LOGIT or chosen.min() < -_SAFE_LOGIT:
         logits -= logits.max(axis=0)
-        chosen = logits[own]
-    np.exp(logits, out=logits)
-    return logits, np.ones_like(logits[:, 0]) @ logits, chosen
+        chosen = logits.take(own)
+    return np.exp(logits, out=logits), chosen
+
+
+def _column_sums(matrix: np.ndarray) -> np.ndarray:
+    return np.ones(len(matrix), matrix.dtype) @ matrix
+
+
+def _own_places(classes: np.ndarray, width: int) -> np.ndarray:
+    """Where each example's class lies in a flat matrix with a row per class."""
+    return classes.astype(np.intp) * width + np.arange(len(classes))
+
+
+def _tiled(columns: np.ndarray) -> np.ndarray:
+    """A view of a matrix with a column per example as a stack of narrow ones."""
+    return columns.reshape(len(columns), -1, EXAMPLES_PER_TILE).swapaxes(0, 1)
+
+
+def _times(matrix: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """`matrix @ columns`, tile by tile."""
+    product = _aligned((len(matrix), columns.shape[1]), columns.dtype)
+    np.matmul(matrix, _tiled(columns), out=_tiled(product))
+    return product
 
 
 def _tiles(length: int, size: int) -> Iterator[slice]:
@@ -175,24 +210,43 @@ def _tiles(length: int, size: int) -> Iterator[slice]:
 
 
 def _fork_rows(forks: np.ndarray, numbers: np.ndarray) -> np.ndarray:
-    """The row of each fork. NumPy divides in bulk, but takes remainders one by one."""
-    return numbers - numbers // len(forks) * len(forks)
+    """The row of each fork. NumPy masks bits in bulk, but takes remainders one by one."""
+    return numbers & len(forks) - 1 if len(forks).bit_count() == 1 else numbers % len(forks)
 
 
 def _fork_terms(
-    forks: np.ndarray, projection: np.ndarray, hidden: np.ndarray, turns: Turns
+    forks: np.ndarray, rows: np.ndarray, projection: np.ndarray, hidden: np.ndarray, turns: Turns
 ) -> Iterator[tuple]:
-    """Tiles of turns, with each one's fork vector, projected context and shifted odds."""
+    """Tiles of turns, with each one's row of `forks`, projected context and shifted odds."""
     by_example = hidden.T @ projection.T
-    for tile in _tiles(len(turns.forks), TURNS_PER_TILE):
-        vectors = forks.take(_fork_rows(forks, turns.forks[tile]), axis=0)
-        projected = by_example.take(turns.examples[tile], axis=0)
-        shifts = np.einsum("ij,ij->i", vectors, projected)
-        yield tile, vectors, projected, turns.log_odds[tile] + turns.sides[tile] * shifts
+    is_grid, width = rows.ndim == 2, prod(rows.shape[1:])
+    for tile in _tiles(len(rows), -(-TURNS_PER_TILE // width)):
+        vectors = forks.take(rows[tile], axis=0)
+        projected = by_example[:width] if is_grid else by_example.take(turns.examples[tile], axis=0)
+        shifts = _row_sums(vectors * projected)
+        shifts *= turns.sides[tile]
+        yield tile, vectors, projected, turns.log_odds[tile] + shifts
+
+
+def _row_sums(rows: np.ndarray) -> np.ndarray:
+    """Sums along the last axis. NumPy is slow on short ones, so eight terms are added in pairs."""
+    if rows.shape[-1] != 8:
+        return rows.sum(axis=-1)
+    pairs = rows.view(np.promote_types(rows.dtype, np.complex64))
+    left, right = pairs[..., 0] + pairs[..., 2], pairs[..., 1] + pairs[..., 3]
+    return (left.real + left.imag) + (right.real + right.imag)
+
+
+def _as_rows(values: np.ndarray, width: int) -> np.ndarray:
+    """A row full of each value. BLAS writes them faster than `repeat`, which copies one by one."""
+    columns, picker = np.zeros((2, len(values)), values.dtype), np.zeros((2, width), values.dtype)
+    columns[0], picker[0] = values, 1
+    return columns.T @ picker
 
 
 def _log_sigmoid(values: np.ndarray) -> np.ndarray:
-    return np.minimum(values, 0) - np.log(1 + np.exp(-np.abs(values)))
+    below = np.minimum(values, np.zeros(values.shape, values.dtype))
+    return below - np.log(1 + np.exp(-np.abs(values)))
 
 
 def _add_rows(sums: np.ndarray, ids: np.ndarray, rows: np.ndarray) -> None:
@@ -203,6 +257,12 @@ def _add_rows(sums: np.ndarray, ids: np.ndarray, rows: np.ndarray) -> None:
         np.add.at(sums[:, column], ids, rows[:, column])
 
 
+def _put_rows(table: np.ndarray, ids: np.ndarray, rows: np.ndarray) -> None:
+    """Store rows under their ids. With a whole row as one item, that is a single copy each."""
+    item = f"V{rows.shape[1] * rows.itemsize}"
+    table.view(item).put(ids, rows.view(item))
+
+
 def _distinct(rows: np.ndarray, n_rows: int) -> tuple[np.ndarray, np.ndarray]:
     """The different ones of some row numbers in ascending order, and each one's place there."""
     ordered, is_new = rows.astype(np.int32), np.ones(len(rows), bool)
@@ -214,36 +274,42 @@ def _distinct(rows: np.ndarray, n_rows: int) -> tuple[np.ndarray, np.ndarray]:
     return used, codes.take(rows).astype(np.intp)
 
 
-def _aligned_zeros(size: int, kind: np.dtype) -> np.ndarray:
-    """Zeros that begin at a cache line, so that no row of weights straddles two."""
-    space = np.zeros(size * kind.itemsize + _CACHE_LINE_BYTES, np.uint8)
-    return space[-space.ctypes.data % _CACHE_LINE_BYTES :][: size * kind.itemsize].view(kind)
+def _aligned(shape: tuple[int, ...], kind: np.dtype) -> np.ndarray:
+    """An empty array that begins at a cache line, as Arrow's buffers do."""
+    return np.ndarray(shape, kind, pa.allocate_buffer(prod(shape) * kind.itemsize))
+
+
+def _aligned_zeros(shape: tuple[int, ...], kind: np.dtype) -> np.ndarray:
+    zeros = _aligned(shape, kind)
+    zeros.view(np.uint8).fill(0)
+    return zeros
 
 
 class Adam:
     """Kingma and Ba's optimiser (2015), working on its own copy of the weights."""
 
     def __init__(self, weights: np.ndarray, rate: float):
-        self.weights, self._rate, self._steps = _aligned_zeros(len(weights), weights.dtype), rate, 0
+        self.weights, self._rate, self._steps = _aligned(weights.shape, weights.dtype), rate, 0
         self.weights[:] = weights
         # A row's means and its squares lie side by side, and are fetched from memory together.
-        self._moments = _aligned_zeros(2 * len(weights), weights.dtype)
+        self._moments = _aligned_zeros((2 * len(weights),), weights.dtype)
 
     def step(self, rows: np.ndarray, gradient: np.ndarray) -> None:
         """Move distinct rows of the weights against their gradient. All others rest."""
         self._steps += 1
         rate = self._rate * (1 - 0.99**self._steps) ** 0.5 / (1 - 0.9**self._steps)
-        # With a whole row as one item, fetching and storing it is a single copy.
-        item = np.dtype((np.void, gradient[0].nbytes))
-        table, moments = self.weights.view(item), self._moments.view(item)
-        halves = np.arange(2)[:, None]
+        width = gradient.shape[1]
+        table, moments = self.weights.reshape(-1, width), self._moments.reshape(-1, width)
+        scratch = _aligned((5, ROWS_PER_TILE, width), gradient.dtype)
         for tile in _tiles(len(rows), ROWS_PER_TILE):
-            some, places = rows[tile], 2 * rows[tile] + halves
-            weights, both = table.take(some), moments.take(places)
-            mean, square = both.view(gradient.dtype)
+            some, doubled = rows[tile], 2 * rows[tile]
+            values, mean, square, slopes, change = scratch[:, : len(some)]
+            parts = (table, some, values), (moments, doubled, mean), (moments[1:], doubled, square)
+            for stored, places, part in parts:
+                stored.take(places, axis=0, out=part, mode="clip")
             # The offset keeps idle moments from decaying into subnormal floats, which are slow.
-            slopes = gradient[tile].ravel() + 1e-15
-            change = slopes - mean
+            np.add(gradient[tile], 1e-15, out=slopes)
+            np.subtract(slopes, mean, out=change)
             mean += np.multiply(change, 0.1, out=change)
             slopes *= slopes
             slopes -= square
@@ -251,6 +317,6 @@ class Adam:
             spread = np.sqrt(square, out=slopes)
             spread += 1e-6
             np.multiply(mean, rate, out=change)
-            values = weights.view(gradient.dtype)
             values -= np.divide(change, spread, out=change)
-            table[some], moments[places.ravel()] = weights, both.ravel()
+            for stored, places, part in parts:
+                _put_rows(stored, places, part)

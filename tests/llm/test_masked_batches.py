@@ -3,9 +3,10 @@
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from lurewatch.llm.arrays import offsets_of
+from lurewatch.llm.arrays import offsets_of, squeeze, unsqueeze
 from lurewatch.llm.masked_lm import TOKENS_PER_STEP, _masked_batches
 from lurewatch.llm.token_tree import TokenTree, Turns
 from lurewatch.llm.vocabulary import N_CLASSES, N_INPUTS, OUTSIDE, Tokens
@@ -102,3 +103,20 @@ def test_adam_moves_the_given_rows_by_the_plain_formula(weights):
         rate = 0.01 * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
         expected[rows] -= rate * mean[rows] / (np.sqrt(square[rows]) + 1e-6)
     np.testing.assert_allclose(optimiser.weights, expected.ravel(), atol=1e-6)
+
+
+def test_a_grid_of_turns_scores_as_their_list_does(tokens, weights):
+    for chosen, (contexts, classes, grid) in _masked_batches(tokens, 2, mixed=False):
+        assert grid.forks.shape == (tokens.paths.lengths[chosen].max(), len(chosen))
+        listed = tokens.paths.take(chosen).of(slice(None))
+        scores = (NETWORK.log_probabilities(weights, contexts, classes, t) for t in (grid, listed))
+        np.testing.assert_allclose(*scores, rtol=1e-12)
+
+
+@pytest.mark.parametrize("kind", [np.uint8, np.int16, np.float32, np.int64])
+@pytest.mark.parametrize("size", [0, 1, 1000])
+def test_squeezed_numbers_come_back(kind, size):
+    values = np.random.default_rng(0).integers(-(2**40), 2**40, size).astype(kind)
+    restored = unsqueeze(pa.scalar(squeeze(values)), kind)
+    assert restored.dtype == kind
+    assert np.array_equal(restored, values)

@@ -247,3 +247,21 @@ def test_gradient_at_forks_equals_finite_differences():
 
     slopes = [(loss(step) - loss(-step)) / 2e-6 for step in np.eye(len(weights)) * 1e-6]
     assert network.gradient(weights, *batch) == pytest.approx(slopes, abs=1e-6)
+
+
+def test_texts_are_handed_to_python_only_once(spark, written_plans):
+    fit_and_score(corpus(spark, [(n, prose(n, 50)) for n in range(20)]), vocabulary_size=5)
+    [plan] = (plan for plan in written_plans if re.search(r"\btext#", plan))
+    assert len(re.findall(r"^\(\d+\) \w+InArrow", plan, re.MULTILINE)) == 1
+
+
+def test_scores_do_not_depend_on_the_shards_of_the_lookup(spark, monkeypatch):
+    monkeypatch.setattr("lurewatch.llm.token_parcels.PARCEL_BYTES", 2000)
+    texts = [f"{prose(n, 100)} {'x' * 80}" for n in range(40)] + [None, ""]
+    model = fit_masked_model(corpus(spark, list(enumerate(texts[:30]))), vocabulary_size=5)
+    expected = model.score(pa.array(texts))[1]
+    for parcels in (1, 1000):
+        monkeypatch.setattr("lurewatch.llm.token_parcels.PARCELS_PER_SHARD", parcels)
+        scores = score_documents(corpus(spark, list(enumerate(texts))), model)
+        found = dict(tuples(scores, "doc_id", "log_likelihood"))
+        assert found == pytest.approx(dict(enumerate(expected)))
